@@ -1,4 +1,4 @@
-"""Ways to name a column."""
+"""Ways to name a column, and to keep the optimizer from repeating one."""
 
 from __future__ import annotations
 
@@ -16,3 +16,11 @@ def as_column(column: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """``name`` as an identifier in a SQL expression, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def computed_once(costly: Column) -> Column:
+    """``costly`` as the only generator of a ``select``, with one row out for each row in.
+
+    The optimizer copies a projected expression into every filter on it, but leaves a generator alone.
+    """
+    return F.explode(F.array(costly))

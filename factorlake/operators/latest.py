@@ -29,8 +29,11 @@ def latest_per_entity(df: DataFrame, by: Sequence[str], on: str) -> DataFrame:
     return df.groupBy(*by).agg(F.max(on).alias(on), *picks).select(*df.columns)
 
 
-def newest_delivery(df: DataFrame, by: str, version: Sequence[str]) -> DataFrame:
-    """All rows of each entity that carry its greatest ``version``, for rows that are already deduplicated."""
+def newest_delivery(df: DataFrame, by: str, on: str, version: Sequence[str]) -> DataFrame:
+    """All rows of each entity that carry its greatest ``version``, for rows that are already deduplicated.
+
+    They come out sorted by ``on`` within the entity, so a window that follows need not sort again.
+    """
     stamp = F.col(version[0]) if len(version) == 1 else F.struct(*version)
-    marked = df.withColumn("_is_newest", stamp == F.max(stamp).over(Window.partitionBy(by)))
-    return marked.filter("_is_newest").drop("_is_newest")
+    entity = Window.partitionBy(by).orderBy(on).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return df.withColumn("_is_newest", stamp == F.max(stamp).over(entity)).filter("_is_newest").drop("_is_newest")

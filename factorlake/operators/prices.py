@@ -29,7 +29,7 @@ def newest_download(bars: DataFrame) -> DataFrame:
     Adjusted prices are comparable only within one download, so it replaces the earlier ones even on
     dates that it lacks. Reducing to one bar per day first keeps a much-fetched ticker as small as any other.
     """
-    return newest_delivery(newest_bars(bars), "ticker", ["fetched_at"])
+    return newest_delivery(newest_bars(bars), *BAR_KEY, ["fetched_at"])
 
 
 def usable_history(bars: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:

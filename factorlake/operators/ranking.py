@@ -1,8 +1,9 @@
 """Exact ranks within groups of any size.
 
-A window sorts each group in one task, and a day's cross-section grows with the market. So the rows are
-cut into slices at sampled keys, as in a sample sort. Each slice is ranked on its own and shifted by the
-number of rows in the slices before it. The sample affects the balance of the work, never the result.
+A window sorts each group in one task, and a day's cross-section grows with the market. So unless all
+groups prove small, the rows are cut into slices at sampled keys, as in a sample sort. Each slice is ranked
+on its own and shifted by the number of rows in the slices before it. The sample affects the balance of
+the work, never the result.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorlake.functions.columns import computed_once
+from factorlake.operators.tables import group_extent
 from factorlake.session import broadcast_if_small, materialize, shuffle_partitions
 
 # A table up to this size needs no slicing. Larger ones get a few slices per shuffle partition.
@@ -55,7 +58,7 @@ def with_slices(df: DataFrame, keys: Sequence[str], rows: int, name: str) -> Dat
             {"_node": F.expr("2 * _node + int(_key > _cut)"), "_on_cut": F.expr("_on_cut or _key = _cut")}
         )
         stride //= 2
-    return keyed.withColumn(name, F.expr("2 * _node + int(_on_cut)")).select(*df.columns, name)
+    return keyed.withColumn(name, computed_once(F.expr("2 * _node + int(_on_cut)"))).select(*df.columns, name)
 
 
 def _rank_slices(rows: DataFrame, sliced: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -77,6 +80,17 @@ def _rank_slices(rows: DataFrame, sliced: DataFrame, order: Sequence[str], name:
     return placed.withColumns({name: first, f"{name}_last": last}).drop(slice_no, "_size", "_offset")
 
 
+def _rank_whole_groups(df: DataFrame, by: Sequence[str], orders: Mapping[str, Sequence[str]]) -> DataFrame:
+    places = {}
+    for name, order in orders.items():
+        window = Window.partitionBy(*by).orderBy(*order)
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        places["group_size"] = F.count("*").over(whole)
+        places[name] = F.rank().over(window).cast("bigint")
+        places[f"{name}_last"] = F.count("*").over(window)
+    return df.withColumns(places)
+
+
 def with_ranks(df: DataFrame, by: Sequence[str], orders: Mapping[str, Sequence[str]]) -> DataFrame:
     """Rank the rows of each ``by`` group in one or more ascending orders.
 
@@ -84,7 +98,9 @@ def with_ranks(df: DataFrame, by: Sequence[str], orders: Mapping[str, Sequence[s
     last place, from 1, that the row shares with its ties. ``group_size`` counts the group's rows.
     """
     source = materialize(df)
-    rows = source.count()
+    rows, largest = group_extent(source, by)
+    if largest <= rows / 2 ** _slice_depth(source, rows):
+        return _rank_whole_groups(source, by, orders)
     sliced = source.withColumns({"_group": F.struct(*by), "_salt": F.spark_partition_id()})
     for name, order in orders.items():
         sliced = with_slices(sliced, [*by, *order], rows, f"_slice_{name}")

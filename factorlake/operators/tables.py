@@ -35,6 +35,12 @@ def rows_per_group(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count("*").alias("row_count"))
 
 
+def group_extent(df: DataFrame, by: Sequence[str]) -> tuple[int, int]:
+    """The number of rows, and that of the largest ``by`` group."""
+    rows, largest = df.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
+    return rows or 0, largest or 0
+
+
 def table_size(df: DataFrame, entity: str) -> DataFrame:
     """One row with ``row_count`` and the exact number of distinct ``entities``."""
     return rows_per_group(df, entity).selectExpr(

@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorlake.functions.columns import computed_once
 from factorlake.functions.identifiers import is_digits, normalize_cik
 from factorlake.sources.json_text import with_parsed_json
 
 HTTP_OK = 200
 HTTP_NOT_FOUND = 404
 
-_RECORD = "struct<start: string, end: string, val: double, fy: int, fp: string, filed: string>"
-_FACTS = f"map<string, map<string, struct<units: map<string, array<{_RECORD}>>>>>"
-_DOCUMENT = f"struct<cik: variant, facts: {_FACTS}>"
-
 _RECORD_TEXTS = ("start", "end", "fp", "filed", "form", "accn")
-_TEXT_MEMBER_WITHOUT_TEXT = rf'"(?:{"|".join(_RECORD_TEXTS)}|label|entityName)"\s*:\s*[^"n\s]'
+_OTHER_JSON_VALUE = r"\A(?:[\[{]|(?:true|false|-?[0-9.]+(?:[eE].*)?)\z)"
+
+
+def _document_schema(text: str) -> str:
+    """The layout of a document, with the type ``text`` for the members that hold text."""
+    record = f"struct<val: double, fy: int, {', '.join(f'{name}: {text}' for name in _RECORD_TEXTS)}>"
+    tag = f"struct<label: {text}, units: map<string, array<{record}>>>"
+    return f"struct<cik: variant, entityName: {text}, facts: map<string, map<string, {tag}>>>"
 
 
 def read_company_facts(spark: SparkSession, path: str) -> DataFrame:
@@ -31,31 +35,33 @@ def read_company_facts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _has_mistyped_text(body: Column) -> Column:
-    """Whether a member that must be text holds a number, a truth value, a list or an object.
+def _all_tags(facts: Column) -> Column:
+    return F.flatten(F.transform(F.array_compact(F.map_values(facts)), lambda tags: F.map_values(tags)))
 
-    Spark reads any JSON value into a string field without complaint. A cheap pattern finds the rare
-    bodies in which that may have happened, and only those are read again with their types kept.
-    """
 
-    def mistyped(member: Column) -> Column:
-        return ~F.coalesce(F.schema_of_variant(member), F.lit("VOID")).isin("STRING", "VOID")
+def all_records(facts: Column) -> Column:
+    """The records of all taxonomies, tags and units as one array."""
+    lists = F.transform(F.array_compact(_all_tags(facts)["units"]), lambda units: F.map_values(units))
+    return F.flatten(F.array_compact(F.flatten(lists)))
+
 
-    def bad_record(record: Column) -> Column:
-        return F.exists(F.array(*(record[member] for member in _RECORD_TEXTS)), mistyped)
+def _text_members(document: Column) -> Column:
+    """The values of all members of a document that must hold text."""
+    facts = document["facts"]
+    of_records = F.transform(F.array(all_records(facts)), lambda r: F.concat(*(r[name] for name in _RECORD_TEXTS)))
+    return F.flatten(F.array_compact(F.array(F.array(document["entityName"]), _all_tags(facts)["label"], of_records[0])))
 
-    def bad_tag(tag: Column) -> Column:
-        bad_list = F.exists(F.map_values(tag["units"]), lambda records: F.exists(records, bad_record))
-        return mistyped(tag["label"]) | bad_list
 
-    def bad_document(document: Column) -> Column:
-        bad_facts = F.exists(F.map_values(document["facts"]), lambda tags: F.exists(F.map_values(tags), bad_tag))
-        return mistyped(document["entityName"]) | bad_facts
+def _has_mistyped_text(document: Column, body: Column) -> Column:
+    """Whether a member that must be text holds a number, a truth value, a list or an object.
 
-    record = ", ".join(f"{member}: variant" for member in _RECORD_TEXTS)
-    tag = f"struct<label: variant, units: map<string, array<struct<{record}>>>>"
-    typed = F.from_json(body, f"entityName variant, facts map<string, map<string, {tag}>>")
-    return body.rlike(_TEXT_MEMBER_WITHOUT_TEXT) & F.exists(F.array(typed), bad_document)
+    Spark reads any JSON value into a string field without complaint. Only the rare documents in which
+    some text looks like another kind of value are read again, this time with their types kept.
+    """
+    suspect = F.exists(F.array_distinct(_text_members(document)), lambda text: text.rlike(_OTHER_JSON_VALUE))
+    typed = F.transform(F.array(F.from_json(body, _document_schema("variant"))), _text_members)[0]
+    mistyped = F.exists(typed, lambda member: ~F.schema_of_variant(member).isin("STRING", "VOID"))
+    return F.when(suspect, mistyped)
 
 
 def parse_documents(fetches: DataFrame) -> DataFrame:
@@ -64,15 +70,16 @@ def parse_documents(fetches: DataFrame) -> DataFrame:
     The verdict is the first that applies of ``malformed``, ``no_cik``, ``wrong_cik`` (the body is about
     another company than ``cik``), ``no_facts`` and ``ok``. No body can make the job fail.
     """
-    parsed = with_parsed_json(fetches, F.col("body"), _DOCUMENT, "document")
+    parsed = with_parsed_json(fetches, F.col("body"), _document_schema("string"), "document")
     cik_type = F.coalesce(F.schema_of_variant("document.cik"), F.lit("VOID"))
     cik_text = F.col("document.cik").try_cast("string")
     cik_fits = cik_type.rlike("^(VOID|BIGINT|DECIMAL|DOUBLE)") | is_digits(cik_text)
+    mistyped = ~cik_fits | _has_mistyped_text(F.col("document"), F.col("body"))
     verdict = (
-        F.when(F.isnull("document") | ~cik_fits | _has_mistyped_text(F.col("body")), "malformed")
+        F.when(F.isnull("document") | mistyped, "malformed")
         .when(cik_type == "VOID", "no_cik")
         .when(normalize_cik(cik_text) != normalize_cik("cik"), "wrong_cik")
         .when(F.isnull("document.facts"), "no_facts")
         .otherwise("ok")
     )
-    return parsed.select(*fetches.columns, "document.facts", F.explode(F.array(verdict)).alias("verdict"))
+    return parsed.select(*fetches.columns, "document.facts", computed_once(verdict).alias("verdict"))

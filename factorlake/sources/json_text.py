@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorlake.functions.columns import computed_once
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,7 +25,6 @@ def with_parsed_json(df: DataFrame, text: Column, schema: str, name: str) -> Dat
         f"items array<{schema}>, closed boolean, corrupt string",
         _STRICT,
     )
-    # The optimizer copies a projected expression into every filter on it, but never a generator's.
-    parsed = df.withColumn("_envelope", F.explode(F.array(envelope)))
+    parsed = df.withColumn("_envelope", computed_once(envelope))
     intact = "_envelope.closed and _envelope.corrupt is null and size(_envelope.items) = 1"
     return parsed.withColumn(name, F.expr(f"if({intact}, get(_envelope.items, 0), null)")).drop("_envelope")

@@ -23,7 +23,7 @@ def versioned_bronze(lake: Lake) -> EntityStore:
 
 def _newest_document(rows: DataFrame) -> DataFrame:
     periods = dedupe_latest(rows, ["cik", "period_end", "fy", "fp"], FETCH_ORDER)
-    return newest_delivery(periods, "cik", FETCH_ORDER)
+    return newest_delivery(periods, "cik", "period_end", FETCH_ORDER)
 
 
 def refresh_bronze(lake: Lake, arriving: DataFrame, interval: str | None = None) -> StreamingQuery:

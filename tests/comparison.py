@@ -26,7 +26,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             path = f"{data_dir}/{name}.parquet"
             files = f"{path}/**/*.parquet" if os.path.isdir(path) else path
             connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _sorted(table: pa.Table) -> pa.Table:
