@@ -18,7 +18,7 @@ def _standard(*names: str) -> tuple[Concept, ...]:
 
 # The us-gaap tags of what a buyer takes over besides the shares, and of the parts of EBITDA.
 BALANCES = (
-    *_standard("liabilities"),
+    *_standard("assets", "liabilities", "equity"),
     Concept("long_term_debt", ("LongTermDebt", "LongTermDebtNoncurrent")),
     Concept("short_term_debt", ("ShortTermBorrowings", "CommercialPaper")),
     Concept("cash", ("CashAndCashEquivalentsAtCarryingValue", "Cash")),
@@ -81,9 +81,9 @@ def enterprise_value_multiples(
 ) -> DataFrame:
     """Per universe bar: market value plus debt less cash, and that over the trailing year's EBITDA.
 
-    Many filers tag neither their borrowings nor their depreciation. Total liabilities then stand in for
-    debt and operating cash flow for EBITDA; ``debt_basis`` and ``ebitda_basis`` say which was used. The
-    multiple is null unless EBITDA is positive.
+    Many filers tag neither their borrowings nor their depreciation. Total liabilities, as tagged or as
+    assets less equity, then stand in for debt, and operating cash flow for EBITDA; ``debt_basis`` and
+    ``ebitda_basis`` say which was used. The multiple is null unless EBITDA is positive.
     """
     concepts = (*BALANCES, *FLOWS)
     records = materialize(concept_records(documents, concepts).select(*_RECORD_COLUMNS, "period_start"))
@@ -92,15 +92,16 @@ def enterprise_value_multiples(
     known = point_in_time_fundamentals(figures, prices, universe, [concept.name for concept in concepts], config)
 
     borrowings = "coalesce(long_term_debt + short_term_debt, long_term_debt, short_term_debt)"
+    obligations = "coalesce(liabilities, assets - equity)"
     earnings = "net_income + depreciation + coalesce(interest, 0) + coalesce(taxes, 0)"
     parts = join_shares(known, shares).selectExpr(
         "ticker",
         "trade_date",
         "cik",
         "market_cap",
-        f"coalesce({borrowings}, liabilities) as debt",
+        f"coalesce({borrowings}, {obligations}) as debt",
         f"case when {borrowings} is not null then 'borrowings' "
-        "when liabilities is not null then 'total_liabilities' end as debt_basis",
+        f"when {obligations} is not null then 'total_liabilities' end as debt_basis",
         "cash",
         f"coalesce({earnings}, operating_cf) as ebitda",
         f"case when {earnings} is not null then 'earnings' "

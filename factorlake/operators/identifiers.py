@@ -76,12 +76,13 @@ def select_entities(df: DataFrame, companies: DataFrame | None) -> DataFrame:
 
 def directory_conflicts(universe: DataFrame, entries: DataFrame) -> DataFrame:
     """The universe tickers that the directories leave ``unlisted``, or list as ``contradicted`` or ``ambiguous``."""
+    members = universe.select("ticker", normalize_cik("cik").alias("cik"), F.upper("ticker").alias("symbol"))
     listings = (
-        _by_precedence(entries)
-        .groupBy(F.col("ticker").alias("symbol"))
+        _by_precedence(entries.withColumnRenamed("ticker", "symbol"))
+        .join(members, "symbol", "left_semi")
+        .groupBy("symbol")
         .agg(F.min("hit")["cik"].alias("first_cik"), F.sort_array(F.collect_set("cik")).alias("listed_ciks"))
     )
-    members = universe.select("ticker", normalize_cik("cik").alias("cik"), F.upper("ticker").alias("symbol"))
     finding = (
         F.when(F.isnull("first_cik"), "unlisted")
         .when(F.col("first_cik") != F.col("cik"), "contradicted")

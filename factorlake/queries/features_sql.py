@@ -1,5 +1,8 @@
 """The results of ``factorlake.queries.features``, stated in SQL for DuckDB."""
 
+from collections.abc import Sequence
+
+from factorlake.operators.enterprise_value import BALANCES, FLOWS
 from factorlake.queries.filings_sql import BRONZE, CURRENT_RECORDS, REFRESHED_BRONZE, chosen_records
 from factorlake.queries.fundamentals_sql import COLLAPSED_REPORTS, SILVER, daily_fundamentals_of
 from factorlake.queries.inputs_sql import CURRENT_BARS, LISTINGS, each, log_cap
@@ -48,20 +51,65 @@ LEFT JOIN ({COLLAPSED_REPORTS}) r
 GROUP BY ticker, trade_date, b.cik
 """
 
-_BEST_FILED = "arg_max(amount, (period_end, known_from, pos)) FILTER (concept = '@') AS @"
 
-POINT_IN_TIME_FUNDAMENTALS = f"""
-WITH records AS (
-    SELECT *, coalesce(filed, DATE '0001-01-01') AS known_from FROM ({chosen_records(CURRENT_RECORDS)})
-    WHERE amount IS NOT NULL AND concept IN ('equity', 'liabilities', 'revenue', 'cogs')
+def _as_filed(records: str, concepts: Sequence[str]) -> str:
+    """The universe's bars with each concept's best record among those filed by then."""
+    best = "arg_max(amount, (period_end, known_from, pos)) FILTER (concept = '@') AS @"
+    return f"""
+WITH usable AS (
+    SELECT *, coalesce(filed, DATE '0001-01-01') AS known_from FROM ({records})
+    WHERE amount IS NOT NULL AND concept IN {tuple(concepts)}
 )
-SELECT ticker, trade_date, b.cik, {each(_BEST_FILED, ["equity", "liabilities", "revenue", "cogs"])}
+SELECT ticker, trade_date, b.cik, {each(best, concepts)}
 FROM ({_UNIVERSE_BARS}) b
-LEFT JOIN records r ON r.cik = b.cik AND trade_date >= known_from
-                   AND trade_date >= period_end + 45 AND trade_date <= period_end + 445
+LEFT JOIN usable r ON r.cik = b.cik AND trade_date >= known_from
+                  AND trade_date >= period_end + 45 AND trade_date <= period_end + 445
 GROUP BY ticker, trade_date, b.cik
 """
 
+
+POINT_IN_TIME_FUNDAMENTALS = _as_filed(
+    chosen_records(CURRENT_RECORDS), ["equity", "liabilities", "revenue", "cogs"]
+)
+
+_BALANCES_AND_TRAILING_FLOWS = f"""
+WITH records AS MATERIALIZED (
+    SELECT *, concept IN {tuple(concept.name for concept in FLOWS)} AS is_flow
+    FROM ({chosen_records(CURRENT_RECORDS, (*BALANCES, *FLOWS))}) WHERE amount IS NOT NULL
+), originals AS (
+    SELECT *, round((period_end - period_start) / 91.3125) AS quarters FROM records WHERE is_flow
+    QUALIFY row_number() OVER (PARTITION BY cik, concept, period_start, quarters ORDER BY filed, pos DESC) = 1
+), years AS (
+    SELECT * FROM originals WHERE quarters = 4
+    QUALIFY row_number() OVER (PARTITION BY cik, concept, period_end ORDER BY filed, pos DESC) = 1
+)
+SELECT cik, concept, period_end, filed, pos, amount FROM records WHERE NOT is_flow
+UNION ALL
+SELECT cik, concept, period_end, filed, pos, amount FROM years
+UNION ALL
+SELECT cik, concept, this.period_end, greatest(this.filed, y.filed, earlier.filed), this.pos,
+       this.amount + y.amount - earlier.amount
+FROM originals this JOIN years y USING (cik, concept) JOIN originals earlier USING (cik, concept)
+WHERE this.quarters IN (1, 2, 3) AND this.period_start = y.period_end + 1
+  AND earlier.period_start = y.period_start AND earlier.quarters = this.quarters
+"""
+
+ENTERPRISE_VALUE_MULTIPLES = f"""
+WITH known AS (
+    SELECT *, list_sum([long_term_debt, short_term_debt]) AS borrowings,
+           net_income + depreciation + list_sum([interest, taxes, 0]) AS earnings
+    FROM ({_as_filed(_BALANCES_AND_TRAILING_FLOWS, [concept.name for concept in (*BALANCES, *FLOWS)])})
+)
+SELECT ticker, trade_date, cik, close_px * shares AS market_cap,
+       coalesce(borrowings, liabilities, assets - equity) AS debt,
+       if(debt IS NULL, NULL, if(borrowings IS NULL, 'total_liabilities', 'borrowings')) AS debt_basis, cash,
+       coalesce(earnings, operating_cf) AS ebitda,
+       if(ebitda IS NULL, NULL, if(earnings IS NULL, 'operating_cash_flow', 'earnings')) AS ebitda_basis,
+       market_cap + debt - coalesce(cash, 0) AS enterprise_value,
+       if(ebitda > 0, enterprise_value / ebitda, NULL) AS ev_to_ebitda
+FROM known JOIN ({_UNIVERSE_BARS}) USING (ticker, trade_date, cik)
+"""
+
 VALUATION_RATIOS = f"""
 SELECT ticker, trade_date, close_px * shares AS market_cap,
        net_income / nullif(market_cap, 0) AS earnings_yield, equity / nullif(market_cap, 0) AS book_to_market,

@@ -1,22 +1,27 @@
 """The results of ``factorlake.queries.filings``, stated in SQL for DuckDB."""
 
-from factorlake.config import TAG_MAP
+from collections.abc import Sequence
+
+from factorlake.config import TAG_MAP, Concept
 from factorlake.queries.inputs_sql import SILVER_ROWS, cik, digits, each
 
 _FACTS_TYPE = """MAP(VARCHAR, MAP(VARCHAR, STRUCT(units MAP(VARCHAR, JSON[]))))"""
 _REGULAR = "(fy IS NOT NULL AND period_end IS NOT NULL AND fp IN ('Q1', 'Q2', 'Q3', 'Q4', 'FY'))"
-_TAG_ROWS = ", ".join(
-    f"('{concept.name}', '{tag}', {place})" for concept in TAG_MAP for place, tag in enumerate(concept.tags, 1)
-)
-_TAGS = f"(VALUES {_TAG_ROWS}) tags(concept, tag, preference)"
 _AMOUNTS = each("max(amount) FILTER (concept = '@') AS @")
 
 
+def _tag_table(tag_map: Sequence[Concept]) -> str:
+    listed = (f"('{c.name}', '{tag}', {place})" for c in tag_map for place, tag in enumerate(c.tags, 1))
+    return f"(VALUES {', '.join(listed)}) tags(concept, tag, preference)"
+
+
 def _date(member: str) -> str:
     text = f"(record ->> '{member}')"
     return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') THEN try_cast({text} AS DATE) END"
 
 
+_TAGS = _tag_table(TAG_MAP)
+
 PARSED_DOCUMENTS = f"""
 WITH bodies AS (
     SELECT fetch_id, {cik("cik")} AS cik, fetched_at, CASE WHEN json_valid(body) THEN body::JSON END AS document
@@ -51,11 +56,12 @@ FROM listed
 """
 
 
-def chosen_records(records: str) -> str:
+def chosen_records(records: str, tag_map: Sequence[Concept] = TAG_MAP) -> str:
     """The regular records of each concept's best tag that has dollar amounts."""
     return f"""
 SELECT * FROM (
-    SELECT * FROM ({records}) JOIN {_TAGS} USING (tag) WHERE taxonomy = 'us-gaap' AND unit = 'USD'
+    SELECT * FROM ({records}) JOIN {_tag_table(tag_map)} USING (tag)
+    WHERE taxonomy = 'us-gaap' AND unit = 'USD'
     QUALIFY preference = min(preference) OVER (PARTITION BY fetch_id, concept)
 ) WHERE {_REGULAR}
 """

@@ -62,6 +62,15 @@ def train_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir, DEFAULT_TRAINING).predictions()
 
 
+def train_with_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regressor as trained for use on later dates, and tested on the latest dates only.
+
+    It is regularized: the plain network memorizes a small market, which a random split does not reveal.
+    """
+    rows, model_path = _feature_rows(spark, data_dir), Lake.scratch(spark).model_path
+    return modelling.train_model(rows, model_path, modelling.REGULARIZED_TRAINING, split="time").predictions()
+
+
 def train_with_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`train_return_model` with a fifth of the hidden units silenced at random, against overfitting."""
     return _train(spark, data_dir, TrainingConfig(dropout=0.2)).predictions()
