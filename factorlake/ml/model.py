@@ -71,9 +71,7 @@ def compare_models(rows: DataFrame, registry: DataFrame) -> DataFrame:
         columns = "model_name string, row_count bigint, mse double, mae double, place int"
         return summary_table(rows.sparkSession, [], columns)
     outputs = F.array(*(_from_registry_row(row).output() for row in complete))
-    pairs = rows.select(TARGET, outputs.alias("outputs")).select(
-        TARGET, F.posexplode("outputs").alias("model_no", PREDICTION)
-    )
+    pairs = rows.select(TARGET, F.posexplode(outputs).alias("model_no", PREDICTION))
     name = F.get(F.lit([row.model_name for row in complete]), "model_no").alias("model_name")
     errors = regression_metrics(pairs, ["model_no"]).select(name, F.col("pairs").alias("row_count"), "mse", "mae")
     return errors.withColumn("place", F.row_number().over(Window.orderBy("mae", "model_name")))

@@ -26,11 +26,6 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.filter(is_finite(*cols))
 
 
-def count_nonfinite(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row with the number of null, NaN and infinite values in each of ``cols``."""
-    return df.agg(*(F.count_if(~is_finite(name)).alias(name) for name in cols))
-
-
 def check_finite(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``df``, guarded so that any job which reads it fails on a row without finite values in ``cols``."""
     message = F.concat(F.lit("A non-finite value remains after cleaning: "), F.to_json(F.struct(*cols)))

@@ -91,7 +91,7 @@ def _merge_ranges(ranges: DataFrame, by: Sequence[str], order: str) -> DataFrame
 
 def _area(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Merge scores into slices and slices into groups, so that no window spans more than a slice."""
-    scores = counts.groupBy(*by, "slice", "score").agg(
+    scores = counts.repartition(*by, "slice").groupBy(*by, "slice", "score").agg(
         F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
     )
     ties = scores.withColumn("wins", F.expr("double(positives) * negatives / 2"))
@@ -130,7 +130,7 @@ def approx_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str]) ->
         F.lit(0).alias("slice"),
     )
     exact_counts = {name: F.expr(f"{name} div {_AUC_QUANTILES}") for name in ("positives", "negatives")}
-    return _area(weighted.repartition(*by) if by else weighted, by).withColumns(exact_counts)
+    return _area(weighted, by).withColumns(exact_counts)
 
 
 def daily_rank_correlation(pairs: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def filter_unit(mapped: DataFrame) -> DataFrame:
 
 def available_series(mapped: DataFrame) -> DataFrame:
     """``tag, preference, records`` for every candidate that :func:`filter_unit` has left."""
-    return mapped.select(*_other_than(mapped, "candidates"), F.inline("candidates"))
+    return mapped.select(*_other_than(mapped, "candidates"), F.inline_outer("candidates")).dropna(subset="tag")
 
 
 def first_available_series(mapped: DataFrame) -> DataFrame:

@@ -46,10 +46,11 @@ def information_ratio(
     held = holdings.select("ticker", F.col("rebalance_date").alias("trade_date"))
     returns = realized_returns(features).join(F.broadcast(held), list(BAR_KEY), "left_semi")
     periods = returns.groupBy("trade_date").agg(F.avg(TARGET).alias("period_return"))
+    all_equal = F.expr("count(*) > 1 and min(period_return) = max(period_return)")
     summary = periods.agg(
         F.count("*").alias("periods"),
         F.avg("period_return").alias("mean_return"),
-        F.stddev_samp("period_return").alias("volatility"),
+        F.when(all_equal, 0.0).otherwise(F.stddev_samp("period_return")).alias("volatility"),
     )
     annualized = F.try_divide("mean_return", "volatility") * math.sqrt(TRADING_DAYS_PER_YEAR / horizon)
     return summary.withColumn("info_ratio", annualized)

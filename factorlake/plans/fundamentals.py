@@ -6,9 +6,8 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from factorlake.config import CONCEPTS, TAG_MAP, TAXONOMY, Concept
+from factorlake.config import CONCEPTS, TAG_MAP, Concept
 from factorlake.operators import facts, reports
 from factorlake.operators.fetches import drop_usable_bodies, is_usable, rejected_documents, screen_newest
 from factorlake.operators.identifiers import numbered_companies, resolved_companies, select_entities

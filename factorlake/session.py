@@ -41,9 +41,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @cache
 def _own_folder(spark: SparkSession, parent: str) -> str:
     """A folder under ``parent`` that this session makes for itself and removes when it ends."""
-    folder = f"{parent.rstrip('/')}/factorlake-{uuid.uuid4().hex}"
-    HadoopPath(spark, folder).make_temporary_folder()
-    return folder
+    folder = HadoopPath(spark, parent) / f"factorlake-{uuid.uuid4().hex}"
+    folder.make_temporary_folder()
+    return folder.qualified()
 
 
 def _shared_folder(spark: SparkSession) -> str:

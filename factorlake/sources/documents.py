@@ -47,9 +47,10 @@ def all_records(facts: Column) -> Column:
 
 def _text_members(document: Column) -> Column:
     """The values of all members of a document that must hold text."""
-    facts = document["facts"]
-    of_records = F.transform(F.array(all_records(facts)), lambda r: F.concat(*(r[name] for name in _RECORD_TEXTS)))
-    return F.flatten(F.array_compact(F.array(F.array(document["entityName"]), _all_tags(facts)["label"], of_records[0])))
+    records = F.array(all_records(document["facts"]))
+    of_records = F.transform(records, lambda every: F.concat(*(every[name] for name in _RECORD_TEXTS)))
+    of_headers = F.array(F.array(document["entityName"]), _all_tags(document["facts"])["label"])
+    return F.flatten(F.array_compact(F.concat(of_headers, of_records)))
 
 
 def _has_mistyped_text(document: Column, body: Column) -> Column:

@@ -27,6 +27,10 @@ class HadoopPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def qualified(self) -> str:
+        """The path with its file system's scheme, which means the same to every executor."""
+        return self._fs.makeQualified(self._path).toString()
+
     def absolute(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._fs.makeQualified(self._path).toUri().getPath()

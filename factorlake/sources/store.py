@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +16,13 @@ from factorlake.sources.files import HadoopPath
 from factorlake.sources.tables import empty_table
 
 _FOLDER_PREFIX = "bucket="
+_MAX_PARTITIONS_PER_BUCKET = 25
 
 
 def _default_buckets(spark: SparkSession) -> int:
     """A divisor of the shuffle partitions, so that each partition of a shuffle by key lies in one bucket."""
     partitions = shuffle_partitions(spark)
-    fewest = min(spark.sparkContext.defaultParallelism, partitions)
+    fewest = min(max(spark.sparkContext.defaultParallelism, partitions // _MAX_PARTITIONS_PER_BUCKET), partitions)
     return next(count for count in range(fewest, partitions + 1) if partitions % count == 0)
 
 
@@ -29,12 +31,18 @@ def _bucket_of(key: str, count: int) -> Column:
     return F.expr(f"concat(string(pmod(hash({quoted(key)}), {count})), '-of-{count}')")
 
 
-def _bucket_count(buckets: set[str]) -> int:
+def _bucket_count(buckets: Iterable[str]) -> int:
     return int(min(buckets).rpartition("-")[2])
 
 
-def _buckets_in(folder: HadoopPath) -> set[str]:
-    return {name.removeprefix(_FOLDER_PREFIX) for name in folder.names() if name.startswith(_FOLDER_PREFIX)}
+def _bucket_folders(table: HadoopPath) -> dict[str, str]:
+    """The path of each bucket of a partitioned table."""
+    names = [name for name in table.names() if name.startswith(_FOLDER_PREFIX)]
+    return {name.removeprefix(_FOLDER_PREFIX): f"{table}/{name}" for name in names}
+
+
+def _occupied_buckets(rows: DataFrame, key: str, count: int) -> set[str]:
+    return {bucket for (bucket,) in rows.select(_bucket_of(key, count)).distinct().collect()}
 
 
 class Selection:
@@ -62,8 +70,33 @@ class Selection:
         return self._buckets[count]
 
 
-def _occupied_buckets(rows: DataFrame, key: str, count: int) -> set[str]:
-    return {bucket for (bucket,) in rows.select(_bucket_of(key, count)).distinct().collect()}
+class _Journal:
+    """Numbered notes, from 1 and without gaps, of the changes that were staged and of those that were published."""
+
+    def __init__(self, folder: HadoopPath) -> None:
+        self._folder = folder
+
+    def note_staged(self, buckets: set[str]) -> None:
+        (self._folder / f"{self._last_change() + 1}.staged").write_json(sorted(buckets))
+
+    def note_published(self) -> None:
+        (self._folder / f"{self._last_change()}.published").write_json({})
+
+    def unpublished(self) -> set[str]:
+        """The buckets of a change that is staged but not yet published."""
+        change = self._last_change()
+        if change == 0 or (self._folder / f"{change}.published").exists():
+            return set()
+        return set((self._folder / f"{change}.staged").read_json())
+
+    def _last_change(self) -> int:
+        def is_absent(change: int) -> bool:
+            return not (self._folder / f"{change}.staged").exists()
+
+        bound = 1
+        while not is_absent(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_absent) - 1
 
 
 class EntityStore:
@@ -75,8 +108,8 @@ class EntityStore:
 
     Rewriting a bucket puts its other entities at risk if the job stops midway. So the new buckets are
     first written beside the table and noted in a journal, and only then published by dynamic partition
-    overwrite. Whoever uses the store next finishes a publication that was cut short. One job at a time
-    may write to a store.
+    overwrite. If that is cut short, readers see the staged buckets and the next writer finishes the job.
+    One job at a time may write to a store.
 
     Args:
         key: The column that names the entity.
@@ -103,55 +136,72 @@ class EntityStore:
         self._order = order
         self._root = HadoopPath(spark, path)
         self._staging = self._root / "_staging"
-        self._journal = self._root / "_journal"
+        self._journal = _Journal(self._root / "_journal")
         self._small_entities = small_entities
         self._new_buckets = buckets or _default_buckets(spark)
 
     def read(self, entities: Selection | None = None) -> DataFrame:
         """All rows, or those of ``entities``, whose buckets alone are scanned. Valid until the next change."""
-        stored = self._stored_buckets()
-        if entities is None or not stored:
-            return self._scan(self._root, stored)
-        rows = self._scan(self._root, stored & entities.buckets(_bucket_count(stored)))
-        return rows.join(entities.lookup, self.key, "left_semi").select(*self._schema.names)
+        folders = _bucket_folders(self._root)
+        if unpublished := self._journal.unpublished():
+            folders = {bucket: folders[bucket] for bucket in folders.keys() - unpublished}
+            folders |= _bucket_folders(self._staging)
+        if entities is None or not folders:
+            return self._scan(folders)
+        return self._rows_of(self._scan(folders, entities.buckets(_bucket_count(folders))), entities)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Put ``rows`` in place of the whole table."""
         self._write(self._arrange(rows, self._new_buckets), self._root, "static")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in new files, without reading or rewriting any others."""
+        folders = self._settled_folders()
+        arranged = self._arrange(rows, _bucket_count(folders) if folders else self._new_buckets)
+        arranged.write.partitionBy("bucket").mode("append").parquet(self.path)
+
     def replace(self, rows: DataFrame, entities: Selection | None = None) -> None:
         """Put ``rows`` in place of all stored rows of the same entities.
 
         ``entities`` must name those of ``rows`` and may name more, whose rows are then removed.
         """
-        stored = self._stored_buckets()
-        if not stored:
-            self._load(rows)
-            return
-        entities = entities or Selection(rows, self.key)
-        touched = entities.buckets(_bucket_count(stored))
-        kept = self._scan(self._root, touched & stored).join(entities.lookup, self.key, "left_anti")
-        self._rewrite(touched, kept.unionByName(rows.select(*self._schema.names)))
+        self.update(entities or Selection(rows, self.key), lambda _stored: rows)
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Add ``rows``, and let ``resolve`` choose what remains of them and the stored rows of their buckets."""
-        rows = rows.select(*self._schema.names)
-        stored = self._stored_buckets()
-        if not stored:
-            self._load(resolve(rows))
+        """Let ``resolve`` choose what remains of ``rows`` and the stored rows of the same entities."""
+        arrivals = rows.select(*self._schema.names)
+        self.update(Selection(rows, self.key), lambda stored: resolve(stored.unionByName(arrivals)))
+
+    def update(self, entities: Selection, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put what ``change`` makes of the stored rows of ``entities`` in their place."""
+        folders = self._settled_folders()
+        if not folders:
+            # The first rows of a store endanger no others, so they need no staging.
+            self._write(self._arrange(change(self._scan({})), self._new_buckets), self._root, "dynamic")
             return
-        touched = _occupied_buckets(rows, self.key, _bucket_count(stored))
-        self._rewrite(touched, resolve(self._scan(self._root, touched & stored).unionByName(rows)))
-
-    def _stored_buckets(self) -> set[str]:
-        self._publish_staged()
-        return _buckets_in(self._root)
-
-    def _scan(self, folder: HadoopPath, buckets: set[str]) -> DataFrame:
-        if not buckets:
+        count = _bucket_count(folders)
+        if touched := entities.buckets(count):
+            stored = self._scan(folders, touched)
+            changed = change(self._rows_of(stored, entities)).select(*self._schema.names)
+            kept = stored.join(entities.lookup, self.key, "left_anti")
+            self._write(self._arrange(kept.unionByName(changed), count), self._staging, "static")
+            self._journal.note_staged(touched)
+            self._publish(touched)
+
+    def _settled_folders(self) -> dict[str, str]:
+        """The table's buckets, after finishing a publication that was cut short."""
+        if unpublished := self._journal.unpublished():
+            self._publish(unpublished)
+        return _bucket_folders(self._root)
+
+    def _scan(self, folders: dict[str, str], buckets: set[str] | None = None) -> DataFrame:
+        paths = [path for bucket, path in folders.items() if buckets is None or bucket in buckets]
+        if not paths:
             return empty_table(self._spark, self._schema)
-        paths = [f"{folder}/{_FOLDER_PREFIX}{bucket}" for bucket in sorted(buckets)]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def _rows_of(self, stored: DataFrame, entities: Selection) -> DataFrame:
+        return stored.join(entities.lookup, self.key, "left_semi").select(*self._schema.names)
 
     def _arrange(self, rows: DataFrame, count: int) -> DataFrame:
         """Gather the rows by bucket. Rebalancing splits the bucket of a hot entity over several tasks."""
@@ -167,44 +217,15 @@ class EntityStore:
         writer = bucketed.write.partitionBy("bucket").option("partitionOverwriteMode", overwrite_mode)
         writer.mode("overwrite").parquet(str(folder))
 
-    def _load(self, rows: DataFrame) -> None:
-        """The first rows of a store endanger nothing, so they need no staging."""
-        self._write(self._arrange(rows, self._new_buckets), self._root, "dynamic")
-
-    def _rewrite(self, buckets: set[str], rows: DataFrame) -> None:
-        if not buckets:
-            return
-        self._write(self._arrange(rows, _bucket_count(buckets)), self._staging, "static")
-        (self._journal / f"{self._last_change() + 1}.staged").write_json(sorted(buckets))
-        self._publish_staged()
-
-    def _last_change(self) -> int:
-        """The journal counts from 1 without gaps, so its end is found by bisection however long it grows."""
-        present, absent = 0, 1
-        while (self._journal / f"{absent}.staged").exists():
-            present, absent = absent, 2 * absent
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if (self._journal / f"{middle}.staged").exists():
-                present = middle
-            else:
-                absent = middle
-        return present
-
-    def _publish_staged(self) -> None:
-        """Publish the last staged change, unless that is done. Doing it twice does no harm."""
-        change = self._last_change()
-        receipt = self._journal / f"{change}.published"
-        if change == 0 or receipt.exists():
-            return
-        touched = set((self._journal / f"{change}.staged").read_json())
-        filled = _buckets_in(self._staging)
+    def _publish(self, touched: set[str]) -> None:
+        """Copy the staged buckets into the table. Doing it twice does no harm."""
+        staged = _bucket_folders(self._staging)
         bucket = _bucket_of(self.key, _bucket_count(touched))
-        self._write(self._scan(self._staging, filled).withColumn("bucket", bucket), self._root, "dynamic")
-        for emptied in (touched - filled) & _buckets_in(self._root):
-            nothing = empty_table(self._spark, self._schema)
-            nothing.write.mode("overwrite").parquet(f"{self._root}/{_FOLDER_PREFIX}{emptied}")
-        receipt.write_json({})
+        self._write(self._scan(staged).withColumn("bucket", bucket), self._root, "dynamic")
+        for name, path in _bucket_folders(self._root).items():
+            if name in touched and name not in staged:
+                empty_table(self._spark, self._schema).write.mode("overwrite").parquet(path)
+        self._journal.note_published()
 
 
 def write_by_entity(df: DataFrame, path: str, key: str, order: Sequence[str] = ()) -> DataFrame:

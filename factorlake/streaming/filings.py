@@ -12,7 +12,7 @@ from factorlake.operators.latest import dedupe_latest, newest_delivery
 from factorlake.plans.lake import Lake
 from factorlake.session import spread
 from factorlake.sources.documents import parse_documents
-from factorlake.sources.store import EntityStore, Selection
+from factorlake.sources.store import EntityStore
 from factorlake.streaming.runner import cached, start
 
 
@@ -39,7 +39,6 @@ def refresh_bronze(lake: Lake, arriving: DataFrame, interval: str | None = None)
             lake.quarantine(f"arriving_documents/batch={batch_id}", fetches.rejected_documents(screened))
             documents = screened.filter(fetches.is_usable()).select("cik", *FETCH_ORDER, "facts")
             with cached(facts.bronze_rows(documents)) as rows:
-                companies = Selection(rows, "cik")
-                store.replace(_newest_document(store.read(companies).unionByName(rows)), companies)
+                store.merge(rows, _newest_document)
 
     return start(arriving.writeStream.foreachBatch(apply), lake, "bronze", interval)

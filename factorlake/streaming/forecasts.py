@@ -21,6 +21,7 @@ from factorlake.session import materialize
 from factorlake.sources.store import EntityStore, Selection
 from factorlake.sources.tables import read_table_or_nothing
 from factorlake.streaming.runner import start
+from factorlake.streaming.state import History
 
 _HALVES = f"month_start date, {schemas.FORECASTS}, {TARGET} double"
 _MONTHLY_ERRORS = "month_start date, pairs bigint, mse double, mae double"
@@ -77,12 +78,12 @@ def maintain_errors(
     A join of two streams could not withdraw a forecast that is superseded. So both halves of each pair
     are kept in a store by month, and the months that a batch touches are measured again.
     """
-    halves = lake.store("state/monthly_errors", _HALVES, "month_start")
+    halves = History(lake.store("state/monthly_errors", _HALVES, "month_start"), _match_halves)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        halves.merge(batch, _match_halves)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        halves.add(batch, batch_id)
         months = Selection(batch, "month_start")
-        pairs = drop_incomplete(halves.read(months), [PREDICTION, TARGET])
+        pairs = drop_incomplete(halves.current(months), [PREDICTION, TARGET])
         error_store(lake).replace(regression_metrics(pairs, ["month_start"]), months)
 
     arrivals = union_tables([forecasts, realized_returns(features)])

@@ -10,8 +10,10 @@ from factorlake.config import DEFAULT_FEATURES, TARGET, FeatureConfig
 from factorlake.operators import features, prices
 from factorlake.operators.tables import project_output
 from factorlake.plans.lake import Lake
+from factorlake.session import materialize
 from factorlake.sources.store import EntityStore, Selection
 from factorlake.streaming.runner import start
+from factorlake.streaming.state import History
 
 
 def bar_store(lake: Lake) -> EntityStore:
@@ -54,13 +56,13 @@ def maintain_features(
     One late bar shifts the row offsets of all later ones, so a ticker is recomputed as a whole from the
     closes of its newest download, which the job keeps in a store of its own.
     """
-    closes = lake.ticker_store("state/model_inputs", schemas.CLOSES)
+    closes = History(lake.ticker_store("state/model_inputs", schemas.CLOSES), prices.newest_download)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         wanted = batch.join(universe, "ticker", "left_semi")
-        closes.merge(wanted, prices.newest_download)
+        closes.add(wanted, batch_id)
         touched = Selection(wanted, "ticker")
-        history = prices.usable_history(closes.read(touched), config)
+        history = prices.usable_history(closes.current(touched), config)
         input_store(lake).replace(features.unlabelled_features(silver, history, universe, shares, config), touched)
 
     writer = project_output(bars, schemas.CLOSES).writeStream.foreachBatch(apply)
@@ -72,16 +74,17 @@ def maintain_labels(
 ) -> StreamingQuery:
     """Publish each bar's excess return once it is known, and correct it when history is downloaded again.
 
-    A batch recomputes its own tickers, or all of them if it brings bars of the benchmark.
+    A batch recomputes its own tickers, or all of them if it adds to the benchmark's newest download.
     """
-    closes = lake.ticker_store("state/labels", schemas.CLOSES)
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        closes.merge(batch, prices.newest_download)
-        everything = closes.read()
-        touched = Selection(batch if prices.benchmark_bars(batch, config).isEmpty() else everything, "ticker")
-        history = prices.usable_history(closes.read(touched), config)
-        calendar = prices.fill_benchmark(prices.usable_history(everything, config), config)
+    closes = History(lake.ticker_store("state/labels", schemas.CLOSES), prices.newest_download)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        closes.add(batch, batch_id)
+        benchmark = materialize(prices.benchmark_bars(closes.current(), config))
+        news = prices.benchmark_bars(batch, config).join(benchmark.limit(1), "fetched_at", "left_semi")
+        touched = Selection(batch, "ticker") if news.isEmpty() else closes.everything()
+        history = prices.usable_history(closes.current(touched), config)
+        calendar = prices.fill_benchmark(prices.usable_history(benchmark, config), config)
         labels = features.forward_excess_returns(history, calendar, config)
         label_store(lake).replace(labels.dropna(subset=TARGET), touched)
 

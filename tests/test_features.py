@@ -145,7 +145,9 @@ def test_enterprise_value_over_trailing_earnings():
 
 
 def test_enterprise_value_says_when_it_uses_stand_ins():
-    found = multiples(Liabilities=[record("2019-12-31", 500)], NetCashProvidedByUsedInOperatingActivities=flow(100, 90, -20))
+    found = multiples(
+        Liabilities=[record("2019-12-31", 500)], NetCashProvidedByUsedInOperatingActivities=flow(100, 90, -20)
+    )
     assert found[1:] == [
         (1500, "total_liabilities", 100, "operating_cash_flow", 15),
         (1500, "total_liabilities", -10, "operating_cash_flow", None),

@@ -34,7 +34,8 @@ def test_bronze_quarantines_and_counts(lake):
 
 
 def test_refreshing_bronze_replaces_only_chosen_companies_with_new_rows(lake):
-    lake.bronze.overwrite(silver_rows(table("stored_reports", [report(cik, day(9), equity=1) for cik in (1, 1, 2, 2, 3)])))
+    earlier = [report(cik, day(9), equity=1) for cik in (1, 1, 2, 2, 3)]
+    lake.bronze.overwrite(silver_rows(table("stored_reports", earlier)))
     log = table("fact_documents", [*(equity_document(cik, cik, 50) for cik in (1, 2, 4)), fetch(3, 3, "")])
     before = rows(lake.bronze.read())
     fundamentals.refresh_bronze(lake, log, [])
@@ -52,7 +53,8 @@ def test_silver_is_sorted_and_left_alone_when_nothing_matches(lake):
     assert fundamentals.build_silver_subset(lake, bronze, ["99", "unknown"], *lookups).row_count == 0
 
     files = sorted(Path(lake.silver_path).glob("*.parquet"))
-    assert [end for file in files for end in pq.read_table(file)["period_end"].to_pylist()] == [day(n) for n in (3, 3, 5, 1)]
+    written = [end for file in files for end in pq.read_table(file)["period_end"].to_pylist()]
+    assert written == [day(n) for n in (3, 3, 5, 1)]
     assert fundamentals.build_silver_subset(lake, bronze, ["Ten", "10"], *lookups)[1:] == (1, 1)
 
 
@@ -95,7 +97,8 @@ def test_a_restart_skips_finished_stages_and_redoes_the_broken_one(lake, monkeyp
 
 
 def test_the_commands_build_on_each_other(lake, sample):
-    for command in ["land", "prices", "bronze", "silver", "features", "train --epochs 1", "predict --latest", "inventory"]:
+    commands = ["land", "prices", "bronze", "silver", "features", "train --epochs 1", "predict --latest", "inventory"]
+    for command in commands:
         cli.main(["--inputs", sample, "--lake", lake.root, *command.split()])
     tickers = stored(lake, "predictions", "ticker")
     assert len(set(tickers)) == len(tickers) > 0

@@ -141,9 +141,13 @@ def test_the_stages_work_in_a_spark_ml_pipeline(planted, tmp_path):
     assert rows(reloaded.transform(usable), "pred_excess_ret") == rows(fitted.transform(usable), "pred_excess_ret")
 
 
+def spoiled_from(features, offset, *names):
+    late = F.col("trade_date") >= day(offset)
+    return features.withColumns({name: F.when(late, 9.0).otherwise(F.col(name)) for name in names})
+
+
 def test_a_time_split_lets_nothing_of_the_test_period_into_the_model(planted, tmp_path):
-    late = F.col("trade_date") >= day(800)
-    spoiled = planted.withColumns({name: F.when(late, 9.0).otherwise(F.col(name)) for name in ("rev_qoq", "excess_ret")})
+    spoiled = spoiled_from(planted, 800, "rev_qoq", "excess_ret")
     first, second = (modelling.train_model(df, str(tmp_path), QUICK, "time").model for df in (planted, spoiled))
     assert first.scaler.state() == second.scaler.state()
     assert first.network.weights.tolist() == second.network.weights.tolist()
@@ -151,7 +155,7 @@ def test_a_time_split_lets_nothing_of_the_test_period_into_the_model(planted, tm
 
 def test_walking_forward_ignores_labels_that_end_later(planted):
     config = replace(QUICK, epochs=1)
-    spoiled = planted.withColumn("excess_ret", F.when(F.col("trade_date") < day(356), F.col("excess_ret")).otherwise(9.0))
+    spoiled = spoiled_from(planted, 356, "excess_ret")
     honest, changed = (rows(modelling.walk_forward(df, config, horizon=10)) for df in (planted, spoiled))
     assert {(row[1].year, row[2]) for row in honest} == {(2021, 4 * 356), (2022, 4 * 721)}
     assert [row for row in honest if row[1].year == 2021] == [row for row in changed if row[1].year == 2021]

@@ -19,7 +19,8 @@ def test_landing_prices_replaces_single_symbols(lake):
     landed = rows(landing.land_prices(lake, first, universe))
     assert rows(landing.land_prices(lake, first, universe)) == landed
     store = landing.land_prices(lake, table("price_bars", [bar("A", 1, INF, hours=1)]), universe)
-    assert rows(store, "ticker", "trade_date", "close_px") == [("A", day(1), None), ("B", day(0), 2), ("MKT500", day(0), 3)]
+    expected = [("A", day(1), None), ("B", day(0), 2), ("MKT500", day(0), 3)]
+    assert rows(store, "ticker", "trade_date", "close_px") == expected
 
 
 def test_the_benchmark_is_filled_within_its_span():

@@ -77,4 +77,5 @@ def test_yearly_changes_need_the_year_directly_before():
         report(1, day(0), 2021, revenue=999),
         report(1, day(1096), 2023, revenue=300),
     )
-    assert rows(ratios.yearly_report_changes(history), "fy", "revenue_growth") == [(2020, None), (2021, 0.5), (2023, None)]
+    changes = ratios.yearly_report_changes(history)
+    assert rows(changes, "fy", "revenue_growth") == [(2020, None), (2021, 0.5), (2023, None)]

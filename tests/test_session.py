@@ -10,7 +10,7 @@ from factorlake import session
 def test_scratch_paths_are_new_and_lie_in_the_clusters_folder(spark):
     first, second = session.scratch_path(spark, "x"), session.scratch_path(spark, "x")
     assert first != second
-    assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert first.startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

@@ -53,7 +53,8 @@ def test_reading_some_entities_scans_only_their_buckets(store):
 
 
 def test_merging_lets_the_caller_settle_conflicts(store):
-    store.merge(table(SCHEMA, [("e2", 1), ("e3", 9), ("new", 0)]), lambda df: df.groupBy("name").max().toDF(*df.columns))
+    arrivals = table(SCHEMA, [("e2", 1), ("e3", 9), ("new", 0)])
+    store.merge(arrivals, lambda df: df.groupBy("name").max().toDF(*df.columns))
     assert dict(rows(store.read())) == dict(START) | {"e3": 9, "new": 0}
 
 
@@ -68,7 +69,7 @@ def test_overwriting_forgets_everything_before(store):
     assert rows(write_by_entity(table(SCHEMA, [("more", 2)]), store.path, "name")) == [("more", 2), ("only", 1)]
 
 
-def test_a_publication_that_was_cut_short_is_finished_by_the_next_user(spark, store, monkeypatch):
+def test_a_publication_that_was_cut_short_loses_nothing(spark, store, monkeypatch):
     write = EntityStore._write
 
     def stop_with_the_old_files_gone(bucketed, folder, overwrite_mode):
@@ -81,7 +82,10 @@ def test_a_publication_that_was_cut_short_is_finished_by_the_next_user(spark, st
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(EntityStore, "_write", staticmethod(stop_with_the_old_files_gone))
         store.replace(table(SCHEMA, [("e0", 50)]))
-    assert rows(EntityStore(spark, store.path, SCHEMA, "name").read()) == sorted([("e0", 50), *START[1:]])
+    reopened = EntityStore(spark, store.path, SCHEMA, "name")
+    assert rows(reopened.read()) == sorted([("e0", 50), *START[1:]])
+    reopened.append(table(SCHEMA, [("e0", 51)]))
+    assert rows(spark.read.parquet(store.path), "name", "amount") == sorted([("e0", 50), ("e0", 51), *START[1:]])
 
 
 def test_a_change_that_fails_while_staging_leaves_the_store_as_it_was(spark, store):

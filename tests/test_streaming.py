@@ -16,12 +16,17 @@ from factorlake.operators.identifiers import universe_shares
 from factorlake.operators.reports import silver_rows
 from factorlake.sources.store import EntityStore
 from factorlake.sources.tables import read_stream
-from factorlake.streaming import filings, forecasts, market
+from factorlake.streaming import filings, forecasts, market, state
 from tests.builders import NAN, arrow_table, bar, day, document, fetch, moment, padded, record, report, rows, table
 
 ONE_ROW = FeatureConfig(report_lag_days=0, extend_tail=True, growth_periods=1, horizon=1)
 
 
+@pytest.fixture(autouse=True)
+def compact_often(monkeypatch):
+    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Put records into the inbox of an input table, and give the stream over that inbox."""
