@@ -1,7 +1,11 @@
-"""Ways to name a column, and to keep the optimizer from repeating one."""
+"""Small helpers for putting expressions together."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Mapping
+from typing import Any
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +22,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def records_literal(records: Iterable[Mapping[str, Any]], schema: str) -> Column:
+    """A few records as a constant array of structs with the fields of ``schema``."""
+    return F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{schema}>>")
+
+
 def computed_once(costly: Column) -> Column:
     """``costly`` as the only generator of a ``select``, with one row out for each row in.
 

@@ -22,10 +22,10 @@ _FLUSH_BELOW = 1e-30
 
 
 def layer_views(weights: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
-    """Each layer as a view of ``weights``: a row per output, a column per input, and the bias last."""
+    """Each layer as a view of the last axis: a row per output, a column per input, and the bias last."""
     sizes = [(fan_in + 1) * fan_out for fan_in, fan_out in pairwise(widths)]
-    pieces = np.split(weights, np.cumsum(sizes)[:-1])
-    return [piece.reshape(fan_out, -1) for piece, fan_out in zip(pieces, widths[1:])]
+    pieces = np.split(weights, np.cumsum(sizes)[:-1], axis=-1)
+    return [piece.reshape(*weights.shape[:-1], fan_out, -1) for piece, fan_out in zip(pieces, widths[1:])]
 
 
 def pack_layers(layers: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -78,43 +78,57 @@ def error_sums(outputs: np.ndarray, targets: np.ndarray, classify: bool) -> np.n
     return np.array([losses.sum(), (errors**2).sum(), np.abs(errors).sum()])
 
 
-class Backprop:
-    """The gradient of the mean loss on batches of one size, computed in buffers that are reused.
+class _Layer:
+    """One layer's views of the weights and the gradient, and its buffers for a batch.
 
-    Signals are laid out units x rows with a last unit fixed at 1, which folds each bias into its
-    layer's matrix product.
+    Signals are laid out lanes x units x rows. A last unit fixed at 1 folds the bias into the product.
     """
 
+    def __init__(self, weights: np.ndarray, gradient: np.ndarray, rows: int) -> None:
+        lanes, _, units = weights.shape
+        self.weights, self.gradient = weights, gradient
+        self.signal = np.ones((lanes, units, rows), weights.dtype)
+        self.blame = np.empty_like(self.signal)
+        self.zeros = np.zeros_like(self.signal)
+        self.inputs, self.input_blame = self.signal[:, :-1], self.blame[:, :-1]
+
+
+class Backprop:
+    """The gradients of several copies of the network, the *lanes*, each on a batch of its own."""
+
     def __init__(self, weights: np.ndarray, widths: Sequence[int], rows: int, classify: bool) -> None:
-        self.classify = classify
         self.gradient = np.zeros_like(weights)
-        self._layers = layer_views(weights, widths)
-        self._slopes = layer_views(self.gradient, widths)
-        self._signals = [np.ones((width + 1, rows), weights.dtype) for width in widths[:-1]]
-        self._units = [signal[:-1] for signal in self._signals]
-        self._zeros = [np.zeros_like(units) for units in self._units]
-        self._scale = weights.dtype.type((1 if classify else 2) / rows)
-
-    def __call__(self, inputs: np.ndarray, targets: np.ndarray, masks: Sequence[np.ndarray] = ()) -> np.ndarray:
-        """Fill ``gradient`` and return the outputs. ``masks`` multiply the hidden layers, for dropout."""
-        layers, signals, units = self._layers, self._signals, self._units
-        units[0][...] = inputs.T
-        for depth in range(1, len(layers)):
-            np.dot(layers[depth - 1], signals[depth - 1], out=units[depth])
-            np.maximum(units[depth], self._zeros[depth], out=units[depth])
+        views = zip(layer_views(weights, widths), layer_views(self.gradient, widths))
+        self._layers = [_Layer(*pair, rows) for pair in views]
+        self._links = list(enumerate(pairwise(self._layers)))
+        self._classify = classify
+
+    def __call__(
+        self, inputs: np.ndarray, targets: np.ndarray, shares: np.ndarray, masks: Sequence[np.ndarray] = ()
+    ) -> np.ndarray:
+        """Fill ``gradient`` and return the outputs. All arguments are lanes x units x rows.
+
+        ``shares`` weigh the rows' losses, and ``masks`` multiply the hidden layers for dropout.
+        """
+        first, last = self._layers[0], self._layers[-1]
+        first.inputs[...] = inputs
+        for depth, (lower, upper) in self._links:
+            np.matmul(lower.weights, lower.signal, out=upper.inputs)
+            np.maximum(upper.signal, upper.zeros, out=upper.signal)
             if masks:
-                units[depth] *= masks[depth - 1]
-        outputs = np.dot(layers[-1], signals[-1])
-
-        blame = ((sigmoid(outputs) if self.classify else outputs) - targets) * self._scale
-        for depth in range(len(layers) - 1, 0, -1):
-            np.dot(blame, signals[depth].T, out=self._slopes[depth])
-            blame = np.dot(layers[depth].T, blame)[:-1]
-            blame *= units[depth] > self._zeros[depth]
+                upper.inputs *= masks[depth]
+        outputs = last.weights @ last.signal
+
+        blame = (sigmoid(outputs) - targets if self._classify else 2 * (outputs - targets)) * shares
+        for depth, (_, upper) in reversed(self._links):
+            np.matmul(blame, upper.signal.mT, out=upper.gradient)
+            np.matmul(upper.weights.mT, blame, out=upper.blame)
+            upper.blame *= upper.signal > upper.zeros
+            blame = upper.input_blame
             if masks:
-                blame *= masks[depth - 1]
-        np.dot(blame, signals[0].T, out=self._slopes[0])
-        return outputs[0]
+                blame *= masks[depth]
+        np.matmul(blame, first.signal.mT, out=first.gradient)
+        return outputs
 
 
 @dataclass
@@ -126,6 +140,10 @@ class Adam:
     energy: np.ndarray
     steps: int = 0
 
+    @property
+    def vectors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return self.weights, self.momentum, self.energy
+
     def step(self, gradient: np.ndarray, rate: float) -> None:
         """Move the weights in place. ``gradient`` is used up as working memory."""
         self.steps += 1
@@ -148,31 +166,48 @@ class Adam:
             self.energy[self.energy < _FLUSH_BELOW] = 0
 
 
+def _deal(rows: np.ndarray, lanes: int, batch_size: int) -> np.ndarray:
+    """Deal rows out to the lanes like cards, as steps x lanes x columns x batch. Zeros fill the last step."""
+    padded = np.pad(rows, ((0, -len(rows) % (lanes * batch_size)), (0, 0)))
+    return np.ascontiguousarray(padded.reshape(-1, batch_size, lanes, rows.shape[1]).transpose(0, 2, 3, 1))
+
+
+def _dropout_mask(shape: tuple[int, ...], dropout: float, rng: np.random.Generator) -> np.ndarray:
+    """Zero for the dropped units. The others are amplified to make up for them."""
+    return (rng.random(shape, np.float32) >= dropout).astype(np.float32) / (1 - dropout)
+
+
 def train_epoch(
     adam: Adam,
     widths: Sequence[int],
-    inputs: np.ndarray,
-    targets: np.ndarray,
+    examples: np.ndarray,
     *,
+    lanes: int,
     batch_size: int,
     rate: float,
     dropout: float,
     classify: bool,
     rng: np.random.Generator,
-) -> np.ndarray:
-    """Step through all rows once in a fresh order, and return their :func:`error_sums` along the way."""
-    order = rng.permutation(len(targets))
-    inputs, targets = inputs[order], targets[order]
+) -> tuple[Adam, np.ndarray]:
+    """Step once through all ``examples``, whose last column is the target, in a fresh order.
+
+    On small batches NumPy spends its time on calls, not on arithmetic. So the rows are divided among
+    ``lanes`` copies of the network that step together and are averaged at the end. Gives the new state,
+    and the :func:`error_sums` of the rows at the moment each was used.
+    """
+    shuffled = examples[rng.permutation(len(examples))]
+    dealt = _deal(shuffled, lanes, batch_size)
+    inputs, targets = dealt[:, :, :-1], dealt[:, :, -1:]
+    is_row = _deal(np.ones_like(shuffled[:, :1]), lanes, batch_size)
+    shares = is_row / np.maximum(is_row.sum(axis=-1, keepdims=True), 1)
+
+    copies = Adam(*(np.tile(vector, (lanes, 1)) for vector in adam.vectors), adam.steps)
+    backprop = Backprop(copies.weights, widths, batch_size, classify)
     outputs = np.empty_like(targets)
-    backprop = Backprop(adam.weights, widths, batch_size, classify)
-    kept_gain = np.float32(1 / (1 - dropout))
-    dropped_widths = widths[1:-1] if dropout else ()
-    for start in range(0, len(targets), batch_size):
-        rows = min(batch_size, len(targets) - start)
-        if rows < batch_size:
-            backprop = Backprop(adam.weights, widths, rows, classify)
-        masks = [(rng.random((width, rows), np.float32) >= dropout) * kept_gain for width in dropped_widths]
-        batch = slice(start, start + rows)
-        outputs[batch] = backprop(inputs[batch], targets[batch], masks)
-        adam.step(backprop.gradient, rate)
-    return error_sums(outputs, targets, classify)
+    mask_shapes = [(lanes, width, batch_size) for width in widths[1:-1] if dropout]
+    for step in range(len(dealt)):
+        masks = [_dropout_mask(shape, dropout, rng) for shape in mask_shapes]
+        outputs[step] = backprop(inputs[step], targets[step], shares[step], masks)
+        copies.step(backprop.gradient, rate)
+    averaged = Adam(*(vector.mean(axis=0) for vector in copies.vectors), copies.steps)
+    return averaged, error_sums(outputs[is_row > 0], targets[is_row > 0], classify)

@@ -8,12 +8,14 @@ Columns that accompany ``facts``, such as ``cik``, identify the document and pas
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.config import FISCAL_PERIODS, TAG_MAP, TAXONOMY, Concept
+from factorlake.functions.columns import records_literal
 from factorlake.functions.dates import parse_iso_date
 from factorlake.operators.latest import dedupe_latest
 
@@ -66,25 +68,15 @@ def keep_mapped_tags(documents: DataFrame, tag_map: Sequence[Concept] = TAG_MAP)
 
 def map_tags(documents: DataFrame, tag_map: Sequence[Concept] = TAG_MAP) -> DataFrame:
     """One row per document and ``concept``, with its wanted ``unit`` and its tags as ``candidates``."""
-    wanted = F.array(
-        *(
-            F.struct(
-                F.lit(concept.name).alias("concept"),
-                F.lit(concept.unit).alias("unit"),
-                F.lit(list(concept.tags)).alias("tags"),
-            )
-            for concept in tag_map
-        )
+    wanted = records_literal(map(asdict, tag_map), "name string, unit string, tags array<string>")
+    concepts = F.expr(
+        f"""transform(wanted, c -> named_struct(
+              'concept', c.name,
+              'unit', c.unit,
+              'candidates', transform(c.tags, (tag, i) -> named_struct(
+                'tag', tag, 'preference', i + 1, 'units', facts['{TAXONOMY}'][tag].units))))"""
     )
-    reported = F.col("facts")[TAXONOMY]
-
-    def candidate(tag: Column, index: Column) -> Column:
-        return F.struct(tag.alias("tag"), (index + 1).alias("preference"), reported[tag]["units"].alias("units"))
-
-    def look_up(concept: Column) -> Column:
-        return concept.withField("candidates", F.transform(concept["tags"], candidate)).dropFields("tags")
-
-    return documents.select(*_other_than(documents, "facts"), F.inline(F.transform(wanted, look_up)))
+    return documents.withColumn("wanted", wanted).select(*_other_than(documents, "facts"), F.inline(concepts))
 
 
 def filter_unit(mapped: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorlake.functions.identifiers import normalize_cik
 from factorlake.operators.latest import dedupe_latest
 from factorlake.session import broadcast_if_small, spread
-from factorlake.sources.documents import HTTP_NOT_FOUND, HTTP_OK, all_records, parse_documents
+from factorlake.sources.documents import HTTP_NOT_FOUND, HTTP_OK, parse_documents, record_count
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -50,9 +50,8 @@ def validate_documents(fetches: DataFrame) -> DataFrame:
     """All successful fetches with a ``verdict``, a ``record_count`` if usable, and whether each ``is_newest``."""
     successes = successful_fetches(fetches)
     newest = broadcast_if_small(_newest_ids(successes).withColumn("is_newest", F.lit(True)))
-    records = F.array_size(all_records(F.col("facts"))).cast("bigint")
     parsed = parse_documents(spread(successes, "fetch_id"))
-    checked = parsed.withColumn("record_count", F.when(is_usable(), records)).drop("facts")
+    checked = parsed.withColumn("record_count", F.when(is_usable(), record_count("facts"))).drop("facts")
     return drop_usable_bodies(checked).join(newest, "fetch_id", "left").fillna(False, "is_newest")
 
 

@@ -35,34 +35,39 @@ def read_company_facts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _all_tags(facts: Column) -> Column:
-    return F.flatten(F.transform(F.array_compact(F.map_values(facts)), lambda tags: F.map_values(tags)))
+def _all_tags(facts: str) -> str:
+    return f"flatten(transform(array_compact(map_values({facts})), tags -> map_values(tags)))"
 
 
-def all_records(facts: Column) -> Column:
-    """The records of all taxonomies, tags and units as one array."""
-    lists = F.transform(F.array_compact(_all_tags(facts)["units"]), lambda units: F.map_values(units))
-    return F.flatten(F.array_compact(F.flatten(lists)))
+def _all_records(facts: str) -> str:
+    lists = f"flatten(transform(array_compact({_all_tags(facts)}.units), units -> map_values(units)))"
+    return f"flatten(array_compact({lists}))"
 
 
-def _text_members(document: Column) -> Column:
-    """The values of all members of a document that must hold text."""
-    records = F.array(all_records(document["facts"]))
-    of_records = F.transform(records, lambda every: F.concat(*(every[name] for name in _RECORD_TEXTS)))
-    of_headers = F.array(F.array(document["entityName"]), _all_tags(document["facts"])["label"])
-    return F.flatten(F.array_compact(F.concat(of_headers, of_records)))
+def record_count(facts: str) -> Column:
+    """The number of records in the column ``facts``, over all taxonomies, tags and units."""
+    return F.expr(f"bigint(array_size({_all_records(facts)}))")
 
 
-def _has_mistyped_text(document: Column, body: Column) -> Column:
-    """Whether a member that must be text holds a number, a truth value, a list or an object.
+def _any_text(document: str, condition: str, reduce: str = "") -> str:
+    """SQL for whether any ``member`` that must hold text meets ``condition``, after ``reduce`` thins them out."""
+    of_records = ", ".join(f"records.{name}" for name in _RECORD_TEXTS)
+    members = f"""flatten(array_compact(concat(
+        array(array(doc.entityName), {_all_tags("doc.facts")}.label),
+        transform(array({_all_records("doc.facts")}), records -> concat({of_records})))))"""
+    return f"exists(array({document}), doc -> exists({reduce}({members}), member -> {condition}))"
+
+
+def _has_mistyped_text() -> str:
+    """SQL for whether a member that must be text holds a number, a truth value, a list or an object.
 
     Spark reads any JSON value into a string field without complaint. Only the rare documents in which
     some text looks like another kind of value are read again, this time with their types kept.
     """
-    suspect = F.exists(F.array_distinct(_text_members(document)), lambda text: text.rlike(_OTHER_JSON_VALUE))
-    typed = F.transform(F.array(F.from_json(body, _document_schema("variant"))), _text_members)[0]
-    mistyped = F.exists(typed, lambda member: ~F.schema_of_variant(member).isin("STRING", "VOID"))
-    return F.when(suspect, mistyped)
+    suspect = _any_text("document", f"member rlike r'{_OTHER_JSON_VALUE}'", reduce="array_distinct")
+    with_types = f"from_json(body, '{_document_schema('variant')}')"
+    mistyped = _any_text(with_types, "schema_of_variant(member) not in ('STRING', 'VOID')")
+    return f"if({suspect}, {mistyped}, false)"
 
 
 def parse_documents(fetches: DataFrame) -> DataFrame:
@@ -72,12 +77,11 @@ def parse_documents(fetches: DataFrame) -> DataFrame:
     another company than ``cik``), ``no_facts`` and ``ok``. No body can make the job fail.
     """
     parsed = with_parsed_json(fetches, F.col("body"), _document_schema("string"), "document")
-    cik_type = F.coalesce(F.schema_of_variant("document.cik"), F.lit("VOID"))
-    cik_text = F.col("document.cik").try_cast("string")
+    cik_type = F.expr("coalesce(schema_of_variant(document.cik), 'VOID')")
+    cik_text = F.expr("try_cast(document.cik as string)")
     cik_fits = cik_type.rlike("^(VOID|BIGINT|DECIMAL|DOUBLE)") | is_digits(cik_text)
-    mistyped = ~cik_fits | _has_mistyped_text(F.col("document"), F.col("body"))
     verdict = (
-        F.when(F.isnull("document") | mistyped, "malformed")
+        F.when(~cik_fits | F.expr(f"document is null or {_has_mistyped_text()}"), "malformed")
         .when(cik_type == "VOID", "no_cik")
         .when(normalize_cik(cik_text) != normalize_cik("cik"), "wrong_cik")
         .when(F.isnull("document.facts"), "no_facts")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factorlake.functions.columns import records_literal
 from factorlake.schemas import INPUT_TABLES
 from factorlake.sources.files import HadoopPath
 
@@ -61,6 +61,4 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def summary_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A handful of records, such as a learning curve, as a table that needs no Python worker to be read."""
-    return spark.range(1, numPartitions=1).select(
-        F.inline(F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>"))
-    )
+    return spark.range(1, numPartitions=1).select(F.inline(records_literal(rows, schema)))

@@ -12,18 +12,21 @@ WIDTHS = (3, 5, 4, 1)
 @pytest.mark.parametrize("dropout", [False, True])
 def test_the_gradient_equals_finite_differences(classify, dropout):
     rng = np.random.default_rng(0)
-    weights = rng.normal(size=len(network.initial_weights(WIDTHS, 0)))
-    inputs, targets = rng.normal(size=(6, 3)), rng.integers(0, 2, 6).astype(float)
-    masks = [rng.integers(0, 2, (width, 6)) * 2.0 for width in WIDTHS[1:-1]] if dropout else []
+    lanes, rows = 2, 6
+    weights = rng.normal(size=(lanes, len(network.initial_weights(WIDTHS, 0))))
+    inputs, targets = rng.normal(size=(lanes, 3, rows)), rng.integers(0, 2, (lanes, 1, rows)).astype(float)
+    masks = [rng.integers(0, 2, (lanes, width, rows)) * 2.0 for width in WIDTHS[1:-1] if dropout]
+    batch = (inputs, targets, np.full_like(targets, 1 / rows), masks)
 
     def loss(moved):
-        outputs = network.Backprop(moved, WIDTHS, 6, classify)(inputs, targets, masks)
-        return network.error_sums(outputs, targets, classify)[0] / 6
+        outputs = network.Backprop(moved, WIDTHS, rows, classify)(*batch)
+        return network.error_sums(outputs, targets, classify)[0] / rows
 
-    backprop = network.Backprop(weights, WIDTHS, 6, classify)
-    backprop(inputs, targets, masks)
-    numeric = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in np.eye(len(weights)) * 1e-6]
-    np.testing.assert_allclose(backprop.gradient, numeric, atol=1e-5)
+    backprop = network.Backprop(weights, WIDTHS, rows, classify)
+    backprop(*batch)
+    nudges = np.eye(weights.size).reshape(-1, *weights.shape) * 1e-6
+    numeric = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in nudges]
+    np.testing.assert_allclose(backprop.gradient.ravel(), numeric, atol=1e-5)
 
 
 def test_adam_follows_the_published_update():
@@ -50,12 +53,13 @@ def test_a_rows_output_does_not_depend_on_its_batch():
     assert network.forward(weights, widths, inputs).tolist() == alone
 
 
-def test_an_epoch_uses_every_row_once():
+@pytest.mark.parametrize(("lanes", "steps"), [(1, 3), (2, 2), (100, 1)])
+def test_an_epoch_uses_every_row_once(lanes, steps):
     weights = network.initial_weights(WIDTHS, 0)
     rows = np.random.default_rng(4).normal(size=(70, 4)).astype(np.float32)
-    adam = network.Adam(weights.copy(), np.zeros_like(weights), np.zeros_like(weights))
+    start = network.Adam(weights, np.zeros_like(weights), np.zeros_like(weights))
     settings = {"batch_size": 32, "rate": 0.0, "dropout": 0.0, "classify": False, "rng": np.random.default_rng(0)}
-    sums = network.train_epoch(adam, WIDTHS, rows[:, :3], rows[:, 3], **settings)
-    assert adam.steps == 3
+    adam, sums = network.train_epoch(start, WIDTHS, rows, lanes=lanes, **settings)
+    assert adam.steps == steps
     expected = network.error_sums(network.forward(weights, WIDTHS, rows[:, :3]), rows[:, 3], False)
     np.testing.assert_allclose(sums, expected, rtol=1e-5)
