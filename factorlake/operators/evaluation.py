@@ -18,6 +18,9 @@ from factorlake.operators.prices import BAR_KEY
 from factorlake.operators.quantiles import SKETCH_ACCURACY
 from factorlake.operators.ranking import with_ranks, with_slices
 from factorlake.session import materialize
+from factorlake.sources.tables import summary_table
+
+OVERALL = "all"
 
 # Each class is stood in for by this many quantiles, which moves the area by at most 0.0012.
 _AUC_QUANTILES = 1000
@@ -60,25 +63,21 @@ def _with_year_label(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("year_label", F.lpad(F.year("trade_date").cast("string"), 4, "0"))
 
 
-def _years_and_all(years: DataFrame, overall: DataFrame) -> DataFrame:
-    return years.unionByName(overall.withColumn("year_label", F.lit("all")))
-
-
 def yearly_errors(pairs: DataFrame) -> DataFrame:
     """:func:`regression_metrics` per calendar year, and always one row for ``all`` of them."""
     years = materialize(regression_metrics(_with_year_label(pairs), ["year_label"]))
     means = [f"sum({name} * pairs) / sum(pairs) as {name}" for name in ("mse", "mae", "bias")]
-    return _years_and_all(years, years.selectExpr("coalesce(sum(pairs), 0) as pairs", *means))
+    return years.union(years.selectExpr(f"'{OVERALL}'", "coalesce(sum(pairs), 0)", *means))
 
 
 def _class_counts(df: DataFrame, positive: Column, score: str, by: Sequence[str]) -> DataFrame:
-    """Positives and negatives per group and distinct score, in slices that follow the scores' order."""
+    """Positives and negatives per group and distinct score, partitioned into slices of the score range."""
     counts = materialize(
         df.groupBy(*by, F.col(score).alias("score")).agg(
             F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
         )
     )
-    return with_slices(counts, ["score"], counts.count(), "slice")
+    return with_slices(counts, ["score"], counts.count(), "slice").repartition("slice")
 
 
 def _merge_ranges(ranges: DataFrame, by: Sequence[str], order: str) -> DataFrame:
@@ -89,14 +88,18 @@ def _merge_ranges(ranges: DataFrame, by: Sequence[str], order: str) -> DataFrame
     return ranges.withColumn("wins", wins).groupBy(*by).agg(*totals)
 
 
-def _area(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Merge scores into slices and slices into groups, so that no window spans more than a slice."""
-    scores = counts.repartition(*by, "slice").groupBy(*by, "slice", "score").agg(
+def _slice_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge the scores of each slice. Within one score, positives and negatives tie for half a win each."""
+    scores = counts.groupBy(*by, "slice", "score").agg(
         F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
     )
     ties = scores.withColumn("wins", F.expr("double(positives) * negatives / 2"))
-    groups = _merge_ranges(_merge_ranges(ties, [*by, "slice"], "score"), by, "slice")
-    return groups.selectExpr(
+    return _merge_ranges(ties, ["slice", *by], "score")
+
+
+def _area(slice_totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge the slices of each group, and give the wins as a share of all positive-negative pairs."""
+    return _merge_ranges(slice_totals, by, "slice").selectExpr(
         *by,
         "coalesce(positives, 0) as positives",
         "coalesce(negatives, 0) as negatives",
@@ -105,14 +108,17 @@ def _area(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """The exact area under the ROC curve for ``label > 0``. Tied scores count one half."""
-    return _area(_class_counts(df, F.col(label) > 0, score, by), by)
+    """The exact area under the ROC curve for ``label > 0``. No window spans more than a slice of the scores."""
+    return _area(_slice_totals(_class_counts(df, F.col(label) > 0, score, by), by), by)
 
 
 def yearly_roc_auc(pairs: DataFrame) -> DataFrame:
-    """:func:`roc_auc` for beating the benchmark, per calendar year and for ``all`` of them."""
-    counts = _class_counts(_with_year_label(pairs), F.col(TARGET) > 0, PREDICTION, ["year_label"])
-    return _years_and_all(_area(counts, ["year_label"]), _area(counts, []))
+    """:func:`roc_auc` for beating the benchmark, per calendar year and always for ``all`` of them."""
+    by = ["year_label"]
+    counts = _class_counts(_with_year_label(pairs), F.col(TARGET) > 0, PREDICTION, by)
+    totals = _slice_totals(counts.withColumn("year_label", F.explode(F.array("year_label", F.lit(OVERALL)))), by)
+    even_without_pairs = summary_table(pairs.sparkSession, [{"year_label": OVERALL}], "year_label string")
+    return _area(totals.unionByName(even_without_pairs, allowMissingColumns=True), by)
 
 
 def approx_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
@@ -130,7 +136,7 @@ def approx_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str]) ->
         F.lit(0).alias("slice"),
     )
     exact_counts = {name: F.expr(f"{name} div {_AUC_QUANTILES}") for name in ("positives", "negatives")}
-    return _area(weighted, by).withColumns(exact_counts)
+    return _area(_slice_totals(weighted, by), by).withColumns(exact_counts)
 
 
 def daily_rank_correlation(pairs: DataFrame) -> DataFrame:
