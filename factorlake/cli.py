@@ -6,8 +6,8 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from factorlake import schemas
 from factorlake.config import DEFAULT_FEATURES, DEFAULT_TRAINING, FeatureConfig, RateCycle, TrainingConfig
+from factorlake.operators.cleaning import UnusableInputError
 from factorlake.operators.identifiers import resolved_companies
 from factorlake.plans import features, fundamentals, landing, modelling
 from factorlake.plans.end_to_end import STAGES, FullRun
@@ -63,7 +63,9 @@ def _silver(lake: Lake, inputs: Inputs, options: Options) -> None:
 
 def _features(lake: Lake, inputs: Inputs, options: Options) -> None:
     """Build the feature table from the silver table, the price store and the shares file."""
-    silver = read_table(lake.spark, lake.silver_path, schemas.REPORTS)
+    silver = read_table(lake.spark, lake.silver_path)
+    if "period_end" not in silver.columns:
+        raise UnusableInputError("Features need the silver table by report. Build it again without --daily.")
     shares = read_shares(lake.spark, lake.shares_path)
     features.build_features(lake, silver, lake.prices.read(), inputs["universe"], shares, _feature_config(options))
 
@@ -87,7 +89,7 @@ def _inventory(lake: Lake, _inputs: Inputs, _options: Options) -> None:
 
 def _run(lake: Lake, inputs: Inputs, options: Options) -> None:
     """Do all stages in order. With the id of a run that was stopped, go on where it was."""
-    tables = (inputs["fact_documents"], inputs["price_bars"], inputs["universe"], inputs.shares())
+    tables = (inputs.fetches(), inputs["price_bars"], inputs["universe"], inputs.shares())
     FullRun(lake, options.run_id, *tables, _feature_config(options), _training_config(options)).run(options.until)
 
 

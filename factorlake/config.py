@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import Literal
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,7 @@ class FeatureConfig:
         max_age_days: A reported value is used for at most this many days after it became public.
         extend_tail: Keep using a company's values after its last report. Without it, features stop
             on the day that report became public.
+        figures_as_filed: Whether a period that was filed several times counts as ``first`` or as ``last`` filed.
         growth_periods: Rows that revenue growth looks back; 63 is a quarter and 252 a year.
         horizon: Rows that the return label looks ahead.
         eps: Added to the divisors of leverage and margin. With 0, a zero divisor gives null.
@@ -78,6 +80,7 @@ class FeatureConfig:
     report_lag_days: int = 45
     max_age_days: int = 400
     extend_tail: bool = False
+    figures_as_filed: Literal["first", "last"] = "last"
     growth_periods: int = 400
     horizon: int = 63
     eps: float = 1e-9

@@ -17,6 +17,7 @@ from factorlake.operators.latest import latest_per_entity
 from factorlake.operators.prices import BAR_KEY
 from factorlake.operators.quantiles import SKETCH_ACCURACY
 from factorlake.operators.ranking import with_ranks, with_slices
+from factorlake.operators.tables import union_tables
 from factorlake.session import materialize
 from factorlake.sources.tables import summary_table
 
@@ -36,9 +37,31 @@ def realized_returns(features: DataFrame) -> DataFrame:
     return drop_incomplete(features.select(*BAR_KEY, TARGET), [TARGET])
 
 
+def pair_halves(forecasts: DataFrame, features: DataFrame) -> DataFrame:
+    """Forecasts and realized returns stacked into one table or stream, each row with the other half null."""
+    return union_tables([forecasts, realized_returns(features)])
+
+
+def match_halves(halves: DataFrame, keys: Sequence[str] = BAR_KEY) -> DataFrame:
+    """One row per ticker and day with its newest forecast and its return, as far as there are any.
+
+    One aggregation both picks among the forecasts and matches the two sides, so no join is needed.
+    """
+    return halves.groupBy(*keys).agg(
+        F.max_by(PREDICTION, "scored_at").alias(PREDICTION),
+        F.max("scored_at").alias("scored_at"),
+        F.max(TARGET).alias(TARGET),
+    )
+
+
+def complete_pairs(matched: DataFrame) -> DataFrame:
+    """The matched rows in which both halves are finite."""
+    return drop_incomplete(matched, [PREDICTION, TARGET]).drop("scored_at")
+
+
 def forecast_pairs(forecasts: DataFrame, features: DataFrame) -> DataFrame:
     """The current forecasts next to their realized returns."""
-    return current_forecasts(forecasts).join(realized_returns(features), list(BAR_KEY))
+    return complete_pairs(match_halves(pair_halves(forecasts, features)))
 
 
 def error_measures(label: str = TARGET, prediction: str = PREDICTION) -> list[Column]:

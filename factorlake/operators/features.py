@@ -71,7 +71,7 @@ def join_fundamentals(
     ages: Sequence[str] = (),
 ) -> DataFrame:
     """The universe's bars with the report columns ``cols`` as they were known on each day."""
-    reports = per_ticker(collapse_reports(silver), universe)
+    reports = per_ticker(collapse_reports(silver, config.figures_as_filed), universe)
     updates = report_updates(reports, "ticker", cols, config)
     return asof_join(attach_universe(prices, universe), "trade_date", updates, ages)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factorlake.functions.identifiers import normalize_cik
 from factorlake.operators.latest import dedupe_latest
-from factorlake.session import broadcast_if_small, spread
+from factorlake.session import broadcast_if_small
 from factorlake.sources.documents import HTTP_NOT_FOUND, HTTP_OK, parse_documents, record_count
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -33,7 +33,7 @@ def newest_fetches(fetches: DataFrame) -> DataFrame:
 
 def screen_newest(fetches: DataFrame) -> DataFrame:
     """:func:`newest_fetches` with their ``facts`` and ``verdict``. Older fetches are no fallback."""
-    return parse_documents(spread(newest_fetches(fetches), "fetch_id"))
+    return parse_documents(newest_fetches(fetches))
 
 
 def is_usable() -> Column:
@@ -50,7 +50,7 @@ def validate_documents(fetches: DataFrame) -> DataFrame:
     """All successful fetches with a ``verdict``, a ``record_count`` if usable, and whether each ``is_newest``."""
     successes = successful_fetches(fetches)
     newest = broadcast_if_small(_newest_ids(successes).withColumn("is_newest", F.lit(True)))
-    parsed = parse_documents(spread(successes, "fetch_id"))
+    parsed = parse_documents(successes)
     checked = parsed.withColumn("record_count", F.when(is_usable(), record_count("facts"))).drop("facts")
     return drop_usable_bodies(checked).join(newest, "fetch_id", "left").fillna(False, "is_newest")
 

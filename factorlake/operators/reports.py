@@ -56,14 +56,14 @@ def reports_as_first_filed(silver: DataFrame) -> DataFrame:
     return collapse_reports(silver, "first", [filings, F.expr(f"coalesce({changed}, false) as restated")])
 
 
-def _reports_by_company(silver: DataFrame) -> DataFrame:
+def _by_company(reports: DataFrame) -> DataFrame:
     """Reports for expansion to days. They grow a hundredfold, so small partitions must not be merged."""
-    return collapse_reports(silver).repartition(shuffle_partitions(silver.sparkSession), "cik")
+    return reports.repartition(shuffle_partitions(reports.sparkSession), "cik")
 
 
 def daily_silver(silver: DataFrame) -> DataFrame:
     """Each company's newest figures on every day from its first period end to its last, without a lag."""
-    filled = forward_fill(_reports_by_company(silver), "cik", "period_end", CONCEPTS)
+    filled = forward_fill(_by_company(collapse_reports(silver)), "cik", "period_end", CONCEPTS)
     return resample_daily(filled, "cik", "period_end", hold=True).withColumnRenamed("period_end", "as_of")
 
 
@@ -75,7 +75,8 @@ def report_updates(reports: DataFrame, by: str, cols: Sequence[str], config: Fea
 
 def daily_fundamentals(silver: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
     """Each company's figures as they were known on every calendar day ``as_of``."""
-    return asof_calendar(report_updates(_reports_by_company(silver), "cik", REPORT_COLUMNS, config), "as_of")
+    reports = _by_company(collapse_reports(silver, config.figures_as_filed))
+    return asof_calendar(report_updates(reports, "cik", REPORT_COLUMNS, config), "as_of")
 
 
 def concept_coverage(silver: DataFrame) -> DataFrame:

@@ -30,13 +30,13 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     silver, market = inputs.silver(), inputs.market()
     lake.bronze.overwrite(silver)
     feature_jobs.build_features(lake, silver, *market)
-    companies = fundamentals.refresh_bronze(lake, inputs["fact_documents"], inputs["watchlist"])
+    companies = fundamentals.refresh_bronze(lake, inputs.fetches(), inputs["watchlist"])
     return mark_refreshed(feature_jobs.refresh_features(lake, companies, *market), companies)
 
 
 def full_run(lake: Lake, inputs: Inputs, run_id: str = "first") -> FullRun:
     """All stages over the documents, bars and universe of an input folder."""
-    return FullRun(lake, run_id, inputs["fact_documents"], inputs["price_bars"], inputs["universe"], inputs.shares())
+    return FullRun(lake, run_id, inputs.fetches(), inputs["price_bars"], inputs["universe"], inputs.shares())
 
 
 def documents_to_features(spark: SparkSession, data_dir: str) -> DataFrame:

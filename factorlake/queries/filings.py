@@ -15,21 +15,21 @@ from factorlake.session import broadcast_if_small, materialize
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every document that was fetched successfully; the unusable ones are quarantined."""
-    checked = materialize(fetches.validate_documents(Inputs(spark, data_dir)["fact_documents"]))
+    checked = materialize(fetches.validate_documents(Inputs(spark, data_dir).fetches()))
     Lake.scratch(spark).quarantine("documents", fetches.rejected_documents(checked))
     return checked.select("fetch_id", "cik", "verdict", "record_count", "is_newest")
 
 
 def flatten_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every us-gaap record of each company's current document as a row."""
-    documents = fundamentals.load_documents(Lake.scratch(spark), Inputs(spark, data_dir)["fact_documents"])
+    documents = fundamentals.load_documents(Lake.scratch(spark), Inputs(spark, data_dir).fetches())
     return facts.flatten_facts(documents)
 
 
 def build_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze store as built from the documents: nine concepts per company and fiscal period."""
     lake = Lake.scratch(spark)
-    fundamentals.build_bronze(lake, Inputs(spark, data_dir)["fact_documents"])
+    fundamentals.build_bronze(lake, Inputs(spark, data_dir).fetches())
     return lake.bronze.read()
 
 
@@ -48,7 +48,7 @@ def refresh_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reports after the companies that the watchlist names by number have been rebuilt."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     lake.bronze.overwrite(inputs.silver())
-    companies = fundamentals.refresh_bronze(lake, inputs["fact_documents"], inputs["watchlist"])
+    companies = fundamentals.refresh_bronze(lake, inputs.fetches(), inputs["watchlist"])
     return mark_refreshed(lake.bronze.read(), companies)
 
 

@@ -12,6 +12,7 @@ from factorlake.operators.fetches import current_documents
 from factorlake.operators.identifiers import universe_shares
 from factorlake.operators.prices import current_bars
 from factorlake.operators.reports import silver_rows
+from factorlake.session import spread
 from factorlake.sources.tables import input_path, read_input
 
 LIVE_MODEL = "live"
@@ -30,9 +31,13 @@ class Inputs:
     def path(self, name: str) -> str:
         return input_path(self.data_dir, name)
 
+    def fetches(self) -> DataFrame:
+        """The log of fetched documents, laid out for parsing. They compress so well that few files hold much work."""
+        return spread(self["fact_documents"], "fetch_id")
+
     def documents(self) -> DataFrame:
         """The parsed facts of each company's current document."""
-        return current_documents(self["fact_documents"])
+        return current_documents(self.fetches())
 
     def silver(self) -> DataFrame:
         """The stored reports, typed."""

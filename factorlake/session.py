@@ -87,8 +87,6 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a part of ``scan`` ahead of costly row-by-row work, if its files are too few for that."""
+    """Give every core a part of a plain ``scan`` ahead of costly work, if it has too few splits for that."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, *keys)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorlake.schemas import SHARES
 
@@ -23,5 +24,12 @@ def write_shares(shares: DataFrame, path: str) -> None:
 
 
 def read_shares(spark: SparkSession, path: str) -> DataFrame:
-    """Read the CSV of :func:`write_shares`. ``NA`` is a missing count, but a valid ticker."""
-    return spark.read.csv(path, schema=SHARES, multiLine=True, **_FORMAT).fillna(MISSING, "ticker")
+    """Read the CSV of :func:`write_shares`. ``NA`` is a missing count, but a valid ticker.
+
+    Each ticker comes out once, so a join cannot multiply rows. Differing counts for a ticker are an error.
+    """
+    lines = spark.read.csv(path, schema=SHARES, multiLine=True, **_FORMAT).fillna(MISSING, "ticker")
+    least, greatest = F.min("shares_outstanding"), F.max("shares_outstanding")
+    conflict = F.raise_error(F.format_string("The shares file has differing counts for %s.", "ticker"))
+    count = F.when(least < greatest, conflict).otherwise(greatest)
+    return lines.groupBy("ticker").agg(count.alias("shares_outstanding"))

@@ -34,7 +34,7 @@ def refresh_bronze(lake: Lake, arriving: DataFrame, interval: str | None = None)
     store = versioned_bronze(lake)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_documents(spread(fetches.successful_fetches(batch), "fetch_id"))
+        parsed = parse_documents(fetches.successful_fetches(spread(batch, "fetch_id")))
         with cached(facts.keep_mapped_tags(fetches.drop_usable_bodies(parsed))) as screened:
             lake.quarantine(f"arriving_documents/batch={batch_id}", fetches.rejected_documents(screened))
             documents = screened.filter(fetches.is_usable()).select("cik", *FETCH_ORDER, "facts")

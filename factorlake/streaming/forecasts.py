@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factorlake import schemas
@@ -11,11 +12,11 @@ from factorlake.config import PREDICTION, TARGET
 from factorlake.functions.dates import month_start
 from factorlake.ml.datasets import scorable_rows
 from factorlake.ml.model import ReturnModel, predict
+from factorlake.operators import evaluation
 from factorlake.operators.cleaning import drop_incomplete
-from factorlake.operators.evaluation import realized_returns, regression_metrics
 from factorlake.operators.latest import dedupe_latest
 from factorlake.operators.prices import BAR_KEY
-from factorlake.operators.tables import project_output, union_tables
+from factorlake.operators.tables import project_output
 from factorlake.plans.lake import Lake
 from factorlake.session import materialize
 from factorlake.sources.store import EntityStore, Selection
@@ -61,15 +62,6 @@ def maintain_latest(lake: Lake, forecasts: DataFrame, interval: str | None = Non
     return start(latest.writeStream.outputMode("update").foreachBatch(apply), lake, "latest_forecasts", interval)
 
 
-def _match_halves(halves: DataFrame) -> DataFrame:
-    """One row per ticker and day: its newest forecast and its return, as far as they have arrived."""
-    return halves.groupBy("month_start", *BAR_KEY).agg(
-        F.max_by(PREDICTION, "scored_at").alias(PREDICTION),
-        F.max("scored_at").alias("scored_at"),
-        F.max(TARGET).alias(TARGET),
-    )
-
-
 def maintain_errors(
     lake: Lake, forecasts: DataFrame, features: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
@@ -78,14 +70,15 @@ def maintain_errors(
     A join of two streams could not withdraw a forecast that is superseded. So both halves of each pair
     are kept in a store by month, and the months that a batch touches are measured again.
     """
-    halves = History(lake.store("state/monthly_errors", _HALVES, "month_start"), _match_halves)
+    match = partial(evaluation.match_halves, keys=["month_start", *BAR_KEY])
+    halves = History(lake.store("state/monthly_errors", _HALVES, "month_start"), match)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         halves.add(batch, batch_id)
         months = Selection(batch, "month_start")
-        pairs = drop_incomplete(halves.current(months), [PREDICTION, TARGET])
-        error_store(lake).replace(regression_metrics(pairs, ["month_start"]), months)
+        pairs = evaluation.complete_pairs(halves.current(months))
+        error_store(lake).replace(evaluation.regression_metrics(pairs, ["month_start"]), months)
 
-    arrivals = union_tables([forecasts, realized_returns(features)])
+    arrivals = evaluation.pair_halves(forecasts, features)
     writer = arrivals.withColumn("month_start", month_start("trade_date")).writeStream.foreachBatch(apply)
     return start(writer, lake, "monthly_errors", interval)

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from factorlake.config import FeatureConfig
 from factorlake.operators import ratios, reports
 from tests.builders import INF, NAN, day, padded, report, rows, table
 
@@ -33,6 +34,11 @@ def test_first_filed_figures_ignore_repeats(restated):
     assert rows(first, "fy", "fp", "assets", "revenue", "filings", "restated") == [(2019, "Q4", 290, 100, 3, True)]
 
 
+def test_daily_figures_can_ignore_restatements(restated):
+    daily = reports.daily_fundamentals(restated, FeatureConfig(figures_as_filed="first"))
+    assert rows(daily, "assets") == [(290,)]
+
+
 def test_daily_silver_carries_values_without_limit():
     daily = reports.daily_silver(
         silver(report(1, day(0), assets=1), report(1, day(500), fp="Q2", equity=2), report(2, day(7), equity=3))

@@ -30,6 +30,15 @@ def test_shares_survive_the_csv(spark, tmp_path):
     assert rows(read_shares(spark, path)) == sorted(shares)
 
 
+def test_a_ticker_may_be_repeated_but_not_contradicted(spark, tmp_path):
+    path = tmp_path / "shares.csv"
+    path.write_text("ticker,shares_outstanding\nA,1\nA,1\n")
+    assert rows(read_shares(spark, str(path))) == [("A", 1)]
+    path.write_text("ticker,shares_outstanding\nA,1\nA,2\n")
+    with pytest.raises(Exception, match="differing counts for A"):
+        rows(read_shares(spark, str(path)))
+
+
 def test_only_the_newest_snapshot_gives_shares(lake):
     snapshots = [(1, "A", moment(0), None, 5), (2, "A", moment(1), None, 0), (3, "b", moment(0), None, 6)]
     published = landing.publish_shares(lake, table("universe", [("A",), ("B",)]), table("quote_snapshots", snapshots))
