@@ -5,6 +5,7 @@ All weights live in one flat vector, so that Adam updates them, and Spark averag
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -173,8 +174,10 @@ def _deal(rows: np.ndarray, lanes: int, batch_size: int) -> np.ndarray:
 
 
 def _dropout_mask(shape: tuple[int, ...], dropout: float, rng: np.random.Generator) -> np.ndarray:
-    """Zero for the dropped units. The others are amplified to make up for them."""
-    return (rng.random(shape, np.float32) >= dropout).astype(np.float32) / (1 - dropout)
+    """Zero for the dropped units; the others are amplified to make up for them. 16 random bits decide each."""
+    size = math.prod(shape)
+    draws = rng.bit_generator.random_raw(math.ceil(size / 4)).view(np.uint16)[:size].reshape(shape)
+    return (draws >= round(dropout * 2**16)).astype(np.float32) * (1 / (1 - dropout))
 
 
 def train_epoch(

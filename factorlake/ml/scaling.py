@@ -89,14 +89,16 @@ class Scaler(Estimator):
 
 def fit_scaler(df: DataFrame, cols: Sequence[str] = MODEL_INPUTS) -> ScalerModel:
     """Fit in one scan. A constant column gets scale 1, so it standardizes to zeros."""
-    profiles = [F.struct(F.avg(name), F.stddev_pop(name), F.min(name), F.max(name)) for name in cols]
-    row_count, *measured = df.agg(F.count("*"), *profiles).first()
-    means, scales = [], []
-    for mean, deviation, least, greatest in measured:
-        constant = least is not None and (least == greatest or deviation == 0)
-        means.append(float(least) if constant else mean)
-        scales.append(1.0 if constant else deviation)
-    return ScalerModel(cols, means, scales, row_count)
+    values = df.select(F.posexplode(F.array(*cols).cast("array<double>")).alias("pos", "value"))
+    is_constant = "min(value) = max(value) or stddev_pop(value) = 0"
+    statistics = values.groupBy("pos").agg(
+        F.expr(f"if({is_constant}, min(value), avg(value))"),
+        F.expr(f"if({is_constant}, 1, stddev_pop(value))"),
+        F.count("*"),
+    )
+    unfitted = [(pos, None, None, 0) for pos in range(len(cols))]
+    _, means, scales, row_counts = zip(*sorted(statistics.collect() or unfitted))
+    return ScalerModel(cols, means, scales, row_counts[0])
 
 
 def apply_scaler(df: DataFrame, scaler: ScalerModel) -> DataFrame:

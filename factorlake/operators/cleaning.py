@@ -27,9 +27,11 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def check_finite(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``df``, guarded so that any job which reads it fails on a row without finite values in ``cols``."""
-    message = F.concat(F.lit("A non-finite value remains after cleaning: "), F.to_json(F.struct(*cols)))
-    return df.filter(F.when(is_finite(*cols), True).otherwise(F.raise_error(message)))
+    """``df``, or :class:`UnusableInputError` with the counts per column if ``cols`` are not all finite."""
+    counts = df.agg(*(F.count_if(~is_finite(name)) for name in cols)).first()
+    if faults := {name: count for name, count in zip(cols, counts) if count}:
+        raise UnusableInputError(f"A non-finite value remains after cleaning. Rows affected: {faults}")
+    return df
 
 
 def require_rows(df: DataFrame, message: str) -> DataFrame:

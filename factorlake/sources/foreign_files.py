@@ -29,6 +29,7 @@ def read_price_files(spark: SparkSession, path: str) -> DataFrame:
 
     The first date or time column is the file's index, and its numeric columns are the frame's. A name
     such as ``('Close', 'ABC')``, which is how pandas stores a two-level label, is split into its levels.
+    As everywhere in Spark, files whose names start with a dot or an underscore are hidden.
     """
     layout = to_arrow_schema(StructType.fromDDL(schemas.PRICE_FRAMES))
 

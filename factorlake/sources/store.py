@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,12 +152,12 @@ class EntityStore:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Put ``rows`` in place of the whole table."""
-        self._write(self._arrange(rows, self._new_buckets), self._root, "static")
+        self._write(self._arrange(self._new_buckets, rows), self._root, "static")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files, without reading or rewriting any others."""
         folders = self._settled_folders()
-        arranged = self._arrange(rows, _bucket_count(folders) if folders else self._new_buckets)
+        arranged = self._arrange(_bucket_count(folders) if folders else self._new_buckets, rows)
         arranged.write.partitionBy("bucket").mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame, entities: Selection | None = None) -> None:
@@ -177,14 +177,14 @@ class EntityStore:
         folders = self._settled_folders()
         if not folders:
             # The first rows of a store endanger no others, so they need no staging.
-            self._write(self._arrange(change(self._scan({})), self._new_buckets), self._root, "dynamic")
+            self._write(self._arrange(self._new_buckets, change(self._scan({}))), self._root, "dynamic")
             return
         count = _bucket_count(folders)
         if touched := entities.buckets(count):
             stored = self._scan(folders, touched)
-            changed = change(self._rows_of(stored, entities)).select(*self._schema.names)
+            changed = change(self._rows_of(stored, entities))
             kept = stored.join(entities.lookup, self.key, "left_anti")
-            self._write(self._arrange(kept.unionByName(changed), count), self._staging, "static")
+            self._write(self._arrange(count, kept, changed), self._staging, "static")
             self._journal.note_staged(touched)
             self._publish(touched)
 
@@ -203,13 +203,17 @@ class EntityStore:
     def _rows_of(self, stored: DataFrame, entities: Selection) -> DataFrame:
         return stored.join(entities.lookup, self.key, "left_semi").select(*self._schema.names)
 
-    def _arrange(self, rows: DataFrame, count: int) -> DataFrame:
-        """Gather the rows by bucket. Rebalancing splits the bucket of a hot entity over several tasks."""
-        bucketed = rows.select(*self._schema.names, _bucket_of(self.key, count).alias("bucket"))
+    def _arrange(self, count: int, *parts: DataFrame) -> DataFrame:
+        """Gather the rows of ``parts`` into ``count`` buckets.
+
+        Spark drops the shuffle by key for a part that is partitioned so already. Rebalancing always
+        shuffles, but splits the bucket of a hot entity over several tasks.
+        """
+        bucketed = [part.select(*self._schema.names, _bucket_of(self.key, count).alias("bucket")) for part in parts]
         if self._small_entities and shuffle_partitions(self._spark) % count == 0:
-            gathered = bucketed.repartition(self.key)
+            gathered = reduce(DataFrame.union, (part.repartition(self.key) for part in bucketed)).repartition(self.key)
         else:
-            gathered = bucketed.hint("rebalance", "bucket")
+            gathered = reduce(DataFrame.union, bucketed).hint("rebalance", "bucket")
         return gathered.sortWithinPartitions("bucket", self.key, *self._order)
 
     @staticmethod

@@ -127,7 +127,7 @@ def test_the_rate_cycle_is_a_triangle():
 def test_training_refuses_bad_input(planted, matrix, tmp_path):
     with pytest.raises(UnusableInputError):
         modelling.train_model(planted.withColumn("rev_qoq", F.lit(NAN)), str(tmp_path), QUICK)
-    with pytest.raises(Exception, match="non-finite value remains"):
+    with pytest.raises(UnusableInputError, match="non-finite value remains.*target.: 4000"):
         training.train_mlp(matrix.withColumn("excess_ret", F.col("excess_ret") * 1e300), QUICK)
     with pytest.raises(ValueError, match="dropout"):
         TrainingConfig(dropout=1)

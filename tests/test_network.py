@@ -63,3 +63,9 @@ def test_an_epoch_uses_every_row_once(lanes, steps):
     assert adam.steps == steps
     expected = network.error_sums(network.forward(weights, WIDTHS, rows[:, :3]), rows[:, 3], False)
     np.testing.assert_allclose(sums, expected, rtol=1e-5)
+
+
+def test_dropout_silences_its_share_of_units_and_keeps_the_mean():
+    mask = network._dropout_mask((3, 999, 33), 0.2, np.random.default_rng(5))
+    assert set(mask.ravel()) == {0, 1.25}
+    assert mask.mean() == pytest.approx(1, abs=0.01)
