@@ -15,7 +15,7 @@ from factorlake.functions.finance import label_up
 from factorlake.operators.cleaning import drop_incomplete
 from factorlake.operators.latest import latest_per_entity
 from factorlake.operators.prices import BAR_KEY
-from factorlake.operators.quantiles import SKETCH_ACCURACY
+from factorlake.operators.quantiles import sketched_quantiles
 from factorlake.operators.ranking import with_ranks, with_slices
 from factorlake.operators.tables import union_tables
 from factorlake.session import materialize
@@ -23,7 +23,7 @@ from factorlake.sources.tables import summary_table
 
 OVERALL = "all"
 
-# Each class is stood in for by this many quantiles, which moves the area by at most 0.0012.
+# This many quantiles stand in for each class. With the sketch's error, that moves the area by 0.002 at most.
 _AUC_QUANTILES = 1000
 
 
@@ -148,7 +148,7 @@ def approx_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str]) ->
     """:func:`roc_auc` from one pass, which compares evenly spaced quantiles of the two classes."""
     levels = F.expr(f"array({', '.join(f'{(i + 0.5) / _AUC_QUANTILES}D' for i in range(_AUC_QUANTILES))})")
     classes = df.groupBy(*by, (F.col(label) > 0).alias("positive")).agg(
-        F.count("*").alias("members"), F.percentile_approx(score, levels, SKETCH_ACCURACY).alias("quantiles")
+        F.count("*").alias("members"), sketched_quantiles(score, levels).alias("quantiles")
     )
     # A quantile weighs as much as its whole class, so the totals come out too large by a known factor.
     weighted = classes.select(

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from factorlake.config import DEFAULT_FEATURES, PREDICTION, TARGET, TRADING_DAYS_PER_YEAR
 from factorlake.operators.evaluation import realized_returns
 from factorlake.operators.prices import BAR_KEY
+from factorlake.operators.tables import distinct_dates
 
 TOP_K = 10
 
 
 def on_rebalance_dates(df: DataFrame, horizon: int = DEFAULT_FEATURES.horizon) -> DataFrame:
     """The rows of the first of the table's dates, and of every ``horizon``-th date after it."""
-    calendar = df.agg(F.sort_array(F.collect_set("trade_date")).alias("dates"))
-    numbered = calendar.select(F.posexplode("dates").alias("day_no", "trade_date"))
+    numbered = distinct_dates(df, "trade_date").select(F.posexplode("dates").alias("day_no", "trade_date"))
     return df.join(F.broadcast(numbered.filter(F.col("day_no") % horizon == 0)), "trade_date", "left_semi")
 
 

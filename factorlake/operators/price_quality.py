@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlake.config import DEFAULT_FEATURES, FeatureConfig
@@ -14,6 +14,7 @@ from factorlake.session import broadcast_if_small, materialize
 
 # 2**14 entries make a sketch exact up to that count, with a standard error of 0.8 percent beyond it.
 _SKETCH_LOG_SIZE = 14
+_MERGE_BRANCHES = 256
 
 
 def price_revisions(bars: DataFrame) -> DataFrame:
@@ -87,13 +88,17 @@ def price_gaps(prices: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> D
 
 
 def approx_market_coverage(bars: DataFrame) -> DataFrame:
-    """Per month: the landed rows, and sketched counts of the distinct tickers and ticker days among them."""
+    """Per month: the landed rows, and sketched counts of the distinct tickers and ticker days among them.
 
-    def distinct(*names: str) -> Column:
-        return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*names), _SKETCH_LOG_SIZE))
-
-    return bars.groupBy(month_start("trade_date").alias("month_start")).agg(
+    The sketches are merged in two steps, so that no task receives one from every split of the input.
+    """
+    counted = {"tickers": ["ticker"], "ticker_days": BAR_KEY}
+    branches = bars.withColumn("branch", F.pmod(F.spark_partition_id(), F.lit(_MERGE_BRANCHES)))
+    sketches = branches.groupBy(month_start("trade_date").alias("month_start"), "branch").agg(
         F.count("*").alias("row_count"),
-        distinct("ticker").alias("tickers"),
-        distinct(*BAR_KEY).alias("ticker_days"),
+        *(F.theta_sketch_agg(F.xxhash64(*keys), _SKETCH_LOG_SIZE).alias(name) for name, keys in counted.items()),
+    )
+    return sketches.groupBy("month_start").agg(
+        F.sum("row_count").alias("row_count"),
+        *(F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_LOG_SIZE)).alias(name) for name in counted),
     )

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlake.functions.columns import computed_once
-from factorlake.operators.tables import group_extent
 from factorlake.session import broadcast_if_small, materialize, shuffle_partitions
 
 # A table up to this size needs no slicing. Larger ones get a few slices per shuffle partition.
@@ -37,8 +36,9 @@ def _cut_points(keyed: DataFrame, rows: int, depth: int) -> list[str]:
     """``2**depth - 1`` evenly spaced values of ``_key`` as JSON, from a sample of bounded size."""
     slices = 2**depth
     sample = keyed.select("_key").sample(min(1.0, slices * _SAMPLES_PER_SLICE / rows), seed=0)
-    ordered = sample.selectExpr("transform(sort_array(collect_list(_key)), key -> to_json(key))").first()[0]
-    return [ordered[i * len(ordered) // slices] for i in range(1, slices)] if ordered else []
+    ordered = sample.selectExpr("sort_array(collect_list(_key)) as keys")
+    picks = f"transform(sequence(1L, {slices - 1}), i -> to_json(get(keys, int(i * size(keys) div {slices}))))"
+    return ordered.selectExpr(f"array_compact({picks})").first()[0]
 
 
 def with_slices(df: DataFrame, keys: Sequence[str], rows: int, name: str) -> DataFrame:
@@ -61,17 +61,22 @@ def with_slices(df: DataFrame, keys: Sequence[str], rows: int, name: str) -> Dat
     return keyed.withColumn(name, computed_once(F.expr("2 * _node + int(_on_cut)"))).select(*df.columns, name)
 
 
-def _rank_slices(rows: DataFrame, sliced: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Rank ``rows`` within their slices, and shift the ranks by the slice sizes counted in ``sliced``."""
-    slice_no = f"_slice_{name}"
-    group = Window.partitionBy("_group")
-    sizes = sliced.groupBy("_group", slice_no).agg(F.count("*").alias("_size"))
-    offsets = sizes.withColumns(
+def slice_spans(sliced: DataFrame, by: Sequence[str], slice_no: str) -> DataFrame:
+    """Per group and slice: its ``_size``, the ``_offset`` of rows in the slices before it, and the ``group_size``."""
+    group = Window.partitionBy(*by)
+    sizes = sliced.groupBy(*by, slice_no).agg(F.count("*").alias("_size"))
+    return sizes.withColumns(
         {
             "_offset": F.sum("_size").over(group.orderBy(slice_no)) - F.col("_size"),
             "group_size": F.sum("_size").over(group),
         }
     )
+
+
+def _rank_slices(rows: DataFrame, sliced: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Rank ``rows`` within their slices, and shift the ranks by the slice sizes counted in ``sliced``."""
+    slice_no = f"_slice_{name}"
+    offsets = slice_spans(sliced, ["_group"], slice_no)
     all_tied = F.col(slice_no) % 2 == 1
     local = Window.partitionBy("_group", slice_no, F.when(all_tied, F.col("_salt"))).orderBy(*order)
     first = F.col("_offset") + F.when(all_tied, 1).otherwise(F.rank().over(local))
@@ -98,8 +103,8 @@ def with_ranks(df: DataFrame, by: Sequence[str], orders: Mapping[str, Sequence[s
     last place, from 1, that the row shares with its ties. ``group_size`` counts the group's rows.
     """
     source = materialize(df)
-    rows, largest = group_extent(source, by)
-    if largest <= rows / 2 ** _slice_depth(source, rows):
+    rows, largest = source.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
+    if not rows or largest <= rows / 2 ** _slice_depth(source, rows):
         return _rank_whole_groups(source, by, orders)
     sliced = source.withColumns({"_group": F.struct(*by), "_salt": F.spark_partition_id()})
     for name, order in orders.items():

@@ -35,10 +35,9 @@ def rows_per_group(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count("*").alias("row_count"))
 
 
-def group_extent(df: DataFrame, by: Sequence[str]) -> tuple[int, int]:
-    """The number of rows, and that of the largest ``by`` group."""
-    rows, largest = df.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
-    return rows or 0, largest or 0
+def distinct_dates(df: DataFrame, on: str) -> DataFrame:
+    """One row with ``dates``: the sorted distinct values of a date column, which the calendar bounds."""
+    return df.select(on).distinct().agg(F.sort_array(F.collect_list(on)).alias("dates"))
 
 
 def table_size(df: DataFrame, entity: str) -> DataFrame:

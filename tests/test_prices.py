@@ -1,5 +1,7 @@
 """Choosing bars among downloads, and checking them."""
 
+import pytest
+
 from factorlake.operators import price_quality, prices
 from factorlake.plans import landing
 from tests.builders import INF, NAN, bar, closes, day, rows, table
@@ -57,3 +59,11 @@ def test_revisions_compare_the_two_newest_downloads():
     newer = [bar("A", n, close, hours=2) for n, close in {1: 5, 2: 10, 3: 1, 4: 1, 5: None}.items()]
     bars = table("price_bars", [bar("A", 9, 1), *older, *newer, *newer, bar("ONCE", 0, 1)])
     assert rows(price_quality.price_revisions(bars)) == [("A", 3, 2, 1, 2, 1, 0.75)]
+
+
+def test_sketched_coverage_is_close_and_ignores_repeats(spark):
+    bars = spark.range(200_000).selectExpr("string(id div 2) as ticker", "date'2020-01-01' + int(id % 2) as trade_date")
+    ((_, _, *estimates),) = rows(price_quality.approx_market_coverage(bars))
+    assert estimates == pytest.approx([100_000, 200_000], rel=0.03)
+    repeated = bars.union(bars).repartition(7)
+    assert rows(price_quality.approx_market_coverage(repeated)) == [(day(0), 400_000, *estimates)]
