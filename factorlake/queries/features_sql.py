@@ -51,6 +51,13 @@ LEFT JOIN ({COLLAPSED_REPORTS}) r
 GROUP BY ticker, trade_date, b.cik
 """
 
+INPUTS_TO_THE_LAST_BAR = f"""
+SELECT ticker, trade_date, {log_cap("close_px * shares")} AS market_cap_log,
+       liabilities / nullif(equity + 1e-9, 0) AS debt_equity, 1 - cogs / nullif(revenue + 1e-9, 0) AS gross_margin,
+       revenue / nullif(lag(revenue, 400) OVER (PARTITION BY ticker ORDER BY trade_date), 0) - 1 AS rev_qoq
+FROM ({ASOF_FUNDAMENTALS}) JOIN ({_UNIVERSE_BARS}) USING (ticker, trade_date) WHERE equity > 0
+"""
+
 
 def _as_filed(records: str, concepts: Sequence[str]) -> str:
     """The universe's bars with each concept's best record among those filed by then."""

@@ -26,6 +26,11 @@ def flatten_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.flatten_facts(documents)
 
 
+def concept_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that compete for the cells of the bronze table, to trace any figure back to its filing."""
+    return facts.concept_records(Inputs(spark, data_dir).documents())
+
+
 def build_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze store as built from the documents: nine concepts per company and fiscal period."""
     lake = Lake.scratch(spark)

@@ -87,6 +87,11 @@ FROM ({PARSED_DOCUMENTS}) LEFT JOIN counts USING (fetch_id)
 
 FLAT_FACTS = f"SELECT * EXCLUDE (fetch_id, taxonomy) FROM ({CURRENT_RECORDS}) WHERE taxonomy = 'us-gaap'"
 
+CONCEPT_RECORDS = f"""
+SELECT cik, concept, tag, preference, pos, period_start, period_end, fy, fp, filed, amount
+FROM ({chosen_records(CURRENT_RECORDS)})
+"""
+
 BRONZE = f"SELECT * EXCLUDE (fetch_id) FROM ({bronze_of(CURRENT_RECORDS)})"
 
 BRONZE_WITH_PERIOD_FALLBACK = f"""

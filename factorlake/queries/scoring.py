@@ -1,14 +1,19 @@
-"""Applying the saved models to a stored feature table."""
+"""Applying the saved models."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorlake.config import TARGET
+from factorlake import schemas
+from factorlake.config import MODEL_INPUTS, TARGET, FeatureConfig
 from factorlake.ml.datasets import scorable_rows, trainable_rows
 from factorlake.ml.model import compare_models, predict
 from factorlake.operators import portfolio
 from factorlake.operators.cleaning import nonfinite_to_null
+from factorlake.operators.features import unlabelled_features
+from factorlake.operators.latest import latest_per_entity
+from factorlake.operators.prices import BAR_KEY
+from factorlake.operators.tables import project_output
 from factorlake.plans import modelling
 from factorlake.plans.lake import Lake
 from factorlake.queries.inputs import LIVE_MODEL, Inputs
@@ -37,6 +42,14 @@ def score_without_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score(Inputs(spark, data_dir), "no_scaler")
 
 
+def current_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live model's view of each universe ticker today, with its last report carried on to the newest bars."""
+    inputs = Inputs(spark, data_dir)
+    rows = scorable_rows(unlabelled_features(inputs.silver(), *inputs.market(), FeatureConfig(extend_tail=True)))
+    newest = latest_per_entity(rows.select(*BAR_KEY, *MODEL_INPUTS), ["ticker"], "trade_date")
+    return project_output(predict(newest, inputs.model()), schemas.PREDICTIONS)
+
+
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved models ranked by their error on the same labelled rows, to choose which should go live."""
     inputs = Inputs(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from factorlake.config import MODEL_INPUTS
 from factorlake.queries.evaluation_sql import holdings_of, turnover_of
+from factorlake.queries.features_sql import INPUTS_TO_THE_LAST_BAR
 from factorlake.queries.inputs_sql import SCORABLE_ROWS, TRAINABLE_ROWS, finite
 from factorlake.queries.training_sql import SELF_STANDARDIZED
 
@@ -46,6 +47,13 @@ PREDICTIONS_WITH_NEW_SCALER = f"""
 SELECT trade_date, ticker, pred_excess_ret FROM ({_predictions(SCORABLE_ROWS, _WITHOUT_SCALER, SELF_STANDARDIZED)})
 """
 
+_NEWEST_INPUTS = f"""
+SELECT DISTINCT ON (ticker) *, NULL AS excess_ret FROM ({INPUTS_TO_THE_LAST_BAR})
+WHERE isfinite({" + ".join(MODEL_INPUTS)}) ORDER BY trade_date DESC
+"""
+
+CURRENT_PREDICTIONS = f"SELECT trade_date, ticker, pred_excess_ret FROM ({_predictions(_NEWEST_INPUTS, _LIVE)})"
+
 MODEL_COMPARISON = f"""
 SELECT model_name, count(*) AS row_count, avg((pred_excess_ret - excess_ret) ** 2) AS mse,
        avg(abs(pred_excess_ret - excess_ret)) AS mae, (row_number() OVER (ORDER BY mae, model_name))::INT AS place

@@ -37,6 +37,7 @@ STATEMENTS = {
     companies.build_shares_file: companies_sql.SHARES_FILE,
     filings.validate_documents: filings_sql.DOCUMENT_VERDICTS,
     filings.flatten_facts: filings_sql.FLAT_FACTS,
+    filings.concept_records: filings_sql.CONCEPT_RECORDS,
     filings.build_bronze: filings_sql.BRONZE,
     filings.bronze_period_fallback: filings_sql.BRONZE_WITH_PERIOD_FALLBACK,
     filings.refresh_bronze: filings_sql.REFRESHED_BRONZE,
@@ -81,6 +82,7 @@ STATEMENTS = {
     scoring.score_features: scoring_sql.PREDICTIONS,
     scoring.score_latest: scoring_sql.LATEST_PREDICTIONS,
     scoring.score_without_scaler: scoring_sql.PREDICTIONS_WITH_NEW_SCALER,
+    scoring.current_predictions: scoring_sql.CURRENT_PREDICTIONS,
     scoring.compare_saved_models: scoring_sql.MODEL_COMPARISON,
     scoring.backtest_saved_model: scoring_sql.BACKTEST,
     evaluation.forecast_errors: evaluation_sql.FORECAST_ERRORS,
