@@ -15,6 +15,8 @@ from factorlake.plans.lake import Lake
 from factorlake.queries.inputs import Inputs
 from factorlake.session import get_session, materialize
 from factorlake.sources.bronze_files import read_bronze
+from factorlake.sources.documents import read_company_facts
+from factorlake.sources.foreign_files import read_price_files
 from factorlake.sources.inventory import parquet_inventory
 from factorlake.sources.shares import read_shares
 from factorlake.sources.tables import read_table
@@ -39,17 +41,25 @@ def _land(lake: Lake, inputs: Inputs, options: Options) -> None:
 
 
 def _prices(lake: Lake, inputs: Inputs, options: Options) -> None:
-    """Store the newest bars and share counts of the universe."""
-    landing.land_prices(lake, inputs["price_bars"], inputs["universe"], _feature_config(options))
+    """Store the newest bars of the universe and the benchmark."""
+    if options.files:
+        landing.land_price_frames(lake, read_price_files(lake.spark, options.files), _feature_config(options))
+    else:
+        landing.land_prices(lake, inputs["price_bars"], inputs["universe"], _feature_config(options))
+
+
+def _shares(lake: Lake, inputs: Inputs, _options: Options) -> None:
+    """Publish the universe's current share counts as CSV."""
     landing.publish_shares(lake, inputs["universe"], inputs["quote_snapshots"])
 
 
 def _bronze(lake: Lake, _inputs: Inputs, options: Options) -> None:
     """Rebuild the companies named by CIK, or all, from the saved documents."""
+    fetches = read_company_facts(lake.spark, options.files) if options.files else lake.raw.read()
     if options.companies:
-        fundamentals.refresh_bronze(lake, lake.raw.read(), options.companies)
+        fundamentals.refresh_bronze(lake, fetches, options.companies)
     else:
-        fundamentals.build_bronze(lake, lake.raw.read())
+        fundamentals.build_bronze(lake, fetches)
 
 
 def _silver(lake: Lake, inputs: Inputs, options: Options) -> None:
@@ -57,7 +67,7 @@ def _silver(lake: Lake, inputs: Inputs, options: Options) -> None:
     companies = None
     if options.companies:
         companies = resolved_companies(landing.resolve_requests(lake, options.companies, *inputs.lookups()))
-    bronze = read_bronze(lake.spark, lake.bronze.path)
+    bronze = read_bronze(lake.spark, options.files) if options.files else lake.bronze.read()
     fundamentals.build_silver(lake, bronze, companies, options.daily, options.clip_outliers)
 
 
@@ -66,7 +76,7 @@ def _features(lake: Lake, inputs: Inputs, options: Options) -> None:
     silver = read_table(lake.spark, lake.silver_path)
     if "period_end" not in silver.columns:
         raise UnusableInputError("Features need the silver table by report. Build it again without --daily.")
-    shares = read_shares(lake.spark, lake.shares_path)
+    shares = read_shares(lake.spark, options.shares or lake.shares_path)
     features.build_features(lake, silver, lake.prices.read(), inputs["universe"], shares, _feature_config(options))
 
 
@@ -107,13 +117,17 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("land", _land).add_argument("companies", nargs="*", help="tickers or CIKs")
-    command("prices", _prices)
-    command("bronze", _bronze).add_argument("companies", nargs="*", help="CIKs")
+    command("prices", _prices).add_argument("--files", help="read this folder of <symbol>.parquet files instead")
+    command("shares", _shares)
+    bronze = command("bronze", _bronze)
+    bronze.add_argument("companies", nargs="*", help="CIKs")
+    bronze.add_argument("--files", help="read this folder of <cik>.json files instead")
     silver = command("silver", _silver)
     silver.add_argument("companies", nargs="*", help="tickers or CIKs")
+    silver.add_argument("--files", help="read this folder of per-company Parquet files instead")
     silver.add_argument("--daily", action="store_true", help="one row per calendar day")
     silver.add_argument("--clip-outliers", action="store_true", help="winsorize within each fiscal period")
-    command("features", _features)
+    command("features", _features).add_argument("--shares", help="shares CSV to use instead of the lake's")
     train = command("train", _train)
     train.add_argument("--split", choices=["random", "time"], default="random")
     predict = command("predict", _predict)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from factorlake.config import CONCEPTS, TAG_MAP, Concept
 from factorlake.operators import facts, reports
-from factorlake.operators.fetches import drop_usable_bodies, is_usable, rejected_documents, screen_newest
+from factorlake.operators.fetches import FETCH_ORDER, drop_usable_bodies, is_usable, rejected_documents, screen_newest
 from factorlake.operators.identifiers import numbered_companies, resolved_companies, select_entities
 from factorlake.operators.quantiles import winsorize
 from factorlake.operators.tables import rows_per_group, sort_panel
@@ -22,14 +22,19 @@ log = logging.getLogger(__name__)
 
 
 def load_documents(lake: Lake, fetches: DataFrame, tag_map: Sequence[Concept] | None = None) -> DataFrame:
-    """``cik, facts`` of each company's newest document. Unusable ones go to the quarantine with the reason.
+    """Each company's newest fetch with its ``facts``. Unusable ones go to the quarantine with the reason.
 
     The bodies are parsed once for both outputs. With a ``tag_map``, only its tags are kept.
     """
     parsed = drop_usable_bodies(screen_newest(fetches))
     screened = materialize(parsed if tag_map is None else facts.keep_mapped_tags(parsed, tag_map))
     lake.quarantine("documents", rejected_documents(screened))
-    return screened.filter(is_usable()).select("cik", "facts")
+    return screened.filter(is_usable()).select("cik", *FETCH_ORDER, "facts")
+
+
+def seed_bronze(lake: Lake, earlier: DataFrame) -> None:
+    """Start the bronze store from reports whose documents are gone. Any fetched document counts as newer."""
+    lake.bronze.overwrite(reports.silver_rows(earlier).to(lake.bronze.schema))
 
 
 def build_bronze(

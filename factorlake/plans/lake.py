@@ -50,8 +50,8 @@ class Lake:
 
     @property
     def bronze(self) -> EntityStore:
-        """Each company's concepts per fiscal period."""
-        return self.store("bronze", schemas.REPORTS, "cik", "period_end")
+        """Each company's concepts per fiscal period, with the fetch that they stem from."""
+        return self.store("bronze", schemas.VERSIONED_REPORTS, "cik", "period_end")
 
     @property
     def prices(self) -> EntityStore:

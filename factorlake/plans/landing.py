@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from factorlake.config import DEFAULT_FEATURES, FeatureConfig
 from factorlake.operators import identifiers, prices
 from factorlake.operators.fetches import fetch_outcomes, newest_fetches
+from factorlake.operators.latest import dedupe_latest
 from factorlake.plans.lake import Lake
 from factorlake.schemas import INPUT_TABLES
 from factorlake.session import materialize
@@ -74,6 +75,13 @@ def load_price_frames(lake: Lake, frames: DataFrame) -> DataFrame:
     return prices.frame_closes(frames)
 
 
+def land_price_frames(lake: Lake, frames: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
+    """:func:`land_prices` for per-symbol files, of which only the closes are kept. A day's last row counts."""
+    closes = prices.usable_history(load_price_frames(lake, frames), config).withColumnRenamed("adj_close", "close_px")
+    lake.prices.replace(materialize(dedupe_latest(closes, prices.BAR_KEY, ["frame_id", "pos"]).to(lake.prices.schema)))
+    return lake.prices.read()
+
+
 def publish_shares(lake: Lake, universe: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Write each universe ticker's current share count to the shares file, and read that back."""
     write_shares(identifiers.resolve_shares(universe, snapshots), lake.shares_path)

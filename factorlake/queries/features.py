@@ -27,9 +27,9 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after the watchlist's companies have been refreshed and only their tickers rebuilt."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    silver, market = inputs.silver(), inputs.market()
-    lake.bronze.overwrite(silver)
-    feature_jobs.build_features(lake, silver, *market)
+    market = inputs.market()
+    fundamentals.seed_bronze(lake, inputs["stored_reports"])
+    feature_jobs.build_features(lake, inputs.silver(), *market)
     companies = fundamentals.refresh_bronze(lake, inputs.fetches(), inputs["watchlist"])
     return mark_refreshed(feature_jobs.refresh_features(lake, companies, *market), companies)
 

@@ -23,7 +23,7 @@ def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every us-gaap record of each company's current document as a row."""
     documents = fundamentals.load_documents(Lake.scratch(spark), Inputs(spark, data_dir).fetches())
-    return facts.flatten_facts(documents)
+    return facts.flatten_facts(documents.drop(*fetches.FETCH_ORDER))
 
 
 def concept_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def build_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze store as built from the documents: nine concepts per company and fiscal period."""
     lake = Lake.scratch(spark)
     fundamentals.build_bronze(lake, Inputs(spark, data_dir).fetches())
-    return lake.bronze.read()
+    return lake.bronze.read().drop(*fetches.FETCH_ORDER)
 
 
 def bronze_period_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +52,9 @@ def mark_refreshed(table: DataFrame, companies: DataFrame) -> DataFrame:
 def refresh_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reports after the companies that the watchlist names by number have been rebuilt."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    lake.bronze.overwrite(inputs.silver())
+    fundamentals.seed_bronze(lake, inputs["stored_reports"])
     companies = fundamentals.refresh_bronze(lake, inputs.fetches(), inputs["watchlist"])
-    return mark_refreshed(lake.bronze.read(), companies)
+    return mark_refreshed(lake.bronze.read().drop(*fetches.FETCH_ORDER), companies)
 
 
 def chosen_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,17 @@ MAX_BROADCAST_ROWS = 500_000
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
+    # Split the hot keys of a join even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A facts document can have megabytes, so the default batch of 4096 rows could exhaust a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # The JVM never compiles longer methods, which wide factor tables would otherwise generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Long-running streams would otherwise pile up checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

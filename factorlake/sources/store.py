@@ -132,7 +132,7 @@ class EntityStore:
         self.path = path
         self.key = key
         self._spark = spark
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._order = order
         self._root = HadoopPath(spark, path)
         self._staging = self._root / "_staging"
@@ -169,7 +169,7 @@ class EntityStore:
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Let ``resolve`` choose what remains of ``rows`` and the stored rows of the same entities."""
-        arrivals = rows.select(*self._schema.names)
+        arrivals = rows.select(*self.schema.names)
         self.update(Selection(rows, self.key), lambda stored: resolve(stored.unionByName(arrivals)))
 
     def update(self, entities: Selection, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -197,11 +197,11 @@ class EntityStore:
     def _scan(self, folders: dict[str, str], buckets: set[str] | None = None) -> DataFrame:
         paths = [path for bucket, path in folders.items() if buckets is None or bucket in buckets]
         if not paths:
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(*paths)
+            return empty_table(self._spark, self.schema)
+        return self._spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def _rows_of(self, stored: DataFrame, entities: Selection) -> DataFrame:
-        return stored.join(entities.lookup, self.key, "left_semi").select(*self._schema.names)
+        return stored.join(entities.lookup, self.key, "left_semi").select(*self.schema.names)
 
     def _arrange(self, count: int, *parts: DataFrame) -> DataFrame:
         """Gather the rows of ``parts`` into ``count`` buckets.
@@ -209,7 +209,7 @@ class EntityStore:
         Spark drops the shuffle by key for a part that is partitioned so already. Rebalancing always
         shuffles, but splits the bucket of a hot entity over several tasks.
         """
-        bucketed = [part.select(*self._schema.names, _bucket_of(self.key, count).alias("bucket")) for part in parts]
+        bucketed = [part.select(*self.schema.names, _bucket_of(self.key, count).alias("bucket")) for part in parts]
         if self._small_entities and shuffle_partitions(self._spark) % count == 0:
             gathered = reduce(DataFrame.union, (part.repartition(self.key) for part in bucketed)).repartition(self.key)
         else:
@@ -228,7 +228,7 @@ class EntityStore:
         self._write(self._scan(staged).withColumn("bucket", bucket), self._root, "dynamic")
         for name, path in _bucket_folders(self._root).items():
             if name in touched and name not in staged:
-                empty_table(self._spark, self._schema).write.mode("overwrite").parquet(path)
+                empty_table(self._spark, self.schema).write.mode("overwrite").parquet(path)
         self._journal.note_published()
 
 

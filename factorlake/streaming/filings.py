@@ -5,22 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from factorlake import schemas
 from factorlake.operators import facts, fetches
 from factorlake.operators.fetches import FETCH_ORDER
 from factorlake.operators.latest import dedupe_latest, newest_delivery
 from factorlake.plans.lake import Lake
 from factorlake.session import spread
 from factorlake.sources.documents import parse_documents
-from factorlake.sources.store import EntityStore
 from factorlake.streaming.runner import cached, start
 
 
-def versioned_bronze(lake: Lake) -> EntityStore:
-    """The bronze store with the fetch behind each row. Rows from batch jobs have none and count as oldest."""
-    return lake.store("bronze", schemas.VERSIONED_REPORTS, "cik", "period_end")
-
-
 def _newest_document(rows: DataFrame) -> DataFrame:
     periods = dedupe_latest(rows, ["cik", "period_end", "fy", "fp"], FETCH_ORDER)
     return newest_delivery(periods, "cik", "period_end", FETCH_ORDER)
@@ -31,7 +24,6 @@ def refresh_bronze(lake: Lake, arriving: DataFrame, interval: str | None = None)
 
     An unusable document goes to the quarantine and leaves the company's rows as they are.
     """
-    store = versioned_bronze(lake)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_documents(fetches.successful_fetches(spread(batch, "fetch_id")))
@@ -39,6 +31,6 @@ def refresh_bronze(lake: Lake, arriving: DataFrame, interval: str | None = None)
             lake.quarantine(f"arriving_documents/batch={batch_id}", fetches.rejected_documents(screened))
             documents = screened.filter(fetches.is_usable()).select("cik", *FETCH_ORDER, "facts")
             with cached(facts.bronze_rows(documents)) as rows:
-                store.merge(rows, _newest_document)
+                lake.bronze.merge(rows, _newest_document)
 
     return start(arriving.writeStream.foreachBatch(apply), lake, "bronze", interval)

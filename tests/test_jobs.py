@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -28,14 +29,14 @@ def stored(lake, name, *cols):
 def test_bronze_quarantines_and_counts(lake):
     log = [equity_document(1, 1, 5), fetch(2, 2, "{"), fetch(3, 3, document(4)), fetch(4, 5, document(5))]
     fundamentals.build_bronze(lake, table("fact_documents", log))
-    assert rows(lake.bronze.read(), "cik", "equity") == [(padded(1), 5)]
+    assert rows(lake.bronze.read(), "cik", "equity", "fetch_id") == [(padded(1), 5, 1)]
     assert stored(lake, "quarantine/documents", "verdict", "body") == [("malformed", "{"), ("wrong_cik", document(4))]
     assert stored(lake, "reports/bronze_rows_per_company") == [(padded(1), 1)]
 
 
 def test_refreshing_bronze_replaces_only_chosen_companies_with_new_rows(lake):
     earlier = [report(cik, day(9), equity=1) for cik in (1, 1, 2, 2, 3)]
-    lake.bronze.overwrite(silver_rows(table("stored_reports", earlier)))
+    fundamentals.seed_bronze(lake, table("stored_reports", earlier))
     log = table("fact_documents", [*(equity_document(cik, cik, 50) for cik in (1, 2, 4)), fetch(3, 3, "")])
     before = rows(lake.bronze.read())
     fundamentals.refresh_bronze(lake, log, [])
@@ -62,7 +63,7 @@ def test_refreshing_features_covers_all_share_classes_and_removes_stale_rows(lak
     universe = table("universe", [("A", "1", "1"), ("A.B", "01", "1"), ("B", "2", "1"), ("C", "3", "1")])
     market = closes(**{ticker: {0: 1} for ticker in ("A", "A.B", "B", "C")}), universe, universe_shares(universe)
     silver = silver_rows(table("stored_reports", [report(cik, day(0), equity=1) for cik in (1, 2, 3)]))
-    lake.bronze.overwrite(silver)
+    fundamentals.seed_bronze(lake, silver)
     assert features.build_features(lake, silver, *market, CURRENT)[1:] == (4, 4)
 
     log = table("fact_documents", [equity_document(1, 1, 9), equity_document(2, 2, -1), equity_document(3, 3, 9)])
@@ -97,10 +98,33 @@ def test_a_restart_skips_finished_stages_and_redoes_the_broken_one(lake, monkeyp
 
 
 def test_the_commands_build_on_each_other(lake, sample):
-    commands = ["land", "prices", "bronze", "silver", "features", "train --epochs 1", "predict --latest", "inventory"]
-    for command in commands:
+    stages = ["land", "prices", "shares", "bronze", "silver", "features"]
+    for command in [*stages, "train --epochs 1", "predict --latest", "inventory"]:
         cli.main(["--inputs", sample, "--lake", lake.root, *command.split()])
     tickers = stored(lake, "predictions", "ticker")
     assert len(set(tickers)) == len(tickers) > 0
     listing = stored(lake, "reports/parquet_files")
     assert sum(count for path, count in listing if path.startswith("features/")) == lake.features.read().count()
+
+
+def test_features_from_one_file_per_company_and_symbol(lake, tmp_path):
+    for folder in ("inputs", "documents", "prices"):
+        (tmp_path / folder).mkdir()
+    table("universe", [("ABC", "7")]).write.parquet(str(tmp_path / "inputs" / "universe.parquet"))
+    equity = [record("2019-09-30", 100, 2019, "Q3"), record("2020-03-31", 120)]
+    (tmp_path / "documents" / "0000000007.json").write_text(document(7, StockholdersEquity=equity))
+    (tmp_path / "shares.csv").write_text("ticker,shares_outstanding\nABC,1000\n")
+    days = pd.bdate_range("2020-01-01", periods=64, name="Date")
+    for symbol, last_close in [("ABC", 15.0), ("INDEX", 11.0)]:
+        frame = pd.DataFrame({("Close", symbol): [10.0] * 63 + [last_close]}, days)
+        frame.to_parquet(tmp_path / "prices" / f"{symbol}.parquet")
+
+    for command in [
+        ["bronze", "--files", str(tmp_path / "documents")],
+        ["silver"],
+        ["prices", "--files", str(tmp_path / "prices")],
+        ["--benchmark", "INDEX", "features", "--shares", str(tmp_path / "shares.csv")],
+    ]:
+        cli.main(["--inputs", str(tmp_path / "inputs"), "--lake", lake.root, *command])
+    labelled = lake.features.read().dropna(subset="excess_ret")
+    assert rows(labelled, "equity", "market_cap", "excess_ret") == [(100, 10_000, pytest.approx(0.4))]

@@ -66,8 +66,14 @@ def test_the_time_split_purges_overlapping_labels():
     assert sides == ["train"] * 6 + ["purged"] * 2 + ["test"] * 2
 
 
-def test_the_network_learns_what_no_linear_model_can(planted, tmp_path):
-    run = modelling.train_model(planted, str(tmp_path), TrainingConfig(epochs=30, learning_rate=0.005))
+@pytest.fixture
+def with_odd_rows(planted):
+    odd = [(NAN, 1, 1, 1, 1), (1, INF, 1, 1, 1), (1, 1, None, 1, 1), (1, 1, 1, -1, 1), (1, 1, 1, 1, -INF)]
+    return planted.union(table("feature_rows", [("ODD", day(n), *values) for n, values in enumerate(odd)]))
+
+
+def test_the_network_learns_what_no_linear_model_can(with_odd_rows, tmp_path):
+    run = modelling.train_model(with_odd_rows, str(tmp_path), TrainingConfig(epochs=30, learning_rate=0.005))
     held_out = np.array(rows(run.predictions().filter("side = 'test'"), "excess_ret", "pred_excess_ret"))
     error = np.mean((held_out[:, 0] - held_out[:, 1]) ** 2)
     assert len(held_out) == 800
@@ -75,6 +81,22 @@ def test_the_network_learns_what_no_linear_model_can(planted, tmp_path):
     assert run.metrics["test_mse"] == pytest.approx(error, rel=1e-4)
 
 
+def test_the_classifier_learns_the_direction_under_dropout(with_odd_rows, tmp_path):
+    config = TrainingConfig(classify=True, dropout=0.2, epochs=20, rate_cycle=RateCycle(0.001, 0.02))
+    predictions = modelling.train_model(with_odd_rows, str(tmp_path), config).predictions()
+    labels, probabilities = np.array(rows(predictions.filter("side = 'test'"), "label_up", "prob_up")).T
+    assert np.mean(labels == (probabilities > 0.5)) > 0.95 > labels.mean()
+
+
+def test_missing_factors_count_as_average_and_empty_ones_are_left_out(planted, tmp_path):
+    factors = planted.withColumns({"sparse": F.expr("if(rev_qoq > 0, 2D, null)"), "empty": F.expr("double(null)")})
+    cols = ["rev_qoq", "debt_equity", "gross_margin", "sparse", "empty"]
+    run = modelling.train_factor_model(factors, cols, str(tmp_path), replace(QUICK, epochs=10))
+    assert run.model.scaler.cols == cols[:-1]
+    assert np.isfinite(column(run.predictions(), "pred_excess_ret")).sum() == 4000
+    assert run.metrics["test_mse"] < 0.5 * np.var(column(planted, "excess_ret"))
+
+
 def test_row_order_and_partitioning_do_not_change_the_model(planted, tmp_path):
     first = modelling.train_model(planted, str(tmp_path), QUICK).model
     second = modelling.train_model(planted.repartition(5).sortWithinPartitions("rev_qoq"), str(tmp_path), QUICK).model

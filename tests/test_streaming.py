@@ -14,6 +14,7 @@ from factorlake.ml.model import ReturnModel
 from factorlake.ml.scaling import ScalerModel
 from factorlake.operators.identifiers import universe_shares
 from factorlake.operators.reports import silver_rows
+from factorlake.plans.fundamentals import seed_bronze
 from factorlake.sources.store import EntityStore
 from factorlake.sources.tables import read_stream
 from factorlake.streaming import filings, forecasts, market, state
@@ -44,12 +45,12 @@ def deliver(spark, tmp_path):
 def test_bronze_keeps_the_newest_document_that_has_rows(lake, deliver):
     def after(*log):
         filings.refresh_bronze(lake, deliver("fact_documents", *log)).awaitTermination()
-        return rows(filings.versioned_bronze(lake).read(), "cik", "fp", "fetch_id")
+        return rows(lake.bronze.read(), "cik", "fp", "fetch_id")
 
     def assets(*periods):
         return document(1, Assets=[record("2020-03-31", 1, fp=fp) for fp in periods])
 
-    lake.bronze.overwrite(silver_rows(table("stored_reports", [report(1, day(0)), *[report(2, day(0))] * 2])))
+    seed_bronze(lake, table("stored_reports", [report(1, day(0)), *[report(2, day(0))] * 2]))
     others = [(padded(2), "Q1", None)] * 2
     assert after(fetch(5, 1, assets("Q2"), hours=5), fetch(4, 1, assets("Q3"))) == [(padded(1), "Q2", 5), *others]
     late_broken_and_empty = [fetch(1, 1, assets("FY")), fetch(6, 1, "{", hours=6), fetch(7, 1, assets(), hours=7)]
