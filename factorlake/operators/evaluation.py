@@ -104,29 +104,28 @@ def _class_counts(df: DataFrame, positive: Column, score: str, by: Sequence[str]
 
 
 def _merge_ranges(ranges: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """Merge score ranges: each range's positives also win against the negatives of all lower ranges."""
-    lower = F.sum("negatives").over(Window.partitionBy(*by).orderBy(order)) - F.col("negatives")
-    wins = F.col("wins") + F.col("positives").cast("double") * lower
-    totals = [F.sum(name).alias(name) for name in ("positives", "negatives", "wins")]
-    return ranges.withColumn("wins", wins).groupBy(*by).agg(*totals)
+    """Merge score ranges, adding to ``lead`` the pairs across them that a positive wins, less those it loses.
+
+    The running sums include a range's ties, which cancel out.
+    """
+    so_far = Window.partitionBy(*by).orderBy(order)
+    won = F.col("positives").cast("double") * F.sum("negatives").over(so_far)
+    lost = F.col("negatives").cast("double") * F.sum("positives").over(so_far)
+    totals = [F.sum(name).alias(name) for name in ("positives", "negatives", "lead")]
+    return ranges.withColumn("lead", F.col("lead") + won - lost).groupBy(*by).agg(*totals)
 
 
 def _slice_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Merge the scores of each slice. Within one score, positives and negatives tie for half a win each."""
-    scores = counts.groupBy(*by, "slice", "score").agg(
-        F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
-    )
-    ties = scores.withColumn("wins", F.expr("double(positives) * negatives / 2"))
-    return _merge_ranges(ties, ["slice", *by], "score")
+    return _merge_ranges(counts.withColumn("lead", F.lit(0.0)), ["slice", *by], "score")
 
 
 def _area(slice_totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Merge the slices of each group, and give the wins as a share of all positive-negative pairs."""
+    """Merge the slices of each group. Without any lead, positives win half of all pairs."""
     return _merge_ranges(slice_totals, by, "slice").selectExpr(
         *by,
         "coalesce(positives, 0) as positives",
         "coalesce(negatives, 0) as negatives",
-        "try_divide(wins, double(positives) * negatives) as auc",
+        "(1 + try_divide(lead, double(positives) * negatives)) / 2 as auc",
     )
 
 

@@ -21,8 +21,10 @@ TOP_K = 10
 
 def on_rebalance_dates(df: DataFrame, horizon: int = DEFAULT_FEATURES.horizon) -> DataFrame:
     """The rows of the first of the table's dates, and of every ``horizon``-th date after it."""
-    numbered = distinct_dates(df, "trade_date").select(F.posexplode("dates").alias("day_no", "trade_date"))
-    return df.join(F.broadcast(numbered.filter(F.col("day_no") % horizon == 0)), "trade_date", "left_semi")
+    # The join would add this filter to one branch only. With it on both, they share any shuffle beneath them.
+    dated = df.filter(F.isnotnull("trade_date"))
+    numbered = distinct_dates(dated, "trade_date").select(F.posexplode("dates").alias("day_no", "trade_date"))
+    return dated.join(F.broadcast(numbered.filter(F.col("day_no") % horizon == 0)), "trade_date", "left_semi")
 
 
 def top_k_holdings(candidates: DataFrame, top_k: int = TOP_K) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Filling, shifting and rolling within the entities of a panel.
+"""Filling and shifting within the entities of a panel.
 
 ``by`` names the entity and ``on`` the date. Operators that follow each other on the same two columns
 share one shuffle and one sort.
@@ -6,14 +6,11 @@ share one shuffle and one sort.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from factorlake.functions.columns import quoted
 from factorlake.functions.numeric import relative_change
 
 
@@ -67,50 +64,3 @@ def lead_values(df: DataFrame, by: str, on: str, cols: Sequence[str], horizon: i
     """Add ``<col>_ahead``: the column's value ``horizon`` rows later, whatever the gaps in the calendar."""
     window = in_date_order(by, on)
     return df.withColumns({f"{name}_ahead": F.lead(name, horizon).over(window) for name in cols})
-
-
-def _join_stretches(df: DataFrame, over: str, cols: Sequence[str], lengths: Sequence[int]) -> DataFrame:
-    """Sum over consecutive stretches of rows that reach back from the current one.
-
-    The result, ``_sum_<i>`` and ``_squares_<i>``, sums the differences of column ``i`` from its current
-    value, and their squares. A stretch longer than one row is read from those same columns, as an earlier
-    call left them on the stretch's newest row.
-    """
-    kept = [quoted(name) for name in df.columns if not name.startswith(("_sum_", "_squares_"))]
-    lagged, totals = [], []
-    for i, value in enumerate(map(quoted, cols)):
-        sums, squares = [], []
-        for back, length in zip(accumulate(lengths, initial=0), lengths):
-            step, inner, inner_squares = (f"_{part}_{i}_{back}" for part in ("step", "inner", "inner_squares"))
-            lagged.append(f"lag({value}, {back}) {over} - {value} as {step}")
-            if length == 1:
-                sums.append(step)
-                squares.append(f"{step} * {step}")
-            else:
-                lagged.append(f"lag(_sum_{i}, {back}) {over} as {inner}")
-                lagged.append(f"lag(_squares_{i}, {back}) {over} as {inner_squares}")
-                sums.append(f"({inner} + {length} * {step})")
-                squares.append(f"({inner_squares} + {step} * (2 * {inner} + {length} * {step}))")
-        totals += [f"{' + '.join(sums)} as _sum_{i}", f"{' + '.join(squares)} as _squares_{i}"]
-    return df.selectExpr(*kept, *lagged).selectExpr(*kept, *totals)
-
-
-def rolling_zscore(df: DataFrame, by: str, on: str, cols: Sequence[str], window: int = 63) -> DataFrame:
-    """Add ``<col>_z``: the value's distance from the mean of its trailing ``window`` rows, in sample deviations.
-
-    It is null unless all of those rows have a value, and where they are all equal.
-
-    Spark sums a sliding frame afresh for every row. Here short blocks are summed first and the window is
-    put together from blocks, which takes about ``2 * sqrt(window)`` steps. Summing differences from the
-    current value, unlike running totals, loses no precision to a large level or to an old outlier.
-    """
-    over = f"over (partition by {quoted(by)} order by {quoted(on)})"
-    block = math.isqrt(window)
-    blocks = _join_stretches(df, over, cols, [1] * block)
-    windows = _join_stretches(blocks, over, cols, [block] * (window // block) + [1] * (window % block))
-    scores = [
-        f"try_divide(0 - _sum_{i} / {window}, "
-        f"sqrt(try_divide(_squares_{i} - _sum_{i} * _sum_{i} / {window}, {window - 1}))) as {quoted(name + '_z')}"
-        for i, name in enumerate(cols)
-    ]
-    return windows.selectExpr(*map(quoted, df.columns), *scores)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from factorlake.config import MODEL_INPUTS
 from factorlake.ml.datasets import scorable_rows, with_model_inputs
 from factorlake.ml.scaling import apply_scaler
-from factorlake.operators import feature_quality, macro, quantiles, timeseries
+from factorlake.operators import feature_quality, macro, quantiles, rolling
 from factorlake.operators.cleaning import nonfinite_to_null
 from factorlake.operators.feature_quality import STORED_COLUMNS, STORED_INPUTS
 from factorlake.operators.prices import BAR_KEY
@@ -42,7 +42,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each model input is against the ticker's own last 63 rows."""
     rows = _finite_columns(spark, data_dir, MODEL_INPUTS)
-    return timeseries.rolling_zscore(rows, *BAR_KEY, MODEL_INPUTS).drop(*MODEL_INPUTS)
+    return rolling.rolling_zscore(rows, *BAR_KEY, MODEL_INPUTS).drop(*MODEL_INPUTS)
 
 
 def join_macro_factors(spark: SparkSession, data_dir: str) -> DataFrame:
