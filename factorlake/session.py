@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlake.sources.files import HadoopPath
+from factorlake.sources.files import TemporaryFolder
 
 # Lookup tables are narrow, so this many rows take some tens of megabytes on each executor.
 MAX_BROADCAST_ROWS = 500_000
@@ -47,9 +49,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @cache
 def _own_folder(spark: SparkSession, parent: str) -> str:
     """A folder under ``parent`` that this session makes for itself and removes when it ends."""
-    folder = HadoopPath(spark, parent) / f"factorlake-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return folder.qualified()
+    return TemporaryFolder(spark, parent, "factorlake").qualified()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -66,9 +66,30 @@ def _shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The part of the shared folder that belongs to this session and ends with it."""
+    return _own_folder(spark, _shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder, for output that needs to last only as long as the session."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{scratch_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def materialize(df: DataFrame) -> DataFrame:

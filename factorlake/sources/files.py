@@ -41,13 +41,6 @@ class HadoopPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed, with its content, when the Spark application ends."""
-        if self.exists():
-            raise FileExistsError(self._text)
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
-
     def read_json(self) -> Any:
         if not self.exists():
             raise FileNotFoundError(self._text)
@@ -67,3 +60,19 @@ class HadoopPath:
             stream.close()
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(self._text)
+
+
+class TemporaryFolder(HadoopPath):
+    """A new folder under ``parent``, which goes with its content when the Spark application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        if self.exists():
+            raise FileExistsError(self._text)
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Free the space now."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
