@@ -47,7 +47,7 @@ def _winnow(pieces: pa.RecordBatch, window: int) -> Columns:
     words = np.ndarray(len(texts.data) - 7, "<u8", texts.data, strides=1)
     hashes = arrays.slide(arrays.scramble(words), window // 2, arrays.hash_pair, span=8)
     placed = hashes & ~_LOW_BITS | np.arange(len(hashes), dtype=np.uint64)
-    least = arrays.slide(placed, window, np.minimum, span=window // 2)
+    least = arrays.slide(placed, window - window // 2 + 1, np.minimum)
 
     begins, ends = texts.offsets[:-1], texts.offsets[1:] - window + 1
     cut = np.append(arrays.changes(least), True)
