@@ -23,9 +23,10 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]+", "", text)
 
 
-def _is_address(text: str) -> bool:
+def is_ip_address(text: str) -> bool:
+    """Whether the text is four numbers of at most 255 with points between them."""
     parts = [part.lstrip("0") or "0" for part in text.split(".")]
-    return len(parts) == 4 and all(len(part) <= 3 and int(part) <= 255 for part in parts)
+    return len(parts) == 4 and all(len(part) <= 3 and part.isdecimal() and int(part) <= 255 for part in parts)
 
 
 def _is_card(text: str) -> bool:
@@ -36,7 +37,7 @@ def _is_card(text: str) -> bool:
 # their opening run alone, which the check rejects; the search then need not try again at each character of that run.
 _RULES = {
     "email": (re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"), lambda m: "@" in m, "@"),
-    "ip": (re.compile(r"[0-9][0-9]*+(?:(?:\.[0-9]++){3})?"), _is_address, "."),
+    "ip": (re.compile(r"[0-9][0-9]*+(?:(?:\.[0-9]++){3})?"), is_ip_address, "."),
     "card": (re.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card, ""),
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda m: 9 <= len(_digits(m)) <= 15, "+"),
 }

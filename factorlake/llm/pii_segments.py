@@ -15,6 +15,7 @@ import pyarrow as pa
 from xxhash import xxh3_64_intdigest as hash_bytes
 
 from factorlake.llm.arrays import hash_pair, offsets_of
+from factorlake.llm.pii_patterns import is_ip_address
 
 MAX_TOKENS = 10
 # Words after which a capitalized word may be a person's name.
@@ -24,6 +25,7 @@ TRIGGER = rf"[0-9@]|[\[(]at[\])]|(?:{'|'.join(NAME_CUES)})\.? [A-Z]"
 
 _TRIGGER = re.compile(TRIGGER)
 _TOKEN = re.compile(r"(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}|[^\W_]++(?:[._%+@/-]{1,2}[^\W_]++)*+|\n|\S")
+_KEY = re.compile(r"(?:[A-Za-z]+[_-]){0,2}[A-Za-z0-9]+")
 # Characters read on each side of a trigger, and tokens of context before a segment.
 _REACH, _CONTEXT = 80, 3
 _BREAK = ["\n"] * _CONTEXT
@@ -32,12 +34,15 @@ _BREAK = ["\n"] * _CONTEXT
 def _shapes(token: str) -> tuple[str, str]:
     """The token with its letter runs collapsed and its digit runs measured, and with both collapsed."""
     runs = re.findall(r"[0-9]+|[^\W0-9_]+|.", token, re.DOTALL)
-    if re.search(r".@[^.]+\..", token):
-        return "address", "address"
-    if token.count(":") >= 3 or "::" in token:
-        return "colons", "colons"
-    if len(token) >= 20 and sum(run.isdigit() for run in runs) >= 2 and re.fullmatch(r"(?:[A-Za-z]+[_-]){0,2}[A-Za-z0-9]+", token):
-        return "key", "key"
+    # Tokens of these families vary too much for their runs to be a useful shape.
+    families = {
+        "mailbox": "." in token[1:].partition("@")[2],
+        "four bytes": is_ip_address(token),
+        "colons": token.count(":") >= 3 or "::" in token,
+        "key": len(token) >= 20 and sum(run.isdigit() for run in runs) >= 2 and _KEY.fullmatch(token),
+    }
+    if family := next(filter(families.get, families), None):
+        return family, family
     letters = [("A" if run[0].isupper() else "a") if run.isalpha() else run for run in runs]
     fine = [f"{len(run)}d" if run.isdigit() else run for run in letters]
     return "".join(fine), "".join("d" if run.isdigit() else run for run in letters)
