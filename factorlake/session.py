@@ -8,13 +8,14 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from factorlake.sources.files import TemporaryFolder
 
-# Lookup tables are narrow, so this many rows take some tens of megabytes on each executor.
-MAX_BROADCAST_ROWS = 500_000
+# The most memory that a lookup table may take on each executor, counted as Spark lays out its rows.
+MAX_BROADCAST_BYTES = 64 << 20
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -98,9 +99,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in a row: a word, and whatever does not fit into it."""
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16).cast("long"))
+    if isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(16).cast("long"), lambda n, item: n + _bytes_of(item, kind.elementType))
+        return 8 + F.zeroifnull(content)
+    if isinstance(kind, MapType):
+        raise TypeError("Tables with maps are not measured for a broadcast.")
+    return 16 + F.zeroifnull(F.octet_length(value)) if isinstance(kind, (StringType, BinaryType)) else F.lit(8)
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Measure a stored or materialized table: whether it is small enough to broadcast."""
+    size = stored.agg(F.sum(_bytes_of(F.struct("*"), stored.schema))).collect()[0][0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def hint_if_small(stored: DataFrame) -> DataFrame:
-    """Count a stored or materialized table, and mark it for broadcast only if it is small."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    """Mark a stored or materialized table for broadcast, but only if it :func:`is_small`."""
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

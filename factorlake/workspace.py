@@ -11,10 +11,18 @@ _STEP_SETTINGS = {
     # Once a step's table is written, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash, without sorting, once every partition of one side is known to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
-# Rows can have megabytes, so the writer must look at its buffers' sizes from the first row on.
-_FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
+_FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    # Rows can have megabytes, so the writer must look at its buffers' sizes from the first row on.
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.size": str(32 << 20),
+}
 
 
 class Workspace:

@@ -23,6 +23,6 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
 @pytest.mark.parametrize(("size", "hinted"), [(10, True), (11, False)])
 def test_only_small_lookups_are_broadcast(spark, monkeypatch, capsys, size, hinted):
-    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", 240)
     session.broadcast_if_small(spark.range(size)).explain("extended")
     assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
