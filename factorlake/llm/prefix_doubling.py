@@ -5,8 +5,9 @@ position h bytes on, Spark sorts the pairs, and equal pairs get one new rank, wh
 position whose pair is unique is finished and leaves.
 
 The rank of a string is its earliest position. Along a repeat, positions and ranks therefore count up together, and a
-row holds a whole *run* of them: position ``start + i`` has the rank ``(rank_doc, rank_start + i)`` for every ``i``
-below ``length``. That loses nothing, and makes the rows follow the number of repeats instead of their bytes.
+row holds a whole *run* of them: position ``start + shift + i`` has the rank ``(rank_doc, rank_start + i)`` for every
+``i`` below ``length``. There are several ``shifts`` where a region has the same run again and again. That loses
+nothing, and makes the rows follow the number of repeats instead of their bytes.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorlake.llm.arrays import changes, owners_of, ranges
-from factorlake.llm.kernels import Columns, numbers, per_sorted_groups
+from factorlake.llm.arrays import changes, first_seen, number_rows, offsets_of, owners_of, ranges
+from factorlake.llm.kernels import Columns, lists, numbers, per_sorted_groups
+from factorlake.operators.tables import project_output
 from factorlake.workspace import Workspace
 
-RUNS = "doc long, region long, start long, length long, rank_doc long, rank_start long"
+RUNS = "doc long, region long, start long, length long, rank_doc long, rank_start long, shifts array<long>"
 
 # Runs of pairs are cut where their left rank passes a multiple of this. Equal pairs then lie in the same cell, and a
 # cell has at most _CELL² / 2 distinct runs, however many copies the corpus holds.
@@ -32,10 +34,28 @@ _CELL_KEY = ["left_doc", "cell", "right_doc", "gap"]
 _CELL_FIELDS = "left_doc long, cell long, right_doc long, gap long"
 
 
+def with_shifts(columns: Columns, shifts: np.ndarray) -> Columns:
+    """The distinct rows of ``columns``, each with the list of its ``shifts`` in their given order."""
+    numbered = number_rows(np.column_stack(list(columns.values())))
+    first, listed = first_seen(numbered), shifts[np.argsort(numbered, kind="stable")]
+    distinct = {name: values[first] for name, values in columns.items()}
+    return distinct | {"shifts": lists(listed, offsets_of(np.bincount(numbered)))}
+
+
+def single_runs(runs: pa.RecordBatch) -> list[np.ndarray]:
+    """``doc, region, start, length, rank_doc, rank_start`` for each shift of each run."""
+    row = owners_of(runs["shifts"].value_lengths().to_numpy())
+    columns = [values[row] for values in numbers(runs, "doc", "region", "start", "length", "rank_doc", "rank_start")]
+    columns[2] += runs["shifts"].flatten().to_numpy()
+    return columns
+
+
 def _pair(runs: pa.RecordBatch, offset: int) -> Columns:
-    """Lay the sorted runs of whole regions over themselves, ``offset`` bytes on."""
-    doc, region, start, length, rank_doc, rank_start = numbers(runs, *runs.schema.names)
+    """Lay the runs of whole regions over themselves, ``offset`` bytes on."""
+    doc, region, start, *rest = single_runs(runs)
     place = np.cumsum(changes(doc, region)) << 32 | start - region
+    order = np.argsort(place, kind="stable")
+    place, start, length, rank_doc, rank_start = (values[order] for values in (place, start, *rest))
     to_rank = rank_start - start
     first = np.flatnonzero(changes(rank_doc, to_rank, place - (np.cumsum(length) - length)))
     begin = place[first]
@@ -51,7 +71,7 @@ def _pair(runs: pa.RecordBatch, offset: int) -> Columns:
     n_cells = (hi - 1) // _CELL - lo // _CELL + 1
     pair, cell = owners_of(n_cells), ranges(lo // _CELL, n_cells)
     left, right = first[left[pair]], first[right[pair]]
-    return {
+    pairs = {
         "left_doc": rank_doc[left],
         "cell": cell,
         "right_doc": rank_doc[right],
@@ -60,8 +80,8 @@ def _pair(runs: pa.RecordBatch, offset: int) -> Columns:
         "hi": np.minimum(hi[pair], (cell + 1) * _CELL),
         "doc": doc[left],
         "region": region[left],
-        "shift": -to_rank[left],
     }
+    return with_shifts(pairs, -to_rank[left])
 
 
 def _earliest(shapes: pa.RecordBatch) -> Columns:
@@ -89,21 +109,15 @@ def _earliest(shapes: pa.RecordBatch) -> Columns:
 
 
 def _rerank(pairs: DataFrame) -> DataFrame:
-    shapes = pairs.groupBy(*_CELL_KEY, "lo", "hi")
-    shapes = shapes.agg(F.min(F.struct("doc", "shift")).alias("first"), F.count("*").alias("copies"))
+    first = F.min(F.struct("doc", F.array_min("shifts").alias("shift"))).alias("first")
+    shapes = pairs.groupBy(*_CELL_KEY, "lo", "hi").agg(first, F.sum(F.size("shifts")).alias("copies"))
     shapes = shapes.select(*_CELL_KEY, "lo", "hi", "first.*", "copies")
     fields = f"{_CELL_FIELDS}, owned_lo long, owned_hi long, rank_doc long, rank_shift long"
     owners = per_sorted_groups(shapes, _earliest, fields, _CELL_KEY, ["doc", "shift"])
     lo, hi = F.greatest("lo", "owned_lo"), F.least("hi", "owned_hi")
     ranked = pairs.join(owners, _CELL_KEY).where(lo < hi)
-    return ranked.select(
-        "doc",
-        "region",
-        (lo + F.col("shift")).alias("start"),
-        (hi - lo).alias("length"),
-        "rank_doc",
-        (lo + F.col("rank_shift")).alias("rank_start"),
-    )
+    runs = ranked.withColumns({"start": lo, "length": hi - lo, "rank_start": lo + F.col("rank_shift")})
+    return project_output(runs, RUNS)
 
 
 def double_prefixes(runs: DataFrame, ranked_bytes: int, threshold: int, work: Workspace) -> DataFrame:
@@ -115,7 +129,7 @@ def double_prefixes(runs: DataFrame, ranked_bytes: int, threshold: int, work: Wo
     pairs = None
     while ranked_bytes < threshold:
         offset = min(ranked_bytes, threshold - ranked_bytes)
-        fields = f"{_CELL_FIELDS}, lo long, hi long, doc long, region long, shift long"
+        fields = f"{_CELL_FIELDS}, lo long, hi long, doc long, region long, shifts array<long>"
         paired = per_sorted_groups(runs, partial(_pair, offset=offset), fields, ["doc", "region"], ["start"])
         previous, pairs = pairs, work.table(paired)
         if previous is not None:

@@ -15,13 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.llm import arrays
-from factorlake.llm.kernels import Columns, numbers, per_partition, per_slice
-from factorlake.llm.prefix_doubling import RUNS
+from factorlake.llm.kernels import Columns, numbers, per_partition, per_slice, per_sorted_groups
+from factorlake.llm.prefix_doubling import RUNS, with_shifts
 from factorlake.llm.texts import Texts
 from factorlake.session import hint_if_small
 from factorlake.workspace import Workspace
@@ -68,6 +67,14 @@ def _winnow(pieces: pa.RecordBatch, window: int) -> Columns:
     }
 
 
+def _join_stretches(stretches: pa.RecordBatch, window: int) -> Columns:
+    doc, piece, start, windows, home = numbers(stretches, "doc", "piece", "start", "windows", "home")
+    end = start + windows
+    opens = np.flatnonzero(arrays.changes(doc, piece, home) | (start > np.roll(end, 1)))
+    size = np.maximum.reduceat(end, opens) - start[opens] + window - 1
+    return {"doc": doc[opens], "piece": piece[opens], "region": start[opens], "home": home[opens], "size": size}
+
+
 def _regions(pieces: DataFrame, window: int, work: Workspace) -> DataFrame:
     """``(doc, piece, region, home, size)``: each longest run of windows that may repeat and share a home."""
     fields = "fingerprint long, doc long, start long, windows int, places int"
@@ -75,71 +82,64 @@ def _regions(pieces: DataFrame, window: int, work: Workspace) -> DataFrame:
     homes = stretches.groupBy("fingerprint").agg(F.min("doc").alias("home"), F.sum("places").alias("places"))
     homes = work.table(homes.where("places > 1").drop("places"))
 
-    found = stretches.join(hint_if_small(homes), "fingerprint")
-    found = found.withColumns({"piece": F.expr(f"start - start % {_PIECE}"), "end": F.expr("start + windows")})
-    in_piece = Window.partitionBy("doc", "piece").orderBy("start")
-    continues = (F.lag("end").over(in_piece) >= F.col("start")) & (F.lag("home").over(in_piece) == F.col("home"))
-    opened = found.withColumn("opens", F.when(continues, None).otherwise(F.col("start")))
-    regions = opened.withColumn("region", F.max("opens").over(in_piece)).groupBy("doc", "piece", "region", "home")
-    regions = work.table(regions.agg((F.max("end") - F.col("region") + window - 1).alias("size")))
+    found = stretches.join(homes, "fingerprint")
+    found = found.selectExpr("doc", f"start - start % {_PIECE} AS piece", "start", "windows", "home")
+    join, fields = partial(_join_stretches, window=window), "doc long, piece long, region long, home long, size int"
+    regions = work.table(per_sorted_groups(found, join, fields, ["doc", "piece"], ["start"]))
     work.release(stretches, homes)
     return regions
 
 
 class _Block:
-    """Some regions of one home, in order, with their seeds numbered."""
+    """Some regions of one home, in order, with the seeds of their positions numbered."""
 
     def __init__(self, regions: pa.StructArray) -> None:
-        regions = regions.filter(arrays.changes(*numbers(regions, "doc", "region")))
-        texts = Texts.of(regions.field("bytes"))
-        counts = texts.sizes - SEED_BYTES + 1
-        doc, region = numbers(regions, "doc", "region")
-        self.doc, self.region, self.start = np.repeat(doc, counts), np.repeat(region, counts), arrays.ranges(region, counts)
-        self.seeds = sliding_window_view(texts.data, SEED_BYTES)[arrays.ranges(texts.offsets[:-1], counts)]
+        texts, (doc, region) = Texts.of(regions.field("bytes")), numbers(regions, "doc", "region")
+        distinct = arrays.changes(doc, region)
+        counts = texts.sizes[distinct] - SEED_BYTES + 1
+        self._doc, self._region, self.offsets = doc[distinct], region[distinct], arrays.offsets_of(counts)
+        seeds = np.ndarray(len(texts.data) - SEED_BYTES + 1, f"V{SEED_BYTES}", texts.data, strides=1).copy()
+        self.seeds = seeds[arrays.ranges(texts.offsets[:-1][distinct], counts)].view(np.int64).reshape(-1, 2)
         self.numbers = arrays.number_rows(self.seeds)
         self.first = np.flatnonzero(arrays.first_seen(self.numbers))
 
+    def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The document, the region and the start of positions that are counted through the block."""
+        row = self.offsets.searchsorted(positions, "right") - 1
+        return self._doc[row], self._region[row], self._region[row] + positions - self.offsets[row]
+
 
 def _distinct_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for home, part, regions in zip(*numbers(batch, *_BLOCK), batch["regions"]):
             block = _Block(regions.values)
-            high, low = block.seeds[block.first].view(np.int64).T
-            yield {
-                "home": np.full(len(low), home),
-                "part": np.full(len(low), part),
-                "number": np.arange(len(low)),
-                "high": high,
-                "low": low,
-                "doc": block.doc[block.first],
-                "start": block.start[block.first],
-            }
-
-
-def _seed_runs(block: _Block, agreed: pa.StructArray | None) -> Columns:
-    rank_doc, rank_start = block.doc[block.first], block.start[block.first]
-    repeats = np.bincount(block.numbers) > 1
+            (high, low), (doc, _, start) = block.seeds[block.first].T, block.locate(block.first)
+            source = {"home": np.full(len(low), home), "part": np.full(len(low), part), "number": np.arange(len(low))}
+            yield source | {"high": high, "low": low, "doc": doc, "start": start}
+
+
+def _seed_runs(block: _Block, agreed: pa.StructArray | None) -> tuple[np.ndarray, ...]:
+    """``doc, region, start, length, rank_doc, rank_start`` of the runs of seeds that occur twice or more."""
+    (rank_doc, _, rank_start), repeats = block.locate(block.first), np.bincount(block.numbers) > 1
     if agreed is not None:
         number, doc, start = numbers(agreed, "number", "doc", "start")
         rank_doc[number], rank_start[number], repeats[number] = doc, start, True
-    rank_doc, rank_start, repeats = rank_doc[block.numbers], rank_start[block.numbers], repeats[block.numbers]
-    cuts = np.flatnonzero(arrays.changes(block.doc, block.region, rank_doc, rank_start - block.start, repeats))
-    lengths = np.diff(cuts, append=len(repeats))[repeats[cuts]]
-    cuts = cuts[repeats[cuts]]
-    return {
-        "doc": block.doc[cuts],
-        "region": block.region[cuts],
-        "start": block.start[cuts],
-        "length": lengths,
-        "rank_doc": rank_doc[cuts],
-        "rank_start": rank_start[cuts],
-    }
+    # A run goes on while the seeds' numbers count up, and their ranks with them.
+    opens = arrays.changes(rank_doc, rank_start - np.arange(len(repeats)), repeats)[block.numbers]
+    opens[1:] |= block.numbers[1:] != block.numbers[:-1] + 1
+    opens[block.offsets[:-1]] = True
+    cuts = np.append(np.flatnonzero(opens), len(opens))
+    repeated = repeats[block.numbers[cuts[:-1]]]
+    begin, end = cuts[:-1][repeated], cuts[1:][repeated]
+    return *block.locate(begin), end - begin, rank_doc[block.numbers[begin]], rank_start[block.numbers[begin]]
 
 
 def _rank_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         runs = [_seed_runs(_Block(own.values), agreed.values) for own, agreed in zip(batch["regions"], batch["agreed"])]
-        yield {name: np.concatenate([part[name] for part in runs]) for name in runs[0]}
+        doc, region, start, length, rank_doc, rank_start = map(np.concatenate, zip(*runs))
+        places = {"doc": doc, "region": region, "start": np.zeros_like(start), "length": length}
+        yield with_shifts(places | {"rank_doc": rank_doc, "rank_start": rank_start}, start)
 
 
 def _agreed_ranks(blocks: DataFrame, work: Workspace) -> DataFrame:
@@ -164,7 +164,7 @@ def seed_ranks(texts: DataFrame, window: int, block_bytes: int, work: Workspace)
     regions = _regions(pieces, window, work)
     parts = regions.groupBy("home").agg(F.ceil(F.sum("size") / block_bytes).alias("parts"))
     placed = work.table(regions.join(parts, "home").withColumn("part", F.pmod(F.xxhash64("doc", "region"), "parts")))
-    content = F.col("bytes").substr(F.expr("int(region - piece + 1)"), F.col("size").cast("int"))
+    content = F.col("bytes").substr(F.expr("int(region - piece + 1)"), F.col("size"))
     filled = pieces.join(hint_if_small(placed), ["doc", "piece"]).withColumn("bytes", content)
     ordered = F.sort_array(F.collect_list(F.struct("doc", "region", "bytes")))
     blocks = work.table(filled.groupBy(*_BLOCK, "parts").agg(ordered.alias("regions")))

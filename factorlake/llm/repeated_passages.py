@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 
 from factorlake.llm.arrays import changes, offsets_of, owners_of, sums
 from factorlake.llm.kernels import Columns, lists, numbers, per_slice, per_sorted_groups
-from factorlake.llm.prefix_doubling import double_prefixes
+from factorlake.llm.prefix_doubling import double_prefixes, single_runs
 from factorlake.llm.repeat_regions import SEED_BYTES, seed_ranks
 from factorlake.llm.texts import Texts
+from factorlake.session import hint_if_small
 from factorlake.workspace import Workspace
 
 _LAST_ID = 2**63 - 1
@@ -24,16 +27,19 @@ def _origin(text: Column) -> Column:
     return F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 33), _TEXT_BITS)
 
 
-def _merge_spans(repeats: pa.RecordBatch) -> Columns:
-    """One row per text, with its sorted byte ranges merged where they touch."""
-    doc, origin, start, end = numbers(repeats, "doc", "origin", "start", "end")
-    new_text = changes(doc, origin)
+def _later_copies(runs: pa.RecordBatch, window: int) -> Columns:
+    """One row per text, with the windows that are not their own rank merged where they touch."""
+    doc, _, start, length, rank_doc, rank_start = single_runs(runs)
+    later = (rank_doc != doc) | (rank_start != start)
+    doc, length, (text, start) = doc[later], length[later], np.divmod(start[later], 1 << _TEXT_BITS)
+    new_text = changes(doc, text)
     apart = np.cumsum(new_text) << 32
-    reach = np.maximum.accumulate(end + apart)
-    opens = np.flatnonzero(np.append(True, (start + apart)[1:] > reach[:-1]))
-    spans = pa.StructArray.from_arrays([start[opens], np.maximum.reduceat(end, opens)], ["start", "end"])
-    offsets = np.append(np.flatnonzero(new_text[opens]), len(opens))
-    return {"doc": doc[new_text], "origin": origin[new_text], "spans": lists(spans, offsets)}
+    # A gap lies wherever the next start is beyond as many ends as there have been starts.
+    start, end = np.sort(apart + start), np.sort(apart + start + length + window - 1)
+    opens = new_text | (start > np.roll(end, 1))
+    spans = pa.StructArray.from_arrays([(start - apart)[opens], (end - apart)[np.roll(opens, -1)]], ["start", "end"])
+    offsets = np.append(np.flatnonzero(new_text[opens]), len(spans))
+    return {"doc": doc[new_text], "origin": text[new_text] << _TEXT_BITS, "spans": lists(spans, offsets)}
 
 
 def _cut(batch: pa.RecordBatch) -> Columns:
@@ -70,14 +76,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, block_bytes:
     texts = texts.withColumns({"doc": F.coalesce("doc_id", F.lit(_LAST_ID)), "origin": _origin(F.col("bytes"))})
     with Workspace(docs.sparkSession) as work:
         runs = double_prefixes(seed_ranks(texts, min_bytes, block_bytes, work), SEED_BYTES, min_bytes, work)
-        offset = F.col("start") % (1 << _TEXT_BITS)
-        repeats = runs.where("rank_doc != doc OR rank_start != start").select(
-            "doc",
-            (F.col("start") - offset).alias("origin"),
-            offset.alias("start"),
-            (offset + F.col("length") + min_bytes - 1).alias("end"),
-        )
-        fields = f"doc long, origin long, {_SPANS}"
-        removed = work.result(per_sorted_groups(repeats, _merge_spans, fields, ["doc", "origin"], ["start"]))
+        runs = runs.withColumn("origin", F.col("region") - F.col("region") % (1 << _TEXT_BITS))
+        merge, fields = partial(_later_copies, window=min_bytes), f"doc long, origin long, {_SPANS}"
+        removed = hint_if_small(work.result(per_sorted_groups(runs, merge, fields, ["doc", "origin"], [])))
     marked = texts.join(removed, ["doc", "origin"], "left").select("doc_id", "bytes", "spans")
     return per_slice(marked, _cut, f"doc_id long, n_bytes long, {_SPANS}, kept_bytes binary", "bytes")
