@@ -132,6 +132,22 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return hint_if_small(materialize(lookup))
 
 
+def for_skewed_join(aggregated: DataFrame) -> DataFrame:
+    """Deal an aggregate anew before it is joined by its own keys to rows among which some keys are hot.
+
+    Otherwise the join runs in the aggregate's tasks, which adaptive execution cannot split.
+    """
+    return aggregated.hint("rebalance")
+
+
+def scanned_bytes(df: DataFrame) -> int:
+    """The size of the files that ``df`` is computed from, without running anything."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    nodes = (leaves.apply(index) for index in range(leaves.size()))
+    sources = [node.relation() for node in nodes if node.nodeName() == "LogicalRelation"]
+    return sum(source.sizeInBytes() for source in sources if source.getClass().getSimpleName() == "HadoopFsRelation")
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a part of a plain ``scan`` ahead of costly work, if it has too few splits for that."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

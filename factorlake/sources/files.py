@@ -24,6 +24,10 @@ class HadoopPath:
     def __truediv__(self, name: str) -> HadoopPath:
         return HadoopPath(self._spark, f"{self._text}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -41,6 +45,12 @@ class HadoopPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def move_into(self, folder: HadoopPath) -> None:
+        """Rename this file into another folder, which has none of its name."""
+        self._fs.mkdirs(folder._path)
+        if not self._fs.rename(self._path, (folder / self.name)._path):
+            raise OSError(f"Cannot move {self} into {folder}.")
+
     def read_json(self) -> Any:
         if not self.exists():
             raise FileNotFoundError(self._text)
@@ -62,17 +72,24 @@ class HadoopPath:
             raise FileExistsError(self._text)
 
 
-class TemporaryFolder(HadoopPath):
-    """A new folder under ``parent``, which goes with its content when the Spark application ends."""
+class NewFolder(HadoopPath):
+    """A folder that is made here and now under ``parent``, and so holds nothing but what this run puts into it."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
         if self.exists():
             raise FileExistsError(self._text)
         self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
 
     def discard(self) -> None:
-        """Free the space now."""
+        """Remove the folder with its content."""
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that goes when the Spark application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, parent, prefix)
+        self._fs.deleteOnExit(self._path)

@@ -5,6 +5,8 @@ from unittest.mock import Mock
 import pytest
 
 from factorlake import session
+from factorlake.sources.files import HadoopPath
+from factorlake.workspace import Workspace
 
 
 def test_scratch_paths_are_new_and_lie_in_the_clusters_folder(spark):
@@ -26,3 +28,18 @@ def test_only_small_lookups_are_broadcast(spark, monkeypatch, capsys, size, hint
     monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", 240)
     session.broadcast_if_small(spark.range(size)).explain("extended")
     assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
+
+
+def test_a_single_row_can_be_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", 1000)
+    assert session.is_small(spark.sql("select array(struct(repeat('x', 500))) as nested"))
+    assert not session.is_small(spark.sql("select array_repeat(struct(repeat('x', 500)), 2) as nested"))
+
+
+def test_a_workspace_removes_its_steps_but_keeps_results_and_settings(spark):
+    settings = spark.conf.getAll
+    with Workspace(spark) as work:
+        step = work.table(spark.range(3))
+        result, step_files = work.result(step.filter("id > 0")), step.inputFiles()
+    assert not any(HadoopPath(spark, file).exists() for file in step_files)
+    assert (result.count(), spark.conf.getAll) == (2, settings)
