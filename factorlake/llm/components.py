@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorlake.session import for_skewed_join
 from factorlake.workspace import Workspace
 
 
 def _parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("parent"))
+    return for_skewed_join(edges.groupBy("node").agg(F.min("root").alias("parent")))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

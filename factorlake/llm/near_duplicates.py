@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorlake.functions.numeric import clip
 from factorlake.llm import shingle_sets
 from factorlake.llm.arrays import changes
 from factorlake.llm.components import connected_components
 from factorlake.llm.kernels import Columns, lists, numbers, per_row, per_sorted_groups
-from factorlake.session import hint_if_small
+from factorlake.session import for_skewed_join, hint_if_small
 from factorlake.workspace import Workspace
 
 _TILE = ["hood", "left", "right"]
@@ -88,7 +89,7 @@ def _neighbourhoods(originals: DataFrame, work: Workspace) -> DataFrame:
     shared = hint_if_small(work.table(shared.drop("n")))
     around = work.table(entries.join(shared, "bucket").select("pivot", "doc_id").distinct())
     leaders = around.groupBy("doc_id").agg(F.min("pivot").alias("hood")).withColumnRenamed("doc_id", "pivot")
-    members = around.join(leaders, "pivot").select("hood", "doc_id").distinct()
+    members = around.join(for_skewed_join(leaders), "pivot").select("hood", "doc_id").distinct()
     return work.table(members.join(originals.select("doc_id", "digest", "weight"), "doc_id"))
 
 
@@ -118,7 +119,7 @@ def _tiles_with_strays(members: DataFrame, groups: DataFrame, work: Workspace) -
         F.when(stray, _block("stray_blocks")).otherwise(n_strays + _block("main_blocks")).alias("block"),
         F.when(stray, n_strays + F.col("main_blocks")).otherwise(n_strays).alias("partners"),
     )
-    meetings = members.join(placed, ["hood", "digest"]).withColumn("other", F.expr("explode(sequence(0, partners - 1))"))
+    meetings = members.join(placed, ["hood", "digest"]).selectExpr("*", "explode(sequence(0, partners - 1)) AS other")
     return meetings.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
 
 
@@ -126,7 +127,7 @@ def _similar_groups(texts: DataFrame, originals: DataFrame, similarity: Similari
     """``(node, root)`` links that connect the distinct texts as their verified pairs do."""
     members = _neighbourhoods(originals, work)
     sizes = members.groupBy("hood").agg(F.ceil(F.sum("weight")).alias("n_blocks"))
-    members = hint_if_small(work.table(members.join(sizes, "hood")))
+    members = hint_if_small(work.table(members.join(for_skewed_join(sizes), "hood")))
     members = work.table(texts.join(members, ["doc_id", "digest"]).dropDuplicates(["hood", "digest"]))
 
     own_blocks = members.withColumns({"left": _block("n_blocks"), "right": _block("n_blocks")})
@@ -153,7 +154,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.unhex(F.sha2("text", 256)).alias("digest"))
     sketch = per_row(partial(_sketch, similarity=similarity), "n_shingles long, buckets array<long>", F.col("text"))
     # The share of a block that a document takes.
-    weight = F.least(F.greatest(F.octet_length("text") / similarity.block_bytes, F.lit(1 / similarity.block_docs)), F.lit(1))
+    weight = clip(F.octet_length("text") / similarity.block_bytes, 1 / similarity.block_docs, 1.0)
     with Workspace(docs.sparkSession) as work:
         sketched = texts.select("doc_id", "digest", weight.alias("weight"), sketch.alias("sketch"))
         sketched = work.table(sketched.select("doc_id", "digest", "weight", "sketch.*"))
@@ -187,5 +188,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     single = docs.join(hint_if_small(special.select("doc_id")), "doc_id", "left_anti")
     repeated = special.where("kept").select("doc_id")
     if not repeated.isEmpty():
-        single = single.union(docs.join(hint_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+        twins = docs.join(hint_if_small(repeated), "doc_id", "left_semi")
+        single = single.union(twins.dropDuplicates(["doc_id", "text"]))
     return single.to(docs.schema)
