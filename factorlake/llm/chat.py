@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from factorlake.session import hint_if_small
@@ -40,37 +40,45 @@ def _clean(turns: DataFrame, template: ChatTemplate, segment_turns: int) -> Data
         F.floor(number / segment_turns).alias("segment"),
         F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-        F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"),
     )
 
 
-def _running(turns: DataFrame, aggregate: str, terms: dict[str, Column]) -> DataFrame:
-    """Append each term's aggregate over the turn's segment up to it, and as ``<name>_before`` over earlier segments."""
-    earlier = Window.partitionBy("conv_id").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*_SEGMENT).orderBy("turn", "role", "digest").rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.call_function(aggregate, term) for name, term in terms.items()}
-    carried = turns.groupBy(*_SEGMENT).agg(
-        *(F.zeroifnull(F.call_function(aggregate, t).over(earlier)).alias(f"{n}_before") for n, t in totals.items())
-    )
-    return turns.withColumns({name: total.over(so_far) for name, total in totals.items()}).join(carried, _SEGMENT)
+def _prefix_hashes(turns: Column, offset: Column, before: Column) -> Column:
+    """For each turn of a segment, the XOR of the hashes of all positions and contents up to it."""
+
+    def roll(hashes: Column, turn: Column) -> Column:
+        last, position = F.element_at(hashes, -1), offset + F.size(hashes)
+        terms = {half: F.xxhash64(F.lit(half), position, turn["role"], turn["digest"]) for half in _HALVES}
+        return F.array_append(hashes, F.struct(*(last[half].bitwiseXOR(terms[half]).alias(half) for half in _HALVES)))
+
+    start = F.array(before).cast("array<struct<high: long, low: long>>")
+    return F.slice(F.aggregate(turns, start, roll), 2, F.size(turns))
+
+
+def _link_segments(segments: DataFrame, work: Workspace) -> DataFrame:
+    """For each segment its ``offset`` in turns, the hash ``before`` it and, if it is the last, the ``final`` hash."""
+    in_order = Window.partitionBy("conv_id").orderBy("segment")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
+    def rolled(frame: WindowSpec) -> Column:
+        return F.struct(*(F.zeroifnull(F.bit_xor(f"own.{half}").over(frame)).alias(half) for half in _HALVES))
 
-def _prefix_hashes(turns: DataFrame, work: Workspace) -> DataFrame:
-    """For each turn its ``position``, from 1, and the XOR of the hashes of the positions and contents up to it."""
-    distinct = work.table(turns.drop("text").distinct())
-    counted = _running(distinct, "sum", {"n": F.lit(1)})
-    placed = work.table(counted.withColumn("position", F.col("n") + F.col("n_before")))
-    hashed = _running(placed, "bit_xor", {half: F.xxhash64(F.lit(half), "position", "role", "digest") for half in _HALVES})
-    return work.table(hashed.select(*_SEGMENT, "position", *(F.expr(f"{half} ^ {half}_before AS {half}") for half in _HALVES)))
+    offsets = work.table(segments.select(*_SEGMENT, F.zeroifnull(F.sum(F.size("turns")).over(earlier)).alias("offset")))
+    own = F.element_at(_prefix_hashes(F.col("turns"), F.col("offset"), F.struct(F.lit(0), F.lit(0))), -1)
+    totals = segments.join(hint_if_small(offsets), _SEGMENT).select(*_SEGMENT, "offset", own.alias("own"))
+    final = F.when(F.lead("segment").over(in_order).isNull(), rolled(in_order))
+    return work.table(totals.select(*_SEGMENT, "offset", rolled(earlier).alias("before"), final.alias("final")))
 
 
-def _maximal(prefixes: DataFrame) -> DataFrame:
+def _maximal(segments: DataFrame, links: DataFrame) -> DataFrame:
     """The smallest ``conv_id`` of each distinct conversation that no longer one starts with, and its copies."""
-    key = ["position", *_HALVES]
-    ends = prefixes.groupBy("conv_id").agg(*(F.max_by(name, "position").alias(name) for name in key))
-    distinct = ends.groupBy(*key).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    passed = prefixes.join(ends, ["conv_id", "position"], "left_anti").select(*key).distinct()
-    return distinct.join(passed, key, "left_anti").select("conv_id", "n_copies")
+    ends = links.where("final IS NOT NULL").groupBy("final.high", "final.low")
+    distinct = ends.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    hashes = _prefix_hashes(F.col("turns"), F.col("offset"), F.col("before"))
+    on_the_way = F.slice(hashes, 1, F.size("turns") - F.isnotnull("final").cast("int"))
+    passed = segments.join(hint_if_small(links), _SEGMENT).select(F.inline(on_the_way)).distinct()
+    return distinct.join(passed, _HALVES, "left_anti").select("conv_id", "n_copies")
 
 
 def _rendered(turns: Column, template: ChatTemplate) -> list[Column]:
@@ -94,7 +102,9 @@ def _rendered(turns: Column, template: ChatTemplate) -> list[Column]:
     ]
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024
+) -> DataFrame:
     """``(conv_id, part, n_turns, n_copies, text, trained_spans)`` for the conversations that no other one contains.
 
     ``turns`` has ``(conv_id, turn, role, text)``. A conversation goes if its roles and texts are the beginning of a
@@ -108,9 +118,12 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     """
     turns = _clean(turns, template, part_turns)
     with Workspace(turns.sparkSession) as work:
-        prefixes = _prefix_hashes(turns, work)
-        parts = prefixes.groupBy(*_SEGMENT).agg(F.floor((F.min("position") - 1) / part_turns).alias("part"))
-        kept = work.result(parts.join(_maximal(prefixes), "conv_id"))
-    ordered = F.sort_array(F.collect_set(F.struct("turn", "role", F.hex("digest"), "text")))
-    grouped = turns.join(hint_if_small(kept), _SEGMENT).groupBy("conv_id", "part", "n_copies").agg(ordered.alias("turns"))
-    return grouped.select("conv_id", "part", F.size("turns").alias("n_turns"), "n_copies", *_rendered(F.col("turns"), template))
+        digests = F.sort_array(F.collect_set(F.struct("turn", "role", "digest"))).alias("turns")
+        segments = work.table(turns.groupBy(*_SEGMENT).agg(digests))
+        links = _link_segments(segments, work)
+        parts = links.select(*_SEGMENT, F.floor(F.col("offset") / part_turns).alias("part"))
+        kept = work.result(_maximal(segments, links).join(hint_if_small(parts), "conv_id"))
+    ordered = F.sort_array(F.collect_set(F.struct("turn", "role", "digest", "text"))).alias("turns")
+    grouped = turns.join(hint_if_small(kept), _SEGMENT).groupBy("conv_id", "part", "n_copies").agg(ordered)
+    rendered = _rendered(F.col("turns"), template)
+    return grouped.select("conv_id", "part", F.size("turns").alias("n_turns"), "n_copies", *rendered)

@@ -20,7 +20,7 @@ def test_only_maximal_conversations_stay(part_turns):
     choices = [("user", "a"), ("user", "b"), ("assistant", "a")]
     logs = [tuple(rng.choices(choices, k=rng.randint(1, 5))) for _ in range(150)] + [tuple(rng.choices(choices, k=200))]
     logs += [logs[-1][:199], logs[-1]]
-    records = [(conv, (1 + conv % 2) * n + conv % 7, *turn) for conv, log in enumerate(logs) for n, turn in enumerate(log)]
+    records = [(c, (1 + c % 2) * n + c % 7, *turn) for c, log in enumerate(logs) for n, turn in enumerate(log)]
     expected = {
         (conv, logs.count(log)): "".join(f"[{role}:{text}]" for role, text in log)
         for conv, log in enumerate(logs)
