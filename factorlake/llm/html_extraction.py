@@ -22,7 +22,8 @@ from factorlake.llm.texts import to_strings
 Feature = tuple[str, str]
 
 # The share of content that a feature is believed to have before any page is seen, and how many tokens that is worth.
-_PRIOR_SHARES = {"prose": 0.9, "long": 0.85, "item": 0.5, "loose": 0.2, "link": 0.1, "<a>": 0.4, "<other>": 0.01}
+_PRIOR_SHARES = {"prose": 0.9, "long": 0.85, "item": 0.5, "loose": 0.2, "link": 0.1}
+_PRIOR_SHARES |= {"<a>": 0.4, "<furniture>": 0.3, "<other>": 0.01}
 _PRIOR_TOKENS = 200
 # Keeps every weight finite, and away from zero.
 _MARGIN = 1e-4
@@ -31,7 +32,7 @@ _MARGIN = 1e-4
 def _feature(token: Token) -> Feature:
     if token.text is not None:
         return token.zone, token.kind
-    return token.zone, f"<{token.kind}>" if token.kind in FLOWING_TAGS else "<other>"
+    return token.zone, f"<{token.kind}>" if token.kind in FLOWING_TAGS or token.kind == "furniture" else "<other>"
 
 
 def _prior_share(feature: Feature) -> float:

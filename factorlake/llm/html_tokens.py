@@ -25,6 +25,7 @@ _PROSE = _HEADINGS | frozenset("p pre blockquote figcaption".split())
 _ITEMS = frozenset("li dt dd td th caption".split())
 _PAGE_PARTS = frozenset("nav aside header footer".split())
 _FURNITURE = _PAGE_PARTS | frozenset("form menu dialog template button select svg canvas object audio video".split())
+_WITHIN_PARAGRAPHS = _INLINE | _VOID | frozenset("button select svg".split())
 FLOWING_TAGS = _INLINE | _PROSE | _ITEMS | frozenset("ul ol dl table thead tbody tr figure hr".split())
 
 # Words in a class, id or role that announce furniture.
@@ -42,6 +43,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to parse very long numbers. Eight digits are beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for name in _RAW_TEXT}
 
@@ -125,13 +128,13 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int, st
 
     for event, name, content in _scan(page):
         if event == "text":
-            text = html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", content) if "&#" in content else content)
+            text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", content))
             events.append((current, "", len(text.split()), text))
         elif event == "close":
             events.append((close(name) if open_names[name] else current, name, 0, None))
         else:
-            if open_names["p"] and name not in _INLINE and name not in _VOID and not current.furniture:
-                close("p") if name not in ("button", "select", "svg") else None
+            if open_names["p"] and name not in _WITHIN_PARAGRAPHS and (current.name == "p" or not current.furniture):
+                close("p")
             if name == current.name and name in _ITEMS:
                 close(name)
             if name not in _VOID and not content.endswith(("\"/", "'/", " /")) and content != "/":
@@ -165,17 +168,28 @@ def _settle_furniture(elements: Sequence[_Element]) -> None:
         element.furniture |= element.parent.furniture
 
 
+def _likely_article(candidates: Sequence[_Element], main: _Element) -> _Element:
+    """The smallest part of ``main`` that has the title and much text or, without a title, most of the paragraphs."""
+    parts = [element for element in candidates if element.in_article or main.parent is None]
+    if main.holds_title:
+        titled = (element for element in reversed(parts) if element.holds_title and element.name != "h1")
+        return next((part for part in titled if part.words >= max(main.words / 3, _LONG_RUN)), main)
+    prose_words = Counter()
+    for element in parts:
+        prose_words[element.parent] += element.words * (element.name in _PROSE)
+    return next((part for part, words in prose_words.items() if 3 * words > 2 * main.words), main)
+
+
 def _settle_zones(elements: Sequence[_Element]) -> None:
-    """Look for the article in a declared element, else around the title, else in the main part, else everywhere."""
+    """A declared article is inside. Without one, the likely article is open, and the scores alone find its ends."""
     candidates = [element for element in elements if not element.furniture]
     main = next((element for element in reversed(candidates) if element.holds_main), elements[0])
     articles = [element for element in candidates if element.name == "article"]
-    titled = [e for e in candidates if e.holds_title and e.name != "h1" and 3 * e.words > main.words and e.words >= _LONG_RUN]
     article = max(articles, key=lambda element: (element.holds_title, element.words), default=None)
     if article and (article.holds_title or 3 * article.words >= main.words):
         article.zone = "inside"
     else:
-        (titled[-1] if titled and main is elements[0] else main).zone = "open"
+        _likely_article(candidates, main).zone = "open"
     for element in elements[1:]:
         if element.zone == "outside":
             element.zone = element.parent.zone

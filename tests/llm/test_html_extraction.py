@@ -23,7 +23,7 @@ LAYOUTS = {
     "declared": f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{ARTICLE}</article><footer>{NOISE}</footer>",
     "long_comments": f"<article>{ARTICLE}<section id=comments><article><p>{NOISE}</p></article></section></article>",
     "unnamed_comments": f"<main><article>{ARTICLE}</article><article><p>{NOISE}</p></article></main>",
-    "named_divs": f"<div class='cookie-bar'><p>{NOISE}</div><div class=post>{ARTICLE}</div><div id=sideBar>{NOISE}</div>",
+    "named_divs": f"<div class='cookie-bar'><p>{NOISE}</div><div class=post>{ARTICLE}</div><div id=sideBar>{NOISE}",
     "unnamed_divs": f"<div>{MENU}</div><div>{ARTICLE}</div><div><p>{prose(4, 25)}</p></div><div>Imprint</div>",
     "flat": f"<body>{MENU}<div>Buy now</div>{ARTICLE}<div><a href=/a>About</a> us</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td><p>{prose(5, 9)}</table>",
