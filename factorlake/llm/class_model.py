@@ -30,7 +30,9 @@ _BLOCKS = (
     "doc_ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, "
     "words array<binary>, counts array<long>"
 )
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 @dataclass(frozen=True)
@@ -108,7 +110,8 @@ def _tokenize(docs: pa.RecordBatch) -> Columns:
     dictionary = pa.concat_arrays([words.vocabulary, pa.array([_END], words.vocabulary.type)])
     tokens, sizes = np.insert(words.ids, words.offsets[1:], len(words.vocabulary)), words.counts + 1
     counts = np.bincount(tokens[~np.repeat(*numbers(docs, "held_out"), sizes)], minlength=len(dictionary))
-    block = {"doc_ids": docs["doc_id"], "held_out": docs["held_out"], "sizes": sizes, "words": dictionary, "counts": counts}
+    block = {"doc_ids": docs["doc_id"], "held_out": docs["held_out"], "sizes": sizes}
+    block |= {"words": dictionary, "counts": counts}
     return {name: lists(values, [0, len(values)]) for name, values in block.items()} | {"tokens": [tokens.tobytes()]}
 
 
@@ -130,10 +133,13 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
 
 
 def _unit_bigrams(batches: Iterator[pa.RecordBatch], units: _Units) -> Iterator[Columns]:
-    return (sharded_bigrams(units.of(block.words)[block.tokens[block.trains]], len(units)) for block in _blocks(batches))
+    for block in _blocks(batches):
+        yield sharded_bigrams(units.of(block.words)[block.tokens[block.trains]], len(units))
 
 
-def _class_ngrams(batches: Iterator[pa.RecordBatch], units: _Units, classes: np.ndarray, shape: ModelShape) -> Iterator[Columns]:
+def _class_ngrams(
+    batches: Iterator[pa.RecordBatch], units: _Units, classes: np.ndarray, shape: ModelShape
+) -> Iterator[Columns]:
     counts = np.zeros(shape.classes**shape.order, np.int64)
     for block in _blocks(batches):
         ngrams = block.ngrams(classes[units.of(block.words)][block.tokens], shape.order, shape.classes)
@@ -175,7 +181,8 @@ def tokenize_corpus(docs: DataFrame, held_out: Column | bool = False) -> DataFra
     Tokens are the words, split at ASCII white space and with A to Z in lower case, and then one end. A null text is
     empty, a null ``held_out`` is false, and a repeated row counts each time. Other columns are not read.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out"))
+    excluded = F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", excluded)
     blocks = per_slice(rows, _tokenize, _BLOCKS, "text", _BLOCK_BYTES)
     return Workspace(docs.sparkSession).result(blocks.withColumn("block", F.monotonically_increasing_id()))
 
@@ -187,13 +194,15 @@ def fit_class_model(corpus: DataFrame, shape: ModelShape = ModelShape()) -> Clas
     with Workspace(corpus.sparkSession) as work:
         vocabulary = work.result(entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n")))
         n_tokens, n_words = vocabulary.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-        frequent = vocabulary.where((F.col("n") >= max(shape.min_count, shape.min_share * n_tokens)) & (F.length("word") > 0))
+        least = max(shape.min_count, shape.min_share * n_tokens)
+        frequent = vocabulary.where((F.col("n") >= least) & (F.length("word") > 0))
         frequent = frequent.toArrow().sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
         units = _Units(pa.array([_END, *frequent], pa.binary()), shape.ending_units)
         bigrams = per_partition(blocks, partial(_unit_bigrams, units=units), BIGRAMS)
         classes = exchange_classes(bigrams, len(units), shape.classes, shape.sweeps, work)
 
-    counted = per_partition(blocks, partial(_class_ngrams, units=units, classes=classes, shape=shape), "ngram long, n long")
+    count_ngrams = partial(_class_ngrams, units=units, classes=classes, shape=shape)
+    counted = per_partition(blocks, count_ngrams, "ngram long, n long")
     counted = counted.groupBy("ngram").agg(F.sum("n").alias("n")).toArrow()
     ngrams = np.zeros((shape.classes,) * shape.order)
     ngrams.put(counted["ngram"].to_numpy(), counted["n"].to_numpy())
@@ -202,7 +211,8 @@ def fit_class_model(corpus: DataFrame, shape: ModelShape = ModelShape()) -> Clas
     emission_totals = np.full(shape.classes, 0.5)
     for number, tokens, words in vocabulary.groupBy(word_class).agg(F.sum("n"), F.count("*")).collect():
         emission_totals[number] += tokens + words * (number != classes[BOUNDARY])
-    return ClassModel(Probabilities(units, classes, witten_bell(ngrams), emission_totals, n_tokens, n_words), vocabulary)
+    probabilities = Probabilities(units, classes, witten_bell(ngrams), emission_totals, n_tokens, n_words)
+    return ClassModel(probabilities, vocabulary)
 
 
 def score_corpus(corpus: DataFrame, model: ClassModel) -> DataFrame:

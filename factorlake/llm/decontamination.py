@@ -95,7 +95,8 @@ def _windows_of(table: DataFrame, id_column: str, widths: Sequence[int], sieve:
 def _conflicts(slots: Column) -> Column:
     """How many distinct slot pairs are too many for each item value to have one partner, and each name its own."""
     names = F.filter(slots, lambda slot: slot["type"] == NAME)
-    return F.size(slots) - F.size(F.array_distinct(slots["asked"])) + F.size(names) - F.size(F.array_distinct(names["given"]))
+    split_values = F.size(slots) - F.size(F.array_distinct(slots["asked"]))
+    return split_values + F.size(names) - F.size(F.array_distinct(names["given"]))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -109,7 +110,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
         items = work.table(_windows_of(benchmark, "item_id", widths).distinct())
         widths = [width for (width,) in items.select(F.size("values")).distinct().collect()] or [overlap.window]
         seen = _windows_of(docs, "doc_id", widths, _Sieve.of(items))
-        seen = seen.select(F.col("id").alias("doc_id"), F.col("place").alias("at"), "key", F.col("values").alias("given"))
+        seen = seen.selectExpr("id AS doc_id", "place AS at", "key", "values AS given")
         items = items.withColumnsRenamed({"id": "item_id", "values": "asked", "types": "type"})
 
         slots = F.filter(F.arrays_zip("type", "asked", "given"), lambda slot: slot["type"] != WORD)
@@ -139,7 +140,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     columns are not read, and an empty benchmark flags nothing.
     """
     best = F.min(F.struct(-F.col("matched_tokens"), "item_id", "matched_tokens", "reparameterised"))
-    found = benchmark_matches(docs, benchmark, overlap).groupBy("doc_id").agg(F.count("*").alias("n"), best.alias("best"))
+    matches = benchmark_matches(docs, benchmark, overlap)
+    found = matches.groupBy("doc_id").agg(F.count("*").alias("n"), best.alias("best"))
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id",
         F.col("n").isNotNull().alias("contaminated"),

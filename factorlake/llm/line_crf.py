@@ -53,7 +53,8 @@ def fit_line_model(features: np.ndarray, labels: np.ndarray, prior: LineModel, s
     model, parameters, squares = prior, centre, 1.0
     for _ in range(steps):
         content, expected = model.expectations(features)
-        gradient = np.append(np.tensordot(labels - content, features), observed - expected.ravel()) + centre - parameters
+        surplus = np.append(np.tensordot(labels - content, features), observed - expected.ravel())
+        gradient = surplus + centre - parameters
         squares = squares + gradient**2
         parameters = parameters + 0.5 * gradient / np.sqrt(squares)
         model = LineModel(parameters[:-4], parameters[-4:].reshape(2, 2))

@@ -41,7 +41,8 @@ def _findings(column: pa.Array, model: SpanModel) -> dict[int, tuple[str, list[F
     """The text and the findings of each row that has a trigger, without which no pattern matches either."""
     triggered = pc.match_substring_regex(column.cast(pa.large_binary()), TRIGGER).fill_null(False)
     rows, texts = np.flatnonzero(triggered.to_numpy(zero_copy_only=False)), to_strings(column.filter(triggered))
-    return {row: (text, _combine(pattern_spans(text), spans)) for row, text, spans in zip(rows, texts, model.find(texts))}
+    modelled = zip(rows, texts, model.find(texts))
+    return {row: (text, _combine(pattern_spans(text), spans)) for row, text, spans in modelled}
 
 
 def _find(column: pa.Array, model: SpanModel) -> Columns:

@@ -40,7 +40,9 @@ _CUES = {
 }
 # After these, values in the forms of the given kinds are harmless.
 _HARMLESS = {"order": "card", "invoice": "card", "tracking number": "card", "commit": "secret", "checksum": "secret"}
-_COMMON_WORDS = "the of and to a in is that for it with as was on are by this from de la el que les des der die und".split()
+_COMMON_WORDS = (
+    "the of and to a in is that for it with as was on are by this from de la el que les des der die und"
+).split()
 
 
 def _word(rng: random.Random) -> str:
@@ -83,7 +85,9 @@ def _example(rng: random.Random) -> tuple[str, list[Span]]:
         spans += [Span(kind, len(text), len(text) + len(value))] if kind else []
         closing = '"' if cue.endswith('"') else rng.choice(["", "", "", "", ",", ".", ")", "!!", "###", "\n"])
         after = _filler(rng)
-        text += f"{value}{closing} {after.lower() or 'and' if kind == 'name' and not closing else after} "
+        if kind == "name" and not closing:
+            after = after.lower() or "and"
+        text += f"{value}{closing} {after} "
     return text, spans
 
 

@@ -37,7 +37,8 @@ def best_segmentation(
             (adjacent if end == place else ended).append(path)
         outside = max([outside, *((total + steps[kind][0], last) for total, kind, last in ended)])
 
-    for index, start, size, kind, gain in zip(*(a.tolist() for a in (order, *(c[order] for c in (first, length, label, score))))):
+    columns = (values[order].tolist() for values in (first, length, label, score))
+    for index, start, size, kind, gain in zip(order.tolist(), *columns):
         if start != at:
             advance(at := start)
         ways = [(total + steps[before][kind], last) for total, before, last in adjacent]
@@ -82,7 +83,7 @@ def expectations(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarra
 
 @dataclass(frozen=True)
 class SpanModel:
-    """``weights[i, k]`` belongs to the sorted feature hash ``features[i]`` and to ``kinds[k]``, whose label is k + 1."""
+    """``weights[i, k]`` belongs to the sorted feature hash ``features[i]`` and to ``kinds[k]``, or label k + 1."""
 
     kinds: tuple[str, ...]
     features: np.ndarray
@@ -148,8 +149,9 @@ def fit_span_model(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int =
     batches = [_Batch(examples[i : i + batch_size], kinds) for i in range(0, len(examples), batch_size)]
     features, seen = np.unique(np.concatenate([np.unique(batch.hashes) for batch in batches]), return_counts=True)
     features = features[seen >= min(2, len(batches))]
-    model = SpanModel(kinds, features, np.zeros((len(features), len(kinds)), np.float32), np.zeros((len(kinds) + 1,) * 2))
-    weight_squares, step_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
+    weights, transitions = np.zeros((len(features), len(kinds)), np.float32), np.zeros((len(kinds) + 1,) * 2)
+    model = SpanModel(kinds, features, weights, transitions)
+    weight_squares, step_squares = np.ones_like(weights), np.ones_like(transitions)
     for batch in batches * epochs:
         scores = np.full(batch.shape, _IMPOSSIBLE)
         scores[:, :, 0, 0] = 0
@@ -162,7 +164,7 @@ def fit_span_model(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int =
         gradient = np.column_stack([np.bincount(index[segment, slot], e[segment], len(features)) for e in error.T])
         step_gradient = batch.steps - steps
         step_gradient[0, 0] = 0
-        for values, squares, slope in ((model.weights, weight_squares, gradient), (model.transitions, step_squares, step_gradient)):
+        for values, squares, slope in ((weights, weight_squares, gradient), (transitions, step_squares, step_gradient)):
             squares += slope**2
             values += slope / np.sqrt(squares)
     return model

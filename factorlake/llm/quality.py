@@ -70,7 +70,7 @@ def _in_repeats(words: Words) -> np.ndarray:
 
 
 class _Lines:
-    """The lines that have a word, of a slice of texts. Text ``i`` has the lines ``offsets[i]`` to ``offsets[i + 1]``."""
+    """The lines with a word in a slice of texts. Text ``i`` has the lines ``offsets[i]`` to ``offsets[i + 1]``."""
 
     def __init__(self, column: pa.Array) -> None:
         texts = Texts.of(column)
@@ -149,7 +149,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_documents: int = 4
     model also sees labels change. Null labels are skipped, and of contradictory ones the lower counts. With too few
     labelled lines the result is ``DEFAULT_MODEL``.
     """
-    known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    usable = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL")
+    known = usable.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = known.withColumn("key", F.xxhash64("doc_id")).orderBy("key").limit(max_documents)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     excerpts = per_slice(sample, _excerpts, "key long, quality long, lines long, features array<double>", "text")

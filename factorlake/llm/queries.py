@@ -75,7 +75,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document stays and why, by a line model fitted to the labelled ones."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    judged = quality.judge_quality(spread(docs.select("doc_id", "text"), "doc_id"), quality.fit_quality_model(docs, labels))
+    model = quality.fit_quality_model(docs, labels)
+    judged = quality.judge_quality(spread(docs.select("doc_id", "text"), "doc_id"), model)
     return judged.drop("text", "line_is_content")
 
 

@@ -37,7 +37,8 @@ def sharded_bigrams(units: np.ndarray, n_units: int) -> Columns:
     order = np.argsort(shards.astype(np.uint16), kind="stable")
     present, starts = np.unique(shards[order], return_index=True)
     offsets = np.append(starts, len(cells))
-    return {"shard": present, "cells": lists(cells[order], offsets), "counts": lists(np.tile(counts, 2)[order], offsets)}
+    cells, counts = cells[order], np.tile(counts, 2)[order]
+    return {"shard": present, "cells": lists(cells, offsets), "counts": lists(counts, offsets)}
 
 
 def _shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -93,7 +94,9 @@ def _count_classes(batches: Iterator[pa.RecordBatch], classes: np.ndarray, n_cla
     yield {"n": bigrams.ravel()}
 
 
-def _exchange(batches: Iterator[pa.RecordBatch], classes: np.ndarray, shared: np.ndarray, half: int) -> Iterator[Columns]:
+def _exchange(
+    batches: Iterator[pa.RecordBatch], classes: np.ndarray, shared: np.ndarray, half: int
+) -> Iterator[Columns]:
     def add(target: int, sign: int) -> None:
         bigrams[target] += sign * after
         bigrams[:, target] += sign * before

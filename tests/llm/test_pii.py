@@ -57,7 +57,7 @@ def test_the_dynamic_programs_equal_enumeration(seed):
     scores[:, :, 0], steps[0, 0] = [0, -1e9, -1e9], 0
     paths = list(labellings(0, 5))
     labels = [[0, *(label for *_, label in path), 0] for path in paths]
-    totals = np.array([sum(scores[cell] for cell in p) + steps[own[:-1], own[1:]].sum() for p, own in zip(paths, labels)])
+    totals = np.array([scores[*zip(*path)].sum() + steps[own[:-1], own[1:]].sum() for path, own in zip(paths, labels)])
 
     cells = sorted({cell for path in paths for cell in path if cell[2]})
     first, extra, label = np.array(cells).T
@@ -84,7 +84,7 @@ def test_accuracy_on_held_out_examples():
 REDACTIONS = {
     "😀 Mail jo.doe@example.com, or +1 (202) 555-0143 now.": "😀 Mail [EMAIL], or [PHONE] now.",
     "Call (202) 555-0143 or jo [at] example [dot] com today": "Call [PHONE] or [EMAIL] today",
-    "Dear Maria Lopez, your SSN 078-05-1120 came from 192.0.2.17.": "Dear [NAME], your SSN [NATIONAL_ID] came from [IP].",
+    "Dear Maria Lopez, SSN 078-05-1120 came from 192.0.2.17.": "Dear [NAME], SSN [NATIONAL_ID] came from [IP].",
     "paid with 4242 4242 4242 4242 and 1234567812345678 too": "paid with [CARD] and [CARD] too",
     f'token = "{"0a1b2c3d4e" * 4}" leaked': 'token = "[SECRET]" leaked',
     "see 10.0.0.1@example.com here": "see [EMAIL] here",

@@ -62,7 +62,8 @@ def test_odd_rows_and_the_limits_themselves():
     docs = with_clashing(table(DOCS, [*enumerate(texts), (11, texts[11]), (None, at_limit)]), "kept", "key", "quality")
     labels = table("doc_id long, quality int", [(0, 1), (4, None), (None, 0), (11, 0), (11, 1), (99, 1)])
     assert quality.fit_quality_model(docs, labels) is quality.DEFAULT_MODEL
-    assert all(counts == list(by_brute_force(text)) for text, *counts in rows(quality.judge_quality(docs), "text", *COUNTS))
+    for text, *counts in rows(quality.judge_quality(docs), "text", *COUNTS):
+        assert tuple(counts) == by_brute_force(text)
     assert rows(quality.keep_quality(docs), "doc_id", "kept") == [(n, "mine") for n in (None, 10, 11, 11, 12)]
     assert rows(quality.keep_quality(docs.limit(0), quality.fit_quality_model(docs.limit(0), labels))) == []
 
