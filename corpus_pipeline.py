@@ -45,7 +45,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     tokenizer = bpe.load_tokenizer()
     spelled = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return spelled.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": intact}).drop("text", "decoded")
+    counted = spelled.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": intact})
+    return counted.drop("text", "decoded")
 
 
 STAGES = [
