@@ -1,39 +1,46 @@
-"""Connected components by alternating star contractions (Kiveris et al., SoCC 2014)."""
+"""Connected components by contraction: every node hooks onto its least neighbour, and the trees shrink to points."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorlake.session import for_skewed_join
+from factorlake.session import hint_if_small
 from factorlake.workspace import Workspace
 
 
-def _parents(edges: DataFrame) -> DataFrame:
-    return for_skewed_join(edges.groupBy("node").agg(F.min("root").alias("parent")))
+def _downward(links: DataFrame) -> DataFrame:
+    ends = links.columns
+    return links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
+
 
+def _follow(rows: DataFrame, end: str, pointers: DataFrame) -> DataFrame:
+    """Replace one end of each row by what it points at, if anything."""
+    followed = rows.join(pointers.toDF(end, "target"), end, "left")
+    return followed.withColumn(end, F.coalesce("target", end)).select("node", "root")
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that points at a root has no other edge."""
-    ends = edges.select("node", F.lit(1).alias("points")).union(edges.select("root", F.lit(0)))
-    degrees = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
-    return degrees.where("points = 1 AND degree > 1").count() == 0
+
+def _flatten(forest: DataFrame, work: Workspace) -> DataFrame:
+    """Jump pointers, halving every path each time, until each node points at the root of its tree."""
+    while True:
+        forest = work.table(forest)
+        pointers = hint_if_small(forest)
+        if forest.join(pointers.toDF("root", "target"), "root").count() == 0:
+            return pointers
+        forest = _follow(forest, "root", pointers)
 
 
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """``(node, root)`` for every node that can reach a smaller one; ``root`` is the smallest that it can reach.
 
-    ``links`` has two columns of ids. The number of rounds grows with the logarithm of the longest chain. A node's
+    ``links`` has two columns of ids. Any two contractions at least halve the nodes that still have links. A node's
     neighbours are only ever aggregated or joined, so a node may have any number of them.
     """
-    ends = links.columns
-    downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = work.table(downward.where("node != root").distinct())
-    while not _is_star_forest(edges):
-        above = edges.join(_parents(edges).withColumnRenamed("node", "root"), "root", "left")
-        jumped = work.table(above.select("node", F.coalesce("parent", "root").alias("root")))
-        child = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("root"))
-        gathered = jumped.join(_parents(jumped), "node").select(child.alias("node"), F.col("parent").alias("root"))
-        previous, edges = edges, work.table(gathered.distinct())
-        work.release(previous, jumped)
-    return edges
+    edges = work.table(_downward(links))
+    labels = edges.limit(0)
+    while not edges.isEmpty():
+        stars = _flatten(edges.groupBy("node").agg(F.min("root").alias("root")), work)
+        labels = _follow(labels, "root", stars).union(stars)
+        previous, edges = edges, work.table(_downward(_follow(_follow(edges, "node", stars), "root", stars)))
+        work.release(previous)
+    return work.table(labels)

@@ -1,12 +1,13 @@
 """Near-duplicate groups by similarity sketches, banding and exact verification.
 
-1. Each document is sketched once, and identical texts shrink to one before anything is joined.
-2. Documents that agree in a band of their sketches share a bucket. Buckets around the same document are united into
-   a neighbourhood, so that a pair is verified about once however many bands it shares.
+1. Each document is sketched once. Documents that agree in a band of their sketches share a bucket.
+2. Identical texts shrink to one. Buckets around the same document are united into a neighbourhood, so that a pair
+   is verified about once however many bands it shares.
 3. A neighbourhood is dealt into blocks of bounded size. A task compares the full shingle sets of a block and
    returns one link per document, never the pairs.
-4. If a neighbourhood of several blocks is not yet one group, its strays meet each other and all the rest, block by
-   block. So every candidate pair is either compared or already connected, without a cap on any bucket.
+4. If there are several blocks, the most typical member visits them all. Members that do not reach it are strays, and
+   meet each other and all the rest, block by block. So every candidate pair is either compared or already connected,
+   without a cap on any bucket.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ from factorlake.llm import shingle_sets
 from factorlake.llm.arrays import changes
 from factorlake.llm.components import connected_components
 from factorlake.llm.kernels import Columns, lists, numbers, per_row, per_sorted_groups
-from factorlake.session import for_skewed_join, hint_if_small
+from factorlake.session import hint_if_small
 from factorlake.workspace import Workspace
 
+_MEMBER = ["hood", "doc_id", "digest", "weight"]
+# One block of a neighbourhood, or two.
 _TILE = ["hood", "left", "right"]
 
 
@@ -68,76 +71,80 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> Columns:
 
 
 def _verify(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
-    (ids,) = numbers(tiles, "doc_id")
+    ids, central = numbers(tiles, "doc_id", "central")
     threshold = Fraction(similarity.threshold).limit_denominator(10**6)
-    roots = ids.copy()
+    roots = np.arange(len(ids))
     for first, end in pairwise([*np.flatnonzero(changes(*numbers(tiles, *_TILE))), len(ids)]):
         shingles, owners, _ = shingle_sets.shingle_sets(tiles["text"][first:end], similarity.shingle_words)
-        roots[first:end] = ids[first + shingle_sets.similar_roots(shingles, owners, end - first, threshold)]
-    return {"node": ids[roots != ids], "root": roots[roots != ids]}
-
-
-def _links_in(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    verify = partial(_verify, similarity=similarity)
-    return per_sorted_groups(tiles.select(*_TILE, "doc_id", "text"), verify, "node long, root long", _TILE, ["doc_id"])
+        roots[first:end] = first + shingle_sets.similar_roots(shingles, owners, end - first, threshold)
+    return {name: tiles[name] for name in _MEMBER} | {"root": ids[roots], "stray": ~np.isin(roots, roots[central])}
+
+
+def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member of each tile with the ``root`` that it reaches there, and whether it misses the ``central`` one."""
+    fields = "hood long, doc_id long, digest binary, weight double, root long, stray boolean"
+    rows = tiles.select(*_MEMBER, "left", "right", "central", "text")
+    return per_sorted_groups(rows, partial(_verify, similarity=similarity), fields, _TILE, ["doc_id"])
+
+
+def _candidates(sketched: DataFrame, work: Workspace) -> DataFrame:
+    """The first document of each text that shares a bucket, with the ``pivots`` of those that hold other texts too."""
+    entries = sketched.select("doc_id", "digest", "weight", F.explode("buckets").alias("bucket"))
+    mixed = F.min(F.xxhash64("digest")) < F.max(F.xxhash64("digest"))
+    buckets = entries.groupBy("bucket").agg(F.when(mixed, F.min("doc_id")).alias("pivot"), F.count("*").alias("n"))
+    in_shared = entries.join(hint_if_small(work.table(buckets.where("n > 1"))), "bucket")
+    return work.table(
+        in_shared.groupBy("digest", "weight").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.collect_set("pivot").alias("pivots"),
+            (F.avg("n") * F.size(F.collect_set("bucket"))).alias("typicality"),
+        )
+    )
 
 
-def _neighbourhoods(originals: DataFrame, work: Workspace) -> DataFrame:
-    """``(hood, doc_id, digest, weight)``, such that every bucket of two or more lies whole in a neighbourhood."""
-    entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    shared = hint_if_small(work.table(shared.drop("n")))
-    around = work.table(entries.join(shared, "bucket").select("pivot", "doc_id").distinct())
-    leaders = around.groupBy("doc_id").agg(F.min("pivot").alias("hood")).withColumnRenamed("doc_id", "pivot")
-    members = around.join(for_skewed_join(leaders), "pivot").select("hood", "doc_id").distinct()
-    return work.table(members.join(originals.select("doc_id", "digest", "weight"), "doc_id"))
+def _neighbourhoods(candidates: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+    """The members of each ``hood`` with their texts, such that every bucket lies whole in a neighbourhood."""
+    leaders = candidates.select(F.col("doc_id").alias("pivot"), F.array_min("pivots").alias("hood")).dropna()
+    around = candidates.withColumn("pivot", F.explode("pivots")).drop("pivots")
+    members = texts.join(hint_if_small(around), ["doc_id", "digest"]).join(hint_if_small(leaders), "pivot")
+    return work.table(members.drop("pivot").dropDuplicates(["hood", "digest"]))
 
 
 def _block(n_blocks: str) -> Column:
     return F.pmod(F.xxhash64("digest"), F.col(n_blocks))
 
 
-def _tiles_with_strays(members: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame | None:
-    """Pairs of blocks that cover all pairs of a neighbourhood but those inside its largest group, if any are left."""
-    known = members.drop("text").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    known = work.table(known.withColumn("root", F.coalesce("root", "doc_id")))
-    by_group = known.groupBy("hood", "root").agg(F.sum("weight").alias("weight"))
-    divided = by_group.groupBy("hood").agg(
-        F.max(F.struct("weight", "root"))["root"].alias("main"),
-        F.ceil(F.max("weight")).alias("main_blocks"),
-        F.ceil(F.sum("weight") - F.max("weight")).alias("stray_blocks"),
-    )
-    divided = work.table(divided.where("stray_blocks > 0"))
-    if divided.isEmpty():
-        return None
-
-    # Strays take the low block numbers. A block of strays meets every block, any other only those of strays.
-    stray, n_strays = F.col("root") != F.col("main"), F.col("stray_blocks")
-    placed = known.join(divided, "hood").select(
-        "hood",
-        "digest",
-        F.when(stray, _block("stray_blocks")).otherwise(n_strays + _block("main_blocks")).alias("block"),
-        F.when(stray, n_strays + F.col("main_blocks")).otherwise(n_strays).alias("partners"),
-    )
-    meetings = members.join(placed, ["hood", "digest"]).selectExpr("*", "explode(sequence(0, partners - 1)) AS other")
-    return meetings.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+def _own_blocks(members: DataFrame) -> DataFrame:
+    every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    blocks = F.explode(F.when(F.col("central"), every_block).otherwise(F.array(_block("n_blocks"))))
+    return members.withColumn("left", blocks).withColumn("right", F.col("left"))
+
 
+def _meetings(members: DataFrame, strays: DataFrame, work: Workspace) -> DataFrame:
+    """Pairs of blocks that cover every pair of a neighbourhood with a stray in it. Strays take the low numbers."""
+    sizes = work.table(strays.groupBy("hood").agg(F.ceil(F.sum("weight")).alias("stray_blocks")))
+    marks = hint_if_small(strays.select("hood", "digest", "stray"))
+    stray, n_low = F.col("stray"), F.col("stray_blocks")
+    block = F.when(stray, _block("stray_blocks")).otherwise(n_low + _block("n_blocks"))
+    partners = F.sequence(F.lit(0), F.when(stray, n_low + F.col("n_blocks")).otherwise(n_low) - 1)
+    placed = members.join(hint_if_small(sizes), "hood").join(marks, ["hood", "digest"], "left")
+    paired = placed.withColumn("other", F.explode(partners))
+    return paired.withColumns({"left": F.least(block, "other"), "right": F.greatest(block, "other")})
 
-def _similar_groups(texts: DataFrame, originals: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """``(node, root)`` links that connect the distinct texts as their verified pairs do."""
-    members = _neighbourhoods(originals, work)
-    sizes = members.groupBy("hood").agg(F.ceil(F.sum("weight")).alias("n_blocks"))
-    members = hint_if_small(work.table(members.join(for_skewed_join(sizes), "hood")))
-    members = work.table(texts.join(members, ["doc_id", "digest"]).dropDuplicates(["hood", "digest"]))
 
-    own_blocks = members.withColumns({"left": _block("n_blocks"), "right": _block("n_blocks")})
-    # The document that names a neighbourhood visits all its blocks, which mostly unites them at once.
-    visits = members.where("doc_id = hood").withColumn("left", F.expr("explode(sequence(0, n_blocks - 1))"))
-    visits = visits.where(F.col("left") != _block("n_blocks")).withColumn("right", F.col("left"))
-    groups = connected_components(_links_in(own_blocks.unionByName(visits), similarity), work)
+def _similarity_links(members: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """Links that connect the members of each neighbourhood as all their similar pairs do."""
+    centre = F.max(F.struct("typicality", "digest"))["digest"].alias("centre")
+    sizes = members.groupBy("hood").agg(F.ceil(F.sum("weight")).alias("n_blocks"), centre)
+    split = hint_if_small(work.table(sizes.where("n_blocks > 1")))
+    members = members.join(split, "hood", "left").fillna(1, "n_blocks")
+    members = members.withColumn("central", F.col("digest").eqNullSafe(F.col("centre")))
 
-    tiles = _tiles_with_strays(members.where("n_blocks > 1"), groups, work)
-    return groups if tiles is None else groups.union(_links_in(tiles, similarity))
+    verified = work.table(_verified(_own_blocks(members), similarity))
+    strays = verified.where("stray").join(split, "hood", "left_semi")
+    if not strays.isEmpty():
+        verified = verified.union(_verified(_meetings(members, strays, work), similarity))
+    return verified.select("doc_id", "root")
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -159,14 +166,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         sketched = texts.select("doc_id", "digest", weight.alias("weight"), sketch.alias("sketch"))
         sketched = work.table(sketched.select("doc_id", "digest", "weight", "sketch.*"))
         linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        originals = work.table(
-            linkable.groupBy("digest").agg(
-                F.min("doc_id").alias("doc_id"), F.first("weight").alias("weight"), F.first("buckets").alias("buckets")
-            )
-        )
-        copies = linkable.join(originals.select("digest", F.col("doc_id").alias("root")), "digest")
-        links = _similar_groups(texts, originals, similarity, work).union(copies.select("doc_id", "root"))
-        groups = connected_components(links, work).withColumnRenamed("node", "doc_id")
+        candidates = _candidates(linkable, work)
+        copies = linkable.join(hint_if_small(candidates.selectExpr("digest", "doc_id AS root")), "digest")
+        links = _similarity_links(_neighbourhoods(candidates, texts, work), similarity, work)
+        groups = connected_components(links.union(copies.select("doc_id", "root")), work)
+        groups = hint_if_small(groups.toDF("doc_id", "root"))
         return work.result(
             sketched.join(groups, "doc_id", "left").select(
                 "doc_id",
