@@ -56,6 +56,9 @@ PREDICTION = "pred_excess_ret"
 
 TRADING_DAYS_PER_YEAR = 252
 
+# More would keep the weights swinging for longer than a run of some tens of epochs lasts.
+_MAX_BLOCK_MOMENTUM = 0.9
+
 
 @dataclass(frozen=True)
 class FeatureConfig:
@@ -110,8 +113,8 @@ class TrainingConfig:
         dropout: Probability that a hidden unit is silenced for a training row.
         test_size: Share of the rows that is held out.
         seed: Fixes the split, the first weights, the shuffles and the dropout masks.
-        epochs_per_sync: Epochs that the tasks train on their own before their weights are averaged.
-        max_shard_rows: The rows are spread over enough tasks that each holds about this many at most.
+        shards: Tasks that train side by side and are averaged after every epoch. It is part of the recipe: no
+            row count changes it, and another number gives another model. Set it to the cores that you have.
     """
 
     hidden: tuple[int, ...] = (64, 32)
@@ -123,16 +126,20 @@ class TrainingConfig:
     dropout: float = 0.0
     test_size: float = 0.2
     seed: int = 42
-    epochs_per_sync: int = 5
-    max_shard_rows: int = 500_000
+    shards: int = 8
 
     def __post_init__(self) -> None:
         if not 0 <= self.dropout < 1:
             raise ValueError(f"dropout must be at least 0 and below 1, not {self.dropout}")
         if not 0 <= self.test_size < 1:
             raise ValueError(f"test_size must be at least 0 and below 1, not {self.test_size}")
-        if min(self.epochs, self.batch_size, self.epochs_per_sync, self.max_shard_rows, *self.hidden) < 1:
-            raise ValueError("the numbers of epochs, rows and hidden units must be positive")
+        if min(self.epochs, self.batch_size, self.shards, *self.hidden) < 1:
+            raise ValueError("the numbers of epochs, rows, shards and hidden units must be positive")
+
+    @property
+    def block_momentum(self) -> float:
+        """The share of its averaged move that an epoch passes on to the next. A single shard needs none."""
+        return min(1 - 1 / self.shards, _MAX_BLOCK_MOMENTUM)
 
     def rate_in(self, epoch: int) -> float:
         """The learning rate that holds throughout ``epoch``, counted from 1."""

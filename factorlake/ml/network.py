@@ -82,20 +82,19 @@ def error_sums(outputs: np.ndarray, targets: np.ndarray, classify: bool) -> np.n
 class _Layer:
     """One layer's views of the weights and the gradient, and its buffers for a batch.
 
-    Signals are laid out lanes x units x rows. A last unit fixed at 1 folds the bias into the product.
+    Signals are laid out units x rows. A last unit fixed at 1 folds the bias into the product.
     """
 
     def __init__(self, weights: np.ndarray, gradient: np.ndarray, rows: int) -> None:
-        lanes, _, units = weights.shape
         self.weights, self.gradient = weights, gradient
-        self.signal = np.ones((lanes, units, rows), weights.dtype)
+        self.signal = np.ones((weights.shape[1], rows), weights.dtype)
         self.blame = np.empty_like(self.signal)
         self.zeros = np.zeros_like(self.signal)
-        self.inputs, self.input_blame = self.signal[:, :-1], self.blame[:, :-1]
+        self.inputs, self.input_blame = self.signal[:-1], self.blame[:-1]
 
 
 class Backprop:
-    """The gradients of several copies of the network, the *lanes*, each on a batch of its own."""
+    """The gradient of the network on one batch after another, in buffers that are reused."""
 
     def __init__(self, weights: np.ndarray, widths: Sequence[int], rows: int, classify: bool) -> None:
         self.gradient = np.zeros_like(weights)
@@ -107,28 +106,28 @@ class Backprop:
     def __call__(
         self, inputs: np.ndarray, targets: np.ndarray, shares: np.ndarray, masks: Sequence[np.ndarray] = ()
     ) -> np.ndarray:
-        """Fill ``gradient`` and return the outputs. All arguments are lanes x units x rows.
+        """Fill ``gradient`` and return the outputs. All arguments are units x rows.
 
         ``shares`` weigh the rows' losses, and ``masks`` multiply the hidden layers for dropout.
         """
         first, last = self._layers[0], self._layers[-1]
         first.inputs[...] = inputs
         for depth, (lower, upper) in self._links:
-            np.matmul(lower.weights, lower.signal, out=upper.inputs)
+            lower.weights.dot(lower.signal, upper.inputs)
             np.maximum(upper.signal, upper.zeros, out=upper.signal)
             if masks:
                 upper.inputs *= masks[depth]
-        outputs = last.weights @ last.signal
+        outputs = last.weights.dot(last.signal)
 
         blame = (sigmoid(outputs) - targets if self._classify else 2 * (outputs - targets)) * shares
         for depth, (_, upper) in reversed(self._links):
-            np.matmul(blame, upper.signal.mT, out=upper.gradient)
-            np.matmul(upper.weights.mT, blame, out=upper.blame)
+            blame.dot(upper.signal.T, upper.gradient)
+            upper.weights.T.dot(blame, upper.blame)
             upper.blame *= upper.signal > upper.zeros
             blame = upper.input_blame
             if masks:
                 blame *= masks[depth]
-        np.matmul(blame, first.signal.mT, out=first.gradient)
+        blame.dot(first.signal.T, first.gradient)
         return outputs
 
 
@@ -167,10 +166,10 @@ class Adam:
             self.energy[self.energy < _FLUSH_BELOW] = 0
 
 
-def _deal(rows: np.ndarray, lanes: int, batch_size: int) -> np.ndarray:
-    """Deal rows out to the lanes like cards, as steps x lanes x columns x batch. Zeros fill the last step."""
-    padded = np.pad(rows, ((0, -len(rows) % (lanes * batch_size)), (0, 0)))
-    return np.ascontiguousarray(padded.reshape(-1, batch_size, lanes, rows.shape[1]).transpose(0, 2, 3, 1))
+def _in_batches(rows: np.ndarray, batch_size: int) -> np.ndarray:
+    """The rows as steps x columns x batch. Zeros fill the last step."""
+    padded = np.pad(rows, ((0, -len(rows) % batch_size), (0, 0)))
+    return np.ascontiguousarray(padded.reshape(-1, batch_size, rows.shape[1]).mT)
 
 
 def _dropout_mask(shape: tuple[int, ...], dropout: float, rng: np.random.Generator) -> np.ndarray:
@@ -180,37 +179,32 @@ def _dropout_mask(shape: tuple[int, ...], dropout: float, rng: np.random.Generat
     return (draws >= round(dropout * 2**16)).astype(np.float32) * (1 / (1 - dropout))
 
 
-def train_epoch(
+def train_on(
     adam: Adam,
     widths: Sequence[int],
     examples: np.ndarray,
     *,
-    lanes: int,
     batch_size: int,
     rate: float,
     dropout: float,
     classify: bool,
     rng: np.random.Generator,
-) -> tuple[Adam, np.ndarray]:
-    """Step once through all ``examples``, whose last column is the target, in a fresh order.
+) -> np.ndarray:
+    """Step ``adam`` once through all ``examples``, whose last column is the target, in a fresh order.
 
-    On small batches NumPy spends its time on calls, not on arithmetic. So the rows are divided among
-    ``lanes`` copies of the network that step together and are averaged at the end. Gives the new state,
-    and the :func:`error_sums` of the rows at the moment each was used.
+    Gives the :func:`error_sums` of the rows at the moment each was used.
     """
     shuffled = examples[rng.permutation(len(examples))]
-    dealt = _deal(shuffled, lanes, batch_size)
-    inputs, targets = dealt[:, :, :-1], dealt[:, :, -1:]
-    is_row = _deal(np.ones_like(shuffled[:, :1]), lanes, batch_size)
-    shares = is_row / np.maximum(is_row.sum(axis=-1, keepdims=True), 1)
+    batches = _in_batches(shuffled, batch_size)
+    inputs, targets = batches[:, :-1], batches[:, -1:]
+    is_row = _in_batches(np.ones_like(shuffled[:, :1]), batch_size)
+    shares = is_row / is_row.sum(axis=-1, keepdims=True)
 
-    copies = Adam(*(np.tile(vector, (lanes, 1)) for vector in adam.vectors), adam.steps)
-    backprop = Backprop(copies.weights, widths, batch_size, classify)
+    backprop = Backprop(adam.weights, widths, batch_size, classify)
     outputs = np.empty_like(targets)
-    mask_shapes = [(lanes, width, batch_size) for width in widths[1:-1] if dropout]
-    for step in range(len(dealt)):
+    mask_shapes = [(width, batch_size) for width in widths[1:-1] if dropout]
+    for step in range(len(batches)):
         masks = [_dropout_mask(shape, dropout, rng) for shape in mask_shapes]
         outputs[step] = backprop(inputs[step], targets[step], shares[step], masks)
-        copies.step(backprop.gradient, rate)
-    averaged = Adam(*(vector.mean(axis=0) for vector in copies.vectors), copies.steps)
-    return averaged, error_sums(outputs[is_row > 0], targets[is_row > 0], classify)
+        adam.step(backprop.gradient, rate)
+    return error_sums(outputs[is_row > 0], targets[is_row > 0], classify)

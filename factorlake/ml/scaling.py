@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 import warnings
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import compress
 from typing import Any
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlake.config import MODEL_INPUTS
+from factorlake.functions.numeric import clip
 from factorlake.ml.datasets import INPUT_VECTOR
 from factorlake.ml.persistence import StoredModel
 from factorlake.sources.tables import summary_table
@@ -31,18 +32,30 @@ class ScalerModel(StoredModel):
     """Fitted statistics. As a transformer it adds the standardized ``cols`` as the vector ``inputs``."""
 
     def __init__(
-        self, cols: Sequence[str], means: Sequence[float], scales: Sequence[float], row_count: int | None = None
+        self,
+        cols: Sequence[str],
+        means: Sequence[float],
+        scales: Sequence[float],
+        row_count: int | None = None,
+        limits: Mapping[str, Sequence[float]] | None = None,
     ) -> None:
         super().__init__()
         self.cols, self.means, self.scales, self.row_count = list(cols), list(means), list(scales), row_count
+        self.limits = dict(limits or {})
 
     def state(self) -> dict[str, Any]:
-        return {"cols": self.cols, "means": self.means, "scales": self.scales, "row_count": self.row_count}
+        return {name: getattr(self, name) for name in ("cols", "means", "scales", "row_count", "limits")}
 
     def standardized(self) -> dict[str, Column]:
-        """``(x - mean) / scale`` for each column, in double precision."""
+        """``(x - mean) / scale`` for each column, in double precision, after any ``limits`` are applied."""
+        values = {name: clip(F.col(name), *limits) for name, limits in self.limits.items()}
         statistics = zip(self.cols, self.means, self.scales, strict=True)
-        return {name: (F.col(name) - mean) / scale for name, mean, scale in statistics}
+        return {name: (values.get(name, F.col(name)) - mean) / scale for name, mean, scale in statistics}
+
+    def limited_to(self, rows: DataFrame) -> ScalerModel:
+        """Hold each column within the range that it has in ``rows``. Beyond it, a ReLU network's output runs away."""
+        ranges = rows.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in self.cols)).first()
+        return ScalerModel(self.cols, self.means, self.scales, self.row_count, ranges.asDict())
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(INPUT_VECTOR, F.array(*self.standardized().values()))
@@ -89,16 +102,14 @@ class Scaler(Estimator):
 
 def fit_scaler(df: DataFrame, cols: Sequence[str] = MODEL_INPUTS) -> ScalerModel:
     """Fit in one scan. A constant column gets scale 1, so it standardizes to zeros."""
-    values = df.select(F.posexplode(F.array(*cols).cast("array<double>")).alias("pos", "value"))
-    is_constant = "min(value) = max(value) or stddev_pop(value) = 0"
-    statistics = values.groupBy("pos").agg(
-        F.expr(f"if({is_constant}, min(value), avg(value))"),
-        F.expr(f"if({is_constant}, 1, stddev_pop(value))"),
-        F.count("*"),
-    )
-    unfitted = [(pos, None, None, 0) for pos in range(len(cols))]
-    _, means, scales, row_counts = zip(*sorted(statistics.collect() or unfitted))
-    return ScalerModel(cols, means, scales, row_counts[0])
+
+    def statistics(name: str) -> Column:
+        value = F.col(name).cast("double")
+        constant = (F.min(value) == F.max(value)) | (F.stddev_pop(value) == 0)
+        return F.when(constant, F.array(F.min(value), F.lit(1.0))).otherwise(F.array(F.avg(value), F.stddev_pop(value)))
+
+    row_count, *fitted = df.agg(F.count("*"), *map(statistics, cols)).first()
+    return ScalerModel(cols, *zip(*fitted), row_count)
 
 
 def apply_scaler(df: DataFrame, scaler: ScalerModel) -> DataFrame:

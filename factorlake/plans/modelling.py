@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from factorlake.config import (
 from factorlake.functions.finance import label_up
 from factorlake.functions.numeric import is_finite
 from factorlake.ml import splits
-from factorlake.ml.datasets import scorable_rows, trainable_rows
+from factorlake.ml.datasets import scorable_rows, strongest_factors, trainable_rows
 from factorlake.ml.mlp import PROBABILITY
 from factorlake.ml.model import ReturnModel, predict
 from factorlake.ml.scaling import ScalerModel, fit_scaler
@@ -109,13 +109,14 @@ def train_model(
 
     The ``random`` split puts neighbouring days, whose labels overlap, on both sides and scales by all
     rows, so its test errors flatter the model. The ``time`` split tests on the latest dates and lets
-    nothing of them into training. With a ``state_path``, a run that was stopped goes on where it was.
+    nothing of them into training; its inputs are held within the range that training saw.
+    With a ``state_path``, a run that was interrupted goes on where it was.
     """
     if split == "time":
         rows = materialize(purged_split(features, config.test_size, horizon))
-        scaler = _training_scaler(_side(rows, "train"), MODEL_INPUTS, state_path)
+        scaler = _training_scaler(_side(rows, "train"), MODEL_INPUTS, state_path).limited_to(_side(rows, "train"))
     else:
-        usable = trainable_rows(features).select(*BAR_KEY, *MODEL_INPUTS, TARGET)
+        usable = materialize(trainable_rows(features).select(*BAR_KEY, *MODEL_INPUTS, TARGET))
         scaler = _training_scaler(usable, MODEL_INPUTS, state_path)
         rows = splits.split_train_test(usable, BAR_KEY, config.test_size, config.seed)
     return _train_and_save(rows, scaler, model_path, config, state_path)
@@ -132,15 +133,22 @@ def purged_split(
 
 def train_factor_model(
     factors: DataFrame,
-    cols: Sequence[str],
+    cols: Sequence[str] | Mapping[Sequence[str], int],
     model_path: str,
     config: TrainingConfig = REGULARIZED_TRAINING,
     horizon: int = DEFAULT_FEATURES.horizon,
 ) -> TrainingRun:
-    """Train on many factors, split by time. Few rows have them all, so a missing one counts as average."""
+    """Train on many factors, split by time. Few rows have them all, so a missing one counts as average.
+
+    ``cols`` names the inputs, or maps families of candidates to how many of each the train rows should choose.
+    Ratios change only quarterly, so a network that is given hundreds of them learns the companies by heart.
+    """
     labelled = materialize(drop_incomplete(splits.with_label_end(factors, horizon), [TARGET]))
     rows = splits.split_by_time(labelled, splits.first_test_date(labelled, config.test_size))
-    scaler = _training_scaler(_side(rows, "train"), cols)
+    if isinstance(cols, Mapping):
+        cols = strongest_factors(_side(rows, "train"), cols)
+        log.info("Chose the factors %s", cols)
+    scaler = _training_scaler(_side(rows, "train"), cols).limited_to(_side(rows, "train"))
     return _train_and_save(scaler.fill_missing(rows), scaler, model_path, config, None)
 
 
@@ -174,7 +182,7 @@ def walk_forward(
 
 def score(
     spark: SparkSession,
-    features_path: str,
+    features: DataFrame | str,
     model_path: str,
     output_path: str,
     latest: bool = False,
@@ -182,12 +190,14 @@ def score(
 ) -> Written:
     """Replace the table at ``output_path`` by the saved model's prediction for every complete feature row.
 
-    With ``latest``, only each ticker's newest complete row is scored. A lost scaler is fitted anew on the
-    complete rows, with a warning, unless ``strict`` makes that an error.
+    ``features`` is a table, such as ``lake.features.read()``, or the path of plain Parquet files. With ``latest``,
+    only each ticker's newest complete row is scored. A lost scaler is fitted anew on the complete rows, with a
+    warning, unless ``strict`` makes that an error.
     """
-    features = read_table(spark, features_path, schemas.FEATURE_ROWS)
+    if isinstance(features, str):
+        features = read_table(spark, features, schemas.FEATURE_ROWS)
     rows = scorable_rows(features).select(*BAR_KEY, *MODEL_INPUTS)
-    require_rows(rows, f"No row of {features_path} has complete inputs, so there is nothing to score.")
+    require_rows(rows, "No feature row has complete inputs, so there is nothing to score.")
     model = ReturnModel.load(model_path, refit_on=None if strict else rows)
     chosen = latest_per_entity(rows, ["ticker"], "trade_date") if latest else rows
     scored = predict(chosen, model).select("trade_date", "ticker", model.network.output_col)

@@ -10,15 +10,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from factorlake.config import MODEL_INPUTS, RateCycle, TrainingConfig
-from factorlake.ml import splits, training
+from factorlake.ml import network, shards, splits, training
 from factorlake.ml.datasets import scorable_rows, trainable_rows
 from factorlake.ml.model import ReturnModel
-from factorlake.ml.scaling import MissingScalerWarning, Scaler, apply_scaler, fit_scaler
+from factorlake.ml.scaling import MissingScalerWarning, Scaler, ScalerModel, apply_scaler, fit_scaler
 from factorlake.operators.cleaning import UnusableInputError
 from factorlake.plans import modelling
 from tests.builders import INF, NAN, column, day, rows, table
 
-QUICK = TrainingConfig(hidden=(16, 8), epochs=4, epochs_per_sync=2, learning_rate=0.01)
+QUICK = TrainingConfig(hidden=(16, 8), epochs=4, learning_rate=0.01)
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +47,13 @@ def test_the_scaler_uses_the_population_deviation():
     assert rows(scaled) == [(pytest.approx(-1.224745), 0), (0, 0), (pytest.approx(1.224745), 0)]
 
 
+def test_a_limited_scaler_does_not_extrapolate(tmp_path):
+    seen = table("x double", [(1,), (3,)])
+    fit_scaler(seen, ["x"]).limited_to(seen).save(str(tmp_path / "scaler"))
+    scaled = apply_scaler(table("x double", [(-9,), (2.5,), (99,)]), ScalerModel.load(str(tmp_path / "scaler")))
+    assert rows(scaled) == [(-1,), (0.5,), (1,)]
+
+
 @pytest.mark.parametrize(("total", "held_out"), [(0, 0), (1, 1), (11, 3), (15, 3), (35, 7)])
 def test_the_split_holds_out_an_exact_share(total, held_out):
     sides = column(splits.split_train_test(table("feature_rows", [("A", day(n)) for n in range(total)])), "side")
@@ -103,6 +110,27 @@ def test_row_order_and_partitioning_do_not_change_the_model(planted, tmp_path):
     assert first.network.state() == second.network.state()
 
 
+def test_large_shards_learn_as_well_as_a_single_one(spark):
+    draws = spark.range(240_000, numPartitions=4).selectExpr("id", "array(randn(1), randn(20), randn(300)) as inputs")
+    noisy = draws.withColumn("excess_ret", F.expr("inputs[0] * inputs[1] + abs(inputs[2]) + randn(4000) / 2"))
+    split = splits.split_train_test(noisy, ["id"])
+    configs = (TrainingConfig(hidden=(16, 8), epochs=20, shards=count) for count in (1, 8))
+    single, sharded = (training.train_mlp(split, config, keys=["id"]).history[-1] for config in configs)
+    assert single["train_rows"] == sharded["train_rows"] == 8 * 24_000
+    assert sharded["test_mse"] < 1.05 * single["test_mse"]
+
+
+def test_a_shard_streams_by_in_blocks_however_its_rows_arrive(monkeypatch):
+    monkeypatch.setattr(shards, "BLOCK_BATCHES", 2)
+    weights = network.initial_weights((2, 4, 1), 0)
+    start = network.Adam(weights, np.zeros_like(weights), np.zeros_like(weights))
+    work = shards.Assignment((2, 4, 1), start, epoch=1, rate=0.01, batch_size=8, dropout=0.1, classify=False, seed=0)
+    shard = np.column_stack((np.random.default_rng(0).normal(size=(100, 3)), np.arange(100) % 4 == 0))
+    whole, cut = (work.run(0, np.array_split(shard.astype(np.float32), parts)) for parts in (1, 13))
+    assert (cut["train_rows"], cut["test_rows"], cut["steps"] / 75) == (75, 25, 10)
+    assert whole["vectors"].tolist() == cut["vectors"].tolist()
+
+
 def test_held_out_labels_teach_nothing(matrix, quick_network):
     spoiled = matrix.withColumn("excess_ret", F.expr("if(side = 'test', 99, excess_ret)"))
     assert training.train_mlp(spoiled, QUICK).weights.tolist() == quick_network.weights.tolist()

@@ -12,10 +12,10 @@ WIDTHS = (3, 5, 4, 1)
 @pytest.mark.parametrize("dropout", [False, True])
 def test_the_gradient_equals_finite_differences(classify, dropout):
     rng = np.random.default_rng(0)
-    lanes, rows = 2, 6
-    weights = rng.normal(size=(lanes, len(network.initial_weights(WIDTHS, 0))))
-    inputs, targets = rng.normal(size=(lanes, 3, rows)), rng.integers(0, 2, (lanes, 1, rows)).astype(float)
-    masks = [rng.integers(0, 2, (lanes, width, rows)) * 2.0 for width in WIDTHS[1:-1] if dropout]
+    rows = 6
+    weights = rng.normal(size=len(network.initial_weights(WIDTHS, 0)))
+    inputs, targets = rng.normal(size=(3, rows)), rng.integers(0, 2, (1, rows)).astype(float)
+    masks = [rng.integers(0, 2, (width, rows)) * 2.0 for width in WIDTHS[1:-1] if dropout]
     batch = (inputs, targets, np.full_like(targets, 1 / rows), masks)
 
     def loss(moved):
@@ -53,14 +53,13 @@ def test_a_rows_output_does_not_depend_on_its_batch():
     assert network.forward(weights, widths, inputs).tolist() == alone
 
 
-@pytest.mark.parametrize(("lanes", "steps"), [(1, 3), (2, 2), (100, 1)])
-def test_an_epoch_uses_every_row_once(lanes, steps):
+def test_an_epoch_uses_every_row_once():
     weights = network.initial_weights(WIDTHS, 0)
     rows = np.random.default_rng(4).normal(size=(70, 4)).astype(np.float32)
-    start = network.Adam(weights, np.zeros_like(weights), np.zeros_like(weights))
+    adam = network.Adam(weights, np.zeros_like(weights), np.zeros_like(weights))
     settings = {"batch_size": 32, "rate": 0.0, "dropout": 0.0, "classify": False, "rng": np.random.default_rng(0)}
-    adam, sums = network.train_epoch(start, WIDTHS, rows, lanes=lanes, **settings)
-    assert adam.steps == steps
+    sums = network.train_on(adam, WIDTHS, rows, **settings)
+    assert adam.steps == 3
     expected = network.error_sums(network.forward(weights, WIDTHS, rows[:, :3]), rows[:, 3], False)
     np.testing.assert_allclose(sums, expected, rtol=1e-5)
 
