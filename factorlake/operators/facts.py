@@ -59,6 +59,11 @@ def flatten_facts(documents: DataFrame, taxonomy: str = TAXONOMY) -> DataFrame:
     return explode_records(fact_series(documents, taxonomy).drop("taxonomy"))
 
 
+def keep_taxonomy(documents: DataFrame, taxonomy: str = TAXONOMY) -> DataFrame:
+    """Shrink ``facts`` to one taxonomy, before the documents are stored or cached."""
+    return documents.withColumn("facts", F.create_map(F.lit(taxonomy), F.col("facts")[taxonomy]))
+
+
 def keep_mapped_tags(documents: DataFrame, tag_map: Sequence[Concept] = TAG_MAP) -> DataFrame:
     """Shrink ``facts`` to the tags of the map, before the documents are stored or cached."""
     tags = [tag for concept in tag_map for tag in concept.tags]

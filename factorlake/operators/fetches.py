@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.functions.identifiers import normalize_cik
 from factorlake.operators.latest import dedupe_latest
-from factorlake.session import broadcast_if_small
+from factorlake.session import broadcast_if_small, is_small, materialize
 from factorlake.sources.documents import HTTP_NOT_FOUND, HTTP_OK, parse_documents, record_count
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -20,7 +22,7 @@ def successful_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def _newest_ids(successes: DataFrame) -> DataFrame:
-    """The winners are found on the narrow columns, so no body is read or shuffled to lose."""
+    """The winners are found on the narrow columns alone."""
     newest = dedupe_latest(successes.select("cik", *FETCH_ORDER), ["cik"], FETCH_ORDER)
     return newest.select("fetch_id")
 
@@ -31,9 +33,18 @@ def newest_fetches(fetches: DataFrame) -> DataFrame:
     return successes.join(broadcast_if_small(_newest_ids(successes)), "fetch_id", "left_semi")
 
 
-def screen_newest(fetches: DataFrame) -> DataFrame:
-    """:func:`newest_fetches` with their ``facts`` and ``verdict``. Older fetches are no fallback."""
-    return parse_documents(newest_fetches(fetches))
+def screen_newest(fetches: DataFrame, narrow: Callable[[DataFrame], DataFrame] = lambda parsed: parsed) -> DataFrame:
+    """:func:`newest_fetches` with their ``facts`` and ``verdict``, and a ``body`` only where they are unusable.
+
+    Older fetches are no fallback. No usable body crosses a shuffle: if the winners' ids are too many to
+    broadcast, every fetch is parsed where it lies, and cut down by ``narrow``, before it meets them.
+    """
+    successes = successful_fetches(fetches)
+    newest = materialize(_newest_ids(successes))
+    if is_small(newest):
+        return narrow(drop_usable_bodies(parse_documents(successes.join(F.broadcast(newest), "fetch_id", "left_semi"))))
+    # The optimizer would move a semi-join back below the parsing.
+    return narrow(drop_usable_bodies(parse_documents(successes))).join(newest, "fetch_id")
 
 
 def is_usable() -> Column:

@@ -91,9 +91,10 @@ def select_close(frames: DataFrame) -> DataFrame:
 
 
 def frames_without_close(frames: DataFrame) -> DataFrame:
-    """The frames that :func:`frame_closes` must reject, with the names of the columns that they do have."""
+    """The frames that :func:`frame_closes` must reject, with the columns that they do have and the ``problem``."""
     rejected = select_close(flatten_column_names(frames)).filter(F.isnull("close"))
-    return rejected.select("frame_id", "file_name", F.col("frame_columns.name").alias("column_names"))
+    problem = F.coalesce(*{"problem"}.intersection(frames.columns), F.lit("no close column")).alias("problem")
+    return rejected.select("frame_id", "file_name", F.col("frame_columns.name").alias("column_names"), problem)
 
 
 def frame_closes(frames: DataFrame) -> DataFrame:

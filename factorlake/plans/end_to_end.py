@@ -7,12 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from factorlake import schemas
 from factorlake.config import DEFAULT_FEATURES, DEFAULT_TRAINING, FeatureConfig, TrainingConfig
 from factorlake.plans import features, fundamentals, landing, modelling
 from factorlake.plans.lake import Lake
 from factorlake.sources.files import HadoopPath
-from factorlake.sources.tables import read_table_or_nothing
 
 log = logging.getLogger(__name__)
 
@@ -66,8 +64,7 @@ class FullRun:
 
     def _features(self) -> int:
         lake = self.lake
-        silver = read_table_or_nothing(lake.spark, lake.silver_path, schemas.REPORTS)
-        prices = lake.prices.read()
+        silver, prices = fundamentals.read_silver(lake), lake.prices.read()
         return features.build_features(lake, silver, prices, self.universe, self.shares, self.config).row_count
 
     def _model(self) -> int:
@@ -77,5 +74,5 @@ class FullRun:
 
     def _predictions(self) -> int:
         lake = self.lake
-        paths = (lake.features.path, lake.model_path, lake.predictions_path)
-        return modelling.score(lake.spark, *paths, latest=True, strict=True).row_count
+        paths = (lake.model_path, lake.predictions_path)
+        return modelling.score(lake.spark, lake.features.read(), *paths, latest=True, strict=True).row_count

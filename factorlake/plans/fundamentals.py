@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from factorlake import schemas
 from factorlake.config import CONCEPTS, TAG_MAP, Concept
 from factorlake.operators import facts, reports
+from factorlake.operators.cleaning import UnusableInputError
 from factorlake.operators.fetches import FETCH_ORDER, drop_usable_bodies, is_usable, rejected_documents, screen_newest
 from factorlake.operators.identifiers import numbered_companies, resolved_companies, select_entities
 from factorlake.operators.quantiles import winsorize
@@ -16,7 +19,9 @@ from factorlake.operators.tables import rows_per_group, sort_panel
 from factorlake.plans.lake import Lake, Written, report_written
 from factorlake.plans.landing import Requests, request_table, resolve_requests
 from factorlake.session import materialize
-from factorlake.sources.tables import write_table
+from factorlake.sources.documents import parse_documents, read_document_files
+from factorlake.sources.files import HadoopPath
+from factorlake.sources.tables import read_table, read_table_or_nothing, write_table
 
 log = logging.getLogger(__name__)
 
@@ -24,10 +29,10 @@ log = logging.getLogger(__name__)
 def load_documents(lake: Lake, fetches: DataFrame, tag_map: Sequence[Concept] | None = None) -> DataFrame:
     """Each company's newest fetch with its ``facts``. Unusable ones go to the quarantine with the reason.
 
-    The bodies are parsed once for both outputs. With a ``tag_map``, only its tags are kept.
+    The bodies are parsed once for both outputs. Only us-gaap is kept, and with a ``tag_map`` only its tags.
     """
-    parsed = drop_usable_bodies(screen_newest(fetches))
-    screened = materialize(parsed if tag_map is None else facts.keep_mapped_tags(parsed, tag_map))
+    narrow = facts.keep_taxonomy if tag_map is None else partial(facts.keep_mapped_tags, tag_map=tag_map)
+    screened = materialize(screen_newest(fetches, narrow))
     lake.quarantine("documents", rejected_documents(screened))
     return screened.filter(is_usable()).select("cik", *FETCH_ORDER, "facts")
 
@@ -55,6 +60,22 @@ def build_bronze(
     return rows
 
 
+def build_bronze_from_files(lake: Lake, folder: str, tag_map: Sequence[Concept] = TAG_MAP) -> DataFrame:
+    """Turn every ``.json`` file of a folder into bronze rows of its own, under the company that its body names.
+
+    No file is lost silently: it is quarantined with the reason, or reported with its number of rows, even 0.
+    """
+    parsed = parse_documents(read_document_files(lake.spark, folder).drop("modified_at"))
+    screened = materialize(facts.keep_mapped_tags(drop_usable_bodies(parsed), tag_map))
+    lake.quarantine("document_files", screened.filter(~is_usable()).select("file_name", "verdict", "body"))
+    documents = screened.filter(is_usable()).select("file_name", "cik", "facts")
+    lake.bronze_by_file.overwrite(facts.bronze_rows(documents, tag_map))
+    rows = lake.bronze_by_file.read()
+    counted = documents.drop("facts").join(rows_per_group(rows, "file_name"), "file_name", "left")
+    lake.publish_report("bronze_rows_per_file", counted.fillna(0))
+    return rows
+
+
 def refresh_bronze(lake: Lake, fetches: DataFrame, ciks: Requests) -> DataFrame:
     """:func:`build_bronze` for the companies that are named by number. Gives those that were replaced."""
     return build_bronze(lake, fetches, numbered_companies(request_table(lake, ciks))).select("cik").distinct()
@@ -88,6 +109,16 @@ def build_silver(
     return report_written("silver", write_table(table, lake.silver_path), "cik")
 
 
+def read_silver(lake: Lake) -> DataFrame:
+    """The silver table by report; no rows if none has been written. One written by day is refused."""
+    if not HadoopPath(lake.spark, lake.silver_path).exists():
+        return read_table_or_nothing(lake.spark, lake.silver_path, schemas.REPORTS)
+    silver = read_table(lake.spark, lake.silver_path)
+    if "period_end" not in silver.columns:
+        raise UnusableInputError("The silver table was last built by day. Build it again by report.")
+    return silver
+
+
 def build_silver_subset(
     lake: Lake, bronze: DataFrame, requests: Requests, snapshots: DataFrame, pages: DataFrame
 ) -> Written:

@@ -57,9 +57,17 @@ def _itemize(pages: DataFrame) -> DataFrame:
 
 
 def _json_entries(pages: DataFrame) -> DataFrame:
+    """Spark reads any JSON value into a string without complaint, so the members are also read with their types."""
     members = with_parsed_json(pages, F.col("body"), "map<string, string>", "members")
-    items = _itemize(members.withColumn("items", F.map_values("members")))
-    return items.select("*", F.inline(F.array(F.from_json("item", "ticker string, cik_str string"))))
+    typed = F.map_values(F.from_json("body", "map<string, variant>"))
+    kinds = F.transform(typed, lambda member: F.schema_of_variant(F.try_variant_get(member, "$.ticker", "variant")))
+    # Variants refuse an object that repeats a name; such a page is taken at its word.
+    kinds = F.coalesce(kinds, F.array_repeat(F.lit("STRING"), F.size("members")))
+    texts = F.map_values("members").alias("text")
+    items = _itemize(members.withColumn("items", F.arrays_zip(texts, kinds.alias("type"))))
+    entry = F.from_json("item.text", "ticker string, cik_str string")
+    ticker = F.when(F.col("item.type") == "STRING", entry["ticker"])
+    return items.withColumns({"ticker": ticker, "cik_str": entry["cik_str"], "item": F.col("item.text")})
 
 
 def _text_entries(pages: DataFrame, sep: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factorlake.functions.columns import computed_once
 from factorlake.functions.identifiers import is_digits, normalize_cik
 from factorlake.sources.json_text import with_parsed_json
+from factorlake.sources.listing import read_files
 
 HTTP_OK = 200
 HTTP_NOT_FOUND = 404
@@ -23,15 +24,27 @@ def _document_schema(text: str) -> str:
     return f"struct<cik: variant, entityName: {text}, facts: map<string, map<string, {tag}>>>"
 
 
+def read_document_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, modified_at, body`` of every ``.json`` file in a folder, at any depth and under any name."""
+    files = read_files(spark, path, ".json")
+    return files.selectExpr("relative_path as file_name", "modified_at", "string(content) as body")
+
+
 def read_company_facts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of ``<cik>.json`` files as a table of successful fetches, dated by the files."""
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.json", recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("path").alias("fetch_id"),
-        F.regexp_extract("path", r"([0-9]*)\.json\z", 1).alias("cik"),
-        F.col("modificationTime").alias("fetched_at"),
+    """Read a folder of documents as a table of successful fetches, dated by the files.
+
+    A name such as ``123.json`` or ``CIK123.json`` says which company was asked for; otherwise the body does.
+    A file with neither stands under its own name, so that it reaches the quarantine and displaces no other.
+    """
+    named = F.regexp_extract("file_name", r"(?i)(?:\A|/)(?:CIK)?([0-9]+)\.json\z", 1)
+    stated = F.regexp_extract(F.get_json_object("body", "$.cik"), r"\A[0-9]+\z", 0)
+    unknown = F.concat(F.lit("unknown in "), "file_name")
+    return read_document_files(spark, path).select(
+        F.xxhash64("file_name").alias("fetch_id"),
+        F.coalesce(F.nullif(named, F.lit("")), F.nullif(stated, F.lit("")), unknown).alias("cik"),
+        F.col("modified_at").alias("fetched_at"),
         F.lit(HTTP_OK).alias("http_status"),
-        F.col("content").cast("string").alias("body"),
+        "body",
     )
 
 
@@ -74,17 +87,22 @@ def parse_documents(fetches: DataFrame) -> DataFrame:
     """Add the ``facts`` of each fetch's body, and a ``verdict`` on whether they can be used.
 
     The verdict is the first that applies of ``malformed``, ``no_cik``, ``wrong_cik`` (the body is about
-    another company than ``cik``), ``no_facts`` and ``ok``. No body can make the job fail.
+    another company than ``cik``), ``no_facts`` and ``ok``. No body can make the job fail. A table without
+    a ``cik`` gets that of each body, which must then be all digits.
     """
     parsed = with_parsed_json(fetches, F.col("body"), _document_schema("string"), "document")
     cik_type = F.expr("coalesce(schema_of_variant(document.cik), 'VOID')")
     cik_text = F.expr("try_cast(document.cik as string)")
     cik_fits = cik_type.rlike("^(VOID|BIGINT|DECIMAL|DOUBLE)") | is_digits(cik_text)
+    if "cik" not in fetches.columns:
+        # A variant drops the zeros after a decimal point, so the rare such number is looked up as written.
+        written = F.when(cik_type.startswith("DECIMAL"), F.get_json_object("body", "$.cik")).otherwise(cik_text)
+        parsed = parsed.withColumn("cik", F.when(is_digits(written), normalize_cik(cik_text)))
     verdict = (
         F.when(~cik_fits | F.expr(f"document is null or {_has_mistyped_text()}"), "malformed")
-        .when(cik_type == "VOID", "no_cik")
+        .when((cik_type == "VOID") | F.isnull("cik"), "no_cik")
         .when(normalize_cik(cik_text) != normalize_cik("cik"), "wrong_cik")
         .when(F.isnull("document.facts"), "no_facts")
         .otherwise("ok")
     )
-    return parsed.select(*fetches.columns, "document.facts", computed_once(verdict).alias("verdict"))
+    return parsed.select(*parsed.drop("document").columns, "document.facts", computed_once(verdict).alias("verdict"))

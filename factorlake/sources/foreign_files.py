@@ -18,10 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from factorlake import schemas
-
-
-def _file_contents(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(path, pathGlobFilter="*.parquet", recursiveFileLookup=True)
+from factorlake.sources.listing import read_files
 
 
 def read_price_files(spark: SparkSession, path: str) -> DataFrame:
@@ -29,9 +26,10 @@ def read_price_files(spark: SparkSession, path: str) -> DataFrame:
 
     The first date or time column is the file's index, and its numeric columns are the frame's. A name
     such as ``('Close', 'ABC')``, which is how pandas stores a two-level label, is split into its levels.
-    As everywhere in Spark, files whose names start with a dot or an underscore are hidden.
+    A file that cannot be decoded is a frame without columns, whose ``problem`` says why.
     """
-    layout = to_arrow_schema(StructType.fromDDL(schemas.PRICE_FRAMES))
+    schema = f"{schemas.PRICE_FRAMES}, problem string"
+    layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def levels(name: str) -> list[str | None]:
         try:
@@ -42,28 +40,38 @@ def read_price_files(spark: SparkSession, path: str) -> DataFrame:
             return [name]
         return [None if level is None else str(level) for level in label]
 
-    def nanoseconds(table: pa.Table) -> list[int | None]:
+    def nanoseconds(table: pa.Table) -> pa.Array:
         for column in table.columns:
             if pa.types.is_timestamp(column.type) or pa.types.is_date(column.type):
-                return column.cast(pa.timestamp("ns")).cast(pa.int64()).to_pylist()
-        return [None] * len(table)
+                return column.combine_chunks().cast(pa.timestamp("ns")).cast(pa.int64())
+        return pa.nulls(len(table), pa.int64())
+
+    def as_frame(table: pa.Table) -> list[pa.Array]:
+        named = zip(table.column_names, table.columns)
+        numeric = [(name, c) for name, c in named if pa.types.is_floating(c.type) or pa.types.is_integer(c.type)]
+        chunks = [chunk for _, column in numeric for chunk in column.cast(pa.float64(), safe=False).chunks]
+        offsets = [len(table) * place for place in range(len(numeric) + 1)]
+        cells = pa.ListArray.from_arrays(offsets, pa.chunked_array(chunks, pa.float64()).combine_chunks())
+        labels = pa.array([levels(name) for name, _ in numeric], pa.list_(pa.string()))
+        parts = nanoseconds(table), pa.StructArray.from_arrays([labels, cells], ["levels", "cells"])
+        return [pa.ListArray.from_arrays([0, len(part)], part) for part in parts]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file in batch.to_pylist():
-                table = pq.ParquetFile(pa.BufferReader(file["content"])).read(use_threads=False)
-                columns = [
-                    {"levels": levels(name), "cells": cells.cast(pa.float64(), safe=False).to_pylist()}
-                    for name, cells in zip(table.column_names, table.columns)
-                    if pa.types.is_floating(cells.type) or pa.types.is_integer(cells.type)
-                ]
-                frame = {**file, "index_ns": nanoseconds(table), "frame_columns": columns}
-                yield pa.RecordBatch.from_pylist([frame], layout)
-
-    files = _file_contents(spark, path).select(
-        F.xxhash64("path").alias("frame_id"), F.substring_index("path", "/", -1).alias("file_name"), "content"
+            for row, content in enumerate(batch["content"]):
+                try:
+                    table = pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False)
+                    frame, problem = as_frame(table), None
+                except (pa.ArrowException, OSError) as error:
+                    frame, problem = as_frame(pa.table({})), str(error)
+                yield pa.record_batch([*batch.slice(row, 1).columns[:2], *frame, [problem]], schema=layout)
+
+    files = read_files(spark, path, ".parquet").select(
+        F.xxhash64("relative_path").alias("frame_id"),
+        F.substring_index("relative_path", "/", -1).alias("file_name"),
+        "content",
     )
-    return files.mapInArrow(decode, schemas.PRICE_FRAMES)
+    return files.mapInArrow(decode, schema)
 
 
 def read_mixed_files(
@@ -85,4 +93,4 @@ def read_mixed_files(
                     columns = [found.get(field.name, absent).cast(field.type, safe=False) for field in layout]
                     yield pa.record_batch(columns, schema=layout)
 
-    return _file_contents(spark, path).select("content").mapInArrow(decode, schema)
+    return read_files(spark, path, ".parquet").select("content").mapInArrow(decode, schema)

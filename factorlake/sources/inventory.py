@@ -2,32 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from factorlake.sources.files import HadoopPath
+from factorlake.sources.listing import folder_at, list_files
 
-_PARQUET_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+# Old writers leave these summaries, whose footers count the rows of the files around them.
+_SUMMARY_FILES = ("_metadata", "_common_metadata")
 
 
 def parquet_inventory(spark: SparkSession, root: str, entries: Sequence[str] = ("",)) -> DataFrame:
-    """``relative_path`` and ``row_count`` of every ``*.parquet`` file under ``root``, or under its ``entries``.
+    """``relative_path`` and ``row_count`` of every Parquet file under ``root``, or under its ``entries``.
 
-    The scan asks for a column that no file has, so the tasks read footers only and the files' schemas
-    do not matter. Files without rows never show in a scan and are taken from a listing instead.
+    A file is Parquet if it has a Parquet footer, whatever its name. The tasks read nothing but that footer.
     """
-    paths = [f"{root}/{entry}" for entry in entries]
-    uri = F.col("_metadata.file_path").alias("uri")
-    rows = spark.read.schema("_no_such_column int").options(**_PARQUET_FILES).parquet(*paths)
-    files = spark.read.format("binaryFile").options(**_PARQUET_FILES).load(paths)
-    counts = (
-        rows.select(uri, F.lit(1).alias("rows"))
-        .unionByName(files.select(uri, F.lit(0).alias("rows")))
-        .groupBy("uri")
-        .agg(F.sum("rows").alias("row_count"))
-    )
-    path = F.url_decode(F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-    root_length = len(HadoopPath(spark, root).absolute().rstrip("/"))
-    return counts.select(F.substr(path, F.lit(root_length + 2)).alias("relative_path"), "row_count")
+    folder = folder_at(spark, root)
+
+    def row_count(relative_path: str) -> int | None:
+        if relative_path.rpartition("/")[2] in _SUMMARY_FILES:
+            return None
+        with folder.open(relative_path) as file:
+            try:
+                return pq.read_metadata(file).num_rows
+            except pa.ArrowInvalid:
+                return None
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.array(map(row_count, batch["relative_path"].to_pylist()), pa.int64())
+            yield batch.append_column("row_count", counts).drop_null()
+
+    files = list_files(spark, folder, entries).select("relative_path")
+    return files.mapInArrow(count, "relative_path string, row_count bigint")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +20,17 @@ def with_parsed_json(df: DataFrame, text: Column, schema: str, name: str) -> Dat
     """Add ``text`` as a value of ``schema``; null unless it is exactly one JSON value that fits.
 
     ``from_json`` stops reading at the end of the first value. The text is therefore parsed inside an
-    envelope, where anything that trails it breaks the envelope or adds a second item.
+    envelope, where anything that trails it breaks the envelope or adds an item or a member. The envelope's
+    last member has a random name, so no text can close it early.
     """
+    seal = uuid.uuid4().hex
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<{schema}>, closed boolean, corrupt string",
+        F.concat(F.lit('{"members":{"items":['), text, F.lit(f'],"{seal}":null}}}}')),
+        f"members map<string, array<{schema}>>, corrupt string",
         _STRICT,
     )
     parsed = df.withColumn("_envelope", computed_once(envelope))
-    intact = "_envelope.closed and _envelope.corrupt is null and size(_envelope.items) = 1"
-    return parsed.withColumn(name, F.expr(f"if({intact}, get(_envelope.items, 0), null)")).drop("_envelope")
+    items = "_envelope.members['items']"
+    sealed = f"map_keys(_envelope.members) = array('items', '{seal}')"
+    intact = f"_envelope.corrupt is null and {sealed} and size({items}) = 1"
+    return parsed.withColumn(name, F.expr(f"if({intact}, get({items}, 0), null)")).drop("_envelope")

@@ -1,0 +1,100 @@
+"""Listing and opening files on the executors, whatever their names.
+
+Spark's readers silently skip files whose names start with a dot or an underscore, as index symbols such as ``.SPX``
+do. So these functions go through Arrow's file systems, which cover local paths, HDFS, S3, GCS and Azure.
+"""
+
+from __future__ import annotations
+
+import re
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import islice
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from factorlake.session import shuffle_partitions
+from factorlake.sources.files import HadoopPath
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_LISTING = "relative_path string, is_file boolean, modified_ns bigint"
+_BATCH_ROWS = 10_000
+
+
+class Folder:
+    """A folder that tasks can list, and whose files they can open by their paths within it."""
+
+    def __init__(self, uri: str) -> None:
+        self._uri = uri
+        self._connection: tuple[fs.FileSystem, str] | None = None
+
+    def _locate(self, relative_path: str) -> tuple[fs.FileSystem, str]:
+        system, root = self._connection = self._connection or fs.FileSystem.from_uri(self._uri)
+        return system, f"{root.rstrip('/')}/{relative_path}"
+
+    def open(self, relative_path: str) -> pa.NativeFile:
+        system, path = self._locate(relative_path)
+        return system.open_input_file(path)
+
+    def _content(self, relative_path: str, deep: bool) -> Iterator[tuple[str, bool, int | None]]:
+        """A file itself, or what is in a folder. Hidden folders hold unfinished or internal output and are left out."""
+        system, path = self._locate(relative_path)
+        info = system.get_file_info(path)
+        if info.type != fs.FileType.Directory:
+            yield from [(relative_path, True, info.mtime_ns)] * info.is_file
+            return
+        for info in system.get_file_info(fs.FileSelector(path)):
+            inner = f"{relative_path}/{info.base_name}".lstrip("/")
+            if info.is_file:
+                yield inner, True, info.mtime_ns
+            elif not re.fullmatch("[._][^=]*", info.base_name):
+                yield from self._content(inner, deep) if deep else [(inner, False, None)]
+
+    def expand(self, batches: Iterable[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
+        """Replace the folders of a listing by their content."""
+        layout = pa.struct({"relative_path": pa.string(), "is_file": pa.bool_(), "modified_ns": pa.int64()})
+        entries = (tuple(entry.values()) for batch in batches for entry in batch.to_pylist())
+        found = (row for entry in entries for row in ([entry] if entry[1] else self._content(entry[0], deep)))
+        while rows := list(islice(found, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, layout))
+
+
+def folder_at(spark: SparkSession, path: str) -> Folder:
+    """The folder that Spark would read for ``path``."""
+    location = HadoopPath(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(path)
+    root = location.absolute().rstrip("/")
+    store = location.qualified().rstrip("/").removesuffix(root)
+    return Folder(re.sub(r"\As3[an]:", "s3:", store) + quote(root or "/"))
+
+
+def list_files(spark: SparkSession, folder: Folder, entries: Sequence[str] = ("",)) -> DataFrame:
+    """``relative_path`` and ``modified_at`` of every file in ``folder`` or its ``entries``, spread over many tasks."""
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    named = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(entries))), F.lit(False), "id")
+    top = named.mapInArrow(partial(folder.expand, deep=False), _LISTING)
+    files = top.repartition(tasks, "relative_path").mapInArrow(partial(folder.expand, deep=True), _LISTING)
+    dated = files.select("relative_path", F.expr("timestamp_micros(modified_ns div 1000)").alias("modified_at"))
+    return dated.repartition(tasks, "relative_path")
+
+
+def read_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    """:func:`list_files` for the names that end in ``suffix``, with each file's ``content``."""
+    folder = folder_at(spark, path)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, name in enumerate(batch["relative_path"].to_pylist()):
+                with folder.open(name) as file:
+                    yield batch.slice(row, 1).append_column("content", pa.array([file.read()], pa.binary()))
+
+    files = list_files(spark, folder).filter(F.lower("relative_path").endswith(suffix))
+    return files.mapInArrow(read, "relative_path string, modified_at timestamp, content binary")

@@ -148,3 +148,11 @@ def test_a_restatement_that_was_undone_is_still_found():
     longer = record("2020-03-31", 40, start="2019-04-01", filed="2020-05-01")
     found = filing_quality.restated_facts(facts.flatten_facts(documents(document(7, Revenues=[*quarter, longer]))))
     assert rows(found.drop("cik", "tag", "unit", "period_end")) == [(90, 2, date(2020, 5, 1), 10, date(2021, 5, 1), 10)]
+
+
+def test_no_trailing_text_passes_for_part_of_a_document():
+    # Corrupted on purpose: each tail tries to close the brackets around the body.
+    tails = ['],"x":[1', '],"x":[', '],"items":[', "]}}", '],"closed":true}', ",null", ",", " x", " \n\t"]
+    log = [fetch(number, 1, '{"cik":1,"facts":{}}' + tail) for number, tail in enumerate(tails)]
+    verdicts = rows(fetches.validate_documents(table("fact_documents", log)), "fetch_id", "verdict")
+    assert verdicts == [*((number, "malformed") for number in range(8)), (8, "ok")]

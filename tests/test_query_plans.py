@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from factorlake.operators.facts import bronze_rows
 from factorlake.operators.features import build_features
+from factorlake.operators.fetches import current_documents
 from factorlake.queries import evaluation, factors, filings, fundamentals, market
 from factorlake.queries.inputs import Inputs
 from tests.builders import setting
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -49,6 +52,21 @@ def test_a_document_is_parsed_once(plan_of):
     assert plan_of(filings.bronze_period_fallback).count('{"items":[') == 1
 
 
+def test_no_usable_body_is_shuffled_when_nothing_can_be_broadcast(spark, sample, plan_of, monkeypatch):
+    def bronze(*where):
+        return bronze_rows(current_documents(Inputs(*where)["fact_documents"]))
+
+    with_broadcast = bronze(spark, sample)
+    monkeypatch.setattr("factorlake.session.MAX_BROADCAST_BYTES", 0)
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(bronze)
+        assert_same_rows(bronze(spark, sample), with_broadcast)
+    parsing = plan.index('{"items":[')
+    assert plan.index("Exchange hashpartitioning(fetch_id") < parsing
+    assert "Exchange" not in plan[parsing : plan.index("FileScan", parsing)]
+    assert "body" not in re.search(r"Exchange hashpartitioning\(fetch_id.*\n.*", plan)[0]
+
+
 def test_the_best_forecasts_are_picked_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(evaluation.top_k_holdings))
 

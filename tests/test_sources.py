@@ -10,13 +10,14 @@ import pytest
 
 from factorlake import schemas
 from factorlake.operators.reports import silver_rows
-from factorlake.plans import landing
+from factorlake.plans import fundamentals, landing
 from factorlake.sources.bronze_files import read_bronze
+from factorlake.sources.documents import read_company_facts
 from factorlake.sources.files import HadoopPath
 from factorlake.sources.foreign_files import read_price_files
 from factorlake.sources.inventory import parquet_inventory
 from factorlake.sources.shares import read_shares, write_shares
-from tests.builders import NAN, moment, padded, rows, table
+from tests.builders import NAN, document, moment, padded, record, rows, table
 
 
 def test_shares_survive_the_csv(spark, tmp_path):
@@ -56,6 +57,58 @@ def test_inventory_finds_every_parquet_file(spark, tmp_path):
     assert rows(parquet_inventory(spark, str(root))) == expected
 
 
+def test_inventory_goes_by_footers_and_not_by_names(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    for name in ("000000_0", ".SPX.parquet", "_temporary/unfinished.parquet"):
+        pq.write_table(pa.table({"x": [1, 2]}), tmp_path / name)
+    (tmp_path / "notes.parquet").write_text("not a table, whatever its name says")
+    (tmp_path / "_SUCCESS").touch()
+    assert rows(parquet_inventory(spark, str(tmp_path))) == [(".SPX.parquet", 2), ("000000_0", 2)]
+
+
+def test_every_price_file_is_read_or_quarantined(lake, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for symbol in ("A", ".SPX", "_X"):
+        pd.DataFrame({"Close": [1.0]}, pd.to_datetime(["2020-01-02"])).to_parquet(folder / f"{symbol}.parquet")
+    # Corrupted on purpose for this test.
+    (folder / "CUT.parquet").write_bytes((folder / "A.parquet").read_bytes()[:-20])
+    long = landing.load_price_frames(lake, read_price_files(lake.spark, str(folder)))
+    assert rows(long, "ticker") == [(".SPX",), ("A",), ("_X",)]
+    ((name, problem),) = rows(lake.spark.read.parquet(lake.path("quarantine/price_frames")), "file_name", "problem")
+    assert name == "CUT.parquet"
+    assert "magic bytes" in problem
+
+
+@pytest.fixture
+def document_folder(tmp_path):
+    assets = [record("2020-03-31", 5)]
+    bodies = {name: document(cik, Assets=assets) for name, cik in [("AAA", 1), ("_B", "02"), ("copy", 1)]}
+    bodies |= {"bare": document(3), "cut": "{", "empty": "", "whose": '{"facts":{}}', "half": document(4.0)}
+    (tmp_path / "documents").mkdir()
+    for name, body in bodies.items():
+        (tmp_path / "documents" / f"{name}.json").write_text(body)
+    return str(tmp_path / "documents")
+
+
+def test_documents_under_any_name_take_their_company_from_the_body(lake, document_folder):
+    built = fundamentals.build_bronze(lake, read_company_facts(lake.spark, document_folder))
+    assert rows(built, "cik") == [(padded(1),), (padded(2),)]
+    quarantined = rows(lake.spark.read.parquet(lake.path("quarantine/documents")), "cik")
+    assert quarantined == [(f"unknown in {name}.json",) for name in ("cut", "empty", "half", "whose")]
+
+
+def test_every_document_file_is_counted_or_quarantined(lake, document_folder):
+    built = fundamentals.build_bronze_from_files(lake, document_folder)
+    companies = dict(rows(built, "file_name", "cik"))
+    assert companies == {"AAA.json": padded(1), "_B.json": padded(2), "copy.json": padded(1)}
+    counted = rows(lake.spark.read.parquet(lake.path("reports/bronze_rows_per_file")), "file_name", "row_count")
+    assert counted == [("AAA.json", 1), ("_B.json", 1), ("bare.json", 0), ("copy.json", 1)]
+    skipped = dict(rows(lake.spark.read.parquet(lake.path("quarantine/document_files")), "file_name", "verdict"))
+    expected = {"cut": "malformed", "empty": "malformed", "half": "no_cik", "whose": "no_cik"}
+    assert skipped == {f"{name}.json": verdict for name, verdict in expected.items()}
+
+
 def test_price_files_of_differing_layouts(lake, tmp_path):
     days = pd.to_datetime(["2020-01-02", "2020-01-03"]).rename("Date")
     two_levels = pd.MultiIndex.from_tuples([("Open", "B.X"), ("Close", "B.X")])
