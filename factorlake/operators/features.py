@@ -11,6 +11,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factorlake import schemas
 from factorlake.config import CONCEPTS, DEFAULT_FEATURES, FeatureConfig
@@ -58,8 +59,9 @@ def join_benchmark(df: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def join_daily(bars: DataFrame, daily: DataFrame) -> DataFrame:
-    """Add to each bar its company's row of a table that is already stored by calendar day ``as_of``."""
-    return bars.join(daily.withColumnRenamed("as_of", "trade_date"), ["cik", "trade_date"], "left")
+    """Add to each bar its company's row of a table by calendar day ``as_of``, and whether it ``matched`` one."""
+    days = daily.select(F.lit(True).alias("matched"), "*").withColumnRenamed("as_of", "trade_date")
+    return bars.join(days, ["cik", "trade_date"], "left").fillna(False, "matched")
 
 
 def join_fundamentals(
@@ -115,36 +117,52 @@ def point_in_time_fundamentals(
     return asof_join(attach_universe(prices, universe), "trade_date", updates)
 
 
+def join_dated_shares(bars: DataFrame, snapshots: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
+    """Add to a stock's bars the ``shares`` that had been polled by each day, and the ``market_cap`` from them."""
+    counts = stock_bars(snapshot_shares(snapshots), config).dropna(subset="shares")
+    polls = counts.withColumn("polled_on", to_utc_date("fetched_at"))
+    daily = dedupe_latest(polls, ["ticker", "polled_on"], ["fetched_at", "quote_id"])
+    known = asof_join(bars, "trade_date", Updates(daily, "ticker", "polled_on", ["shares"]))
+    return known.withColumn("market_cap", finance.market_cap("close_px", "shares"))
+
+
 def dated_market_cap(
     prices: DataFrame, snapshots: DataFrame, config: FeatureConfig = DEFAULT_FEATURES
 ) -> DataFrame:
     """Each stock's daily market value from the share count that had been polled by that day."""
-    polls = snapshot_shares(snapshots).dropna(subset="shares").withColumn("polled_on", to_utc_date("fetched_at"))
-    daily = dedupe_latest(polls, ["ticker", "polled_on"], ["fetched_at", "quote_id"])
-    bars = asof_join(stock_bars(prices, config), "trade_date", Updates(daily, "ticker", "polled_on", ["shares"]))
-    caps = bars.select(*BAR_KEY, "shares", finance.market_cap("close_px", "shares").alias("market_cap"))
+    caps = join_dated_shares(stock_bars(prices, config), snapshots, config).select(*BAR_KEY, "shares", "market_cap")
     return caps.withColumn("market_cap_log", finance.market_cap_log("market_cap"))
 
 
-def forward_returns(bars: DataFrame, calendar: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
-    """Add the labels: the return to the ticker's row ``horizon`` rows later, against the benchmark's."""
-    ahead = lead_values(
-        join_benchmark(bars, calendar), *BAR_KEY, ["trade_date", "close_px", "bench_close"], config.horizon
-    )
+def stock_returns(bars: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
+    """Add the ``horizon_date`` of the ticker's row ``horizon`` rows later, and the ``future_return`` up to it."""
+    ahead = lead_values(bars, *BAR_KEY, ["trade_date", "close_px"], config.horizon)
+    returns = ahead.withColumn("future_return", relative_change("close_px_ahead", "close_px"))
+    return returns.withColumnRenamed("trade_date_ahead", "horizon_date").drop("close_px_ahead")
+
+
+def _against_benchmark(returns: DataFrame, config: FeatureConfig) -> DataFrame:
     return (
-        ahead.withColumnRenamed("trade_date_ahead", "horizon_date")
-        .withColumns(
-            {
-                "future_return": relative_change("close_px_ahead", "close_px"),
-                "bench_future_ret": relative_change("bench_close_ahead", "bench_close"),
-            }
-        )
+        returns.withColumn("bench_future_ret", relative_change("bench_close_ahead", "bench_close"))
         .withColumn("excess_ret", finance.excess_return("future_return", "bench_future_ret"))
         .withColumn("label_up", finance.label_up("excess_ret", config.unknown_label))
-        .drop("close_px_ahead", "bench_close_ahead")
+        .drop("bench_close_ahead")
     )
 
 
+def excess_returns(returns: DataFrame, calendar: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
+    """Label any rows of :func:`stock_returns`, for which the rows around them are not needed."""
+    later = calendar.selectExpr("as_of as horizon_date", "bench_close as bench_close_ahead")
+    quoted = join_benchmark(returns, calendar).join(F.broadcast(later), "horizon_date", "left")
+    return _against_benchmark(quoted, config)
+
+
+def forward_returns(bars: DataFrame, calendar: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
+    """Add the labels: the return to the ticker's row ``horizon`` rows later, against the benchmark's."""
+    quoted = lead_values(join_benchmark(bars, calendar), *BAR_KEY, ["bench_close"], config.horizon)
+    return _against_benchmark(stock_returns(quoted, config), config)
+
+
 def forward_excess_returns(
     prices: DataFrame, calendar: DataFrame, config: FeatureConfig = DEFAULT_FEATURES
 ) -> DataFrame:
@@ -165,7 +183,11 @@ def unlabelled_features(
     Revenue growth counts back over the kept rows, so it jumps the days without positive equity.
     """
     solvent = filter_positive_equity(join_fundamentals(silver, prices, universe, config))
-    ratios = join_shares(solvent, shares).withColumns(
+    return _with_model_inputs(join_shares(solvent, shares), config)
+
+
+def _with_model_inputs(valued: DataFrame, config: FeatureConfig) -> DataFrame:
+    ratios = valued.withColumns(
         {
             "adj_close": F.col("close_px"),
             "market_cap_log": finance.market_cap_log("market_cap"),
@@ -191,3 +213,20 @@ def build_features(
     """The feature table: :func:`unlabelled_features` with the labels of :func:`forward_returns`."""
     inputs = unlabelled_features(silver, prices, universe, shares, config)
     return project_output(forward_returns(inputs, fill_benchmark(prices, config), config), schemas.FEATURES)
+
+
+def point_in_time_features(
+    records: DataFrame,
+    prices: DataFrame,
+    universe: DataFrame,
+    snapshots: DataFrame,
+    config: FeatureConfig = DEFAULT_FEATURES,
+) -> DataFrame:
+    """The feature table from what was public on each day: figures by their filing dates, shares as last polled.
+
+    A day's figures can stem from several filings, so ``period_end``, ``fy`` and ``fp`` are null.
+    """
+    solvent = filter_positive_equity(point_in_time_fundamentals(records, prices, universe, CONCEPTS, config))
+    inputs = _with_model_inputs(join_dated_shares(solvent, snapshots, config), config)
+    labelled = forward_returns(inputs, fill_benchmark(prices, config), config)
+    return labelled.to(StructType.fromDDL(schemas.FEATURES))

@@ -34,10 +34,9 @@ class Lake:
         return f"{self.root}/{name}"
 
     def ticker_store(self, name: str, schema: str) -> EntityStore:
-        """A panel in which single tickers can be replaced."""
-        return EntityStore(
-            self.spark, self.path(name), schema, "ticker", ["trade_date"], small_entities=True, buckets=self.buckets
-        )
+        """A panel in which single tickers, or single days of them, can be replaced."""
+        layout = {"small_entities": True, "buckets": self.buckets, "dated_by": "trade_date"}
+        return EntityStore(self.spark, self.path(name), schema, "ticker", ["trade_date"], **layout)
 
     def store(self, name: str, schema: str, key: str, *order: str) -> EntityStore:
         """A table in which the rows of single ``key`` values, however many, can be replaced."""
@@ -53,6 +52,11 @@ class Lake:
         """Each company's concepts per fiscal period, with the fetch that they stem from."""
         return self.store("bronze", schemas.VERSIONED_REPORTS, "cik", "period_end")
 
+    @property
+    def bronze_by_file(self) -> EntityStore:
+        """The concepts per fiscal period of each file of a folder of documents."""
+        return self.store("bronze_by_file", f"file_name string, {schemas.REPORTS}", "file_name", "period_end")
+
     @property
     def prices(self) -> EntityStore:
         """Each symbol's adjusted daily bars."""
@@ -67,6 +71,14 @@ class Lake:
     def silver_path(self) -> str:
         return self.path("silver")
 
+    @property
+    def daily_path(self) -> str:
+        return self.path("daily_fundamentals")
+
+    @property
+    def factors_path(self) -> str:
+        return self.path("factors")
+
     @property
     def shares_path(self) -> str:
         return self.path("shares.csv")

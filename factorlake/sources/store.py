@@ -2,72 +2,112 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factorlake.functions.columns import quoted
-from factorlake.session import hint_if_small, materialize, shuffle_partitions
-from factorlake.sources.files import HadoopPath
+from factorlake.session import hint_if_small, materialize, scanned_bytes, shuffle_partitions
+from factorlake.sources.files import HadoopPath, NewFolder
 from factorlake.sources.tables import empty_table
 
-_FOLDER_PREFIX = "bucket="
+# A partition that has gathered the files of more writes than this is written afresh.
+MAX_WRITES = 32
+_BUCKET_BYTES = 1 << 30
 _MAX_PARTITIONS_PER_BUCKET = 25
+_LEVELS = ("year", "bucket")
 
 
-def _default_buckets(spark: SparkSession) -> int:
-    """A divisor of the shuffle partitions, so that each partition of a shuffle by key lies in one bucket."""
+def _default_buckets(rows: DataFrame) -> int:
+    """About one per core, or per gigabyte of input if that is more, in a number that suits a shuffle by key."""
+    spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
     fewest = min(max(spark.sparkContext.defaultParallelism, partitions // _MAX_PARTITIONS_PER_BUCKET), partitions)
-    return next(count for count in range(fewest, partitions + 1) if partitions % count == 0)
+    fewest = max(fewest, scanned_bytes(rows) // _BUCKET_BYTES)
+    return next(count for count in range(fewest, fewest + partitions) if _nested(count, partitions))
 
 
-def _bucket_of(key: str, count: int) -> Column:
-    """A row's bucket, by the hash that Spark shuffles with."""
-    return F.expr(f"concat(string(pmod(hash({quoted(key)}), {count})), '-of-{count}')")
+def _nested(buckets: int, partitions: int) -> bool:
+    """Whether a shuffle by key leaves whole partitions in a bucket, or whole buckets in a partition."""
+    return partitions % buckets == 0 or buckets % partitions == 0
 
 
-def _bucket_count(buckets: Iterable[str]) -> int:
-    return int(min(buckets).rpartition("-")[2])
+def _levels(key: str, count: int, on: str | None) -> dict[str, Column]:
+    """A row's partition columns. The bucket comes from the hash that Spark shuffles with."""
+    bucket = {"bucket": F.expr(f"concat(string(pmod(hash({quoted(key)}), {count})), '-of-{count}')")}
+    return {"year": F.zeroifnull(F.year(on))} | bucket if on else bucket
 
 
-def _bucket_folders(table: HadoopPath) -> dict[str, str]:
-    """The path of each bucket of a partitioned table."""
-    names = [name for name in table.names() if name.startswith(_FOLDER_PREFIX)]
-    return {name.removeprefix(_FOLDER_PREFIX): f"{table}/{name}" for name in names}
+def _partition_of(key: str, count: int, on: str | None) -> Column:
+    """A row's folder within the table, such as ``year=2020/bucket=3-of-64``."""
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in _levels(key, count, on).items()))
 
 
-def _occupied_buckets(rows: DataFrame, key: str, count: int) -> set[str]:
-    return {bucket for (bucket,) in rows.select(_bucket_of(key, count)).distinct().collect()}
+def _partitions(table: HadoopPath) -> set[str]:
+    names = table.names()
+    dated = {f"{year}/{bucket}" for year in names if year.startswith("year=") for bucket in _partitions(table / year)}
+    return dated | {name for name in names if name.startswith("bucket=")}
+
+
+def _bucket_count(partitions: Iterable[str]) -> int:
+    return int(min(partitions).rpartition("-")[2])
+
+
+def _data_files(partition: HadoopPath) -> list[str]:
+    return [name for name in partition.names() if name.endswith(".parquet")]
+
+
+def _net_rows(added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Each row that the two have in different numbers, with its ``_surplus`` in the first."""
+    signed = added.withColumn("_sign", F.lit(1)).union(removed.withColumn("_sign", F.lit(-1)))
+    return signed.groupBy(*added.columns).agg(F.sum("_sign").alias("_surplus")).filter("_surplus != 0")
+
+
+def _repeated(counted: DataFrame, times: str) -> DataFrame:
+    return counted.withColumn("_surplus", F.expr(f"explode(array_repeat(0, int({times})))")).drop("_surplus")
 
 
 class Selection:
-    """The entities that occur in ``rows``, worked out once for any number of reads and replacements."""
+    """The entities that occur in ``rows``, worked out once for any number of reads and replacements.
 
-    def __init__(self, rows: DataFrame, key: str) -> None:
-        self._rows = rows
-        self._key = key
-        self._buckets: dict[int, set[str]] = {}
+    With ``on``, the date column of a dated store, it selects only the days of each entity that occur.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, on: str | None = None) -> None:
+        self.columns = [key, on] if on else [key]
+        self._rows, self._key, self._on = rows, key, on
+        self._occupied: dict[int, set[str]] = {}
 
     @cached_property
     def distinct(self) -> DataFrame:
         """Each key once."""
-        return materialize(self._rows.select(self._key).distinct())
+        return materialize(self._rows.select(*self.columns).distinct())
 
     @cached_property
     def lookup(self) -> DataFrame:
         """The keys as the small side of a join."""
         return hint_if_small(self.distinct)
 
-    def buckets(self, count: int) -> set[str]:
-        """The buckets that hold these entities in a store of ``count`` buckets."""
-        if count not in self._buckets:
-            self._buckets[count] = _occupied_buckets(self.distinct, self._key, count)
-        return self._buckets[count]
+    def within(self, rows: DataFrame) -> DataFrame:
+        """The selected ones of ``rows``."""
+        return rows.join(self.lookup, self.columns, "left_semi").select(*rows.columns)
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The other ones of ``rows``."""
+        return rows.join(self.lookup, self.columns, "left_anti").select(*rows.columns)
+
+    def narrow(self, partitions: set[str]) -> set[str]:
+        """Those of a store's partitions that can hold selected rows."""
+        count = _bucket_count(partitions)
+        if count not in self._occupied:
+            places = self.distinct.select(_partition_of(self._key, count, self._on)).distinct()
+            self._occupied[count] = {place for (place,) in places.collect()}
+        return {name for name in partitions if (name if self._on else name.split("/")[-1]) in self._occupied[count]}
 
 
 class _Journal:
@@ -76,18 +116,19 @@ class _Journal:
     def __init__(self, folder: HadoopPath) -> None:
         self._folder = folder
 
-    def note_staged(self, buckets: set[str]) -> None:
-        (self._folder / f"{self._last_change() + 1}.staged").write_json(sorted(buckets))
+    def note_staged(self, staging: str, rewritten: set[str]) -> None:
+        (self._folder / f"{self._last_change() + 1}.staged").write_json([staging, sorted(rewritten)])
 
     def note_published(self) -> None:
         (self._folder / f"{self._last_change()}.published").write_json({})
 
-    def unpublished(self) -> set[str]:
-        """The buckets of a change that is staged but not yet published."""
+    def unpublished(self) -> tuple[str, set[str]] | None:
+        """The staging folder and the rewritten partitions of a change that is not yet published."""
         change = self._last_change()
         if change == 0 or (self._folder / f"{change}.published").exists():
-            return set()
-        return set((self._folder / f"{change}.staged").read_json())
+            return None
+        staging, rewritten = (self._folder / f"{change}.staged").read_json()
+        return staging, set(rewritten)
 
     def _last_change(self) -> int:
         def is_absent(change: int) -> bool:
@@ -100,23 +141,23 @@ class _Journal:
 
 
 class EntityStore:
-    """An ordinary partitioned Parquet table whose folders are hash buckets of an entity key.
+    """An ordinary partitioned Parquet table whose folders are hash buckets of an entity key, and years of a panel.
 
-    A folder per entity would mean millions of tiny files; buckets keep the files large, and a change
-    still rewrites only the folders of the entities that it touches. Folder names such as
-    ``bucket=3-of-64`` carry the bucket count, so a store is always reopened with the count it was made with.
+    Folder names such as ``bucket=3-of-64`` carry the bucket count, so a store is always reopened with the count it
+    was made with. A change is first compared with what is stored, and costs what differs. Rows that only add to a
+    partition are written once, beside the table, and renamed into it. Only a partition that loses rows is rewritten.
 
-    Rewriting a bucket puts its other entities at risk if the job stops midway. So the new buckets are
-    first written beside the table and noted in a journal, and only then published by dynamic partition
-    overwrite. If that is cut short, readers see the staged buckets and the next writer finishes the job.
-    One job at a time may write to a store.
+    Rewriting puts a partition's other entities at risk if the job stops midway. So its new content is staged and
+    noted in a journal before Spark overwrites it. If that is cut short, readers see the staged rows and the next
+    writer finishes the job. One job at a time may write to a store.
 
     Args:
         key: The column that names the entity.
         order: How the rows of an entity are sorted within the files.
-        small_entities: Promises that no entity is large, as in a panel. Rows that arrive partitioned
-            by the key are then written without another shuffle.
-        buckets: For a new store; by default about one per core of the cluster.
+        small_entities: Promises that no entity is large, as in a panel. A whole table that arrives
+            partitioned by the key is then written without another shuffle.
+        buckets: For a new store; by default about one per core, or per gigabyte of its input files.
+        dated_by: A date column by whose years the buckets are divided.
     """
 
     def __init__(
@@ -128,6 +169,7 @@ class EntityStore:
         order: Sequence[str] = (),
         small_entities: bool = False,
         buckets: int | None = None,
+        dated_by: str | None = None,
     ) -> None:
         self.path = path
         self.key = key
@@ -135,100 +177,140 @@ class EntityStore:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._order = order
         self._root = HadoopPath(spark, path)
-        self._staging = self._root / "_staging"
         self._journal = _Journal(self._root / "_journal")
         self._small_entities = small_entities
-        self._new_buckets = buckets or _default_buckets(spark)
+        self._new_buckets = buckets
+        self._dated_by = dated_by
 
     def read(self, entities: Selection | None = None) -> DataFrame:
-        """All rows, or those of ``entities``, whose buckets alone are scanned. Valid until the next change."""
-        folders = _bucket_folders(self._root)
+        """All rows, or those of ``entities``, whose partitions alone are scanned. Valid until the next change."""
+        holdings = {self._root: _partitions(self._root)}
         if unpublished := self._journal.unpublished():
-            folders = {bucket: folders[bucket] for bucket in folders.keys() - unpublished}
-            folders |= _bucket_folders(self._staging)
-        if entities is None or not folders:
-            return self._scan(folders)
-        return self._rows_of(self._scan(folders, entities.buckets(_bucket_count(folders))), entities)
+            holdings[self._root] -= unpublished[1]
+            holdings |= {staged: _partitions(staged) for staged in self._staged(self._root / unpublished[0])}
+        wanted = set().union(*holdings.values())
+        if entities is not None and wanted:
+            wanted = entities.narrow(wanted)
+        rows = self._scan(f"{table}/{name}" for table, names in holdings.items() for name in names & wanted)
+        return rows if entities is None or not wanted else entities.within(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Put ``rows`` in place of the whole table."""
-        self._write(self._arrange(self._new_buckets, rows), self._root, "static")
+        self._write(self._arrange_whole(rows), self._root, "static")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files, without reading or rewriting any others."""
-        folders = self._settled_folders()
-        arranged = self._arrange(_bucket_count(folders) if folders else self._new_buckets, rows)
-        arranged.write.partitionBy("bucket").mode("append").parquet(self.path)
+        partitions = self._settled_partitions()
+        arranged = self._arrange(rows, _bucket_count(partitions)) if partitions else self._arrange_whole(rows)
+        arranged.write.partitionBy(*_LEVELS[not self._dated_by :]).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame, entities: Selection | None = None) -> None:
         """Put ``rows`` in place of all stored rows of the same entities.
 
         ``entities`` must name those of ``rows`` and may name more, whose rows are then removed.
         """
+        if entities is None and self._root.exists():
+            rows = materialize(rows)
         self.update(entities or Selection(rows, self.key), lambda _stored: rows)
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Let ``resolve`` choose what remains of ``rows`` and the stored rows of the same entities."""
+        """Let ``resolve`` choose among ``rows`` and the stored rows of the same entities and, if dated, days."""
         arrivals = rows.select(*self.schema.names)
-        self.update(Selection(rows, self.key), lambda stored: resolve(stored.unionByName(arrivals)))
+        self.update(Selection(rows, self.key, self._dated_by), lambda stored: resolve(stored.unionByName(arrivals)))
 
     def update(self, entities: Selection, change: Callable[[DataFrame], DataFrame]) -> None:
         """Put what ``change`` makes of the stored rows of ``entities`` in their place."""
-        folders = self._settled_folders()
-        if not folders:
+        partitions = self._settled_partitions()
+        if not partitions:
             # The first rows of a store endanger no others, so they need no staging.
-            self._write(self._arrange(self._new_buckets, change(self._scan({}))), self._root, "dynamic")
+            self._write(self._arrange_whole(change(self._scan([]))), self._root, "dynamic")
+            return
+        count = _bucket_count(partitions)
+        place = _partition_of(self.key, count, self._dated_by)
+        before = self.read(entities)
+        difference = materialize(_net_rows(change(before).select(*self.schema.names), before))
+        touched = dict(difference.groupBy(place).agg(F.min("_surplus") < 0).collect())
+        if not touched:
             return
-        count = _bucket_count(folders)
-        if touched := entities.buckets(count):
-            stored = self._scan(folders, touched)
-            changed = change(self._rows_of(stored, entities))
-            kept = stored.join(entities.lookup, self.key, "left_anti")
-            self._write(self._arrange(count, kept, changed), self._staging, "static")
-            self._journal.note_staged(touched)
-            self._publish(touched)
-
-    def _settled_folders(self) -> dict[str, str]:
-        """The table's buckets, after finishing a publication that was cut short."""
+        rewritten = {name for name, loses_rows in touched.items() if loses_rows or self._is_crowded(name)}
+        stored = self._scan(f"{self._root}/{name}" for name in rewritten)
+        surviving = entities.within(stored).exceptAll(_repeated(difference, "-_surplus"))
+        kept = surviving.union(entities.outside(stored))
+        self._commit(kept.union(_repeated(difference, "_surplus")), rewritten, count)
+
+    def compact(self, entities: Selection, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite those partitions of ``entities`` that many appends have grown, keeping what ``resolve`` leaves."""
+        partitions = self._settled_partitions()
+        if crowded := partitions and set(filter(self._is_crowded, entities.narrow(partitions))):
+            rows = resolve(self._scan(f"{self._root}/{name}" for name in crowded))
+            self._commit(rows, crowded, _bucket_count(partitions))
+
+    def _is_crowded(self, partition: str) -> bool:
+        writes = {re.sub(r"\Apart-[0-9]+-|[.-]c[0-9]{3}\..*", "", name) for name in _data_files(self._root / partition)}
+        return len(writes) > MAX_WRITES
+
+    def _settled_partitions(self) -> set[str]:
+        """The table's partitions, after finishing a publication that was cut short."""
         if unpublished := self._journal.unpublished():
-            self._publish(unpublished)
-        return _bucket_folders(self._root)
+            self._publish(self._root / unpublished[0], unpublished[1])
+        return _partitions(self._root)
 
-    def _scan(self, folders: dict[str, str], buckets: set[str] | None = None) -> DataFrame:
-        paths = [path for bucket, path in folders.items() if buckets is None or bucket in buckets]
-        if not paths:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        if not (paths := sorted(folders)):
             return empty_table(self._spark, self.schema)
         return self._spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _rows_of(self, stored: DataFrame, entities: Selection) -> DataFrame:
-        return stored.join(entities.lookup, self.key, "left_semi").select(*self.schema.names)
-
-    def _arrange(self, count: int, *parts: DataFrame) -> DataFrame:
-        """Gather the rows of ``parts`` into ``count`` buckets.
-
-        Spark drops the shuffle by key for a part that is partitioned so already. Rebalancing always
-        shuffles, but splits the bucket of a hot entity over several tasks.
-        """
-        bucketed = [part.select(*self.schema.names, _bucket_of(self.key, count).alias("bucket")) for part in parts]
-        if self._small_entities and shuffle_partitions(self._spark) % count == 0:
-            gathered = reduce(DataFrame.union, (part.repartition(self.key) for part in bucketed)).repartition(self.key)
-        else:
-            gathered = reduce(DataFrame.union, bucketed).hint("rebalance", "bucket")
-        return gathered.sortWithinPartitions("bucket", self.key, *self._order)
+    def _arrange(self, rows: DataFrame, count: int, **above: Column) -> DataFrame:
+        """Gather the rows of each partition, over as many tasks as its size calls for."""
+        levels = above | _levels(self.key, count, self._dated_by)
+        gathered = rows.select(*self.schema.names).withColumns(levels).hint("rebalance", *levels)
+        return gathered.sortWithinPartitions(*levels, self.key, *self._order)
+
+    def _arrange_whole(self, rows: DataFrame) -> DataFrame:
+        """Lay out a new table. Spark drops the shuffle by key for rows that are partitioned so already."""
+        count = self._new_buckets or _default_buckets(rows)
+        if not (self._small_entities and _nested(count, shuffle_partitions(self._spark))):
+            return self._arrange(rows, count)
+        levels = _levels(self.key, count, self._dated_by)
+        gathered = rows.select(*self.schema.names).repartition(self.key).withColumns(levels)
+        return gathered.sortWithinPartitions(*levels, self.key, *self._order)
 
     @staticmethod
-    def _write(bucketed: DataFrame, folder: HadoopPath, overwrite_mode: str) -> None:
-        writer = bucketed.write.partitionBy("bucket").option("partitionOverwriteMode", overwrite_mode)
+    def _write(arranged: DataFrame, folder: HadoopPath, overwrite_mode: str) -> None:
+        levels = [name for name in ("rewrites", *_LEVELS) if name in arranged.columns]
+        writer = arranged.write.partitionBy(*levels).option("partitionOverwriteMode", overwrite_mode)
         writer.mode("overwrite").parquet(str(folder))
 
-    def _publish(self, touched: set[str]) -> None:
-        """Copy the staged buckets into the table. Doing it twice does no harm."""
-        staged = _bucket_folders(self._staging)
-        bucket = _bucket_of(self.key, _bucket_count(touched))
-        self._write(self._scan(staged).withColumn("bucket", bucket), self._root, "dynamic")
-        for name, path in _bucket_folders(self._root).items():
-            if name in touched and name not in staged:
-                empty_table(self._spark, self.schema).write.mode("overwrite").parquet(path)
+    @staticmethod
+    def _staged(staging: HadoopPath) -> tuple[HadoopPath, HadoopPath]:
+        """The staged tables of the rows to add, and of the partitions to rewrite."""
+        return staging / "rewrites=false", staging / "rewrites=true"
+
+    def _commit(self, rows: DataFrame, rewritten: set[str], count: int) -> None:
+        """Make ``rows`` the whole content of the ``rewritten`` partitions, and add the rest of them to theirs."""
+        rewrites = _partition_of(self.key, count, self._dated_by).isin(rewritten)
+        staging = NewFolder(self._spark, self.path, "_staging")
+        try:
+            self._write(self._arrange(rows, count, rewrites=rewrites), staging, "static")
+        except Exception:
+            staging.discard()
+            raise
+        self._journal.note_staged(staging.name, rewritten)
+        self._publish(staging, rewritten)
+        staging.discard()
+
+    def _publish(self, staging: HadoopPath, rewritten: set[str]) -> None:
+        """Bring a staged change into the table. Doing it twice does no harm."""
+        additions, replacements = self._staged(staging)
+        if replaced := _partitions(replacements):
+            rows = self._scan(f"{replacements}/{name}" for name in replaced)
+            levels = _levels(self.key, _bucket_count(replaced), self._dated_by)
+            self._write(rows.withColumns(levels), self._root, "dynamic")
+        for name in rewritten - replaced:
+            empty_table(self._spark, self.schema).write.mode("overwrite").parquet(f"{self._root}/{name}")
+        for name in _partitions(additions):
+            for file in _data_files(additions / name):
+                (additions / f"{name}/{file}").move_into(self._root / name)
         self._journal.note_published()
 
 

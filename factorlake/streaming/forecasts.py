@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factorlake import schemas
@@ -24,8 +25,10 @@ from factorlake.sources.tables import read_table_or_nothing
 from factorlake.streaming.runner import start
 from factorlake.streaming.state import History
 
-_HALVES = f"month_start date, {schemas.FORECASTS}, {TARGET} double"
+_TICKER_GROUPS = 4096
+_HALVES = f"ticker_group int, month_start date, {schemas.FORECASTS}, {TARGET} double"
 _MONTHLY_ERRORS = "month_start date, pairs bigint, mse double, mae double"
+_GROUP_ERRORS = f"ticker_group int, {_MONTHLY_ERRORS}"
 
 
 def prediction_log(lake: Lake) -> DataFrame:
@@ -35,7 +38,7 @@ def prediction_log(lake: Lake) -> DataFrame:
 
 def latest_store(lake: Lake) -> EntityStore:
     """What :func:`maintain_latest` maintains."""
-    return lake.ticker_store("latest_forecasts", schemas.FORECASTS)
+    return lake.store("latest_forecasts", schemas.FORECASTS, "ticker")
 
 
 def error_store(lake: Lake) -> EntityStore:
@@ -68,17 +71,28 @@ def maintain_errors(
     """Keep the monthly errors of forecasts against realized returns, whichever of the two arrives first.
 
     A join of two streams could not withdraw a forecast that is superseded. So both halves of each pair
-    are kept in a store by month, and the months that a batch touches are measured again.
+    are kept by month and by a hashed group of tickers. A batch measures only the groups and months that it
+    touches, and a month's figures are put together from those of its groups.
     """
-    match = partial(evaluation.match_halves, keys=["month_start", *BAR_KEY])
-    halves = History(lake.store("state/monthly_errors", _HALVES, "month_start"), match)
+    cell = ["ticker_group", "month_start"]
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        halves.add(batch, batch_id)
-        months = Selection(batch, "month_start")
-        pairs = evaluation.complete_pairs(halves.current(months))
-        error_store(lake).replace(evaluation.regression_metrics(pairs, ["month_start"]), months)
+    def cell_store(name: str, schema: str, buckets: int | None) -> EntityStore:
+        return EntityStore(lake.spark, lake.path(name), schema, cell[0], cell[1:], buckets=buckets, dated_by=cell[1])
 
+    match = partial(evaluation.match_halves, keys=[*cell, *BAR_KEY])
+    halves = History(cell_store("state/forecast_halves", _HALVES, lake.buckets), match)
+    measured = cell_store("state/group_errors", _GROUP_ERRORS, buckets=1)
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        cells = halves.add(batch, "month_start")
+        measured.replace(evaluation.regression_metrics(evaluation.complete_pairs(halves.current(cells)), cell), cells)
+        months = Selection(cells.distinct, "month_start")
+        means = (F.expr(f"sum({name} * pairs) / sum(pairs) as {name}") for name in ("mse", "mae"))
+        totals = months.within(measured.read()).groupBy("month_start").agg(F.sum("pairs").alias("pairs"), *means)
+        error_store(lake).replace(totals, months)
+
+    group = F.pmod(F.xxhash64("ticker"), F.lit(_TICKER_GROUPS)).cast("int")
     arrivals = evaluation.pair_halves(forecasts, features)
-    writer = arrivals.withColumn("month_start", month_start("trade_date")).writeStream.foreachBatch(apply)
+    placed = arrivals.withColumns({"ticker_group": group, "month_start": month_start("trade_date")})
+    writer = placed.writeStream.foreachBatch(apply)
     return start(writer, lake, "monthly_errors", interval)

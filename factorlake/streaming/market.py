@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factorlake import schemas
 from factorlake.config import DEFAULT_FEATURES, TARGET, FeatureConfig
 from factorlake.operators import features, prices
+from factorlake.operators.identifiers import select_entities
 from factorlake.operators.tables import project_output
 from factorlake.plans.lake import Lake
 from factorlake.session import materialize
 from factorlake.sources.store import EntityStore, Selection
+from factorlake.sources.tables import read_table_or_nothing, write_table
 from factorlake.streaming.runner import start
 from factorlake.streaming.state import History
 
+_RETURNS = "ticker string, trade_date date, horizon_date date, future_return double"
+_CALENDAR = "as_of date, bench_close double"
+
 
 def bar_store(lake: Lake) -> EntityStore:
     """What :func:`upsert_bars` maintains."""
@@ -58,35 +66,60 @@ def maintain_features(
     """
     closes = History(lake.ticker_store("state/model_inputs", schemas.CLOSES), prices.newest_download)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        wanted = batch.join(universe, "ticker", "left_semi")
-        closes.add(wanted, batch_id)
-        touched = Selection(wanted, "ticker")
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        touched = closes.add(batch.join(universe, "ticker", "left_semi"))
+        listings = touched.within(universe)
+        reports = select_entities(silver, listings)
         history = prices.usable_history(closes.current(touched), config)
-        input_store(lake).replace(features.unlabelled_features(silver, history, universe, shares, config), touched)
+        inputs = features.unlabelled_features(reports, history, listings, touched.within(shares), config)
+        input_store(lake).replace(inputs, touched)
 
     writer = project_output(bars, schemas.CLOSES).writeStream.foreachBatch(apply)
     return start(writer, lake, "model_inputs", interval)
 
 
+def _changed_days(applied: DataFrame, calendar: DataFrame) -> list[date]:
+    """The days on which two benchmark calendars differ."""
+    days = applied.withColumnRenamed("bench_close", "applied").join(calendar, "as_of", "full")
+    return sorted(row.as_of for row in days.filter("applied is distinct from bench_close").collect())
+
+
+def _returns_touching(returns: DataFrame, days: list[date]) -> DataFrame:
+    """The returns that start or end on one of the sorted days. The range lets the scan skip the other files."""
+    start, end = F.col("trade_date"), F.col("horizon_date")
+    return returns.filter((end >= days[0]) & (start <= days[-1])).filter(start.isin(days) | end.isin(days))
+
+
 def maintain_labels(
     lake: Lake, bars: DataFrame, config: FeatureConfig = DEFAULT_FEATURES, interval: str | None = None
 ) -> StreamingQuery:
     """Publish each bar's excess return once it is known, and correct it when history is downloaded again.
 
-    A batch recomputes its own tickers, or all of them if it adds to the benchmark's newest download.
+    The job keeps every stock's own returns, and the benchmark calendar that the labels were last made with.
+    A batch recomputes its own tickers, and of the others only the labels whose benchmark closes it changed.
     """
     closes = History(lake.ticker_store("state/labels", schemas.CLOSES), prices.newest_download)
+    returns = lake.ticker_store("state/returns", _RETURNS)
+    benchmark = Selection(lake.spark.range(1).select(F.lit(config.benchmark).alias("ticker")), "ticker")
+    applied_path = lake.path("state/labelled_calendar")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        closes.add(batch, batch_id)
-        benchmark = materialize(prices.benchmark_bars(closes.current(), config))
-        news = prices.benchmark_bars(batch, config).join(benchmark.limit(1), "fetched_at", "left_semi")
-        touched = Selection(batch, "ticker") if news.isEmpty() else closes.everything()
-        history = prices.usable_history(closes.current(touched), config)
-        calendar = prices.fill_benchmark(prices.usable_history(benchmark, config), config)
-        labels = features.forward_excess_returns(history, calendar, config)
-        label_store(lake).replace(labels.dropna(subset=TARGET), touched)
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        touched = closes.add(batch)
+        quotes = prices.usable_history(closes.current(benchmark), config)
+        calendar = materialize(project_output(prices.fill_benchmark(quotes, config), _CALENDAR))
+
+        def publish(own_returns: DataFrame, selection: Selection) -> None:
+            labels = features.excess_returns(own_returns, calendar, config)
+            label_store(lake).replace(labels.dropna(subset=TARGET), selection)
+
+        if days := _changed_days(read_table_or_nothing(lake.spark, applied_path, _CALENDAR), calendar):
+            affected = touched.outside(_returns_touching(returns.read(), days))
+            if not affected.isEmpty():
+                publish(affected, Selection(affected, *prices.BAR_KEY))
+            write_table(calendar.coalesce(1), applied_path)
+        history = prices.stock_bars(prices.usable_history(closes.current(touched), config), config)
+        returns.replace(features.stock_returns(history, config).dropna(subset="future_return"), touched)
+        publish(returns.read(touched), touched)
 
     writer = project_output(bars, schemas.CLOSES).writeStream.foreachBatch(apply)
     return start(writer, lake, "labels", interval)

@@ -9,28 +9,24 @@ from pyspark.sql import DataFrame
 
 from factorlake.sources.store import EntityStore, Selection
 
-COMPACT_EVERY = 20
-
 
 @dataclass(frozen=True)
 class History:
     """Rows that are appended as they arrive and reduced to their current versions when they are read.
 
     A batch thus writes only its own rows. ``resolve`` must ignore repeated rows, so that a batch which is
-    replayed after a failure does no harm. Now and then the superseded rows are dropped for good.
+    replayed after a failure does no harm. A partition that has grown drops its superseded rows for good.
     """
 
     store: EntityStore
     resolve: Callable[[DataFrame], DataFrame]
 
-    def add(self, batch: DataFrame, batch_id: int) -> None:
+    def add(self, batch: DataFrame, on: str | None = None) -> Selection:
+        """Append a batch, and give the entities that it touches, or with ``on`` their dates."""
+        touched = Selection(batch, self.store.key, on)
         self.store.append(self.resolve(batch))
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            self.store.update(self.everything(), self.resolve)
-
-    def everything(self) -> Selection:
-        """All entities that have arrived so far."""
-        return Selection(self.store.read(), self.store.key)
+        self.store.compact(touched, self.resolve)
+        return touched
 
-    def current(self, entities: Selection | None = None) -> DataFrame:
+    def current(self, entities: Selection) -> DataFrame:
         return self.resolve(self.store.read(entities))

@@ -2,10 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from factorlake import schemas
+from factorlake.operators.prices import newest_bars
+from factorlake.sources.files import HadoopPath
 from factorlake.sources.store import EntityStore, Selection, write_by_entity
-from tests.builders import rows, table
+from tests.builders import bar, day, rows, setting, table
 
 SCHEMA = "name string, amount int"
 START = [(f"e{number}", number) for number in range(12)]
@@ -93,3 +97,70 @@ def test_a_change_that_fails_while_staging_leaves_the_store_as_it_was(spark, sto
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         store.replace(failing)
     assert rows(store.read()) == sorted(START)
+
+
+def test_replacing_rows_by_themselves_touches_no_file(store):
+    before = data_files(store)
+    store.replace(table(SCHEMA, START))
+    assert data_files(store) == before
+
+
+def test_a_large_partition_is_rewritten_by_several_tasks(spark, tmp_path):
+    large = EntityStore(spark, str(tmp_path), SCHEMA, "name", small_entities=True, buckets=1)
+    with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        large.overwrite(spark.range(50_000).selectExpr("string(id) as name", "int(id) as amount"))
+    with setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"):
+        large.replace(table(SCHEMA, [("7", -1)]))
+    assert len(data_files(large)) > 1
+    assert large.read().count() == 50_000
+    assert not list(tmp_path.glob("_staging*"))
+
+
+class TestPanels:
+    @pytest.fixture
+    def panel(self, lake):
+        bars = lake.ticker_store("bars", schemas.BARS)
+        bars.overwrite(table("price_bars", [bar(ticker, n, 1) for ticker in "ABCDEF" for n in (0, 400, 401)]))
+        return bars
+
+    @staticmethod
+    def files(panel):
+        return set(Path(panel.path).glob("year=*/bucket=*/*.parquet"))
+
+    def test_a_new_day_is_written_once_and_touches_no_stored_file(self, panel, monkeypatch):
+        before, write, writes = self.files(panel), EntityStore._write, []
+        monkeypatch.setattr(EntityStore, "_write", staticmethod(lambda *arguments: writes.append(write(*arguments))))
+        panel.merge(table("price_bars", [bar(ticker, 402, 2) for ticker in "ABCDEF"]), newest_bars)
+        assert before < self.files(panel)
+        assert sum(pq.read_metadata(path).num_rows for path in self.files(panel) - before) == 6
+        assert (len(writes), panel.read().count()) == (1, 24)
+
+    def test_a_revised_bar_rewrites_one_bucket_of_one_year(self, panel):
+        before = self.files(panel)
+        panel.merge(table("price_bars", [bar("A", 400, 9, hours=1)]), newest_bars)
+        (changed,) = {path.parent for path in before ^ self.files(panel)}
+        assert changed.parent.name == "year=2021"
+        assert rows(panel.read().filter("close_px != 1"), "ticker", "trade_date") == [("A", day(400))]
+        assert panel.read().count() == 18
+
+    def test_renames_that_were_cut_short_lose_and_repeat_nothing(self, panel, monkeypatch):
+        move, arrivals = HadoopPath.move_into, table("price_bars", [bar(ticker, 800, 2) for ticker in "ABCDEF"])
+
+        def stop_after_one(file, folder):
+            move(file, folder)
+            raise InterruptedError
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(HadoopPath, "move_into", stop_after_one)
+            panel.merge(arrivals, newest_bars)
+        assert panel.read().count() == 24
+        panel.merge(arrivals, newest_bars)
+        assert sum(pq.read_metadata(path).num_rows for path in self.files(panel)) == 24
+
+    def test_only_partitions_that_grew_are_compacted(self, panel, monkeypatch):
+        monkeypatch.setattr("factorlake.sources.store.MAX_WRITES", 1)
+        before, revised = self.files(panel), table("price_bars", [bar("A", 0, 9, hours=1)])
+        panel.append(revised)
+        panel.compact(Selection(panel.read(), "ticker"), newest_bars)
+        assert len({path.parent for path in before ^ self.files(panel)}) == 1
+        assert panel.read().count() == 18

@@ -12,12 +12,13 @@ from factorlake.config import MODEL_INPUTS, FeatureConfig
 from factorlake.ml.mlp import MLPModel
 from factorlake.ml.model import ReturnModel
 from factorlake.ml.scaling import ScalerModel
+from factorlake.operators import evaluation, features
 from factorlake.operators.identifiers import universe_shares
 from factorlake.operators.reports import silver_rows
 from factorlake.plans.fundamentals import seed_bronze
 from factorlake.sources.store import EntityStore
 from factorlake.sources.tables import read_stream
-from factorlake.streaming import filings, forecasts, market, state
+from factorlake.streaming import filings, forecasts, market
 from tests.builders import NAN, arrow_table, bar, day, document, fetch, moment, padded, record, report, rows, table
 
 ONE_ROW = FeatureConfig(report_lag_days=0, extend_tail=True, growth_periods=1, horizon=1)
@@ -25,7 +26,7 @@ ONE_ROW = FeatureConfig(report_lag_days=0, extend_tail=True, growth_periods=1, h
 
 @pytest.fixture(autouse=True)
 def compact_often(monkeypatch):
-    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
+    monkeypatch.setattr("factorlake.sources.store.MAX_WRITES", 1)
 
 
 @pytest.fixture
@@ -126,3 +127,49 @@ def test_a_newer_forecast_withdraws_the_older_ones_error(lake, deliver):
     assert after([("A", day(0), 3, moment(1))], [outcome(40, 1)]) == []
     assert after([("A", day(40), 0, moment(1))], [outcome(0, 1)]) == [(day(0), 1, 4, 2), (day(31), 1, 1, 1)]
     assert after([("A", day(40), None, moment(2)), ("A", day(0), 9, moment(0))], []) == [(day(0), 1, 4, 2)]
+
+
+@pytest.fixture
+def watch(monkeypatch):
+    """Record some columns of the rows that an operator is given from now on."""
+
+    def start(module, name, *cols):
+        operator, seen = getattr(module, name), []
+
+        def recording(df, *arguments):
+            seen.extend(rows(df, *cols))
+            return operator(df, *arguments)
+
+        monkeypatch.setattr(module, name, recording)
+        return seen
+
+    return start
+
+
+def test_a_batch_of_one_ticker_processes_only_its_companys_reports(lake, deliver, watch):
+    universe = table("universe", [("A", "1", "1"), ("B", "2", "1")])
+    silver = silver_rows(table("stored_reports", [report(cik, day(0), equity=1) for cik in (1, 2, 3)]))
+    processed, stream = watch(features, "unlabelled_features", "cik"), deliver("price_bars", bar("B", 0, 1))
+    market.maintain_features(lake, stream, silver, universe, universe_shares(universe), ONE_ROW).awaitTermination()
+    assert processed == [(padded(2),)]
+
+
+def test_a_new_benchmark_day_recomputes_only_the_labels_that_start_or_end_on_it(lake, deliver, watch):
+    bars = [*(bar("A", n, 2**n) for n in range(6)), *(bar("MKT500", n, 1) for n in range(4))]
+    market.maintain_labels(lake, deliver("price_bars", *bars), ONE_ROW).awaitTermination()
+    relabelled = watch(features, "excess_returns", "trade_date")
+    downloaded_again = [bar("MKT500", n, 1, hours=1) for n in range(5)]
+    market.maintain_labels(lake, deliver("price_bars", *downloaded_again), ONE_ROW).awaitTermination()
+    assert relabelled == [(day(3),), (day(4),)]
+    assert rows(market.label_store(lake).read(), "trade_date", "excess_ret") == [(day(n), 1) for n in range(4)]
+
+
+def test_a_late_forecast_is_matched_within_its_own_group_and_month(lake, deliver, watch):
+    cells = [(ticker, day(n)) for ticker in "ABCD" for n in (0, 40)]
+    realized = deliver("feature_rows", *({"ticker": t, "trade_date": on, "excess_ret": 1} for t, on in cells))
+    made = deliver("forecasts", *((*cell, 1, moment(0)) for cell in cells))
+    forecasts.maintain_errors(lake, made, realized).awaitTermination()
+    reread = watch(evaluation, "complete_pairs", "ticker", "trade_date")
+    forecasts.maintain_errors(lake, deliver("forecasts", ("A", day(0), 5, moment(1))), realized).awaitTermination()
+    assert reread == [("A", day(0))]
+    assert rows(forecasts.error_store(lake).read()) == [(day(0), 4, 4, 1), (day(31), 4, 0, 0)]
