@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from factorlake.config import DEFAULT_FEATURES, DEFAULT_TRAINING, FeatureConfig, RateCycle, TrainingConfig
-from factorlake.operators.cleaning import UnusableInputError
+from factorlake.operators.cleaning import require_rows
 from factorlake.operators.identifiers import resolved_companies
 from factorlake.plans import features, fundamentals, landing, modelling
 from factorlake.plans.end_to_end import STAGES, FullRun
@@ -19,7 +19,6 @@ from factorlake.sources.documents import read_company_facts
 from factorlake.sources.foreign_files import read_price_files
 from factorlake.sources.inventory import parquet_inventory
 from factorlake.sources.shares import read_shares
-from factorlake.sources.tables import read_table
 
 Options = argparse.Namespace
 
@@ -30,7 +29,8 @@ def _feature_config(options: Options) -> FeatureConfig:
 
 def _training_config(options: Options) -> TrainingConfig:
     cycle = RateCycle() if options.cyclical_rate else None
-    return TrainingConfig(epochs=options.epochs, dropout=options.dropout, rate_cycle=cycle, classify=options.classify)
+    chosen = {name: getattr(options, name) for name in ("epochs", "shards", "dropout", "classify")}
+    return TrainingConfig(rate_cycle=cycle, **chosen)
 
 
 def _land(lake: Lake, inputs: Inputs, options: Options) -> None:
@@ -62,6 +62,11 @@ def _bronze(lake: Lake, _inputs: Inputs, options: Options) -> None:
         fundamentals.build_bronze(lake, fetches)
 
 
+def _bronze_files(lake: Lake, _inputs: Inputs, options: Options) -> None:
+    """Turn each JSON document of a folder into bronze rows of its own, whatever its name."""
+    fundamentals.build_bronze_from_files(lake, options.folder)
+
+
 def _silver(lake: Lake, inputs: Inputs, options: Options) -> None:
     """Stack the bronze rows of the named companies, or of all, into the silver table."""
     companies = None
@@ -73,13 +78,22 @@ def _silver(lake: Lake, inputs: Inputs, options: Options) -> None:
 
 def _features(lake: Lake, inputs: Inputs, options: Options) -> None:
     """Build the feature table from the silver table, the price store and the shares file."""
-    silver = read_table(lake.spark, lake.silver_path)
-    if "period_end" not in silver.columns:
-        raise UnusableInputError("Features need the silver table by report. Build it again without --daily.")
+    silver = require_rows(fundamentals.read_silver(lake), "There is no silver table yet. Build it first.")
     shares = read_shares(lake.spark, options.shares or lake.shares_path)
     features.build_features(lake, silver, lake.prices.read(), inputs["universe"], shares, _feature_config(options))
 
 
+def _features_as_filed(lake: Lake, inputs: Inputs, options: Options) -> None:
+    """Build the feature table without look-ahead, from the saved documents, the price store and dated share counts."""
+    tables = lake.raw.read(), lake.prices.read(), inputs["universe"], inputs["quote_snapshots"]
+    features.build_point_in_time_features(lake, *tables, _feature_config(options))
+
+
+def _factors(lake: Lake, inputs: Inputs, _options: Options) -> None:
+    """Build the wide factor table from the feature table."""
+    features.build_factor_table(lake, lake.features.read(), inputs["macro_series"])
+
+
 def _train(lake: Lake, _inputs: Inputs, options: Options) -> None:
     """Train the network on the feature table and save it with its scaler."""
     modelling.train_model(lake.features.read(), lake.model_path, _training_config(options), options.split)
@@ -87,7 +101,7 @@ def _train(lake: Lake, _inputs: Inputs, options: Options) -> None:
 
 def _predict(lake: Lake, _inputs: Inputs, options: Options) -> None:
     """Score a feature table with the saved model."""
-    source, target = options.features or lake.features.path, options.out or lake.predictions_path
+    source, target = options.features or lake.features.read(), options.out or lake.predictions_path
     modelling.score(lake.spark, source, lake.model_path, target, options.latest)
 
 
@@ -121,13 +135,16 @@ def _parser() -> argparse.ArgumentParser:
     command("shares", _shares)
     bronze = command("bronze", _bronze)
     bronze.add_argument("companies", nargs="*", help="CIKs")
-    bronze.add_argument("--files", help="read this folder of <cik>.json files instead")
+    bronze.add_argument("--files", help="read this folder of JSON documents instead")
+    command("bronze-files", _bronze_files).add_argument("folder")
     silver = command("silver", _silver)
     silver.add_argument("companies", nargs="*", help="tickers or CIKs")
     silver.add_argument("--files", help="read this folder of per-company Parquet files instead")
     silver.add_argument("--daily", action="store_true", help="one row per calendar day")
     silver.add_argument("--clip-outliers", action="store_true", help="winsorize within each fiscal period")
     command("features", _features).add_argument("--shares", help="shares CSV to use instead of the lake's")
+    command("features-as-filed", _features_as_filed)
+    command("factors", _factors)
     train = command("train", _train)
     train.add_argument("--split", choices=["random", "time"], default="random")
     predict = command("predict", _predict)
@@ -140,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--until", choices=STAGES, default=STAGES[-1])
     for trainer in (train, run):
         trainer.add_argument("--epochs", type=int, default=DEFAULT_TRAINING.epochs)
+        trainer.add_argument("--shards", type=int, default=DEFAULT_TRAINING.shards, help="tasks that train at once")
         trainer.add_argument("--dropout", type=float, default=DEFAULT_TRAINING.dropout)
         trainer.add_argument("--cyclical-rate", action="store_true")
         trainer.add_argument("--classify", action="store_true", help="learn the direction, not the return")

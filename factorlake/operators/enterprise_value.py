@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.config import DEFAULT_FEATURES, TAG_MAP, Concept, FeatureConfig
-from factorlake.operators.facts import concept_records
+from factorlake.operators.facts import flatten_facts, keep_mapped_tags
 from factorlake.operators.features import join_shares, point_in_time_fundamentals
-from factorlake.operators.latest import dedupe_latest
-from factorlake.session import materialize
+from factorlake.operators.trailing import trailing_year_figures
 
 
 def _standard(*names: str) -> tuple[Concept, ...]:
@@ -19,8 +18,8 @@ def _standard(*names: str) -> tuple[Concept, ...]:
 # The us-gaap tags of what a buyer takes over besides the shares, and of the parts of EBITDA.
 BALANCES = (
     *_standard("assets", "liabilities", "equity"),
-    Concept("long_term_debt", ("LongTermDebt", "LongTermDebtNoncurrent")),
-    Concept("short_term_debt", ("ShortTermBorrowings", "CommercialPaper")),
+    Concept("long_term_debt", ("LongTermDebtNoncurrent", "LongTermDebt")),
+    Concept("short_term_debt", ("DebtCurrent", "ShortTermBorrowings", "CommercialPaper")),
     Concept("cash", ("CashAndCashEquivalentsAtCarryingValue", "Cash")),
 )
 FLOWS = (
@@ -30,46 +29,20 @@ FLOWS = (
     Concept("depreciation", ("DepreciationDepletionAndAmortization", "DepreciationAndAmortization")),
 )
 
-_DAYS_PER_QUARTER = 365.25 / 4
-_RECORD_COLUMNS = ("cik", "concept", "period_end", "filed", "pos", "amount")
 
-
-def trailing_year(flows: DataFrame) -> DataFrame:
-    """Turn records of flows into totals for the twelve months up to each period end.
-
-    An annual figure is one already. A year-to-date figure becomes one by adding the year before and
-    taking away the same part of that year. Figures count as first filed, and a total as filed on the
-    day its last part was.
-    """
-    company = ["cik", "concept"]
-    spans = flows.filter("amount is not null and period_start is not null").withColumns(
-        {
-            "quarters": F.round(F.datediff("period_end", "period_start") / _DAYS_PER_QUARTER).cast("int"),
-            "earliness": -F.unix_date("filed"),
-        }
-    )
-    originals = dedupe_latest(
-        spans.select(*_RECORD_COLUMNS, "period_start", "quarters", "earliness"),
-        [*company, "period_start", "quarters"],
-        ["earliness", "pos"],
-    )
-    years = dedupe_latest(originals.filter("quarters = 4"), [*company, "period_end"], ["earliness", "pos"])
-    parts = originals.filter("quarters between 1 and 3")
-
-    whole_year = years.selectExpr(
-        *company, "period_start", "period_end as year_end", "amount as year_amount", "filed as year_filed"
-    )
-    rest_of_year = parts.join(whole_year, [*company, "period_start"]).selectExpr(
-        *company,
-        "quarters",
-        "date_add(year_end, 1) as period_start",
-        "year_amount - amount as rest_amount",
-        "greatest(filed, year_filed) as rest_filed",
-    )
-    rolled = parts.join(rest_of_year, [*company, "period_start", "quarters"]).withColumns(
-        {"amount": F.expr("amount + rest_amount"), "filed": F.greatest("filed", "rest_filed")}
+def _concept_figures(documents: DataFrame, financing: DataFrame | None) -> DataFrame:
+    """Each concept's balance or trailing year by period end, from the tag that was filed first, then the best."""
+    concepts = (*BALANCES, *FLOWS)
+    roles = {tag: (c.name, place, c in BALANCES) for c in concepts for place, tag in enumerate(c.tags)}
+    sources = [flatten_facts(keep_mapped_tags(documents, concepts)), *([] if financing is None else [financing])]
+    figures = trailing_year_figures(*(source.filter(F.col("tag").isin(*roles)) for source in sources))
+    concept, pos, is_balance = (
+        F.map_from_arrays(F.lit(list(roles)), F.lit(list(values)))[F.col("tag")] for values in zip(*roles.values())
     )
-    return years.select(*_RECORD_COLUMNS).unionByName(rolled.select(*_RECORD_COLUMNS))
+    fitting = figures.filter(F.isnotnull("amount") & (is_balance == (F.col("basis") == "balance")))
+    first = F.min(F.struct(F.col("available_on").alias("filed"), pos.alias("pos"), "amount")).alias("first")
+    chosen = fitting.groupBy("cik", concept.alias("concept"), "period_end").agg(first)
+    return chosen.select("cik", "concept", "period_end", "first.*")
 
 
 def enterprise_value_multiples(
@@ -78,18 +51,17 @@ def enterprise_value_multiples(
     universe: DataFrame,
     shares: DataFrame,
     config: FeatureConfig = DEFAULT_FEATURES,
+    financing: DataFrame | None = None,
 ) -> DataFrame:
     """Per universe bar: market value plus debt less cash, and that over the trailing year's EBITDA.
 
+    The figures come from the ``documents`` and from a table of further ``financing`` facts.
     Many filers tag neither their borrowings nor their depreciation. Total liabilities, as tagged or as
     assets less equity, then stand in for debt, and operating cash flow for EBITDA; ``debt_basis`` and
     ``ebitda_basis`` say which was used. The multiple is null unless EBITDA is positive.
     """
-    concepts = (*BALANCES, *FLOWS)
-    records = materialize(concept_records(documents, concepts).select(*_RECORD_COLUMNS, "period_start"))
-    is_flow = F.col("concept").isin(*(concept.name for concept in FLOWS))
-    figures = trailing_year(records.filter(is_flow)).unionByName(records.filter(~is_flow).drop("period_start"))
-    known = point_in_time_fundamentals(figures, prices, universe, [concept.name for concept in concepts], config)
+    names = [concept.name for concept in (*BALANCES, *FLOWS)]
+    known = point_in_time_fundamentals(_concept_figures(documents, financing), prices, universe, names, config)
 
     borrowings = "coalesce(long_term_debt + short_term_debt, long_term_debt, short_term_debt)"
     obligations = "coalesce(liabilities, assets - equity)"

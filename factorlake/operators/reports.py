@@ -13,7 +13,7 @@ from factorlake.functions.dates import availability_date
 from factorlake.functions.identifiers import normalize_cik
 from factorlake.operators.asof import Updates, asof_calendar
 from factorlake.operators.cleaning import nonfinite_to_null
-from factorlake.operators.timeseries import forward_fill, resample_daily
+from factorlake.operators.timeseries import forward_fill, forward_fill_limited, resample_daily
 from factorlake.session import shuffle_partitions
 
 REPORT_KEY = ("cik", "period_end")
@@ -79,6 +79,15 @@ def daily_fundamentals(silver: DataFrame, config: FeatureConfig = DEFAULT_FEATUR
     return asof_calendar(report_updates(reports, "cik", REPORT_COLUMNS, config), "as_of")
 
 
+def filled_calendar(silver: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
+    """:func:`daily_fundamentals` up to each company's last report, made by filling a calendar of the reports."""
+    reports = _by_company(collapse_reports(silver, config.figures_as_filed))
+    available = availability_date("period_end", config.report_lag_days).alias("as_of")
+    dated = reports.select("cik", available, *REPORT_COLUMNS)
+    days = resample_daily(dated, "cik", "as_of")
+    return forward_fill_limited(days, "cik", "as_of", REPORT_COLUMNS, config.max_age_days)
+
+
 def concept_coverage(silver: DataFrame) -> DataFrame:
     """Per fiscal year and concept: the share of that year's companies that report it."""
     companies = silver.groupBy("fy", "cik").agg(*(F.expr(f"count({name}) > 0 as {name}") for name in CONCEPTS))

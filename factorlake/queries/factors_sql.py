@@ -14,27 +14,33 @@ FROM feature_rows
 
 WINSORIZED_FEATURES = clipped(_FINITE_ROWS, "ticker, trade_date", _STORED_INPUTS, "trade_date")
 
-_ZSCORE = """
+ZSCORE = """
 CASE WHEN count(@) OVER recent = 63 AND min(@) OVER recent < max(@) OVER recent
      THEN (@ - avg(@) OVER recent) / stddev_samp(@) OVER recent END AS @_z"""
 
 ROLLING_ZSCORES = f"""
-SELECT ticker, trade_date, {each(_ZSCORE, MODEL_INPUTS)}
+SELECT ticker, trade_date, {each(ZSCORE, MODEL_INPUTS)}
 FROM ({_FINITE_ROWS}) WINDOW recent AS (PARTITION BY ticker ORDER BY trade_date ROWS 62 PRECEDING)
 """
 
 _BEST_READING = "arg_max(reading, (observed_on, released_on, reading)) FILTER (series = '@') AS @"
 
-MACRO_FACTORS = f"""
+
+def macro_factors_of(panel: str) -> str:
+    """The readings that had been published by each day of a table."""
+    return f"""
 WITH days AS (
     SELECT trade_date, {each(_BEST_READING, ["short_rate", "inflation", "output_growth", "credit_spread"])}
-    FROM (SELECT DISTINCT trade_date FROM feature_rows)
+    FROM (SELECT DISTINCT trade_date FROM {panel})
     JOIN macro_series ON released_on <= trade_date AND trade_date - observed_on BETWEEN 0 AND 400
     WHERE isfinite(reading) GROUP BY trade_date
 )
-SELECT * FROM (SELECT ticker, trade_date FROM feature_rows) LEFT JOIN days USING (trade_date)
+SELECT * FROM (SELECT ticker, trade_date FROM {panel}) LEFT JOIN days USING (trade_date)
 """
 
+
+MACRO_FACTORS = macro_factors_of("feature_rows")
+
 _AUDIT = """
 SELECT '@' AS feature, count(*) - count(@) AS null_count, count(*) FILTER (isnan(@)) AS nan_count,
        count(*) FILTER (isinf(@)) AS infinite_count, count(*) FILTER (isfinite(@) AND NOT @_ok) AS undefined_count,

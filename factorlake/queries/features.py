@@ -13,6 +13,7 @@ from factorlake.plans.end_to_end import FullRun
 from factorlake.plans.lake import Lake
 from factorlake.queries.filings import mark_refreshed
 from factorlake.queries.inputs import Inputs
+from factorlake.session import materialize
 
 # The concepts from which the model's ratios are made.
 _MODEL_CONCEPTS = ("equity", "liabilities", "revenue", "cogs")
@@ -24,6 +25,26 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_jobs.build_features(Lake.scratch(spark), inputs.silver(), *inputs.market()).table
 
 
+def build_point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table by real filing dates and dated share counts, on which a backtest cannot peek."""
+    inputs = Inputs(spark, data_dir)
+    tables = inputs.fetches(), inputs.prices(), inputs["universe"], inputs["quote_snapshots"]
+    return feature_jobs.build_point_in_time_features(Lake.scratch(spark), *tables).table.drop("period_end", "fy", "fp")
+
+
+def build_factor_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide daily table for factor research: 216 ratio features, z-scores and macro factors, with the label."""
+    inputs = Inputs(spark, data_dir)
+    table = features.build_features(inputs.silver(), *inputs.market())
+    return feature_jobs.build_factor_table(Lake.scratch(spark), table, inputs["macro_series"]).table
+
+
+def join_daily_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar of the universe with its row of a stored table of fundamentals by calendar day."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    return feature_jobs.join_daily_fundamentals(lake, inputs.silver(), inputs.prices(), inputs["universe"])
+
+
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after the watchlist's companies have been refreshed and only their tickers rebuilt."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
@@ -72,12 +93,13 @@ def valuation_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def enterprise_value_multiples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's daily enterprise value and EV/EBITDA, which compare companies across capital structures."""
     inputs = Inputs(spark, data_dir)
-    return enterprise_value.enterprise_value_multiples(inputs.documents(), *inputs.market())
+    financing = inputs["financing_facts"]
+    return enterprise_value.enterprise_value_multiples(inputs.documents(), *inputs.market(), financing=financing)
 
 
 def feature_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each ticker's bars survive each step towards training, to explain why tickers drop out."""
     inputs = Inputs(spark, data_dir)
-    prices, universe, shares = inputs.market()
+    prices, universe, shares = materialize(inputs.prices()), inputs["universe"], inputs.shares()
     table = features.build_features(inputs.silver(), prices, universe, shares)
     return feature_quality.feature_funnel(universe, prices, table)

@@ -2,23 +2,36 @@
 
 from collections.abc import Sequence
 
+from factorlake.config import CONCEPTS, MODEL_INPUTS
 from factorlake.operators.enterprise_value import BALANCES, FLOWS
-from factorlake.queries.filings_sql import BRONZE, CURRENT_RECORDS, REFRESHED_BRONZE, chosen_records
-from factorlake.queries.fundamentals_sql import COLLAPSED_REPORTS, SILVER, daily_fundamentals_of
-from factorlake.queries.inputs_sql import CURRENT_BARS, LISTINGS, each, log_cap
-from factorlake.queries.market_sql import BENCHMARK_CALENDAR
+from factorlake.queries.factors_sql import ZSCORE, macro_factors_of
+from factorlake.queries.filings_sql import (
+    BRONZE,
+    CURRENT_RECORDS,
+    REFRESHED_BRONZE,
+    TRAILING_YEAR_FIGURES,
+    chosen_records,
+    tag_table,
+)
+from factorlake.queries.fundamentals_sql import COLLAPSED_REPORTS, DAILY_FUNDAMENTALS, SILVER, daily_fundamentals_of
+from factorlake.queries.inputs_sql import CURRENT_BARS, LISTINGS, each, finite, log_cap
+from factorlake.queries.market_sql import BENCHMARK_CALENDAR, DATED_MARKET_CAP
 
 _UNIVERSE_BARS = f"SELECT * FROM ({CURRENT_BARS}) JOIN ({LISTINGS}) USING (ticker)"
 
 
 def _features_of(silver: str) -> str:
+    return _with_ratios_and_labels(f"""
+SELECT ticker, trade_date, b.cik, period_end, fy, fp, {each("@")}, close_px AS adj_close,
+       close_px * shares AS market_cap
+FROM ({_UNIVERSE_BARS}) b JOIN ({daily_fundamentals_of(silver)}) d ON d.cik = b.cik AND d.as_of = trade_date
+""")
+
+
+def _with_ratios_and_labels(valued: str) -> str:
     return f"""
 WITH kept AS (
-    SELECT ticker, trade_date, b.cik, period_end, fy, fp, {each("@")}, close_px AS adj_close,
-           close_px * shares AS market_cap, bench_close AS benchmark
-    FROM ({_UNIVERSE_BARS}) b
-    JOIN ({daily_fundamentals_of(silver)}) d ON d.cik = b.cik AND d.as_of = trade_date
-    LEFT JOIN ({BENCHMARK_CALENDAR}) m ON m.as_of = trade_date
+    SELECT v.*, bench_close AS benchmark FROM ({valued}) v LEFT JOIN ({BENCHMARK_CALENDAR}) m ON m.as_of = trade_date
     WHERE equity > 0
 )
 SELECT * EXCLUDE (benchmark), {log_cap("market_cap")} AS market_cap_log,
@@ -79,26 +92,49 @@ POINT_IN_TIME_FUNDAMENTALS = _as_filed(
     chosen_records(CURRENT_RECORDS), ["equity", "liabilities", "revenue", "cogs"]
 )
 
-_BALANCES_AND_TRAILING_FLOWS = f"""
-WITH records AS MATERIALIZED (
-    SELECT *, concept IN {tuple(concept.name for concept in FLOWS)} AS is_flow
-    FROM ({chosen_records(CURRENT_RECORDS, (*BALANCES, *FLOWS))}) WHERE amount IS NOT NULL
-), originals AS (
-    SELECT *, round((period_end - period_start) / 91.3125) AS quarters FROM records WHERE is_flow
-    QUALIFY row_number() OVER (PARTITION BY cik, concept, period_start, quarters ORDER BY filed, pos DESC) = 1
-), years AS (
-    SELECT * FROM originals WHERE quarters = 4
-    QUALIFY row_number() OVER (PARTITION BY cik, concept, period_end ORDER BY filed, pos DESC) = 1
+POINT_IN_TIME_FEATURES = _with_ratios_and_labels(f"""
+SELECT known.*, close_px AS adj_close, market_cap
+FROM ({_as_filed(chosen_records(CURRENT_RECORDS), CONCEPTS)}) known
+JOIN ({CURRENT_BARS}) USING (ticker, trade_date) LEFT JOIN ({DATED_MARKET_CAP}) USING (ticker, trade_date)
+""")
+
+BARS_WITH_DAILY_FUNDAMENTALS = f"""
+SELECT ticker, trade_date, b.cik, close_px AS adj_close, as_of IS NOT NULL AS matched, d.* EXCLUDE (cik, as_of)
+FROM ({_UNIVERSE_BARS}) b LEFT JOIN ({DAILY_FUNDAMENTALS}) d ON d.cik = b.cik AND as_of = trade_date
+"""
+
+_QUOTIENTS = ", ".join(finite(f"{a} / nullif({b}, 0)") for a in CONCEPTS for b in CONCEPTS if a != b)
+
+FACTOR_TABLE = f"""
+WITH features AS MATERIALIZED ({FEATURES}), wide AS MATERIALIZED (
+    SELECT *, lag(quotients, 63) OVER (PARTITION BY ticker ORDER BY trade_date) AS earlier, {each(ZSCORE, MODEL_INPUTS)}
+    FROM (SELECT *, [{_QUOTIENTS}] AS quotients FROM features)
+    WINDOW recent AS (PARTITION BY ticker ORDER BY trade_date ROWS 62 PRECEDING)
+), cells AS MATERIALIZED (
+    SELECT ticker, trade_date, unnest(range(148)) AS pos,
+           unnest(quotients || [quotients[i] - earlier[i] FOR i IN range(1, 73)] || [{each("@", MODEL_INPUTS)}]) AS x
+    FROM wide
+), bounds AS (
+    SELECT trade_date, pos, quantile_cont(x, 0.01) AS low, quantile_cont(x, 0.99) AS high, count(x) AS known
+    FROM cells GROUP BY trade_date, pos
+), refined AS (
+    SELECT ticker, trade_date, list(clipped ORDER BY pos) AS vector, list(part ORDER BY pos) AS parts FROM (
+        SELECT *, CASE WHEN x < low THEN low WHEN x > high THEN high ELSE x END AS clipped,
+               if(x IS NULL, NULL, (rank() OVER (PARTITION BY trade_date, pos ORDER BY x) - 1) / known) AS part
+        FROM cells JOIN bounds USING (trade_date, pos)
+    ) GROUP BY ticker, trade_date
 )
-SELECT cik, concept, period_end, filed, pos, amount FROM records WHERE NOT is_flow
-UNION ALL
-SELECT cik, concept, period_end, filed, pos, amount FROM years
-UNION ALL
-SELECT cik, concept, this.period_end, greatest(this.filed, y.filed, earlier.filed), this.pos,
-       this.amount + y.amount - earlier.amount
-FROM originals this JOIN years y USING (cik, concept) JOIN originals earlier USING (cik, concept)
-WHERE this.quarters IN (1, 2, 3) AND this.period_start = y.period_end + 1
-  AND earlier.period_start = y.period_start AND earlier.quarters = this.quarters
+SELECT ticker, trade_date, {", ".join(f"vector[{i}] AS {name}" for i, name in enumerate(MODEL_INPUTS, 145))},
+       {each("@_z", MODEL_INPUTS)}, short_rate, inflation, output_growth, credit_spread,
+       vector[1:72] AS ratios, vector[73:144] AS ratio_changes, parts[1:72] AS ratio_ranks, excess_ret
+FROM wide JOIN refined USING (ticker, trade_date) JOIN ({macro_factors_of("features")}) USING (ticker, trade_date)
+"""
+
+_BALANCES_AND_TRAILING_FLOWS = f"""
+SELECT cik, concept, period_end, available_on AS filed, preference AS pos, amount
+FROM ({TRAILING_YEAR_FIGURES}) JOIN {tag_table((*BALANCES, *FLOWS))} USING (tag)
+WHERE amount IS NOT NULL AND (basis = 'balance') = (concept IN {tuple(concept.name for concept in BALANCES)})
+QUALIFY row_number() OVER (PARTITION BY cik, concept, period_end ORDER BY available_on, preference) = 1
 """
 
 ENTERPRISE_VALUE_MULTIPLES = f"""

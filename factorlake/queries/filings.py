@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlake.config import PER_SHARE_TAG_MAP
-from factorlake.operators import facts, fetches, filing_quality
+from factorlake.operators import facts, fetches, filing_quality, trailing
 from factorlake.plans import fundamentals
 from factorlake.plans.lake import Lake
 from factorlake.queries.inputs import Inputs
@@ -26,6 +26,11 @@ def flatten_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.flatten_facts(documents.drop(*fetches.FETCH_ORDER))
 
 
+def trailing_year_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every balance, and every flow over its last twelve months, with the day on which it became public."""
+    return trailing.trailing_year_figures(flatten_facts(spark, data_dir), Inputs(spark, data_dir)["financing_facts"])
+
+
 def concept_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that compete for the cells of the bronze table, to trace any figure back to its filing."""
     return facts.concept_records(Inputs(spark, data_dir).documents())

@@ -10,7 +10,8 @@ _REGULAR = "(fy IS NOT NULL AND period_end IS NOT NULL AND fp IN ('Q1', 'Q2', 'Q
 _AMOUNTS = each("max(amount) FILTER (concept = '@') AS @")
 
 
-def _tag_table(tag_map: Sequence[Concept]) -> str:
+def tag_table(tag_map: Sequence[Concept]) -> str:
+    """The tags of each concept, with their preference from 1."""
     listed = (f"('{c.name}', '{tag}', {place})" for c in tag_map for place, tag in enumerate(c.tags, 1))
     return f"(VALUES {', '.join(listed)}) tags(concept, tag, preference)"
 
@@ -20,7 +21,7 @@ def _date(member: str) -> str:
     return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') THEN try_cast({text} AS DATE) END"
 
 
-_TAGS = _tag_table(TAG_MAP)
+_TAGS = tag_table(TAG_MAP)
 
 PARSED_DOCUMENTS = f"""
 WITH bodies AS (
@@ -60,7 +61,7 @@ def chosen_records(records: str, tag_map: Sequence[Concept] = TAG_MAP) -> str:
     """The regular records of each concept's best tag that has dollar amounts."""
     return f"""
 SELECT * FROM (
-    SELECT * FROM ({records}) JOIN {_tag_table(tag_map)} USING (tag)
+    SELECT * FROM ({records}) JOIN {tag_table(tag_map)} USING (tag)
     WHERE taxonomy = 'us-gaap' AND unit = 'USD'
     QUALIFY preference = min(preference) OVER (PARTITION BY fetch_id, concept)
 ) WHERE {_REGULAR}
@@ -87,6 +88,29 @@ FROM ({PARSED_DOCUMENTS}) LEFT JOIN counts USING (fetch_id)
 
 FLAT_FACTS = f"SELECT * EXCLUDE (fetch_id, taxonomy) FROM ({CURRENT_RECORDS}) WHERE taxonomy = 'us-gaap'"
 
+TRAILING_YEAR_FIGURES = f"""
+WITH figures AS MATERIALIZED (
+    SELECT {cik("cik")} AS company, tag, period_start, period_end, filed, amount,
+           coalesce(period_end - period_start, 0) AS span
+    FROM (FROM ({FLAT_FACTS}) UNION ALL BY NAME FROM financing_facts)
+    WHERE unit = 'USD' AND period_end IS NOT NULL AND filed IS NOT NULL AND isfinite(amount) AND span BETWEEN 0 AND 380
+    QUALIFY row_number() OVER (PARTITION BY company, tag, period_end, span ORDER BY filed, amount) = 1
+), longest AS (
+    SELECT *, CASE WHEN span = 0 THEN 'balance' WHEN span >= 350 THEN 'annual' ELSE 'rolled' END AS basis FROM figures
+    QUALIFY span = max(span) OVER (PARTITION BY company, tag, period_end)
+)
+SELECT own.company AS cik, own.tag, own.period_end, own.basis,
+       if(own.basis = 'rolled', round(own.amount + y.amount - part.amount, 6), own.amount) AS amount,
+       CASE WHEN own.basis <> 'rolled' THEN own.filed
+            WHEN part.filed IS NOT NULL THEN greatest(own.filed, y.filed, part.filed) END AS available_on
+FROM longest own
+LEFT JOIN longest y
+       ON y.company = own.company AND y.tag = own.tag AND y.basis = 'annual' AND y.period_end = own.period_start - 1
+LEFT JOIN figures part ON part.company = own.company AND part.tag = own.tag AND part.period_start = y.period_start
+                      AND own.period_end - part.period_end BETWEEN 350 AND 380
+QUALIFY row_number() OVER (PARTITION BY own.company, own.tag, own.period_end ORDER BY part.span DESC) = 1
+"""
+
 CONCEPT_RECORDS = f"""
 SELECT cik, concept, tag, preference, pos, period_start, period_end, fy, fp, filed, amount
 FROM ({chosen_records(CURRENT_RECORDS)})

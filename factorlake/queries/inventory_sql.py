@@ -1,9 +1,9 @@
 """The results of ``factorlake.queries.inventory``, stated in SQL for DuckDB."""
 
 from factorlake.queries.inputs_sql import each
-from factorlake.schemas import INPUT_TABLES
+from factorlake.schemas import CORE_TABLES
 
-TABLE_ROW_COUNTS = each("SELECT '@' AS table_name, count(*) AS row_count FROM @", INPUT_TABLES, " UNION ALL ")
+TABLE_ROW_COUNTS = each("SELECT '@' AS table_name, count(*) AS row_count FROM @", CORE_TABLES, " UNION ALL ")
 
 
 def _summary(table: str, entity: str = "ticker", day: str = "trade_date") -> str:

@@ -12,8 +12,9 @@ from factorlake.config import DEFAULT_TRAINING, PREDICTION, TARGET, RateCycle, T
 from factorlake.ml import mlp, scaling, splits
 from factorlake.ml.datasets import INPUT_VECTOR, assemble_features, trainable_rows
 from factorlake.ml.model import ReturnModel
-from factorlake.operators.factors import FACTORS, factor_table
+from factorlake.operators.factors import PAIR_FACTORS, RATIO_FACTORS, SCORE_FACTORS, all_factors
 from factorlake.operators.features import build_features
+from factorlake.operators.macro import MACRO_FACTORS
 from factorlake.operators.prices import BAR_KEY
 from factorlake.plans import modelling
 from factorlake.plans.lake import Lake
@@ -22,6 +23,7 @@ from factorlake.queries.inputs import Inputs
 from factorlake.sources.tables import read_table
 
 _CURVE = ("train_rows", "test_rows", "train_mse", "train_mae", "test_mse", "test_mae")
+_FACTOR_QUOTAS = {(*RATIO_FACTORS, *PAIR_FACTORS): 8, SCORE_FACTORS: 1, MACRO_FACTORS: 1}
 
 
 def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +112,13 @@ def walk_forward_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_on_full_factor_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on clipped ratios, rolling z-scores and macro factors, with dropout and a cyclical rate.
 
-    Gives every labelled row with its side in a purged split by date, its label and its prediction.
+    The train rows choose the strongest of each family among 240 candidates. Gives every labelled row with its
+    side in a purged split by date, its label and its prediction.
     """
     inputs = Inputs(spark, data_dir)
-    factors = factor_table(build_features(inputs.silver(), *inputs.market()), inputs["macro_series"])
-    return modelling.train_factor_model(factors, FACTORS, Lake.scratch(spark).model_path).predictions()
+    factors = all_factors(build_features(inputs.silver(), *inputs.market()), inputs["macro_series"])
+    config = replace(modelling.REGULARIZED_TRAINING, epochs=20)
+    return modelling.train_factor_model(factors, _FACTOR_QUOTAS, Lake.scratch(spark).model_path, config).predictions()
 
 
 def documents_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

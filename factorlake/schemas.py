@@ -66,4 +66,10 @@ INPUT_TABLES = {
         "layers array<struct<weights: array<array<float>>, bias: array<float>>>"
     ),
     "macro_series": "series string, observed_on date, released_on date, reading double",
+    "financing_facts": (
+        "fact_id bigint, cik string, tag string, unit string, "
+        "period_start date, period_end date, filed date, amount double"
+    ),
 }
+# Every input folder has these; financing facts are an optional addition.
+CORE_TABLES = tuple(name for name in INPUT_TABLES if name != "financing_facts")

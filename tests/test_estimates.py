@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from factorlake.config import MODEL_INPUTS
+from factorlake.operators.quantiles import approx_quantiles
 from factorlake.queries import evaluation, factors, features, features_sql, market, training
 from factorlake.queries.evaluation_sql import roc_auc_of
 from factorlake.queries.inputs_sql import FORECAST_PAIRS, SCORABLE_ROWS, TRAINABLE_ROWS
@@ -49,6 +50,15 @@ def test_feature_quantiles(result, truth):
         assert_near_quantile(estimate, stored[feature], percent / 100)
 
 
+def test_sketches_of_many_partitions_keep_their_rank_bound(spark):
+    values = spark.range(600_000, numPartitions=300).selectExpr("double(id * 7919 % 500009) as x", "double(null) as y")
+    profile = approx_quantiles(values, ["x", "y"], [1, 50, 99]).toArrow().to_pandas().set_index(["feature", "pct"])
+    for percent, estimate in profile.estimate["x"].items():
+        assert_near_quantile(estimate, np.arange(600_000) * 7919 % 500_009, percent / 100)
+    assert set(profile.value_count["x"]) == {600_000}
+    assert profile.estimate["y"].isna().all()
+
+
 def test_clipping_at_sketched_quantiles(result, truth):
     stored = truth("FROM feature_rows", KEY).replace([np.inf, -np.inf], np.nan)
     for name, clipped in result(factors.approx_winsorize_features, KEY).items():
@@ -66,8 +76,10 @@ def test_enterprise_values_build_on_the_figures_as_filed(result, truth):
     known = truth(features_sql.POINT_IN_TIME_FUNDAMENTALS, KEY)
     valued = result(features.enterprise_value_multiples, KEY)
     assert valued.index.equals(known.index)
-    np.testing.assert_allclose(valued.enterprise_value, valued.market_cap + known.liabilities.fillna(valued.debt))
+    np.testing.assert_allclose(valued.enterprise_value, valued.market_cap + valued.debt - valued.cash.fillna(0))
     assert valued.ev_to_ebitda.notna().mean() > 0.5
+    multiples = valued.dropna(subset="ev_to_ebitda")
+    assert ((multiples.debt_basis == "borrowings") & (multiples.ebitda_basis == "earnings")).mean() > 0.5
 
 
 def relative_test_error(predictions):
@@ -152,6 +164,7 @@ def test_the_full_factor_model_ranks_future_returns(result):
     held_out = predictions[predictions.side == "test"]
     assert np.isfinite(predictions.pred_excess_ret).all()
     assert held_out.pred_excess_ret.corr(held_out.excess_ret) > 0.1
+    assert relative_test_error(predictions) < 0.95
 
 
 def test_the_whole_chain_predicts_each_tickers_newest_complete_row(result, truth):

@@ -2,17 +2,23 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from factorlake import cli
-from factorlake.config import FeatureConfig
+from factorlake import cli, schemas
+from factorlake.config import MODEL_INPUTS, FeatureConfig
+from factorlake.ml.mlp import MLPModel
+from factorlake.ml.model import ReturnModel
+from factorlake.ml.scaling import ScalerModel
+from factorlake.operators.cleaning import UnusableInputError
 from factorlake.operators.identifiers import universe_shares
 from factorlake.operators.reports import silver_rows
 from factorlake.plans import features, fundamentals, landing
 from factorlake.plans.end_to_end import FullRun
+from factorlake.sources.store import EntityStore
 from tests.builders import bar, closes, day, document, fetch, padded, record, report, rows, table
 
 CURRENT = FeatureConfig(report_lag_days=0, extend_tail=True)
@@ -97,8 +103,33 @@ def test_a_restart_skips_finished_stages_and_redoes_the_broken_one(lake, monkeyp
     assert stored(lake, "silver", "period_end", "equity") == [(date(2020, 1, 1), 6)]
 
 
+def test_a_daily_silver_table_never_empties_the_features(lake):
+    universe, log = table("universe", [("A", "1", "10")]), table("fact_documents", [equity_document(1, 1, 5)])
+    tables = log, table("price_bars", [bar("A", 0, 2)]), universe, universe_shares(universe)
+    FullRun(lake, "monday", *tables, CURRENT).run("features")
+    FullRun(lake, "tuesday", *tables, CURRENT).run("prices")
+    fundamentals.build_silver(lake, lake.bronze.read(), daily=True)
+    with pytest.raises(UnusableInputError, match="by day"):
+        FullRun(lake, "tuesday", *tables, CURRENT).run("features")
+    assert lake.features.read().count() == 1
+
+
+def test_scoring_sees_a_refresh_that_was_cut_short_as_a_whole(lake, monkeypatch):
+    def feature_rows(growth):
+        inputs = {"rev_qoq": growth, "debt_equity": 0, "gross_margin": 0, "market_cap": 0}
+        return table(schemas.FEATURES, [{"ticker": "A", "trade_date": day(0), **inputs}])
+
+    ReturnModel(MLPModel((4, 1), [1, 0, 0, 0, 0]), ScalerModel(MODEL_INPUTS, [0] * 4, [1] * 4)).save(lake.model_path)
+    lake.features.overwrite(feature_rows(1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(EntityStore, "_publish", Mock(side_effect=InterruptedError))
+        lake.features.replace(feature_rows(2))
+    cli.main(["--inputs", lake.root, "--lake", lake.root, "predict"])
+    assert stored(lake, "predictions", "pred_excess_ret") == [(2,)]
+
+
 def test_the_commands_build_on_each_other(lake, sample):
-    stages = ["land", "prices", "shares", "bronze", "silver", "features"]
+    stages = ["land", "prices", "shares", "bronze", "silver", "features", "factors", "features-as-filed"]
     for command in [*stages, "train --epochs 1", "predict --latest", "inventory"]:
         cli.main(["--inputs", sample, "--lake", lake.root, *command.split()])
     tickers = stored(lake, "predictions", "ticker")

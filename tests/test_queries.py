@@ -37,6 +37,7 @@ STATEMENTS = {
     companies.build_shares_file: companies_sql.SHARES_FILE,
     filings.validate_documents: filings_sql.DOCUMENT_VERDICTS,
     filings.flatten_facts: filings_sql.FLAT_FACTS,
+    filings.trailing_year_figures: filings_sql.TRAILING_YEAR_FIGURES,
     filings.concept_records: filings_sql.CONCEPT_RECORDS,
     filings.build_bronze: filings_sql.BRONZE,
     filings.bronze_period_fallback: filings_sql.BRONZE_WITH_PERIOD_FALLBACK,
@@ -64,6 +65,9 @@ STATEMENTS = {
     market.price_revisions: market_sql.PRICE_REVISIONS,
     market.price_gaps: market_sql.PRICE_GAPS,
     features.build_features: features_sql.FEATURES,
+    features.build_point_in_time_features: features_sql.POINT_IN_TIME_FEATURES,
+    features.build_factor_table: features_sql.FACTOR_TABLE,
+    features.join_daily_fundamentals: features_sql.BARS_WITH_DAILY_FUNDAMENTALS,
     features.refresh_features: features_sql.REFRESHED_FEATURES,
     features.documents_to_features: features_sql.FEATURES_FROM_DOCUMENTS,
     features.asof_fundamentals: features_sql.ASOF_FUNDAMENTALS,
