@@ -35,7 +35,9 @@ def _concept_figures(documents: DataFrame, financing: DataFrame | None) -> DataF
     concepts = (*BALANCES, *FLOWS)
     roles = {tag: (c.name, place, c in BALANCES) for c in concepts for place, tag in enumerate(c.tags)}
     sources = [flatten_facts(keep_mapped_tags(documents, concepts)), *([] if financing is None else [financing])]
-    figures = trailing_year_figures(*(source.filter(F.col("tag").isin(*roles)) for source in sources))
+    # A balance without a filing date waits only for the reporting lag.
+    filed = F.expr("coalesce(filed, if(period_start is null, period_end, null))")
+    figures = trailing_year_figures(*(s.filter(F.col("tag").isin(*roles)).withColumn("filed", filed) for s in sources))
     concept, pos, is_balance = (
         F.map_from_arrays(F.lit(list(roles)), F.lit(list(values)))[F.col("tag")] for values in zip(*roles.values())
     )

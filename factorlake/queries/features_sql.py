@@ -8,10 +8,11 @@ from factorlake.queries.factors_sql import ZSCORE, macro_factors_of
 from factorlake.queries.filings_sql import (
     BRONZE,
     CURRENT_RECORDS,
+    POOLED_FIGURES,
     REFRESHED_BRONZE,
-    TRAILING_YEAR_FIGURES,
     chosen_records,
     tag_table,
+    trailing_years_of,
 )
 from factorlake.queries.fundamentals_sql import COLLAPSED_REPORTS, DAILY_FUNDAMENTALS, SILVER, daily_fundamentals_of
 from factorlake.queries.inputs_sql import CURRENT_BARS, LISTINGS, each, finite, log_cap
@@ -130,9 +131,13 @@ SELECT ticker, trade_date, {", ".join(f"vector[{i}] AS {name}" for i, name in en
 FROM wide JOIN refined USING (ticker, trade_date) JOIN ({macro_factors_of("features")}) USING (ticker, trade_date)
 """
 
+_DATED_FIGURES = f"""
+SELECT * REPLACE (if(filed IS NULL AND period_start IS NULL, period_end, filed) AS filed) FROM ({POOLED_FIGURES})
+"""
+
 _BALANCES_AND_TRAILING_FLOWS = f"""
 SELECT cik, concept, period_end, available_on AS filed, preference AS pos, amount
-FROM ({TRAILING_YEAR_FIGURES}) JOIN {tag_table((*BALANCES, *FLOWS))} USING (tag)
+FROM ({trailing_years_of(_DATED_FIGURES)}) JOIN {tag_table((*BALANCES, *FLOWS))} USING (tag)
 WHERE amount IS NOT NULL AND (basis = 'balance') = (concept IN {tuple(concept.name for concept in BALANCES)})
 QUALIFY row_number() OVER (PARTITION BY cik, concept, period_end ORDER BY available_on, preference) = 1
 """

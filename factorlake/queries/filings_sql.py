@@ -88,11 +88,16 @@ FROM ({PARSED_DOCUMENTS}) LEFT JOIN counts USING (fetch_id)
 
 FLAT_FACTS = f"SELECT * EXCLUDE (fetch_id, taxonomy) FROM ({CURRENT_RECORDS}) WHERE taxonomy = 'us-gaap'"
 
-TRAILING_YEAR_FIGURES = f"""
+POOLED_FIGURES = f"FROM ({FLAT_FACTS}) UNION ALL BY NAME FROM financing_facts"
+
+
+def trailing_years_of(figures: str) -> str:
+    """The balances and twelve-month flows of a table of figures."""
+    return f"""
 WITH figures AS MATERIALIZED (
     SELECT {cik("cik")} AS company, tag, period_start, period_end, filed, amount,
            coalesce(period_end - period_start, 0) AS span
-    FROM (FROM ({FLAT_FACTS}) UNION ALL BY NAME FROM financing_facts)
+    FROM ({figures})
     WHERE unit = 'USD' AND period_end IS NOT NULL AND filed IS NOT NULL AND isfinite(amount) AND span BETWEEN 0 AND 380
     QUALIFY row_number() OVER (PARTITION BY company, tag, period_end, span ORDER BY filed, amount) = 1
 ), longest AS (
@@ -111,6 +116,9 @@ LEFT JOIN figures part ON part.company = own.company AND part.tag = own.tag AND
 QUALIFY row_number() OVER (PARTITION BY own.company, own.tag, own.period_end ORDER BY part.span DESC) = 1
 """
 
+
+TRAILING_YEAR_FIGURES = trailing_years_of(POOLED_FIGURES)
+
 CONCEPT_RECORDS = f"""
 SELECT cik, concept, tag, preference, pos, period_start, period_end, fy, fp, filed, amount
 FROM ({chosen_records(CURRENT_RECORDS)})
