@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from factorlake.llm import arrays
 from factorlake.llm.kernels import Columns, numbers, per_partition, per_slice, per_sorted_groups
 from factorlake.llm.prefix_doubling import RUNS, with_shifts
 from factorlake.llm.texts import Texts
-from factorlake.session import hint_if_small
+from factorlake.session import for_skewed_join, hint_if_small
 from factorlake.workspace import Workspace
 
 # The first ranks compare two machine words.
@@ -30,6 +32,8 @@ SEED_BYTES = 16
 # Texts are handled in overlapping pieces of this many windows, which bounds every row and region.
 _PIECE = 1 << 17
 _BLOCK = ["home", "part"]
+# A distinct seed of a block: its bytes, its first place, and its number within the block.
+_SEED = np.dtype([("bytes", f"S{SEED_BYTES}"), ("doc", "<i8"), ("start", "<i8"), ("number", "<i4")])
 _LOW_BITS = np.uint64(0xFFFFFFFF)
 
 
@@ -109,21 +113,55 @@ class _Block:
         return self._doc[row], self._region[row], self._region[row] + positions - self.offsets[row]
 
 
-def _distinct_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _deal_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Hash each block's distinct seeds into as many buckets as its home has blocks, one packet for each."""
     for batch in batches:
-        for home, part, regions in zip(*numbers(batch, *_BLOCK), batch["regions"]):
+        for home, part, parts, regions in zip(*numbers(batch, *_BLOCK, "parts"), batch["regions"]):
             block = _Block(regions.values)
-            (high, low), (doc, _, start) = block.seeds[block.first].T, block.locate(block.first)
-            source = {"home": np.full(len(low), home), "part": np.full(len(low), part), "number": np.arange(len(low))}
-            yield source | {"high": high, "low": low, "doc": doc, "start": start}
-
-
-def _seed_runs(block: _Block, agreed: pa.StructArray | None) -> tuple[np.ndarray, ...]:
+            seeds, (doc, _, start) = block.seeds[block.first], block.locate(block.first)
+            records = np.rec.fromarrays([seeds.view(_SEED["bytes"])[:, 0], doc, start, np.arange(len(doc))], _SEED)
+            buckets = arrays.scramble(arrays.hash_pair(*seeds.view(np.uint64).T)).view(np.int64) % parts
+            order = np.argsort(buckets)
+            buckets, cuts = np.unique(buckets[order], return_index=True)
+            packets = [packet.tobytes() for packet in np.split(records[order], cuts[1:])]
+            yield {"home": [home] * len(cuts), "bucket": buckets, "part": [part] * len(cuts), "seeds": packets}
+
+
+def _earliest_two(seeds: list[np.ndarray]) -> np.ndarray:
+    """The first two places of each seed, sorted: enough to give its rank and to tell whether it repeats."""
+    merged = np.concatenate(seeds)
+    merged = merged[np.lexsort((merged["start"], merged["doc"], merged["bytes"]))]
+    first = arrays.changes(merged["bytes"])
+    return merged[first | np.roll(first, 1)]
+
+
+def _answer_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A bucket's packets stream by twice, to be learned and to be answered, so a task holds only its distinct seeds."""
+    packets = (row for batch in batches for row in batch.to_pylist())
+    for (home, _, asks), rows in groupby(packets, itemgetter("home", "bucket", "asks")):
+        if not asks:
+            learned, waiting = [np.empty(0, _SEED)], 0
+            for row in rows:
+                learned.append(np.frombuffer(row["seeds"], _SEED))
+                if (waiting := waiting + len(learned[-1])) > len(learned[0]) + _PIECE:
+                    learned, waiting = [_earliest_two(learned)], 0
+            known = _earliest_two(learned)
+            spellings = known["bytes"].copy()
+            continue
+        for row in rows:
+            asked = np.frombuffer(row["seeds"], _SEED)
+            first, end = (spellings.searchsorted(asked["bytes"], side) for side in ("left", "right"))
+            ranks = known[first]
+            ranks["number"] = asked["number"]
+            yield {"home": [home], "part": [row["part"]], "ranks": [ranks[end - first > 1].tobytes()]}
+
+
+def _seed_runs(block: _Block, agreed: list[bytes] | None) -> tuple[np.ndarray, ...]:
     """``doc, region, start, length, rank_doc, rank_start`` of the runs of seeds that occur twice or more."""
     (rank_doc, _, rank_start), repeats = block.locate(block.first), np.bincount(block.numbers) > 1
-    if agreed is not None:
-        number, doc, start = numbers(agreed, "number", "doc", "start")
-        rank_doc[number], rank_start[number], repeats[number] = doc, start, True
+    shared = np.frombuffer(b"".join(agreed or ()), _SEED)
+    number = shared["number"]
+    rank_doc[number], rank_start[number], repeats[number] = shared["doc"], shared["start"], True
     # A run goes on while the seeds' numbers count up, and their ranks with them.
     opens = arrays.changes(rank_doc, rank_start - np.arange(len(repeats)), repeats)[block.numbers]
     opens[1:] |= block.numbers[1:] != block.numbers[:-1] + 1
@@ -136,21 +174,19 @@ def _seed_runs(block: _Block, agreed: pa.StructArray | None) -> tuple[np.ndarray
 
 def _rank_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        runs = [_seed_runs(_Block(own.values), agreed.values) for own, agreed in zip(batch["regions"], batch["agreed"])]
+        runs = map(_seed_runs, (_Block(regions.values) for regions in batch["regions"]), batch["agreed"].to_pylist())
         doc, region, start, length, rank_doc, rank_start = map(np.concatenate, zip(*runs))
         places = {"doc": doc, "region": region, "start": np.zeros_like(start), "length": length}
         yield with_shifts(places | {"rank_doc": rank_doc, "rank_start": rank_start}, start)
 
 
-def _agreed_ranks(blocks: DataFrame, work: Workspace) -> DataFrame:
+def _agreed_ranks(blocks: DataFrame) -> DataFrame:
     """For each block of a split home, the rank of every seed that another block has too."""
-    fields = "home long, part long, number int, high long, low long, doc long, start long"
-    seeds, key = work.table(per_partition(blocks, _distinct_seeds, fields)), ["home", "high", "low"]
-    shared = seeds.groupBy(*key).agg(F.min(F.struct("doc", "start")).alias("rank"), F.count("*").alias("n"))
-    ranked = seeds.select(*key, "part", "number").join(shared.where("n > 1"), key)
-    agreed = work.table(ranked.groupBy(*_BLOCK).agg(F.collect_list(F.struct("number", "rank.*")).alias("agreed")))
-    work.release(seeds)
-    return agreed
+    packets = per_partition(blocks, _deal_seeds, "home long, bucket long, part long, seeds binary")
+    twice = packets.repartition("home", "bucket").withColumn("asks", F.explode(F.lit([False, True])))
+    in_order = twice.sortWithinPartitions("home", "bucket", "asks")
+    answers = per_partition(in_order, _answer_seeds, "home long, part long, ranks binary")
+    return answers.groupBy(*_BLOCK).agg(F.collect_list("ranks").alias("agreed"))
 
 
 def seed_ranks(texts: DataFrame, window: int, block_bytes: int, work: Workspace) -> DataFrame:
@@ -163,13 +199,14 @@ def seed_ranks(texts: DataFrame, window: int, block_bytes: int, work: Workspace)
     pieces = _pieces(texts, window)
     regions = _regions(pieces, window, work)
     parts = regions.groupBy("home").agg(F.ceil(F.sum("size") / block_bytes).alias("parts"))
-    placed = work.table(regions.join(parts, "home").withColumn("part", F.pmod(F.xxhash64("doc", "region"), "parts")))
+    placed = regions.join(for_skewed_join(parts), "home")
+    placed = work.table(placed.withColumn("part", F.pmod(F.xxhash64("doc", "region"), "parts")))
     content = F.col("bytes").substr(F.expr("int(region - piece + 1)"), F.col("size"))
     filled = pieces.join(hint_if_small(placed), ["doc", "piece"]).withColumn("bytes", content)
     ordered = F.sort_array(F.collect_list(F.struct("doc", "region", "bytes")))
     blocks = work.table(filled.groupBy(*_BLOCK, "parts").agg(ordered.alias("regions")))
 
-    agreed = _agreed_ranks(blocks.where("parts > 1"), work)
+    agreed = work.table(_agreed_ranks(blocks.where("parts > 1")))
     runs = work.table(per_partition(blocks.join(agreed, _BLOCK, "left"), _rank_blocks, RUNS))
     work.release(regions, placed, blocks, agreed)
     return runs
