@@ -155,7 +155,10 @@ def train_factor_model(
 def walk_forward(
     features: DataFrame, config: TrainingConfig = DEFAULT_TRAINING, horizon: int = DEFAULT_FEATURES.horizon
 ) -> DataFrame:
-    """Predict each calendar year with a model of its own, trained on the labels that had ended before it."""
+    """Predict each calendar year with a model of its own, trained on the labels that had ended before it.
+
+    A later input beyond all that the model was trained on counts as the nearest value that it saw.
+    """
     complete = materialize(
         scorable_rows(splits.with_label_end(features, horizon)).select(
             *BAR_KEY,
@@ -172,7 +175,7 @@ def walk_forward(
         if first_label_year is None or year <= first_label_year:
             continue
         known = complete.filter(F.col("label_year") < year)
-        scaler = _training_scaler(known, MODEL_INPUTS)
+        scaler = _training_scaler(known, MODEL_INPUTS).limited_to(known)
         model = ReturnModel(train_mlp(scaler.transform(known), config), scaler)
         train_rows = F.lit(scaler.row_count).cast("bigint").alias("train_rows")
         scored = predict(complete.filter(F.col("year") == year), model)
