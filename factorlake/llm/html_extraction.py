@@ -64,9 +64,11 @@ class Extractor:
         return math.log(share) if token.text is None else -token.words * math.log(1 - share)
 
     def main_text(self, page: str) -> str:
-        """The whole blocks that the best stretch touches."""
+        """The whole blocks that the best stretch touches; none if it has only links outside a declared article."""
         tokens = page_tokens(page)
         best = best_stretch(map(self.score, tokens))
+        if not any(token.words and (token.kind != "link" or token.zone == "inside") for token in tokens[best]):
+            return ""
         return "\n\n".join(text for first, end, text in blocks(tokens) if first < best.stop and end > best.start)
 
 

@@ -30,10 +30,12 @@ FLOWING_TAGS = _INLINE | _PROSE | _ITEMS | frozenset("ul ol dl table thead tbody
 
 # Words in a class, id or role that announce furniture.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disclaimer discussion foot footer gdpr header login "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies "
-    "reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad adbox ads adsbygoogle adslot advert advertisement advertising adverts alert aside banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
+    "disclaimer discussion feedback foot footer gdpr header imprint login masthead menu modal nav navbar navigation "
+    "newsletter notice overlay pagination popup promo rail recommended related replies reply respond responses share "
+    "sharing side sidebar signup social sponsor sponsored subscribe teasers toolbar topbar topnav trending "
+    "widget".split()
 )
 # A class that starts so describes the page's layout or topic, not the element.
 _DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
@@ -155,15 +157,28 @@ def _count_words(elements: Sequence[_Element], events: Sequence[tuple], with_fur
         element.parent.words += element.words
 
 
+def _around_article(elements: Sequence[_Element]) -> list[_Element]:
+    """The elements around the first title in an article or main part, unless that lies in a sidebar or the like."""
+    element = next((element for element in elements if element.name == "h1" and element.in_article), None)
+    around = []
+    while element := element and element.parent:
+        around.append(element)
+    return [] if any(element.furniture and element.name in _PAGE_PARTS for element in around) else around
+
+
 def _settle_furniture(elements: Sequence[_Element]) -> None:
     """Whatever wraps the article is not furniture, whatever its name; whatever lies in furniture is."""
+    for element in _around_article(elements):
+        element.furniture &= element.in_article and element.name != "article"
+    title = next((element for element in elements if element.name == "h1"), None)
     for element in reversed(elements[1:]):
-        most_of_page = element.holds_title and 2 * element.words > elements[0].words
+        most_of_page = element is title and 2 * element.words > elements[0].words
+        title = element.parent if element is title else title
         if element.holds_main or (most_of_page and element.name not in _PAGE_PARTS):
             element.furniture = False
         if not element.furniture:
             element.parent.holds_title |= element.holds_title
-            element.parent.holds_main |= element.holds_main or (element.name == "article" and most_of_page)
+            element.parent.holds_main |= element.holds_main
     for element in elements[1:]:
         element.furniture |= element.parent.furniture
 

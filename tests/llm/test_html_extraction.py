@@ -28,6 +28,8 @@ LAYOUTS = {
     "flat": f"<body>{MENU}<div>Buy now</div>{ARTICLE}<div><a href=/a>About</a> us</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td><p>{prose(5, 9)}</table>",
     "wrapped_in_a_form": f"<form><div class='page sidebar-left'>{MENU}<article>{ARTICLE}</article></div></form>",
+    "misnamed_wrapper": f"<div class=sidebar-left><article>{ARTICLE}</article></div><div id=comments>{NOISE}</div>",
+    "titled_comments": f"<article>{ARTICLE}<section class=comments><h1>Comments</h1><p>{NOISE}</section></article>",
     "interrupted": f"<main><h1>The title</h1><p>{FIRST}<aside>{NOISE}</aside><div class=ad>Buy</div><p>{SECOND}"
     "<form><label>Mail</label><button>Send</button></form><p>End.</main>",
     "own_header": f"<article><header><h1>The title</h1></header><div><p>{FIRST}</div><p>{SECOND}<p>End.",
@@ -52,6 +54,11 @@ def test_layouts_that_training_never_saw(fitted, layout):
     assert fitted.main_text(LAYOUTS[layout]) == Extractor().main_text(LAYOUTS[layout]) == TEXT
 
 
+def test_a_page_without_a_title_and_one_without_an_article(fitted):
+    untitled = f"<div>{MENU}</div><div>{ARTICLE.replace('h1', 'h2')}</div><div><p>{prose(4, 12)}</p></div>"
+    assert (fitted.main_text(untitled), fitted.main_text(MENU)) == (TEXT, "")
+
+
 def test_words_score_above_zero_and_tags_below(fitted):
     for token in page_tokens(" ".join(LAYOUTS.values())) + page_tokens(LAYOUTS["flat"]):
         assert fitted.score(token) < 0 if token.text is None else (fitted.score(token) > 0) == (token.words > 0)
