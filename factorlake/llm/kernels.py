@@ -8,7 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from factorlake.llm.arrays import changes, offsets_of
 
 # A kernel's working arrays take some tens of times this much, and mostly stay in the processor's cache.
 SLICE_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 Columns = Mapping[str, Any]
 
@@ -47,13 +48,25 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([typed(columns[field.name], field.type) for field in schema], schema=schema)
 
 
+def _layout(fields: str) -> tuple[StructType, pa.Schema]:
+    """The result type of a kernel. Unless the session has chosen a batch size, this also gives it a small one.
+
+    By default a batch of texts has 64 MB, and the JVM and each idle worker hold on to several times that.
+    """
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_SETTING, None) is None:
+        conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    struct = StructType.fromDDL(fields)
+    return struct, to_arrow_schema(struct)
+
+
 def per_row(kernel: Callable[[pa.Array], Columns], fields: str, column: Column, limit: int = SLICE_BYTES) -> Column:
     """A struct of ``fields`` for each value of ``column``, which ``kernel`` computes a slice at a time."""
-    struct = StructType.fromDDL(fields)
-    schema = to_arrow_schema(struct)
+    struct, schema = _layout(fields)
 
     def apply(values: pa.Array) -> pa.Array:
         parts = [_record_batch(kernel(values[rows]), schema) for rows in slices(values, limit)]
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array([part.to_struct_array() for part in parts], pa.struct(schema)).combine_chunks()
 
     return F.arrow_udf(apply, struct)(column)
@@ -63,8 +76,7 @@ def per_partition(
     df: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], fields: str
 ) -> DataFrame:
     """The rows that ``kernel`` makes of the batches of each partition."""
-    struct = StructType.fromDDL(fields)
-    schema = to_arrow_schema(struct)
+    struct, schema = _layout(fields)
     return df.mapInArrow(lambda batches: (_record_batch(columns, schema) for columns in kernel(batches)), struct)
 
 
