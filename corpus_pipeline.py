@@ -42,8 +42,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by ``token_ids`` and ``n_tokens``, and note in ``round_trips`` that the ids spell it."""
-    tokenizer = bpe.load_tokenizer()
-    spelled = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    spelled = bpe.round_trip(docs, bpe.load_tokenizer())
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     counted = spelled.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": intact})
     return counted.drop("text", "decoded")
