@@ -1,14 +1,15 @@
 """Made-up sentences with known personal data, from which the default span model learns.
 
 Every value is drawn at random; none belongs to anyone. In a form, ``#`` stands for a digit, ``%`` for one that is not
-0, ``~`` for a hexadecimal digit, ``^`` for a letter or digit, ``{w}`` and ``{W}`` for a word, and ``{b}`` for a byte.
+0, ``~`` for a hexadecimal digit, ``^`` for a letter or digit, ``&`` for a capital or digit, ``{w}`` and ``{W}`` for a
+word, and ``{b}`` for a byte.
 """
 
 from __future__ import annotations
 
 import random
 import re
-from string import ascii_letters, digits
+from string import ascii_letters, ascii_uppercase, digits
 
 from factorlake.llm.pii_patterns import Span, passes_luhn
 from factorlake.llm.pii_segments import NAME_CUES
@@ -20,7 +21,8 @@ _FORMS = {
     "+%##########|+%-###-###-####|0% ## ## ## ##|+% ### ### ####|1-###-###-####",
     "card": "################|#### #### #### ####|####-####-####-####|#### ###### #####",
     "ip": "{b}.{b}.{b}.{b}|{b}.{b}.{b}.{b}|~~~~:~~~:~~~~::~~|~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~",
-    "secret": f"{'~' * 40}|{'~' * 32}|{'~' * 64}|{{w}}_#{'^' * 30}a#|{{w}}-#{'^' * 24}A#|{'^#' * 10}",
+    "secret": f"{'~' * 40}|{'~' * 32}|{'~' * 64}|{{w}}_#{'^' * 30}a#|{{w}}-#{'^' * 24}A#|{'^#' * 10}|"
+    f"{'~' * 18}|AKIA{'&' * 16}",
     "national_id": "###-##-####",
     "bank_account": "DE## #### #### #### #### ##|FR## #### #### #### #### #### ###|DE####################",
     "name": "{W}|{W} {W}|{W} {W}|{W} {W}-{W}",
@@ -33,12 +35,12 @@ _CUES = {
     "phone": "call|phone:|Tel.|fax|mobile",
     "card": "card|card number|credit card:|paid with",
     "ip": "from|host|IP|server",
-    "secret": 'token = "|api_key = "|password:|secret:|Bearer|key="',
+    "secret": 'token = "|api_key = "|password:|password=|secret:|secret=|Bearer|key="',
     "national_id": "SSN|social security number|ID:",
     "bank_account": "IBAN|account|IBAN:",
     None: "version|page|on|in|about|chapter|Figure|License, version|at|No.",
 }
-# After these, values in the forms of the given kinds are harmless.
+# After these, decimal and hexadecimal values in the forms of the given kinds are harmless.
 _HARMLESS = {"order": "card", "invoice": "card", "tracking number": "card", "commit": "secret", "checksum": "secret"}
 _COMMON_WORDS = (
     "the of and to a in is that for it with as was on are by this from de la el que les des der die und"
@@ -51,13 +53,14 @@ def _word(rng: random.Random) -> str:
 
 def _fill(form: str, rng: random.Random) -> str:
     alphabets = {"#": digits, "%": digits[1:], "~": digits + "abcdef", "^": ascii_letters + digits}
+    alphabets["&"] = ascii_uppercase + digits
 
     def draw(slot: re.Match) -> str:
         if slot[0] in alphabets:
             return rng.choice(alphabets[slot[0]])
         return {"{w}": _word(rng), "{W}": _word(rng).title(), "{b}": str(rng.randrange(256))}[slot[0]]
 
-    return re.sub(r"[#%~^]|\{[wWb]\}", draw, form)
+    return re.sub(r"[#%~^&]|\{[wWb]\}", draw, form)
 
 
 def _filler(rng: random.Random) -> str:
@@ -79,9 +82,9 @@ def _example(rng: random.Random) -> tuple[str, list[Span]]:
         if kind == "card" and rng.random() < 0.6:
             value = next(value[:-1] + last for last in digits if passes_luhn(re.sub(r"\D", "", value[:-1]) + last))
         excuses = [excuse for excuse, excused in _HARMLESS.items() if excused == kind]
-        if excuses and rng.random() < 0.25:
+        if excuses and re.fullmatch("[0-9a-f -]+", value) and rng.random() < 0.25:
             kind, cue = None, rng.choice(excuses)
-        text += cue + " " * (cue != "" and not cue.endswith('"'))
+        text += cue + " " * (cue != "" and not cue.endswith(('"', "=")))
         spans += [Span(kind, len(text), len(text) + len(value))] if kind else []
         closing = '"' if cue.endswith('"') else rng.choice(["", "", "", "", ",", ".", ")", "!!", "###", "\n"])
         after = _filler(rng)

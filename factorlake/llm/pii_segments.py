@@ -1,7 +1,7 @@
 """Candidate segments for personal data, and features that see each one as a whole.
 
-A segment is up to ``MAX_TOKENS`` tokens of one line that hold a trigger: a digit, an at sign, or a word that follows
-a cue for a name. Text far from any trigger has one possible labelling, and is therefore never tokenized.
+A segment is up to ``MAX_TOKENS`` tokens of one line that hold a trigger: a digit, an at sign, the prefix of a cloud
+access key, or a word after a cue for a name. Text far from any trigger has one labelling, and is never tokenized.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ MAX_TOKENS = 10
 # Words after which a capitalized word may be a person's name.
 NAME_CUES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Dear", "Herr", "Frau", "Mme", "Sr", "Sra", "name is", "Name:")
 # Valid in Python and in Arrow, which picks the texts that need a closer look.
-TRIGGER = rf"[0-9@]|[\[(]at[\])]|(?:{'|'.join(NAME_CUES)})\.? [A-Z]"
+TRIGGER = rf"[0-9@]|AKIA|[\[(]at[\])]|(?:{'|'.join(NAME_CUES)})\.? [A-Z]"
 
 _TRIGGER = re.compile(TRIGGER)
 _TOKEN = re.compile(r"(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}|[^\W_]++(?:[._%+@/-]{1,2}[^\W_]++)*+|\n|\S")
+_ACCESS_KEY = re.compile("AKIA[0-9A-Z]{16}")
 _KEY = re.compile(r"(?:[A-Za-z]+[_-]){0,2}[A-Za-z0-9]+")
 # Characters read on each side of a trigger, and tokens of context before a segment.
 _REACH, _CONTEXT = 80, 3
@@ -39,7 +40,8 @@ def _shapes(token: str) -> tuple[str, str]:
         "mailbox": "." in token[1:].partition("@")[2],
         "four bytes": is_ip_address(token),
         "colons": token.count(":") >= 3 or "::" in token,
-        "key": len(token) >= 20 and sum(run.isdigit() for run in runs) >= 2 and _KEY.fullmatch(token),
+        "access key": _ACCESS_KEY.fullmatch(token),
+        "key": len(token) >= 16 and sum(run.isdigit() for run in runs) >= 2 and _KEY.fullmatch(token),
     }
     if family := next(filter(families.get, families), None):
         return family, family
@@ -51,8 +53,9 @@ def _shapes(token: str) -> tuple[str, str]:
 def _describe(token: str) -> tuple[int, ...]:
     digits = [int(character) for character in reversed(token) if "0" <= character <= "9"]
     luhn = [sum(sum(divmod(digit << (place + odd) % 2, 10)) for place, digit in enumerate(digits)) for odd in (0, 1)]
-    shapes = ("A" if token[0].isupper() else "a",) * 2 if token.isalpha() else _shapes(token)
-    return *(hash_bytes(name.encode()) for name in (token.lower(), *shapes)), len(digits), token.isalpha(), *luhn
+    plain = token.isalpha() and not _ACCESS_KEY.fullmatch(token)
+    shapes = ("A" if token[0].isupper() else "a",) * 2 if plain else _shapes(token)
+    return *(hash_bytes(name.encode()) for name in (token.lower(), *shapes)), len(digits), plain, *luhn
 
 
 def _windows(text: str) -> Iterator[tuple[int, int, list[int]]]:

@@ -87,6 +87,7 @@ REDACTIONS = {
     "Dear Maria Lopez, SSN 078-05-1120 came from 192.0.2.17.": "Dear [NAME], SSN [NATIONAL_ID] came from [IP].",
     "paid with 4242 4242 4242 4242 and 1234567812345678 too": "paid with [CARD] and [CARD] too",
     f'token = "{"0a1b2c3d4e" * 4}" leaked': 'token = "[SECRET]" leaked',
+    f"use AKIA{'X' * 16} with password={'0a1b2c' * 3} there": "use [SECRET] with password=[SECRET] there",
     "see 10.0.0.1@example.com here": "see [EMAIL] here",
 }
 HARMLESS = [
