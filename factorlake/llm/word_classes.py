@@ -21,19 +21,24 @@ from factorlake.workspace import Workspace
 
 # This unit stands between texts. It has class 0 to itself.
 BOUNDARY = 0
-# A cell counts a unit of the shard, a side (before or after) and a neighbour.
+# Units are dealt to shards like cards, so that each has some frequent ones. A cell stands for a unit of the shard,
+# a side (after or before) and a neighbour.
 BIGRAMS = "shard long, cells array<int>, counts array<long>"
 _SHARD_UNITS = 64
 # A shard's counts are summed for this many input partitions at a time, and those sums once more.
-_FAN_IN = 256
+_FAN_IN = 64
+
+
+def _shard_count(n_units: int) -> int:
+    return -(-n_units // _SHARD_UNITS)
 
 
 def sharded_bigrams(units: np.ndarray, n_units: int) -> Columns:
     """The ``BIGRAMS`` of a sequence of units that ends in a boundary."""
     pairs, counts = np.unique(np.roll(units, 1) * n_units + units, return_counts=True)
     left, right = np.divmod(pairs, n_units)
-    cells = np.concatenate((2 * left * n_units + right, (2 * right + 1) * n_units + left))
-    shards, cells = np.divmod(cells, 2 * _SHARD_UNITS * n_units)
+    seats, shards = np.divmod(np.concatenate((left, right)), _shard_count(n_units))
+    cells = 2 * seats * n_units + np.concatenate((right, n_units + left))
     order = np.argsort(shards.astype(np.uint16), kind="stable")
     present, starts = np.unique(shards[order], return_index=True)
     offsets = np.append(starts, len(cells))
@@ -62,10 +67,11 @@ def _contexts(batches: Iterator[pa.RecordBatch], classes: np.ndarray, n_classes:
         unit_side, neighbour = np.divmod(cells, len(classes))
         contexts = np.bincount(unit_side * n_classes + classes[neighbour], counts, 2 * _SHARD_UNITS * n_classes)
         contexts = contexts.reshape(_SHARD_UNITS, 2, n_classes)
-        own = unit_side == 2 * (neighbour - shard * _SHARD_UNITS)
+        units = shard + _shard_count(len(classes)) * np.arange(_SHARD_UNITS)
+        own = (unit_side % 2 == 0) & (units[unit_side // 2] == neighbour)
         loops = np.bincount(unit_side[own] // 2, counts[own], _SHARD_UNITS)
-        present = np.flatnonzero(contexts.any(axis=(1, 2)))
-        yield shard * _SHARD_UNITS + present, contexts[present, 0], contexts[present, 1], loops[present]
+        present = contexts.any(axis=(1, 2))
+        yield units[present], contexts[present, 0], contexts[present, 1], loops[present]
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
