@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from collections.abc import Mapping
 from functools import cache
 from itertools import chain
@@ -29,6 +30,19 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the default ranks.
 DEFAULT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Code points that became letters or digits after Unicode 16.0, the version by which tiktoken reads a split pattern.
+_ADDED_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_CLASS = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _ADDED_AFTER_UNICODE_16)
+# The single range in front lets the search pass quickly over most text.
+_NEWER = re.compile(f"[{_NEWER_CLASS[0]}-{_NEWER_CLASS[-1]}](?<=[{_NEWER_CLASS}])")
+_NEVER_ASSIGNED = "\U0010fffe"
+
 # Pads rows, and is the rank of a pair that does not merge.
 _NONE = np.iinfo(np.int32).max
 # A row costs the square of its length, so longer pieces take the same merges from a heap.
@@ -88,7 +102,7 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
-        matches = [self._pattern.findall(text) for text in to_strings(texts)]
+        matches = [self._split(text) for text in to_strings(texts)]
         pieces = pa.array(list(chain.from_iterable(matches)), pa.large_string()).dictionary_encode()
         distinct, which = Texts.of(pieces.dictionary), pieces.indices.to_numpy()
         ids, counts = self._encode_pieces(distinct)
@@ -104,6 +118,13 @@ class Tokenizer:
         row_ends = offsets_of(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
         return Texts(spelled.data, spelled.offsets[row_ends]).to_arrow()
 
+    def _split(self, text: str) -> list[str]:
+        """The matches of the pattern, for which characters newer than Unicode 16.0 are unassigned."""
+        masked, changed = _NEWER.subn(_NEVER_ASSIGNED, text)
+        if not changed:
+            return self._pattern.findall(text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _encode_pieces(self, pieces: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Each piece's ids, at the piece's own offset, and how many they are."""
         ids, counts, starts = self._byte_ids[pieces.data], pieces.sizes, pieces.offsets[:-1]

@@ -40,6 +40,14 @@ def test_any_text_encodes_as_in_the_library(tokenizer, expected, texts):
     assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_splits_as_in_the_library(tokenizer, expected):
+    points = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    for first in range(0, len(points), 1 << 16):
+        # The apostrophe stays with its s after a letter, a digit or a space, and with any other character otherwise.
+        text = "'s".join(points[first : first + (1 << 16)])
+        assert np.array_equal(tokenizer.encode(pa.array([text])).flatten(), expected(text)), hex(first)
+
+
 @pytest.mark.parametrize("size", [1023, 1024, 1025, 20_001])
 def test_long_pieces_merge_alike_in_the_matrix_and_the_heap(tokenizer, expected, size):
     texts = ["a" * size, " " * size, "=-" * size, "".join(random.Random(size).choices("ethan", k=size))]
