@@ -5,9 +5,11 @@
    is verified about once however many bands it shares.
 3. A neighbourhood is dealt into blocks of bounded size. A task compares the full shingle sets of a block and
    returns one link per document, never the pairs.
-4. If there are several blocks, the most typical member visits them all. Members that do not reach it are strays, and
-   meet each other and all the rest, block by block. So every candidate pair is either compared or already connected,
-   without a cap on any bucket.
+4. If there are several blocks, the most typical member visits them all. Members that do not reach it are strays.
+5. Pages of one template can make a crowd of strays. Shingles that only one member has lie in no intersection, and
+   counting them proves most pairs of such a crowd too far apart, in linear time.
+6. The remaining strays meet each other and all the rest, block by block. So every candidate pair is compared, ruled
+   out or already connected, without a cap on any bucket.
 """
 
 from __future__ import annotations
@@ -19,20 +21,22 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlake.functions.numeric import clip
 from factorlake.llm import shingle_sets
-from factorlake.llm.arrays import changes
+from factorlake.llm.arrays import changes, hash_pair
 from factorlake.llm.components import connected_components
-from factorlake.llm.kernels import Columns, lists, numbers, per_row, per_sorted_groups
+from factorlake.llm.kernels import Columns, lists, numbers, per_row, per_slice, per_sorted_groups
 from factorlake.session import hint_if_small
 from factorlake.workspace import Workspace
 
 _MEMBER = ["hood", "doc_id", "digest", "weight"]
 # One block of a neighbourhood, or two.
 _TILE = ["hood", "left", "right"]
+# The standing of a member: a stray that may link with anyone, one that can link only with a smaller set, or no stray.
+_OPEN, _DISTANT, _CONNECTED = range(3)
 
 
 @dataclass(frozen=True)
@@ -58,6 +62,11 @@ class Similarity:
         if self.bands * self.rows > shingle_sets.MAX_SKETCH_SIZE:
             raise ValueError(f"A sketch has at most {shingle_sets.MAX_SKETCH_SIZE} values.")
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold in whole numbers, so that a pair right on it is never lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def _sketch(texts: pa.Array, similarity: Similarity) -> Columns:
     shingles, owners, vocabulary = shingle_sets.shingle_sets(texts, similarity.shingle_words)
@@ -72,11 +81,10 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> Columns:
 
 def _verify(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
     ids, central = numbers(tiles, "doc_id", "central")
-    threshold = Fraction(similarity.threshold).limit_denominator(10**6)
     roots = np.arange(len(ids))
     for first, end in pairwise([*np.flatnonzero(changes(*numbers(tiles, *_TILE))), len(ids)]):
         shingles, owners, _ = shingle_sets.shingle_sets(tiles["text"][first:end], similarity.shingle_words)
-        roots[first:end] = first + shingle_sets.similar_roots(shingles, owners, end - first, threshold)
+        roots[first:end] = first + shingle_sets.similar_roots(shingles, owners, end - first, similarity.ratio)
     return {name: tiles[name] for name in _MEMBER} | {"root": ids[roots], "stray": ~np.isin(roots, roots[central])}
 
 
@@ -89,12 +97,12 @@ def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _candidates(sketched: DataFrame, work: Workspace) -> DataFrame:
     """The first document of each text that shares a bucket, with the ``pivots`` of those that hold other texts too."""
-    entries = sketched.select("doc_id", "digest", "weight", F.explode("buckets").alias("bucket"))
+    entries = sketched.select("doc_id", "digest", "weight", "n_shingles", F.explode("buckets").alias("bucket"))
     mixed = F.min(F.xxhash64("digest")) < F.max(F.xxhash64("digest"))
     buckets = entries.groupBy("bucket").agg(F.when(mixed, F.min("doc_id")).alias("pivot"), F.count("*").alias("n"))
     in_shared = entries.join(hint_if_small(work.table(buckets.where("n > 1"))), "bucket")
     return work.table(
-        in_shared.groupBy("digest", "weight").agg(
+        in_shared.groupBy("digest", "weight", "n_shingles").agg(
             F.min("doc_id").alias("doc_id"),
             F.collect_set("pivot").alias("pivots"),
             (F.avg("n") * F.size(F.collect_set("bucket"))).alias("typicality"),
@@ -120,16 +128,58 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     return members.withColumn("left", blocks).withColumn("right", F.col("left"))
 
 
-def _meetings(members: DataFrame, strays: DataFrame, work: Workspace) -> DataFrame:
-    """Pairs of blocks that cover every pair of a neighbourhood with a stray in it. Strays take the low numbers."""
-    sizes = work.table(strays.groupBy("hood").agg(F.ceil(F.sum("weight")).alias("stray_blocks")))
-    marks = hint_if_small(strays.select("hood", "digest", "stray"))
-    stray, n_low = F.col("stray"), F.col("stray_blocks")
-    block = F.when(stray, _block("stray_blocks")).otherwise(n_low + _block("n_blocks"))
-    partners = F.sequence(F.lit(0), F.when(stray, n_low + F.col("n_blocks")).otherwise(n_low) - 1)
-    placed = members.join(hint_if_small(sizes), "hood").join(marks, ["hood", "digest"], "left")
-    paired = placed.withColumn("other", F.explode(partners))
-    return paired.withColumns({"left": F.least(block, "other"), "right": F.greatest(block, "other")})
+def _count_holders(members: pa.RecordBatch, similarity: Similarity) -> Columns:
+    """Each distinct shingle of a neighbourhood in a slice, with how many members hold it, and one of them."""
+    hood, member = numbers(members, "hood", "member")
+    shingles, owners, vocabulary = shingle_sets.shingle_sets(members["text"], similarity.shingle_words)
+    keys = hash_pair(shingle_sets.hash_shingles(shingles, vocabulary), hood[owners].view(np.uint64))
+    keys, first, holders = np.unique(keys.view(np.int64), return_index=True, return_counts=True)
+    return {"shingle": keys, "member": member[owners[first]], "holders": holders}
+
+
+def _private_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """``n_private``: a member's shingles that no other in its neighbourhood has. Hash collisions only lower it."""
+    count, fields = partial(_count_holders, similarity=similarity), "shingle long, member long, holders int"
+    held = per_slice(members.select("hood", "member", "text"), count, fields, "text")
+    totals = held.groupBy("shingle").agg(F.min("member").alias("member"), F.sum("holders").alias("holders"))
+    return totals.where("holders = 1").groupBy("member").agg(F.count("*").alias("n_private"))
+
+
+def _standings(members: DataFrame, strays: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """The members with their ``standing``, without the strays that can have no link in their neighbourhood.
+
+    At a threshold t, an intersection holds at least t of each of its two sets, and 2t / (1 + t) of the smaller one.
+    Strays that fit into one block meet the others in linear time anyway, so their shingles are not counted.
+    """
+    members, strays = (df.withColumn("member", F.xxhash64("hood", "digest")) for df in (members, strays))
+    hoods = work.table(strays.groupBy("hood").agg((F.sum("weight") > 1).alias("crowded")))
+    members = members.join(hint_if_small(hoods), "hood")
+    private = _private_shingles(members.where("crowded"), similarity)
+    marks = work.table(strays.select("member").join(private, "member", "left").fillna(0))
+
+    (above, below), size = similarity.ratio.as_integer_ratio(), F.col("n_shingles")
+    shared = size - F.col("n_private")
+    standing = (
+        F.when(shared.isNull(), _CONNECTED)
+        .when(shared * (below + above) >= size * 2 * above, _OPEN)
+        .when(shared * below >= size * above, _DISTANT)
+    )
+    marked = members.join(hint_if_small(marks), "member", "left").withColumn("standing", standing)
+    return marked.where("standing IS NOT NULL")
+
+
+def _meetings(members: DataFrame, work: Workspace) -> DataFrame:
+    """Each standing is dealt into blocks, which meet those of the other standings. Open ones also meet each other."""
+    hood = Window.partitionBy("hood")
+    sizes = members.groupBy("hood", "standing").agg(F.ceil(F.sum("weight")).alias("n_own"))
+    first = F.sum("n_own").over(hood.orderBy("standing")) - F.col("n_own")
+    skipped = F.when(F.col("standing") == _OPEN, 0).otherwise(F.col("n_own"))
+    layout = sizes.withColumns({"first": first, "skipped": skipped, "n_met": F.sum("n_own").over(hood) - skipped})
+    placed = members.join(hint_if_small(work.table(layout.where("n_met > 0"))), ["hood", "standing"])
+
+    paired = placed.withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
+    block, other = F.col("first") + _block("n_own"), F.expr("if(nth < first, nth, nth + skipped)")
+    return paired.withColumns({"left": F.least(block, other), "right": F.greatest(block, other)})
 
 
 def _similarity_links(members: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
@@ -143,7 +193,8 @@ def _similarity_links(members: DataFrame, similarity: Similarity, work: Workspac
     verified = work.table(_verified(_own_blocks(members), similarity))
     strays = verified.where("stray").join(split, "hood", "left_semi")
     if not strays.isEmpty():
-        verified = verified.union(_verified(_meetings(members, strays, work), similarity))
+        meetings = _meetings(_standings(members, strays, similarity, work), work)
+        verified = verified.union(_verified(meetings, similarity))
     return verified.select("doc_id", "root")
 
 

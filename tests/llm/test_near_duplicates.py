@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from factorlake.llm import queries
+from factorlake.llm import near_duplicates, queries
 from factorlake.llm.arrays import scramble
 from factorlake.llm.components import connected_components
 from factorlake.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -76,6 +76,39 @@ def test_a_crowd_split_into_blocks_loses_no_link():
     assert rows(near_duplicate_groups(documents(texts).repartition(5), Similarity(2, block_docs=8))) == expected
 
 
+def test_pages_of_one_template_are_told_apart_without_meeting(monkeypatch):
+    compared, verify = [], near_duplicates._verified
+
+    def counting(tiles, similarity):
+        compared.append(tiles.count())
+        return verify(tiles, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    texts = [f"{prose(5, 124)} {prose(seed, 16 + seed % 24)}" for seed in range(10, 410)]
+    texts += [texts[0] + " more", texts[23] + " more"]
+    expected = by_brute_force(enumerate(texts), 5)
+    assert sum(kept for *_, kept in expected) == 400
+    assert rows(near_duplicate_groups(documents(texts), Similarity(block_docs=8))) == expected
+    in_own_blocks, in_meetings = compared
+    assert in_meetings < 2 * in_own_blocks
+
+
+def test_private_shingles_rule_out_no_pair_on_the_threshold(spark):
+    def text(stem, shared, own):
+        return " ".join([*(f"{stem}{n}" for n in range(shared)), *(f"{stem}{mark}" for mark in own)])
+
+    # Two of equal size at 8 / 10, a subset at 8 / 10, a pair at 8 / 11, and a subset at 7 / 9.
+    texts = [text("a", 8, "x"), text("a", 8, "y"), text("b", 8, ""), text("b", 8, "xy")]
+    texts += [text("c", 8, "x"), text("c", 8, "yz"), text("d", 7, ""), text("d", 7, "xy")]
+    members = documents(texts).selectExpr(
+        "*", "0L AS hood", "binary(text) AS digest", "1D AS weight", "size(split(text, ' ')) AS n_shingles"
+    )
+    with Workspace(spark) as work:
+        standings = near_duplicates._standings(members, members, Similarity(1), work)
+        open_, distant = near_duplicates._OPEN, near_duplicates._DISTANT
+        assert rows(standings, "doc_id", "standing") == list(enumerate([*[open_] * 3, distant, open_, distant, open_]))
+
+
 def test_dropping_leaves_one_row_of_each_group_with_its_columns():
     text, other = prose(7, 200), prose(8, 200)
     records = [(5, text), (2, text + " more"), (2, text + " more"), (None, text), (-1, other), (9, other), (3, None)]
