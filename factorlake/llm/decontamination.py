@@ -3,6 +3,9 @@
 Items and documents become templates, and their windows are joined by hash. Matches at the same distance form an
 alignment. An alignment counts only if its slots are consistent: what the item calls by one value, the document must
 call by one value too.
+
+A phrase may stand in many items and in many documents. Documents that share the same windows with the benchmark are
+therefore aligned once, through a leader, and not each with every item.
 """
 
 from __future__ import annotations
@@ -13,18 +16,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlake.llm.arrays import offsets_of, ranges
 from factorlake.llm.kernels import Columns, lists, numbers, per_slice
 from factorlake.llm.templates import NAME, WORD, Templates
-from factorlake.session import hint_if_small
+from factorlake.session import for_skewed_join, hint_if_small
 from factorlake.workspace import Workspace
 
 _WINDOWS = "id long, n_tokens int, place int, key long, values array<long>, types array<byte>"
 # The sieve has between 2^16 and 2^28 bits, so at most 32 MiB travel to each executor.
 _SIEVE_BITS = (16, 28)
+_HALVES = ["high", "low"]
 
 
 @dataclass(frozen=True)
@@ -99,37 +103,64 @@ def _conflicts(slots: Column) -> Column:
     return split_values + F.size(names) - F.size(F.array_distinct(names["given"]))
 
 
+def _hits(docs: DataFrame, items: DataFrame, overlap: Overlap, work: Workspace) -> DataFrame:
+    """``(doc_id, at, key, given)`` for the windows that some item has too. ``at`` counts from a document's first."""
+    widths = [width for (width,) in items.select(F.size("values")).distinct().collect()] or [overlap.window]
+    sieved = _windows_of(docs, "doc_id", widths, _Sieve.of(items))
+    hits = sieved.join(hint_if_small(items.select("key")), "key", "left_semi")
+    hits = hits.selectExpr("id AS doc_id", "place AS at", "key", "values AS given").distinct()
+    return work.table(hits.withColumn("at", F.col("at") - F.min("at").over(Window.partitionBy("doc_id"))))
+
+
+def _leaders(hits: DataFrame, work: Workspace) -> DataFrame:
+    """``(doc_id, leader)``: the first document with the same hits, as far as a hash of 128 bits can tell."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "at", "key", "given")).alias(half) for half in _HALVES]
+    profiles = work.table(hits.groupBy("doc_id").agg(*halves))
+    firsts = work.table(profiles.groupBy(*_HALVES).agg(F.min("doc_id").alias("leader")))
+    return work.result(profiles.join(hint_if_small(firsts), _HALVES).select("doc_id", "leader"))
+
+
+def _align(hits: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """The items that each ``leader`` holds, by the tokens that its consistent alignments cover."""
+    items = items.withColumnsRenamed({"id": "item_id", "values": "asked", "types": "type"})
+    slots = F.filter(F.arrays_zip("type", "asked", "given"), lambda slot: slot["type"] != WORD)
+    places = F.sequence("place", F.col("place") + F.size("asked") - 1)
+    alignments = hits.join(items, "key").groupBy("leader", "item_id", "n_tokens", F.col("at") - F.col("place"))
+    alignments = alignments.agg(
+        F.array_distinct(F.flatten(F.collect_list(slots))).alias("slots"),
+        F.array_distinct(F.flatten(F.collect_list(places))).alias("places"),
+    )
+    consistent = alignments.where(_conflicts(F.col("slots")) <= (1 - overlap.min_consistency) * F.size("slots"))
+    changed = F.exists("slots", lambda slot: slot["asked"] != slot["given"])
+    matches = consistent.groupBy("leader", "item_id").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("matched_tokens"),
+        F.max("n_tokens").alias("n_tokens"),
+        F.bool_or(changed).alias("reparameterised"),
+    )
+    share = (F.col("matched_tokens") / F.col("n_tokens")).alias("item_share")
+    held = matches.where((F.col("matched_tokens") >= overlap.min_tokens) | (share >= overlap.min_share))
+    return held.select("leader", "item_id", "matched_tokens", share, "reparameterised")
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
+    """The leader of every document that shares a window with an item, and the items that the leaders hold."""
+    with Workspace(docs.sparkSession) as work:
+        widths = range(min(overlap.min_item_tokens, overlap.window), overlap.window + 1)
+        items = work.table(_windows_of(benchmark, "item_id", widths).distinct())
+        hits = _hits(docs, items, overlap, work)
+        leaders = _leaders(hits, work)
+        led = hits.join(hint_if_small(leaders.where("doc_id = leader")), "doc_id")
+        return leaders, work.result(_align(led, items, overlap))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """``(doc_id, item_id, matched_tokens, item_share, reparameterised)`` for each item that a document holds.
 
     ``docs`` has ``doc_id`` and ``text``, and ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing
     are ignored. Rows with a null id or text match nothing, and rows that share an id count as one.
     """
-    with Workspace(docs.sparkSession) as work:
-        widths = range(min(overlap.min_item_tokens, overlap.window), overlap.window + 1)
-        items = work.table(_windows_of(benchmark, "item_id", widths).distinct())
-        widths = [width for (width,) in items.select(F.size("values")).distinct().collect()] or [overlap.window]
-        seen = _windows_of(docs, "doc_id", widths, _Sieve.of(items))
-        seen = seen.selectExpr("id AS doc_id", "place AS at", "key", "values AS given")
-        items = items.withColumnsRenamed({"id": "item_id", "values": "asked", "types": "type"})
-
-        slots = F.filter(F.arrays_zip("type", "asked", "given"), lambda slot: slot["type"] != WORD)
-        places = F.sequence("place", F.col("place") + F.size("asked") - 1)
-        alignments = seen.join(items, "key").groupBy("doc_id", "item_id", "n_tokens", F.col("at") - F.col("place"))
-        alignments = alignments.agg(
-            F.array_distinct(F.flatten(F.collect_list(slots))).alias("slots"),
-            F.array_distinct(F.flatten(F.collect_list(places))).alias("places"),
-        )
-        consistent = alignments.where(_conflicts(F.col("slots")) <= (1 - overlap.min_consistency) * F.size("slots"))
-        changed = F.exists("slots", lambda slot: slot["asked"] != slot["given"])
-        matches = consistent.groupBy("doc_id", "item_id").agg(
-            F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("matched_tokens"),
-            F.max("n_tokens").alias("n_tokens"),
-            F.bool_or(changed).alias("reparameterised"),
-        )
-        share = (F.col("matched_tokens") / F.col("n_tokens")).alias("item_share")
-        held = matches.where((F.col("matched_tokens") >= overlap.min_tokens) | (share >= overlap.min_share))
-        return work.result(held.select("doc_id", "item_id", "matched_tokens", share, "reparameterised"))
+    leaders, matches = _search(docs, benchmark, overlap)
+    return leaders.join(matches, "leader").drop("leader")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -140,8 +171,9 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     columns are not read, and an empty benchmark flags nothing.
     """
     best = F.min(F.struct(-F.col("matched_tokens"), "item_id", "matched_tokens", "reparameterised"))
-    matches = benchmark_matches(docs, benchmark, overlap)
-    found = matches.groupBy("doc_id").agg(F.count("*").alias("n"), best.alias("best"))
+    leaders, matches = _search(docs, benchmark, overlap)
+    summaries = matches.groupBy("leader").agg(F.count("*").alias("n"), best.alias("best"))
+    found = hint_if_small(Workspace(docs.sparkSession).result(leaders.join(for_skewed_join(summaries), "leader")))
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id",
         F.col("n").isNotNull().alias("contaminated"),
@@ -154,5 +186,6 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows whose ``doc_id`` holds no item, with their columns as they were."""
-    held = benchmark_matches(docs, benchmark, overlap).select("doc_id")
+    leaders, matches = _search(docs, benchmark, overlap)
+    held = Workspace(docs.sparkSession).result(leaders.join(matches, "leader", "left_semi").select("doc_id"))
     return docs.join(hint_if_small(held), "doc_id", "left_anti").to(docs.schema)

@@ -2,8 +2,8 @@
 
 import re
 
-from factorlake.llm import queries
-from factorlake.llm.decontamination import drop_contaminated, flag_contamination
+from factorlake.llm import decontamination, queries
+from factorlake.llm.decontamination import Overlap, benchmark_matches, drop_contaminated, flag_contamination
 from tests.builders import rows, table
 from tests.llm.corpora import DOCS, ODD_TEXTS, documents, prose, sample_rows, with_clashing
 
@@ -45,6 +45,23 @@ def test_what_counts_as_a_leak():
     ]
 
 
+def test_a_phrase_of_many_items_and_many_documents_is_aligned_once():
+    phrase = prose(20, 18)
+    benchmark = table(ITEMS, [(n, f"{phrase} item{n} {prose(100 + n, 17)}") for n in range(60)])
+    texts = [f"{prose(1000 + n, n)} {phrase} page{n}" for n in range(200)] + [f"{phrase} item7 {prose(107, 17)}"]
+    leaders, matches = decontamination._search(documents(texts), benchmark, Overlap())
+    assert (leaders.count(), matches.count()) == (201, 2 * 60)
+    expected = [(n, 60, 0, 18) for n in range(200)] + [(200, 60, 7, 36)]
+    flagged = flag_contamination(documents(texts), benchmark)
+    assert rows(flagged, "doc_id", "n_items", "item_id", "matched_tokens") == expected
+
+
+def test_every_copy_is_listed_with_all_its_items():
+    both = f"{PASSAGE} {SHORT}"
+    found = benchmark_matches(documents([both, "clean", hidden(both)]), table(ITEMS, BENCHMARK))
+    assert rows(found) == [(doc_id, *item, 1.0, False) for doc_id in (0, 2) for item in ((2, 50), (3, 6))]
+
+
 def test_dropping_keeps_clean_rows_as_they_are():
     docs = with_clashing(table(DOCS, [(1, ASKED), (1, ASKED), (2, "x"), (2, "x"), (None, ASKED)]), "item_id")
     kept = drop_contaminated(docs, table(ITEMS, BENCHMARK))
