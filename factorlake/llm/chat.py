@@ -3,7 +3,7 @@
 A chat service often logs the whole conversation again after every turn. Each turn here gets a rolling hash of the
 conversation up to it, and an anti-join drops every conversation whose last hash another one passes on its way.
 
-A conversation is handled in segments of turn numbers, so that one of any length is spread over many tasks.
+A conversation is handled in segments, so that one of any length and with any ties is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from factorlake.session import hint_if_small
 from factorlake.workspace import Workspace
 
+_STRETCH = ["conv_id", "stretch"]
 _SEGMENT = ["conv_id", "segment"]
 # The rolling hash has two independent halves of 64 bits.
 _HALVES = ["high", "low"]
@@ -37,13 +38,31 @@ def _clean(turns: DataFrame, template: ChatTemplate, segment_turns: int) -> Data
     return turns.where("conv_id IS NOT NULL").select(
         "conv_id",
         number.alias("turn"),
-        F.floor(number / segment_turns).alias("segment"),
+        F.floor(number / segment_turns).alias("stretch"),
         F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"),
     )
 
 
+def _segmented(turns: DataFrame, segment_turns: int, work: Workspace) -> DataFrame:
+    """Add ``segment``, which sorts as the turns do.
+
+    It is a stretch of turn numbers, unless ties have put over twice ``segment_turns`` distinct turns there. Then each
+    number and role is cut into ranges of digests, of about ``segment_turns`` turns each.
+    """
+    tie, limit = [*_STRETCH, "turn", "role"], 2 * segment_turns
+    full = work.table(turns.groupBy(*_STRETCH).count().where(F.col("count") > limit))
+    ties = turns.join(hint_if_small(full), _STRETCH, "left_semi").groupBy(*tie)
+    ties = ties.agg(F.count_distinct("digest").alias("n_tied"))
+    crowded = ties.withColumn("n", F.sum("n_tied").over(Window.partitionBy(*_STRETCH))).where(F.col("n") > limit)
+    cuts = work.result(crowded.select(*tie, F.ceil(F.col("n_tied") / segment_turns).alias("n_ranges")))
+
+    digest_range = F.shiftright(F.conv(F.substring("digest", 1, 8), 16, 10).cast("long") * F.col("n_ranges"), 32)
+    within = F.when(F.isnotnull("n_ranges"), F.struct("turn", "role", digest_range.alias("range"))).alias("within")
+    return turns.join(hint_if_small(cuts), tie, "left").withColumn("segment", F.struct("stretch", within))
+
+
 def _prefix_hashes(turns: Column, offset: Column, before: Column) -> Column:
     """For each turn of a segment, the XOR of the hashes of all positions and contents up to it."""
 
@@ -116,8 +135,8 @@ def format_conversations(
     the unknown role. Turns without a number come last, and those with the same number are ordered by role and by a
     digest of the text. Other columns are not read, and an empty table gives no rows.
     """
-    turns = _clean(turns, template, part_turns)
     with Workspace(turns.sparkSession) as work:
+        turns = _segmented(_clean(turns, template, part_turns), part_turns, work)
         digests = F.sort_array(F.collect_set(F.struct("turn", "role", "digest"))).alias("turns")
         segments = work.table(turns.groupBy(*_SEGMENT).agg(digests))
         links = _link_segments(segments, work)

@@ -1,5 +1,6 @@
 """Chat formatting. All turns are made up for the test."""
 
+import hashlib
 import random
 
 import pytest
@@ -52,3 +53,17 @@ def test_an_empty_table():
 def test_the_sample_conversations(spark, sample):
     expected = run_sql(sample, queries_sql.MAXIMAL_TRANSCRIPTS, ["conversations"])
     assert_same_rows(queries.chat_transcripts(spark, sample).select(*expected.column_names), expected)
+
+
+def test_a_crowd_of_tied_turns_comes_in_bounded_parts():
+    crowd = [(number, role, f"text {n}") for number in (0, 1, None) for role in ("a", "b") for n in range(150)]
+    snapshot = [turn for turn in crowd if turn[0] == 0]
+    records = [(1, *turn) for turn in crowd + crowd[:99]] + [(0, *turn) for turn in snapshot]
+    logs = table(TURNS, records)
+    parts = rows(format_conversations(logs, part_turns=16), "conv_id", "part", "n_turns", "text")
+    assert {conv_id for conv_id, *_ in parts} == {1}
+    assert max(n_turns for _, _, n_turns, _ in parts) <= 3 * 16
+
+    crowd.sort(key=lambda turn: (turn[0] is None, turn[:2], hashlib.sha256(turn[2].encode()).digest()))
+    whole = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, role, text in crowd)
+    assert "".join(text for *_, text in parts) == whole
