@@ -26,7 +26,7 @@ _ITEMS = frozenset("li dt dd td th caption".split())
 _PAGE_PARTS = frozenset("nav aside header footer".split())
 _FURNITURE = _PAGE_PARTS | frozenset("form menu dialog template button select svg canvas object audio video".split())
 _WITHIN_PARAGRAPHS = _INLINE | _VOID | frozenset("button select svg".split())
-FLOWING_TAGS = _INLINE | _PROSE | _ITEMS | frozenset("ul ol dl table thead tbody tr figure hr".split())
+FLOWING_TAGS = _INLINE | _PROSE | _ITEMS | frozenset("ul ol dl table thead tbody tr figure hr header hgroup".split())
 
 # Words in a class, id or role that announce furniture.
 _FURNITURE_WORDS = frozenset(
@@ -39,6 +39,14 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class that starts so describes the page's layout or topic, not the element.
 _DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+# Whole headings and labels that open furniture, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ (?:comments?|replies|responses)|(?:reader |user )?comments|leave a (?:comment|reply)|advertisements?"
+    r"|related (?:articles|posts|stories)|(?:\d+ )?(?:kommentare|commentaires|comentarios))(?: ?\(\d+\))?:?",
+    re.IGNORECASE,
+)
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?)""",
@@ -69,12 +77,20 @@ class _Element:
     furniture: bool = False
     setting: str = "loose"
     in_article: bool = False
+    in_code: bool = False
+    named_article: bool = False
+    closed: bool = False
     words: int = 0
     holds_title: bool = False
     holds_main: bool = False
     zone: str = "outside"
 
 
+def _closes_itself(attributes: str) -> bool:
+    """A final slash closes a tag, unless it ends a value without quotes."""
+    return attributes == "/" or attributes.endswith(('"/', "'/", " /"))
+
+
 def _scan(page: str) -> Iterator[tuple[str, str, str]]:
     """``(event, name, content)`` for texts and for opening and closing tags, without comments, scripts and styles."""
     at = 0
@@ -82,21 +98,26 @@ def _scan(page: str) -> Iterator[tuple[str, str, str]]:
         if tag.start() > at:
             yield "text", "", page[at : tag.start()]
         at, name = tag.end(), (tag[2] or "").lower()
-        if name in _RAW_TEXT and not tag[1] and not tag[3].endswith("/"):
+        if name in _RAW_TEXT and not tag[1] and not _closes_itself(tag[3]):
             at = _RAW_ENDS[name].search(page, at).end()
         elif name:
             yield "close" if tag[1] else "open", name, tag[3]
     yield "text", "", page[at:]
 
 
-def _announces_furniture(attributes: dict[str, str], in_article: bool) -> bool:
-    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "").lower():
+def _naming_words(name: str, attributes: dict[str, str]) -> set[str]:
+    """The words in an element's class, role and id. The id of a heading only repeats its text."""
+    keys = ("class", "role") if name in _HEADINGS else ("class", "role", "id")
+    names = [value for key in keys for value in attributes.get(key, "").split() if not value.startswith(_DESCRIPTIVE)]
+    return {part.lower() for value in names for part in _NAME_PARTS.findall(value)}
+
+
+def _is_set_aside(name: str, attributes: dict[str, str]) -> bool:
+    """Whether an element is invisible, or a block that screen readers are told to skip or to announce as furniture."""
+    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return True
-    names = [name for key in ("class", "id", "role") for name in attributes.get(key, "").split()]
-    words = {part.lower() for name in names if not name.startswith(_DESCRIPTIVE) for part in _NAME_PARTS.findall(name)}
-    if in_article or words & {"article", "entry", "post"}:
-        words.discard("header")
-    return not words.isdisjoint(_FURNITURE_WORDS)
+    labelled = _FURNITURE_HEADING.fullmatch(attributes.get("aria-label", "")) is not None
+    return name not in _INLINE and (labelled or attributes.get("aria-hidden") == "true")
 
 
 def _open(name: str, source: str, parent: _Element) -> _Element:
@@ -104,10 +125,18 @@ def _open(name: str, source: str, parent: _Element) -> _Element:
     element = _Element(name, parent, setting=parent.setting, holds_title=name == "h1")
     element.holds_main = name == "main" or attributes.get("role") == "main"
     element.in_article = parent.in_article or name == "article" or element.holds_main
+    element.in_code = parent.in_code or name in ("pre", "code")
     if name in _FURNITURE:
-        element.furniture = not (name == "header" and parent.in_article)
+        element.furniture = not (name == "header" and (parent.in_article or parent.named_article))
     elif attributes and name not in ("html", "body", "h1"):
-        element.furniture = _announces_furniture(attributes, parent.in_article)
+        # In a code listing, a class such as "comment" names a piece of syntax.
+        words = set() if parent.in_code else _naming_words(name, attributes)
+        element.named_article = not words.isdisjoint(_ARTICLE_WORDS)
+        if parent.in_article or element.named_article:
+            words.discard("header")
+        element.furniture = _is_set_aside(name, attributes) or not words.isdisjoint(_FURNITURE_WORDS)
+    # A heading that links to the home page names the site, not the article.
+    parent.holds_title &= attributes.get("href") != "/"
     if name == "a" and "href" in attributes:
         element.setting = "link"
     elif name in _PROSE or name in _ITEMS:
@@ -126,6 +155,7 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int, st
             closed, current = current, current.parent
             open_names[closed.name] -= 1
             if closed.name == name:
+                closed.closed = True
                 return closed
 
     for event, name, content in _scan(page):
@@ -139,7 +169,7 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int, st
                 close("p")
             if name == current.name and name in _ITEMS:
                 close(name)
-            if name not in _VOID and not content.endswith(("\"/", "'/", " /")) and content != "/":
+            if name not in _VOID and not _closes_itself(content):
                 current = _open(name, content, current)
                 elements.append(current)
                 open_names[name] += 1
@@ -147,35 +177,62 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int, st
     return elements, events
 
 
-def _count_words(elements: Sequence[_Element], events: Sequence[tuple], with_furniture: bool) -> None:
+def _count_words(elements: Sequence[_Element], events: Sequence[tuple]) -> None:
+    """Give each element the number of its words that lie neither in links nor in furniture within it."""
     for element in elements:
         element.words = 0
     for element, _, words, _ in events:
-        if element.setting != "link" and (with_furniture or not element.furniture):
+        if element.setting != "link":
             element.words += words
     for element in reversed(elements[1:]):
-        element.parent.words += element.words
+        if not element.furniture:
+            element.parent.words += element.words
+
+
+def _ancestors(element: _Element | None) -> Iterator[_Element]:
+    while element := element and element.parent:
+        yield element
+
+
+def _mark_unnamed_comments(elements: Sequence[_Element], events: Sequence[tuple]) -> None:
+    """Marks parts that open with a heading such as "3 Comments", and articles that follow another's text within it."""
+    begun, after_paragraphs = {elements[0]}, set()
+    for element, name, words, text in events:
+        if element.parent in after_paragraphs:
+            after_paragraphs.add(element)
+            element.furniture |= name == "article" == element.name
+        if not words or element in begun:
+            continue
+        if element.name == "p" and element.parent.name == "article":
+            after_paragraphs.add(element.parent)
+        if element.name in _HEADINGS and element.name != "h1" and element.parent not in begun:
+            element.parent.furniture |= _FURNITURE_HEADING.fullmatch(" ".join(text.split())) is not None
+        while element not in begun:
+            begun.add(element)
+            element = element.parent
 
 
 def _around_article(elements: Sequence[_Element]) -> list[_Element]:
     """The elements around the first title in an article or main part, unless that lies in a sidebar or the like."""
-    element = next((element for element in elements if element.name == "h1" and element.in_article), None)
-    around = []
-    while element := element and element.parent:
-        around.append(element)
-    return [] if any(element.furniture and element.name in _PAGE_PARTS for element in around) else around
+    title = next((element for element in elements if element.holds_title and element.in_article), None)
+    around = list(_ancestors(title))
+    return [] if any(part.furniture and part.closed and part.name in _PAGE_PARTS for part in around) else around
 
 
-def _settle_furniture(elements: Sequence[_Element]) -> None:
-    """Whatever wraps the article is not furniture, whatever its name; whatever lies in furniture is."""
-    for element in _around_article(elements):
+def _settle_furniture(elements: Sequence[_Element], events: Sequence[tuple]) -> None:
+    """What wraps the article, or the title and most of the text, is not furniture; what lies in furniture is."""
+    around = _around_article(elements)
+    for element in around:
         element.furniture &= element.in_article and element.name != "article"
-    title = next((element for element in elements if element.name == "h1"), None)
+    title = None if around else next((element for element in elements if element.holds_title), None)
+    doubtful = [element for element in _ancestors(title) if element.furniture and element.name not in _PAGE_PARTS]
+    for element in doubtful:
+        element.furniture = False
+    _count_words(elements, events)
+    for element in doubtful:
+        element.furniture = 2 * (element.words - title.words) <= elements[0].words
     for element in reversed(elements[1:]):
-        most_of_page = element is title and 2 * element.words > elements[0].words
-        title = element.parent if element is title else title
-        if element.holds_main or (most_of_page and element.name not in _PAGE_PARTS):
-            element.furniture = False
+        element.furniture &= not element.holds_main
         if not element.furniture:
             element.parent.holds_title |= element.holds_title
             element.parent.holds_main |= element.holds_main
@@ -187,8 +244,10 @@ def _likely_article(candidates: Sequence[_Element], main: _Element) -> _Element:
     """The smallest part of ``main`` that has the title and much text or, without a title, most of the paragraphs."""
     parts = [element for element in candidates if element.in_article or main.parent is None]
     if main.holds_title:
-        titled = (element for element in reversed(parts) if element.holds_title and element.name != "h1")
-        return next((part for part in titled if part.words >= max(main.words / 3, _LONG_RUN)), main)
+        enough = max(main.words / 3, _LONG_RUN)
+        titled = [part for part in parts if part.holds_title and part.name != "h1" and part.words >= enough]
+        wrappers = {part.parent for part in titled}
+        return max((part for part in titled if part not in wrappers), key=lambda part: part.words, default=main)
     prose_words = Counter()
     for element in parts:
         prose_words[element.parent] += element.words * (element.name in _PROSE)
@@ -213,9 +272,9 @@ def _settle_zones(elements: Sequence[_Element]) -> None:
 def page_tokens(page: str) -> list[Token]:
     """The tokens of a page in order. The kind of a tag is its name, and that of a text its setting."""
     elements, events = _parse(page)
-    _count_words(elements, events, with_furniture=True)
-    _settle_furniture(elements)
-    _count_words(elements, events, with_furniture=False)
+    _mark_unnamed_comments(elements, events)
+    _settle_furniture(elements, events)
+    _count_words(elements, events)
     _settle_zones(elements)
     tokens, skipping = [], False
     for element, name, words, text in events:

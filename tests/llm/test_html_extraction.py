@@ -35,6 +35,18 @@ LAYOUTS = {
     "own_header": f"<article><header><h1>The title</h1></header><div><p>{FIRST}</div><p>{SECOND}<p>End.",
     "line_breaks": f"<div>{MENU}</div><div><h1>The title</h1>{FIRST}<br><br>{SECOND}<br> <br/><p>End.</div>",
     "hidden": f"<title>x</title><script>'<p>{NOISE}</p>'</script><!-- <p>{NOISE} --><p hidden>{NOISE}</p>{ARTICLE}",
+    "headed_comments": f"<div>{ARTICLE}</div><div><h3>2 Comments</h3><div><b>Jo</b> wrote:<p>{NOISE}</p></div></div>",
+    "headed_comments_inside": f"<article>{ARTICLE}<section><h2>Comments (1)</h2><p>{NOISE}</p></section></article>",
+    "nested_comments": f"<article>{ARTICLE}<section><article><p>{NOISE}</p></article></section></article>",
+    "article_in_an_article": f"<article><article>{ARTICLE}</article></article>",
+    "several_titles": f"<div><h1>Site</h1>{MENU}</div><div>{ARTICLE}</div><div><h1>About</h1><p>{prose(4, 45)}</div>",
+    "wordy_masthead": f"<div class=header><h1>Site</h1><p>{NOISE}</p></div><article>{ARTICLE}</article>",
+    "for_screen_readers": f"<article>{ARTICLE}<div aria-hidden=true>x</div><div aria-label=Advertisement>{NOISE}</div>",
+    "invisible": f"<article>{ARTICLE}<div style='visibility: hidden'><p>{NOISE}</p></div></article>",
+    "unclosed_menu": f"<nav>{MENU}<article>{ARTICLE}</article><footer>{NOISE}</footer>",
+    "slash_in_a_value": f"<script src=a/b/>'<p>{NOISE}</p>'</script>{ARTICLE}",
+    "misnamed_beside_comments": f"<div class='post comments-open'>{ARTICLE}</div><div id=comments><p>{NOISE}</p></div>",
+    "header_of_a_post": f"<div class=post><header><h1>The title</h1></header><p>{FIRST}<p>{SECOND}<p>End.</div>",
 }
 
 
@@ -59,6 +71,12 @@ def test_a_page_without_a_title_and_one_without_an_article(fitted):
     assert (fitted.main_text(untitled), fitted.main_text(MENU)) == (TEXT, "")
 
 
+def test_an_article_may_speak_of_what_furniture_is_called(fitted):
+    page = f"<article>{ARTICLE}<h2 id=side-effects>Side effects</h2><pre><span class=comment># note</span></pre>"
+    page += "<h2>Comments</h2><p>They start with a hash.</p></article>"
+    assert fitted.main_text(page) == f"{TEXT}\n\nSide effects\n\n# note\n\nComments\n\nThey start with a hash."
+
+
 def test_words_score_above_zero_and_tags_below(fitted):
     for token in page_tokens(" ".join(LAYOUTS.values())) + page_tokens(LAYOUTS["flat"]):
         assert fitted.score(token) < 0 if token.text is None else (fitted.score(token) > 0) == (token.words > 0)
