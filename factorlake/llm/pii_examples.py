@@ -1,8 +1,8 @@
 """Made-up sentences with known personal data, from which the default span model learns.
 
 Every value is drawn at random; none belongs to anyone. In a form, ``#`` stands for a digit, ``%`` for one that is not
-0, ``~`` for a hexadecimal digit, ``^`` for a letter or digit, ``&`` for a capital or digit, ``{w}`` and ``{W}`` for a
-word, and ``{b}`` for a byte.
+0, ``~`` for a hexadecimal digit, ``^`` for a letter or digit, ``!`` for a capital, ``&`` for a capital or digit,
+``{w}`` and ``{W}`` for a word, and ``{b}`` for a byte.
 """
 
 from __future__ import annotations
@@ -18,13 +18,15 @@ _FORMS = {
     "email": "{w}@{w}.com|{w}.{w}##@{w}#.{w}.org|{W}_{w}@{w}.net|{w} [at] {w} [dot] com|{w}.{w} (at) {w}.org|"
     "{w}[at]{w}.com|{w} (at) {w} (dot) net|{w} @ {w}.com",
     "phone": "+% (###) ###-####|(###) ###-####|###-###-####|###.###.####|+%# ## #### ####|+%# ### #######|"
-    "+%##########|+%-###-###-####|0% ## ## ## ##|+% ### ### ####|1-###-###-####",
+    "+%##########|+%-###-###-####|0% ## ## ## ##|+% ### ### ####|1-###-###-####|0%# #### ####|0%### ######|"
+    "0%#/#######|0%## #######",
     "card": "################|#### #### #### ####|####-####-####-####|#### ###### #####",
     "ip": "{b}.{b}.{b}.{b}|{b}.{b}.{b}.{b}|~~~~:~~~:~~~~::~~|~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~",
     "secret": f"{'~' * 40}|{'~' * 32}|{'~' * 64}|{{w}}_#{'^' * 30}a#|{{w}}-#{'^' * 24}A#|{'^#' * 10}|"
     f"{'~' * 18}|AKIA{'&' * 16}",
     "national_id": "###-##-####",
-    "bank_account": "DE## #### #### #### #### ##|FR## #### #### #### #### #### ###|DE####################",
+    "bank_account": "DE## #### #### #### #### ##|FR## #### #### #### #### #### ###|DE####################|"
+    "GB## !!!! #### #### #### ##|GB##!!!!##############|NL## !!!! #### #### ##|NL##!!!!##########",
     "name": "{W}|{W} {W}|{W} {W}|{W} {W}-{W}",
     None: "%|%#|%##|19##|20##|%.#|%.##|%.#.#|v%.#.##|%.#.####.###|20##-0%-1#|1#/0%/20##|1#.0%.20##|1#:3#|1#:3#:0#|"
     "$%#.##|%,###|%,###,###|%#-%#|19##-20##|% {w}|%## {w}|%####|%# %# %#|19## 19## 20##|(19##)|[%#]|{w}#|{W}-%#|@{w}|"
@@ -53,14 +55,14 @@ def _word(rng: random.Random) -> str:
 
 def _fill(form: str, rng: random.Random) -> str:
     alphabets = {"#": digits, "%": digits[1:], "~": digits + "abcdef", "^": ascii_letters + digits}
-    alphabets["&"] = ascii_uppercase + digits
+    alphabets |= {"!": ascii_uppercase, "&": ascii_uppercase + digits}
 
     def draw(slot: re.Match) -> str:
         if slot[0] in alphabets:
             return rng.choice(alphabets[slot[0]])
         return {"{w}": _word(rng), "{W}": _word(rng).title(), "{b}": str(rng.randrange(256))}[slot[0]]
 
-    return re.sub(r"[#%~^&]|\{[wWb]\}", draw, form)
+    return re.sub(r"[#%~^!&]|\{[wWb]\}", draw, form)
 
 
 def _filler(rng: random.Random) -> str:

@@ -26,6 +26,7 @@ TRIGGER = rf"[0-9@]|AKIA|[\[(]at[\])]|(?:{'|'.join(NAME_CUES)})\.? [A-Z]"
 _TRIGGER = re.compile(TRIGGER)
 _TOKEN = re.compile(r"(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}|[^\W_]++(?:[._%+@/-]{1,2}[^\W_]++)*+|\n|\S")
 _ACCESS_KEY = re.compile("AKIA[0-9A-Z]{16}")
+_IBAN = re.compile("[A-Z]{2}[0-9]{2}[A-Z]{0,4}[0-9]{10,30}")
 _KEY = re.compile(r"(?:[A-Za-z]+[_-]){0,2}[A-Za-z0-9]+")
 # Characters read on each side of a trigger, and tokens of context before a segment.
 _REACH, _CONTEXT = 80, 3
@@ -41,6 +42,7 @@ def _shapes(token: str) -> tuple[str, str]:
         "four bytes": is_ip_address(token),
         "colons": token.count(":") >= 3 or "::" in token,
         "access key": _ACCESS_KEY.fullmatch(token),
+        "account": _IBAN.fullmatch(token),
         "key": len(token) >= 16 and sum(run.isdigit() for run in runs) >= 2 and _KEY.fullmatch(token),
     }
     if family := next(filter(families.get, families), None):

@@ -88,6 +88,8 @@ REDACTIONS = {
     "paid with 4242 4242 4242 4242 and 1234567812345678 too": "paid with [CARD] and [CARD] too",
     f'token = "{"0a1b2c3d4e" * 4}" leaked': 'token = "[SECRET]" leaked',
     f"use AKIA{'X' * 16} with password={'0a1b2c' * 3} there": "use [SECRET] with password=[SECRET] there",
+    "IBAN GB00 TEST 1234 5698 7654 32 or NL00TEST0417164300 then": "IBAN [BANK_ACCOUNT] or [BANK_ACCOUNT] then",
+    "ring 020 7946 0958 or Tel. 030/2312500 today": "ring [PHONE] or Tel. [PHONE] today",
     "see 10.0.0.1@example.com here": "see [EMAIL] here",
 }
 HARMLESS = [
