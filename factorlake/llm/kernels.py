@@ -48,14 +48,17 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([typed(columns[field.name], field.type) for field in schema], schema=schema)
 
 
-def _layout(fields: str) -> tuple[StructType, pa.Schema]:
-    """The result type of a kernel. Unless the session has chosen a batch size, this also gives it a small one.
+def use_small_batches(spark: SparkSession) -> None:
+    """Give a session that has chosen no size for Arrow batches a small one.
 
     By default a batch of texts has 64 MB, and the JVM and each idle worker hold on to several times that.
     """
-    conf = SparkSession.active().conf
-    if conf.get(_BATCH_SETTING, None) is None:
-        conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
+
+def _layout(fields: str) -> tuple[StructType, pa.Schema]:
+    """The result type of a kernel."""
     struct = StructType.fromDDL(fields)
     return struct, to_arrow_schema(struct)
 
@@ -117,3 +120,9 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Append the fields of ``struct`` as columns, which replace columns of the same names."""
     names = df.select(struct).schema[0].dataType.names
     return df.withColumns({name: struct[name] for name in names})
+
+
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the columns of ``df`` has, in any case."""
+    taken = {name.lower() for name in df.columns}
+    return next(name for n in range(len(taken) + 1) if (name := f"{stem}_{n}") not in taken)

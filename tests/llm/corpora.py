@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterable
 
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +43,15 @@ def words_of(text: str | None, lower: bool = False) -> list[str]:
 def sample_rows(sample: str, name: str, *cols: str) -> list[tuple]:
     """Columns of a sample table."""
     return list(zip(*pq.read_table(f"{sample}/{name}.parquet", columns=list(cols)).to_pydict().values()))
+
+
+def dying_once(df):
+    """The same rows, but the first attempt of every task that reads them dies after it has delivered some."""
+
+    def deliver(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("This failure is made up for the test.")
+
+    return df.coalesce(2).mapInArrow(deliver, df.schema)

@@ -1,36 +1,18 @@
 """Operators with several steps give the same rows when tasks die halfway and are run again."""
 
 import pytest
-from pyspark import TaskContext
 
 from factorlake.llm.chat import format_conversations
 from factorlake.llm.decontamination import flag_contamination
 from factorlake.llm.near_duplicates import near_duplicate_groups
 from factorlake.llm.repeated_passages import remove_repeated_passages
 from tests.builders import rows, table
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, dying_once, prose
 
 PASSAGE = prose(1, 60)
 TEXTS = [PASSAGE, PASSAGE, PASSAGE + " more", f"{prose(2, 60)}\n{PASSAGE}", prose(3, 60), None]
 
-
-def dying_once(df):
-    """The same rows, but the first attempt of every task that reads them dies after it has delivered some."""
-
-    def deliver(batches):
-        for batch in batches:
-            yield batch
-            if TaskContext.get().attemptNumber() == 0:
-                raise OSError("This failure is made up for the test.")
-
-    return df.coalesce(2).mapInArrow(deliver, df.schema)
-
-
-@pytest.fixture(autouse=True)
-def without_stack_traces(spark):
-    spark.sparkContext.setLogLevel("OFF")
-    yield
-    spark.sparkContext.setLogLevel("ERROR")
+pytestmark = pytest.mark.usefixtures("without_stack_traces")
 
 
 def test_near_duplicates():
