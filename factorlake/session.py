@@ -25,6 +25,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A facts document can have megabytes, so the default batch of 4096 rows could exhaust a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # With the default of 64 MB, the JVM and each idle Python worker hold on to several times that.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # The JVM never compiles longer methods, which wide factor tables would otherwise generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Long-running streams would otherwise pile up checkpoints.
