@@ -5,20 +5,24 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from itertools import product
 
+from factorlake import schemas
 from factorlake.config import DEFAULT_FEATURES, DEFAULT_TRAINING, FeatureConfig, RateCycle, TrainingConfig
 from factorlake.operators.cleaning import require_rows
+from factorlake.operators.factors import WIDE_FACTORS, unpacked_factors
 from factorlake.operators.identifiers import resolved_companies
-from factorlake.plans import features, fundamentals, landing, modelling
+from factorlake.operators.screening import screen_factors
+from factorlake.plans import features, fundamentals, landing, modelling, tuning
 from factorlake.plans.end_to_end import STAGES, FullRun
+from factorlake.plans.feature_days import GrowingFeatures
 from factorlake.plans.lake import Lake
 from factorlake.queries.inputs import Inputs
-from factorlake.session import get_session, materialize
+from factorlake.session import get_session
 from factorlake.sources.bronze_files import read_bronze
-from factorlake.sources.documents import read_company_facts
-from factorlake.sources.foreign_files import read_price_files
-from factorlake.sources.inventory import parquet_inventory
 from factorlake.sources.shares import read_shares
+from factorlake.sources.tables import read_table
 
 Options = argparse.Namespace
 
@@ -43,7 +47,7 @@ def _land(lake: Lake, inputs: Inputs, options: Options) -> None:
 def _prices(lake: Lake, inputs: Inputs, options: Options) -> None:
     """Store the newest bars of the universe and the benchmark."""
     if options.files:
-        landing.land_price_frames(lake, read_price_files(lake.spark, options.files), _feature_config(options))
+        landing.land_price_files(lake, options.files, _feature_config(options))
     else:
         landing.land_prices(lake, inputs["price_bars"], inputs["universe"], _feature_config(options))
 
@@ -55,11 +59,12 @@ def _shares(lake: Lake, inputs: Inputs, _options: Options) -> None:
 
 def _bronze(lake: Lake, _inputs: Inputs, options: Options) -> None:
     """Rebuild the companies named by CIK, or all, from the saved documents."""
-    fetches = read_company_facts(lake.spark, options.files) if options.files else lake.raw.read()
-    if options.companies:
-        fundamentals.refresh_bronze(lake, fetches, options.companies)
+    if options.files:
+        fundamentals.clean_files(lake, options.files, options.companies or None).groupBy("outcome").count().show()
+    elif options.companies:
+        fundamentals.refresh_bronze(lake, lake.raw.read(), options.companies)
     else:
-        fundamentals.build_bronze(lake, fetches)
+        fundamentals.build_bronze(lake, lake.raw.read())
 
 
 def _bronze_files(lake: Lake, _inputs: Inputs, options: Options) -> None:
@@ -89,11 +94,35 @@ def _features_as_filed(lake: Lake, inputs: Inputs, options: Options) -> None:
     features.build_point_in_time_features(lake, *tables, _feature_config(options))
 
 
+def _append(lake: Lake, inputs: Inputs, options: Options) -> None:
+    """Extend the growing feature table by one numbered delivery of bars."""
+    silver = require_rows(fundamentals.read_silver(lake), "There is no silver table yet. Build it first.")
+    shares = read_shares(lake.spark, lake.shares_path)
+    table = GrowingFeatures(lake, silver, inputs["universe"], shares, _feature_config(options))
+    table.append(read_table(lake.spark, options.bars, schemas.CLOSES), options.delivery)
+
+
 def _factors(lake: Lake, inputs: Inputs, _options: Options) -> None:
     """Build the wide factor table from the feature table."""
     features.build_factor_table(lake, lake.features.read(), inputs["macro_series"])
 
 
+def _screen(lake: Lake, _inputs: Inputs, _options: Options) -> None:
+    """Report each factor's rank correlation with the return, and its weight in a ridge regression of them all."""
+    table = unpacked_factors(read_table(lake.spark, lake.factors_path))
+    lake.publish_report("factor_correlations", screen_factors(table, WIDE_FACTORS))
+    linear = modelling.fit_linear_model(table, WIDE_FACTORS)
+    lake.publish_report("factor_weights", modelling.factor_weights(lake.spark, linear))
+
+
+def _tune(lake: Lake, _inputs: Inputs, options: Options) -> None:
+    """Try the given dropout and rate schedule against none on validation dates, and save the best model."""
+    given = _training_config(options)
+    choices = product((0.0, given.dropout), (None, given.rate_cycle))
+    candidates = dict.fromkeys(replace(given, dropout=rate, rate_cycle=cycle) for rate, cycle in choices)
+    tuning.tune_model(lake.features.read(), list(candidates), lake.model_path)
+
+
 def _train(lake: Lake, _inputs: Inputs, options: Options) -> None:
     """Train the network on the feature table and save it with its scaler."""
     modelling.train_model(lake.features.read(), lake.model_path, _training_config(options), options.split)
@@ -107,8 +136,7 @@ def _predict(lake: Lake, _inputs: Inputs, options: Options) -> None:
 
 def _inventory(lake: Lake, _inputs: Inputs, _options: Options) -> None:
     """List the lake's Parquet files with their row counts."""
-    listing = materialize(parquet_inventory(lake.spark, lake.root))
-    lake.publish_report("parquet_files", listing).orderBy("relative_path").show(truncate=False)
+    landing.publish_inventory(lake, lake.root).orderBy("relative_path").show(truncate=False)
 
 
 def _run(lake: Lake, inputs: Inputs, options: Options) -> None:
@@ -144,7 +172,11 @@ def _parser() -> argparse.ArgumentParser:
     silver.add_argument("--clip-outliers", action="store_true", help="winsorize within each fiscal period")
     command("features", _features).add_argument("--shares", help="shares CSV to use instead of the lake's")
     command("features-as-filed", _features_as_filed)
+    append = command("append", _append)
+    append.add_argument("delivery", type=int, help="its number; a finished one is not applied again")
+    append.add_argument("bars", help="Parquet table of the delivered bars")
     command("factors", _factors)
+    command("screen", _screen)
     train = command("train", _train)
     train.add_argument("--split", choices=["random", "time"], default="random")
     predict = command("predict", _predict)
@@ -155,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("run_id")
     run.add_argument("--until", choices=STAGES, default=STAGES[-1])
-    for trainer in (train, run):
+    for trainer in (train, command("tune", _tune), run):
         trainer.add_argument("--epochs", type=int, default=DEFAULT_TRAINING.epochs)
         trainer.add_argument("--shards", type=int, default=DEFAULT_TRAINING.shards, help="tasks that train at once")
         trainer.add_argument("--dropout", type=float, default=DEFAULT_TRAINING.dropout)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import Literal
@@ -56,8 +57,9 @@ PREDICTION = "pred_excess_ret"
 
 TRADING_DAYS_PER_YEAR = 252
 
-# More would keep the weights swinging for longer than a run of some tens of epochs lasts.
-_MAX_BLOCK_MOMENTUM = 0.9
+# Block momentum lasts at most this many epochs, and this many averagings. More would keep the weights swinging.
+_MOMENTUM_EPOCHS, _MOMENTUM_SYNCS = 10, 20
+_SHARDS_PER_SYNC = 8
 
 
 @dataclass(frozen=True)
@@ -113,8 +115,9 @@ class TrainingConfig:
         dropout: Probability that a hidden unit is silenced for a training row.
         test_size: Share of the rows that is held out.
         seed: Fixes the split, the first weights, the shuffles and the dropout masks.
-        shards: Tasks that train side by side and are averaged after every epoch. It is part of the recipe: no
+        shards: Parts of the rows that are trained on side by side and then averaged. It is part of the recipe: no
             row count changes it, and another number gives another model. Set it to the cores that you have.
+        syncs_per_epoch: How often the shards are averaged in an epoch; by default once for every eight shards.
     """
 
     hidden: tuple[int, ...] = (64, 32)
@@ -127,19 +130,34 @@ class TrainingConfig:
     test_size: float = 0.2
     seed: int = 42
     shards: int = 8
+    syncs_per_epoch: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 <= self.dropout < 1:
             raise ValueError(f"dropout must be at least 0 and below 1, not {self.dropout}")
         if not 0 <= self.test_size < 1:
             raise ValueError(f"test_size must be at least 0 and below 1, not {self.test_size}")
-        if min(self.epochs, self.batch_size, self.shards, *self.hidden) < 1:
-            raise ValueError("the numbers of epochs, rows, shards and hidden units must be positive")
+        if min(self.epochs, self.batch_size, self.shards, self.syncs, *self.hidden) < 1:
+            raise ValueError("the numbers of epochs, rows, shards, syncs and hidden units must be positive")
+
+    @property
+    def syncs(self) -> int:
+        """The number of averagings in an epoch."""
+        return math.ceil(self.shards / _SHARDS_PER_SYNC) if self.syncs_per_epoch is None else self.syncs_per_epoch
+
+    @property
+    def _momentum_gain(self) -> int:
+        return min(self.shards, _MOMENTUM_EPOCHS * self.syncs, _MOMENTUM_SYNCS)
 
     @property
     def block_momentum(self) -> float:
-        """The share of its averaged move that an epoch passes on to the next. A single shard needs none."""
-        return min(1 - 1 / self.shards, _MAX_BLOCK_MOMENTUM)
+        """The share of its move that an averaging passes on to the next. A single shard needs none."""
+        return 1 - 1 / self._momentum_gain
+
+    @property
+    def rate_factor(self) -> float:
+        """Shards that the momentum does not make up for act as a larger batch, by whose root Adam's rate may grow."""
+        return math.sqrt(self.shards / self._momentum_gain)
 
     def rate_in(self, epoch: int) -> float:
         """The learning rate that holds throughout ``epoch``, counted from 1."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factorlake.functions.columns import ColumnOrName, as_column
 
-_MICROS_PER_DAY = 86_400 * 10**6
+_SECONDS_PER_DAY = 86_400
 
 
 def parse_iso_date(text: ColumnOrName) -> Column:
@@ -16,20 +16,22 @@ def parse_iso_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
-def _day_of(ticks: Column, ticks_per_day: int) -> Column:
-    whole_days = F.call_function("div", ticks, F.lit(ticks_per_day))
-    before_epoch = (ticks % ticks_per_day < 0).cast("int")
+def ticks_to_utc_date(ticks: Column, per_second: int) -> Column:
+    """The UTC day of a count of ticks since 1970."""
+    per_day = per_second * _SECONDS_PER_DAY
+    whole_days = F.call_function("div", ticks, F.lit(per_day))
+    before_epoch = (ticks % per_day < 0).cast("int")
     return F.date_from_unix_date((whole_days - before_epoch).cast("int"))
 
 
 def to_utc_date(timestamp: ColumnOrName) -> Column:
     """The UTC day of a timestamp."""
-    return _day_of(F.unix_micros(timestamp), _MICROS_PER_DAY)
+    return ticks_to_utc_date(F.unix_micros(timestamp), 10**6)
 
 
 def nanos_to_utc_date(nanos: ColumnOrName) -> Column:
     """The UTC day of a count of nanoseconds since 1970."""
-    return _day_of(as_column(nanos), _MICROS_PER_DAY * 1000)
+    return ticks_to_utc_date(as_column(nanos), 10**9)
 
 
 def availability_date(period_end: ColumnOrName, lag_days: int, filed: ColumnOrName | None = None) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,15 +34,6 @@ def assemble_features(df: DataFrame, cols: Sequence[str] = MODEL_INPUTS) -> Data
     return df.withColumn(INPUT_VECTOR, F.array(*cols).cast("array<float>"))
 
 
-def strongest_factors(rows: DataFrame, quotas: Mapping[Sequence[str], int]) -> list[str]:
-    """Of each family of columns, as many as its quota that correlate most with the label (Fan and Lv, 2008).
-
-    A missing value counts as average, as it does in training, so a sparse factor ranks lower.
-    """
-    names = [name for family in quotas for name in family]
-    cells = rows.select(TARGET, F.posexplode(F.array(*names)).alias("place", "value")).dropna()
-    strength = F.try_divide(F.abs(F.covar_pop("value", TARGET)) * F.sqrt(F.count("*")), F.stddev_pop("value"))
-    # Single precision hides the order of summation, so that equal factors tie and the first one wins.
-    found = {names[place]: value for place, value in cells.groupBy("place").agg(strength.cast("float")).collect()}
-    ranked = {family: sorted(family, key=lambda name: -(found.get(name) or 0)) for family in quotas}
-    return [name for family, quota in quotas.items() for name in ranked[family][:quota]]
+def input_names(df: DataFrame) -> list[str]:
+    """The columns that a scaler has made the vector ``inputs`` of."""
+    return df.schema[INPUT_VECTOR].metadata["names"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -33,6 +33,7 @@ class MLPModel(StoredModel):
         widths: The number of inputs and then of each layer's outputs.
         weights: All layers as one flat vector.
         history: One record for each epoch of its training.
+        settings: The fields of the ``TrainingConfig`` that it was trained with.
     """
 
     def __init__(
@@ -41,12 +42,14 @@ class MLPModel(StoredModel):
         weights: Sequence[float] | np.ndarray,
         classify: bool = False,
         history: Sequence[dict[str, Any]] = (),
+        settings: Mapping[str, Any] | None = None,
     ) -> None:
         super().__init__()
         self.widths = tuple(widths)
         self.weights = np.asarray(weights, np.float32)
         self.classify = classify
         self.history = list(history)
+        self.settings = dict(settings or {})
 
     def state(self) -> dict[str, Any]:
         return {
@@ -54,6 +57,7 @@ class MLPModel(StoredModel):
             "weights": self.weights.tolist(),
             "classify": self.classify,
             "history": self.history,
+            "settings": self.settings,
         }
 
     @property

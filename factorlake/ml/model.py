@@ -2,40 +2,60 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlake.config import MODEL_INPUTS, PREDICTION, TARGET
 from factorlake.ml.mlp import MLPModel
 from factorlake.ml.network import pack_layers
+from factorlake.ml.persistence import METADATA_FILE
 from factorlake.ml.scaling import ScalerModel, load_or_fit_scaler
 from factorlake.operators.evaluation import regression_metrics
+from factorlake.session import materialize
+from factorlake.sources.files import HadoopPath
 from factorlake.sources.tables import summary_table
 
+# The weights of at most this many models are held, and sent to the tasks, at a time.
+MODELS_PER_SCAN = 32
 
-@dataclass(frozen=True)
-class ReturnModel:
-    """What is needed to score a feature row. ``scaler`` is ``None`` if it was lost."""
+# The folders and the description of a saved pipeline with these two stages, as Spark ML lays them out.
+_SCALER, _NETWORK = "stages/0_scaler", "stages/1_network"
+_PIPELINE = {
+    "class": "pyspark.ml.pipeline.PipelineModel",
+    "uid": "return_model",
+    "paramMap": {"stageUids": ["scaler", "network"], "language": "Python"},
+}
 
-    network: MLPModel
-    scaler: ScalerModel | None
+
+class ReturnModel(PipelineModel):
+    """What is needed to score a feature row, as a fitted Spark ML pipeline. ``scaler`` is ``None`` if it was lost."""
+
+    def __init__(self, network: MLPModel, scaler: ScalerModel | None) -> None:
+        super().__init__([scaler, network])
+        self.network, self.scaler = network, scaler
 
     def save(self, path: str) -> None:
-        """Save both parts under the folder ``path``, in place of any that are there."""
-        self.network.write().overwrite().save(f"{path}/network")
+        """Save both stages under ``path``, in place of any that are there. ``PipelineModel.load`` reads them too."""
+        self.network.write().overwrite().save(f"{path}/{_NETWORK}")
         if self.scaler is not None:
-            self.scaler.write().overwrite().save(f"{path}/scaler")
+            self.scaler.write().overwrite().save(f"{path}/{_SCALER}")
+        if not (description := HadoopPath(SparkSession.active(), path) / METADATA_FILE).exists():
+            description.write_json(_PIPELINE)
 
     @classmethod
     def load(cls, path: str, refit_on: DataFrame | None = None) -> ReturnModel:
-        """Load both parts. A lost scaler is an error, unless there are rows to ``refit_on``."""
-        network = MLPModel.load(f"{path}/network")
+        """Load both stages. A lost scaler is an error, unless there are rows to ``refit_on``."""
+        network = MLPModel.load(f"{path}/{_NETWORK}")
         if refit_on is None:
-            return cls(network, ScalerModel.load(f"{path}/scaler"))
-        return cls(network, load_or_fit_scaler(refit_on, MODEL_INPUTS, f"{path}/scaler"))
+            return cls(network, ScalerModel.load(f"{path}/{_SCALER}"))
+        return cls(network, load_or_fit_scaler(refit_on, MODEL_INPUTS, f"{path}/{_SCALER}"))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return predict(dataset, self)
 
     def output(self) -> Column:
         """The prediction for a row that has the scaler's columns."""
@@ -64,14 +84,17 @@ def registered_model(registry: DataFrame, name: str) -> ReturnModel:
     return _from_registry_row(row)
 
 
-def compare_models(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """The errors of every registered model that has a scaler, from one scan of the labelled ``rows``."""
-    complete = registry.filter(F.isnotnull("scaler")).collect()
-    if not complete:
-        columns = "model_name string, row_count bigint, mse double, mae double, place int"
-        return summary_table(rows.sparkSession, [], columns)
-    outputs = F.array(*(_from_registry_row(row).output() for row in complete))
+def _errors_of(rows: DataFrame, saved: list[Row]) -> DataFrame:
+    outputs = F.array(*(_from_registry_row(row).output() for row in saved))
     pairs = rows.select(TARGET, F.posexplode(outputs).alias("model_no", PREDICTION))
-    name = F.get(F.lit([row.model_name for row in complete]), "model_no").alias("model_name")
-    errors = regression_metrics(pairs, ["model_no"]).select(name, F.col("pairs").alias("row_count"), "mse", "mae")
+    name = F.get(F.lit([row.model_name for row in saved]), "model_no")
+    return materialize(regression_metrics(pairs, ["model_no"]).select(name, "pairs", "mse", "mae"))
+
+
+def compare_models(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """The errors of every registered model that has a scaler. One scan of the labelled ``rows`` serves many models."""
+    errors = summary_table(rows.sparkSession, [], "model_name string, row_count bigint, mse double, mae double")
+    complete = registry.filter(F.isnotnull("scaler")).toLocalIterator()
+    while saved := list(islice(complete, MODELS_PER_SCAN)):
+        errors = errors.union(_errors_of(rows, saved))
     return errors.withColumn("place", F.row_number().over(Window.orderBy("mae", "model_name")))

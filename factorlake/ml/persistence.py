@@ -1,4 +1,4 @@
-"""Spark ML persistence for fitted models whose state is a few thousand numbers."""
+"""Spark ML parameters, and persistence for fitted models whose state is a few thousand numbers."""
 
 from __future__ import annotations
 
@@ -6,13 +6,19 @@ from abc import abstractmethod
 from typing import Any
 
 from pyspark.ml import Model
+from pyspark.ml.param import Param, Params
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import SparkSession
 
 from factorlake.sources.files import HadoopPath
 
 # Where Spark ML looks for the class of a saved stage, so the models also load as part of a PipelineModel.
-_METADATA_FILE = "metadata/part-00000"
+METADATA_FILE = "metadata/part-00000"
+
+
+def parameter(name: str, doc: str) -> Param:
+    """A parameter of an estimator class, of which every instance gets its own copy."""
+    return Param(Params._dummy(), name, doc)
 
 
 class _Writer(MLWriter):
@@ -23,7 +29,7 @@ class _Writer(MLWriter):
     def saveImpl(self, path: str) -> None:
         kind = type(self._model)
         metadata = {"class": f"{kind.__module__}.{kind.__name__}", "state": self._model.state()}
-        (HadoopPath(self.sparkSession, path) / _METADATA_FILE).write_json(metadata)
+        (HadoopPath(self.sparkSession, path) / METADATA_FILE).write_json(metadata)
 
 
 class _Reader(MLReader):
@@ -32,7 +38,7 @@ class _Reader(MLReader):
         self._kind = kind
 
     def load(self, path: str) -> StoredModel:
-        return self._kind(**(HadoopPath(self.sparkSession, path) / _METADATA_FILE).read_json()["state"])
+        return self._kind(**(HadoopPath(self.sparkSession, path) / METADATA_FILE).read_json()["state"])
 
 
 class StoredModel(Model, MLReadable, MLWritable):
@@ -48,7 +54,7 @@ class StoredModel(Model, MLReadable, MLWritable):
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
         """Whether a model has been saved at ``path`` completely."""
-        return (HadoopPath(spark, path) / _METADATA_FILE).exists()
+        return (HadoopPath(spark, path) / METADATA_FILE).exists()
 
     @classmethod
     def read(cls) -> MLReader:

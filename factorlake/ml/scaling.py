@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from factorlake.config import MODEL_INPUTS
 from factorlake.functions.numeric import clip
 from factorlake.ml.datasets import INPUT_VECTOR
-from factorlake.ml.persistence import StoredModel
+from factorlake.ml.persistence import StoredModel, parameter
+from factorlake.ml.splits import on_sides
+from factorlake.operators.cleaning import UnusableInputError
 from factorlake.sources.tables import summary_table
 
 _STABLE_DIGITS = 9
@@ -58,7 +60,8 @@ class ScalerModel(StoredModel):
         return ScalerModel(self.cols, self.means, self.scales, self.row_count, ranges.asDict())
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(INPUT_VECTOR, F.array(*self.standardized().values()))
+        scaled = dataset.withColumn(INPUT_VECTOR, F.array(*self.standardized().values()))
+        return scaled.withMetadata(INPUT_VECTOR, {"names": self.cols})
 
     def fill_missing(self, df: DataFrame) -> DataFrame:
         """Put each column's mean in place of its nulls."""
@@ -70,6 +73,11 @@ class ScalerModel(StoredModel):
         cols, means, scales = (list(compress(values, filled)) for values in (self.cols, self.means, self.scales))
         return ScalerModel(cols, means, scales, self.row_count)
 
+    def with_neutral_empty_columns(self) -> ScalerModel:
+        """Give mean 0 and scale 1 to the columns that had no value to be fitted on."""
+        means, scales = [mean or 0.0 for mean in self.means], [scale or 1.0 for scale in self.scales]
+        return ScalerModel(self.cols, means, scales, self.row_count)
+
     def stabilized(self) -> ScalerModel:
         """The statistics without their last digits, which depend on the order in which rows were summed.
 
@@ -90,14 +98,37 @@ class ScalerModel(StoredModel):
 
 
 class Scaler(Estimator):
-    """:func:`fit_scaler` as a stage of a Spark ML pipeline."""
+    """The first stage of a Spark ML pipeline: :func:`fit_scaler` without empty columns, and stabilized for training."""
+
+    cols = parameter("cols", "the columns that become the vector of inputs")
+    train_only = parameter("train_only", "whether only rows on the train side give the statistics")
+    limited = parameter("limited", "whether inputs are held within the range that was fitted on")
+    state_path = parameter("state_path", "where an interrupted run finds the scaler that it used, or None")
 
-    def __init__(self, cols: Sequence[str] = MODEL_INPUTS) -> None:
+    def __init__(
+        self,
+        cols: Sequence[str] = MODEL_INPUTS,
+        train_only: bool = False,
+        limited: bool = False,
+        state_path: str | None = None,
+    ) -> None:
         super().__init__()
-        self.cols = cols
+        self._set(cols=cols, train_only=train_only, limited=limited, state_path=state_path)
 
     def _fit(self, dataset: DataFrame) -> ScalerModel:
-        return fit_scaler(dataset, self.cols)
+        saved = (state_path := self.getOrDefault(self.state_path)) and f"{state_path}/scaler"
+        if saved and ScalerModel.is_saved(dataset.sparkSession, saved):
+            return ScalerModel.load(saved)
+        rows = on_sides(dataset, "train") if self.getOrDefault(self.train_only) else dataset
+        scaler = fit_scaler(rows, self.getOrDefault(self.cols))
+        if scaler.row_count == 0:
+            raise UnusableInputError("No row has complete inputs and a label, so there is nothing to train on.")
+        scaler = scaler.without_empty_columns().stabilized()
+        if self.getOrDefault(self.limited):
+            scaler = scaler.limited_to(rows)
+        if saved:
+            scaler.write().overwrite().save(saved)
+        return scaler
 
 
 def fit_scaler(df: DataFrame, cols: Sequence[str] = MODEL_INPUTS) -> ScalerModel:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +26,15 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.filter(is_finite(*cols))
 
 
+def refuse_nonfinite(counts: Mapping[str, int]) -> None:
+    """Raise :class:`UnusableInputError` if any column's count of missing or non-finite values is not zero."""
+    if faults := {name: count for name, count in counts.items() if count}:
+        raise UnusableInputError(f"A non-finite value remains after cleaning. Rows affected: {faults}")
+
+
 def check_finite(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``df``, or :class:`UnusableInputError` with the counts per column if ``cols`` are not all finite."""
-    counts = df.agg(*(F.count_if(~is_finite(name)) for name in cols)).first()
-    if faults := {name: count for name, count in zip(cols, counts) if count}:
-        raise UnusableInputError(f"A non-finite value remains after cleaning. Rows affected: {faults}")
+    refuse_nonfinite(dict(zip(cols, df.agg(*(F.count_if(~is_finite(name)) for name in cols)).first())))
     return df
 
 

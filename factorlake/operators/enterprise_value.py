@@ -6,10 +6,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.config import DEFAULT_FEATURES, TAG_MAP, Concept, FeatureConfig
+from factorlake.functions.dates import availability_date
+from factorlake.operators.asof import Updates, asof_join
 from factorlake.operators.facts import flatten_facts, keep_mapped_tags
-from factorlake.operators.features import join_shares, point_in_time_fundamentals
+from factorlake.operators.features import attach_universe, join_shares, per_ticker, point_in_time_fundamentals
 from factorlake.operators.trailing import trailing_year_figures
 
+# The us-gaap tags of the reported parts of enterprise value, and of those of EBITDA.
+REPORTED_BALANCES = (
+    Concept("cash", ("CashAndCashEquivalentsAtCarryingValue", "Cash")),
+    Concept("long_term_debt", ("LongTermDebtNoncurrent",)),
+    Concept("current_debt", ("DebtCurrent",)),
+)
+REPORTED_FLOWS = (
+    Concept("net_income", ("NetIncomeLoss",)),
+    Concept("interest", ("InterestExpense",)),
+    Concept("tax", ("IncomeTaxExpenseBenefit",)),
+    Concept("depreciation", ("DepreciationDepletionAndAmortization", "DepreciationAndAmortization")),
+)
+
+
+def enterprise_value_multiples(
+    documents: DataFrame,
+    financing: DataFrame,
+    prices: DataFrame,
+    universe: DataFrame,
+    shares: DataFrame,
+    config: FeatureConfig = DEFAULT_FEATURES,
+) -> DataFrame:
+    """Per universe bar: market value plus debt less cash, and that over the trailing year's EBITDA, with their parts.
+
+    Each part is its newest figure that had been filed by the day, from the best tag that has that period. Missing
+    debt, cash, interest and tax count as 0 in the sums. The multiple is null unless EBITDA is positive.
+    """
+    items = (*REPORTED_BALANCES, *REPORTED_FLOWS)
+    tags, names = [tag for item in items for tag in item.tags], [item.name for item in items]
+    sources = flatten_facts(keep_mapped_tags(documents, items)), financing.filter(F.col("tag").isin(tags))
+    is_balance = F.col("basis") == "balance"
+    amounts = {
+        item.name: F.when(F.col("tag").isin(*item.tags) & (is_balance == (item in REPORTED_BALANCES)), F.col("amount"))
+        for item in items
+    }
+    order = {
+        "counts_from": availability_date("period_end", config.report_lag_days),
+        "merit": -F.array_position(F.lit(tags), F.col("tag")),
+    }
+    figures = per_ticker(trailing_year_figures(*sources).dropna(subset="amount").withColumns(amounts | order), universe)
+    updates = Updates(
+        figures, "ticker", "counts_from", names, config.max_age_days, published="available_on", tie_break=["merit"]
+    )
+    known = join_shares(asof_join(attach_universe(prices, universe), "trade_date", updates), shares)
+    valued = known.selectExpr(
+        "ticker",
+        "trade_date",
+        "cik",
+        "market_cap",
+        *names,
+        "market_cap + nvl(long_term_debt, 0) + nvl(current_debt, 0) - nvl(cash, 0) as enterprise_value",
+        "net_income + nvl(interest, 0) + nvl(tax, 0) + depreciation as ebitda",
+    )
+    return _with_multiple(valued)
+
+
+def _with_multiple(valued: DataFrame) -> DataFrame:
+    return valued.withColumn("ev_to_ebitda", F.expr("if(ebitda > 0, enterprise_value / ebitda, null)"))
+
 
 def _standard(*names: str) -> tuple[Concept, ...]:
     return tuple(concept for concept in TAG_MAP if concept.name in names)
@@ -47,7 +108,7 @@ def _concept_figures(documents: DataFrame, financing: DataFrame | None) -> DataF
     return chosen.select("cik", "concept", "period_end", "first.*")
 
 
-def enterprise_value_multiples(
+def estimated_multiples(
     documents: DataFrame,
     prices: DataFrame,
     universe: DataFrame,
@@ -55,7 +116,7 @@ def enterprise_value_multiples(
     config: FeatureConfig = DEFAULT_FEATURES,
     financing: DataFrame | None = None,
 ) -> DataFrame:
-    """Per universe bar: market value plus debt less cash, and that over the trailing year's EBITDA.
+    """:func:`enterprise_value_multiples` for more companies, from more tags and from stand-ins.
 
     The figures come from the ``documents`` and from a table of further ``financing`` facts.
     Many filers tag neither their borrowings nor their depreciation. Total liabilities, as tagged or as
@@ -81,5 +142,4 @@ def enterprise_value_multiples(
         f"case when {earnings} is not null then 'earnings' "
         "when operating_cf is not null then 'operating_cash_flow' end as ebitda_basis",
     )
-    valued = parts.withColumn("enterprise_value", F.expr("market_cap + debt - coalesce(cash, 0)"))
-    return valued.withColumn("ev_to_ebitda", F.expr("if(ebitda > 0, enterprise_value / ebitda, null)"))
+    return _with_multiple(parts.withColumn("enterprise_value", F.expr("market_cap + debt - coalesce(cash, 0)")))

@@ -47,6 +47,12 @@ def screen_newest(fetches: DataFrame, narrow: Callable[[DataFrame], DataFrame] =
     return narrow(drop_usable_bodies(parse_documents(successes))).join(newest, "fetch_id")
 
 
+def screen_in_one_read(fetches: DataFrame, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """:func:`screen_newest` for files, whose company may be known only from the body, and which are read only once."""
+    screened = materialize(narrow(drop_usable_bodies(parse_documents(successful_fetches(fetches)))))
+    return screened.join(broadcast_if_small(_newest_ids(screened)), "fetch_id", "left_semi")
+
+
 def is_usable() -> Column:
     """Whether a parsed document may be used."""
     return F.col("verdict") == "ok"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.config import DEFAULT_FEATURES, FeatureConfig
@@ -76,11 +76,11 @@ def fill_benchmark(prices: DataFrame, config: FeatureConfig = DEFAULT_FEATURES)
 
 def flatten_column_names(frames: DataFrame) -> DataFrame:
     """Give each column of a price frame a ``name``: the filled levels of its label, joined by ``_``."""
-    named = F.expr(
-        """transform(frame_columns, c -> named_struct(
-             'name', array_join(filter(c.levels, level -> level != ''), '_'), 'cells', c.cells))"""
-    )
-    return frames.withColumn("frame_columns", named)
+
+    def named(column: Column) -> Column:
+        return column.withField("name", F.array_join(F.filter(column["levels"], lambda level: level != ""), "_"))
+
+    return frames.withColumn("frame_columns", F.transform("frame_columns", named))
 
 
 def select_close(frames: DataFrame) -> DataFrame:
@@ -97,11 +97,16 @@ def frames_without_close(frames: DataFrame) -> DataFrame:
     return rejected.select("frame_id", "file_name", F.col("frame_columns.name").alias("column_names"), problem)
 
 
+def file_ticker() -> Column:
+    """The ``ticker`` that a price file's name gives."""
+    return F.regexp_replace("file_name", r"\.parquet\z", "").alias("ticker")
+
+
 def frame_closes(frames: DataFrame) -> DataFrame:
     """One row per frame and index position, with the ticker from the file's name and the adjusted close."""
     chosen = select_close(flatten_column_names(frames)).select(
         "frame_id",
-        F.regexp_replace("file_name", r"\.parquet\z", "").alias("ticker"),
+        file_ticker(),
         F.col("close.name").alias("close_column"),
         F.when(F.isnotnull("close"), F.col("index_ns")).alias("index_ns"),
         F.expr("slice(coalesce(close.cells, array()), 1, size(index_ns)) as adj_close"),

@@ -7,21 +7,30 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorlake import schemas
 from factorlake.config import CONCEPTS, TAG_MAP, Concept
 from factorlake.operators import facts, reports
 from factorlake.operators.cleaning import UnusableInputError
-from factorlake.operators.fetches import FETCH_ORDER, drop_usable_bodies, is_usable, rejected_documents, screen_newest
+from factorlake.operators.fetches import (
+    FETCH_ORDER,
+    drop_usable_bodies,
+    is_usable,
+    rejected_documents,
+    screen_in_one_read,
+    screen_newest,
+)
 from factorlake.operators.identifiers import numbered_companies, resolved_companies, select_entities
 from factorlake.operators.quantiles import winsorize
 from factorlake.operators.tables import rows_per_group, sort_panel
-from factorlake.plans.lake import Lake, Written, report_written
+from factorlake.plans.lake import Lake, Written, write_counted
 from factorlake.plans.landing import Requests, request_table, resolve_requests
 from factorlake.session import materialize
-from factorlake.sources.documents import parse_documents, read_document_files
+from factorlake.sources.documents import parse_documents, read_company_facts, read_document_files
 from factorlake.sources.files import HadoopPath
-from factorlake.sources.tables import read_table, read_table_or_nothing, write_table
+from factorlake.sources.store import Selection
+from factorlake.sources.tables import read_table, read_table_or_nothing
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +69,38 @@ def build_bronze(
     return rows
 
 
+def clean_files(
+    lake: Lake, folder: str, ciks: Requests | None = None, tag_map: Sequence[Concept] = TAG_MAP
+) -> DataFrame:
+    """Rebuild the companies that ``ciks`` name by number, or all, in the bronze store from a folder of documents.
+
+    The files are chosen by name, and each chosen file is opened once; the others may even be unreadable. Gives each
+    company's ``outcome``: ``no_file``, ``skipped`` (see the quarantine), ``no_rows`` or ``written``, and the number
+    and span of the rows written. In all but the last case the company keeps whatever the store has for it.
+    """
+    companies = None if ciks is None else materialize(numbered_companies(request_table(lake, ciks)))
+    narrow = partial(facts.keep_mapped_tags, tag_map=tag_map)
+    screened = screen_in_one_read(read_company_facts(lake.spark, folder, companies), narrow)
+    lake.quarantine("documents", rejected_documents(screened))
+    rows = materialize(facts.bronze_rows(screened.filter(is_usable()).select("cik", *FETCH_ORDER, "facts"), tag_map))
+    replaced = Selection(rows, "cik")
+    if not rows.isEmpty():
+        lake.bronze.replace(rows, replaced)
+
+    spans = F.count("*").alias("row_count"), F.min("period_end").alias("first_period")
+    written = lake.bronze.read(replaced).groupBy("cik").agg(*spans, F.max("period_end").alias("last_period"))
+    verdicts = screened.select("cik", "verdict")
+    outcome = (
+        F.when(F.isnull("verdict"), "no_file")
+        .when(~is_usable(), "skipped")
+        .when(F.isnull("row_count"), "no_rows")
+        .otherwise("written")
+    )
+    judged = (verdicts if companies is None else companies.join(verdicts, "cik", "left")).join(written, "cik", "left")
+    outcomes = judged.select("cik", outcome.alias("outcome"), *written.columns[1:]).fillna(0, "row_count")
+    return lake.publish_report("cleaned_files", outcomes)
+
+
 def build_bronze_from_files(lake: Lake, folder: str, tag_map: Sequence[Concept] = TAG_MAP) -> DataFrame:
     """Turn every ``.json`` file of a folder into bronze rows of its own, under the company that its body names.
 
@@ -106,7 +147,7 @@ def build_silver(
     if nothing_to_write:
         log.warning("No bronze rows match, so the silver table is left alone.")
         return Written(table, 0, 0)
-    return report_written("silver", write_table(table, lake.silver_path), "cik")
+    return write_counted("silver", table, lake.silver_path, "cik")
 
 
 def read_silver(lake: Lake) -> DataFrame:

@@ -9,8 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from factorlake import schemas
-from factorlake.operators.tables import table_size
+from factorlake.operators.census import Census
 from factorlake.session import scratch_path
+from factorlake.sources.bucketed import BucketedTable
 from factorlake.sources.store import EntityStore
 from factorlake.sources.tables import write_table
 
@@ -72,8 +73,9 @@ class Lake:
         return self.path("silver")
 
     @property
-    def daily_path(self) -> str:
-        return self.path("daily_fundamentals")
+    def daily(self) -> BucketedTable:
+        """Each company's figures by calendar day, laid out for joins on company and day."""
+        return BucketedTable(self.spark, self.path("daily_fundamentals"), ("cik", "as_of"))
 
     @property
     def factors_path(self) -> str:
@@ -108,8 +110,16 @@ class Written(NamedTuple):
     entities: int
 
 
-def report_written(name: str, table: DataFrame, entity: str) -> Written:
-    """Count what a job has written, and log it."""
-    written = Written(table, *table_size(table, entity).first())
+def write_counted(name: str, rows: DataFrame, target: str | EntityStore, entity: str) -> Written:
+    """Replace a table or a store by ``rows``, and log what the writing job itself has counted of them."""
+    census = Census(entity)
+    if isinstance(target, EntityStore):
+        target.overwrite(rows, census.watch)
+        table = target.read()
+    else:
+        table = write_table(census.watch(rows), target)
+    written = Written(table, census.row_count, census.entities(table))
     log.info("%s has %d rows for %d values of %s", name, written.row_count, written.entities, entity)
+    if census.nonfinite:
+        log.warning("%s has values that are not finite: %s", name, census.nonfinite)
     return written

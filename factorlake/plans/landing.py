@@ -16,6 +16,8 @@ from factorlake.schemas import INPUT_TABLES
 from factorlake.session import materialize
 from factorlake.sources.directories import good_entries, parse_directories
 from factorlake.sources.documents import HTTP_OK
+from factorlake.sources.inventory import file_inventory, parquet_files
+from factorlake.sources.price_files import read_price_closes
 from factorlake.sources.shares import read_shares, write_shares
 from factorlake.sources.tables import summary_table
 
@@ -75,9 +77,11 @@ def load_price_frames(lake: Lake, frames: DataFrame) -> DataFrame:
     return prices.frame_closes(frames)
 
 
-def land_price_frames(lake: Lake, frames: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
+def land_price_files(lake: Lake, folder: str, config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
     """:func:`land_prices` for per-symbol files, of which only the closes are kept. A day's last row counts."""
-    closes = prices.usable_history(load_price_frames(lake, frames), config).withColumnRenamed("adj_close", "close_px")
+    files = read_price_closes(lake.spark, folder)
+    lake.quarantine("price_frames", files.rejected)
+    closes = prices.usable_history(files.closes, config).withColumnRenamed("adj_close", "close_px")
     lake.prices.replace(materialize(dedupe_latest(closes, prices.BAR_KEY, ["frame_id", "pos"]).to(lake.prices.schema)))
     return lake.prices.read()
 
@@ -86,3 +90,10 @@ def publish_shares(lake: Lake, universe: DataFrame, snapshots: DataFrame) -> Dat
     """Write each universe ticker's current share count to the shares file, and read that back."""
     write_shares(identifiers.resolve_shares(universe, snapshots), lake.shares_path)
     return read_shares(lake.spark, lake.shares_path)
+
+
+def publish_inventory(lake: Lake, root: str, entries: Sequence[str] = ("",)) -> DataFrame:
+    """Report the Parquet files under ``root`` with their row counts, and all other files with the reason."""
+    listing = materialize(file_inventory(lake.spark, root, entries))
+    lake.publish_report("other_files", listing.filter(F.isnotnull("problem")).drop("row_count"))
+    return lake.publish_report("parquet_files", parquet_files(listing))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from typing import Literal, NamedTuple
+from typing import Any, Literal, NamedTuple
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.param import Param
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,19 +24,20 @@ from factorlake.config import (
 from factorlake.functions.finance import label_up
 from factorlake.functions.numeric import is_finite
 from factorlake.ml import splits
-from factorlake.ml.datasets import scorable_rows, strongest_factors, trainable_rows
+from factorlake.ml.datasets import scorable_rows, trainable_rows
 from factorlake.ml.mlp import PROBABILITY
 from factorlake.ml.model import ReturnModel, predict
-from factorlake.ml.scaling import ScalerModel, fit_scaler
-from factorlake.ml.training import train_mlp
-from factorlake.operators.cleaning import UnusableInputError, drop_incomplete, require_rows
+from factorlake.ml.scaling import Scaler, ScalerModel, fit_scaler
+from factorlake.ml.shrinkage import Ridge, ShrunkenMLP
+from factorlake.ml.training import MLP
+from factorlake.operators.cleaning import require_rows
 from factorlake.operators.evaluation import roc_auc
 from factorlake.operators.latest import latest_per_entity
 from factorlake.operators.prices import BAR_KEY
 from factorlake.operators.tables import preview, union_tables
-from factorlake.plans.lake import Written, report_written
+from factorlake.plans.lake import Written, write_counted
 from factorlake.session import materialize
-from factorlake.sources.tables import read_table, summary_table, write_table
+from factorlake.sources.tables import read_table, summary_table
 
 log = logging.getLogger(__name__)
 
@@ -59,31 +62,15 @@ class TrainingRun(NamedTuple):
         return predict(self.rows, self.model).select(*BAR_KEY, splits.SIDE, label, network.output_col)
 
 
-def _side(rows: DataFrame, *sides: str) -> DataFrame:
-    return rows.filter(F.col(splits.SIDE).isin(*sides))
+def _label_of(config: TrainingConfig) -> str:
+    return "label_up" if config.classify else TARGET
 
 
-def _training_scaler(rows: DataFrame, cols: Sequence[str], state_path: str | None = None) -> ScalerModel:
-    """Fit a scaler on ``rows``, unless an interrupted run has left the one it used."""
-    saved = f"{state_path}/scaler"
-    if state_path and ScalerModel.is_saved(rows.sparkSession, saved):
-        return ScalerModel.load(saved)
-    scaler = fit_scaler(rows, cols)
-    if scaler.row_count == 0:
-        raise UnusableInputError("No row has complete inputs and a label, so there is nothing to train on.")
-    scaler = scaler.without_empty_columns().stabilized()
-    if state_path:
-        scaler.write().overwrite().save(saved)
-    return scaler
-
-
-def _train_and_save(
-    rows: DataFrame, scaler: ScalerModel, model_path: str, config: TrainingConfig, state_path: str | None
-) -> TrainingRun:
+def fit_and_save(rows: DataFrame, scaler: Scaler | ScalerModel, network: MLP, model_path: str) -> TrainingRun:
+    """Fit the pipeline of the two stages, save it, and load it again."""
     rows = rows.withColumn("label_up", label_up(TARGET))
-    label = "label_up" if config.classify else TARGET
-    network = train_mlp(scaler.transform(_side(rows, "train", "test")), config, label, state_path=state_path)
-    ReturnModel(network, scaler).save(model_path)
+    fitted_scaler, fitted_network = Pipeline(stages=[scaler, network]).fit(rows).stages
+    ReturnModel(fitted_network, fitted_scaler).save(model_path)
 
     run = TrainingRun(ReturnModel.load(model_path), rows)
     metrics = run.metrics
@@ -92,8 +79,9 @@ def _train_and_save(
         "test loss %(test_loss)s, MSE %(test_mse)s, MAE %(test_mae)s",
         metrics | {"rows": metrics["train_rows"] + metrics["test_rows"]},
     )
-    if config.classify:
-        log.info("Test ROC-AUC %s", roc_auc(_side(run.predictions(), "test"), label, PROBABILITY).first().auc)
+    if fitted_network.classify:
+        held_out = splits.on_sides(run.predictions(), "test")
+        log.info("Test ROC-AUC %s", roc_auc(held_out, "label_up", PROBABILITY).first().auc)
     return run
 
 
@@ -104,6 +92,7 @@ def train_model(
     split: Literal["random", "time"] = "random",
     state_path: str | None = None,
     horizon: int = DEFAULT_FEATURES.horizon,
+    params: Mapping[Param, Any] | None = None,
 ) -> TrainingRun:
     """Clean, scale and split a feature table, train the network on it, and save network and scaler.
 
@@ -111,53 +100,94 @@ def train_model(
     rows, so its test errors flatter the model. The ``time`` split tests on the latest dates and lets
     nothing of them into training; its inputs are held within the range that training saw.
     With a ``state_path``, a run that was interrupted goes on where it was.
+
+    ``params`` is a Spark ML parameter map over the parameters of ``Scaler`` and ``MLP``, such as ``{MLP.dropout: 0.2}``
+    or one from a ``ParamGridBuilder``. It overrides ``config``.
     """
-    if split == "time":
-        rows = materialize(purged_split(features, config.test_size, horizon))
-        scaler = _training_scaler(_side(rows, "train"), MODEL_INPUTS, state_path).limited_to(_side(rows, "train"))
+    by_time = split == "time"
+    scaler = Scaler(train_only=by_time, limited=by_time, state_path=state_path)
+    network = MLP(config, _label_of(config), state_path=state_path)
+    for param, value in (params or {}).items():
+        stage = network if network.hasParam(param.name) else scaler
+        stage.set(stage.getParam(param.name), value)
+    config, inputs = network.config, scaler.getOrDefault(scaler.cols)
+    network.set(network.label, _label_of(config))
+    if by_time:
+        rows = materialize(purged_split(features, config.test_size, horizon, inputs))
     else:
-        usable = materialize(trainable_rows(features).select(*BAR_KEY, *MODEL_INPUTS, TARGET))
-        scaler = _training_scaler(usable, MODEL_INPUTS, state_path)
+        usable = materialize(trainable_rows(features, inputs).select(*BAR_KEY, *inputs, TARGET))
         rows = splits.split_train_test(usable, BAR_KEY, config.test_size, config.seed)
-    return _train_and_save(rows, scaler, model_path, config, state_path)
+    return fit_and_save(rows, scaler, network, model_path)
 
 
 def purged_split(
-    features: DataFrame, test_size: float = DEFAULT_TRAINING.test_size, horizon: int = DEFAULT_FEATURES.horizon
+    features: DataFrame,
+    test_size: float = DEFAULT_TRAINING.test_size,
+    horizon: int = DEFAULT_FEATURES.horizon,
+    inputs: Sequence[str] = MODEL_INPUTS,
 ) -> DataFrame:
     """The trainable rows, split by date so that no training label reaches into the test period."""
-    cut_date = splits.first_test_date(trainable_rows(features), test_size)
-    rows = trainable_rows(splits.with_label_end(features, horizon))
-    return splits.split_by_time(rows.select(*BAR_KEY, *MODEL_INPUTS, TARGET, "label_end"), cut_date)
+    cut_date = splits.first_test_date(trainable_rows(features, inputs), test_size)
+    rows = trainable_rows(splits.with_label_end(features, horizon), inputs)
+    return splits.split_by_time(rows.select(*BAR_KEY, *inputs, TARGET, "label_end"), cut_date)
 
 
 def train_factor_model(
     factors: DataFrame,
-    cols: Sequence[str] | Mapping[Sequence[str], int],
+    cols: Sequence[str],
     model_path: str,
     config: TrainingConfig = REGULARIZED_TRAINING,
     horizon: int = DEFAULT_FEATURES.horizon,
+    families: Sequence[Sequence[str]] | None = None,
+    penalty: float = 10.0,
 ) -> TrainingRun:
     """Train on many factors, split by time. Few rows have them all, so a missing one counts as average.
 
-    ``cols`` names the inputs, or maps families of candidates to how many of each the train rows should choose.
-    Ratios change only quarterly, so a network that is given hundreds of them learns the companies by heart.
+    A network that is free to weigh hundreds of quarterly ratios learns the companies by heart. With ``families``,
+    which divide ``cols`` among them, a ridge regression with this ``penalty`` sets the proportions within each.
+    """
+    rows = splits.split_wide_table(materialize(factors), config.test_size, horizon)
+    scaler, label = Scaler(cols, train_only=True, limited=True).fit(rows), _label_of(config)
+    network = ShrunkenMLP(families, penalty, config, label=label) if families else MLP(config, label)
+    return fit_and_save(scaler.fill_missing(rows), scaler, network, model_path)
+
+
+def fit_linear_model(
+    stored: DataFrame,
+    cols: Sequence[str],
+    penalty: float = 1.0,
+    test_size: float = DEFAULT_TRAINING.test_size,
+    horizon: int = DEFAULT_FEATURES.horizon,
+) -> PipelineModel | None:
+    """A scaler and a ridge regression of the label on ``cols``, split by time; ``None`` without train rows.
+
+    It scans the stored table twice, for the scaler and for the moments, and shuffles none of its wide rows.
     """
-    labelled = materialize(drop_incomplete(splits.with_label_end(factors, horizon), [TARGET]))
-    rows = splits.split_by_time(labelled, splits.first_test_date(labelled, config.test_size))
-    if isinstance(cols, Mapping):
-        cols = strongest_factors(_side(rows, "train"), cols)
-        log.info("Chose the factors %s", cols)
-    scaler = _training_scaler(_side(rows, "train"), cols).limited_to(_side(rows, "train"))
-    return _train_and_save(scaler.fill_missing(rows), scaler, model_path, config, None)
+    rows = splits.split_wide_table(stored, test_size, horizon)
+    scaler = fit_scaler(splits.on_sides(rows, "train"), cols).with_neutral_empty_columns()
+    return Pipeline(stages=[scaler, Ridge(penalty)]).fit(rows) if scaler.row_count else None
+
+
+def factor_weights(spark: SparkSession, linear: PipelineModel | None) -> DataFrame:
+    """A row per factor of a :func:`fit_linear_model`, on each of which the model's own figures are repeated."""
+    records = []
+    if linear is not None:
+        scaler, ridge = linear.stages
+        factors = zip(scaler.cols, scaler.means, scaler.scales, ridge.weights)
+        common = {"intercept": ridge.intercept, **ridge.metrics}
+        records = [dict(zip(("factor", "mean", "scale", "weight"), factor), **common) for factor in factors]
+    return summary_table(spark, records, schemas.FACTOR_WEIGHTS)
 
 
 def walk_forward(
-    features: DataFrame, config: TrainingConfig = DEFAULT_TRAINING, horizon: int = DEFAULT_FEATURES.horizon
+    features: DataFrame,
+    config: TrainingConfig = DEFAULT_TRAINING,
+    horizon: int = DEFAULT_FEATURES.horizon,
+    limited: bool = False,
 ) -> DataFrame:
     """Predict each calendar year with a model of its own, trained on the labels that had ended before it.
 
-    A later input beyond all that the model was trained on counts as the nearest value that it saw.
+    If ``limited``, a later input beyond all that the model was trained on counts as the nearest value that it saw.
     """
     complete = materialize(
         scorable_rows(splits.with_label_end(features, horizon)).select(
@@ -175,10 +205,9 @@ def walk_forward(
         if first_label_year is None or year <= first_label_year:
             continue
         known = complete.filter(F.col("label_year") < year)
-        scaler = _training_scaler(known, MODEL_INPUTS).limited_to(known)
-        model = ReturnModel(train_mlp(scaler.transform(known), config), scaler)
-        train_rows = F.lit(scaler.row_count).cast("bigint").alias("train_rows")
-        scored = predict(complete.filter(F.col("year") == year), model)
+        model = Pipeline(stages=[Scaler(limited=limited), MLP(config)]).fit(known)
+        train_rows = F.lit(model.stages[0].row_count).cast("bigint").alias("train_rows")
+        scored = model.transform(complete.filter(F.col("year") == year))
         predictions.append(scored.select(*BAR_KEY, train_rows, PREDICTION))
     return union_tables(predictions)
 
@@ -204,6 +233,6 @@ def score(
     model = ReturnModel.load(model_path, refit_on=None if strict else rows)
     chosen = latest_per_entity(rows, ["ticker"], "trade_date") if latest else rows
     scored = predict(chosen, model).select("trade_date", "ticker", model.network.output_col)
-    predictions = write_table(scored, output_path)
-    log.info("First predictions: %s", preview(predictions, BAR_KEY).collect())
-    return report_written("predictions", predictions, "ticker")
+    written = write_counted("predictions", scored, output_path, "ticker")
+    log.info("First predictions: %s", preview(written.table, BAR_KEY).collect())
+    return written

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorlake.config import TAG_MAP
-from factorlake.operators import enterprise_value, facts, feature_quality, features, ratios
+from factorlake.operators import enterprise_value, facts, feature_quality, features, ratios, screening
+from factorlake.operators.factors import WIDE_FACTORS, WIDE_SCORES, unpacked_factors
 from factorlake.operators.prices import BAR_KEY
 from factorlake.plans import features as feature_jobs
 from factorlake.plans import fundamentals
@@ -39,6 +41,15 @@ def build_factor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_jobs.build_factor_table(Lake.scratch(spark), table, inputs["macro_series"]).table
 
 
+def screen_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well and how steadily each of the wide table's 228 factors ranks tickers by their coming excess return.
+
+    The z-scores are rounded first, so that those which differ only by rounding errors tie.
+    """
+    table = unpacked_factors(build_factor_table(spark, data_dir))
+    return screening.screen_factors(table.withColumns({name: F.round(name, 6) for name in WIDE_SCORES}), WIDE_FACTORS)
+
+
 def join_daily_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar of the universe with its row of a stored table of fundamentals by calendar day."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
@@ -93,8 +104,14 @@ def valuation_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def enterprise_value_multiples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's daily enterprise value and EV/EBITDA, which compare companies across capital structures."""
     inputs = Inputs(spark, data_dir)
+    return enterprise_value.enterprise_value_multiples(inputs.documents(), inputs["financing_facts"], *inputs.market())
+
+
+def estimated_enterprise_multiples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """EV/EBITDA also for filers that tag no borrowings or depreciation, with a note of what stood in for them."""
+    inputs = Inputs(spark, data_dir)
     financing = inputs["financing_facts"]
-    return enterprise_value.enterprise_value_multiples(inputs.documents(), *inputs.market(), financing=financing)
+    return enterprise_value.estimated_multiples(inputs.documents(), *inputs.market(), financing=financing)
 
 
 def feature_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 from factorlake.config import CONCEPTS, MODEL_INPUTS
-from factorlake.operators.enterprise_value import BALANCES, FLOWS
+from factorlake.operators.enterprise_value import BALANCES, FLOWS, REPORTED_BALANCES, REPORTED_FLOWS
+from factorlake.operators.factors import WIDE_FACTORS
 from factorlake.queries.factors_sql import ZSCORE, macro_factors_of
 from factorlake.queries.filings_sql import (
     BRONZE,
@@ -131,6 +132,53 @@ SELECT ticker, trade_date, {", ".join(f"vector[{i}] AS {name}" for i, name in en
 FROM wide JOIN refined USING (ticker, trade_date) JOIN ({macro_factors_of("features")}) USING (ticker, trade_date)
 """
 
+_MEAN_RANK = "rank() OVER (day ORDER BY @) + (count(*) OVER (PARTITION BY trade_date, place, @) - 1) / 2 AS @_rank"
+
+FACTOR_SCREEN = f"""
+WITH factor_cells AS MATERIALIZED (
+    SELECT trade_date, excess_ret AS y, unnest(range(1, 229)) AS place,
+           unnest([{each("@", MODEL_INPUTS)}, {each("round(@_z, 6)", MODEL_INPUTS)}, short_rate, inflation,
+                   output_growth, credit_spread] || ratios || ratio_changes || ratio_ranks) AS x
+    FROM ({FACTOR_TABLE}) WHERE isfinite(excess_ret)
+), correlations AS (
+    SELECT trade_date, place, count(*) AS pairs,
+           if(min(x) < max(x) AND min(y) < max(y), corr(x_rank, y_rank), NULL) AS r
+    FROM (
+        SELECT *, {each(_MEAN_RANK, "xy")} FROM factor_cells WHERE x IS NOT NULL
+        WINDOW day AS (PARTITION BY trade_date, place)
+    ) GROUP BY trade_date, place
+), periods AS (
+    SELECT year_label, unnest(range(1, 229)) AS place
+    FROM (SELECT strftime(trade_date, '%Y') AS year_label FROM factor_cells WHERE place = 1 UNION SELECT 'all')
+)
+SELECT {list(WIDE_FACTORS)}[place] AS factor, year_label, coalesce(sum(pairs), 0)::BIGINT AS pairs, count(r) AS days,
+       round(avg(r), 9) AS mean_corr, round(stddev_samp(r), 9) AS corr_deviation
+FROM periods
+LEFT JOIN (SELECT *, unnest([strftime(trade_date, '%Y'), 'all']) AS year_label FROM correlations)
+USING (place, year_label) GROUP BY place, year_label
+"""
+
+_REPORTED = (*REPORTED_BALANCES, *REPORTED_FLOWS)
+_NEWEST_ITEM = "arg_max(amount, (period_end, -preference)) FILTER (concept = '@') AS @"
+
+ENTERPRISE_VALUE_MULTIPLES = f"""
+WITH items AS (
+    SELECT * FROM ({trailing_years_of(POOLED_FIGURES)}) JOIN {tag_table(_REPORTED)} USING (tag)
+    WHERE amount IS NOT NULL AND (basis = 'balance') = (concept IN {tuple(item.name for item in REPORTED_BALANCES)})
+), known AS (
+    SELECT ticker, trade_date, b.cik, close_px * shares AS market_cap,
+           {each(_NEWEST_ITEM, [item.name for item in _REPORTED])}
+    FROM ({_UNIVERSE_BARS}) b
+    LEFT JOIN items i ON i.cik = b.cik AND trade_date >= available_on
+                     AND trade_date >= period_end + 45 AND trade_date <= period_end + 445
+    GROUP BY ticker, trade_date, b.cik, market_cap
+)
+SELECT *, market_cap + coalesce(long_term_debt, 0) + coalesce(current_debt, 0) - coalesce(cash, 0) AS enterprise_value,
+       net_income + coalesce(interest, 0) + coalesce(tax, 0) + depreciation AS ebitda,
+       if(ebitda > 0, enterprise_value / ebitda, NULL) AS ev_to_ebitda
+FROM known
+"""
+
 _DATED_FIGURES = f"""
 SELECT * REPLACE (if(filed IS NULL AND period_start IS NULL, period_end, filed) AS filed) FROM ({POOLED_FIGURES})
 """
@@ -142,7 +190,7 @@ WHERE amount IS NOT NULL AND (basis = 'balance') = (concept IN {tuple(concept.na
 QUALIFY row_number() OVER (PARTITION BY cik, concept, period_end ORDER BY available_on, preference) = 1
 """
 
-ENTERPRISE_VALUE_MULTIPLES = f"""
+ESTIMATED_ENTERPRISE_MULTIPLES = f"""
 WITH known AS (
     SELECT *, list_sum([long_term_debt, short_term_debt]) AS borrowings,
            net_income + depreciation + list_sum([interest, taxes, 0]) AS earnings

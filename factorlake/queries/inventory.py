@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from factorlake.operators import tables
 from factorlake.operators.reports import normalize_keys
 from factorlake.plans.lake import Lake
+from factorlake.plans.landing import publish_inventory
 from factorlake.queries.inputs import Inputs
 from factorlake.schemas import CORE_TABLES
-from factorlake.sources import inventory
 
 
 def parquet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each table by its files' footers. The listing of the single files is kept as a report."""
-    files = inventory.parquet_inventory(spark, data_dir, [f"{name}.parquet" for name in CORE_TABLES])
-    listing = Lake.scratch(spark).publish_report("parquet_files", files)
+    listing = publish_inventory(Lake.scratch(spark), data_dir, [f"{name}.parquet" for name in CORE_TABLES])
     counted = listing.select(F.substring_index("relative_path", ".parquet", 1).alias("table_name"), "row_count")
     every_table = spark.range(1).select(F.explode(F.lit(list(CORE_TABLES))), F.lit(0))
     return counted.union(every_table).groupBy("table_name").agg(F.sum("row_count").alias("row_count"))

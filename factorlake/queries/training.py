@@ -12,18 +12,23 @@ from factorlake.config import DEFAULT_TRAINING, PREDICTION, TARGET, RateCycle, T
 from factorlake.ml import mlp, scaling, splits
 from factorlake.ml.datasets import INPUT_VECTOR, assemble_features, trainable_rows
 from factorlake.ml.model import ReturnModel
-from factorlake.operators.factors import PAIR_FACTORS, RATIO_FACTORS, SCORE_FACTORS, all_factors
+from factorlake.operators import factors
 from factorlake.operators.features import build_features
 from factorlake.operators.macro import MACRO_FACTORS
 from factorlake.operators.prices import BAR_KEY
-from factorlake.plans import modelling
+from factorlake.plans import modelling, tuning
 from factorlake.plans.lake import Lake
-from factorlake.queries.features import full_run
+from factorlake.queries.features import build_factor_table, full_run
 from factorlake.queries.inputs import Inputs
-from factorlake.sources.tables import read_table
+from factorlake.sources.tables import read_table, summary_table
 
 _CURVE = ("train_rows", "test_rows", "train_mse", "train_mae", "test_mse", "test_mae")
-_FACTOR_QUOTAS = {(*RATIO_FACTORS, *PAIR_FACTORS): 8, SCORE_FACTORS: 1, MACRO_FACTORS: 1}
+_FACTOR_FAMILIES = ((*factors.RATIO_FACTORS, *factors.PAIR_FACTORS), factors.SCORE_FACTORS, MACRO_FACTORS)
+_CANDIDATES = [TrainingConfig(dropout=rate, rate_cycle=cycle) for rate in (0.0, 0.2) for cycle in (None, RateCycle())]
+_TRIALS = (
+    "dropout boolean, schedule string, fit_rows bigint, validation_rows bigint, test_rows bigint, "
+    "validation_mse double, chosen boolean, test_mse double"
+)
 
 
 def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,13 +117,39 @@ def walk_forward_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_on_full_factor_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on clipped ratios, rolling z-scores and macro factors, with dropout and a cyclical rate.
 
-    The train rows choose the strongest of each family among 240 candidates. Gives every labelled row with its
-    side in a purged split by date, its label and its prediction.
+    All 240 factors are inputs of the network, in proportions that a ridge regression sets within each of the three
+    families. Gives every labelled row with its side in a purged split by date, its label and its prediction.
     """
-    inputs = Inputs(spark, data_dir)
-    factors = all_factors(build_features(inputs.silver(), *inputs.market()), inputs["macro_series"])
-    config = replace(modelling.REGULARIZED_TRAINING, epochs=20)
-    return modelling.train_factor_model(factors, _FACTOR_QUOTAS, Lake.scratch(spark).model_path, config).predictions()
+    inputs, model_path = Inputs(spark, data_dir), Lake.scratch(spark).model_path
+    table = factors.all_factors(build_features(inputs.silver(), *inputs.market()), inputs["macro_series"])
+    cols = [name for family in _FACTOR_FAMILIES for name in family]
+    config = replace(modelling.REGULARIZED_TRAINING, dropout=0.5)
+    return modelling.train_factor_model(table, cols, model_path, config, families=_FACTOR_FAMILIES).predictions()
+
+
+def fit_linear_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight of each of the wide table's 228 factors in a ridge regression that is tested on the latest dates."""
+    table = factors.unpacked_factors(build_factor_table(spark, data_dir))
+    return modelling.factor_weights(spark, modelling.fit_linear_model(table, factors.WIDE_FACTORS))
+
+
+def tune_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation error with and without dropout and a cyclical rate, and the test error of the best of the four."""
+    tuned = tuning.tune_model(_feature_rows(spark, data_dir), _CANDIDATES, Lake.scratch(spark).model_path)
+    records = [
+        {
+            "dropout": trial.config.dropout > 0,
+            "schedule": "cyclical" if trial.config.rate_cycle else "constant",
+            "fit_rows": trial.fit_rows,
+            "validation_rows": trial.validation_rows,
+            "test_rows": tuned.test_rows,
+            "validation_mse": trial.validation_mse,
+            "chosen": trial is tuned.chosen,
+            "test_mse": tuned.test_mse if trial is tuned.chosen else None,
+        }
+        for trial in (tuned.trials if tuned else ())
+    ]
+    return summary_table(spark, records, _TRIALS)
 
 
 def documents_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,10 @@ FEATURE_ROWS = (
     "market_cap double, excess_ret double"
 )
 PREDICTIONS = "trade_date date, ticker string, pred_excess_ret double"
+FACTOR_WEIGHTS = (
+    "factor string, mean double, scale double, weight double, intercept double, "
+    "train_rows bigint, test_rows bigint, train_mse double, test_mse double"
+)
 FORECASTS = "ticker string, trade_date date, pred_excess_ret float, scored_at timestamp"
 PRICE_FRAMES = (
     "frame_id bigint, file_name string, index_ns array<bigint>, "

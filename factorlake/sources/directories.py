@@ -7,17 +7,20 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorlake.functions.columns import computed_once
 from factorlake.functions.identifiers import is_digits, normalize_cik
+from factorlake.sources.folders import Folder
 from factorlake.sources.json_text import with_parsed_json
 
 
 def _read_pages(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """One page per file. The last number in a file's name is its place in the reading order."""
-    number = F.regexp_extract("_metadata.file_name", r"([0-9]+)[^0-9]*\z", 1).try_cast("bigint")
-    return spark.read.text(path, wholetext=True).select(
+    """One page per file, whatever its name. The last number in that name is its place in the reading order."""
+    number = F.regexp_extract("relative_path", r"([0-9]+)[^0-9/]*\z", 1).try_cast("bigint")
+    files = Folder(spark, path).contents()
+    return files.select(
         F.coalesce(number, F.lit(0)).alias("directory_id"),
         F.lit(kind).alias("kind"),
-        F.col("value").alias("body"),
+        F.col("content").cast("string").alias("body"),
     )
 
 
@@ -57,17 +60,20 @@ def _itemize(pages: DataFrame) -> DataFrame:
 
 
 def _json_entries(pages: DataFrame) -> DataFrame:
-    """Spark reads any JSON value into a string without complaint, so the members are also read with their types."""
+    """The page is cut into its members, and each is then read with its types, so none can spoil the check of another.
+
+    A member that is a string arrives without its quotes, and could pass for an object if it holds escaped ones. On the
+    rare page with such escapes, a copy without them shows which members really are objects.
+    """
     members = with_parsed_json(pages, F.col("body"), "map<string, string>", "members")
-    typed = F.map_values(F.from_json("body", "map<string, variant>"))
-    kinds = F.transform(typed, lambda member: F.schema_of_variant(F.try_variant_get(member, "$.ticker", "variant")))
-    # Variants refuse an object that repeats a name; such a page is taken at its word.
-    kinds = F.coalesce(kinds, F.array_repeat(F.lit("STRING"), F.size("members")))
-    texts = F.map_values("members").alias("text")
-    items = _itemize(members.withColumn("items", F.arrays_zip(texts, kinds.alias("type"))))
-    entry = F.from_json("item.text", "ticker string, cik_str string")
-    ticker = F.when(F.col("item.type") == "STRING", entry["ticker"])
-    return items.withColumns({"ticker": ticker, "cik_str": entry["cik_str"], "item": F.col("item.text")})
+    unescaped = F.map_values(F.from_json(F.regexp_replace("body", r"\\.", ""), "map<string, string>"))
+    shapes = F.when(F.col("body").rlike(r'\\("|u0022)'), unescaped).otherwise(F.array()).alias("shape")
+    items = _itemize(members.withColumn("items", F.arrays_zip(F.map_values("members").alias("text"), shapes)))
+    text = F.when(F.isnull("item.shape") | F.col("item.shape").contains('"'), F.col("item.text"))
+    entry = F.from_json(text, "ticker variant, cik_str string", {"allowSingleQuotes": "false"})
+    ticker = F.expr("if(schema_of_variant(entry.ticker) = 'STRING', string(entry.ticker), null)")
+    fields = {"ticker": ticker, "cik_str": F.col("entry.cik_str"), "item": F.col("item.text")}
+    return items.withColumn("entry", computed_once(entry)).withColumns(fields).drop("entry")
 
 
 def _text_entries(pages: DataFrame, sep: str) -> DataFrame:

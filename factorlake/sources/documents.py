@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from factorlake.functions.columns import computed_once
 from factorlake.functions.identifiers import is_digits, normalize_cik
+from factorlake.sources.folders import Folder
 from factorlake.sources.json_text import with_parsed_json
-from factorlake.sources.listing import read_files
 
 HTTP_OK = 200
 HTTP_NOT_FOUND = 404
@@ -24,24 +24,34 @@ def _document_schema(text: str) -> str:
     return f"struct<cik: variant, entityName: {text}, facts: map<string, map<string, {tag}>>>"
 
 
-def read_document_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, modified_at, body`` of every ``.json`` file in a folder, at any depth and under any name."""
-    files = read_files(spark, path, ".json")
-    return files.selectExpr("relative_path as file_name", "modified_at", "string(content) as body")
+def _named_company(path: str) -> Column:
+    """The company that a file name such as ``123.json`` or ``CIK123.json`` stands for; null for other names."""
+    return F.nullif(F.regexp_extract(path, r"(?i)(?:\A|/)(?:CIK)?([0-9]+)\.json\z", 1), F.lit(""))
 
 
-def read_company_facts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of documents as a table of successful fetches, dated by the files.
+def read_document_files(spark: SparkSession, path: str, companies: DataFrame | None = None) -> DataFrame:
+    """``file_name, modified_at, body`` of every ``.json`` file in a folder, at any depth and under any name.
 
-    A name such as ``123.json`` or ``CIK123.json`` says which company was asked for; otherwise the body does.
-    A file with neither stands under its own name, so that it reaches the quarantine and displaces no other.
+    With ``companies``, only the files that are named after one of their CIKs, in any spelling, are ever opened.
     """
-    named = F.regexp_extract("file_name", r"(?i)(?:\A|/)(?:CIK)?([0-9]+)\.json\z", 1)
-    stated = F.regexp_extract(F.get_json_object("body", "$.cik"), r"\A[0-9]+\z", 0)
+    folder, chosen = Folder(spark, path, ".json"), None
+    if companies is not None:
+        named = folder.manifest().withColumn("cik", normalize_cik(_named_company("relative_path")))
+        chosen = named.join(companies.select(normalize_cik("cik").alias("cik")).distinct(), "cik", "left_semi")
+    return folder.contents(chosen).selectExpr("relative_path as file_name", "modified_at", "string(content) as body")
+
+
+def read_company_facts(spark: SparkSession, path: str, companies: DataFrame | None = None) -> DataFrame:
+    """:func:`read_document_files` as a table of successful fetches, dated by the files.
+
+    The file's name says which company was asked for; otherwise the body does. A file with neither stands under its
+    own name, so that it reaches the quarantine and displaces no other.
+    """
+    stated = F.nullif(F.regexp_extract(F.get_json_object("body", "$.cik"), r"\A[0-9]+\z", 0), F.lit(""))
     unknown = F.concat(F.lit("unknown in "), "file_name")
-    return read_document_files(spark, path).select(
+    return read_document_files(spark, path, companies).select(
         F.xxhash64("file_name").alias("fetch_id"),
-        F.coalesce(F.nullif(named, F.lit("")), F.nullif(stated, F.lit("")), unknown).alias("cik"),
+        F.coalesce(_named_company("file_name"), stated, unknown).alias("cik"),
         F.col("modified_at").alias("fetched_at"),
         F.lit(HTTP_OK).alias("http_status"),
         "body",

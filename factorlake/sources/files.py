@@ -1,14 +1,20 @@
-"""Small metadata files on whichever file system a path names, through Spark's own Hadoop client."""
+"""Listings and small metadata files on whichever file system a path names, through Spark's own Hadoop client."""
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class HadoopPath:
     """A file or folder on a local disk, HDFS or an object store."""
 
@@ -28,13 +34,24 @@ class HadoopPath:
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
+    @property
+    def parent(self) -> HadoopPath:
+        return HadoopPath(self._spark, self._fs.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
     def qualified(self) -> str:
         """The path with its file system's scheme, which means the same to every executor."""
         return self._fs.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """:meth:`qualified`, with the characters escaped that a URI may not hold."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def absolute(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._fs.makeQualified(self._path).toUri().getPath()
@@ -45,6 +62,19 @@ class HadoopPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def leaves(self, entry: str = "") -> list[str]:
+        """The files and empty folders at any depth of this folder, or of one ``entry`` of it, relative to this folder.
+
+        Each level is listed by one call and comes back as one string, so there is no round trip per file.
+        """
+        jvm, root = self._spark._jvm, self.qualified().rstrip("/")
+        hadoop, found = jvm.org.apache.hadoop, {entry}
+        pattern = escape_glob(f"{root}/{entry}".rstrip("/"))
+        while level := self._fs.globStatus(hadoop.fs.Path(pattern := f"{pattern}/*")):
+            paths = jvm.scala.Predef.genericWrapArray(hadoop.fs.FileUtil.stat2Paths(level)).mkString("\0")
+            found.update(path[len(root) + 1 :] for path in paths.split("\0"))
+        return sorted(found - {path.rpartition("/")[0] for path in found})
+
     def move_into(self, folder: HadoopPath) -> None:
         """Rename this file into another folder, which has none of its name."""
         self._fs.mkdirs(folder._path)

@@ -8,38 +8,55 @@ spreads them over its tasks as bytes, and Arrow decodes them one at a time.
 from __future__ import annotations
 
 import ast
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from factorlake import schemas
-from factorlake.sources.listing import read_files
+from factorlake.sources.folders import Folder
+
+# Tasks call ``label_levels``, and executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def label_levels(name: str) -> list[str | None]:
+    """The levels of a column's label. pandas stores one of two levels under a name such as ``('Close', 'ABC')``."""
+    try:
+        label = ast.literal_eval(name) if name.startswith("(") else name
+    except (SyntaxError, ValueError):
+        return [name]
+    if not isinstance(label, tuple):
+        return [name]
+    return [None if level is None else str(level) for level in label]
+
+
+def frame_identity() -> list[Column]:
+    """The ``frame_id`` and ``file_name`` of a file's ``relative_path``."""
+    path = F.col("relative_path")
+    return [F.xxhash64(path).alias("frame_id"), F.substring_index(path, "/", -1).alias("file_name")]
 
 
 def read_price_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``<symbol>.parquet`` files as price frames: a row per file with its times and labelled columns.
+    """Read ``<symbol>.parquet`` files whole, as price frames. ``read_price_closes`` decodes only the closes."""
+    return decode_price_frames(Folder(spark, path, ".parquet").contents())
+
 
-    The first date or time column is the file's index, and its numeric columns are the frame's. A name
-    such as ``('Close', 'ABC')``, which is how pandas stores a two-level label, is split into its levels.
+def decode_price_frames(files: DataFrame) -> DataFrame:
+    """A row per file with its times and labelled columns, from its ``content``.
+
+    The first date or time column is the file's index, and its numeric columns are the frame's.
     A file that cannot be decoded is a frame without columns, whose ``problem`` says why.
     """
     schema = f"{schemas.PRICE_FRAMES}, problem string"
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
-    def levels(name: str) -> list[str | None]:
-        try:
-            label = ast.literal_eval(name) if name.startswith("(") else name
-        except (SyntaxError, ValueError):
-            return [name]
-        if not isinstance(label, tuple):
-            return [name]
-        return [None if level is None else str(level) for level in label]
-
     def nanoseconds(table: pa.Table) -> pa.Array:
         for column in table.columns:
             if pa.types.is_timestamp(column.type) or pa.types.is_date(column.type):
@@ -52,7 +69,7 @@ def read_price_files(spark: SparkSession, path: str) -> DataFrame:
         chunks = [chunk for _, column in numeric for chunk in column.cast(pa.float64(), safe=False).chunks]
         offsets = [len(table) * place for place in range(len(numeric) + 1)]
         cells = pa.ListArray.from_arrays(offsets, pa.chunked_array(chunks, pa.float64()).combine_chunks())
-        labels = pa.array([levels(name) for name, _ in numeric], pa.list_(pa.string()))
+        labels = pa.array([label_levels(name) for name, _ in numeric], pa.list_(pa.string()))
         parts = nanoseconds(table), pa.StructArray.from_arrays([labels, cells], ["levels", "cells"])
         return [pa.ListArray.from_arrays([0, len(part)], part) for part in parts]
 
@@ -66,12 +83,7 @@ def read_price_files(spark: SparkSession, path: str) -> DataFrame:
                     frame, problem = as_frame(pa.table({})), str(error)
                 yield pa.record_batch([*batch.slice(row, 1).columns[:2], *frame, [problem]], schema=layout)
 
-    files = read_files(spark, path, ".parquet").select(
-        F.xxhash64("relative_path").alias("frame_id"),
-        F.substring_index("relative_path", "/", -1).alias("file_name"),
-        "content",
-    )
-    return files.mapInArrow(decode, schema)
+    return files.select(*frame_identity(), "content").mapInArrow(decode, schema)
 
 
 def read_mixed_files(
@@ -93,4 +105,4 @@ def read_mixed_files(
                     columns = [found.get(field.name, absent).cast(field.type, safe=False) for field in layout]
                     yield pa.record_batch(columns, schema=layout)
 
-    return read_files(spark, path, ".parquet").select("content").mapInArrow(decode, schema)
+    return Folder(spark, path, ".parquet").contents().select("content").mapInArrow(decode, schema)

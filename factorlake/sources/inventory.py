@@ -2,38 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from factorlake.sources.listing import folder_at, list_files
+from factorlake.session import materialize, with_settings
+from factorlake.sources.folders import Folder, paths_of
 
 # Old writers leave these summaries, whose footers count the rows of the files around them.
 _SUMMARY_FILES = ("_metadata", "_common_metadata")
+# A Parquet file without rows is only a footer, so it is not as large as this.
+_LARGEST_EMPTY_TABLE = 64 << 20
+# With so high a price on opening a file, none is split, and a task takes up to a thousand.
+_WHOLE_FILES = {"spark.sql.files.openCostInBytes": "1t", "spark.sql.files.maxPartitionBytes": "1000t"}
 
 
-def parquet_inventory(spark: SparkSession, root: str, entries: Sequence[str] = ("",)) -> DataFrame:
-    """``relative_path`` and ``row_count`` of every Parquet file under ``root``, or under its ``entries``.
+def _footer_rows(content: Column) -> Column:
+    """The row count in the footer of a file that has been read into memory; null if that cannot be decoded."""
+
+    def row_count(file: pa.Scalar) -> int | None:
+        try:
+            return pq.read_metadata(pa.BufferReader(file.as_buffer())).num_rows if file.is_valid else None
+        except (pa.ArrowException, OSError):
+            return None
+
+    def row_counts(files: pa.Array) -> pa.Array:
+        return pa.array(map(row_count, files), pa.int64())
+
+    return F.arrow_udf(row_counts, "bigint")(content)
+
+
+def _explained(folder: Folder, paths: Sequence[str]) -> DataFrame:
+    """Tell empty tables from damaged and from foreign files. A file that cannot be opened now fails the job."""
+    files = folder.scan("binaryFile", folder.binary_schema(), paths).filter(F.col("length") <= _LARGEST_EMPTY_TABLE)
+    claims_parquet = F.startswith("content", F.lit(b"PAR1"))
+    rows = _footer_rows(F.when(claims_parquet, F.col("content")))
+    judged = files.select("relative_path", rows.alias("row_count"), claims_parquet.alias("claims_parquet"))
+    problem = F.expr("case when row_count is null then if(claims_parquet, 'damaged footer', 'no footer') end")
+    listed = folder.manifest(paths).join(judged, "relative_path", "left")
+    return listed.select("relative_path", "row_count", problem.alias("problem"))
 
-    A file is Parquet if it has a Parquet footer, whatever its name. The tasks read nothing but that footer.
+
+def file_inventory(spark: SparkSession, root: str, entries: Sequence[str] = ("",)) -> DataFrame:
+    """Every file under ``root``, or under its ``entries``, with its ``row_count`` or else the ``problem``.
+
+    A file is Parquet if it has a Parquet footer, whatever its name. Spark's reader counts its rows without reading any
+    column. Only files in which it finds none are looked at again.
     """
-    folder = folder_at(spark, root)
+    folder = Folder(spark, root, entries=entries)
+    with with_settings(spark, _WHOLE_FILES):
+        scan = folder.scan("parquet", StructType.fromDDL("no_such_column int"), ignoreCorruptFiles=True)
+        listing = materialize(scan.groupBy("relative_path").agg(F.count("*").alias("row_count")))
+    listing = listing.withColumn("problem", F.lit(None).cast("string"))
+    if others := paths_of(folder.manifest().join(listing, "relative_path", "left_anti")):
+        listing = listing.union(_explained(folder, others))
+    unfinished = folder.manifest(folder.skipped).select("relative_path", F.lit(None), F.lit("unfinished"))
+    is_summary = F.substring_index("relative_path", "/", -1).isin(*_SUMMARY_FILES)
+    return listing.union(unfinished).select(
+        "relative_path",
+        F.when(~is_summary, F.col("row_count")).alias("row_count"),
+        F.when(is_summary, "summary of other files").otherwise(F.col("problem")).alias("problem"),
+    )
 
-    def row_count(relative_path: str) -> int | None:
-        if relative_path.rpartition("/")[2] in _SUMMARY_FILES:
-            return None
-        with folder.open(relative_path) as file:
-            try:
-                return pq.read_metadata(file).num_rows
-            except pa.ArrowInvalid:
-                return None
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = pa.array(map(row_count, batch["relative_path"].to_pylist()), pa.int64())
-            yield batch.append_column("row_count", counts).drop_null()
-
-    files = list_files(spark, folder, entries).select("relative_path")
-    return files.mapInArrow(count, "relative_path string, row_count bigint")
+
+def parquet_files(listing: DataFrame) -> DataFrame:
+    """``relative_path`` and ``row_count`` of the Parquet files in a :func:`file_inventory`."""
+    return listing.filter(F.isnull("problem")).drop("problem")
+
+
+def parquet_inventory(spark: SparkSession, root: str, entries: Sequence[str] = ("",)) -> DataFrame:
+    """``relative_path`` and ``row_count`` of every Parquet file under ``root``, or under its ``entries``."""
+    return parquet_files(file_inventory(spark, root, entries))

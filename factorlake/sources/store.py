@@ -22,6 +22,12 @@ _BUCKET_BYTES = 1 << 30
 _MAX_PARTITIONS_PER_BUCKET = 25
 _LEVELS = ("year", "bucket")
 
+_Watch = Callable[[DataFrame], DataFrame]
+
+
+def _unwatched(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def _default_buckets(rows: DataFrame) -> int:
     """About one per core, or per gigabyte of input if that is more, in a number that suits a shuffle by key."""
@@ -182,21 +188,27 @@ class EntityStore:
         self._new_buckets = buckets
         self._dated_by = dated_by
 
-    def read(self, entities: Selection | None = None) -> DataFrame:
-        """All rows, or those of ``entities``, whose partitions alone are scanned. Valid until the next change."""
+    def read(self, entities: Selection | None = None, years: Iterable[int] | None = None) -> DataFrame:
+        """All rows, or those of ``entities`` and ``years``, whose partitions alone are scanned.
+
+        The result is valid until the next change.
+        """
         holdings = {self._root: _partitions(self._root)}
         if unpublished := self._journal.unpublished():
             holdings[self._root] -= unpublished[1]
             holdings |= {staged: _partitions(staged) for staged in self._staged(self._root / unpublished[0])}
         wanted = set().union(*holdings.values())
+        if years is not None:
+            folders = tuple(f"year={year}/" for year in years)
+            wanted = {name for name in wanted if name.startswith(folders)}
         if entities is not None and wanted:
             wanted = entities.narrow(wanted)
         rows = self._scan(f"{table}/{name}" for table, names in holdings.items() for name in names & wanted)
         return rows if entities is None or not wanted else entities.within(rows)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the whole table."""
-        self._write(self._arrange_whole(rows), self._root, "static")
+    def overwrite(self, rows: DataFrame, watch: _Watch = _unwatched) -> None:
+        """Put ``rows`` in place of the whole table. ``watch`` may observe them in the tasks that write them."""
+        self._write(self._arrange_whole(rows, watch), self._root, "static")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files, without reading or rewriting any others."""
@@ -260,20 +272,20 @@ class EntityStore:
             return empty_table(self._spark, self.schema)
         return self._spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _arrange(self, rows: DataFrame, count: int, **above: Column) -> DataFrame:
+    def _arrange(self, rows: DataFrame, count: int, watch: _Watch = _unwatched, **above: Column) -> DataFrame:
         """Gather the rows of each partition, over as many tasks as its size calls for."""
         levels = above | _levels(self.key, count, self._dated_by)
         gathered = rows.select(*self.schema.names).withColumns(levels).hint("rebalance", *levels)
-        return gathered.sortWithinPartitions(*levels, self.key, *self._order)
+        return watch(gathered).sortWithinPartitions(*levels, self.key, *self._order)
 
-    def _arrange_whole(self, rows: DataFrame) -> DataFrame:
+    def _arrange_whole(self, rows: DataFrame, watch: _Watch = _unwatched) -> DataFrame:
         """Lay out a new table. Spark drops the shuffle by key for rows that are partitioned so already."""
         count = self._new_buckets or _default_buckets(rows)
         if not (self._small_entities and _nested(count, shuffle_partitions(self._spark))):
-            return self._arrange(rows, count)
+            return self._arrange(rows, count, watch)
         levels = _levels(self.key, count, self._dated_by)
         gathered = rows.select(*self.schema.names).repartition(self.key).withColumns(levels)
-        return gathered.sortWithinPartitions(*levels, self.key, *self._order)
+        return watch(gathered).sortWithinPartitions(*levels, self.key, *self._order)
 
     @staticmethod
     def _write(arranged: DataFrame, folder: HadoopPath, overwrite_mode: str) -> None:

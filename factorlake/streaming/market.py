@@ -13,6 +13,7 @@ from factorlake.config import DEFAULT_FEATURES, TARGET, FeatureConfig
 from factorlake.operators import features, prices
 from factorlake.operators.identifiers import select_entities
 from factorlake.operators.tables import project_output
+from factorlake.plans.feature_days import GrowingFeatures
 from factorlake.plans.lake import Lake
 from factorlake.session import materialize
 from factorlake.sources.store import EntityStore, Selection
@@ -78,6 +79,19 @@ def maintain_features(
     return start(writer, lake, "model_inputs", interval)
 
 
+def append_features(table: GrowingFeatures, bars: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep features and labels current from a feed of single days, each batch as one delivery.
+
+    Unlike in :func:`maintain_features`, a bar stands until another of its own day replaces it. So no download can
+    withdraw history, and a batch reads only the tails of its tickers.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.append(batch, batch_id)
+
+    return start(bars.writeStream.foreachBatch(apply), table.lake, table.name, interval)
+
+
 def _changed_days(applied: DataFrame, calendar: DataFrame) -> list[date]:
     """The days on which two benchmark calendars differ."""
     days = applied.withColumnRenamed("bench_close", "applied").join(calendar, "as_of", "full")

@@ -6,8 +6,10 @@ import pytest
 
 from factorlake.config import MODEL_INPUTS
 from factorlake.operators.quantiles import approx_quantiles
+from factorlake.plans.modelling import walk_forward
 from factorlake.queries import evaluation, factors, features, features_sql, market, training
 from factorlake.queries.evaluation_sql import roc_auc_of
+from factorlake.queries.inputs import Inputs
 from factorlake.queries.inputs_sql import FORECAST_PAIRS, SCORABLE_ROWS, TRAINABLE_ROWS
 from factorlake.queries.training_sql import PURGED_TIME_SPLIT
 from tests.comparison import run_sql
@@ -74,7 +76,7 @@ def test_monthly_roc_area(result, truth):
 
 def test_enterprise_values_build_on_the_figures_as_filed(result, truth):
     known = truth(features_sql.POINT_IN_TIME_FUNDAMENTALS, KEY)
-    valued = result(features.enterprise_value_multiples, KEY)
+    valued = result(features.estimated_enterprise_multiples, KEY)
     assert valued.index.equals(known.index)
     np.testing.assert_allclose(valued.enterprise_value, valued.market_cap + valued.debt - valued.cash.fillna(0))
     assert valued.ev_to_ebitda.notna().mean() > 0.5
@@ -156,7 +158,23 @@ def test_walking_forward_trains_on_the_labels_known_by_each_year(result, truth):
     label_years = pd.to_datetime(truth(PURGED_TIME_SPLIT, KEY).label_end).dt.year
     assert predictions.index.equals(complete.index)
     assert sorted(set(predictions.train_rows)) == [(label_years < year).sum() for year in (2012, 2013)]
-    assert predictions.pred_excess_ret.corr(complete.excess_ret.where(np.isfinite)) > 0.1
+    assert np.isfinite(predictions.pred_excess_ret).all()
+
+
+def test_walking_forward_within_the_training_range_ranks_future_returns(result, truth):
+    predictions = result(lambda *where: walk_forward(Inputs(*where)["feature_rows"], limited=True), KEY)
+    assert predictions.pred_excess_ret.corr(truth(SCORABLE_ROWS, KEY).excess_ret.where(np.isfinite)) > 0.1
+
+
+def test_tuning_tests_only_the_candidate_that_validates_best(result, truth):
+    trials, sides = result(training.tune_return_model, ["dropout", "schedule"]), truth(PURGED_TIME_SPLIT, KEY)
+    train = sides[sides.side == "train"].reset_index()
+    days = np.sort(train.trade_date.unique())
+    cut = days[len(days) * 4 // 5]
+    sizes = (train.label_end < cut).sum(), (train.trade_date >= cut).sum(), (sides.side == "test").sum()
+    assert list(zip(trials.fit_rows, trials.validation_rows, trials.test_rows)) == [sizes] * 4
+    assert trials.validation_mse.nunique() == 4
+    assert list(trials.index[trials.chosen]) == list(trials.test_mse.dropna().index) == [trials.validation_mse.idxmin()]
 
 
 def test_the_full_factor_model_ranks_future_returns(result):

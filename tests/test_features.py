@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from factorlake.config import FeatureConfig
 from factorlake.operators import facts, features, macro
-from factorlake.operators.enterprise_value import enterprise_value_multiples
+from factorlake.operators.enterprise_value import enterprise_value_multiples, estimated_multiples
 from factorlake.operators.feature_quality import feature_audit
 from factorlake.operators.fetches import current_documents
 from factorlake.operators.identifiers import universe_shares
@@ -123,7 +123,7 @@ def flow(year, quarter, next_quarter):
 def multiples(**tags):
     universe = table("universe", [("A", "7", "100")])
     panel = closes(A={offset(2020, *when): 10 for when in [(2, 29), (5, 19), (5, 20)]})
-    valued = enterprise_value_multiples(parsed(document(7, **tags)), panel, universe, universe_shares(universe))
+    valued = estimated_multiples(parsed(document(7, **tags)), panel, universe, universe_shares(universe))
     measures = ("enterprise_value", "debt_basis", "ebitda", "ebitda_basis", "ev_to_ebitda")
     return [row[1:] for row in rows(valued, "trade_date", *measures)]
 
@@ -144,6 +144,27 @@ def test_enterprise_value_over_trailing_earnings():
     ]
 
 
+def test_each_reported_part_takes_its_newest_period_and_then_its_best_tag():
+    universe, end = table("universe", [("A", "7", "100")]), day(-1)
+    financing = [
+        (1, "07", "Cash", "USD", None, end, day(50), 10),
+        (2, "7", "CashAndCashEquivalentsAtCarryingValue", "USD", None, end, day(70), 20),
+        (3, "7", "Cash", "USD", None, day(90), day(100), 30),
+        (4, "7", "DebtCurrent", "USD", day(-365), end, day(50), 999),
+        (5, "7", "DepreciationAndAmortization", "USD", day(-365), end, day(70), 28),
+    ]
+    sources = parsed(document(7, NetIncomeLoss=flow(70, 10, -90))), table("financing_facts", financing)
+    market = closes(A=dict.fromkeys((49, 69, 70, 140, 445), 10)), universe, universe_shares(universe)
+    measures = ("trade_date", "cash", "current_debt", "enterprise_value", "ebitda", "ev_to_ebitda")
+    assert [row[1:] for row in rows(enterprise_value_multiples(*sources, *market), *measures)] == [
+        (None, None, 1000, None, None),
+        (10, None, 990, None, None),
+        (20, None, 980, 98, 10),
+        (30, None, 970, -2, None),
+        (30, None, 970, None, None),
+    ]
+
+
 def test_enterprise_value_says_when_it_uses_stand_ins():
     found = multiples(
         Liabilities=[record("2019-12-31", 500)], NetCashProvidedByUsedInOperatingActivities=flow(100, 90, -20)

@@ -2,11 +2,13 @@
 
 import warnings
 from dataclasses import replace
+from functools import cache
 
 import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import functions as F
 
 from factorlake.config import MODEL_INPUTS, RateCycle, TrainingConfig
@@ -15,8 +17,8 @@ from factorlake.ml.datasets import scorable_rows, trainable_rows
 from factorlake.ml.model import ReturnModel
 from factorlake.ml.scaling import MissingScalerWarning, Scaler, ScalerModel, apply_scaler, fit_scaler
 from factorlake.operators.cleaning import UnusableInputError
-from factorlake.plans import modelling
-from tests.builders import INF, NAN, column, day, rows, table
+from factorlake.plans import modelling, tuning
+from tests.builders import INF, NAN, column, day, rows, setting, table
 
 QUICK = TrainingConfig(hidden=(16, 8), epochs=4, learning_rate=0.01)
 
@@ -110,16 +112,47 @@ def test_row_order_and_partitioning_do_not_change_the_model(planted, tmp_path):
     assert first.network.state() == second.network.state()
 
 
-def test_large_shards_learn_as_well_as_a_single_one(spark):
+@pytest.fixture(scope="module")
+def last_epoch_of(spark):
     draws = spark.range(240_000, numPartitions=4).selectExpr("id", "array(randn(1), randn(20), randn(300)) as inputs")
     noisy = draws.withColumn("excess_ret", F.expr("inputs[0] * inputs[1] + abs(inputs[2]) + randn(4000) / 2"))
     split = splits.split_train_test(noisy, ["id"])
-    configs = (TrainingConfig(hidden=(16, 8), epochs=20, shards=count) for count in (1, 8))
-    single, sharded = (training.train_mlp(split, config, keys=["id"]).history[-1] for config in configs)
+
+    @cache
+    def last_epoch(**settings):
+        return training.train_mlp(split, TrainingConfig(hidden=(16, 8), epochs=20, **settings), keys=["id"]).history[-1]
+
+    return last_epoch
+
+
+def test_large_shards_learn_as_well_as_a_single_one(last_epoch_of):
+    single, sharded = last_epoch_of(shards=1), last_epoch_of(shards=8)
     assert single["train_rows"] == sharded["train_rows"] == 8 * 24_000
     assert sharded["test_mse"] < 1.05 * single["test_mse"]
 
 
+def test_sixty_four_shards_keep_up_by_averaging_within_the_epoch(last_epoch_of):
+    single, wide = last_epoch_of(shards=1), last_epoch_of(shards=64)
+    seldom = last_epoch_of(shards=64, syncs_per_epoch=1)
+    assert (wide["train_rows"], wide["test_rows"]) == (192_000, 48_000)
+    assert wide["test_mse"] < 1.05 * single["test_mse"] < seldom["test_mse"]
+
+
+def test_many_shards_give_one_model_on_any_number_of_tasks_and_after_a_stop(matrix, tmp_path):
+    config = replace(QUICK, epochs=2, shards=12, syncs_per_epoch=3)
+    unbroken = training.train_mlp(matrix, config)
+    with setting("spark.sql.shuffle.partitions", "7"):
+        training.train_mlp(matrix, replace(config, epochs=1), state_path=str(tmp_path))
+        resumed = training.train_mlp(matrix, config, state_path=str(tmp_path))
+    assert resumed.weights.tolist() == unbroken.weights.tolist()
+
+
+def test_fewer_rows_than_averagings():
+    one_row = table("id long, inputs array<double>, excess_ret double", [(1, [1.0], 2.0)])
+    last = training.train_mlp(one_row, replace(QUICK, epochs=1, syncs_per_epoch=3), keys=["id"]).history[-1]
+    assert (last["train_rows"], last["test_rows"], last["test_mse"]) == (1, 0, None)
+
+
 def test_a_shard_streams_by_in_blocks_however_its_rows_arrive(monkeypatch):
     monkeypatch.setattr(shards, "BLOCK_BATCHES", 2)
     weights = network.initial_weights((2, 4, 1), 0)
@@ -191,6 +224,19 @@ def test_the_stages_work_in_a_spark_ml_pipeline(planted, tmp_path):
     assert rows(reloaded.transform(usable), "pred_excess_ret") == rows(fitted.transform(usable), "pred_excess_ret")
 
 
+def test_training_gives_a_pipeline_model_that_a_parameter_map_changes(planted, tmp_path):
+    grid = ParamGridBuilder().baseOn({Scaler.cols: MODEL_INPUTS[:3]}).addGrid(training.MLP.hidden, [(4,), (6, 5)])
+    models = [modelling.train_model(planted, str(tmp_path), QUICK, params=params).model for params in grid.build()]
+    assert [model.network.widths for model in models] == [(3, 4, 1), (3, 6, 5, 1)]
+    assert isinstance(models[1], PipelineModel)
+    by_spark, usable = PipelineModel.load(str(tmp_path)), trainable_rows(planted)
+    assert rows(by_spark.transform(usable), "pred_excess_ret") == rows(models[1].transform(usable), "pred_excess_ret")
+
+    network = training.MLP(QUICK)
+    fitted = Pipeline(stages=[Scaler(), network]).fit(usable, {network.epochs: 1, network.dropout: 0.5})
+    assert (len(fitted.stages[1].history), fitted.stages[1].settings["dropout"], network.config) == (1, 0.5, QUICK)
+
+
 def spoiled_from(features, offset, *names):
     late = F.col("trade_date") >= day(offset)
     return features.withColumns({name: F.when(late, 9.0).otherwise(F.col(name)) for name in names})
@@ -203,6 +249,19 @@ def test_a_time_split_lets_nothing_of_the_test_period_into_the_model(planted, tm
     assert first.network.weights.tolist() == second.network.weights.tolist()
 
 
+def test_tuning_saves_the_best_candidate_whatever_the_test_rows_hold(planted, tmp_path):
+    candidates = [replace(QUICK, learning_rate=1e-6), QUICK, QUICK]
+    spoiled = spoiled_from(planted, 800, "rev_qoq", "excess_ret")
+    honest, changed = (tuning.tune_model(df, candidates, str(tmp_path)) for df in (planted, spoiled))
+    assert honest.trials == changed.trials
+    assert honest.chosen is honest.trials[1]
+    assert honest.model.network.weights.tolist() == changed.model.network.weights.tolist()
+    assert honest.test_mse < changed.test_mse
+    saved = ReturnModel.load(str(tmp_path)).network
+    assert (saved.settings["learning_rate"], saved.history[-1]["train_rows"], honest.test_rows) == (0.01, 4 * 737, 800)
+    assert tuning.tune_model(planted.filter(F.col("trade_date") < day(150)), candidates, str(tmp_path)) is None
+
+
 def test_walking_forward_ignores_labels_that_end_later(planted):
     config = replace(QUICK, epochs=1)
     spoiled = spoiled_from(planted, 356, "excess_ret")

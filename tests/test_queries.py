@@ -74,6 +74,8 @@ STATEMENTS = {
     features.point_in_time_fundamentals: features_sql.POINT_IN_TIME_FUNDAMENTALS,
     features.valuation_ratios: features_sql.VALUATION_RATIOS,
     features.enterprise_value_multiples: features_sql.ENTERPRISE_VALUE_MULTIPLES,
+    features.estimated_enterprise_multiples: features_sql.ESTIMATED_ENTERPRISE_MULTIPLES,
+    features.screen_factors: features_sql.FACTOR_SCREEN,
     features.feature_funnel: features_sql.FEATURE_FUNNEL,
     factors.winsorize_features: factors_sql.WINSORIZED_FEATURES,
     factors.rolling_zscores: factors_sql.ROLLING_ZSCORES,
