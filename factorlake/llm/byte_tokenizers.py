@@ -6,7 +6,7 @@ import json
 import os
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import chain, count
 from pathlib import Path
@@ -31,7 +31,8 @@ _PRINTABLE = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x1
 _MAY_BEGIN_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _SPACE_MARK = "▁"
 # The libraries make several objects per token, so they are given this many bytes at a time.
-_BYTES_PER_CALL = 1 << 16
+_BYTES_PER_CALL = 1 << 14
+_BYTES_PER_SLICE = 1 << 18
 
 
 class Tokens(NamedTuple):
@@ -137,8 +138,8 @@ def _words(texts: Texts, cut: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
     return Texts(data, cuts).to_arrow().dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
-def encode_alike(column: pa.Array, cutters: Sequence[ByteTokenizer]) -> list[Tokens]:
-    """The tokens of a space and each text, by each tokenizer. Every distinct word is encoded once.
+def encode_alike(column: pa.Array, cutters: Sequence[ByteTokenizer]) -> Iterator[tuple[slice, list[Tokens]]]:
+    """Slice by slice, the tokens of a space and each text by each tokenizer. Every distinct word is encoded once.
 
     A text has no tokens if it is null or empty, or if any of the tokenizers does not spell exactly its bytes.
     """
@@ -148,8 +149,10 @@ def encode_alike(column: pa.Array, cutters: Sequence[ByteTokenizer]) -> list[Tok
     intact = sums(~np.logical_and.reduce(faithful)[numbers], offsets) == 0
     numbers, offsets = numbers[np.repeat(intact, counts)], offsets_of(counts * intact)
 
-    def spelled_out(known: Tokens) -> Tokens:
-        sizes = np.diff(known.offsets)[numbers]
-        return Tokens(known.ids[ranges(known.offsets[numbers], sizes)], offsets_of(sizes)[offsets])
+    def spelled_out(known: Tokens, bounds: np.ndarray) -> Tokens:
+        own = numbers[bounds[0] : bounds[-1]]
+        sizes = known.offsets[own + 1] - known.offsets[own]
+        return Tokens(known.ids[ranges(known.offsets[own], sizes)], offsets_of(sizes)[bounds - bounds[0]])
 
-    return [spelled_out(known) for known in vocabularies]
+    for rows in slices(column, _BYTES_PER_SLICE):
+        yield rows, [spelled_out(known, offsets[rows.start : rows.stop + 1]) for known in vocabularies]

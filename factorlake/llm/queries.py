@@ -164,13 +164,11 @@ def _digest_groups(*columns: pa.Array) -> pa.Array:
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a byte-level and a SentencePiece vocabulary line up on every document, and how usual its links are."""
     docs = spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
-    aligned = align_corpus(docs, TokenizerPair(ByteLevelTokenizer(), PieceTokenizer())).documents
+    aligned = align_corpus(docs, TokenizerPair(ByteLevelTokenizer(), PieceTokenizer()))
     counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
-    return aligned.select(
+    described = aligned.select(
         "doc_id",
         *(F.size(column).cast("long").alias(name) for name, column in counted.items()),
-        "n_links",
-        "n_best",
-        "count_sum",
         F.arrow_udf(_digest_groups, "string")("a_ids", "b_ids", "a_sizes", "b_sizes").alias("groups_sha256"),
     )
+    return described.select("doc_id", *counted, "n_links", "n_best", "count_sum", "groups_sha256")

@@ -13,18 +13,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from factorlake.functions.columns import quoted
 from factorlake.llm.arrays import offsets_of, owners_of, ranges
 from factorlake.llm.byte_tokenizers import ByteTokenizer, encode_alike
-from factorlake.llm.kernels import Columns, lists, per_partition, per_row, slices, unused_name, with_fields
+from factorlake.llm.kernels import Columns, lists, per_partition, slices, unused_name
 from factorlake.workspace import Workspace
 
 # The most id pairs that are broadcast.
 BROADCAST_PAIRS = 1_000_000
-# Words repeat within a slice of texts, so a large one saves encoding.
-_TEXT_SLICE_BYTES = 2 << 20
+_ALIGNED = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 _TOKEN_SLICE = 1 << 18
 
 
@@ -36,10 +37,21 @@ class TokenizerPair(NamedTuple):
 
 
 class Alignment(NamedTuple):
-    """The aligned ``documents``, and the ``pairs`` of ids as ``(a_id, b_id, n_docs, is_best)``."""
+    """The aligned ``documents``, the ``pairs`` of ids as ``(a_id, b_id, n_docs, is_best)``, and their ``support``.
+
+    The column ``key`` ties a document to its row of ``support``, which only documents with tokens have.
+    """
 
     documents: DataFrame
     pairs: DataFrame
+    support: DataFrame
+    key: str
+
+    def select(self, *columns: Column | str) -> DataFrame:
+        """These columns of every document, and its support. They are computed first, so no other is shuffled."""
+        totals = self.support.drop(self.key).columns
+        chosen = self.documents.select(self.key, *columns).drop(*totals)
+        return chosen.join(self.support, self.key, "left").fillna(0, totals).drop(self.key)
 
 
 def label_groups(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,18 +75,20 @@ def link_tokens(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
-    """Add ``a_ids`` and ``b_ids``, and in ``a_sizes`` and ``b_sizes`` how many of them each group has in turn."""
+    """Replace ``text`` by ``a_ids`` and ``b_ids``, and by ``a_sizes`` and ``b_sizes``: how many each group has."""
+    others = docs.drop("text", *_ALIGNED)
 
-    def align(texts: pa.Array) -> Columns:
-        a, b = encode_alike(texts, pair)
-        a_groups, b_groups = label_groups(np.cumsum(pair.a.sizes[a.ids]), np.cumsum(pair.b.sizes[b.ids]))
-        a_sizes, b_sizes = np.bincount(a_groups), np.bincount(b_groups)
-        groups = np.searchsorted(offsets_of(a_sizes), a.offsets)
-        sizes = {"a_sizes": lists(a_sizes, groups), "b_sizes": lists(b_sizes, groups)}
-        return {"a_ids": lists(*a), "b_ids": lists(*b)} | sizes
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, (a, b) in encode_alike(batch.column(0), pair):
+                ends = np.cumsum(pair.a.sizes[a.ids]), np.cumsum(pair.b.sizes[b.ids])
+                a_sizes, b_sizes = (np.bincount(labels).astype(np.int32) for labels in label_groups(*ends))
+                groups = np.searchsorted(offsets_of(a_sizes), a.offsets)
+                aligned = [lists(*a), lists(*b), lists(a_sizes, groups), lists(b_sizes, groups)]
+                yield pa.record_batch([*batch[rows].columns[1:], *aligned], [*batch.column_names[1:], *_ALIGNED])
 
-    fields = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
-    return with_fields(docs, per_row(align, fields, F.col("text"), _TEXT_SLICE_BYTES))
+    schema = StructType([*others.schema, *(StructField(name, ArrayType(IntegerType())) for name in _ALIGNED)])
+    return docs.select("text", *map(quoted, others.columns)).mapInArrow(align, schema)
 
 
 class _Links(NamedTuple):
@@ -134,9 +148,9 @@ def _with_counts(held: DataFrame, counts: DataFrame, broadcast_pairs: int) -> Da
 def align_corpus(docs: DataFrame, pair: TokenizerPair, broadcast_pairs: int = BROADCAST_PAIRS) -> Alignment:
     """Align every text, and count for each pair of ids the documents in which it is linked.
 
-    A pair ``is_best`` if no other pair with its id of A has more documents; ties all are. In the documents, the
-    columns of :func:`align_tokens` take the place of ``text``. ``n_links`` counts their links, ``n_best`` those of a
-    best pair, and ``count_sum`` adds up the counts of all their links' pairs.
+    A pair ``is_best`` if no other pair with its id of A has more documents; ties all are. The documents are those
+    of :func:`align_tokens`. In a document's support, ``n_links`` counts its links, ``n_best`` those of a best pair, and
+    ``count_sum`` adds up the counts of all its links' pairs.
 
     Both tokenizers cut a space and the text, in which the names of special tokens are ordinary text. A text that is
     null or empty, or that one of them does not spell exactly, has no tokens and zeros. Texts of any length are taken
@@ -145,7 +159,7 @@ def align_corpus(docs: DataFrame, pair: TokenizerPair, broadcast_pairs: int = BR
     """
     links, key = _Links(pair.a.sizes, pair.b.sizes), unused_name(docs, "row")
     with Workspace(docs.sparkSession) as work:
-        aligned = work.result(align_tokens(docs, pair).drop("text").withColumn(key, F.monotonically_increasing_id()))
+        aligned = work.result(align_tokens(docs, pair).withColumn(key, F.monotonically_increasing_id()))
         ids = aligned.select(F.col(key).alias("key"), "a_ids", "b_ids")
         counts = work.result(_count_pairs(ids, links))
         held = per_partition(ids, links.by_document, "key long, pairs array<long>, times array<int>")
@@ -157,5 +171,4 @@ def align_corpus(docs: DataFrame, pair: TokenizerPair, broadcast_pairs: int = BR
         }
         by_document = _with_counts(held, counts, broadcast_pairs).groupBy(F.col("key").alias(key))
         support = work.result(by_document.agg(*(total.alias(name) for name, total in totals.items())))
-    documents = aligned.drop(*totals).join(support, key, "left").fillna(0, list(totals))
-    return Alignment(documents.drop(key), counts.drop("pair"))
+    return Alignment(aligned, counts.drop("pair"), support, key)

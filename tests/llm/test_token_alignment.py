@@ -98,9 +98,10 @@ def test_encoding_by_words_equals_encoding_whole_texts():
     assert own.a.by_words and own.b.by_words
 
     @settings(max_examples=300, deadline=None)
-    @given(st.lists(st.text("   \n\t\x85  　▁\x00\x1c'sé1.я語😀") | st.text(), max_size=6))
+    @given(st.lists(st.text("   \n\t\x85  　▁\x00\x1c'sé1.я語😀") | st.text(), min_size=1, max_size=6))
     def check(texts):
-        for side, tokens in enumerate(encode_alike(pa.array(texts, pa.string()), own)):
+        ((_, sides),) = encode_alike(pa.array(texts, pa.string()), own)
+        for side, tokens in enumerate(sides):
             found = [part.tolist() for part in np.split(tokens.ids, tokens.offsets[1:])][:-1]
             assert found == [[n for n, _ in whole_text_tokens(text)[side]] for text in texts]
 
@@ -125,11 +126,12 @@ def test_rare_pairs_are_joined_instead_of_broadcast(pair, broadcast_pairs, witho
     counts, expected = plain_alignment(enumerate(texts))
     aligned = align_corpus(dying_once(documents(texts)), pair, broadcast_pairs)
     assert rows(aligned.pairs, "a_id", "b_id", "n_docs") == sorted((*link, n) for link, n in counts.items())
-    assert rows(aligned.documents, "doc_id", "n_links", "n_best", "count_sum") == [(r[0], *r[4:7]) for r in expected]
+    assert rows(aligned.select("doc_id")) == [(row[0], *row[4:7]) for row in expected]
 
 
 def test_other_columns_stay_and_an_empty_table_gives_no_rows(pair):
     docs = with_clashing(documents(["Hello"]), "key", "row_0", "pair", "a_ids", "n_links")
-    aligned = align_corpus(docs, pair).documents
-    assert rows(aligned, "key", "row_0", "pair", "a_sizes", "n_links") == [("mine", "mine", "mine", [1], 1)]
-    assert all(rows(part) == [] for part in align_corpus(documents([]), pair))
+    aligned = align_corpus(docs, pair).select("key", "row_0", "pair", "a_sizes", "n_links")
+    assert rows(aligned) == [("mine", "mine", "mine", [1], 1, 1, 1)]
+    nothing = align_corpus(documents([]), pair)
+    assert rows(nothing.select("doc_id")) == rows(nothing.pairs) == []
