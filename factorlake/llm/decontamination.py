@@ -5,7 +5,8 @@ alignment. An alignment counts only if its slots are consistent: what the item c
 call by one value too.
 
 A phrase may stand in many items and in many documents. Documents that share the same windows with the benchmark are
-therefore aligned once, through a leader, and not each with every item.
+therefore aligned once, through a leader. And a leader meets an item only through that item's rarer windows, so a
+common phrase that is too short for a match brings no pair together.
 """
 
 from __future__ import annotations
@@ -13,15 +14,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlake.llm.arrays import offsets_of, ranges
-from factorlake.llm.kernels import Columns, lists, numbers, per_slice
-from factorlake.llm.templates import NAME, WORD, Templates
+from factorlake.llm.arrays import offsets_of, ranges, sums
+from factorlake.llm.kernels import Columns, lists, numbers, per_slice, unused_name
+from factorlake.llm.templates import LITERAL, NAME, NUMBER, READINGS, UNIT, UNIT_BITS, WORD, Templates
 from factorlake.session import for_skewed_join, hint_if_small
 from factorlake.workspace import Workspace
 
@@ -35,13 +37,17 @@ _HALVES = ["high", "low"]
 class Overlap:
     """A document holds an item if consistent windows cover ``min_tokens`` of the item's tokens, or ``min_share``.
 
-    An item shorter than a window must match whole; one under ``min_item_tokens`` is no evidence of anything.
+    No item is too short. One that is shorter than a window must match whole, and one with fewer than ``template_words``
+    words besides its slots must match literally: asked about another country, it is another question. Under
+    ``phrase_tokens`` tokens it must be all that the document says. A match of under ``strong_tokens`` is ``weak``.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_share: float = 0.7
-    min_item_tokens: int = 5
+    template_words: int = 7
+    phrase_tokens: int = 3
+    strong_tokens: int = 5
     min_consistency: float = 0.75
 
 
@@ -67,18 +73,21 @@ class _Sieve:
         return np.flatnonzero(self.words[bit >> 6] >> (bit & 63) & 1)
 
 
-def _windows(rows: pa.RecordBatch, widths: Sequence[int], sieve: _Sieve | None) -> Columns:
+def _windows(rows: pa.RecordBatch, overlap: Overlap, widths: Sequence[int], sieve: _Sieve | None) -> Columns:
     """The windows of documents that pass the sieve or, without a sieve, the widest windows that each item has."""
     templates = Templates.of(rows["text"])
     sizes, found = np.diff(templates.offsets), []
-    for width in widths:
-        for keys in templates.window_keys(width):
-            starts = sieve.passes(keys) if sieve else np.arange(len(keys))
-            row = np.searchsorted(templates.offsets, starts, "right") - 1
-            fits = starts + width <= templates.offsets[row + 1]
-            if not sieve:
-                fits &= np.minimum(sizes[row], max(widths)) == width
-            found.append(np.column_stack((row, starts, np.full(len(row), width), keys[starts].view(np.int64)))[fits])
+    is_template = sums(templates.types == WORD, templates.offsets) >= overlap.template_words
+    for width, reading in product(widths, (*READINGS, LITERAL)):
+        keys = templates.window_keys(width, reading)
+        starts = sieve.passes(keys) if sieve else np.arange(len(keys))
+        row = np.searchsorted(templates.offsets, starts, "right") - 1
+        fits = starts + width <= templates.offsets[row + 1]
+        if width < overlap.phrase_tokens:
+            fits &= sizes[row] == width
+        if not sieve:
+            fits &= (np.minimum(sizes[row], overlap.window) == width) & (is_template[row] == (reading != LITERAL))
+        found.append(np.column_stack((row, starts, np.full(len(row), width), keys[starts].view(np.int64)))[fits])
     row, starts, width, keys = np.unique(np.concatenate(found), axis=0).T
     tokens, offsets = ranges(starts, width), offsets_of(width)
     return {
@@ -91,9 +100,27 @@ def _windows(rows: pa.RecordBatch, widths: Sequence[int], sieve: _Sieve | None)
     }
 
 
-def _windows_of(table: DataFrame, id_column: str, widths: Sequence[int], sieve: _Sieve | None = None) -> DataFrame:
-    rows = table.select(F.col(id_column).cast("long").alias("id"), "text").dropna()
-    return per_slice(rows, partial(_windows, widths=widths, sieve=sieve), _WINDOWS, "text")
+def _identity(id_column: str) -> Column:
+    """A row's id, or a digest of its text if it has none."""
+    return F.coalesce(F.col(id_column).cast("long"), F.xxhash64("text"))
+
+
+def _windows_of(
+    table: DataFrame, id_column: str, overlap: Overlap, widths: Sequence[int], sieve: _Sieve | None = None
+) -> DataFrame:
+    rows = table.select(_identity(id_column).alias("id"), "text").dropna()
+    return per_slice(rows, partial(_windows, overlap=overlap, widths=widths, sieve=sieve), _WINDOWS, "text")
+
+
+def _slots() -> Column:
+    """What the item has ``asked`` and the document has ``given`` in each slot of a window. A quantity makes two."""
+
+    def part(kind: int, bits: int) -> str:
+        return f"named_struct('type', {kind}Y, 'asked', slot.asked & {bits}, 'given', slot.given & {bits})"
+
+    split = f"if(slot.type = {NUMBER}, array({part(NUMBER, ~UNIT_BITS)}, {part(UNIT, UNIT_BITS)}), array(slot))"
+    parts = f"flatten(transform(arrays_zip(type, asked, given), slot -> {split}))"
+    return F.expr(f"filter({parts}, slot -> slot.type != {WORD} and slot.asked != 0)")
 
 
 def _conflicts(slots: Column) -> Column:
@@ -106,7 +133,7 @@ def _conflicts(slots: Column) -> Column:
 def _hits(docs: DataFrame, items: DataFrame, overlap: Overlap, work: Workspace) -> DataFrame:
     """``(doc_id, at, key, given)`` for the windows that some item has too. ``at`` counts from a document's first."""
     widths = [width for (width,) in items.select(F.size("values")).distinct().collect()] or [overlap.window]
-    sieved = _windows_of(docs, "doc_id", widths, _Sieve.of(items))
+    sieved = _windows_of(docs, "doc_id", overlap, widths, _Sieve.of(items))
     hits = sieved.join(hint_if_small(items.select("key")), "key", "left_semi")
     hits = hits.selectExpr("id AS doc_id", "place AS at", "key", "values AS given").distinct()
     return work.table(hits.withColumn("at", F.col("at") - F.min("at").over(Window.partitionBy("doc_id"))))
@@ -120,72 +147,103 @@ def _leaders(hits: DataFrame, work: Workspace) -> DataFrame:
     return work.result(profiles.join(hint_if_small(firsts), _HALVES).select("doc_id", "leader"))
 
 
-def _align(hits: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+def _is_enough(tokens: Column, overlap: Overlap) -> Column:
+    return (tokens >= overlap.min_tokens) | (tokens / F.col("n_tokens") >= overlap.min_share)
+
+
+def _places() -> Column:
+    return F.sequence("place", F.col("place") + F.size("values") - 1)
+
+
+def _candidates(hits: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """A row with ``leader`` and ``id`` for each hit on a window that the item cannot do without.
+
+    An item's most frequent windows are set aside for as long as all of them together cover too little for a match.
+    Every match then has one of the other windows, so none is lost.
+    """
+    holders = hits.groupBy("key").agg(F.count("*").alias("holders"))
+    by_frequency = Window.partitionBy("id").orderBy(F.desc("holders"), "place", "key")
+    ranked = items.join(holders, "key").withColumn("rank", F.row_number().over(by_frequency))
+    # Each further place covers another token, so no later window could be set aside.
+    early = F.col("rank") <= len(READINGS) * overlap.min_tokens
+    covered = F.size(F.array_distinct(F.flatten(F.collect_list(F.when(early, _places())).over(by_frequency))))
+    needed = ranked.withColumn("covered", covered).where(~early | _is_enough(F.col("covered"), overlap))
+    return hits.select("leader", "key").join(needed.select("id", "key"), "key").drop("key")
+
+
+def _align(hits: DataFrame, items: DataFrame, overlap: Overlap, work: Workspace) -> DataFrame:
     """The items that each ``leader`` holds, by the tokens that its consistent alignments cover."""
-    items = items.withColumnsRenamed({"id": "item_id", "values": "asked", "types": "type"})
-    slots = F.filter(F.arrays_zip("type", "asked", "given"), lambda slot: slot["type"] != WORD)
-    places = F.sequence("place", F.col("place") + F.size("asked") - 1)
-    alignments = hits.join(items, "key").groupBy("leader", "item_id", "n_tokens", F.col("at") - F.col("place"))
-    alignments = alignments.agg(
-        F.array_distinct(F.flatten(F.collect_list(slots))).alias("slots"),
-        F.array_distinct(F.flatten(F.collect_list(places))).alias("places"),
+    pairs = work.table(_candidates(hits, items, overlap).distinct())
+    windows = items.withColumn("places", _places()).withColumnsRenamed({"values": "asked", "types": "type"})
+    shared = pairs.join(windows, "id").join(hits, ["leader", "key"])
+    alignments = shared.groupBy("leader", "id", "n_tokens", F.col("at") - F.col("place")).agg(
+        F.array_distinct(F.flatten(F.collect_list(_slots()))).alias("slots"),
+        F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
     )
     consistent = alignments.where(_conflicts(F.col("slots")) <= (1 - overlap.min_consistency) * F.size("slots"))
     changed = F.exists("slots", lambda slot: slot["asked"] != slot["given"])
-    matches = consistent.groupBy("leader", "item_id").agg(
+    matches = consistent.groupBy("leader", "id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("matched_tokens"),
         F.max("n_tokens").alias("n_tokens"),
         F.bool_or(changed).alias("reparameterised"),
     )
-    share = (F.col("matched_tokens") / F.col("n_tokens")).alias("item_share")
-    held = matches.where((F.col("matched_tokens") >= overlap.min_tokens) | (share >= overlap.min_share))
-    return held.select("leader", "item_id", "matched_tokens", share, "reparameterised")
+    matched = F.col("matched_tokens")
+    share, weak = (matched / F.col("n_tokens")).alias("item_share"), (matched < overlap.strong_tokens).alias("weak")
+    return matches.where(_is_enough(matched, overlap)).select("leader", "id", matched, share, "reparameterised", weak)
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
     """The leader of every document that shares a window with an item, and the items that the leaders hold."""
     with Workspace(docs.sparkSession) as work:
-        widths = range(min(overlap.min_item_tokens, overlap.window), overlap.window + 1)
-        items = work.table(_windows_of(benchmark, "item_id", widths).distinct())
+        items = work.table(_windows_of(benchmark, "item_id", overlap, range(1, overlap.window + 1)).distinct())
         hits = _hits(docs, items, overlap, work)
         leaders = _leaders(hits, work)
-        led = hits.join(hint_if_small(leaders.where("doc_id = leader")), "doc_id")
-        return leaders, work.result(_align(led, items, overlap))
+        led = work.table(hits.join(hint_if_small(leaders.where("doc_id = leader")), "doc_id"))
+        names = benchmark.select(_identity("item_id").alias("id"), F.col("item_id").cast("long")).distinct()
+        return leaders, work.result(names.join(_align(led, items, overlap, work), "id").drop("id"))
+
+
+def _with_identity(docs: DataFrame) -> DataFrame:
+    return docs.select(_identity("doc_id").alias("doc_id"), F.col("doc_id").alias("own_id"))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """``(doc_id, item_id, matched_tokens, item_share, reparameterised)`` for each item that a document holds.
+    """``(doc_id, item_id, matched_tokens, item_share, reparameterised, weak)`` for each item that a document holds.
 
     ``docs`` has ``doc_id`` and ``text``, and ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing
-    are ignored. Rows with a null id or text match nothing, and rows that share an id count as one.
+    are ignored. A null text matches nothing. Rows that share an id count as one; those without an id, by their text.
     """
     leaders, matches = _search(docs, benchmark, overlap)
-    return leaders.join(matches, "leader").drop("leader")
+    found = _with_identity(docs).join(leaders, "doc_id").distinct().join(matches, "leader")
+    return found.drop("leader", "doc_id").withColumnRenamed("own_id", "doc_id")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """``(doc_id, contaminated, n_items, item_id, matched_tokens, reparameterised)`` for every row of ``docs``.
+    """``(doc_id, contaminated, n_items, item_id, matched_tokens, reparameterised, weak)`` for every row of ``docs``.
 
-    The last three describe the item with the most matched tokens, and at a tie the smallest id. A document that holds
-    no item, such as a null or empty one, has no ``item_id``, zeros and false. Repeated rows are flagged alike, other
-    columns are not read, and an empty benchmark flags nothing.
+    The last four describe the item with the most matched tokens, and at a tie the smallest id. A document that holds
+    no item, such as a null or empty one, has no ``item_id``, zeros and false. Texts of any length are searched whole,
+    also in rows without an id. Repeated rows are flagged alike, other columns are not read, an empty benchmark flags
+    nothing, and an empty table gives no rows.
     """
-    best = F.min(F.struct(-F.col("matched_tokens"), "item_id", "matched_tokens", "reparameterised"))
+    best = F.min(F.struct(-F.col("matched_tokens"), "item_id", "matched_tokens", "reparameterised", "weak"))
     leaders, matches = _search(docs, benchmark, overlap)
     summaries = matches.groupBy("leader").agg(F.count("*").alias("n"), best.alias("best"))
     found = hint_if_small(Workspace(docs.sparkSession).result(leaders.join(for_skewed_join(summaries), "leader")))
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
-        "doc_id",
+    return _with_identity(docs).join(found, "doc_id", "left").select(
+        F.col("own_id").alias("doc_id"),
         F.col("n").isNotNull().alias("contaminated"),
         F.coalesce("n", F.lit(0)).alias("n_items"),
         "best.item_id",
         F.coalesce("best.matched_tokens", F.lit(0)).alias("matched_tokens"),
-        F.coalesce("best.reparameterised", F.lit(False)).alias("reparameterised"),
+        *(F.coalesce(f"best.{name}", F.lit(False)).alias(name) for name in ("reparameterised", "weak")),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The rows whose ``doc_id`` holds no item, with their columns as they were."""
+    """The rows that :func:`flag_contamination` finds clean, with their columns as they were."""
     leaders, matches = _search(docs, benchmark, overlap)
-    held = Workspace(docs.sparkSession).result(leaders.join(matches, "leader", "left_semi").select("doc_id"))
-    return docs.join(hint_if_small(held), "doc_id", "left_anti").to(docs.schema)
+    leak = unused_name(docs, "leak")
+    held = leaders.join(matches, "leader", "left_semi").select(F.col("doc_id").alias(leak))
+    held = hint_if_small(Workspace(docs.sparkSession).result(held))
+    return docs.join(held, _identity("doc_id") == F.col(leak), "left_anti")

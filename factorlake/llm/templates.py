@@ -1,8 +1,7 @@
-"""Texts as templates, in which numbers, names and units have given way to typed placeholders."""
+"""Texts as templates, in which quantities, names and units have given way to typed placeholders."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,9 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from factorlake.llm.arrays import hash_pair, offsets_of, scramble, slide
-from factorlake.llm.texts import Texts, hash_strings, to_strings
+from factorlake.llm.texts import Texts, Words, hash_strings, to_strings
 
 WORD, NUMBER, UNIT, NAME = range(4)
+# The types that each reading of a text replaces. The second takes names for words, and so survives a change of case.
+READINGS, LITERAL = ((NUMBER, UNIT, NAME), (NUMBER, UNIT)), ()
+# The value of a quantity has the hash of its unit in these bits, and that of its number in the others.
+UNIT_BITS = (1 << 24) - 1
 
 # English numerals.
 _NUMBER_WORDS = (
@@ -27,24 +30,41 @@ _REGULAR_UNITS = (
 ).split()
 _OTHER_UNITS = "inch inches foot feet yen percent mm cm m km ft mi mg g kg oz lb lbs ml sec min hr hrs mph kph".split()
 _UNITS = [*_REGULAR_UNITS, *(unit + "s" for unit in _REGULAR_UNITS), *_OTHER_UNITS]
+# Signs that stand for a unit where they touch a number.
+_SIGNS = {"$": "dollar", "€": "euro", "£": "pound", "¥": "yen", "%": "percent", "°": "degree"}
 # Words that are capitalized because they open a sentence.
 _OPENERS = (
     "a an the this that these those there he she it they we you i his her their each every all some if when while "
     "after before then how what which who why where is are was were do does did in on at of for from to with by and "
     "but or as find compute calculate solve given suppose let"
 ).split()
+# Ranges of code points: the signs of Latin-1, punctuation and symbols, and the East Asian and full-width punctuation.
+_SEPARATORS = [(0x80, 0xBF), (0x2000, 0x303F), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20)]
+# Scripts that put no spaces between words: Thai to Burmese, Khmer, kana and the Han characters.
+_UNSPACED = [(0x0E00, 0x109F), (0x1780, 0x17FF), (0x3040, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
 
 
-def _token_bytes(data: np.ndarray) -> np.ndarray:
-    """Marks letters and digits, and the points and commas inside numbers."""
+def _within(codes: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    return np.logical_or.reduce([(codes >= first) & (codes <= last) for first, last in spans])
+
+
+def _tokens(texts: Texts) -> Words:
+    """Runs of letters and digits, with the points and commas inside numbers; in an unspaced script, each character."""
+    data = texts.data
     digit = (data >= ord("0")) & (data <= ord("9"))
     folded = data | 0x20
     inside = digit | ((folded >= ord("a")) & (folded <= ord("z"))) | (data >= 0x80)
     inside[1:-1] |= ((data[1:-1] == ord(".")) | (data[1:-1] == ord(","))) & digit[:-2] & digit[2:]
-    # In UTF-8, these lead bytes start the signs of Latin-1 and the blocks of punctuation, currencies and symbols.
-    for lead, size in ((0xC2, 2), (0xE2, 3)):
-        inside.put(np.flatnonzero(data == lead)[:, None] + np.arange(size), False, mode="clip")
-    return inside
+
+    leads = np.flatnonzero(data >= 0xC0)
+    sizes = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0).astype(np.int64)
+    codes = data[leads] & 0x7F >> sizes
+    for place in (1, 2, 3):
+        codes = np.where(place < sizes, codes << 6 | data.take(leads + place, mode="clip") & 0x3F, codes)
+    separates, alone = _within(codes, _SEPARATORS), _within(codes, _UNSPACED)
+    for place in range(3):
+        inside.put(leads[separates & (place < sizes)] + place, False, mode="clip")
+    return texts.split(inside, np.minimum(np.concatenate((leads[alone], (leads + sizes)[alone])), len(data)))
 
 
 def _as_strings(vocabulary: pa.Array) -> pa.Array:
@@ -54,8 +74,44 @@ def _as_strings(vocabulary: pa.Array) -> pa.Array:
         return pa.array(to_strings(vocabulary), pa.large_string())
 
 
+def _classify(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The value and the type of each distinct token."""
+    spelled = _as_strings(vocabulary)
+    # Upper-casing turns a sharp s into two letters, so both spellings must compare equal.
+    lower = pc.replace_substring(pc.utf8_lower(spelled), "ß", "ss")
+
+    def among(words: list[str]) -> pa.Array:
+        return pc.is_in(lower, pa.array(words, pa.large_string()))
+
+    tests = {
+        NUMBER: pc.or_(pc.ascii_is_decimal(pc.utf8_slice_codeunits(lower, 0, 1)), among(_NUMBER_WORDS)),
+        UNIT: among(_UNITS),
+        NAME: pc.and_not(pc.utf8_is_title(spelled), among(_OPENERS)),
+    }
+    types = np.select([test.to_numpy(zero_copy_only=False) for test in tests.values()], list(tests), WORD)
+    values = hash_strings(lower)
+    values[types == NUMBER] &= ~np.uint64(UNIT_BITS)
+    values[types == UNIT] = hash_strings(pc.utf8_rtrim(lower.filter(types == UNIT), "s")) & UNIT_BITS
+    return values, types.astype(np.int8)
+
+
+def _signed_units(texts: Texts, tokens: Words, numbers: np.ndarray) -> np.ndarray:
+    """For each of these tokens, the unit of a sign right before or after it in its text, or else 0."""
+    units, text = np.zeros(len(numbers), np.uint64), np.searchsorted(tokens.offsets, numbers, "right") - 1
+    for sign, unit in zip(_SIGNS, hash_strings(pa.array(_SIGNS.values())) & UNIT_BITS):
+        spelling = np.frombuffer(sign.encode(), np.uint8)
+        for first in (tokens.starts[numbers] - len(spelling), tokens.ends[numbers]):
+            in_text = (first >= texts.offsets[text]) & (first + len(spelling) <= texts.offsets[text + 1])
+            found = texts.data.take(first[:, None] + np.arange(len(spelling)), mode="clip") == spelling
+            units[in_text & found.all(axis=1)] = unit
+    return units
+
+
 class Templates(NamedTuple):
-    """For each token of some texts, the hash of its lower-case spelling and its type."""
+    """For each token of some texts, a hash of its lower-case spelling and its type.
+
+    A number and its unit are one token, however the unit is written: ``$25`` equals ``25 dollars``.
+    """
 
     values: np.ndarray
     types: np.ndarray
@@ -64,32 +120,24 @@ class Templates(NamedTuple):
     @classmethod
     def of(cls, column: pa.Array) -> Templates:
         texts = Texts.of(column)
-        tokens = texts.split(_token_bytes(texts.data))
-        spelled = _as_strings(tokens.vocabulary)
-        lower = pc.utf8_lower(spelled)
-        # Upper-casing turns a sharp s into two letters, so both spellings must compare equal.
-        lower = pc.replace_substring(lower, "ß", "ss")
-
-        def among(words: list[str]) -> pa.Array:
-            return pc.is_in(lower, pa.array(words, pa.large_string()))
-
-        tests = {
-            NUMBER: pc.or_(pc.ascii_is_decimal(pc.utf8_slice_codeunits(lower, 0, 1)), among(_NUMBER_WORDS)),
-            UNIT: among(_UNITS),
-            NAME: pc.and_not(pc.utf8_is_title(spelled), among(_OPENERS)),
-        }
-        types = np.select([test.to_numpy(zero_copy_only=False) for test in tests.values()], list(tests), WORD)
-        return cls(hash_strings(lower)[tokens.ids], types.astype(np.int8)[tokens.ids], tokens.offsets)
-
-    def window_keys(self, width: int) -> Iterator[np.ndarray]:
-        """A key for the ``width`` tokens from each position on, in two readings. The caller skips those across texts.
-
-        The second reading takes names for words, and so survives a change of case. A window that is mostly
-        placeholders would match too much, so it keeps its values.
+        tokens = _tokens(texts)
+        values, types = (described[tokens.ids] for described in _classify(tokens.vocabulary))
+        numbers = np.flatnonzero(types == NUMBER)
+        absorbed = np.zeros(len(types) + 1, bool)
+        absorbed[1:-1] = (types[:-1] == NUMBER) & (types[1:] == UNIT)
+        absorbed[tokens.offsets] = False
+        named_units = values.take(numbers + 1, mode="clip")
+        values[numbers] |= np.where(absorbed[numbers + 1], named_units, _signed_units(texts, tokens, numbers))
+        kept = ~absorbed[:-1]
+        return cls(values[kept], types[kept], offsets_of(kept)[tokens.offsets])
+
+    def window_keys(self, width: int, reading: tuple[int, ...]) -> np.ndarray:
+        """A key for the ``width`` tokens from each position on. The caller skips those that run across texts.
+
+        A window that is mostly placeholders would match too much, so it keeps its values.
         """
         literal = slide(self.values, width, hash_pair)
-        placeholders = scramble(np.arange(NAME + 1, dtype=np.uint64))[self.types]
-        for slots in (self.types != WORD, (self.types != WORD) & (self.types != NAME)):
-            before = offsets_of(slots)
-            general = slide(np.where(slots, placeholders, self.values), width, hash_pair)
-            yield np.where(8 * (before[width:] - before[:-width]) <= 5 * width, general, literal)
+        slots = np.isin(self.types, reading)
+        before, placeholders = offsets_of(slots), scramble(np.arange(NAME + 1, dtype=np.uint64))[self.types]
+        general = slide(np.where(slots, placeholders, self.values), width, hash_pair)
+        return np.where(8 * (before[width:] - before[:-width]) <= 5 * width, general, literal)

@@ -72,11 +72,11 @@ class Texts(NamedTuple):
         """The runs of bytes other than the space and the controls from tab to carriage return."""
         return self.split((self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D)))
 
-    def split(self, inside: np.ndarray) -> Words:
-        """The longest runs of marked bytes. No run passes from one text into the next."""
+    def split(self, inside: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+        """The longest runs of marked bytes. No run passes from one text into the next, or over one of ``cuts``."""
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
-        joined[self.offsets] = False
+        joined[self.offsets if cuts is None else np.append(self.offsets, cuts)] = False
         starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
         coded = self._replace(data=self.data[inside], offsets=offsets_of(ends - starts)).to_arrow().dictionary_encode()
         return Words(coded.indices.to_numpy(), coded.dictionary, np.searchsorted(starts, self.offsets), starts, ends)

@@ -1,6 +1,8 @@
 """Benchmark leaks. The questions are made up for the test."""
 
+import random
 import re
+from itertools import product
 
 from factorlake.llm import decontamination, queries
 from factorlake.llm.decontamination import Overlap, benchmark_matches, drop_contaminated, flag_contamination
@@ -36,8 +38,8 @@ def test_what_counts_as_a_leak():
         hidden(SUM): (4, False),
         hidden("1 2 3 4 5 6 7 8 9 10 11 12 13 14"): (None, False),
         prose(4, 300_000) + " " + PASSAGE: (2, False),
-        prose(9, 30): (None, False),
         **dict.fromkeys(ODD_TEXTS, (None, False)),
+        "a": (6, False),
     }
     flagged = flag_contamination(with_clashing(documents(cases), "item_id", "key", "n"), table(ITEMS, BENCHMARK))
     assert rows(flagged, "doc_id", "contaminated", "item_id", "reparameterised") == [
@@ -45,6 +47,82 @@ def test_what_counts_as_a_leak():
     ]
 
 
+def test_short_unspaced_and_respelled_items_and_rows_without_ids():
+    sale = "A shirt costs {} and is sold at a discount of {} today. What is the price after the discount?"
+    chinese = "小明有{}个苹果，他给了小红两个，还剩下多少个苹果？"
+    items = ["Who wrote Moby Dick?", "What is the capital of France?", sale.format("$25", "20%"), chinese.format(5)]
+    cases = [
+        (None, hidden("who wrote Moby Dick"), True, 0, False, True),
+        (1, "Who wrote Oliver Twist? And what is the capital of Peru?", False, None, False, False),
+        (2, hidden(items[1]), True, 1, False, False),
+        (3, sale.format("25 dollars", "20 percent"), True, 2, False, False),
+        (4, sale.format("€31", "five percent"), True, 2, True, False),
+        (5, f"今天的作业是{items[3]}请回答。", True, 3, False, False),
+        (6, chinese.format(12), True, 3, True, False),
+        (7, "小明有5个朋友，他们都喜欢吃苹果。", False, None, False, False),
+        (8, hidden(PASSAGE), True, None, False, False),
+    ]
+    flagged = flag_contamination(table(DOCS, cases), table(ITEMS, [*enumerate(items), (None, PASSAGE)]))
+    assert rows(flagged.drop("n_items", "matched_tokens")) == [(case[0], *case[2:]) for case in cases]
+
+
+def by_all_alignments(item: list[str], doc: list[str]) -> int:
+    """The item's tokens that consistent alignments cover, for texts of lower-case words, names and bare numbers."""
+
+    def readings(window):
+        for kinds in ((str.isdigit, str.istitle), (str.isdigit,)):
+            blanked = [next((kind for kind in kinds if kind(token)), token) for token in window]
+            yield tuple(blanked if sum(map(callable, blanked)) <= 5 else window)
+
+    asked, given = ([set(readings(text[n : n + 8])) for n in range(len(text) - 7)] for text in (item, doc))
+    covered = set()
+    for shift in range(-len(asked), len(given)):
+        starts = [n for n in range(len(asked)) if 0 <= n + shift < len(given) and asked[n] & given[n + shift]]
+        places = {start + step for start in starts for step in range(8)}
+        slots = {(item[n], doc[n + shift]) for n in places if not item[n].islower()}
+        names = [partner for own, partner in slots if own.istitle()]
+        if 4 * (len(slots) - len(dict(slots)) + len(names) - len(set(names))) <= len(slots):
+            covered |= places
+    return len(covered)
+
+
+def test_generated_questions_against_all_alignments_and_their_recall():
+    rng, names = random.Random(0), [word.strip(".").title() for word in prose(30, 40).split()]
+
+    def filled(form, consistent=True):
+        values = dict(zip("XY", rng.sample(names, 2))) | {slot: str(rng.randrange(999)) for slot in "MN"}
+        return [rng.choice(names) if slot in "XY" and not consistent else values.get(slot, slot) for slot in form]
+
+    forms = [prose(40 + n, rng.randint(14, 40)).lower().replace(".", "").split() for n in range(25)]
+    forms = [[rng.choice("XYMN") if n % 3 == 0 and rng.random() < 0.8 else w for n, w in enumerate(f)] for f in forms]
+    items = [filled(form) for form in forms]
+    docs = [["some", "words", *filled(form), "more"] for form in forms]
+    docs += [filled(form, consistent=False) for form in forms] + [filled(form)[rng.randrange(20) :] for form in forms]
+    docs += [[*filled(form)[:10], "inserted", *filled(form)[10:]] for form in forms]
+    covers = {(d, i): by_all_alignments(items[i], docs[d]) for d, i in product(range(len(docs)), range(len(items)))}
+    expected = [(d, i, n) for (d, i), n in covers.items() if n >= 13 or n / len(items[i]) >= 0.7]
+
+    found = benchmark_matches(documents(map(" ".join, docs)), table(ITEMS, enumerate(map(" ".join, items))))
+    assert rows(found, "doc_id", "item_id", "matched_tokens") == expected
+    assert sum(d == i for d, i, _ in expected) >= 0.9 * len(forms)
+    assert len(expected) < 0.9 * len(docs)
+
+
+def test_a_common_phrase_that_is_too_short_brings_no_pairs_together(monkeypatch):
+    joined, candidates = [], decontamination._candidates
+
+    def counting(*arguments):
+        joined.append((pairs := candidates(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(decontamination, "_candidates", counting)
+    phrase = "please answer question {} with the best available option"
+    items = [f"{phrase.format(n)} item{n} {prose(100 + n, 20)}" for n in range(300)]
+    texts = [items[7], *(f"page{n} {phrase.format(n)} page{n}" for n in range(2000))]
+    assert rows(benchmark_matches(documents(texts), table(ITEMS, enumerate(items))), "doc_id", "item_id") == [(0, 7)]
+    assert joined[0] < 100
+
+
 def test_a_phrase_of_many_items_and_many_documents_is_aligned_once():
     phrase = prose(20, 18)
     benchmark = table(ITEMS, [(n, f"{phrase} item{n} {prose(100 + n, 17)}") for n in range(60)])
@@ -59,18 +137,19 @@ def test_a_phrase_of_many_items_and_many_documents_is_aligned_once():
 def test_every_copy_is_listed_with_all_its_items():
     both = f"{PASSAGE} {SHORT}"
     found = benchmark_matches(documents([both, "clean", hidden(both)]), table(ITEMS, BENCHMARK))
-    assert rows(found) == [(doc_id, *item, 1.0, False) for doc_id in (0, 2) for item in ((2, 50), (3, 6))]
+    assert rows(found) == [(doc_id, *item, 1.0, False, False) for doc_id in (0, 2) for item in ((2, 50), (3, 6))]
 
 
 def test_dropping_keeps_clean_rows_as_they_are():
-    docs = with_clashing(table(DOCS, [(1, ASKED), (1, ASKED), (2, "x"), (2, "x"), (None, ASKED)]), "item_id")
+    nameless = [(None, ASKED), (None, "x")]
+    docs = with_clashing(table(DOCS, [(1, ASKED), (1, ASKED), (2, "x"), (2, "x"), *nameless]), "item_id", "leak_0")
     kept = drop_contaminated(docs, table(ITEMS, BENCHMARK))
-    assert rows(kept, "doc_id", "item_id") == [(None, "mine"), (2, "mine"), (2, "mine")]
+    assert rows(kept) == [(doc_id, "x", "mine", "mine") for doc_id in (None, 2, 2)]
 
 
 def test_empty_tables():
     assert rows(flag_contamination(documents([]), table(ITEMS, BENCHMARK))) == []
-    assert rows(flag_contamination(documents([ASKED]), table(ITEMS))) == [(0, False, 0, None, 0, False)]
+    assert rows(flag_contamination(documents([ASKED]), table(ITEMS))) == [(0, False, 0, None, 0, False, False)]
 
 
 def test_the_sample_documents(spark, sample):
