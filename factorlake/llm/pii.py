@@ -7,17 +7,14 @@ from collections.abc import Sequence
 from functools import cache, partial
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorlake.llm.kernels import SLICE_BYTES, Columns, per_row
+from factorlake.llm.kernels import Columns, per_row
 from factorlake.llm.pii_examples import made_up_examples
 from factorlake.llm.pii_model import SpanModel, fit_span_model
 from factorlake.llm.pii_patterns import Span, pattern_spans
-from factorlake.llm.pii_segments import TRIGGER
 from factorlake.llm.texts import to_strings
 
 Finding = tuple[str, int, int, bool]
@@ -25,7 +22,7 @@ Finding = tuple[str, int, int, bool]
 
 @cache
 def default_model() -> SpanModel:
-    """A model of emails, phones, cards, network addresses, secrets, national ids, bank accounts and cued names."""
+    """A model of names, birth dates, street and network addresses, emails, phones, cards, accounts, ids and secrets."""
     return fit_span_model(made_up_examples())
 
 
@@ -37,17 +34,12 @@ def _combine(matched: Sequence[Span], modelled: Sequence[Span]) -> list[Finding]
     return sorted([(*span, True) for span in matched] + [(*span, False) for span in added], key=lambda span: span[1])
 
 
-def _findings(column: pa.Array, model: SpanModel) -> dict[int, tuple[str, list[Finding]]]:
-    """The text and the findings of each row that has a trigger, without which no pattern matches either."""
-    triggered = pc.match_substring_regex(column.cast(pa.large_binary()), TRIGGER).fill_null(False)
-    rows, texts = np.flatnonzero(triggered.to_numpy(zero_copy_only=False)), to_strings(column.filter(triggered))
-    modelled = zip(rows, texts, model.find(texts))
-    return {row: (text, _combine(pattern_spans(text), spans)) for row, text, spans in modelled}
+def _findings(texts: Sequence[str], model: SpanModel) -> list[list[Finding]]:
+    return [_combine(pattern_spans(text), spans) for text, spans in zip(texts, model.find(texts))]
 
 
 def _find(column: pa.Array, model: SpanModel) -> Columns:
-    found = _findings(column, model)
-    return {"spans": [found[row][1] if row in found else [] for row in range(len(column))]}
+    return {"spans": _findings(to_strings(column), model)}
 
 
 def _masked(text: str, findings: Sequence[Finding]) -> str:
@@ -60,8 +52,8 @@ def _masked(text: str, findings: Sequence[Finding]) -> str:
 
 
 def _redact(column: pa.Array, model: SpanModel) -> Columns:
-    changed = {row: _masked(text, findings) for row, (text, findings) in _findings(column, model).items() if findings}
-    return {"text": [changed.get(row) for row in range(len(column))]}
+    texts = to_strings(column)
+    return {"text": [_masked(text, found) if found else None for text, found in zip(texts, _findings(texts, model))]}
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
@@ -69,10 +61,11 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
 
     Places count code points, and ends are exclusive. Spans come by start, then as in ``PATTERN_KINDS``, then the
     model's; spans of different kinds may overlap. A null or empty text has none. Rows are handled one by one without
-    a shuffle, so repeated rows get the same spans. Other columns pass through, except one named ``spans``.
+    a shuffle, so repeated rows get the same spans. Other columns pass through, except one named ``spans``, and an
+    empty table gives no rows.
     """
     fields = "spans array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
-    found = per_row(partial(_find, model=model or default_model()), fields, F.col("text"), 2 * SLICE_BYTES)
+    found = per_row(partial(_find, model=model or default_model()), fields, F.col("text"))
     return docs.withColumn("spans", found["spans"])
 
 
@@ -81,5 +74,5 @@ def redact_personal_data(docs: DataFrame, model: SpanModel | None = None) -> Dat
 
     Overlapping spans become one, of the first one's kind. A text without any, or a null one, stays as it is.
     """
-    masked = per_row(partial(_redact, model=model or default_model()), "text string", F.col("text"), 2 * SLICE_BYTES)
+    masked = per_row(partial(_redact, model=model or default_model()), "text string", F.col("text"))
     return docs.withColumn("text", F.coalesce(masked["text"], "text"))

@@ -1,8 +1,9 @@
 """Made-up sentences with known personal data, from which the default span model learns.
 
 Every value is drawn at random; none belongs to anyone. In a form, ``#`` stands for a digit, ``%`` for one that is not
-0, ``~`` for a hexadecimal digit, ``^`` for a letter or digit, ``!`` for a capital, ``&`` for a capital or digit,
-``{w}`` and ``{W}`` for a word, and ``{b}`` for a byte.
+0, ``~`` for a hexadecimal digit, ``^`` for a letter or digit, ``!`` for a capital and ``&`` for a capital or digit.
+``{w}`` and ``{W}`` are words, ``{b}`` is a byte, ``{G}`` a given name, ``{M}`` a month, ``{S}`` a word for a street and
+``{s}`` the ending of a street's name.
 """
 
 from __future__ import annotations
@@ -10,93 +11,129 @@ from __future__ import annotations
 import random
 import re
 from string import ascii_letters, ascii_uppercase, digits
+from typing import NamedTuple
 
 from factorlake.llm.pii_patterns import Span, passes_luhn
-from factorlake.llm.pii_segments import NAME_CUES
-
-_FORMS = {
-    "email": "{w}@{w}.com|{w}.{w}##@{w}#.{w}.org|{W}_{w}@{w}.net|{w} [at] {w} [dot] com|{w}.{w} (at) {w}.org|"
-    "{w}[at]{w}.com|{w} (at) {w} (dot) net|{w} @ {w}.com",
-    "phone": "+% (###) ###-####|(###) ###-####|###-###-####|###.###.####|+%# ## #### ####|+%# ### #######|"
-    "+%##########|+%-###-###-####|0% ## ## ## ##|+% ### ### ####|1-###-###-####|0%# #### ####|0%### ######|"
-    "0%#/#######|0%## #######",
-    "card": "################|#### #### #### ####|####-####-####-####|#### ###### #####",
-    "ip": "{b}.{b}.{b}.{b}|{b}.{b}.{b}.{b}|~~~~:~~~:~~~~::~~|~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~",
-    "secret": f"{'~' * 40}|{'~' * 32}|{'~' * 64}|{{w}}_#{'^' * 30}a#|{{w}}-#{'^' * 24}A#|{'^#' * 10}|"
-    f"{'~' * 18}|AKIA{'&' * 16}",
-    "national_id": "###-##-####",
-    "bank_account": "DE## #### #### #### #### ##|FR## #### #### #### #### #### ###|DE####################|"
-    "GB## !!!! #### #### #### ##|GB##!!!!##############|NL## !!!! #### #### ##|NL##!!!!##########",
-    "name": "{W}|{W} {W}|{W} {W}|{W} {W}-{W}",
-    None: "%|%#|%##|19##|20##|%.#|%.##|%.#.#|v%.#.##|%.#.####.###|20##-0%-1#|1#/0%/20##|1#.0%.20##|1#:3#|1#:3#:0#|"
-    "$%#.##|%,###|%,###,###|%#-%#|19##-20##|% {w}|%## {w}|%####|%# %# %#|19## 19## 20##|(19##)|[%#]|{w}#|{W}-%#|@{w}|"
-    "%#th|978-#-###-#####-#|%######|%########|%##########|+%#|+%.#|-%|% + % = %#|%##.###|0.############",
-}
-_CUES = {
-    "email": "email|mail:|write to|contact",
-    "phone": "call|phone:|Tel.|fax|mobile",
-    "card": "card|card number|credit card:|paid with",
-    "ip": "from|host|IP|server",
-    "secret": 'token = "|api_key = "|password:|password=|secret:|secret=|Bearer|key="',
-    "national_id": "SSN|social security number|ID:",
-    "bank_account": "IBAN|account|IBAN:",
-    None: "version|page|on|in|about|chapter|Figure|License, version|at|No.",
-}
-# After these, decimal and hexadecimal values in the forms of the given kinds are harmless.
-_HARMLESS = {"order": "card", "invoice": "card", "tracking number": "card", "commit": "secret", "checksum": "secret"}
+from factorlake.llm.pii_segments import GIVEN_NAMES, MONTHS, STREET_ENDINGS, STREETS
+
+
+class _Usage(NamedTuple):
+    """Values of a kind, or harmless ones, and what may stand before and after them. Bars separate the choices."""
+
+    kind: str | None
+    forms: str
+    cues: str = ""
+    sequels: str = ""
+    weight: int = 1
+
+
+_PHONES = (
+    "+% (###) ###-####|(###) ###-####|###-###-####|###.###.####|+%# ## #### ####|+%# ### #######|+%##########|"
+    "+%-###-###-####|0% ## ## ## ##|+% ### ### ####|1-###-###-####|0%# #### ####|0%### ######|0%#/#######|"
+    "0%## #######|00%# ## #### ####|00%# ### #######|+%# % ## ## ## ##|+%# (0)## #### ####"
+)
+_CARDS = "################|#### #### #### ####|####-####-####-####|#### ###### #####"
+_DIGESTS = f"{'~' * 40}|{'~' * 32}|{'~' * 64}|{'~' * 18}"
+_KEYS = f"{_DIGESTS}|{{w}}_#{'^' * 30}a#|{{w}}-#{'^' * 24}A#|{'^#' * 10}|AKIA{'&' * 16}"
+_ACCOUNTS = (
+    "DE## #### #### #### #### ##|FR## #### #### #### #### #### ###|DE####################|"
+    "GB## !!!! #### #### #### ##|GB##!!!!##############|NL## !!!! #### #### ##|NL##!!!!##########"
+)
+_EMAILS = (
+    "{w}@{w}.com|{w}.{w}##@{w}#.{w}.org|{W}_{w}@{w}.net|{w} [at] {w} [dot] com|{w}.{w} (at) {w}.org|{w}[at]{w}.com|"
+    "{w} (at) {w} (dot) net|{w} @ {w}.com"
+)
+_HOSTS = "{b}.{b}.{b}.{b}|{b}.{b}.{b}.{b}|~~~~:~~~:~~~~::~~|~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~"
+_ADDRESSES = "%# {W} {S}|%## {W} {S}|%### {W} {W} {S}|% {W} {S}|%##! {W} {S}|{W}{s} %#|{W}{s} %|%# {S} de {W}"
+_DATES = "1# {M} 19##|% {M} 20##|{M} %, 19##|{M} 2#, 19##|19##-0%-1#|0%/1#/19##|1#/0%/20##|1#.0%.19##|%th {M} 19##"
+_PASSWORDS = "{w}#|{W}##|{w}###|{W}#{w}#|{w}_{w}##"
+_NUMBERS = (
+    "%|%#|%##|19##|20##|%.#|%.##|%.#.#|v%.#.##|%.#.####.###|1#:3#|1#:3#:0#|$%#.##|%,###|%,###,###|%#-%#|19##-20##|"
+    "% {w}|%## {w}|%####|%# %# %#|19## 19## 20##|(19##)|[%#]|{W}-%#|@{w}|%#th|978-#-###-#####-#|%######|%########|"
+    "%##########|+%#|+%.#|-%|% + % = %#|%##.###|0.############|%# {W}|{W} %#|%# {W} {W}|9##.#.#.#"
+)
+_PLACES = "{W} {W}|{W}|the {W} {W}|{W} {W} {W}|{W} {S}|{M}|!!! !!!!|!!!!!!|{W} of {W}|{W}, {W}"
+_TITLES = "Mr|Mr.|Mrs|Mrs.|Ms|Ms.|Dr|Dr.|Prof.|Dear|Herr|Frau|Mme|Sr.|Sra.|name is|Name:"
+_ROLES = "Patient|Patient:|Regards,|Sincerely,|signed by|Signed,|Author:|Customer:|Attn:|Employee|Contact:|I am"
+_AUDIENCES = "Customer|Customers|Sir|Madam|Team|Reader|Readers|Friends|User|All|Colleagues|Members|Parents|Editor"
+
+_USAGES = (
+    _Usage("email", _EMAILS, "||||email|mail:|write to|contact", weight=3),
+    _Usage("phone", _PHONES, "||||||call|phone:|Tel.|Tel:|fax|mobile|on|at", weight=8),
+    _Usage("phone", "###-####|##########|### ### ####", "call|phone:|Tel:|mobile|phone number is"),
+    _Usage("card", _CARDS, "||||||card|card number|credit card:|paid with", weight=4),
+    _Usage("ip", _HOSTS, "||||from|host|IP|server", weight=2),
+    _Usage("secret", _KEYS, '|||||token = "|api_key = "|password=|secret:|secret=|Bearer|key="', weight=4),
+    _Usage("secret", _PASSWORDS, "password:|password=|password is|passwd:|pwd=|passcode|Passwort:", weight=3),
+    _Usage("national_id", "###-##-####", "|||SSN|social security number|ID:"),
+    _Usage("bank_account", _ACCOUNTS, "|||IBAN|account|IBAN:", weight=3),
+    _Usage("name", "{W}|{W} {W}|{G}|{G} {W}|{W} {W}-{W}", _TITLES, weight=7),
+    _Usage("name", "{W} {W}|{G} {W}", _ROLES, weight=4),
+    _Usage("name", "{G} {W}|{G} {W}|{G} {G}|{G} {W}-{W}|{G} !. {W}|{G} {G} {W}", "||||by|to|with|and", weight=6),
+    _Usage("name", "{W} {W}", "", ", born|, aged| said| lives", weight=2),
+    _Usage("address", _ADDRESSES, "|||lives at|Address:|to|at", weight=5),
+    _Usage("birth_date", _DATES, "born|born on|DOB:|DOB|date of birth:|birth is|Birthday:|geboren am", weight=5),
+    _Usage(None, _DATES, "||on|released|since|Date:|held on|published|is|by", weight=4),
+    _Usage(None, _NUMBERS, "|||||version|page|on|in|about|chapter|Figure|License, version|at|No.", weight=12),
+    _Usage(None, _PASSWORDS, "||is|model:|file=|uses"),
+    _Usage(None, _CARDS, "order|invoice|tracking number|timestamp|timestamp:|serial|ts=|time:", weight=3),
+    _Usage(None, "%-###-#####-#|0-###-#####-#|0-##-######-#|978##########|##########", "|ISBN|ISBN:|timestamp|order"),
+    _Usage(None, _DIGESTS, "commit|checksum|checksum:|md5:|md5|sha1:|sha256:|hash|digest:|revision", weight=3),
+    _Usage(None, _PLACES, "||||in|at|from|to|by|the|The", weight=10),
+    _Usage(None, _AUDIENCES, "Dear", weight=3),
+    _Usage(None, "{w}|{w} {w}|the|not", "password|password is|name is|patient|born|call|card|dear", weight=2),
+)
 _COMMON_WORDS = (
     "the of and to a in is that for it with as was on are by this from de la el que les des der die und"
 ).split()
+_CHOICES = {"#": digits, "%": digits[1:], "~": digits + "abcdef", "^": ascii_letters + digits, "!": ascii_uppercase}
+_CHOICES |= {"&": ascii_uppercase + digits, "{b}": list(map(str, range(256))), "{G}": GIVEN_NAMES, "{M}": MONTHS}
+_CHOICES |= {"{S}": STREETS, "{s}": STREET_ENDINGS}
 
 
-def _word(rng: random.Random) -> str:
+def made_up_word(rng: random.Random) -> str:
+    """Two to four random syllables."""
     return "".join(rng.choice("bcdfghklmnprstvz") + rng.choice("aeiouaeioué") for _ in range(rng.randint(2, 4)))
 
 
 def _fill(form: str, rng: random.Random) -> str:
-    alphabets = {"#": digits, "%": digits[1:], "~": digits + "abcdef", "^": ascii_letters + digits}
-    alphabets |= {"!": ascii_uppercase, "&": ascii_uppercase + digits}
-
     def draw(slot: re.Match) -> str:
-        if slot[0] in alphabets:
-            return rng.choice(alphabets[slot[0]])
-        return {"{w}": _word(rng), "{W}": _word(rng).title(), "{b}": str(rng.randrange(256))}[slot[0]]
+        if slot[0] in _CHOICES:
+            return rng.choice(_CHOICES[slot[0]])
+        return made_up_word(rng).title() if slot[0] == "{W}" else made_up_word(rng)
 
-    return re.sub(r"[#%~^!&]|\{[wWb]\}", draw, form)
+    return re.sub(r"[#%~^!&]|\{\w\}", draw, form)
 
 
 def _filler(rng: random.Random) -> str:
-    words = [rng.choice(_COMMON_WORDS) if rng.random() < 0.3 else _word(rng) for _ in range(rng.randint(0, 3))]
+    words = [rng.choice(_COMMON_WORDS) if rng.random() < 0.3 else made_up_word(rng) for _ in range(rng.randint(0, 3))]
     cased = [word.title() if rng.random() < 0.2 else word for word in words]
-    return " ".join(word + rng.choice(["", "", "", "", "", ",", ".", "!!", "***", " |"]) for word in cased)
+    return " ".join(word + rng.choice([*[""] * 12, ",", ",", ".", ".", "!!", "***", " |"]) for word in cased)
+
+
+def _phrase(rng: random.Random) -> tuple[str, list[Span]]:
+    kind, *choices, _ = rng.choices(_USAGES, [usage.weight for usage in _USAGES])[0]
+    form, cue, sequel = (rng.choice(choice.split("|")) for choice in choices)
+    before, value, after = _filler(rng), _fill(form, rng), _filler(rng)
+    if kind == "card" and rng.random() < 0.6:
+        value = next(value[:-1] + last for last in digits if passes_luhn(re.sub(r"\D", "", value[:-1]) + last))
+    closing = '"' if cue.endswith('"') else sequel or rng.choice(["", "", "", "", ",", ".", ")", "!!", "###", "\n"])
+    # Next to a name, a word with a capital would be a part of it.
+    if kind == "name":
+        before, after = before.lower(), after if closing else after.lower()
+    before = f"{before} {cue}" + " " * (not cue.endswith(('"', "=")))
+    return f"{before}{value}{closing} {after}", [Span(kind, len(before), len(before) + len(value))] if kind else []
 
 
 def _example(rng: random.Random) -> tuple[str, list[Span]]:
-    text, spans = _filler(rng) + " ", []
-    for _ in range(rng.choice((1, 1, 2))):
-        kind = rng.choice([*_FORMS, None, None, "phone"])
-        if kind == "name":
-            cue = rng.choice(NAME_CUES)
-            cue += "." * (len(cue) <= 4 and rng.random() < 0.5)
-        else:
-            cue = rng.choice(_CUES[kind].split("|")) if rng.random() < 0.4 else ""
-        value = _fill(rng.choice(_FORMS[kind].split("|")), rng)
-        if kind == "card" and rng.random() < 0.6:
-            value = next(value[:-1] + last for last in digits if passes_luhn(re.sub(r"\D", "", value[:-1]) + last))
-        excuses = [excuse for excuse, excused in _HARMLESS.items() if excused == kind]
-        if excuses and re.fullmatch("[0-9a-f -]+", value) and rng.random() < 0.25:
-            kind, cue = None, rng.choice(excuses)
-        text += cue + " " * (cue != "" and not cue.endswith(('"', "=")))
-        spans += [Span(kind, len(text), len(text) + len(value))] if kind else []
-        closing = '"' if cue.endswith('"') else rng.choice(["", "", "", "", ",", ".", ")", "!!", "###", "\n"])
-        after = _filler(rng)
-        if kind == "name" and not closing:
-            after = after.lower() or "and"
-        text += f"{value}{closing} {after} "
-    return text, spans
-
-
-def made_up_examples(count: int = 4000, seed: int = 0) -> list[tuple[str, list[Span]]]:
-    """Short texts with personal data and with numbers that only resemble it, each with its true spans."""
+    (text, spans), (more, later) = _phrase(rng), _phrase(rng)
+    if rng.random() < 0.5 or more.lstrip()[0].isupper():
+        return text, spans
+    shift = len(text) + 1
+    return f"{text} {more}", spans + [Span(kind, start + shift, end + shift) for kind, start, end in later]
+
+
+def made_up_examples(count: int = 6000, seed: int = 0) -> list[tuple[str, list[Span]]]:
+    """Short texts with personal data and with values that only resemble it, each with its true spans."""
     rng = random.Random(seed)
     return [_example(rng) for _ in range(count)]

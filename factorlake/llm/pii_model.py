@@ -3,6 +3,9 @@
 A labelling cuts the tokens into entities of bounded length and single outside tokens. It scores the sum of its
 entities' feature weights and of a weight for each step from one label to the next. Label 0 is outside, and a step
 from outside to outside scores nothing.
+
+Every token of every text is scored. A segment is passed over only where a bound on its score proves that it is in no
+best labelling, so the result equals that of scoring them all.
 """
 
 from __future__ import annotations
@@ -10,15 +13,22 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
+from factorlake.llm.arrays import first_seen, number_rows, slide
 from factorlake.llm.pii_patterns import Span
 from factorlake.llm.pii_segments import MAX_TOKENS, Tokens
 
 # Candidates are scored for this many first tokens at a time.
-_CHUNK = 8192
+_CHUNK = 1 << 15
 _IMPOSSIBLE = -1e9
+# More than rounding can move a sum of weights.
+_ROUNDING = 1e-3
+# A candidate whose chance is this near the truth teaches nothing.
+_NEGLIGIBLE = 1e-4
+_DIRECTORY_BITS = 18
 
 
 def best_segmentation(
@@ -81,30 +91,68 @@ def expectations(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarra
     return np.exp(enters[:, :, None] + onward - total), steps
 
 
+def _all_lengths(tokens: Tokens, first: np.ndarray) -> list[np.ndarray]:
+    """The first token, the length and the whole features of every segment that begins with one of these tokens."""
+    found = ((starts, np.full(len(starts), length), hashes) for starts, length, hashes in tokens.segments(first))
+    return [np.concatenate(parts) for parts in zip(*found)]
+
+
 @dataclass(frozen=True)
 class SpanModel:
-    """``weights[i, k]`` belongs to the sorted feature hash ``features[i]`` and to ``kinds[k]``, or label k + 1."""
+    """``weights[i, k]`` belongs to the sorted feature hash ``features[i]`` and to ``kinds[k]``, or label k + 1.
+
+    A last row of zeros stands for all unknown features.
+    """
 
     kinds: tuple[str, ...]
     features: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
-    def _scores(self, hashes: np.ndarray) -> np.ndarray:
-        index = np.searchsorted(self.features, hashes) % len(self.features)
-        return np.einsum("sf,sfk->sk", (self.features[index] == hashes).astype(np.float32), self.weights[index])
+    @cached_property
+    def _directory(self) -> tuple[np.ndarray, np.ndarray]:
+        """The features with a last one that no hash exceeds, and where those with each leading bits begin."""
+        prefixes = np.arange(1 << _DIRECTORY_BITS, dtype=np.uint64) << 64 - _DIRECTORY_BITS
+        return np.append(self.features, ~np.uint64(0)), np.searchsorted(self.features, prefixes).astype(np.int32)
+
+    def _places(self, hashes: np.ndarray) -> np.ndarray:
+        """The row of ``weights`` for each hash."""
+        (features, begins), wanted = self._directory, hashes.ravel()
+        places = begins.take((wanted >> 64 - _DIRECTORY_BITS).view(np.int64)).astype(np.intp)
+        behind = np.flatnonzero(features.take(places) < wanted)
+        places[behind] = np.searchsorted(features, wanted[behind])
+        return np.where(features.take(places) == wanted, places, len(self.features)).reshape(hashes.shape)
+
+    def _sum(self, places: np.ndarray) -> np.ndarray:
+        return sum(self.weights.take(column, axis=0) for column in places.T)
+
+    def _whole_scores(self, tokens: Tokens, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whole scores by length, pattern and kind, and the pattern that begins at each token. Prose has only a few."""
+        patterns = number_rows(tokens.patterns(run)[:, None])
+        examples = run[np.flatnonzero(first_seen(patterns))]
+        first, length, hashes = _all_lengths(tokens, examples)
+        scores = np.full((MAX_TOKENS, len(examples), len(self.kinds)), _IMPOSSIBLE, np.float32)
+        scores[length - 1, np.searchsorted(examples, first)] = self._sum(self._places(hashes))
+        return scores, patterns
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities of the best labelling of each text."""
         tokens, steps = Tokens(texts), self.transitions
         # The most that steps can favour an entity over outside tokens. One that scores less is in no best labelling.
         slack = (steps[:, 1:] - steps[:, :1]).max(axis=0) + (steps[1:] - steps[:1]).max(axis=1)
-        viable = []
+        least, viable = -(slack + _ROUNDING).astype(np.float32), []
         for begin in range(0, len(tokens), _CHUNK):
-            first, length, hashes = tokens.segments(begin, begin + _CHUNK)
-            scores = self._scores(hashes)
-            segment, kind = np.nonzero(scores + slack > 0)
-            viable.append((first[segment], length[segment], kind + 1, scores[segment, kind]))
+            count = min(_CHUNK, len(tokens) - begin)
+            run = np.minimum(np.arange(begin, begin + count + MAX_TOKENS - 1), len(tokens) - 1)
+            opening = self._sum(self._places(tokens.openings(run[:count])))
+            closing = self._sum(self._places(tokens.closings(run)))
+            whole, patterns = self._whole_scores(tokens, run)
+            bound = opening + slide(closing, MAX_TOKENS, np.maximum) + whole.max(axis=0).take(patterns, axis=0)
+            start, kind = np.nonzero(bound > least)
+            last = start + np.arange(MAX_TOKENS)[:, None]
+            scores = opening[start, kind] + closing[last, kind] + whole[:, patterns[start], kind]
+            extra, chosen = np.nonzero(scores > least[kind])
+            viable.append((begin + start[chosen], extra + 1, kind[chosen] + 1, scores[extra, chosen]))
         first, length, label, score = (np.concatenate(parts) for parts in zip(*viable))
         spans = [[] for _ in texts]
         for i in best_segmentation(first, length, label, score, steps):
@@ -118,7 +166,10 @@ class _Batch:
 
     def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]], kinds: Sequence[str]) -> None:
         tokens = Tokens([text for text, _ in examples])
-        first, length, self.hashes = tokens.segments(0, len(tokens))
+        first, length, whole = _all_lengths(tokens, every := np.arange(len(tokens)))
+        # The opening, closing and whole features, and which row of each belongs to a candidate.
+        self.hashes = tokens.openings(every), tokens.closings(every), whole
+        self.owners = first, first + length - 1, np.arange(len(first))
         row = tokens.row[first]
         offset = np.full(len(examples), len(tokens))
         np.minimum.at(offset, row, first)
@@ -147,24 +198,30 @@ def fit_span_model(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int =
     """
     kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
     batches = [_Batch(examples[i : i + batch_size], kinds) for i in range(0, len(examples), batch_size)]
-    features, seen = np.unique(np.concatenate([np.unique(batch.hashes) for batch in batches]), return_counts=True)
+    in_batches = [np.unique(np.concatenate(batch.hashes, axis=None)) for batch in batches]
+    features, seen = np.unique(np.concatenate(in_batches), return_counts=True)
     features = features[seen >= min(2, len(batches))]
-    weights, transitions = np.zeros((len(features), len(kinds)), np.float32), np.zeros((len(kinds) + 1,) * 2)
+    weights, transitions = np.zeros((len(features) + 1, len(kinds)), np.float32), np.zeros((len(kinds) + 1,) * 2)
     model = SpanModel(kinds, features, weights, transitions)
     weight_squares, step_squares = np.ones_like(weights), np.ones_like(transitions)
-    for batch in batches * epochs:
+    for batch, places in [(batch, list(map(model._places, batch.hashes))) for batch in batches] * epochs:
         scores = np.full(batch.shape, _IMPOSSIBLE)
         scores[:, :, 0, 0] = 0
-        scores[..., 1:][batch.cells] = model._scores(batch.hashes)
+        scores[..., 1:][batch.cells] = sum(model._sum(rows)[owner] for rows, owner in zip(places, batch.owners))
         chances, steps = expectations(scores, model.transitions)
 
         error = batch.truth - chances[..., 1:][batch.cells]
-        index = np.searchsorted(features, batch.hashes) % len(features)
-        segment, slot = np.nonzero(features[index] == batch.hashes)
-        gradient = np.column_stack([np.bincount(index[segment, slot], e[segment], len(features)) for e in error.T])
-        step_gradient = batch.steps - steps
-        step_gradient[0, 0] = 0
-        for values, squares, slope in ((weights, weight_squares, gradient), (transitions, step_squares, step_gradient)):
-            squares += slope**2
-            values += slope / np.sqrt(squares)
-    return model
+        segment, kind = np.nonzero(np.abs(error) > _NEGLIGIBLE)
+        used = np.column_stack([rows[owner[segment]] for rows, owner in zip(places, batch.owners)])
+        cells, cell_of = np.unique(used * len(kinds) + kind[:, None], return_inverse=True)
+        slope = np.bincount(cell_of.ravel(), (error[segment, kind, None] * (used < len(features))).ravel())
+        weight_squares.flat[cells] += slope**2
+        weights.flat[cells] += slope / np.sqrt(weight_squares.flat[cells])
+
+        step_slope = batch.steps - steps
+        # The features price an entity between outside tokens, so that steps only tell how neighbours differ from that.
+        step_slope[0] = step_slope[:, 0] = 0
+        step_squares += step_slope**2
+        transitions += step_slope / np.sqrt(step_squares)
+    learned = np.flatnonzero(weights.any(axis=1))
+    return SpanModel(kinds, features[learned], weights[[*learned, -1]], transitions)

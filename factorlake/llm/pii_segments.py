@@ -1,7 +1,7 @@
-"""Candidate segments for personal data, and features that see each one as a whole.
+"""The tokens of whole texts, and the features by which a segment of up to ``MAX_TOKENS`` tokens of one line is scored.
 
-A segment is up to ``MAX_TOKENS`` tokens of one line that hold a trigger: a digit, an at sign, the prefix of a cloud
-access key, or a word after a cue for a name. Text far from any trigger has one labelling, and is never tokenized.
+*Opening* features see a segment's first token and what precedes it, *closing* features its last token and what follows,
+and *whole* features all its tokens at once.
 """
 
 from __future__ import annotations
@@ -12,25 +12,40 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest as hash_bytes
+import pyarrow.compute as pc
 
-from factorlake.llm.arrays import hash_pair, offsets_of
+from factorlake.llm.arrays import hash_pair, offsets_of, slide
 from factorlake.llm.pii_patterns import is_ip_address
+from factorlake.llm.texts import hash_strings
 
 MAX_TOKENS = 10
-# Words after which a capitalized word may be a person's name.
-NAME_CUES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Dear", "Herr", "Frau", "Mme", "Sr", "Sra", "name is", "Name:")
-# Valid in Python and in Arrow, which picks the texts that need a closer look.
-TRIGGER = rf"[0-9@]|AKIA|[\[(]at[\])]|(?:{'|'.join(NAME_CUES)})\.? [A-Z]"
 
-_TRIGGER = re.compile(TRIGGER)
-_TOKEN = re.compile(r"(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}|[^\W_]++(?:[._%+@/-]{1,2}[^\W_]++)*+|\n|\S")
+# Common given names of several languages.
+GIVEN_NAMES = (
+    "Adam Ahmed Aisha Alejandro Alex Alexander Ali Alice Amanda Amy Ana Andrea Andreas Andrew Angela Ann Anna Anne "
+    "Anthony Antonio Barbara Ben Betty Bob Brian Camille Carlos Carmen Carol Catherine Charles Charlotte Chris "
+    "Christine Christopher Claire Claudia Daniel David Deborah Diego Dmitri Donald Edward Elena Elizabeth Emily Emma "
+    "Eric Eva Fatima Francisco Frank Gary George Giovanni Giulia Hannah Hans Harry Hassan Helen Henry Hiroshi Isabel "
+    "Ivan Jack Jacob Jacques James Jan Jane Jason Javier Jean Jennifer Jessica Joe John Jorge José Joseph Juan Julia "
+    "Julie Jürgen Karen Karl Kate Kenneth Kevin Klaus Laura Linda Lisa Louis Lucas Lucy Luis Manuel Marco Margaret "
+    "Maria Marie Mark Marta Martin Mary Matthew Mei Michael Michelle Miguel Mike Mohammed Monika Nancy Natalia Nicolas "
+    "Nicole Olga Oliver Olivia Omar Pablo Patricia Patrick Paul Pedro Peter Philippe Pierre Priya Rachel Rahul Raj "
+    "Rebecca Richard Robert Rosa Ryan Sabine Samuel Sandra Sara Sarah Scott Sofia Sophie Stefan Stephen Steven Susan "
+    "Thomas Tom Ursula Wei William Wolfgang Yuki"
+).split()
+MONTHS = "January February March April May June July August September October November December".split()
+STREETS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Blvd Court Place Terrace Way Square Rue Calle".split()
+STREET_ENDINGS = ("straße", "strasse", "gasse", "allee", "platz", "weg")
+
+# A token takes the blanks before it along, so that the lengths of all tokens add up to their places.
+_TOKEN = re.compile(
+    r"[^\S\n]*+(?:(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}|[^\W_]++(?:[._%+@/-]{1,2}[^\W_]++)*+|\n|\S)"
+)
 _ACCESS_KEY = re.compile("AKIA[0-9A-Z]{16}")
 _IBAN = re.compile("[A-Z]{2}[0-9]{2}[A-Z]{0,4}[0-9]{10,30}")
 _KEY = re.compile(r"(?:[A-Za-z]+[_-]){0,2}[A-Za-z0-9]+")
-# Characters read on each side of a trigger, and tokens of context before a segment.
-_REACH, _CONTEXT = 80, 3
-_BREAK = ["\n"] * _CONTEXT
+_CONTEXT = 3
+_BREAK = "\n" * _CONTEXT
 
 
 def _shapes(token: str) -> tuple[str, str]:
@@ -49,71 +64,111 @@ def _shapes(token: str) -> tuple[str, str]:
         return family, family
     letters = [("A" if run[0].isupper() else "a") if run.isalpha() else run for run in runs]
     fine = [f"{len(run)}d" if run.isdigit() else run for run in letters]
-    return "".join(fine), "".join("d" if run.isdigit() else run for run in letters)
+    return "0" * token.startswith("0") + "".join(fine), "".join("d" if run.isdigit() else run for run in letters)
 
 
-def _describe(token: str) -> tuple[int, ...]:
+def _digit_sums(token: str) -> tuple[int, int, int]:
+    """The number of digits, and their Luhn sum if an even or an odd number of digits follows."""
     digits = [int(character) for character in reversed(token) if "0" <= character <= "9"]
-    luhn = [sum(sum(divmod(digit << (place + odd) % 2, 10)) for place, digit in enumerate(digits)) for odd in (0, 1)]
-    plain = token.isalpha() and not _ACCESS_KEY.fullmatch(token)
-    shapes = ("A" if token[0].isupper() else "a",) * 2 if plain else _shapes(token)
-    return *(hash_bytes(name.encode()) for name in (token.lower(), *shapes)), len(digits), plain, *luhn
+    luhn = (sum(sum(divmod(digit << (place + odd) % 2, 10)) for place, digit in enumerate(digits)) for odd in (0, 1))
+    return len(digits), *luhn
+
+
+def _word_shapes(words: pa.Array) -> np.ndarray:
+    """The shapes of tokens that have only letters."""
+    capital = pc.utf8_is_upper(pc.utf8_slice_codeunits(words, 0, 1))
+    tests = {
+        "given name": pc.is_in(words, pa.array(GIVEN_NAMES)),
+        "month": pc.is_in(words, pa.array([*MONTHS, *(month[:3] for month in MONTHS)])),
+        "street": pc.is_in(words, pa.array(STREETS)),
+        "named street": pc.and_(capital, reduce(pc.or_, (pc.ends_with(words, end) for end in STREET_ENDINGS))),
+        "AA": pc.utf8_is_upper(words),
+        "A": capital,
+    }
+    chosen = np.select([test.to_numpy(zero_copy_only=False) for test in tests.values()], range(len(tests)), len(tests))
+    return hash_strings(pa.array([*tests, "a"]))[chosen]
 
 
-def _windows(text: str) -> Iterator[tuple[int, int, list[int]]]:
-    """Disjoint stretches around the triggers, with the places of those inside."""
-    places = []
-    for trigger in _TRIGGER.finditer(text):
-        if places and trigger.end() - places[-1] > 2 * _REACH + 1:
-            yield max(places[0] - _REACH, 0), places[-1] + _REACH, places
-            places = []
-        places.append(trigger.end() - 1)
-    if places:
-        yield max(places[0] - _REACH, 0), places[-1] + _REACH, places
+def _hashed(family: int, features: Sequence[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """A column of hashes for each feature."""
+    hashes = [
+        reduce(hash_pair, (part.astype(np.uint64) for part in parts), np.full(len(parts[0]), family + 8 * place, "u8"))
+        for place, parts in enumerate(features)
+    ]
+    return np.column_stack(hashes)
 
 
 class Tokens:
-    """The tokens near the triggers of some texts, as one sequence in which line breaks separate the stretches."""
+    """All tokens of some texts, as one sequence in which line breaks surround each text."""
 
     def __init__(self, texts: Sequence[str]) -> None:
-        tokens, places, triggers = list(_BREAK), [(0, 0, 0)] * _CONTEXT, []
-        for row, text in enumerate(texts):
-            for start, end, found in _windows(text):
-                matches = list(_TOKEN.finditer(text, start, end))
-                tokens += [match[0] for match in matches] + _BREAK
-                places += [(row, *match.span()) for match in matches] + [(row, end, end)] * _CONTEXT
-                triggers += [row << 32 | place for place in found]
-        self.row, self.start, self.end = np.array(places).T
-        coded = pa.array(tokens).dictionary_encode()
-        ids = coded.indices.to_numpy()
-        described = np.array([_describe(token) for token in coded.dictionary.to_pylist()], np.uint64)[ids].T
-        self._word, self._fine, self._coarse = described[:3]
-        self._digits, self._plain, *self._luhn = described[3:].astype(np.int64)
-        self._glued = (self.start == np.roll(self.end, 1)).astype(np.uint64)
-        holders = np.searchsorted(self.row << 32 | self.start, triggers, "right") - 1
-        self._triggers_before = offsets_of(np.bincount(holders, minlength=len(ids)))
-        self._breaks_before = offsets_of(ids == ids[0])
+        coded = pa.array(_TOKEN.findall(_BREAK.join(["", *texts, ""])), pa.large_string()).dictionary_encode()
+        spelled = [piece.lstrip() or "\n" for piece in coded.dictionary.to_numpy(zero_copy_only=False)]
+        ids, words = coded.indices.to_numpy().astype(np.intp), pa.array(spelled, pa.string())
+        with_blanks, sizes = (pc.utf8_length(column).to_numpy()[ids] for column in (coded.dictionary, words))
+        begins = offsets_of(np.array([len(text) + _CONTEXT for text in texts], np.int64))
+        self.row = np.searchsorted(begins, ends := np.cumsum(with_blanks)) - 1
+        self.end = ends - begins[self.row] - _CONTEXT
+        self.start, self._glued = self.end - sizes, (with_blanks == sizes).astype(np.uint64)
+
+        plain = pc.and_not(pc.utf8_is_alpha(words), pc.starts_with(words, "AKIA")).to_numpy(zero_copy_only=False)
+        others = [spelled[place] for place in np.flatnonzero(~plain)]
+        shapes, digits = np.tile(_word_shapes(words), (2, 1)), np.zeros((3, len(words)), np.int64)
+        shapes[:, ~plain] = [hash_strings(pa.array(shape)) for shape in zip(*map(_shapes, others))]
+        digits[:, ~plain] = np.transpose([_digit_sums(token) for token in others])
+        self._word, (self._fine, self._coarse) = hash_strings(pc.utf8_lower(words))[ids], shapes.take(ids, 1)
+        self._plain, (self._digits, *self._luhn) = plain[ids], digits.take(ids, 1)
+        self._breaks_before = offsets_of(self._word == self._word[0])
 
     def __len__(self) -> int:
         return len(self.row)
 
-    def segments(self, begin: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first token, the length and the hashed features of every candidate that starts in a range of tokens."""
-        first = np.arange(begin, min(stop, len(self)))
+    def openings(self, first: np.ndarray) -> np.ndarray:
+        """The hashed features of the segments that begin with these tokens."""
+        word, coarse = self._word, self._coarse
+        before = [word[first - back] for back in range(1, _CONTEXT + 1)]
+        features = [
+            (np.zeros_like(first),),
+            (coarse[first],),
+            (word[first] * self._plain[first],),
+            (coarse[first - 1], self._glued[first], coarse[first]),
+            (coarse[first], coarse.take(first + 1, mode="clip")),
+            *((cue, coarse[first]) for cue in before[:2]),
+        ]
+        # A cue also counts alike wherever it stands.
+        return np.column_stack((_hashed(1, features), *(_hashed(2, [(cue,)]) for cue in before)))
+
+    def closings(self, last: np.ndarray) -> np.ndarray:
+        """The hashed features of the segments that end with these tokens."""
+        word, coarse, after = self._word, self._coarse, np.minimum(last + 1, len(self) - 2)
+        features = [
+            (word[last] * (self._digits[last] == 0),),
+            (coarse[last - 1], coarse[last]),
+            (coarse[last], self._glued[after], coarse[after]),
+            (coarse[last], np.where(self._plain[after], word[after], word[after + 1])),
+        ]
+        return _hashed(3, features)
+
+    def patterns(self, run: np.ndarray) -> np.ndarray:
+        """A hash of all that whole features see, for every ``MAX_TOKENS`` consecutive tokens of a run."""
+        seen = (self._fine, self._coarse, self._glued, self._plain, self._digits, *self._luhn)
+        return slide(_hashed(5, [tuple(values[run] for values in seen)])[:, 0], MAX_TOKENS, hash_pair)
+
+    def segments(self, first: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """For each length: those of the tokens ``first`` that begin such a segment, and its hashed whole features."""
         fine = coarse = np.zeros(len(first), np.uint64)
         digits = plain = check = check_if_odd = np.zeros(len(first), np.int64)
-        found = []
         for length in range(1, MAX_TOKENS + 1):
             unbroken = self._breaks_before[first + length] == self._breaks_before[first]
             state = (first, fine, coarse, digits, plain, check, check_if_odd)
             first, fine, coarse, digits, plain, check, check_if_odd = (values[unbroken] for values in state)
             last = first + length - 1
-            joint, odd = self._glued[last] * (length > 1), self._digits[last] % 2 == 1
+            joint, shifts = self._glued[last] * (length > 1), self._digits[last] % 2 == 1
             fine, coarse = hash_pair(fine, self._fine[last] + joint), hash_pair(coarse, self._coarse[last] + joint)
             digits, plain = digits + self._digits[last], plain + self._plain[last]
             check, check_if_odd = (
-                np.where(odd, check_if_odd, check) + self._luhn[0][last],
-                np.where(odd, check, check_if_odd) + self._luhn[1][last],
+                np.where(shifts, check_if_odd, check) + self._luhn[0][last],
+                np.where(shifts, check, check_if_odd) + self._luhn[1][last],
             )
             size = np.minimum(digits, 24)
             features = [
@@ -123,15 +178,5 @@ class Tokens:
                 (plain, np.full(len(first), length)),
                 ((size >= 13) & (size <= 19), check % 10 == 0, plain > 0),
                 (self._coarse[first], self._coarse[last]),
-                (self._word[last] * (self._digits[last] == 0),),
-                (self._coarse[first - 1], self._glued[first], self._coarse[first]),
-                (self._coarse[last], self._glued[last + 1], self._coarse[last + 1]),
-                *((self._word[first - back], self._coarse[first]) for back in range(1, _CONTEXT + 1)),
-            ]
-            held = self._triggers_before[last + 1] > self._triggers_before[first]
-            hashed = [
-                reduce(hash_pair, (part[held].astype(np.uint64) for part in parts), np.full(held.sum(), i, np.uint64))
-                for i, parts in enumerate(features, 1)
             ]
-            found.append((first[held], np.full(held.sum(), length), np.column_stack(hashed)))
-        return tuple(np.concatenate(parts) for parts in zip(*found))
+            yield first, length, _hashed(4, features)

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from factorlake.llm import pii, pii_model, queries
 from factorlake.llm.pii_examples import made_up_examples
 from factorlake.llm.pii_patterns import PATTERN_KINDS, pattern_spans
+from factorlake.llm.pii_segments import Tokens
 from tests.builders import column, rows, table
 from tests.llm.corpora import DOCS, ODD_TEXTS, documents, prose, sample_rows, with_clashing
 
@@ -81,6 +82,70 @@ def test_accuracy_on_held_out_examples():
     assert right > 0.95 * sum(len(truth) for _, truth in examples)
 
 
+# Written by hand, in other words than the training sentences. Braces mark the personal data.
+SENTENCES = """
+Patient {John Smith}, born {12 March 1984}, was admitted on Tuesday.
+Regards, {Anna Schmidt}
+Tel: {0044 20 7946 0958}
+password: {hunter2}
+The parcel goes to {Laura Whitfield} at {48 Maple Avenue}, next to the bakery.
+We met {Carlos Mendoza} and {Priya Raman} outside the station.
+Her flat is at {221B Baker Street} in London.
+Bitte an Frau {Okonkwo}, {Lindenstraße 14}, Berlin schicken.
+My date of birth is {07/23/1991} and my number is {(415) 555-0132}.
+Yesterday {Peter Novak} resigned from the board.
+You can reach the night desk on {+44 20 7946 0123} after six.
+According to Dr. {Nakamura}, the sample was clean.
+He logged in from {203.0.113.77} with the password {Tulip2020} twice.
+Invoices should be mailed to {billing@example.org} before Friday.
+The refund went to card {5555-5555-5555-4444} yesterday.
+Applicant: {Fatima Haddad}, DOB {1979-11-02}, SSN {219-09-9999}.
+They moved to {1600 Willow Creek Road} last spring.
+Please ask {Mary Jane Holloway} for the key.
+Wire the deposit to {DE89 3704 0044 0532 0130 00} by noon.
+She was born on {June 5, 1962} in a small town.
+Thanks again, {Kevin Brandt}
+The witness, {Tomasz Wieczorek}, declined to comment.
+Our driver {Samuel Ortiz} will ring {555-867-5309} on arrival.
+export API_TOKEN={9f86d081884c7d659a2feaa0c55ad015}
+ISBN 0-306-40615-2 is out of print.
+The event has timestamp 1700000000123456 in the log.
+md5: d41d8cd98f00b204e9800998ecf8427e
+Dear Customer, your parcel is on its way.
+The treaty was signed on 14 July 1998 in New York.
+Golden Gate Park and the Royal Albert Hall draw 2,500,000 visitors.
+Choose a password that is hard to guess.
+Python 3.12 added 14 new modules, says the Release Team.
+Wall Street closed 120 points lower on Monday.
+"""
+
+
+def test_precision_and_recall_on_sentences_written_by_hand():
+    texts, truth = [], set()
+    for row, marked in enumerate(SENTENCES.strip().splitlines()):
+        texts.append(re.sub("[{}]", "", marked))
+        truth |= {(row, m.start() - 2 * n, m.end() - 2 * n - 2) for n, m in enumerate(re.finditer("{.*?}", marked))}
+    found = {(row, *span[1:]) for row, spans in enumerate(pii.default_model().find(texts)) for span in spans}
+    assert len(found & truth) >= 0.9 * max(len(found), len(truth))
+    assert {span for span in truth if span[0] < 4} <= found
+    assert not [row for row, *_ in found if re.match("ISBN|The event|md5|Dear", texts[row])]
+
+
+def test_pruning_by_the_bound_equals_scoring_every_segment(monkeypatch):
+    monkeypatch.setattr(pii_model, "_CHUNK", 97)
+    texts = [SENTENCES, prose(3, 300), " ".join(text for text, _ in made_up_examples(300, seed=2)), *ODD_TEXTS[1:]]
+    model, tokens = pii.default_model(), Tokens(texts)
+    first, length, whole = pii_model._all_lengths(tokens, np.arange(len(tokens)))
+    hashes = np.column_stack((tokens.openings(first), tokens.closings(first + length - 1), whole))
+    scores = model.weights[model._places(hashes)].sum(axis=1)
+    segment, kind = np.indices(scores.shape).reshape(2, -1)
+    best = pii_model.best_segmentation(first[segment], length[segment], kind + 1, scores.ravel(), model.transitions)
+    first, last = first[segment[best]], (first + length - 1)[segment[best]]
+    expected = zip(tokens.row[first], np.take(model.kinds, kind[best]), tokens.start[first], tokens.end[last])
+    assert [(row, *span) for row, spans in enumerate(model.find(texts)) for span in spans] == list(expected)
+    assert (tokens.end - tokens.start).sum() >= len("".join("".join(texts).split()))
+
+
 REDACTIONS = {
     "😀 Mail jo.doe@example.com, or +1 (202) 555-0143 now.": "😀 Mail [EMAIL], or [PHONE] now.",
     "Call (202) 555-0143 or jo [at] example [dot] com today": "Call [PHONE] or [EMAIL] today",
