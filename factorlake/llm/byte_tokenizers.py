@@ -33,6 +33,14 @@ _SPACE_MARK = "▁"
 # The libraries make several objects per token, so they are given this many bytes at a time.
 _BYTES_PER_CALL = 1 << 14
 _BYTES_PER_SLICE = 1 << 18
+_WORDS_PER_LINE = 64
+
+
+def _word_starts(data: np.ndarray, by_words: bool) -> np.ndarray:
+    """For each offset, whether it is that of a lone space before a word, at which tokens ``by_words`` must begin."""
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-2] = by_words & (data[:-2] != ord(" ")) & (data[1:-1] == ord(" ")) & ~_MAY_BEGIN_BLANK[data[2:]]
+    return starts
 
 
 class Tokens(NamedTuple):
@@ -61,17 +69,27 @@ class ByteTokenizer(ABC):
     def _ids(self, texts: list[str]) -> list[list[int]]:
         """The ids of texts that begin with a space and hold more than that."""
 
-    def encode(self, texts: pa.Array) -> tuple[Tokens, np.ndarray]:
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        encoded = self._ids(to_strings(texts))
+        ids, counts = np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int64)
+        spelled = Texts.of(self.spellings.take(ids))
+        joined = Texts(spelled.data, spelled.offsets[offsets_of(counts)]).to_arrow()
+        return ids, counts, pc.equal(joined, texts).to_numpy(zero_copy_only=False)
+
+    def _encode_in_lines(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same from fewer and longer strings, which halves the libraries' time."""
+        data, offsets = Texts.of(words)
+        opens_line = ~_word_starts(data, self.by_words)[offsets] | (np.arange(len(offsets)) % _WORDS_PER_LINE == 0)
+        ids, _, faithful = self._encode_each(Texts(data, offsets[opens_line]).to_arrow())
+        if not faithful.all():
+            return self._encode_each(words)
+        return ids, np.diff(np.searchsorted(offsets_of(self.sizes[ids]), offsets)), np.ones(len(words), bool)
+
+    def encode(self, words: pa.Array) -> tuple[Tokens, np.ndarray]:
         """The tokens of such texts, and for each text whether its tokens spell exactly its bytes."""
-        parts, counts = [np.empty(0, np.int32)], []
-        for rows in slices(texts, _BYTES_PER_CALL):
-            encoded = self._ids(to_strings(texts[rows]))
-            parts.append(np.fromiter(chain.from_iterable(encoded), np.int32))
-            counts += map(len, encoded)
-        tokens = Tokens(np.concatenate(parts), offsets_of(np.array(counts, np.int64)))
-        spelled = Texts.of(self.spellings.take(tokens.ids))
-        joined = Texts(spelled.data, spelled.offsets[tokens.offsets]).to_arrow()
-        return tokens, pc.equal(joined, texts).to_numpy(zero_copy_only=False)
+        parts = [self._encode_in_lines(words[rows]) for rows in slices(words, _BYTES_PER_CALL)]
+        ids, counts, faithful = map(np.concatenate, zip(*parts or [self._encode_each(words)]))
+        return Tokens(ids, offsets_of(counts)), faithful
 
 
 def _file(path: str | None, default: str) -> Path:
@@ -130,9 +148,7 @@ def _words(texts: Texts, cut: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
     filled = texts.sizes > 0
     data = np.insert(texts.data, texts.offsets[:-1][filled], ord(" "))
     offsets = offsets_of(texts.sizes + filled)
-    begins = np.zeros(len(data) + 1, bool)
-    if cut:
-        begins[1:-2] = (data[:-2] != ord(" ")) & (data[1:-1] == ord(" ")) & ~_MAY_BEGIN_BLANK[data[2:]]
+    begins = _word_starts(data, cut)
     begins[offsets] = True
     cuts = np.flatnonzero(begins)
     return Texts(data, cuts).to_arrow().dictionary_encode(), np.searchsorted(cuts, offsets)

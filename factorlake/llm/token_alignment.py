@@ -26,7 +26,9 @@ from factorlake.workspace import Workspace
 # The most id pairs that are broadcast.
 BROADCAST_PAIRS = 1_000_000
 _ALIGNED = ("a_ids", "b_ids", "a_sizes", "b_sizes")
-_TOKEN_SLICE = 1 << 18
+# Words repeat within a slice of texts, so a large one saves encoding.
+_TEXT_SLICE_BYTES = 3 << 20
+_TOKEN_SLICE = 1 << 16
 
 
 class TokenizerPair(NamedTuple):
@@ -79,7 +81,8 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
     others = docs.drop("text", *_ALIGNED)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole[rows] for whole in batches for rows in slices(whole.column(0), _TEXT_SLICE_BYTES)):
+            pa.default_memory_pool().release_unused()
             for rows, (a, b) in encode_alike(batch.column(0), pair):
                 ends = np.cumsum(pair.a.sizes[a.ids]), np.cumsum(pair.b.sizes[b.ids])
                 a_sizes, b_sizes = (np.bincount(labels).astype(np.int32) for labels in label_groups(*ends))
