@@ -1,43 +1,92 @@
 """The main text of web pages as a maximum-scoring subsequence (Pasternack and Roth, WWW 2009).
 
-Every word scores above zero and every tag below. With p the share of a feature's tokens that labelled pages count as
-content, a word scores -log(1 - p) and a tag log(p). One scan finds the stretch of the page with the highest sum.
+Two logistic models are learned from labelled pages. One gives the chance p that a block is content, and each of its
+words scores p, which is above zero. The other gives the chance q that a tag lies within the article's region, and the
+tag scores a multiple of log(q), which is below zero. One scan finds the stretch of the page with the highest sum.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache, partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorlake.llm.html_tokens import FLOWING_TAGS, Token, blocks, page_tokens
+from factorlake.llm.arrays import owners_of
+from factorlake.llm.html_examples import made_up_pages
+from factorlake.llm.html_tokens import Token, page_tokens
 from factorlake.llm.kernels import Columns, per_row, per_slice
 from factorlake.llm.texts import to_strings
 
-Feature = tuple[str, str]
+# The features of a token, and whether it is content or, as a tag, within the article's region.
+Example = tuple[tuple[str, ...], bool]
 
-# The share of content that a feature is believed to have before any page is seen, and how many tokens that is worth.
-_PRIOR_SHARES = {"prose": 0.9, "long": 0.85, "item": 0.5, "loose": 0.2, "link": 0.1}
-_PRIOR_SHARES |= {"<a>": 0.4, "<furniture>": 0.3, "<other>": 0.01}
-_PRIOR_TOKENS = 200
-# Keeps every weight finite, and away from zero.
-_MARGIN = 1e-4
+# A tag that is within the region with a chance of 1 / e outweighs this many words.
+_TAG_WORDS = 10
+# Every block counts as this many words longer, so that a title or a short last line can pay for its tags.
+_BLOCK_WORDS = 6
+# A block of the best stretch that is less likely than this to be content interrupts the article.
+_INTERRUPTION = 0.5
+# Keeps every chance away from 0 and 1.
+_MAX_LOG_ODDS = 15
+_FIT_STEPS = 300
+_PENALTY = 0.05
 
 
-def _feature(token: Token) -> Feature:
-    if token.text is not None:
-        return token.zone, token.kind
-    return token.zone, f"<{token.kind}>" if token.kind in FLOWING_TAGS or token.kind == "furniture" else "<other>"
+def _features(token: Token) -> tuple[str, ...]:
+    model = "tag" if token.text is None else "block"
+    return model, *(f"{model} {name}" for name in token.own), *(f"{model} under {name}" for name in token.context)
 
 
-def _prior_share(feature: Feature) -> float:
-    zone, kind = feature
-    return {"inside": 0.999, "outside": 0.001}.get(zone, _PRIOR_SHARES.get(kind, 0.8))
+def _examples(tokens: Sequence[Token], is_content: Callable[[Token], bool]) -> Iterator[Example]:
+    """All blocks, the tags of the article's region, and the tags of the elements around that region."""
+    yield from ((_features(token), is_content(token)) for token in tokens if token.words)
+    if content := [index for index, token in enumerate(tokens) if token.words and is_content(token)]:
+        region = tokens[content[0] : content[-1] + 1]
+        yield from ((_features(token), True) for token in region if not token.words)
+        for outwards in (reversed(tokens[: content[0]]), tokens[content[-1] + 1 :]):
+            depth = min(token.depth for token in region)
+            for token in outwards:
+                if token.depth < depth and not token.words:
+                    depth = token.depth
+                    yield _features(token), False
+
+
+def _fit_weights(counts: Mapping[Example, int]) -> dict[str, float]:
+    """Logistic regression by AdaGrad, with a light penalty on the squared weights."""
+    examples = sorted(counts)
+    names, columns = np.unique([name for features, _ in examples for name in features], return_inverse=True)
+    rows = owners_of(np.array([len(features) for features, _ in examples]))
+    labels, times = np.array([label for _, label in examples]), np.array([counts[example] for example in examples])
+    weights, squares = np.zeros(len(names)), np.ones(len(names))
+    for _ in range(_FIT_STEPS):
+        errors = times * (labels - (1 + np.tanh(np.bincount(rows, weights[columns]) / 2)) / 2)
+        gradient = np.bincount(columns, errors[rows]) - _PENALTY * weights
+        squares += gradient**2
+        weights += gradient / np.sqrt(squares)
+    return dict(zip(names.tolist(), weights.tolist()))
+
+
+def _labelled(page: str, truth: str) -> Iterator[Example]:
+    wanted = set(truth.split("\n\n"))
+    return _examples(page_tokens(page), lambda block: block.text in wanted)
+
+
+@cache
+def _default_examples() -> Counter[Example]:
+    return Counter(example for page in made_up_pages() for example in _labelled(*page))
+
+
+@cache
+def default_weights() -> dict[str, float]:
+    """Weights learned from made-up pages of many layouts."""
+    return _fit_weights(_default_examples())
 
 
 def best_stretch(scores: Iterable[float]) -> slice:
@@ -54,67 +103,53 @@ def best_stretch(scores: Iterable[float]) -> slice:
 
 @dataclass(frozen=True)
 class Extractor:
-    """The content share of each feature. Without any, it works from its priors."""
+    """The weight of each feature."""
+
+    weights: Mapping[str, float] = field(default_factory=default_weights)
 
-    shares: Mapping[Feature, float] = field(default_factory=dict)
+    def chance(self, token: Token) -> float:
+        """How likely a block is to be content, or a tag to lie within the article's region."""
+        log_odds = sum(self.weights.get(name, 0.0) for name in _features(token))
+        return 1 / (1 + math.exp(-min(max(log_odds, -_MAX_LOG_ODDS), _MAX_LOG_ODDS)))
 
     def score(self, token: Token) -> float:
-        feature = _feature(token)
-        share = self.shares.get(feature) or _prior_share(feature)
-        return math.log(share) if token.text is None else -token.words * math.log(1 - share)
+        chance = self.chance(token)
+        return _TAG_WORDS * math.log(chance) if token.text is None else (token.words + _BLOCK_WORDS) * chance
 
     def main_text(self, page: str) -> str:
-        """The whole blocks that the best stretch touches; none if it has only links outside a declared article."""
+        """The blocks of the best stretch, without the adverts, link lists and forms that interrupt it."""
         tokens = page_tokens(page)
-        best = best_stretch(map(self.score, tokens))
-        if not any(token.words and (token.kind != "link" or token.zone == "inside") for token in tokens[best]):
-            return ""
-        return "\n\n".join(text for first, end, text in blocks(tokens) if first < best.stop and end > best.start)
+        best = tokens[best_stretch(map(self.score, tokens))]
+        return "\n\n".join(token.text for token in best if token.words and self.chance(token) >= _INTERRUPTION)
 
 
-def _content(tokens: Sequence[Token], label: str | None) -> range | None:
-    """The tokens from the first to the last block of the label, or else those of the page's declared article."""
-    if label is None:
-        inside = [index for index, token in enumerate(tokens) if token.zone == "inside"]
-        return range(inside[0], inside[-1] + 1) if inside else None
-    wanted = set(label.split("\n\n"))
-    found = [(first, end) for first, end, text in blocks(tokens) if text in wanted]
-    return range(found[0][0], found[-1][1]) if found else range(0)
+def _count_examples(pages: pa.RecordBatch, start: Extractor) -> Columns:
+    def is_declared(block: Token) -> bool:
+        return block.is_declared and start.chance(block) >= _INTERRUPTION / 10
 
-
-def _count_features(pages: pa.RecordBatch) -> Columns:
-    content, total = Counter(), Counter()
+    counts = Counter()
     for page, label in zip(to_strings(pages["html"]), pages["label"].to_pylist()):
-        tokens = page_tokens(page)
-        region = _content(tokens, label)
-        for index, token in enumerate(() if region is None else tokens):
-            zone, kind = _feature(token)
-            count = 1 if token.text is None else token.words
-            # With its zones hidden, a page also teaches the weights for pages that declare nothing.
-            for feature in {(zone, kind), ("open", kind)}:
-                on_border = feature[0] == "open" and kind == "<other>" and index in (region.start, region.stop - 1)
-                content[feature] += count * (index in region and not on_border)
-                total[feature] += count
-    zones, kinds = [zone for zone, _ in total], [kind for _, kind in total]
-    return {"zone": zones, "kind": kinds, "content": [content[key] for key in total], "total": list(total.values())}
+        if label is not None:
+            counts.update(_labelled(page, label))
+        elif any(map(is_declared, tokens := page_tokens(page))):
+            counts.update(_examples(tokens, is_declared))
+    return {"features": [key[0] for key in counts], "label": [key[1] for key in counts], "n": list(counts.values())}
 
 
 def fit_extractor(pages: DataFrame, label: str | None = None, max_pages: int = 5000) -> Extractor:
-    """Learn the weights from at most ``max_pages`` distinct ``html`` pages, chosen by hash.
+    """Learn from the made-up pages and from at most ``max_pages`` distinct ``html`` pages, chosen by hash.
 
-    ``label`` names a column with a page's true main text. Where there is none, a page that declares its article
-    labels itself, and other pages teach nothing.
+    ``label`` names a column with a page's true main text. Where there is none, a page with a titled ``<article>`` is
+    labelled by what that holds, apart from plain furniture, and other pages teach nothing.
     """
-    text = F.col(label) if label else F.lit(None).cast("string")
+    text, start = F.col(label) if label else F.lit(None).cast("string"), Extractor()
     keyed = pages.select("html", text.alias("label"), F.xxhash64("html").alias("key"))
     chosen = keyed.select("key").distinct().orderBy("key").limit(max_pages)
     sample = keyed.join(F.broadcast(chosen), "key").dropDuplicates(["key"])
-    counts = per_slice(sample, _count_features, "zone string, kind string, content long, total long", "html")
-    shares = {}
-    for zone, kind, content, total in counts.groupBy("zone", "kind").sum("content", "total").collect():
-        share = (content + _PRIOR_TOKENS * _prior_share((zone, kind))) / (total + _PRIOR_TOKENS)
-        shares[zone, kind] = min(max(share, _MARGIN), 1 - _MARGIN)
-    return Extractor(shares)
+    fields = "features array<string>, label boolean, n long"
+    counts = per_slice(sample, partial(_count_examples, start=start), fields, "html")
+    totals = {(tuple(features), label): n for features, label, n in counts.groupBy("features", "label").sum().collect()}
+    return Extractor(_fit_weights(_default_examples() + Counter(totals)))
 
 
 def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
@@ -122,7 +157,7 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
 
     Character references are decoded, ASCII white space inside a block becomes one space, and blocks are joined by a
     blank line. A null or empty page, or one with only furniture, has an empty text. Of stretches with equal scores
-    the first wins. Repeated rows are extracted alike, and other columns pass through.
+    the first wins. Repeated rows are extracted alike, other columns pass through, and an empty table gives no rows.
     """
 
     def extract(column: pa.Array) -> Columns:

@@ -1,7 +1,8 @@
-"""A page as a flat sequence of tags and runs of words, each with the feature that decides its weight.
+"""A page as a flat sequence of tags and blocks of words, each with the features from which its score is learned.
 
-The scan forgives unclosed and stray tags and takes time in proportion to the page. Furniture, which is whatever
-calls itself a menu, advert, comment or the like, shrinks to a single tag.
+The scan forgives unclosed and stray tags and takes time in proportion to the page. Only what a reader never sees as
+text is left out here: scripts, styles, controls, media and hidden elements. Whether the rest is article or furniture
+is for the weights to say.
 """
 
 from __future__ import annotations
@@ -21,25 +22,15 @@ _INLINE = frozenset(
     "ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | frozenset("p pre blockquote figcaption".split())
 _ITEMS = frozenset("li dt dd td th caption".split())
-_PAGE_PARTS = frozenset("nav aside header footer".split())
-_FURNITURE = _PAGE_PARTS | frozenset("form menu dialog template button select svg canvas object audio video".split())
+_NO_TEXT = frozenset("dialog template button select svg canvas object audio video".split())
 _WITHIN_PARAGRAPHS = _INLINE | _VOID | frozenset("button select svg".split())
-FLOWING_TAGS = _INLINE | _PROSE | _ITEMS | frozenset("ul ol dl table thead tbody tr figure hr header hgroup".split())
-
-# Words in a class, id or role that announce furniture.
-_FURNITURE_WORDS = frozenset(
-    "ad adbox ads adsbygoogle adslot advert advertisement advertising adverts alert aside banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disclaimer discussion feedback foot footer gdpr header imprint login masthead menu modal nav navbar navigation "
-    "newsletter notice overlay pagination popup promo rail recommended related replies reply respond responses share "
-    "sharing side sidebar signup social sponsor sponsored subscribe teasers toolbar topbar topnav trending "
-    "widget".split()
-)
+# Elements that say something about everything in them, and those that do not make a part of their own.
+_REGIONS = frozenset("article main nav aside header footer form menu".split())
+_HEADS = _HEADINGS | frozenset("header hgroup".split())
+
 # A class that starts so describes the page's layout or topic, not the element.
 _DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
-_ARTICLE_WORDS = frozenset("article entry post story".split())
 # Whole headings and labels that open furniture, in English, German, French and Spanish.
 _FURNITURE_HEADING = re.compile(
     r"(?:\d+ (?:comments?|replies|responses)|(?:reader |user )?comments|leave a (?:comment|reply)|advertisements?"
@@ -58,32 +49,50 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for name in _RAW_TEXT}
 
-_LONG_RUN = 20
+# A token inherits the features of its nearest ancestors, up to this many.
+_MAX_CONTEXT = 32
+# With a top heading and this many words outside links, an element tells a story of its own.
+_STORY_WORDS = 20
+
+Features = tuple[str, ...]
 
 
 class Token(NamedTuple):
-    """A tag, or text between tags. ``zone`` is inside or outside a declared article, or open if that is unknown."""
+    """A block of ``words`` with its ``text``, or else a tag. ``context`` comes from the elements around it."""
 
-    zone: str
-    kind: str
-    words: int
-    text: str | None
+    context: Features
+    own: Features
+    depth: int
+    words: int = 0
+    text: str | None = None
+
+    @property
+    def is_declared(self) -> bool:
+        """Whether the page itself puts this token into an ``<article>`` with its title."""
+        return "article titled" in self.context
 
 
 @dataclass(eq=False, slots=True)
 class _Element:
     name: str
     parent: _Element | None
-    furniture: bool = False
-    setting: str = "loose"
-    in_article: bool = False
+    depth: int = 0
+    naming: Features = ()
+    unseen: bool = False
+    in_link: bool = False
     in_code: bool = False
-    named_article: bool = False
+    in_article: bool = False
     closed: bool = False
+    links_home: bool = False
     words: int = 0
-    holds_title: bool = False
-    holds_main: bool = False
-    zone: str = "outside"
+    titled: bool = False
+    context: Features = ()
+
+
+class _Event(NamedTuple):
+    element: _Element
+    tag: str
+    text: str = ""
 
 
 def _closes_itself(attributes: str) -> bool:
@@ -105,67 +114,51 @@ def _scan(page: str) -> Iterator[tuple[str, str, str]]:
     yield "text", "", page[at:]
 
 
-def _naming_words(name: str, attributes: dict[str, str]) -> set[str]:
-    """The words in an element's class, role and id. The id of a heading only repeats its text."""
-    keys = ("class", "role") if name in _HEADINGS else ("class", "role", "id")
-    names = [value for key in keys for value in attributes.get(key, "").split() if not value.startswith(_DESCRIPTIVE)]
-    return {part.lower() for value in names for part in _NAME_PARTS.findall(value)}
-
-
-def _is_set_aside(name: str, attributes: dict[str, str]) -> bool:
-    """Whether an element is invisible, or a block that screen readers are told to skip or to announce as furniture."""
-    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        return True
-    labelled = _FURNITURE_HEADING.fullmatch(attributes.get("aria-label", "")) is not None
-    return name not in _INLINE and (labelled or attributes.get("aria-hidden") == "true")
-
-
 def _open(name: str, source: str, parent: _Element) -> _Element:
-    attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(source)} if source else {}
-    element = _Element(name, parent, setting=parent.setting, holds_title=name == "h1")
-    element.holds_main = name == "main" or attributes.get("role") == "main"
-    element.in_article = parent.in_article or name == "article" or element.holds_main
+    element = _Element(name, parent, parent.depth + 1, (), parent.unseen or name in _NO_TEXT, parent.in_link)
+    element.in_article = parent.in_article or name == "article"
     element.in_code = parent.in_code or name in ("pre", "code")
-    if name in _FURNITURE:
-        element.furniture = not (name == "header" and (parent.in_article or parent.named_article))
-    elif attributes and name not in ("html", "body", "h1"):
-        # In a code listing, a class such as "comment" names a piece of syntax.
-        words = set() if parent.in_code else _naming_words(name, attributes)
-        element.named_article = not words.isdisjoint(_ARTICLE_WORDS)
-        if parent.in_article or element.named_article:
-            words.discard("header")
-        element.furniture = _is_set_aside(name, attributes) or not words.isdisjoint(_FURNITURE_WORDS)
-    # A heading that links to the home page names the site, not the article.
-    parent.holds_title &= attributes.get("href") != "/"
-    if name == "a" and "href" in attributes:
-        element.setting = "link"
-    elif name in _PROSE or name in _ITEMS:
-        element.setting = "prose" if name in _PROSE else "item"
+    if not source:
+        return element
+    attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(source)}
+    element.in_link |= name == "a" and "href" in attributes
+    parent.links_home |= attributes.get("href") == "/"
+    if name not in ("html", "body"):
+        unspoken = attributes.get("aria-hidden") == "true" and name not in _INLINE
+        element.unseen |= unspoken or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+        # The id of a heading only repeats its text, and in a code listing a class names a piece of syntax.
+        keys = () if parent.in_code else ("class", "role") if name in _HEADINGS else ("class", "role", "id")
+        names = [word for key in keys for word in attributes.get(key, "").split() if not word.startswith(_DESCRIPTIVE)]
+        element.naming = tuple(f".{part.lower()}" for word in names for part in _NAME_PARTS.findall(word))
+        if _FURNITURE_HEADING.fullmatch(attributes.get("aria-label", "")):
+            element.naming += ("announced",)
     return element
 
 
-def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int, str | None]]]:
-    """The elements, parents first, and each tag or text with the element that it belongs to."""
+def _parse(page: str) -> tuple[list[_Element], list[_Event]]:
+    """The elements, parents first, and the visible tags and texts with the element that each belongs to."""
     current = _Element("", None)
     elements, events, open_names = [current], [], Counter()
 
-    def close(name: str) -> _Element:
+    def close(name: str) -> None:
         nonlocal current
         while True:
             closed, current = current, current.parent
             open_names[closed.name] -= 1
             if closed.name == name:
                 closed.closed = True
-                return closed
+                return events.append(_Event(closed, f"/{name}"))
 
     for event, name, content in _scan(page):
         if event == "text":
-            text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", content))
-            events.append((current, "", len(text.split()), text))
+            events.append(_Event(current, "", html.unescape(_LONG_REFERENCE.sub(r"&#\1", content))))
+        elif event == "close" and open_names[name]:
+            close(name)
         elif event == "close":
-            events.append((close(name) if open_names[name] else current, name, 0, None))
+            elements.append(_open(name, "", current))
+            events.append(_Event(elements[-1], f"/{name}"))
         else:
-            if open_names["p"] and name not in _WITHIN_PARAGRAPHS and (current.name == "p" or not current.furniture):
+            if open_names["p"] and name not in _WITHIN_PARAGRAPHS and (current.name == "p" or not current.unseen):
                 close("p")
             if name == current.name and name in _ITEMS:
                 close(name)
@@ -173,132 +166,85 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int, st
                 current = _open(name, content, current)
                 elements.append(current)
                 open_names[name] += 1
-            events.append((current, name, 0, None))
-    return elements, events
-
-
-def _count_words(elements: Sequence[_Element], events: Sequence[tuple]) -> None:
-    """Give each element the number of its words that lie neither in links nor in furniture within it."""
-    for element in elements:
-        element.words = 0
-    for element, _, words, _ in events:
-        if element.setting != "link":
-            element.words += words
-    for element in reversed(elements[1:]):
-        if not element.furniture:
-            element.parent.words += element.words
+            events.append(_Event(current, name))
+    return elements, [event for event in events if not event.element.unseen]
 
 
-def _ancestors(element: _Element | None) -> Iterator[_Element]:
-    while element := element and element.parent:
-        yield element
+def _own_context(element: _Element) -> Features:
+    """What an element says about its content. One that is titled may wrap the article, so it says something else."""
+    name, parent = element.name, element.parent
+    if element.titled and not element.closed and name not in ("article", "main"):
+        return ()
+    inner = (name in ("article", "header") and parent.in_article) or (name == "header" and bool(parent.naming))
+    own = element.naming + ("inner " * inner + name,) * (name in _REGIONS)
+    return tuple(f"{feature} titled" for feature in own) if element.titled else own
 
 
-def _mark_unnamed_comments(elements: Sequence[_Element], events: Sequence[tuple]) -> None:
-    """Marks parts that open with a heading such as "3 Comments", and articles that follow another's text within it."""
-    begun, after_paragraphs = {elements[0]}, set()
-    for element, name, words, text in events:
-        if element.parent in after_paragraphs:
-            after_paragraphs.add(element)
-            element.furniture |= name == "article" == element.name
-        if not words or element in begun:
+def _describe(elements: Sequence[_Element], events: Sequence[_Event]) -> None:
+    """Count each element's words, mark those that hold a heading of the page's top rank, and hand features down."""
+    begun = {elements[0]}
+    for element, _, text in events:
+        if not (words := text.split()):
             continue
-        if element.name == "p" and element.parent.name == "article":
-            after_paragraphs.add(element.parent)
-        if element.name in _HEADINGS and element.name != "h1" and element.parent not in begun:
-            element.parent.furniture |= _FURNITURE_HEADING.fullmatch(" ".join(text.split())) is not None
+        element.words += len(words) * (not element.in_link)
+        if element.name in _HEADINGS and element.parent not in begun and _FURNITURE_HEADING.fullmatch(" ".join(words)):
+            element.parent.naming += ("announced",)
         while element not in begun:
             begun.add(element)
             element = element.parent
-
-
-def _around_article(elements: Sequence[_Element]) -> list[_Element]:
-    """The elements around the first title in an article or main part, unless that lies in a sidebar or the like."""
-    title = next((element for element in elements if element.holds_title and element.in_article), None)
-    around = list(_ancestors(title))
-    return [] if any(part.furniture and part.closed and part.name in _PAGE_PARTS for part in around) else around
-
-
-def _settle_furniture(elements: Sequence[_Element], events: Sequence[tuple]) -> None:
-    """What wraps the article, or the title and most of the text, is not furniture; what lies in furniture is."""
-    around = _around_article(elements)
-    for element in around:
-        element.furniture &= element.in_article and element.name != "article"
-    title = None if around else next((element for element in elements if element.holds_title), None)
-    doubtful = [element for element in _ancestors(title) if element.furniture and element.name not in _PAGE_PARTS]
-    for element in doubtful:
-        element.furniture = False
-    _count_words(elements, events)
-    for element in doubtful:
-        element.furniture = 2 * (element.words - title.words) <= elements[0].words
+    headings = [part for part in elements if part.name in _HEADINGS and part in begun and not part.links_home]
+    top_rank = min((heading.name for heading in headings), default=None)
+    for heading in headings:
+        heading.titled = heading.name == top_rank
     for element in reversed(elements[1:]):
-        element.furniture &= not element.holds_main
-        if not element.furniture:
-            element.parent.holds_title |= element.holds_title
-            element.parent.holds_main |= element.holds_main
+        element.parent.words += element.words
+        element.parent.titled |= element.titled
     for element in elements[1:]:
-        element.furniture |= element.parent.furniture
-
-
-def _likely_article(candidates: Sequence[_Element], main: _Element) -> _Element:
-    """The smallest part of ``main`` that has the title and much text or, without a title, most of the paragraphs."""
-    parts = [element for element in candidates if element.in_article or main.parent is None]
-    if main.holds_title:
-        enough = max(main.words / 3, _LONG_RUN)
-        titled = [part for part in parts if part.holds_title and part.name != "h1" and part.words >= enough]
-        wrappers = {part.parent for part in titled}
-        return max((part for part in titled if part not in wrappers), key=lambda part: part.words, default=main)
-    prose_words = Counter()
-    for element in parts:
-        prose_words[element.parent] += element.words * (element.name in _PROSE)
-    return next((part for part, words in prose_words.items() if 3 * words > 2 * main.words), main)
-
-
-def _settle_zones(elements: Sequence[_Element]) -> None:
-    """A declared article is inside. Without one, the likely article is open, and the scores alone find its ends."""
-    candidates = [element for element in elements if not element.furniture]
-    main = next((element for element in reversed(candidates) if element.holds_main), elements[0])
-    articles = [element for element in candidates if element.name == "article"]
-    article = max(articles, key=lambda element: (element.holds_title, element.words), default=None)
-    if article and (article.holds_title or 3 * article.words >= main.words):
-        article.zone = "inside"
-    else:
-        _likely_article(candidates, main).zone = "open"
-    for element in elements[1:]:
-        if element.zone == "outside":
-            element.zone = element.parent.zone
+        element.context = element.parent.context
+        if own := _own_context(element):
+            element.context = tuple(dict.fromkeys((*element.context, *own)))[-_MAX_CONTEXT:]
+
+
+def _block(texts: Sequence[_Event], place: str) -> Token | None:
+    """The token of the texts between two block boundaries; ``None`` if they hold no word."""
+    text = b" ".join("".join(event.text for event in texts).encode().split()).decode()
+    if not (words := len(text.split())):
+        return None
+    holders = [event.element for event in texts if event.text.strip()]
+    frame = holders[0]
+    while frame.name in _INLINE:
+        frame = frame.parent
+    linked = sum(len(event.text.strip()) for event in texts if event.element.in_link)
+    kind, links = "title" if frame.titled and frame.name in _HEADINGS else frame.name, round(3 * linked / len(text))
+    own = f"in {kind}", f"links {links}", f"links {links} in {kind}", f"size {min(words.bit_length(), 6)}"
+    own += place, f"in {kind} {place}", f"stop {text[-1] in '.!?'}"
+    return Token((holders[0] if len(set(holders)) == 1 else frame).context, own, frame.depth, words, text)
 
 
 def page_tokens(page: str) -> list[Token]:
-    """The tokens of a page in order. The kind of a tag is its name, and that of a text its setting."""
+    """The tokens of a page in order. A block follows its inline tags, and two line breaks in a row end it."""
     elements, events = _parse(page)
-    _mark_unnamed_comments(elements, events)
-    _settle_furniture(elements, events)
-    _count_words(elements, events)
-    _settle_zones(elements)
-    tokens, skipping = [], False
-    for element, name, words, text in events:
-        if element.furniture and not skipping:
-            inline = element.name in _INLINE or element.parent.setting == "prose"
-            tokens.append(Token(element.zone, "span" if inline else "furniture", 0, None))
-        elif not element.furniture:
-            setting = "long" if element.setting == "loose" and words >= _LONG_RUN else element.setting
-            tokens.append(Token(element.zone, name or setting, words, text))
-        skipping = element.furniture
-    return tokens
-
-
-def blocks(tokens: Sequence[Token]) -> Iterator[tuple[int, int, str]]:
-    """The first token, the end and the text of each block that has any. Two line breaks in a row end a block."""
-    first, parts, after_break = 0, [], False
-    for index, token in enumerate([*tokens, Token("", "", 0, None)]):
-        if token.text is not None:
-            parts.append(token.text)
-            after_break = after_break and not token.words
-        elif token.kind == "br" and not after_break:
-            parts.append(" ")
+    _describe(elements, events)
+    tokens, texts, after_break = [], [], False
+    place = "before the title" if elements[0].titled else "without a title"
+    for event in [*events, _Event(elements[0], "end")]:
+        element, tag, text = event
+        if not tag:
+            texts.append(event)
+            after_break = after_break and not text.strip()
+            continue
+        if tag == "br" and not after_break:
+            texts.append(event._replace(text=" "))
             after_break = True
-        elif token.kind == "br" or token.kind not in _INLINE:
-            if parts and (text := b" ".join("".join(parts).encode().split()).decode()).strip():
-                yield first, index, text
-            first, parts = index + 1, []
+        elif texts and (tag == "br" or tag.lstrip("/") not in _INLINE):
+            tokens += filter(None, [_block(texts, place)])
+            texts = []
+        own = (tag,)
+        if element.titled and tag.lstrip("/") == element.name:
+            if element.name in _HEADINGS and tag == element.name:
+                place = "after another title" if place == "after a story" else "after the title"
+            elif element.name not in _HEADS and element.words >= _STORY_WORDS:
+                own += ("around a story",)
+                place = "after a story" if tag != element.name else place
+        tokens.append(Token(element.context, (*own, place), element.depth))
+    return tokens

@@ -2,20 +2,22 @@
 
 import html
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from factorlake.llm import queries
+from factorlake.llm import html_extraction, queries
 from factorlake.llm.html_extraction import Extractor, best_stretch, extract_main_text, fit_extractor
 from factorlake.llm.html_tokens import page_tokens
 from tests.builders import column, rows, table
 from tests.llm.corpora import prose, sample_rows, with_clashing
 
 FIRST, SECOND, NOISE = prose(1, 40), prose(2, 30), prose(3, 120)
-ARTICLE = f"<h1>The title</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>"
+BODY = f"<p>{FIRST}</p><p>{SECOND}</p><p>End.</p>"
+ARTICLE = f"<h1>The title</h1>{BODY}"
 TEXT = f"The title\n\n{FIRST}\n\n{SECOND}\n\nEnd."
 MENU = "<ul>" + "<li><a href='/x'>Some page</a>" * 6 + "</ul>"
 
@@ -47,6 +49,14 @@ LAYOUTS = {
     "slash_in_a_value": f"<script src=a/b/>'<p>{NOISE}</p>'</script>{ARTICLE}",
     "misnamed_beside_comments": f"<div class='post comments-open'>{ARTICLE}</div><div id=comments><p>{NOISE}</p></div>",
     "header_of_a_post": f"<div class=post><header><h1>The title</h1></header><p>{FIRST}<p>{SECOND}<p>End.</div>",
+    "body_in_a_widget": f"<article><h1>The title</h1><div class=builder-widget-container>{BODY}</div></article>",
+    "post_in_a_widget": f"<div>{MENU}</div><div class='widget Blog'><h3>The title</h3>{BODY}</div>",
+    "page_in_a_form": f"<form><div>{MENU}</div><div><h2>The title</h2>{BODY}</div></form>",
+    "named_sections": f"<article><h1>The title</h1><section id=related-work><p>{FIRST}</section>"
+    f"<section id=discussion><p>{SECOND}</section><p>End.</article>",
+    "entries": f"<main><h1>The title</h1><article><p>{FIRST}</article><article><p>{SECOND}<p>End.</article></main>",
+    "neutral_links": f"<article><h1>The title</h1><div class=bar><a href=a>Post</a> <a href=b>Mail</a></div><p>{FIRST}"
+    f"<div class=more>{MENU}</div><p>{SECOND}<p>End.</p>{MENU}</article>",
 }
 
 
@@ -62,7 +72,7 @@ def test_the_scan_finds_the_best_of_all_stretches(scores):
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_layouts_that_training_never_saw(fitted, layout):
+def test_hand_written_layouts(fitted, layout):
     assert fitted.main_text(LAYOUTS[layout]) == Extractor().main_text(LAYOUTS[layout]) == TEXT
 
 
@@ -77,6 +87,35 @@ def test_an_article_may_speak_of_what_furniture_is_called(fitted):
     assert fitted.main_text(page) == f"{TEXT}\n\nSide effects\n\n# note\n\nComments\n\nThey start with a hash."
 
 
+def test_a_named_span_stays_in_its_sentence(fitted):
+    page = f"<article>{ARTICLE}<p>Closed at <span class=share-price>412 pence</span> on Monday</article>"
+    assert fitted.main_text(page) == f"{TEXT}\n\nClosed at 412 pence on Monday"
+
+
+def word_precision_and_recall(extractor, pages):
+    found, truth = ([Counter(text.split()) for text in texts] for texts in (map(extractor.main_text, pages), [TEXT]))
+    right = sum((words & truth[0]).total() for words in found)
+    return right / sum(words.total() for words in found), right / len(pages) / truth[0].total()
+
+
+def bare(page):
+    """The page without its article elements and without the names of its parts."""
+    return re.sub(r" (class|id)=('[^']*'|[^ >]*)", "", re.sub(r"(</?)(article|main)", r"\1div", page))
+
+
+def test_accuracy_without_article_elements_and_class_names(fitted):
+    # Without its name, a notice that is longer than the article cannot be told from one, so these are short.
+    pages = [bare(page.replace(NOISE, prose(3, 25))) for page in LAYOUTS.values()]
+    assert min(word_precision_and_recall(fitted, pages)) >= 0.9
+
+
+def test_neither_the_scan_nor_the_weights_can_be_left_out(fitted, monkeypatch):
+    assert sum(Extractor({}).main_text(page) == TEXT for page in LAYOUTS.values()) == 0
+    assert sum(map(fitted.score, page_tokens(f"<article>{ARTICLE}{MENU}</article>")[-26:-1])) < 0
+    monkeypatch.setattr(html_extraction, "best_stretch", lambda scores: slice(None))
+    assert any(fitted.main_text(page) != TEXT for page in LAYOUTS.values())
+
+
 def test_words_score_above_zero_and_tags_below(fitted):
     for token in page_tokens(" ".join(LAYOUTS.values())) + page_tokens(LAYOUTS["flat"]):
         assert fitted.score(token) < 0 if token.text is None else (fitted.score(token) > 0) == (token.words > 0)
