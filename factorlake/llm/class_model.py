@@ -2,13 +2,13 @@
 
 The probability of a token is that of its class after the preceding classes, times that of the token in its class.
 Texts are tokenized once, into blocks with a dictionary each. Only the dictionaries meet the vocabulary, which stays
-a Spark table of any size.
+a Spark table of any size and holds the class that each word has been exchanged into.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.llm.arrays import offsets_of, owners_of, ranges, scramble
-from factorlake.llm.kernels import Columns, lists, numbers, per_partition, per_row, per_slice
+from factorlake.llm.kernels import Columns, lists, numbers, per_partition, per_slice
 from factorlake.llm.texts import Texts
 from factorlake.llm.word_classes import BIGRAMS, BOUNDARY, exchange_classes, sharded_bigrams
+from factorlake.llm.word_exchange import CONTEXTS, SHARD_WORDS, context_packets, exchange_words, word_keys
+from factorlake.session import shuffle_partitions
 from factorlake.workspace import Workspace
 
 # No word is empty, so this can stand for the end of a text.
@@ -39,9 +41,10 @@ _SCORES = (
 class ModelShape:
     """The size of a model.
 
-    A word is clustered on its own if it has ``min_count`` occurrences and ``min_share`` of all tokens, which at most
-    ``1 / min_share`` words can. Rarer and unseen words give too little evidence, so those with a like ending move
-    together, as one of ``ending_units``. Every word keeps its own count, and every token is counted.
+    The first ``sweeps`` exchange units. A word is a unit if it has ``min_count`` occurrences and ``min_share`` of all
+    tokens; the others, and unseen words, are one of ``ending_units`` by their endings. Then ``word_sweeps`` exchange
+    every single word, however rare. There a move must gain ``move_cost`` in log likelihood, about what it takes to name
+    a class; with 0, a word that was seen once takes the class that suits that one place.
     """
 
     order: int = 3
@@ -50,6 +53,8 @@ class ModelShape:
     min_count: int = 5
     min_share: float = 2e-5
     ending_units: int = 2048
+    word_sweeps: int = 1
+    move_cost: float = 4.0
 
     def __post_init__(self) -> None:
         if self.order < 1 or self.classes < 2 or self.classes**self.order > 1 << 24:
@@ -93,17 +98,31 @@ class Probabilities:
     train_words: int
 
     def classes(self, words: pa.Array) -> np.ndarray:
-        """The class of each word, given in lower-case bytes."""
+        """The class of each word's unit, which is the word's own unless it has moved. Words are lower-case bytes."""
         return self.unit_classes[self.units.of(words)]
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` has the training count ``n`` of every ``word``."""
+    """``vocabulary`` has the training count ``n`` of every ``word``, and the class that it has ``moved_to``, if any."""
 
     probabilities: Probabilities
     vocabulary: DataFrame
 
+    def word_classes(self) -> DataFrame:
+        """``(word, n, word_class)`` for the whole vocabulary."""
+        return _classified(self.vocabulary, self.probabilities).select("word", "n", "word_class")
+
+
+def _classified(vocabulary: DataFrame, model: Probabilities) -> DataFrame:
+    def classify(entries: pa.RecordBatch) -> Columns:
+        moved_to = entries["moved_to"].fill_null(0).to_numpy()
+        classes = np.where(moved_to > 0, moved_to, model.classes(entries["word"]))
+        keys = word_keys(entries["word"], classes, len(model.transitions)).view(np.int64)
+        return dict(zip(entries.column_names, entries.columns), word_class=classes, key=keys)
+
+    return per_slice(vocabulary, classify, "word binary, n long, moved_to int, word_class int, key long", "word")
+
 
 def _tokenize(docs: pa.RecordBatch) -> Columns:
     words = Texts.of(docs["text"]).ascii_lower().words()
@@ -122,6 +141,15 @@ class _Block:
         self.words, self.sizes = self.lists["words"], self.lists["sizes"].to_numpy()
         self.trains = ~np.repeat(self.lists["held_out"].to_numpy(zero_copy_only=False), self.sizes)
 
+    def looked_up(self, slots: str, values: str, otherwise: np.ndarray) -> np.ndarray:
+        """For each word of the dictionary, the value that the vocabulary has sent for it."""
+        if self.lists.get(slots) is not None:
+            otherwise[self.lists[slots].to_numpy()] = self.lists[values].to_numpy()
+        return otherwise
+
+    def classes(self, model: Probabilities) -> np.ndarray:
+        return self.looked_up("moved_slots", "moved_to", model.classes(self.words))
+
     def ngrams(self, classes: np.ndarray, order: int, n_classes: int) -> np.ndarray:
         """Each token's class and the preceding ones as one number. Before a text, all classes are the boundary's."""
         place = ranges(np.zeros_like(self.sizes), self.sizes)
@@ -137,16 +165,38 @@ def _unit_bigrams(batches: Iterator[pa.RecordBatch], units: _Units) -> Iterator[
         yield sharded_bigrams(units.of(block.words)[block.tokens[block.trains]], len(units))
 
 
-def _class_ngrams(
-    batches: Iterator[pa.RecordBatch], units: _Units, classes: np.ndarray, shape: ModelShape
-) -> Iterator[Columns]:
-    counts = np.zeros(shape.classes**shape.order, np.int64)
+def _class_ngrams(batches: Iterator[pa.RecordBatch], model: Probabilities, order: int) -> Iterator[Columns]:
+    counts = np.zeros(len(model.transitions) ** order, np.int64)
     for block in _blocks(batches):
-        ngrams = block.ngrams(classes[units.of(block.words)][block.tokens], shape.order, shape.classes)
+        ngrams = block.ngrams(block.classes(model)[block.tokens], order, len(model.transitions))
         counts += np.bincount(ngrams[block.trains], minlength=len(counts))
     yield {"ngram": np.flatnonzero(counts), "n": counts[counts > 0]}
 
 
+def _count_ngrams(blocks: DataFrame, model: Probabilities, order: int) -> np.ndarray:
+    counted = per_partition(blocks, partial(_class_ngrams, model=model, order=order), "ngram long, n long")
+    counted = counted.groupBy("ngram").agg(F.sum("n").alias("n")).toArrow()
+    ngrams = np.zeros((len(model.transitions),) * order)
+    ngrams.put(counted["ngram"].to_numpy(), counted["n"].to_numpy())
+    return ngrams
+
+
+def _word_contexts(batches: Iterator[pa.RecordBatch], model: Probabilities, n_shards: int) -> Iterator[Columns]:
+    for block in _blocks(batches):
+        tokens = block.tokens[block.trains]
+        yield context_packets(block.words, block.classes(model), tokens, len(model.transitions), n_shards)
+
+
+def _with_entries(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Send each block what the vocabulary knows of the words of its dictionary."""
+    entries = blocks.select("block", F.posexplode("words").alias("slot", "word")).join(vocabulary, "word")
+    moved_slot = F.when(F.isnotnull("moved_to"), F.col("slot"))
+    sent = {"slots": "slot", "totals": "n", "moved_slots": moved_slot, "moved_to": "moved_to"}
+    by_block = entries.repartition("block").groupBy("block")
+    known = by_block.agg(*(F.collect_list(column).alias(name) for name, column in sent.items()))
+    return blocks.join(Workspace(blocks.sparkSession).result(known), "block", "left").drop("block")
+
+
 def witten_bell(counts: np.ndarray) -> np.ndarray:
     """The chance of the last axis given the others. A history trusts a shorter one the more successors it has."""
     shorter = witten_bell(counts.sum(axis=0)) if counts.ndim > 1 else 1 / len(counts)
@@ -157,9 +207,7 @@ def witten_bell(counts: np.ndarray) -> np.ndarray:
 def _score(batches: Iterator[pa.RecordBatch], model: Probabilities) -> Iterator[Columns]:
     steps = np.log10(model.transitions).ravel()
     for block in _blocks(batches):
-        counts, classes = np.zeros(len(block.words)), model.classes(block.words)
-        if block.lists["slots"] is not None:
-            counts[block.lists["slots"].to_numpy()] = block.lists["totals"].to_numpy()
+        counts, classes = block.looked_up("slots", "totals", np.zeros(len(block.words))), block.classes(model)
         ngrams = block.ngrams(classes[block.tokens], model.transitions.ndim, len(model.transitions))
         emissions = np.log10((counts + 0.5) / model.emission_totals[classes])
         unigrams = np.log10((counts + 1) / (model.train_tokens + model.train_words + 1))
@@ -187,32 +235,50 @@ def tokenize_corpus(docs: DataFrame, held_out: Column | bool = False) -> DataFra
     return Workspace(docs.sparkSession).result(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
+def _cluster_units(blocks: DataFrame, vocabulary: DataFrame, shape: ModelShape, work: Workspace) -> Probabilities:
+    """A model with the classes of all units, whose chances are still uniform."""
+    n_tokens, n_words = vocabulary.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
+    least = max(shape.min_count, shape.min_share * n_tokens)
+    frequent = vocabulary.where((F.col("n") >= least) & (F.length("word") > 0))
+    frequent = frequent.toArrow().sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
+    units = _Units(pa.array([_END, *frequent], pa.binary()), shape.ending_units)
+    bigrams = per_partition(blocks, partial(_unit_bigrams, units=units), BIGRAMS)
+    classes = exchange_classes(bigrams, len(units), shape.classes, shape.sweeps, work)
+    uniform = witten_bell(np.zeros(shape.classes))
+    return Probabilities(units, classes, uniform, np.full(shape.classes, 0.5), n_tokens, n_words)
+
+
+def _sweep_words(blocks: DataFrame, model: ClassModel, shape: ModelShape, work: Workspace) -> DataFrame:
+    """The vocabulary after every word has been offered the move that raises the likelihood most."""
+    known, tasks = model.probabilities, shuffle_partitions(blocks.sparkSession)
+    n_shards = max(known.train_words // SHARD_WORDS, 4 * tasks)
+    packets = per_partition(blocks, partial(_word_contexts, model=known, n_shards=n_shards), CONTEXTS)
+    exchange = partial(exchange_words, bigrams=_count_ngrams(blocks, known, 2), move_cost=shape.move_cost)
+    shards = packets.repartition(tasks, "shard").sortWithinPartitions("shard")
+    moves = work.table(per_partition(shards, exchange, "key long, target int"))
+    moved = _classified(model.vocabulary, known).join(moves, "key", "left")
+    return work.result(moved.select("word", "n", F.coalesce("target", "moved_to").alias("moved_to")))
+
+
 def fit_class_model(corpus: DataFrame, shape: ModelShape = ModelShape()) -> ClassModel:
     """Count, cluster and smooth over all training tokens of a tokenized corpus. Without any, the model is uniform."""
     entries = corpus.select(F.inline(F.arrays_zip("words", "counts"))).where("counts > 0")
-    blocks = corpus.select("held_out", "sizes", "tokens", "words")
+    counted = entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n"))
+    numbered = corpus.select("block", "held_out", "sizes", "tokens", "words")
+    blocks = numbered.drop("block")
     with Workspace(corpus.sparkSession) as work:
-        vocabulary = work.result(entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n")))
-        n_tokens, n_words = vocabulary.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-        least = max(shape.min_count, shape.min_share * n_tokens)
-        frequent = vocabulary.where((F.col("n") >= least) & (F.length("word") > 0))
-        frequent = frequent.toArrow().sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
-        units = _Units(pa.array([_END, *frequent], pa.binary()), shape.ending_units)
-        bigrams = per_partition(blocks, partial(_unit_bigrams, units=units), BIGRAMS)
-        classes = exchange_classes(bigrams, len(units), shape.classes, shape.sweeps, work)
-
-    count_ngrams = partial(_class_ngrams, units=units, classes=classes, shape=shape)
-    counted = per_partition(blocks, count_ngrams, "ngram long, n long")
-    counted = counted.groupBy("ngram").agg(F.sum("n").alias("n")).toArrow()
-    ngrams = np.zeros((shape.classes,) * shape.order)
-    ngrams.put(counted["ngram"].to_numpy(), counted["n"].to_numpy())
+        vocabulary = work.result(counted.withColumn("moved_to", F.lit(None).cast("int")))
+        start = _cluster_units(blocks, vocabulary, shape, work)
+        for _ in range(shape.word_sweeps):
+            vocabulary = _sweep_words(blocks, ClassModel(start, vocabulary), shape, work)
+            blocks = _with_entries(numbered, work.table(vocabulary.dropna(subset="moved_to")))
 
-    word_class = per_row(lambda words: {"c": classes[units.of(words)]}, "c int", F.col("word"))["c"]
-    emission_totals = np.full(shape.classes, 0.5)
-    for number, tokens, words in vocabulary.groupBy(word_class).agg(F.sum("n"), F.count("*")).collect():
-        emission_totals[number] += tokens + words * (number != classes[BOUNDARY])
-    probabilities = Probabilities(units, classes, witten_bell(ngrams), emission_totals, n_tokens, n_words)
-    return ClassModel(probabilities, vocabulary)
+    emission_totals = start.emission_totals.copy()
+    by_class = _classified(vocabulary, start).groupBy("word_class").agg(F.sum("n"), F.count("*"))
+    for number, tokens, words in by_class.collect():
+        emission_totals[number] += tokens + words * (number != start.unit_classes[BOUNDARY])
+    transitions = witten_bell(_count_ngrams(blocks, start, shape.order))
+    return ClassModel(replace(start, transitions=transitions, emission_totals=emission_totals), vocabulary)
 
 
 def score_corpus(corpus: DataFrame, model: ClassModel) -> DataFrame:
@@ -223,9 +289,6 @@ def score_corpus(corpus: DataFrame, model: ClassModel) -> DataFrame:
     * ``base_score``: the log10 probability under add-one unigrams, as a yardstick.
     * ``score``, ``perplexity``: the log10 probability under the model, and its inverse per token.
     """
-    entries = corpus.select("block", F.posexplode("words").alias("slot", "word")).join(model.vocabulary, "word")
-    known = entries.repartition("block").groupBy("block")
-    known = known.agg(F.collect_list("slot").alias("slots"), F.collect_list("n").alias("totals"))
-    blocks = corpus.drop("counts").join(Workspace(corpus.sparkSession).result(known), "block", "left").drop("block")
+    blocks = _with_entries(corpus.drop("counts"), model.vocabulary)
     scores = per_partition(blocks, partial(_score, model=model.probabilities), _SCORES)
     return scores.withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")))

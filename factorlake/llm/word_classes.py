@@ -74,23 +74,24 @@ def _contexts(batches: Iterator[pa.RecordBatch], classes: np.ndarray, n_classes:
         yield units[present], contexts[present, 0], contexts[present, 1], loops[present]
 
 
-def _x_log_x(counts: np.ndarray) -> np.ndarray:
+def x_log_x(counts: np.ndarray) -> np.ndarray:
+    """Each count times its logarithm; 0 for 0."""
     return counts * np.log(np.maximum(counts, 1))
 
 
 def log_likelihood(bigrams: np.ndarray) -> float:
     """The part of the class bigram model's log likelihood that depends on the classes."""
-    return _x_log_x(bigrams).sum() - 2 * _x_log_x(bigrams.sum(axis=1)).sum()
+    return x_log_x(bigrams).sum() - 2 * x_log_x(bigrams.sum(axis=1)).sum()
 
 
 def insertion_gains(bigrams: np.ndarray, after: np.ndarray, before: np.ndarray, loops: float) -> np.ndarray:
     """How the log likelihood differs by the class that a unit joins, given the class ``bigrams`` without that unit."""
-    now, diagonal = _x_log_x(bigrams), bigrams.diagonal()
-    gains = (_x_log_x(bigrams + after) - now).sum(axis=1) + (_x_log_x(bigrams + before[:, None]) - now).sum(axis=0)
-    gains += _x_log_x(diagonal + after + before + loops) + now.diagonal()
-    gains -= _x_log_x(diagonal + after) + _x_log_x(diagonal + before)
+    now, diagonal = x_log_x(bigrams), bigrams.diagonal()
+    gains = (x_log_x(bigrams + after) - now).sum(axis=1) + (x_log_x(bigrams + before[:, None]) - now).sum(axis=0)
+    gains += x_log_x(diagonal + after + before + loops) + now.diagonal()
+    gains -= x_log_x(diagonal + after) + x_log_x(diagonal + before)
     sizes = bigrams.sum(axis=1) + before
-    return gains - 2 * (_x_log_x(sizes + after.sum() + loops) - _x_log_x(sizes))
+    return gains - 2 * (x_log_x(sizes + after.sum() + loops) - x_log_x(sizes))
 
 
 def _count_classes(batches: Iterator[pa.RecordBatch], classes: np.ndarray, n_classes: int) -> Iterator[Columns]:

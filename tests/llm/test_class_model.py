@@ -3,20 +3,22 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from factorlake.llm import queries, queries_sql, word_classes
+from factorlake.llm import queries, queries_sql, word_classes, word_exchange
 from factorlake.llm.class_model import ModelShape, fit_class_model, score_corpus, tokenize_corpus, witten_bell
-from tests.builders import rows, table
+from tests.builders import column, rows, table
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import DOCS, ODD_TEXTS, documents, with_clashing, words_of
 
 KINDS = [[f"{kind}{n}" for n in range(12)] for kind in ("article", "noun", "verb")]
-SMALL = ModelShape(order=2, classes=4, sweeps=4, ending_units=8)
+SMALL = ModelShape(order=3, classes=4, sweeps=4, ending_units=8)
 
 
 def sentences(seed, count):
@@ -50,6 +52,37 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
     np.testing.assert_allclose(np.diff(gains), np.diff([joined(target) for target in range(5)]))
 
 
+def test_every_word_is_offered_the_move_that_recounting_finds_best():
+    rng = np.random.default_rng(2)
+    words, classes = pa.array([f"w{n}" for n in range(40)], pa.binary()), np.append(0, rng.integers(1, 5, 39))
+    tokens = np.append(rng.zipf(1.3, 600) % 40, 0)
+
+    def counted(assignment):
+        return np.bincount(5 * np.roll(assignment[tokens], 1) + assignment[tokens], minlength=25).reshape(5, 5) * 1.0
+
+    def likelihood(word, target):
+        return word_classes.log_likelihood(counted(np.where(np.arange(40) == word, target, classes)))
+
+    best = {word: max(range(1, 5), key=lambda target: likelihood(word, target)) for word in set(tokens) - {0}}
+    keys = word_exchange.word_keys(words, classes, 5).view(np.int64)
+    expected = {keys[w]: to for w, to in best.items() if likelihood(w, to) > likelihood(w, classes[w]) + 0.1}
+    packets = pa.record_batch(word_exchange.context_packets(words, classes, tokens, 5, 3))
+    moves = word_exchange.exchange_words([packets.select(["shard", "cells", "counts"])], counted(classes), 0.1)
+    assert {key: to for part in moves for key, to in zip(part["key"], part["target"])} == expected != {}
+
+
+def test_rare_words_leave_their_units_for_their_own_classes():
+    rare = [f"once{n}xyz" for n in range(30)]
+    texts = [sentences(n, 9).split() for n in range(30)]
+    texts = [" ".join([*words[: 3 + n % 3], rare[n], *words[4 + n % 3 :]]) for n, words in enumerate(texts)]
+    tokenized = tokenize_corpus(documents([*texts, sentences(50, 3000)]))
+    by_units, by_words = (fit_class_model(tokenized, replace(SMALL, word_sweeps=sweeps)) for sweeps in (0, 2))
+    class_of = {word.decode(): number for word, _, number in rows(by_words.word_classes())}
+    assert [class_of[word] for word in rare] == [class_of[KINDS[n % 3][0]] for n in range(30)]
+    before, after = (sum(column(score_corpus(tokenized, model), "score")) for model in (by_units, by_words))
+    assert after > before + 30
+
+
 def test_smoothed_transitions_are_distributions():
     counts = np.random.default_rng(1).poisson(0.3, (4, 4, 4))
     assert witten_bell(counts).min() > 0
@@ -65,19 +98,31 @@ def test_scores_equal_those_from_direct_counts(corpus, model):
     texts = [(doc_id, (doc_id or 0) % 5 == 1, [*words_of(text, lower=True), ""]) for doc_id, text in RECORDS]
     words = sorted({word for *_, tokens in texts for word in tokens})
     class_of = dict(zip(words, model.probabilities.classes(pa.array(words, pa.binary())).tolist()))
-    counts, steps, totals = Counter(), np.zeros((4, 4)), [0.5] * 4
+    class_of |= {word.decode(): number for word, _, number in rows(model.word_classes())}
+
+    def trigrams(tokens):
+        classes = [0, 0, *map(class_of.get, tokens)]
+        return zip(classes, classes[1:], classes[2:])
+
+    counts, seen, totals = Counter(), Counter(), [0.5] * 4
     for _, held_out, tokens in texts:
-        for previous, word in [] if held_out else zip(["", *tokens], tokens):
+        for trigram, word in [] if held_out else zip(trigrams(tokens), tokens):
             totals[class_of[word]] += 1 + (word != "" and word not in counts)
             counts[word] += 1
-            steps[class_of[previous], class_of[word]] += 1
-    chances, n = witten_bell(steps).tolist(), counts.total()
+            seen.update(trigram[start:] for start in range(3))
+    n = counts.total()
+
+    @cache
+    def chance(ngram):
+        shorter = chance(ngram[1:]) if len(ngram) > 1 else 1 / 4
+        followers = [times for other, times in seen.items() if other[:-1] == ngram[:-1]]
+        return (seen[ngram] + len(followers) * shorter) / (sum(followers) + len(followers)) if followers else shorter
 
     def scored(doc_id, held_out, tokens):
         base = math.fsum(math.log10((counts[word] + 1) / (n + len(counts) + 1)) for word in tokens)
         score = math.fsum(
-            math.log10(chances[class_of[previous]][class_of[word]] * (counts[word] + 0.5) / totals[class_of[word]])
-            for previous, word in zip(["", *tokens], tokens)
+            math.log10(chance(trigram) * (counts[word] + 0.5) / totals[class_of[word]])
+            for trigram, word in zip(trigrams(tokens), tokens)
         )
         known = sum(word in counts for word in tokens)
         return pytest.approx((doc_id, held_out, len(tokens), known, n, base, score, 10 ** (-score / len(tokens))))
