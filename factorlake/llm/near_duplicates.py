@@ -8,7 +8,9 @@
 4. If there are several blocks, the most typical member visits them all. Members that do not reach it are strays.
 5. Pages of one template can make a crowd of strays. Shingles that only one member has lie in no intersection, and
    counting them proves most pairs of such a crowd too far apart, in linear time.
-6. The remaining strays meet each other and all the rest, block by block. So every candidate pair is compared, ruled
+6. What is left of a crowd meets as parity maps, of a few bits per shingle and thousands to a block. They bound the
+   similarity from above, and break the crowd up into the small groups within which links are still possible.
+7. The remaining strays meet each other and all the rest, block by block. So every candidate pair is compared, ruled
    out or already connected, without a cap on any bucket.
 """
 
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +31,7 @@ from factorlake.llm import shingle_sets
 from factorlake.llm.arrays import changes, hash_pair
 from factorlake.llm.components import connected_components
 from factorlake.llm.kernels import Columns, lists, numbers, per_row, per_slice, per_sorted_groups
+from factorlake.llm.texts import Texts
 from factorlake.session import hint_if_small
 from factorlake.workspace import Workspace
 
@@ -37,6 +40,8 @@ _MEMBER = ["hood", "doc_id", "digest", "weight"]
 _TILE = ["hood", "left", "right"]
 # The standing of a member: a stray that may link with anyone, one that can link only with a smaller set, or no stray.
 _OPEN, _DISTANT, _CONNECTED = range(3)
+# The size of a parity map, its least and most bytes, and how many maps take the place of one text in a block.
+_MAP_BITS_PER_SHINGLE, _MAP_BYTES, _MAPS_PER_TEXT = 3, (32, 8192), 32
 
 
 @dataclass(frozen=True)
@@ -179,7 +184,41 @@ def _meetings(members: DataFrame, work: Workspace) -> DataFrame:
 
     paired = placed.withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
     block, other = F.col("first") + _block("n_own"), F.expr("if(nth < first, nth, nth + skipped)")
-    return paired.withColumns({"left": F.least(block, other), "right": F.greatest(block, other)})
+    return paired.withColumns({"block": block, "left": F.least(block, other), "right": F.greatest(block, other)})
+
+
+def _parity(members: pa.RecordBatch, similarity: Similarity) -> Columns:
+    shingles, owners, vocabulary = shingle_sets.shingle_sets(members["text"], similarity.shingle_words)
+    keys = shingle_sets.hash_shingles(shingles, vocabulary)
+    maps = shingle_sets.parity_maps(keys, owners, *numbers(members, "map_bytes"))
+    return dict(zip(members.column_names, members.columns), map=maps.to_arrow())
+
+
+def _sift(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
+    hood, left, right, block, member, sizes = numbers(tiles, *_TILE, "block", "member", "n_shingles")
+    roots = np.arange(len(member))
+    for first, end in pairwise([*np.flatnonzero(changes(hood, left, right)), len(member)]):
+        maps = Texts.of(tiles["map"][first:end]).data.reshape(end - first, -1)
+        sides = (np.flatnonzero(block[first:end] == side[first]) for side in (left, right))
+        roots[first:end] = first + shingle_sets.possible_roots(maps, sizes[first:end], *sides, similarity.ratio)
+    paired = np.bincount(roots)[roots] > 1
+    group = reduce(hash_pair, (part.view(np.uint64) for part in (member[roots], left, right))).view(np.int64)
+    return {"member": member[paired], "hood": group[paired]}
+
+
+def _broken_up(crowds: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """The members of crowds in smaller neighbourhoods, one of which holds any pair that may be linked."""
+    map_bytes = F.ceil(clip(F.avg("n_shingles") * _MAP_BITS_PER_SHINGLE / 8, *_MAP_BYTES)).alias("map_bytes")
+    sized = crowds.join(hint_if_small(work.table(crowds.groupBy("hood").agg(map_bytes))), "hood")
+    fields = "hood long, member long, standing int, n_shingles long, map binary"
+    maps = work.table(per_slice(sized, partial(_parity, similarity=similarity), fields, "text"))
+    least = 1 / (_MAPS_PER_TEXT * similarity.block_docs)
+    weight = clip(2 * F.octet_length("map") / similarity.block_bytes, least, 1.0)
+    tiles = _meetings(maps.withColumns({"weight": weight, "digest": F.col("member")}), work)
+    tiles = tiles.select(*_TILE, "block", "member", "n_shingles", "map")
+    sift = partial(_sift, similarity=similarity)
+    groups = per_sorted_groups(tiles, sift, "member long, hood long", _TILE, ["member"])
+    return work.table(crowds.drop("hood").join(hint_if_small(work.table(groups)), "member"))
 
 
 def _similarity_links(members: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
@@ -193,8 +232,10 @@ def _similarity_links(members: DataFrame, similarity: Similarity, work: Workspac
     verified = work.table(_verified(_own_blocks(members), similarity))
     strays = verified.where("stray").join(split, "hood", "left_semi")
     if not strays.isEmpty():
-        meetings = _meetings(_standings(members, strays, similarity, work), work)
-        verified = verified.union(_verified(meetings, similarity))
+        standing = work.table(_standings(members, strays, similarity, work))
+        if not (crowds := standing.where("crowded")).isEmpty():
+            standing = standing.where("NOT crowded").unionByName(_broken_up(crowds, similarity, work))
+        verified = verified.union(_verified(_meetings(standing, work), similarity))
     return verified.select("doc_id", "root")
 
 

@@ -8,7 +8,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 
-from factorlake.llm.arrays import first_seen, hash_pair, number_rows, owners_of, scramble
+from factorlake.llm.arrays import first_seen, hash_pair, number_rows, offsets_of, owners_of, scramble
 from factorlake.llm.texts import Texts, hash_strings
 
 _EMPTY = np.iinfo(np.uint64).max
@@ -86,3 +86,35 @@ def similar_roots(shingles: np.ndarray, owners: np.ndarray, n_sets: int, thresho
         if np.array_equal(lowest, roots):
             return roots
         roots = lowest[lowest]
+
+
+def parity_maps(keys: np.ndarray, owners: np.ndarray, n_bytes: np.ndarray) -> Texts:
+    """For each set a map of that many bytes, each bit of which tells whether an odd number of its keys falls there."""
+    offsets = offsets_of(n_bytes)
+    bits = 8 * offsets[owners] + (scramble(keys) >> 1).view(np.int64) % (8 * n_bytes[owners])
+    maps = np.zeros(offsets[-1], np.uint8)
+    np.bitwise_xor.at(maps, bits >> 3, (1 << (bits & 7)).astype(np.uint8))
+    return Texts(maps, offsets)
+
+
+def possible_roots(
+    maps: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """The first set that each reaches by pairs of a ``left`` and a ``right`` set that their parity maps leave possible.
+
+    Two sets differ in at least as many elements as their maps do in bits (Sandes, Teodoro and Melo, 2020).
+    """
+
+    def signs(sets: np.ndarray) -> np.ndarray:
+        return np.where(np.unpackbits(maps[sets], axis=1), np.float32(1), np.float32(-1))
+
+    # Each bit that differs takes 2 from the product of the signs. The last term makes up for rounding.
+    allowance = (2 * sizes * float((1 - threshold) / (1 + threshold)) - 4 * maps.shape[1] + 0.03).astype(np.float32)
+    roots, others = np.arange(len(maps)), signs(right).T
+    for part in np.array_split(left, len(left) * max(len(right), len(others)) // _MATRIX_CELLS + 1):
+        possible = signs(part) @ others + allowance[right] >= -allowance[part, None]
+        for row in np.flatnonzero(possible.sum(axis=1) > np.isin(part, right)):
+            met = np.append(roots[right[possible[row]]], roots[part[row]])
+            if met.min() < met.max():
+                roots[np.isin(roots, met)] = met.min()
+    return roots

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from factorlake.llm import near_duplicates, queries
+from factorlake.llm import near_duplicates, queries, shingle_sets
 from factorlake.llm.arrays import scramble
 from factorlake.llm.components import connected_components
 from factorlake.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -76,14 +76,39 @@ def test_a_crowd_split_into_blocks_loses_no_link():
     assert rows(near_duplicate_groups(documents(texts).repartition(5), Similarity(2, block_docs=8))) == expected
 
 
-def test_pages_of_one_template_are_told_apart_without_meeting(monkeypatch):
-    compared, verify = [], near_duplicates._verified
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of texts that each exact comparison is sent."""
+    counts, verify = [], near_duplicates._verified
 
     def counting(tiles, similarity):
-        compared.append(tiles.count())
+        counts.append(tiles.count())
         return verify(tiles, similarity)
 
     monkeypatch.setattr(near_duplicates, "_verified", counting)
+    return counts
+
+
+def test_pages_that_differ_only_in_common_slot_values_meet_as_parity_maps(compared):
+    rng, template = random.Random(0), prose(9, 160).split()
+    pages = [[word + str(rng.randrange(12)) * (n % 8 == 3) for n, word in enumerate(template)] for _ in range(700)]
+    texts = [" ".join(page) for page in [*pages, *(page[:90] + pages[-1][90:] for page in pages[:20])]]
+    expected = by_brute_force(enumerate(texts), 2)
+    assert 690 < sum(kept for *_, kept in expected) < 715
+    assert rows(near_duplicate_groups(documents(texts), Similarity(2, block_docs=8))) == expected
+    in_own_blocks, in_meetings = compared
+    assert in_meetings < in_own_blocks
+
+
+def test_parity_maps_rule_out_no_pair_on_the_threshold():
+    sets = [range(8), range(10), range(100, 109), range(101, 110), range(200, 207), range(200, 209)]
+    keys, sizes = np.concatenate(sets).astype(np.uint64), np.array([len(own) for own in sets])
+    maps = shingle_sets.parity_maps(keys, np.repeat(np.arange(6), sizes), np.full(6, 8192)).data.reshape(6, -1)
+    roots = shingle_sets.possible_roots(maps, sizes, np.arange(6), np.arange(6), Similarity().ratio)
+    assert roots.tolist() == [0, 0, 2, 2, 4, 5]
+
+
+def test_pages_of_one_template_are_told_apart_without_meeting(compared):
     texts = [f"{prose(5, 124)} {prose(seed, 16 + seed % 24)}" for seed in range(10, 410)]
     texts += [texts[0] + " more", texts[23] + " more"]
     expected = by_brute_force(enumerate(texts), 5)
