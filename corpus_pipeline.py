@@ -1,8 +1,8 @@
 """From raw documents to token ids: quality, near-duplicates, benchmark leaks, personal data, encoding.
 
 A stage takes ``(spark, docs, sf_dir)``: the session, the documents that the stage before it kept, and the folder that
-holds the ``labels`` and ``benchmark`` tables. All stages but the last return the columns that they were given. Null
-and empty texts leave at the first stage, and a table without rows passes through all of them.
+holds the ``labels``, ``benchmark`` and, optionally, ``pages`` tables. All stages but the last return the columns that
+they were given, whatever these are called. Every stage reads texts of any length whole, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -12,40 +12,59 @@ from pyspark.sql import functions as F
 
 from factorlake.llm import bpe
 from factorlake.llm.decontamination import drop_contaminated
+from factorlake.llm.kernels import use_small_batches
 from factorlake.llm.near_duplicates import drop_near_duplicates
 from factorlake.llm.pii import redact_personal_data
-from factorlake.llm.quality import fit_quality_model, keep_quality
-from factorlake.llm.queries import read_corpus_table
+from factorlake.llm.quality import keep_quality
+from factorlake.llm.queries import quality_model, read_corpus_table
 from factorlake.session import spread
 from factorlake.workspace import Workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repeat themselves, or are mostly boilerplate."""
-    return keep_quality(spread(docs, "doc_id"), fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")))
+    """Drop the documents that are too short, repeat themselves, or are mostly boilerplate.
+
+    Null and empty texts go. A text with exactly half of content stays, and repeated rows stay or go together.
+    """
+    return keep_quality(spread(docs, "doc_id"), quality_model(spark, docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80 percent of its five-word shingles."""
+    """Keep the document of smallest id in each group that shares 80 percent of its five-word shingles.
+
+    Null and empty texts belong to no group and stay. Of rows with the same id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, or tie among several, with or without an id.
+
+    Null and empty texts stay, and rows that share an id stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date."""
+    """Replace personal data by placeholders, and bring ``n_chars`` up to date. No row goes.
+
+    Null and empty texts stay as they are, repeated rows are redacted alike, and overlapping finds become one.
+    """
+    use_small_batches(spark)
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids`` and ``n_tokens``, and note in ``round_trips`` that the ids spell it."""
-    spelled = bpe.round_trip(docs, bpe.load_tokenizer())
-    intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    counted = spelled.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": intact})
-    return counted.drop("text", "decoded")
+    """Replace ``text`` by ``token_ids`` and ``n_tokens``, and note in ``round_trips`` that the ids spell it.
+
+    Only columns of these three names are replaced. Null and empty texts have no ids, repeated rows are encoded alike,
+    and of pairs with equal rank the leftmost merges first.
+    """
+    use_small_batches(spark)
+    spelled = bpe.round_trip(F.col("text"), bpe.load_tokenizer())
+    ids, intact = spelled["token_ids"], spelled["decoded"] == F.coalesce("text", F.lit("")).cast("binary")
+    encoded = docs.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trips": intact})
+    return encoded.drop("text")
 
 
 STAGES = [

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.llm.arrays import offsets_of, ranges, scramble
-from factorlake.llm.kernels import SLICE_BYTES, lists, per_row, with_fields
+from factorlake.llm.kernels import SLICE_BYTES, lists, per_row
 from factorlake.llm.texts import Texts, to_strings
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
@@ -220,15 +220,14 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") ->
     return encoded.withColumn("decoded", spelled["bytes"])
 
 
-def round_trip(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
-    """:func:`encode` and then :func:`decode`, for which one Python worker per task is enough."""
+def round_trip(text: Column, tokenizer: Tokenizer) -> Column:
+    """A struct of a text's ``token_ids`` and the bytes ``decoded`` from them, made in one Python worker."""
 
     def there_and_back(texts: pa.Array) -> dict[str, pa.Array]:
         ids = tokenizer.encode(texts)
         return {"token_ids": ids, "decoded": tokenizer.decode(ids)}
 
-    fields = "token_ids array<int>, decoded binary"
-    return with_fields(docs, per_row(there_and_back, fields, F.col(text), 2 * SLICE_BYTES))
+    return per_row(there_and_back, "token_ids array<int>, decoded binary", text, 2 * SLICE_BYTES)
 
 
 def encoded_length(text: Column, tokenizer: Tokenizer) -> Column:

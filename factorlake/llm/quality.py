@@ -8,16 +8,26 @@ from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorlake.llm.arrays import covered, first_seen, number_rows, offsets_of, owners_of, ranges, sums
+from factorlake.llm.arrays import covered, first_seen, number_rows, offsets_of, owners_of, ranges, scramble, sums
+from factorlake.llm.html_tokens import page_tokens
 from factorlake.llm.kernels import Columns, lists, numbers, per_row, per_slice, with_fields
 from factorlake.llm.line_crf import LineModel, fit_line_model
-from factorlake.llm.texts import Texts, Words
+from factorlake.llm.texts import Texts, Words, to_strings
+from factorlake.operators.latest import dedupe_latest
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
+# Words of menus, notices and footers, in English, German, French and Spanish.
+FURNITURE_WORDS = (
+    "accept advertisement back cart click comments contact cookie cookies copyright faq follow home login logout "
+    "menu navigation newsletter next policy powered previous privacy register reserved rights search settings share "
+    "sign sitemap skip sponsored subscribe terms top unsubscribe anmelden datenschutz impressum startseite vorbehalten "
+    "accueil confidentialité connexion réservés inicio privacidad reservados"
+).split()
 
 # The features of a line, all between 0 and 1, with their weights before any label is seen.
 _PRIOR_WEIGHTS = {
@@ -31,6 +41,10 @@ _PRIOR_WEIGHTS = {
     "stutter": -5.0,
     "repeated_words": -2.0,
     "repeated_line": -2.0,
+    "fragment": -1.0,
+    "fragment_at_edge": -1.0,
+    "furniture_words": -8.0,
+    "copyright_sign": -4.0,
 }
 DEFAULT_MODEL = LineModel(np.array(list(_PRIOR_WEIGHTS.values())), np.array([[0.5, -0.5], [-0.5, 0.5]]))
 
@@ -89,6 +103,12 @@ class _Lines:
         self.classes = tally.reshape(-1, 8)[1:].T
         self.chars = self.classes[:_SPACE].sum(axis=0)
         self.stutters = sums(np.diff(words.ids, prepend=-1) == 0, word_offsets)
+        lowered = Texts.of(words.vocabulary).ascii_lower().to_arrow()
+        furniture = pa.array([word + stop for word in FURNITURE_WORDS for stop in ("", ".")], pa.large_binary())
+        is_furniture = pc.is_in(lowered, furniture).to_numpy(zero_copy_only=False)
+        self.furniture_words = sums(is_furniture[words.ids], word_offsets)
+        is_sign = pc.starts_with(lowered, "©").to_numpy(zero_copy_only=False)
+        self.copyright_signs = sums(is_sign[words.ids], word_offsets)
         self.last_bytes = texts.data[words.ends[word_offsets[1:] - 1] - 1]
 
     def features(self) -> np.ndarray:
@@ -97,9 +117,12 @@ class _Lines:
 
         # The added constants keep very short lines from reaching extreme shares.
         chars, words = self.chars + 8, self.words + 2
+        sentence_end, counts = np.isin(self.last_bytes, list(b".!?")), np.diff(self.offsets)
+        fragment = ~sentence_end & (self.words <= 6) & (self.chars <= 40)
+        place = ranges(np.zeros_like(counts), counts)
         features = {
             "line": np.ones(len(words)),
-            "sentence_end": np.isin(self.last_bytes, list(b".!?")),
+            "sentence_end": sentence_end,
             "short": self.words <= 3,
             "symbols": ramp(self.classes[_SYMBOL] / chars, 0.01, 0.08),
             "capitals": ramp(self.classes[_UPPER] / chars, 0.2, 0.6),
@@ -108,6 +131,10 @@ class _Lines:
             "stutter": ramp(self.stutters / words, 0.15, 0.4),
             "repeated_words": self.repeat_words / words,
             "repeated_line": self.repeated,
+            "fragment": fragment,
+            "fragment_at_edge": fragment & ((place < 2) | (place >= np.repeat(counts, counts) - 2)),
+            "furniture_words": ramp(self.furniture_words / words - 0.12 * sentence_end, 0.12, 0.3),
+            "copyright_sign": (self.copyright_signs > 0) & (self.words <= 30),
         }
         return np.column_stack([features[name] for name in _PRIOR_WEIGHTS])
 
@@ -132,35 +159,71 @@ def _judge(column: pa.Array, model: LineModel, rules: QualityRules) -> Columns:
     }
 
 
-def _excerpts(labelled: pa.RecordBatch) -> Columns:
-    """The features of a few neighbouring lines of each text, from a place that its key chooses."""
-    lines = _Lines(labelled["text"])
+def _excerpts(lines: _Lines, keys: np.ndarray, labels: np.ndarray) -> Columns:
+    """All lines of some texts in runs of a few, each run with a random key."""
     counts = np.diff(lines.offsets)
-    taken = np.minimum(counts, _EXCERPT_LINES)
-    starts = lines.offsets[:-1] + numbers(labelled, "key")[0] % (counts - taken + 1)
-    features = lists(lines.features()[ranges(starts, taken)].ravel(), offsets_of(taken * len(_PRIOR_WEIGHTS)))
-    return {"key": labelled["key"], "quality": labelled["quality"], "lines": taken, "features": features}
+    place = ranges(np.zeros_like(counts), counts)
+    starts = np.flatnonzero(place % _EXCERPT_LINES == 0)
+    offsets = np.append(starts, len(place))
+    return {
+        "key": scramble((np.repeat(keys, counts) + place)[starts].view(np.uint64)).view(np.int64),
+        "labels": lists(labels.astype(np.int64), offsets),
+        "features": lists(lines.features().ravel(), offsets * len(_PRIOR_WEIGHTS)),
+    }
+
+
+def _document_excerpts(labelled: pa.RecordBatch) -> Columns:
+    lines, (keys, quality) = _Lines(labelled["text"]), numbers(labelled, "key", "quality")
+    return _excerpts(lines, keys, np.repeat(quality, np.diff(lines.offsets)))
+
+
+def page_lines(page: str) -> tuple[str, list[bool]]:
+    """All blocks of a page as lines, and which of them its ``<article>`` holds; nothing for a page without one."""
+    blocks = [token for token in page_tokens(page) if token.words]
+    declared = [block.is_declared for block in blocks]
+    return ("\n".join(block.text for block in blocks), declared) if any(declared) else ("", [])
+
+
+def _page_excerpts(pages: pa.RecordBatch) -> Columns:
+    texts, declared = zip(*map(page_lines, to_strings(pages["html"])))
+    lines = _Lines(pa.array(texts))
+    # An article can be junk too, and must not teach that junk is content.
+    plausible = DEFAULT_MODEL.decode(lines.features(), lines.offsets)
+    return _excerpts(lines, *numbers(pages, "key"), np.concatenate(declared).astype(bool) & plausible)
+
+
+def _sample(rows: DataFrame, keys: DataFrame, id_column: str, count: int) -> DataFrame:
+    """One row for each of the ``count`` ids of least hash."""
+    chosen = keys.withColumn("key", F.xxhash64(id_column)).orderBy("key").limit(count)
+    return dedupe_latest(rows.join(F.broadcast(chosen), id_column), ["key"], [])
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> LineModel:
-    """Fit the line model to at most ``max_documents`` documents of ``labels``, chosen by a hash of their ``doc_id``.
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, pages: DataFrame | None = None, max_documents: int = 4000, max_pages: int = 500
+) -> LineModel:
+    """Fit the line model to all lines of at most ``max_documents`` labelled documents and ``max_pages`` pages.
 
-    A line takes the ``quality``, 0 or 1, of its document. Excerpts of different documents are spliced, so that the
-    model also sees labels change. Null labels are skipped, and of contradictory ones the lower counts. With too few
-    labelled lines the result is ``DEFAULT_MODEL``.
+    They are chosen by a hash of their id. A document's lines take its ``quality``, 0 or 1. A page's lines are content
+    within its ``<article>``, and boilerplate in the menus, adverts and footers around it. Excerpts of different texts
+    are spliced, so that the model also sees labels change. Null labels are skipped, and of contradictory ones the lower
+    counts. With too few labelled lines the result is ``DEFAULT_MODEL``.
     """
+    fields = "key long, labels array<long>, features array<double>"
     usable = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL")
     known = usable.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    chosen = known.withColumn("key", F.xxhash64("doc_id")).orderBy("key").limit(max_documents)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    excerpts = per_slice(sample, _excerpts, "key long, quality long, lines long, features array<double>", "text")
-    table = excerpts.orderBy("key", "features").limit(max_documents).toArrow()
-
-    line_labels = np.repeat(table["quality"].to_numpy(), table["lines"].to_numpy())
-    shape = (len(line_labels) // _SEQUENCE_LINES, _SEQUENCE_LINES)
-    if not shape[0]:
+    sample = _sample(docs.select("doc_id", "text"), known, "doc_id", max_documents)
+    excerpts = per_slice(sample, _document_excerpts, fields, "text")
+    if pages is not None:
+        sample = _sample(pages.select("page_id", "html"), pages.select("page_id").distinct(), "page_id", max_pages)
+        excerpts = excerpts.union(per_slice(sample, _page_excerpts, fields, "html"))
+    table = excerpts.toArrow().sort_by("key")
+
+    line_labels, features = (pc.list_flatten(table[name]).to_numpy() for name in ("labels", "features"))
+    if len(line_labels) < _SEQUENCE_LINES:
         return DEFAULT_MODEL
-    features = np.resize(table["features"].combine_chunks().flatten().to_numpy(), (*shape, len(_PRIOR_WEIGHTS)))
+    # The first lines fill up the last sequence.
+    shape = (-(-len(line_labels) // _SEQUENCE_LINES), _SEQUENCE_LINES)
+    features = np.resize(features, (*shape, len(_PRIOR_WEIGHTS)))
     return fit_line_model(features, np.resize(line_labels, shape), DEFAULT_MODEL)
 
 
@@ -179,7 +242,7 @@ def judge_quality(docs: DataFrame, model: LineModel = DEFAULT_MODEL, rules: Qual
     * ``kept``: nothing failed, and the content share at least equals its limit.
 
     A null or empty text has zeros and fails. Rows are judged one by one without a shuffle, so repeated rows are
-    judged alike and other columns pass through.
+    judged alike, other columns pass through, and an empty table gives no rows.
     """
     return with_fields(docs, _verdict(model, rules))
 

@@ -25,7 +25,7 @@ from factorlake.llm.texts import Texts
 from factorlake.llm.token_alignment import TokenizerPair, align_corpus
 from factorlake.llm.token_counts import length_histogram
 from factorlake.session import spread
-from factorlake.sources.tables import input_path, read_table
+from factorlake.sources.tables import input_path, read_table, read_table_or_nothing
 
 CORPUS_TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -69,7 +69,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article of every page, with weights learned from pages that declare theirs."""
+    """The article of every page, with weights learned from made-up layouts and from pages that declare theirs."""
     pages = read_corpus_table(spark, data_dir, "pages")
     extracted = html_extraction.extract_main_text(spread(pages, "page_id"), html_extraction.fit_extractor(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
@@ -82,10 +82,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_model.score_corpus(corpus, class_model.fit_class_model(corpus))
 
 
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.LineModel:
+    """The line model of ``docs``, from a folder's ``labels`` and, if it has any, its ``pages``."""
+    pages = read_table_or_nothing(spark, input_path(data_dir, "pages"), CORPUS_TABLES["pages"])
+    return quality.fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels"), pages)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document stays and why, by a line model fitted to the labelled ones."""
-    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    model = quality.fit_quality_model(docs, labels)
+    """Whether each document stays and why, by a line model fitted to labelled documents and pages."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = quality_model(spark, docs, data_dir)
     judged = quality.judge_quality(spread(docs.select("doc_id", "text"), "doc_id"), model)
     return judged.drop("text", "line_is_content")
 

@@ -51,6 +51,16 @@ def test_each_stage_takes_effect_and_passes_other_columns_on(spark, folder):
     assert all(column(docs, "round_trips"))
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_with_null_empty_and_repeated_rows_and_clashing_names(spark, folder, name, stage):
+    data_dir = folder([(0, None), (1, ""), (2, CLEAN), (2, CLEAN), (None, LEAK)])
+    clashing = ("decoded", "digest", "key", "weak", "count")
+    docs = with_clashing(read_corpus_table(spark, data_dir, "documents"), *clashing)
+    survivors = {"quality": [None, 2, 2], "near_duplicates": [None, 0, 1, 2], "decontamination": [0, 1, 2, 2]}
+    expected = [(doc_id, *["mine"] * len(clashing)) for doc_id in survivors.get(name, [None, 0, 1, 2, 2])]
+    assert rows(stage(spark, docs, data_dir), "doc_id", *clashing) == expected
+
+
 def test_a_corpus_of_which_nothing_stays(spark, folder):
     assert rows(corpus_pipeline.run(spark, folder(enumerate(ODD_TEXTS)))) == []
 

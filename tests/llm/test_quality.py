@@ -1,7 +1,7 @@
 """The line model against enumeration, the counts against plain loops, and the verdict on held-out labels."""
 
 from collections import Counter
-from itertools import product
+from itertools import compress, product
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +76,31 @@ def test_accuracy_on_held_out_labels(spark, sample):
     assert np.mean(column(judged.where("quality = 0"), "kept")) < 0.1
 
 
+def test_lines_of_held_out_pages_and_ordinary_boilerplate(spark, sample):
+    docs, labels, pages = (queries.read_corpus_table(spark, sample, name) for name in ("documents", "labels", "pages"))
+    model = quality.fit_quality_model(docs, labels, pages.where("page_id % 2 = 0"))
+    held_out = [quality.page_lines(page) for n, page in sample_rows(sample, "pages", "page_id", "html") if n % 2]
+    articles = pa.array(["\n".join(compress(text.split("\n"), declared)) for text, declared in held_out])
+    texts, truth = zip(*compress(held_out, quality._judge(articles, model, quality.QualityRules())["kept"]))
+    found = quality._judge(pa.array(texts), model, quality.QualityRules())["line_is_content"].flatten()
+    assert np.mean(found.to_numpy(zero_copy_only=False) == np.concatenate(truth)) > 0.9
+
+    notices = "Accept all cookies\nSkip to main content\nPrivacy Policy\nOur team\nAll rights reserved.\nBack to top"
+    story = "She went back home after the contest.\nThe jury had accepted her terms, and the prize was hers."
+    assert column(quality.judge_quality(documents([notices, story]), model), "content_share", "doc_id") == [0, 1]
+
+
+def test_every_line_of_a_labelled_document_is_trained_on(monkeypatch):
+    monkeypatch.setattr(quality, "fit_line_model", lambda features, labels, prior: labels)
+    docs = documents("\n".join(prose(seed + n, 9) for n in range(size)) for seed, size in [(0, 100), (200, 28)])
+    trained_on = quality.fit_quality_model(docs, table("doc_id long, quality long", [(0, 1), (1, 0)]))
+    assert (trained_on.size, trained_on.sum()) == (128, 100)
+
+
 def test_the_sample_documents(spark, sample):
     expected = [(doc_id, *by_brute_force(text)) for doc_id, text in sample_rows(sample, "documents", "doc_id", "text")]
-    assert rows(queries.quality_verdicts(spark, sample), "doc_id", *COUNTS) == sorted(expected)
+    verdicts = rows(queries.quality_verdicts(spark, sample), "doc_id", *COUNTS, "kept")
+    assert [row[:-1] for row in verdicts] == sorted(expected)
+    labels = dict(sample_rows(sample, "labels", "doc_id", "quality"))
+    agreeing = [kept == (labels[doc_id] and not failed) for doc_id, *_, failed, kept in verdicts if doc_id in labels]
+    assert np.mean(agreeing) > 0.99
