@@ -204,7 +204,8 @@ def load_tokenizer(path: str | None = None, pattern: str = DEFAULT_PATTERN) -> T
 def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
     """Append ``token_ids``, the ids of each whole text, replacing any column of that name. Nothing is shuffled.
 
-    A null or empty text has an empty list. Repeated rows are encoded alike, and other columns pass through.
+    A null or empty text has an empty list. Repeated rows are encoded alike, other columns pass through, and an empty
+    table gives no rows.
     """
     ids = per_row(lambda texts: {"ids": tokenizer.encode(texts)}, "ids array<int>", F.col(text), 2 * SLICE_BYTES)
     return docs.withColumn("token_ids", ids["ids"])

@@ -33,6 +33,7 @@ class IndexSettings:
         cell_rows: Rows that a cell should hold on average.
         max_centroids: The largest codebook. Its square bounds the table of cells that is broadcast.
         sample_rows: The most rows, drawn by a hash of their ids, on which the codebooks are fitted.
+        sample_values: The most components that this sample may have in all, which makes it smaller for long vectors.
         trial_queries: The most distinct vectors of that sample for which recall is measured.
         block_rows: About the most entries, and the most queries, that meet in one group.
     """
@@ -40,6 +41,7 @@ class IndexSettings:
     cell_rows: int = 16
     max_centroids: int = 1024
     sample_rows: int = 32_768
+    sample_values: int = 1 << 23
     trial_queries: int = 256
     block_rows: int = 16_384
 
@@ -74,10 +76,10 @@ def build_index(
     total, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     sample = np.ones((1, 2))
     if total:
-        draw = F.xxhash64("vec_id")
-        drawn = rows.where(F.pmod(draw, F.lit(total)) < 2 * settings.sample_rows).orderBy(draw, "vector")
+        draw, wanted = F.xxhash64("vec_id"), min(settings.sample_rows, settings.sample_values // width + 1)
+        drawn = rows.where(F.pmod(draw, F.lit(total)) < 2 * wanted).orderBy(draw, "vector")
         # The draw can miss every row only if nearly all of them share a few ids.
-        drawn = drawn.limit(settings.sample_rows).toArrow() or rows.orderBy(draw, "vector").limit(1).toArrow()
+        drawn = drawn.limit(wanted).toArrow() or rows.orderBy(draw, "vector").limit(1).toArrow()
         sample = as_matrix(drawn["vector"], width)
         sample = sample[first_seen(number_rows(sample))]
     size = min(math.isqrt(total // settings.cell_rows) + 1, settings.max_centroids)
