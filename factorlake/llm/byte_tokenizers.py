@@ -34,6 +34,7 @@ _SPACE_MARK = "▁"
 _BYTES_PER_CALL = 1 << 14
 _BYTES_PER_SLICE = 1 << 18
 _WORDS_PER_LINE = 64
+_REMEMBERED_BYTES = 8 << 20
 
 
 def _word_starts(data: np.ndarray, by_words: bool) -> np.ndarray:
@@ -49,6 +50,9 @@ class Tokens(NamedTuple):
     ids: np.ndarray
     offsets: np.ndarray
 
+    def followed_by(self, more: Tokens) -> Tokens:
+        return Tokens(np.append(self.ids, more.ids), np.append(self.offsets, len(self.ids) + more.offsets[1:]))
+
 
 class ByteTokenizer(ABC):
     """A tokenizer that travels as the content of its file, and is opened in the worker that first uses it.
@@ -154,21 +158,41 @@ def _words(texts: Texts, cut: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
     return Texts(data, cuts).to_arrow().dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
-def encode_alike(column: pa.Array, cutters: Sequence[ByteTokenizer]) -> Iterator[tuple[slice, list[Tokens]]]:
-    """Slice by slice, the tokens of a space and each text by each tokenizer. Every distinct word is encoded once.
-
-    A text has no tokens if it is null or empty, or if any of the tokenizers does not spell exactly its bytes.
-    """
-    words, offsets = _words(Texts.of(column), all(cutter.by_words for cutter in cutters))
-    vocabularies, faithful = zip(*(cutter.encode(words.dictionary) for cutter in cutters))
-    numbers, counts = words.indices.to_numpy(), np.diff(offsets)
-    intact = sums(~np.logical_and.reduce(faithful)[numbers], offsets) == 0
-    numbers, offsets = numbers[np.repeat(intact, counts)], offsets_of(counts * intact)
-
-    def spelled_out(known: Tokens, bounds: np.ndarray) -> Tokens:
-        own = numbers[bounds[0] : bounds[-1]]
-        sizes = known.offsets[own + 1] - known.offsets[own]
-        return Tokens(known.ids[ranges(known.offsets[own], sizes)], offsets_of(sizes)[bounds - bounds[0]])
-
-    for rows in slices(column, _BYTES_PER_SLICE):
-        yield rows, [spelled_out(known, offsets[rows.start : rows.stop + 1]) for known in vocabularies]
+class JointEncoder:
+    """Encodes texts with several tokenizers, and remembers the tokens of the first words that it meets."""
+
+    def __init__(self, cutters: Sequence[ByteTokenizer]) -> None:
+        self._cutters, self._words = cutters, pa.array([], pa.large_binary())
+        self._tokens, faithful = zip(*(cutter.encode(self._words) for cutter in cutters))
+        self._faithful = faithful[0]
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, list[Tokens], np.ndarray]:
+        """The place of each distinct word among tokens that include its own, and which places all spell faithfully."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().astype(np.int64)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        added, spelled = zip(*(cutter.encode(new) for cutter in self._cutters))
+        tokens = [known.followed_by(more) for known, more in zip(self._tokens, added)]
+        faithful = np.append(self._faithful, np.logical_and.reduce(spelled))
+        if self._words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._tokens, self._faithful = pa.concat_arrays([self._words, new]), tokens, faithful
+        return places, tokens, faithful
+
+    def encode(self, column: pa.Array) -> Iterator[tuple[slice, list[Tokens]]]:
+        """Slice by slice, the tokens of a space and each text by each tokenizer.
+
+        A text has no tokens if it is null or empty, or if any of the tokenizers does not spell exactly its bytes.
+        """
+        words, offsets = _words(Texts.of(column), all(cutter.by_words for cutter in self._cutters))
+        places, vocabularies, faithful = self._look_up(words.dictionary)
+        numbers, counts = places[words.indices.to_numpy()], np.diff(offsets)
+        intact = sums(~faithful[numbers], offsets) == 0
+        numbers, offsets = numbers[np.repeat(intact, counts)], offsets_of(counts * intact)
+
+        def spelled_out(known: Tokens, bounds: np.ndarray) -> Tokens:
+            starts = known.offsets[own := numbers[bounds[0] : bounds[-1]]]
+            sizes = known.offsets[own + 1] - starts
+            return Tokens(known.ids[ranges(starts, sizes)], offsets_of(sizes)[bounds - bounds[0]])
+
+        for rows in slices(column, _BYTES_PER_SLICE):
+            yield rows, [spelled_out(known, offsets[rows.start : rows.stop + 1]) for known in vocabularies]

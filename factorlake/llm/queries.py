@@ -6,23 +6,22 @@ Where an operator's output is bulky, the query gives its size and a digest, by w
 from __future__ import annotations
 
 import hashlib
+from functools import partial
+from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlake.llm import bpe, chat, class_model, decontamination, html_extraction, pii, quality
-from factorlake.llm.arrays import offsets_of, ranges
 from factorlake.llm.byte_tokenizers import ByteLevelTokenizer, PieceTokenizer
-from factorlake.llm.kernels import Columns, per_row, slices, use_small_batches
+from factorlake.llm.kernels import Columns, per_row, use_small_batches
 from factorlake.llm.near_duplicates import Similarity, near_duplicate_groups
 from factorlake.llm.nearest_neighbours import nearest_neighbours
 from factorlake.llm.pii_patterns import PATTERN_KINDS
 from factorlake.llm.repeated_passages import remove_repeated_passages
 from factorlake.llm.texts import Texts
-from factorlake.llm.token_alignment import TokenizerPair, align_corpus
+from factorlake.llm.token_alignment import TokenizerPair, align_corpus, packed_tokens
 from factorlake.llm.token_counts import length_histogram
 from factorlake.session import spread
 from factorlake.sources.tables import input_path, read_table, read_table_or_nothing
@@ -147,34 +146,20 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
-def _written_groups(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> Texts:
-    """Each document's groups in the form ``a1,a2|b1;a3|b2,b3;``."""
-    sizes = np.column_stack([pc.list_flatten(side).to_numpy() for side in (a_sizes, b_sizes)])
-    bounds = offsets_of(sizes.ravel())
-    ids = np.empty(bounds[-1], np.int64)
-    for side, own in enumerate((a_ids, b_ids)):
-        ids[ranges(bounds[side:-1:2], sizes[:, side])] = pc.list_flatten(own).to_numpy()
-    written = Texts.of(pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), ",", ""))
-    data = written.data.copy()
-    data[written.offsets[bounds[1::2]] - 1] = ord("|")
-    data[written.offsets[bounds[2::2]] - 1] = ord(";")
-    return Texts(data, written.offsets[bounds[2 * offsets_of(pc.list_value_length(a_sizes).to_numpy())]])
-
-
-def _digest_groups(*columns: pa.Array) -> pa.Array:
-    parts = (_written_groups(*(column[rows] for column in columns)) for rows in slices(columns[0], 1 << 18))
-    texts = (text for part in parts for text in part.to_arrow().to_pylist())
-    return pa.array([hashlib.sha256(text[:-1]).hexdigest() if text else "" for text in texts], pa.string())
+def _digest_groups(packed: pa.Array, written: pa.Array) -> Columns:
+    """A digest of each document's groups in the form ``a1,a2|b1;a3|b2,b3``, given how each packed token is written."""
+    tokens = packed_tokens(packed)
+    data, offsets = Texts.of(written.take(tokens.ids))
+    bounds = pairwise(offsets[tokens.offsets].tolist())
+    return {"hex": [hashlib.sha256(data[first : end - 1]).hexdigest() if end > first else "" for first, end in bounds]}
 
 
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a byte-level and a SentencePiece vocabulary line up on every document, and how usual its links are."""
     docs = spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
-    aligned = align_corpus(docs, TokenizerPair(ByteLevelTokenizer(), PieceTokenizer()))
-    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
-    described = aligned.select(
-        "doc_id",
-        *(F.size(column).cast("long").alias(name) for name, column in counted.items()),
-        F.arrow_udf(_digest_groups, "string")("a_ids", "b_ids", "a_sizes", "b_sizes").alias("groups_sha256"),
-    )
-    return described.select("doc_id", *counted, "n_links", "n_best", "count_sum", "groups_sha256")
+    pair = TokenizerPair(ByteLevelTokenizer(), PieceTokenizer())
+    written = pa.array([f"{n}{mark}" for n in range(max(len(side.sizes) for side in pair)) for mark in ",|,;"])
+    digest = per_row(partial(_digest_groups, written=written), "hex string", F.col("packed"))["hex"]
+    sizes = ("doc_id", "n_a", "n_b", "n_groups")
+    described = align_corpus(docs, pair).select(*sizes, digest.alias("groups_sha256"))
+    return described.select(*sizes, "n_links", "n_best", "count_sum", "groups_sha256")

@@ -12,23 +12,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from factorlake.functions.columns import quoted
 from factorlake.llm.arrays import offsets_of, owners_of, ranges
-from factorlake.llm.byte_tokenizers import ByteTokenizer, encode_alike
-from factorlake.llm.kernels import Columns, lists, per_partition, slices, unused_name
+from factorlake.llm.byte_tokenizers import ByteTokenizer, JointEncoder, Tokens
+from factorlake.llm.kernels import Columns, lists, per_partition, per_row, slices, unused_name
+from factorlake.llm.texts import Texts
 from factorlake.workspace import Workspace
 
 # The most id pairs that are broadcast.
 BROADCAST_PAIRS = 1_000_000
-_ALIGNED = ("a_ids", "b_ids", "a_sizes", "b_sizes")
-# Words repeat within a slice of texts, so a large one saves encoding.
+# A packed token is a 32-bit number: its id, then a bit for B, and then a bit for the last of its side in its group.
+_IS_B, _IS_LAST, _MARK_BITS = 2, 1, 2
+_ALIGNED = "n_a long, n_b long, n_groups long, packed binary"
 _TEXT_SLICE_BYTES = 3 << 20
-_TOKEN_SLICE = 1 << 16
 
 
 class TokenizerPair(NamedTuple):
@@ -76,22 +76,53 @@ def link_tokens(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.
     return owners_of(counts), ranges(first, counts)
 
 
+def _pack(a: Tokens, b: Tokens, pair: TokenizerPair) -> list[pa.Array | np.ndarray]:
+    labels = label_groups(np.cumsum(pair.a.sizes[a.ids]), np.cumsum(pair.b.sizes[b.ids]))
+    a_before, b_before = (offsets_of(np.bincount(side)) for side in labels)
+    packed = np.empty(len(a.ids) + len(b.ids), "<i4")
+    packed[np.arange(len(a.ids)) + b_before[labels[0]]] = a.ids << _MARK_BITS
+    packed[np.arange(len(b.ids)) + a_before[labels[1] + 1]] = b.ids << _MARK_BITS | _IS_B
+    packed[np.concatenate((a_before[1:] + b_before[:-1], a_before[1:] + b_before[1:])) - 1] |= _IS_LAST
+    counts = map(np.diff, (a.offsets, b.offsets, np.searchsorted(a_before, a.offsets)))
+    return [*counts, Texts(packed.view(np.uint8), 4 * (a.offsets + b.offsets)).to_arrow().cast(pa.binary())]
+
+
+def packed_tokens(column: pa.Array) -> Tokens:
+    """A column of packed alignments as numbers."""
+    data, offsets = Texts.of(column)
+    return Tokens(data.view("<i4"), offsets // 4)
+
+
 def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
-    """Replace ``text`` by ``a_ids`` and ``b_ids``, and by ``a_sizes`` and ``b_sizes``: how many each group has."""
-    others = docs.drop("text", *_ALIGNED)
+    """Replace ``text`` by its numbers of tokens and groups, and by ``packed``, which :func:`groups_of` unfolds.
+
+    As one value per text, the tokens are stored and read several times faster than as lists.
+    """
+    added = StructType.fromDDL(_ALIGNED)
+    others = docs.drop("text", *added.names)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = JointEncoder(pair)
         for batch in (whole[rows] for whole in batches for rows in slices(whole.column(0), _TEXT_SLICE_BYTES)):
             pa.default_memory_pool().release_unused()
-            for rows, (a, b) in encode_alike(batch.column(0), pair):
-                ends = np.cumsum(pair.a.sizes[a.ids]), np.cumsum(pair.b.sizes[b.ids])
-                a_sizes, b_sizes = (np.bincount(labels).astype(np.int32) for labels in label_groups(*ends))
-                groups = np.searchsorted(offsets_of(a_sizes), a.offsets)
-                aligned = [lists(*a), lists(*b), lists(a_sizes, groups), lists(b_sizes, groups)]
-                yield pa.record_batch([*batch[rows].columns[1:], *aligned], [*batch.column_names[1:], *_ALIGNED])
+            for rows, sides in encoder.encode(batch.column(0)):
+                columns = [*batch[rows].columns[1:], *_pack(*sides, pair)]
+                yield pa.record_batch(columns, [*batch.column_names[1:], *added.names])
+
+    return docs.select("text", *map(quoted, others.columns)).mapInArrow(align, StructType([*others.schema, *added]))
+
+
+def groups_of(packed: Column) -> Column:
+    """A packed alignment as a list of its groups, each with its ids ``a`` and ``b``."""
+
+    def unfold(column: pa.Array) -> Columns:
+        tokens, offsets = packed_tokens(column)
+        bounds = np.append(0, np.flatnonzero(tokens & _IS_LAST) + 1)
+        sides = lists(tokens >> _MARK_BITS, bounds)
+        groups = pa.StructArray.from_arrays([sides.take(np.arange(first, len(sides), 2)) for first in (0, 1)], "ab")
+        return {"groups": lists(groups, np.searchsorted(bounds, offsets) // 2)}
 
-    schema = StructType([*others.schema, *(StructField(name, ArrayType(IntegerType())) for name in _ALIGNED)])
-    return docs.select("text", *map(quoted, others.columns)).mapInArrow(align, schema)
+    return per_row(unfold, "groups array<struct<a: array<int>, b: array<int>>>", packed)["groups"]
 
 
 class _Links(NamedTuple):
@@ -103,10 +134,11 @@ class _Links(NamedTuple):
     def distinct(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         """Slice by slice: the documents' keys; and for each pair in a document, its owner, itself and its links."""
         n_pairs = len(self.a_bytes) * len(self.b_bytes)
-        for part in (batch[rows] for batch in batches for rows in slices(batch["a_ids"], _TOKEN_SLICE)):
-            a_ids, b_ids = (pc.list_flatten(part[name]).to_numpy().astype(np.int64) for name in ("a_ids", "b_ids"))
+        for part in (batch[rows] for batch in batches for rows in slices(batch["packed"])):
+            tokens, n_a = packed_tokens(part["packed"]).ids, part["n_a"].to_numpy()
+            a_ids, b_ids = ((tokens[tokens & _IS_B == side] >> _MARK_BITS).astype(np.int64) for side in (0, _IS_B))
             in_a, in_b = link_tokens(np.cumsum(self.a_bytes[a_ids]), np.cumsum(self.b_bytes[b_ids]))
-            owners = owners_of(pc.list_value_length(part["a_ids"]).to_numpy())[in_a]
+            owners = owners_of(n_a)[in_a]
             pairs = a_ids[in_a] * len(self.b_bytes) + b_ids[in_b]
             held, times = np.unique(owners * n_pairs + pairs, return_counts=True)
             yield part["key"].to_numpy(), *np.divmod(held, n_pairs), times
@@ -163,7 +195,7 @@ def align_corpus(docs: DataFrame, pair: TokenizerPair, broadcast_pairs: int = BR
     links, key = _Links(pair.a.sizes, pair.b.sizes), unused_name(docs, "row")
     with Workspace(docs.sparkSession) as work:
         aligned = work.result(align_tokens(docs, pair).withColumn(key, F.monotonically_increasing_id()))
-        ids = aligned.select(F.col(key).alias("key"), "a_ids", "b_ids")
+        ids = aligned.select(F.col(key).alias("key"), "n_a", "packed")
         counts = work.result(_count_pairs(ids, links))
         held = per_partition(ids, links.by_document, "key long, pairs array<long>, times array<int>")
         held = held.select("key", F.inline(F.arrays_zip("pairs", "times")).alias("pair", "times"))

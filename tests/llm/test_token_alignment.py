@@ -13,16 +13,17 @@ import sentencepiece
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from factorlake.llm import bpe, queries
 from factorlake.llm.byte_tokenizers import (
     DEFAULT_BYTE_LEVEL,
     DEFAULT_PIECES,
     ByteLevelTokenizer,
+    JointEncoder,
     PieceTokenizer,
-    encode_alike,
 )
-from factorlake.llm.token_alignment import TokenizerPair, align_corpus, label_groups, link_tokens
+from factorlake.llm.token_alignment import TokenizerPair, align_corpus, groups_of, label_groups, link_tokens
 from tests.builders import rows, table
 from tests.llm.corpora import DOCS, ODD_TEXTS, documents, dying_once, prose, sample_rows, with_clashing
 
@@ -93,14 +94,16 @@ def test_one_group_of_a_million_staggered_tokens():
     assert not np.concatenate(label_groups(a, b)).any()
 
 
-def test_encoding_by_words_equals_encoding_whole_texts():
+def test_encoding_by_words_equals_encoding_whole_texts(monkeypatch):
+    monkeypatch.setattr("factorlake.llm.byte_tokenizers._REMEMBERED_BYTES", 5000)
     own = TokenizerPair(ByteLevelTokenizer(), PieceTokenizer())
     assert own.a.by_words and own.b.by_words
+    encoder = JointEncoder(own)
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.text("   \n\t\x85  　▁\x00\x1c'sé1.я語😀") | st.text(), min_size=1, max_size=6))
     def check(texts):
-        ((_, sides),) = encode_alike(pa.array(texts, pa.string()), own)
+        ((_, sides),) = encoder.encode(pa.array(texts, pa.string()))
         for side, tokens in enumerate(sides):
             found = [part.tolist() for part in np.split(tokens.ids, tokens.offsets[1:])][:-1]
             assert found == [[n for n, _ in whole_text_tokens(text)[side]] for text in texts]
@@ -130,8 +133,10 @@ def test_rare_pairs_are_joined_instead_of_broadcast(pair, broadcast_pairs, witho
 
 
 def test_other_columns_stay_and_an_empty_table_gives_no_rows(pair):
-    docs = with_clashing(documents(["Hello"]), "key", "row_0", "pair", "a_ids", "n_links")
-    aligned = align_corpus(docs, pair).select("key", "row_0", "pair", "a_sizes", "n_links")
-    assert rows(aligned) == [("mine", "mine", "mine", [1], 1, 1, 1)]
+    docs = with_clashing(documents(["Hello 42", None]), "key", "row_0", "pair", "packed", "n_links")
+    aligned = align_corpus(docs, pair).select("key", "row_0", "pair", groups_of(F.col("packed")), "n_links")
+    a, b = ([n for n, _ in side] for side in whole_text_tokens("Hello 42"))
+    groups = [(a[:1], b[:1]), (a[1:], b[1:])]
+    assert rows(aligned) == [("mine", "mine", "mine", [], 0, 0, 0), ("mine", "mine", "mine", groups, 4, 4, 4)]
     nothing = align_corpus(documents([]), pair)
     assert rows(nothing.select("doc_id")) == rows(nothing.pairs) == []
