@@ -80,6 +80,8 @@ _USAGES = (
     _Usage(None, "%-###-#####-#|0-###-#####-#|0-##-######-#|978##########|##########", "|ISBN|ISBN:|timestamp|order"),
     _Usage(None, _DIGESTS, "commit|checksum|checksum:|md5:|md5|sha1:|sha256:|hash|digest:|revision", weight=3),
     _Usage(None, _PLACES, "||||in|at|from|to|by|the|The", weight=10),
+    # A given name alone identifies nobody.
+    _Usage(None, "{G}", "||.|.|.|by|to|with|and", weight=3),
     _Usage(None, _AUDIENCES, "Dear", weight=3),
     _Usage(None, "{w}|{w} {w}|the|not", "password|password is|name is|patient|born|call|card|dear", weight=2),
 )
