@@ -18,6 +18,7 @@ from factorlake.operators.identifiers import universe_shares
 from factorlake.operators.reports import silver_rows
 from factorlake.plans import features, fundamentals, landing
 from factorlake.plans.end_to_end import FullRun
+from factorlake.queries.inputs import Inputs
 from factorlake.sources.store import EntityStore
 from tests.builders import bar, closes, day, document, fetch, padded, record, report, rows, table
 
@@ -138,6 +139,19 @@ def test_the_commands_build_on_each_other(lake, sample):
     assert sum(count for path, count in listing if path.startswith("features/")) == lake.features.read().count()
 
 
+def test_the_commands_that_grow_screen_and_tune(spark, lake, sample):
+    inputs, bars = Inputs(spark, sample), lake.path("delivery")
+    fundamentals.build_silver(lake, inputs["stored_reports"])
+    built = features.build_features(lake, inputs.silver(), *inputs.market())
+    inputs.prices().write.parquet(bars)
+    for command in ["shares", f"append 0 {bars}", "factors", "screen", "tune --epochs 1 --dropout 0.1"]:
+        cli.main(["--inputs", sample, "--lake", lake.root, *command.split()])
+    assert spark.read.parquet(lake.path("growing_features")).count() == built.row_count
+    assert len(set(stored(lake, "reports/factor_correlations", "factor"))) == 228
+    assert len(stored(lake, "reports/factor_weights")) == 228
+    assert ReturnModel.load(lake.model_path).network.settings["dropout"] in (0, 0.1)
+
+
 def test_features_from_one_file_per_company_and_symbol(lake, tmp_path):
     for folder in ("inputs", "documents", "prices"):
         (tmp_path / folder).mkdir()
