@@ -173,9 +173,9 @@ def _class_ngrams(batches: Iterator[pa.RecordBatch], model: Probabilities, order
     yield {"ngram": np.flatnonzero(counts), "n": counts[counts > 0]}
 
 
-def _count_ngrams(blocks: DataFrame, model: Probabilities, order: int) -> np.ndarray:
+def _count_ngrams(blocks: DataFrame, model: Probabilities, order: int, work: Workspace) -> np.ndarray:
     counted = per_partition(blocks, partial(_class_ngrams, model=model, order=order), "ngram long, n long")
-    counted = counted.groupBy("ngram").agg(F.sum("n").alias("n")).toArrow()
+    counted = work.table(counted.groupBy("ngram").agg(F.sum("n").alias("n"))).toArrow()
     ngrams = np.zeros((len(model.transitions),) * order)
     ngrams.put(counted["ngram"].to_numpy(), counted["n"].to_numpy())
     return ngrams
@@ -187,14 +187,13 @@ def _word_contexts(batches: Iterator[pa.RecordBatch], model: Probabilities, n_sh
         yield context_packets(block.words, block.classes(model), tokens, len(model.transitions), n_shards)
 
 
-def _with_entries(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Send each block what the vocabulary knows of the words of its dictionary."""
+def _entries_by_block(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """For each ``block``, what the vocabulary knows of the words of its dictionary."""
     entries = blocks.select("block", F.posexplode("words").alias("slot", "word")).join(vocabulary, "word")
     moved_slot = F.when(F.isnotnull("moved_to"), F.col("slot"))
     sent = {"slots": "slot", "totals": "n", "moved_slots": moved_slot, "moved_to": "moved_to"}
     by_block = entries.repartition("block").groupBy("block")
-    known = by_block.agg(*(F.collect_list(column).alias(name) for name, column in sent.items()))
-    return blocks.join(Workspace(blocks.sparkSession).result(known), "block", "left").drop("block")
+    return by_block.agg(*(F.collect_list(column).alias(name) for name, column in sent.items()))
 
 
 def witten_bell(counts: np.ndarray) -> np.ndarray:
@@ -253,11 +252,11 @@ def _sweep_words(blocks: DataFrame, model: ClassModel, shape: ModelShape, work:
     known, tasks = model.probabilities, shuffle_partitions(blocks.sparkSession)
     n_shards = max(known.train_words // SHARD_WORDS, 4 * tasks)
     packets = per_partition(blocks, partial(_word_contexts, model=known, n_shards=n_shards), CONTEXTS)
-    exchange = partial(exchange_words, bigrams=_count_ngrams(blocks, known, 2), move_cost=shape.move_cost)
+    exchange = partial(exchange_words, bigrams=_count_ngrams(blocks, known, 2, work), move_cost=shape.move_cost)
     shards = packets.repartition(tasks, "shard").sortWithinPartitions("shard")
     moves = work.table(per_partition(shards, exchange, "key long, target int"))
     moved = _classified(model.vocabulary, known).join(moves, "key", "left")
-    return work.result(moved.select("word", "n", F.coalesce("target", "moved_to").alias("moved_to")))
+    return work.table(moved.select("word", "n", F.coalesce("target", "moved_to").alias("moved_to")))
 
 
 def fit_class_model(corpus: DataFrame, shape: ModelShape = ModelShape()) -> ClassModel:
@@ -267,17 +266,19 @@ def fit_class_model(corpus: DataFrame, shape: ModelShape = ModelShape()) -> Clas
     numbered = corpus.select("block", "held_out", "sizes", "tokens", "words")
     blocks = numbered.drop("block")
     with Workspace(corpus.sparkSession) as work:
-        vocabulary = work.result(counted.withColumn("moved_to", F.lit(None).cast("int")))
+        vocabulary = work.table(counted.withColumn("moved_to", F.lit(None).cast("int")))
         start = _cluster_units(blocks, vocabulary, shape, work)
         for _ in range(shape.word_sweeps):
             vocabulary = _sweep_words(blocks, ClassModel(start, vocabulary), shape, work)
-            blocks = _with_entries(numbered, work.table(vocabulary.dropna(subset="moved_to")))
+            moved = work.table(_entries_by_block(numbered, work.table(vocabulary.dropna(subset="moved_to"))))
+            blocks = numbered.join(moved, "block", "left").drop("block")
+        transitions = witten_bell(_count_ngrams(blocks, start, shape.order, work))
+        vocabulary = work.result(vocabulary)
 
     emission_totals = start.emission_totals.copy()
     by_class = _classified(vocabulary, start).groupBy("word_class").agg(F.sum("n"), F.count("*"))
     for number, tokens, words in by_class.collect():
         emission_totals[number] += tokens + words * (number != start.unit_classes[BOUNDARY])
-    transitions = witten_bell(_count_ngrams(blocks, start, shape.order))
     return ClassModel(replace(start, transitions=transitions, emission_totals=emission_totals), vocabulary)
 
 
@@ -289,6 +290,7 @@ def score_corpus(corpus: DataFrame, model: ClassModel) -> DataFrame:
     * ``base_score``: the log10 probability under add-one unigrams, as a yardstick.
     * ``score``, ``perplexity``: the log10 probability under the model, and its inverse per token.
     """
-    blocks = _with_entries(corpus.drop("counts"), model.vocabulary)
+    known = Workspace(corpus.sparkSession).result(_entries_by_block(corpus, model.vocabulary))
+    blocks = corpus.drop("counts").join(known, "block", "left").drop("block")
     scores = per_partition(blocks, partial(_score, model=model.probabilities), _SCORES)
     return scores.withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")))
