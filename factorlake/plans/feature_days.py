@@ -21,9 +21,10 @@ from factorlake.operators.prices import BAR_KEY, benchmark_bars, fill_benchmark,
 from factorlake.operators.tables import union_tables
 from factorlake.operators.timeseries import in_date_order, pct_change, so_far
 from factorlake.plans.lake import Lake, Written
-from factorlake.session import materialize
+from factorlake.session import hint_if_small, materialize, small_tasks
 from factorlake.sources.files import HadoopPath
-from factorlake.sources.store import EntityStore, Selection
+from factorlake.sources.store import EntityStore, Selection, Spans
+from factorlake.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +61,8 @@ class GrowingFeatures:
 
     @property
     def _tails(self) -> EntityStore:
-        return self.lake.store(f"state/{self.name}/tails", _TAILS, "ticker")
+        path = self.lake.path(f"state/{self.name}/tails")
+        return EntityStore(self.lake.spark, path, _TAILS, "ticker", small_entities=True, buckets=self.lake.buckets)
 
     @property
     def _benchmark(self) -> EntityStore:
@@ -84,27 +86,34 @@ class GrowingFeatures:
                 raise UnfinishedDeliveryError(f"Delivery {min(others)} was cut short. Apply it again first.")
             if str(delivery) not in started:
                 (receipts / f"{delivery}.started").write_json({})
-            self._apply(bars, delivery)
+            with Workspace(self.lake.spark) as steps, small_tasks(self.lake.spark):
+                self._apply(bars, delivery, steps)
             (receipts / f"{delivery}.done").write_json({})
         counts = self._tails.read().selectExpr("coalesce(sum(row_count), 0)", "count(*)").first()
         written = Written(self.store.read(), *counts)
         log.info("After delivery %d, %s has %d rows for %d tickers", delivery, self.name, *written[1:])
         return written
 
-    def _apply(self, bars: DataFrame, delivery: int) -> None:
+    def _apply(self, bars: DataFrame, delivery: int, steps: Workspace) -> None:
         version = ["fetched_at"] if "fetched_at" in bars.columns else []
         usable = usable_history(bars.select(*BAR_KEY, "close_px", *version), self.config)
-        closes = materialize(dedupe_latest(usable, BAR_KEY, version).drop(*version))
+        closes = steps.table(dedupe_latest(usable, BAR_KEY, version).drop(*version))
         before, arrived = self._benchmark.read(), benchmark_bars(closes, self.config)
         quotes = materialize(before.join(arrived, "trade_date", "left_anti").unionByName(arrived))
         calendar = materialize(_compared(fill_benchmark(quotes, self.config), fill_benchmark(before, self.config)))
 
-        fresh = materialize(unlabelled_features(self.silver, closes, self.universe, self.shares, self.config))
-        changes = fresh.select(*BAR_KEY).union(self._rows_on(calendar.filter("moved")))
-        series = materialize(self._recomputed(self._context(changes), fresh, calendar))
+        fresh = unlabelled_features(self.silver, closes, self.universe, self.shares, self.config)
+        if self._tails.read().isEmpty():
+            # With no history to merge in, the rows are labelled by the tasks that make them.
+            context = fresh.select("ticker", F.lit(0).alias("earlier"), *_REMEMBERED).limit(0)
+        else:
+            fresh = steps.table(fresh)
+            context = self._context(fresh.select(*BAR_KEY).union(self._rows_on(calendar.filter("moved"))))
+        series = steps.table(self._worth_keeping(self._recomputed(context, fresh, calendar)))
         if not series.isEmpty():
-            touched = series.filter("needs_growth or needs_label")
-            self.store.update(Selection(touched, *BAR_KEY), lambda stored: _patched(stored, touched, delivery))
+            touched = series.filter(F.isnotnull("change")).select("ticker", *_REMEMBERED, "change.*")
+            spans = Spans(touched, *BAR_KEY)
+            self.store.update(spans, lambda stored: _patched(stored, touched, delivery), gathered=True)
             self._tails.replace(self._tails_of(series), Selection(series, "ticker"))
         if not arrived.isEmpty():
             self._benchmark.replace(quotes, Selection(quotes, "ticker"))
@@ -117,8 +126,8 @@ class GrowingFeatures:
 
     def _context(self, changes: DataFrame) -> DataFrame:
         """Each changed ticker's rows from far enough before its first change, and how many lie ``earlier``."""
-        since = changes.groupBy("ticker").agg(F.min("trade_date").alias("since"))
-        tails = materialize(self._tails.read(Selection(since, "ticker")).join(since, "ticker"))
+        since = materialize(changes.groupBy("ticker").agg(F.min("trade_date").alias("since")))
+        tails = self._tails.read(Selection(since, "ticker")).join(hint_if_small(since), "ticker")
         leading = F.size(F.filter("recent", lambda row: row["trade_date"] < F.col("since")))
         earlier = F.col("row_count") - F.size("recent")
         suffices = (earlier == 0) | (leading >= self._reach)
@@ -150,6 +159,13 @@ class GrowingFeatures:
             }
         )
 
+    @staticmethod
+    def _worth_keeping(series: DataFrame) -> DataFrame:
+        """What the tails need of every row, and the other columns as the ``change`` of those that have one."""
+        for_tails = ("ticker", *_REMEMBERED, "earlier", "rows_after")
+        change = F.struct(*series.drop(*for_tails, "following", "horizon_date", "arrivals", "all_arrivals").columns)
+        return series.select(*for_tails, F.when(F.expr("needs_growth or needs_label"), change).alias("change"))
+
     def _tails_of(self, series: DataFrame) -> DataFrame:
         kept = F.when(F.col("rows_after") < self._reach + self.slack, F.struct(*_REMEMBERED))
         return series.groupBy("ticker").agg(
@@ -165,16 +181,22 @@ def _compared(calendar: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _patched(stored: DataFrame, touched: DataFrame, delivery: int) -> DataFrame:
-    """The touched rows in full: what was recomputed of them, and the rest as it is stored."""
+    """The touched rows in full: what was recomputed of them, and the rest as it is stored. Other stored rows stay."""
 
     def value(name: str) -> Column:
-        if name in _LABELS:
-            return F.col(name)
         recomputed = F.col("needs_growth" if name == "rev_qoq" else "is_new")
-        return F.when(recomputed, F.col(name)).otherwise(F.col("old")[name]).alias(name)
+        taken = F.isnotnull("is_new") if name in _LABELS else recomputed
+        return F.when(taken, F.col(name)).otherwise(F.col("old")[name]).alias(name)
 
     figures = stored.drop(*BAR_KEY, "added_in", "labelled_in").columns
-    return touched.join(stored.select(*BAR_KEY, F.struct("*").alias("old")), list(BAR_KEY), "left").select(
+    rows = union_tables([touched, stored.select(*BAR_KEY, F.struct(*stored.drop(*BAR_KEY).columns).alias("old"))])
+    if not stored.isEmpty():
+        # A stored row comes just before its touched one. Unlike a join by day, this leaves a ticker's rows together.
+        stored_first = Window.partitionBy("ticker").orderBy("trade_date", F.asc_nulls_first("is_new"))
+        own = F.when(F.lag("trade_date").over(stored_first) == F.col("trade_date"), F.lag("old").over(stored_first))
+        paired = rows.withColumns({"old": F.coalesce("old", own), "following": F.lead("trade_date").over(stored_first)})
+        rows = paired.filter("following is distinct from trade_date")
+    return rows.select(
         *BAR_KEY,
         *map(value, figures),
         F.coalesce("old.added_in", F.lit(delivery)).alias("added_in"),

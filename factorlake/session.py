@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,8 @@ from factorlake.sources.files import TemporaryFolder
 
 # The most memory that a lookup table may take on each executor, counted as Spark lays out its rows.
 MAX_BROADCAST_BYTES = 64 << 20
+# The compressed bytes that :func:`small_tasks` give a task. A panel's rows take up to twenty times that in memory.
+SMALL_TASK_BYTES = 16 << 20
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -95,6 +97,14 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, keep Spark from merging files or shuffle partitions into tasks too large to sort in memory."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes")
+    too_large = [name for name in sizes if as_bytes(spark.conf.get(name)) > SMALL_TASK_BYTES]
+    return with_settings(spark, dict.fromkeys(too_large, str(SMALL_TASK_BYTES)))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that reusing it or losing an executor repeats no work."""
     _shared_folder(df.sparkSession)

@@ -77,9 +77,13 @@ class HadoopPath:
 
     def move_into(self, folder: HadoopPath) -> None:
         """Rename this file into another folder, which has none of its name."""
-        self._fs.mkdirs(folder._path)
-        if not self._fs.rename(self._path, (folder / self.name)._path):
-            raise OSError(f"Cannot move {self} into {folder}.")
+        self.rename_to(folder / self.name)
+
+    def rename_to(self, target: HadoopPath) -> None:
+        """Give this file or folder another path, at which there is nothing yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self} to {target}.")
 
     def read_json(self) -> Any:
         if not self.exists():

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factorlake.functions.columns import quoted
-from factorlake.session import hint_if_small, materialize, scanned_bytes, shuffle_partitions
+from factorlake.session import hint_if_small, materialize, scanned_bytes, shuffle_partitions, small_tasks
 from factorlake.sources.files import HadoopPath, NewFolder
 from factorlake.sources.tables import empty_table
 
@@ -21,6 +21,7 @@ MAX_WRITES = 32
 _BUCKET_BYTES = 1 << 30
 _MAX_PARTITIONS_PER_BUCKET = 25
 _LEVELS = ("year", "bucket")
+_ROWS_PER_WITNESS = 32
 
 _Watch = Callable[[DataFrame], DataFrame]
 
@@ -74,6 +75,19 @@ def _net_rows(added: DataFrame, removed: DataFrame) -> DataFrame:
     return signed.groupBy(*added.columns).agg(F.sum("_sign").alias("_surplus")).filter("_surplus != 0")
 
 
+def _proven_losses(after: DataFrame, before: DataFrame, place: Column) -> dict[str, bool]:
+    """For each partition with rows ``before``: whether counting alone proves that some of them are gone ``after``.
+
+    Rows with certain hashes are counted by their hash, and the others together. Equal rows are counted alike, so a
+    count falls only if a row is lost. The converse does not hold: where none falls, the rows must be compared.
+    """
+    digest = F.xxhash64(*map(quoted, before.columns))
+    marks = place.alias("place"), F.when(digest % _ROWS_PER_WITNESS == 0, digest).alias("witness")
+    signed = after.select(*marks, F.lit(1).alias("sign")).union(before.select(*marks, F.lit(-1)))
+    counts = signed.groupBy("place", "witness").agg(F.sum("sign").alias("surplus"), F.min("sign").alias("least"))
+    return dict(counts.filter("least < 0").groupBy("place").agg(F.min("surplus") < 0).collect())
+
+
 def _repeated(counted: DataFrame, times: str) -> DataFrame:
     return counted.withColumn("_surplus", F.expr(f"explode(array_repeat(0, int({times})))")).drop("_surplus")
 
@@ -111,10 +125,40 @@ class Selection:
         """Those of a store's partitions that can hold selected rows."""
         count = _bucket_count(partitions)
         if count not in self._occupied:
-            places = self.distinct.select(_partition_of(self._key, count, self._on)).distinct()
+            places = self._landmarks().select(_partition_of(self._key, count, self._on)).distinct()
             self._occupied[count] = {place for (place,) in places.collect()}
         return {name for name in partitions if (name if self._on else name.split("/")[-1]) in self._occupied[count]}
 
+    def _landmarks(self) -> DataFrame:
+        """A key in each partition that can hold selected rows."""
+        return self.distinct
+
+
+class Spans(Selection):
+    """All days of each entity from its first to its last in ``rows``.
+
+    That takes one row per entity, so it can be broadcast long after the single days have become too many.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, on: str) -> None:
+        super().__init__(rows, key, on)
+        self._covers = (F.col(key) == F.col("_entity")) & F.col(on).between(F.col("_first"), F.col("_last"))
+
+    @cached_property
+    def distinct(self) -> DataFrame:
+        entities = self._rows.groupBy(F.col(self._key).alias("_entity"))
+        return materialize(entities.agg(F.min(self._on).alias("_first"), F.max(self._on).alias("_last")))
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.lookup, self._covers, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.lookup, self._covers, "left_anti")
+
+    def _landmarks(self) -> DataFrame:
+        years = self.distinct.select("_entity", F.explode(F.sequence(F.year("_first"), F.year("_last"))).alias("_year"))
+        return years.select(F.col("_entity").alias(self._key), F.expr("make_date(_year, 1, 1)").alias(self._on))
+
 
 class _Journal:
     """Numbered notes, from 1 and without gaps, of the changes that were staged and of those that were published."""
@@ -150,8 +194,8 @@ class EntityStore:
     """An ordinary partitioned Parquet table whose folders are hash buckets of an entity key, and years of a panel.
 
     Folder names such as ``bucket=3-of-64`` carry the bucket count, so a store is always reopened with the count it
-    was made with. A change is first compared with what is stored, and costs what differs. Rows that only add to a
-    partition are written once, beside the table, and renamed into it. Only a partition that loses rows is rewritten.
+    was made with. A change is written beside the table and then compared with what is stored. Rows that only add to a
+    partition are renamed into it. Only a partition that loses rows is rewritten.
 
     Rewriting puts a partition's other entities at risk if the job stops midway. So its new content is staged and
     noted in a journal before Spark overwrites it. If that is cut short, readers see the staged rows and the next
@@ -216,46 +260,84 @@ class EntityStore:
         arranged = self._arrange(rows, _bucket_count(partitions)) if partitions else self._arrange_whole(rows)
         arranged.write.partitionBy(*_LEVELS[not self._dated_by :]).mode("append").parquet(self.path)
 
-    def replace(self, rows: DataFrame, entities: Selection | None = None) -> None:
+    def replace(self, rows: DataFrame, entities: Selection | None = None, gathered: bool = False) -> None:
         """Put ``rows`` in place of all stored rows of the same entities.
 
-        ``entities`` must name those of ``rows`` and may name more, whose rows are then removed.
+        ``entities`` must name those of ``rows`` and may name more, whose rows are then removed. For ``gathered``, see
+        :meth:`update`.
         """
         if entities is None and self._root.exists():
             rows = materialize(rows)
-        self.update(entities or Selection(rows, self.key), lambda _stored: rows)
+        self.update(entities or Selection(rows, self.key), lambda _stored: rows, gathered)
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Let ``resolve`` choose among ``rows`` and the stored rows of the same entities and, if dated, days."""
         arrivals = rows.select(*self.schema.names)
         self.update(Selection(rows, self.key, self._dated_by), lambda stored: resolve(stored.unionByName(arrivals)))
 
-    def update(self, entities: Selection, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Put what ``change`` makes of the stored rows of ``entities`` in their place."""
+    def update(self, entities: Selection, change: Callable[[DataFrame], DataFrame], gathered: bool = False) -> None:
+        """Put what ``change`` makes of the stored rows of ``entities`` in their place.
+
+        Rows that are ``gathered`` by key already, such as those from the files of a like store, are written by the
+        tasks that have them. If they are not, that costs many small files.
+        """
         partitions = self._settled_partitions()
         if not partitions:
             # The first rows of a store endanger no others, so they need no staging.
-            self._write(self._arrange_whole(change(self._scan([]))), self._root, "dynamic")
+            self._write(self._arrange_whole(change(self._scan([])), gathered=gathered), self._root, "dynamic")
             return
         count = _bucket_count(partitions)
-        place = _partition_of(self.key, count, self._dated_by)
-        before = self.read(entities)
-        difference = materialize(_net_rows(change(before).select(*self.schema.names), before))
+        # The union widens a narrower column to the stored type.
+        after = change(self.read(entities)).select(*self.schema.names).union(self._scan([]))
+
+        def stage(staging: HadoopPath) -> set[str]:
+            draft, (additions, replacements) = staging / "draft", self._staged(staging)
+            self._write(self._arrange_whole(after, count=count, gathered=gathered), draft, "static")
+            losing, gaining, gains, unoccupied = self._compare(draft, entities, count)
+            rewritten = losing | set(filter(self._is_crowded, gaining | unoccupied))
+            if extended := gaining - rewritten:
+                added = gains.filter(_partition_of(self.key, count, self._dated_by).isin(extended))
+                self._write(self._arrange(added, count), additions, "static")
+            if rewritten:
+                kept = entities.outside(self._scan(f"{self._root}/{name}" for name in rewritten))
+                self._write(self._arrange(kept, count), replacements, "static")
+            for name in _partitions(draft) & (rewritten | unoccupied):
+                (draft / name).rename_to(replacements / f"{name}/drafted" if name in rewritten else additions / name)
+            return rewritten
+
+        self._commit(stage)
+
+    def _compare(
+        self, draft: HadoopPath, entities: Selection, count: int
+    ) -> tuple[set[str], set[str], DataFrame, set[str]]:
+        """The partitions that lose rows by a draft, those that only gain, their gains, and those new to ``entities``.
+
+        Whole rows are shuffled only for the partitions that are not known to be rewritten anyway.
+        """
+        place, drafted = _partition_of(self.key, count, self._dated_by), _partitions(draft)
+        proven = _proven_losses(self._scan(f"{draft}/{name}" for name in drafted), self.read(entities), place)
+        losing, unoccupied = {name for name, loses_rows in proven.items() if loses_rows}, drafted - proven.keys()
+        if not (doubtful := proven.keys() - losing):
+            return losing, set(), self._scan([]), unoccupied
+        after = self._scan(f"{draft}/{name}" for name in doubtful & drafted)
+        before = entities.within(self._scan(f"{self._root}/{name}" for name in doubtful))
+        difference = materialize(_net_rows(after, before))
         touched = dict(difference.groupBy(place).agg(F.min("_surplus") < 0).collect())
-        if not touched:
-            return
-        rewritten = {name for name, loses_rows in touched.items() if loses_rows or self._is_crowded(name)}
-        stored = self._scan(f"{self._root}/{name}" for name in rewritten)
-        surviving = entities.within(stored).exceptAll(_repeated(difference, "-_surplus"))
-        kept = surviving.union(entities.outside(stored))
-        self._commit(kept.union(_repeated(difference, "_surplus")), rewritten, count)
+        losing |= {name for name, loses_rows in touched.items() if loses_rows}
+        return losing, touched.keys() - losing, _repeated(difference, "_surplus"), unoccupied
 
     def compact(self, entities: Selection, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite those partitions of ``entities`` that many appends have grown, keeping what ``resolve`` leaves."""
         partitions = self._settled_partitions()
-        if crowded := partitions and set(filter(self._is_crowded, entities.narrow(partitions))):
+        if not (crowded := partitions and set(filter(self._is_crowded, entities.narrow(partitions)))):
+            return
+
+        def stage(staging: HadoopPath) -> set[str]:
             rows = resolve(self._scan(f"{self._root}/{name}" for name in crowded))
-            self._commit(rows, crowded, _bucket_count(partitions))
+            self._write(self._arrange(rows, _bucket_count(partitions)), self._staged(staging)[1], "static")
+            return crowded
+
+        self._commit(stage)
 
     def _is_crowded(self, partition: str) -> bool:
         writes = {re.sub(r"\Apart-[0-9]+-|[.-]c[0-9]{3}\..*", "", name) for name in _data_files(self._root / partition)}
@@ -272,43 +354,46 @@ class EntityStore:
             return empty_table(self._spark, self.schema)
         return self._spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _arrange(self, rows: DataFrame, count: int, watch: _Watch = _unwatched, **above: Column) -> DataFrame:
+    def _arrange(self, rows: DataFrame, count: int, watch: _Watch = _unwatched) -> DataFrame:
         """Gather the rows of each partition, over as many tasks as its size calls for."""
-        levels = above | _levels(self.key, count, self._dated_by)
+        levels = _levels(self.key, count, self._dated_by)
         gathered = rows.select(*self.schema.names).withColumns(levels).hint("rebalance", *levels)
         return watch(gathered).sortWithinPartitions(*levels, self.key, *self._order)
 
-    def _arrange_whole(self, rows: DataFrame, watch: _Watch = _unwatched) -> DataFrame:
-        """Lay out a new table. Spark drops the shuffle by key for rows that are partitioned so already."""
-        count = self._new_buckets or _default_buckets(rows)
+    def _arrange_whole(
+        self, rows: DataFrame, watch: _Watch = _unwatched, count: int | None = None, gathered: bool = False
+    ) -> DataFrame:
+        """Lay out a new table or a draft. Spark drops the shuffle by key for rows that are partitioned so already."""
+        count = count or self._new_buckets or _default_buckets(rows)
         if not (self._small_entities and _nested(count, shuffle_partitions(self._spark))):
             return self._arrange(rows, count, watch)
-        levels = _levels(self.key, count, self._dated_by)
-        gathered = rows.select(*self.schema.names).repartition(self.key).withColumns(levels)
-        return watch(gathered).sortWithinPartitions(*levels, self.key, *self._order)
+        levels, rows = _levels(self.key, count, self._dated_by), rows.select(*self.schema.names)
+        by_key = (rows if gathered else rows.repartition(self.key)).withColumns(levels)
+        return watch(by_key).sortWithinPartitions(*levels, self.key, *self._order)
 
     @staticmethod
     def _write(arranged: DataFrame, folder: HadoopPath, overwrite_mode: str) -> None:
-        levels = [name for name in ("rewrites", *_LEVELS) if name in arranged.columns]
+        levels = [name for name in _LEVELS if name in arranged.columns]
         writer = arranged.write.partitionBy(*levels).option("partitionOverwriteMode", overwrite_mode)
-        writer.mode("overwrite").parquet(str(folder))
+        with small_tasks(arranged.sparkSession):
+            writer.mode("overwrite").parquet(str(folder))
 
     @staticmethod
     def _staged(staging: HadoopPath) -> tuple[HadoopPath, HadoopPath]:
         """The staged tables of the rows to add, and of the partitions to rewrite."""
         return staging / "rewrites=false", staging / "rewrites=true"
 
-    def _commit(self, rows: DataFrame, rewritten: set[str], count: int) -> None:
-        """Make ``rows`` the whole content of the ``rewritten`` partitions, and add the rest of them to theirs."""
-        rewrites = _partition_of(self.key, count, self._dated_by).isin(rewritten)
+    def _commit(self, stage: Callable[[HadoopPath], set[str]]) -> None:
+        """Publish what ``stage`` puts into a staging folder. It names the partitions whose whole content that is."""
         staging = NewFolder(self._spark, self.path, "_staging")
         try:
-            self._write(self._arrange(rows, count, rewrites=rewrites), staging, "static")
+            rewritten = stage(staging)
         except Exception:
             staging.discard()
             raise
-        self._journal.note_staged(staging.name, rewritten)
-        self._publish(staging, rewritten)
+        if rewritten or any(map(_partitions, self._staged(staging))):
+            self._journal.note_staged(staging.name, rewritten)
+            self._publish(staging, rewritten)
         staging.discard()
 
     def _publish(self, staging: HadoopPath, rewritten: set[str]) -> None:
