@@ -68,3 +68,10 @@ def test_dropout_silences_its_share_of_units_and_keeps_the_mean():
     mask = network._dropout_mask((3, 999, 33), 0.2, np.random.default_rng(5))
     assert set(mask.ravel()) == {0, 1.25}
     assert mask.mean() == pytest.approx(1, abs=0.01)
+
+
+def test_masks_drawn_for_many_steps_equal_those_drawn_one_by_one():
+    shapes, together, singly = [(5, 3), (4, 3)], np.random.default_rng(6), np.random.default_rng(6)
+    drawn = [[mask.tolist() for mask in step] for step in network._dropout_masks(shapes, 37, 0.2, together)]
+    assert drawn == [[network._dropout_mask(shape, 0.2, singly).tolist() for shape in shapes] for _ in range(37)]
+    assert together.random() == singly.random()
