@@ -250,6 +250,10 @@ class EntityStore:
         rows = self._scan(f"{table}/{name}" for table, names in holdings.items() for name in names & wanted)
         return rows if entities is None or not wanted else entities.within(rows)
 
+    def by_entity(self, rows: DataFrame) -> DataFrame:
+        """Deal ``rows`` by key if entities are small, so that all steps within an entity share that one shuffle."""
+        return rows.repartition(self.key) if self._small_entities else rows
+
     def overwrite(self, rows: DataFrame, watch: _Watch = _unwatched) -> None:
         """Put ``rows`` in place of the whole table. ``watch`` may observe them in the tasks that write them."""
         self._write(self._arrange_whole(rows, watch), self._root, "static")

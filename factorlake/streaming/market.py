@@ -124,7 +124,7 @@ def maintain_labels(
 
         def publish(own_returns: DataFrame, selection: Selection) -> None:
             labels = features.excess_returns(own_returns, calendar, config)
-            label_store(lake).replace(labels.dropna(subset=TARGET), selection)
+            label_store(lake).replace(labels.dropna(subset=TARGET), selection, gathered=True)
 
         if days := _changed_days(read_table_or_nothing(lake.spark, applied_path, _CALENDAR), calendar):
             affected = touched.outside(_returns_touching(returns.read(), days))

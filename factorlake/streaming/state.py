@@ -29,4 +29,4 @@ class History:
         return touched
 
     def current(self, entities: Selection) -> DataFrame:
-        return self.resolve(self.store.read(entities))
+        return self.resolve(self.store.by_entity(self.store.read(entities)))
