@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factorlake.functions.columns import quoted
-from factorlake.session import hint_if_small, materialize, scanned_bytes, shuffle_partitions, small_tasks
+from factorlake.session import hint_if_small, is_small, materialize, scanned_bytes, shuffle_partitions, small_tasks
 from factorlake.sources.files import HadoopPath, NewFolder
 from factorlake.sources.tables import empty_table
 
@@ -275,9 +275,17 @@ class EntityStore:
         self.update(entities or Selection(rows, self.key), lambda _stored: rows, gathered)
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Let ``resolve`` choose among ``rows`` and the stored rows of the same entities and, if dated, days."""
-        arrivals = rows.select(*self.schema.names)
-        self.update(Selection(rows, self.key, self._dated_by), lambda stored: resolve(stored.unionByName(arrivals)))
+        """Let ``resolve`` choose among ``rows`` and the stored rows of the same entities and, if dated, days.
+
+        If the days are too many to broadcast, it first chooses among ``rows`` alone, and then also sees the stored
+        days between them. So in a dated store it must judge each day by itself, and leave a settled one as it is.
+        """
+        arrivals, on = rows.select(*self.schema.names), self._dated_by
+        if on is None or is_small(rows.select(self.key, on)):
+            self.update(Selection(rows, self.key, on), lambda stored: resolve(stored.unionByName(arrivals)))
+        else:
+            chosen = resolve(arrivals)
+            self.update(Spans(rows, self.key, on), lambda stored: resolve(self.by_entity(stored.unionByName(chosen))))
 
     def update(self, entities: Selection, change: Callable[[DataFrame], DataFrame], gathered: bool = False) -> None:
         """Put what ``change`` makes of the stored rows of ``entities`` in their place.

@@ -1,7 +1,10 @@
 """The streams move their stored rows no more often than they must."""
 
+import pytest
+
 from factorlake import schemas
 from factorlake.operators import prices
+from factorlake.sources.store import Selection
 from factorlake.streaming.state import History
 from tests.builders import bar, day, rows, table
 
@@ -13,3 +16,14 @@ def test_a_history_is_resolved_in_one_shuffle(lake, capsys):
     current.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
     assert rows(current, "trade_date", "close_px") == [(day(1), 2)]
+
+
+def test_days_too_many_to_broadcast_are_merged_without_a_join_by_day(lake, monkeypatch):
+    monkeypatch.setattr("factorlake.session.MAX_BROADCAST_BYTES", 150)
+    monkeypatch.setattr(Selection, "within", lambda *_: pytest.fail("The stored rows were joined to single days."))
+    bars = lake.ticker_store("bars", schemas.BARS)
+    bars.overwrite(table("price_bars", [*(bar("A", n, 1, hours=1) for n in (0, 1, 2, 400, 401)), bar("B", 1, 1)]))
+    arrivals = [bar("A", 1, 7), *[bar("A", 400, None, hours=2)] * 2, bar("A", 3, 7), bar("C", 0, 7)]
+    bars.merge(table("price_bars", arrivals), prices.newest_bars)
+    merged = [("A", day(n), close) for n, close in {0: 1, 1: 1, 2: 1, 3: 7, 400: None, 401: 1}.items()]
+    assert rows(bars.read(), "ticker", "trade_date", "close_px") == [*merged, ("B", day(1), 1), ("C", day(0), 7)]
