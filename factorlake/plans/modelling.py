@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any, Literal, NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.param import Param
 from pyspark.sql import DataFrame, SparkSession
@@ -185,10 +187,12 @@ def walk_forward(
     config: TrainingConfig = DEFAULT_TRAINING,
     horizon: int = DEFAULT_FEATURES.horizon,
     limited: bool = False,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Predict each calendar year with a model of its own, trained on the labels that had ended before it.
 
     If ``limited``, a later input beyond all that the model was trained on counts as the nearest value that it saw.
+    Up to ``parallelism`` years train at a time, since one training keeps no more cores busy than it has shards.
     """
     complete = materialize(
         scorable_rows(splits.with_label_end(features, horizon)).select(
@@ -201,16 +205,18 @@ def walk_forward(
     )
     years, first_label_year = complete.agg(F.sort_array(F.collect_set("year")), F.min("label_year")).first()
     columns = f"ticker string, trade_date date, train_rows bigint, {PREDICTION} double"
-    predictions = [summary_table(features.sparkSession, [], columns)]
-    for year in years:
-        if first_label_year is None or year <= first_label_year:
-            continue
+    nothing = summary_table(features.sparkSession, [], columns)
+
+    @inheritable_thread_target(features.sparkSession)
+    def predictions_of(year: int) -> DataFrame:
         known = complete.filter(F.col("label_year") < year)
         model = Pipeline(stages=[Scaler(limited=limited), MLP(config)]).fit(known)
         train_rows = F.lit(model.stages[0].row_count).cast("bigint").alias("train_rows")
-        scored = model.transform(complete.filter(F.col("year") == year))
-        predictions.append(scored.select(*BAR_KEY, train_rows, PREDICTION))
-    return union_tables(predictions)
+        return model.transform(complete.filter(F.col("year") == year)).select(*BAR_KEY, train_rows, PREDICTION)
+
+    trainable = [year for year in years if first_label_year is not None and year > first_label_year]
+    with ThreadPoolExecutor(parallelism) as pool:
+        return union_tables([nothing, *pool.map(predictions_of, trainable)])
 
 
 def score(

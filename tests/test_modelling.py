@@ -3,6 +3,7 @@
 import warnings
 from dataclasses import replace
 from functools import cache
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -302,3 +303,16 @@ class TestScoring:
         table("feature_rows", [("A", day(0))]).write.mode("overwrite").parquet(paths[0])
         with pytest.raises(UnusableInputError):
             modelling.score(spark, *paths)
+
+
+def test_the_years_of_a_walk_forward_train_side_by_side(planted, monkeypatch):
+    both_years, train_mlp = Barrier(2, timeout=120), training.train_mlp
+
+    def together(*arguments):
+        both_years.wait()
+        return train_mlp(*arguments)
+
+    config = replace(QUICK, epochs=1)
+    in_turn = rows(modelling.walk_forward(planted, config, parallelism=1))
+    monkeypatch.setattr(training, "train_mlp", together)
+    assert rows(modelling.walk_forward(planted, config)) == in_turn
