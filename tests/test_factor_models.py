@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from factorlake.config import TrainingConfig
-from factorlake.ml import network, training
+from factorlake.ml import network, scaling, training
 from factorlake.operators import quantiles, ranking
 from factorlake.operators.factors import WIDE_FACTORS
 from factorlake.operators.screening import screen_factors
@@ -126,3 +126,13 @@ def test_the_screen_equals_rank_correlations_of_each_factor_alone(panel, stored,
 
 def test_a_screen_without_rows_still_lists_every_factor(stored):
     assert rows(screen_factors(stored.limit(0), ["f1", "f2"])) == [(f, "all", 0, 0, None, None) for f in ("f1", "f2")]
+
+
+@pytest.mark.parametrize("condition", ["true", "late is null", "false"])
+def test_a_wide_scaler_equals_one_from_sparks_aggregates(stored, monkeypatch, condition):
+    cols, fitted = ["f0", *FACTORS[-5:]], []
+    for limit in (0, len(cols)):
+        monkeypatch.setattr(scaling, "MAX_AGGREGATED_COLUMNS", limit)
+        scaler = scaling.fit_scaler(stored.filter(condition), cols)
+        fitted.append([scaler.row_count, *scaler.means, *scaler.scales])
+    np.testing.assert_allclose(*np.array(fitted, float), rtol=1e-9)
