@@ -214,7 +214,9 @@ def _dropout_mask(shape: tuple[int, ...], dropout: float, rng: np.random.Generat
     """Zero for the dropped units; the others are amplified to make up for them. 16 random bits decide each."""
     size = math.prod(shape)
     draws = rng.bit_generator.random_raw(math.ceil(size / 4)).view(np.uint16)[:size].reshape(shape)
-    return (draws >= round(dropout * 2**16)).astype(np.float32) * (1 / (1 - dropout))
+    # As bytes, the truth values are converted by vector instructions.
+    mask = (draws >= round(dropout * 2**16)).view(np.uint8).astype(np.float32)
+    return multiply(mask, 1 / (1 - dropout), mask)
 
 
 def _dropout_masks(
