@@ -62,6 +62,11 @@ class HadoopPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file in this folder; none if it does not exist."""
+        listing = self._fs.listStatus(self._path) if self.exists() else ()
+        return {status.getPath().getName(): status.getLen() for status in listing if status.isFile()}
+
     def leaves(self, entry: str = "") -> list[str]:
         """The files and empty folders at any depth of this folder, or of one ``entry`` of it, relative to this folder.
 

@@ -18,6 +18,10 @@ from factorlake.sources.tables import empty_table
 
 # A partition that has gathered the files of more writes than this is written afresh.
 MAX_WRITES = 32
+# Smaller files are merged when their partition is rewritten. Larger ones are worth keeping as they are.
+LARGE_FILE_BYTES = 128 << 10
+# A large partition that grows by this factor is cheaper to rewrite than to search for its new rows.
+_REWRITE_GROWTH = 1.25
 _BUCKET_BYTES = 1 << 30
 _MAX_PARTITIONS_PER_BUCKET = 25
 _LEVELS = ("year", "bucket")
@@ -69,6 +73,15 @@ def _data_files(partition: HadoopPath) -> list[str]:
     return [name for name in partition.names() if name.endswith(".parquet")]
 
 
+def _file_sizes(partition: HadoopPath) -> dict[str, int]:
+    return {name: size for name, size in partition.sizes().items() if name.endswith(".parquet")}
+
+
+def _outgrows(draft: HadoopPath, stored: HadoopPath) -> bool:
+    drafted = sum(_file_sizes(draft).values())
+    return drafted >= LARGE_FILE_BYTES and drafted >= _REWRITE_GROWTH * sum(_file_sizes(stored).values())
+
+
 def _net_rows(added: DataFrame, removed: DataFrame) -> DataFrame:
     """Each row that the two have in different numbers, with its ``_surplus`` in the first."""
     signed = added.withColumn("_sign", F.lit(1)).union(removed.withColumn("_sign", F.lit(-1)))
@@ -195,7 +208,7 @@ class EntityStore:
 
     Folder names such as ``bucket=3-of-64`` carry the bucket count, so a store is always reopened with the count it
     was made with. A change is written beside the table and then compared with what is stored. Rows that only add to a
-    partition are renamed into it. Only a partition that loses rows is rewritten.
+    partition are renamed into it. Only a partition that loses rows, or a large one that grows by much, is rewritten.
 
     Rewriting puts a partition's other entities at risk if the job stops midway. So its new content is staged and
     noted in a journal before Spark overwrites it. If that is cut short, readers see the staged rows and the next
@@ -322,13 +335,14 @@ class EntityStore:
     def _compare(
         self, draft: HadoopPath, entities: Selection, count: int
     ) -> tuple[set[str], set[str], DataFrame, set[str]]:
-        """The partitions that lose rows by a draft, those that only gain, their gains, and those new to ``entities``.
+        """The partitions to rewrite for a draft, those that only gain, their gains, and those new to ``entities``.
 
         Whole rows are shuffled only for the partitions that are not known to be rewritten anyway.
         """
         place, drafted = _partition_of(self.key, count, self._dated_by), _partitions(draft)
         proven = _proven_losses(self._scan(f"{draft}/{name}" for name in drafted), self.read(entities), place)
         losing, unoccupied = {name for name, loses_rows in proven.items() if loses_rows}, drafted - proven.keys()
+        losing |= {name for name in proven.keys() - losing if _outgrows(draft / name, self._root / name)}
         if not (doubtful := proven.keys() - losing):
             return losing, set(), self._scan([]), unoccupied
         after = self._scan(f"{draft}/{name}" for name in doubtful & drafted)

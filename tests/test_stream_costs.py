@@ -6,7 +6,7 @@ from factorlake import schemas
 from factorlake.operators import prices
 from factorlake.sources.store import Selection
 from factorlake.streaming.state import History
-from tests.builders import bar, day, rows, table
+from tests.builders import bar, closes, day, rows, table
 
 
 def test_a_history_is_resolved_in_one_shuffle(lake, capsys):
@@ -27,3 +27,13 @@ def test_days_too_many_to_broadcast_are_merged_without_a_join_by_day(lake, monke
     bars.merge(table("price_bars", arrivals), prices.newest_bars)
     merged = [("A", day(n), close) for n, close in {0: 1, 1: 1, 2: 1, 3: 7, 400: None, 401: 1}.items()]
     assert rows(bars.read(), "ticker", "trade_date", "close_px") == [*merged, ("B", day(1), 1), ("C", day(0), 7)]
+
+
+def test_a_large_partition_that_doubles_is_not_compared_row_by_row(lake, monkeypatch):
+    monkeypatch.setattr("factorlake.sources.store.LARGE_FILE_BYTES", 1)
+    monkeypatch.delattr("factorlake.sources.store._net_rows")
+    panel = lake.ticker_store("closes", "ticker string, trade_date date, close_px double")
+    panel.overwrite(closes(A={n: n for n in range(0, 360, 2)}))
+    filled = closes(A={n: n for n in range(360)})
+    panel.replace(filled)
+    assert rows(panel.read()) == rows(filled)
