@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factorlake.functions.columns import quoted
-from factorlake.session import hint_if_small, is_small, materialize, scanned_bytes, shuffle_partitions, small_tasks
+from factorlake.session import is_small, materialize, scanned_bytes, shuffle_partitions, small_tasks
 from factorlake.sources.files import HadoopPath, NewFolder
 from factorlake.sources.tables import empty_table
 
@@ -121,10 +121,15 @@ class Selection:
         """Each key once."""
         return materialize(self._rows.select(*self.columns).distinct())
 
+    @cached_property
+    def is_broadcast(self) -> bool:
+        """Whether the keys are few enough to be sent to the rows that they are joined to."""
+        return is_small(self.distinct)
+
     @cached_property
     def lookup(self) -> DataFrame:
         """The keys as the small side of a join."""
-        return hint_if_small(self.distinct)
+        return F.broadcast(self.distinct) if self.is_broadcast else self.distinct
 
     def within(self, rows: DataFrame) -> DataFrame:
         """The selected ones of ``rows``."""
@@ -182,16 +187,19 @@ class _Journal:
     def note_staged(self, staging: str, rewritten: set[str]) -> None:
         (self._folder / f"{self._last_change() + 1}.staged").write_json([staging, sorted(rewritten)])
 
+    def note_rewritten(self) -> None:
+        (self._folder / f"{self._last_change()}.rewritten").write_json({})
+
     def note_published(self) -> None:
         (self._folder / f"{self._last_change()}.published").write_json({})
 
     def unpublished(self) -> tuple[str, set[str]] | None:
-        """The staging folder and the rewritten partitions of a change that is not yet published."""
+        """The staging folder of a change that is not yet published, and the partitions it has yet to rewrite."""
         change = self._last_change()
         if change == 0 or (self._folder / f"{change}.published").exists():
             return None
         staging, rewritten = (self._folder / f"{change}.staged").read_json()
-        return staging, set(rewritten)
+        return staging, set() if (self._folder / f"{change}.rewritten").exists() else set(rewritten)
 
     def _last_change(self) -> int:
         def is_absent(change: int) -> bool:
@@ -211,8 +219,9 @@ class EntityStore:
     partition are renamed into it. Only a partition that loses rows, or a large one that grows by much, is rewritten.
 
     Rewriting puts a partition's other entities at risk if the job stops midway. So its new content is staged and
-    noted in a journal before Spark overwrites it. If that is cut short, readers see the staged rows and the next
-    writer finishes the job. One job at a time may write to a store.
+    noted in a journal before Spark overwrites it with the smallest staged files; the others are then renamed into it.
+    If that is cut short, readers see the staged rows and the next writer finishes the job. One job at a time may write
+    to a store.
 
     Args:
         key: The column that names the entity.
@@ -252,8 +261,9 @@ class EntityStore:
         """
         holdings = {self._root: _partitions(self._root)}
         if unpublished := self._journal.unpublished():
-            holdings[self._root] -= unpublished[1]
-            holdings |= {staged: _partitions(staged) for staged in self._staged(self._root / unpublished[0])}
+            (additions, replacements), rewritten = self._staged(self._root / unpublished[0]), unpublished[1]
+            holdings[self._root] -= rewritten
+            holdings |= {additions: _partitions(additions), replacements: _partitions(replacements) & rewritten}
         wanted = set().union(*holdings.values())
         if years is not None:
             folders = tuple(f"year={year}/" for year in years)
@@ -324,14 +334,22 @@ class EntityStore:
                 added = gains.filter(_partition_of(self.key, count, self._dated_by).isin(extended))
                 self._write(self._arrange(added, count), additions, "static")
             if rewritten:
-                kept = entities.outside(self._scan(f"{self._root}/{name}" for name in rewritten))
-                self._write(self._arrange(kept, count), replacements, "static")
+                self._write(self._kept(entities, rewritten), replacements, "static")
             for name in _partitions(draft) & (rewritten | unoccupied):
                 (draft / name).rename_to(replacements / f"{name}/drafted" if name in rewritten else additions / name)
             return rewritten
 
         self._commit(stage)
 
+    def _kept(self, entities: Selection, partitions: set[str]) -> DataFrame:
+        """The other rows of these partitions, laid out for writing. Those of large files are not shuffled."""
+        kept = entities.outside(self._scan(f"{self._root}/{name}" for name in partitions))
+        sizes = [size for name in partitions for size in _file_sizes(self._root / name).values()]
+        if not entities.is_broadcast or sum(sizes) < LARGE_FILE_BYTES * len(sizes):
+            return self._arrange(kept, _bucket_count(partitions))
+        levels = _levels(self.key, _bucket_count(partitions), self._dated_by)
+        return kept.withColumns(levels).sortWithinPartitions(*levels, self.key, *self._order)
+
     def _compare(
         self, draft: HadoopPath, entities: Selection, count: int
     ) -> tuple[set[str], set[str], DataFrame, set[str]]:
@@ -414,6 +432,7 @@ class EntityStore:
         staging = NewFolder(self._spark, self.path, "_staging")
         try:
             rewritten = stage(staging)
+            self._spare_large_files(staging)
         except Exception:
             staging.discard()
             raise
@@ -422,15 +441,28 @@ class EntityStore:
             self._publish(staging, rewritten)
         staging.discard()
 
+    def _spare_large_files(self, staging: HadoopPath) -> None:
+        """Turn the large files of staged partitions into additions. The smallest stays, to overwrite the old rows."""
+        additions, replacements = self._staged(staging)
+        for name in _partitions(replacements):
+            folders = (name, f"{name}/drafted")
+            files = [(size, f"{at}/{file}") for at in folders for file, size in _file_sizes(replacements / at).items()]
+            for size, file in sorted(files)[1:]:
+                if size >= LARGE_FILE_BYTES:
+                    (replacements / file).move_into(additions / name)
+
     def _publish(self, staging: HadoopPath, rewritten: set[str]) -> None:
         """Bring a staged change into the table. Doing it twice does no harm."""
         additions, replacements = self._staged(staging)
-        if replaced := _partitions(replacements):
+        if replaced := _partitions(replacements) & rewritten:
             rows = self._scan(f"{replacements}/{name}" for name in replaced)
             levels = _levels(self.key, _bucket_count(replaced), self._dated_by)
             self._write(rows.withColumns(levels), self._root, "dynamic")
         for name in rewritten - replaced:
             empty_table(self._spark, self.schema).write.mode("overwrite").parquet(f"{self._root}/{name}")
+        if rewritten:
+            # Overwriting them again would lose the files that have been moved in since.
+            self._journal.note_rewritten()
         for name in _partitions(additions):
             for file in _data_files(additions / name):
                 (additions / f"{name}/{file}").move_into(self._root / name)

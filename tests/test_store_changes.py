@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from factorlake.sources import store
-from factorlake.sources.store import Spans
+from factorlake.sources.files import HadoopPath
+from factorlake.sources.store import EntityStore, Spans
 from tests.builders import closes, day, rows
 
 CLOSES = "ticker string, trade_date date, close_px double"
@@ -38,6 +39,55 @@ def test_a_loss_that_counting_misses_is_found_by_comparing(panel, monkeypatch):
     assert later_year < files(panel, 2021)
 
 
+@pytest.fixture
+def large_files(spark, tmp_path, monkeypatch):
+    """Three tickers in one bucket, whose every file counts as large."""
+    monkeypatch.setattr(store, "LARGE_FILE_BYTES", 1)
+    filled = EntityStore(spark, str(tmp_path), CLOSES, "ticker", small_entities=True, buckets=1, dated_by="trade_date")
+    filled.overwrite(closes(A=HISTORY, B=HISTORY, C=HISTORY))
+    return filled
+
+
+def test_the_other_tickers_of_large_files_are_copied_once_and_not_shuffled(large_files, monkeypatch):
+    write, written = EntityStore._write, []
+
+    def count_and_write(arranged, *target):
+        written.append(arranged.filter("ticker != 'A'").count())
+        write(arranged, *target)
+
+    monkeypatch.setattr(EntityStore, "_write", staticmethod(count_and_write))
+    monkeypatch.delattr(EntityStore, "_arrange")
+    large_files.replace(closes(A={0: 2, 400: 2}))
+    assert sum(written) == 2 * len(HISTORY)
+    assert rows(large_files.read()) == rows(closes(A={0: 2, 400: 2}, B=HISTORY, C=HISTORY))
+
+
+@pytest.mark.parametrize("moved", [None, 0, 1], ids=["before_the_note", "before_the_renames", "between_the_renames"])
+def test_a_stop_after_the_overwrite_loses_and_repeats_nothing(spark, large_files, monkeypatch, moved):
+    move, published = HadoopPath.move_into, []
+
+    def stop(*_):
+        raise InterruptedError
+
+    def move_until_stopped(file, folder):
+        if "_staging" not in str(folder):
+            if len(published) == moved:
+                stop()
+            published.append(file)
+        move(file, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(HadoopPath, "move_into", move_until_stopped)
+        if moved is None:
+            patch.setattr(store._Journal, "note_rewritten", stop)
+        large_files.replace(closes(A={0: 2, 400: 2}))
+    expected = {"A": {0: 2, 400: 2}, "B": HISTORY, "C": HISTORY}
+    assert rows(large_files.read()) == rows(closes(**expected))
+    large_files.append(closes(D={0: 3}))
+    plain = spark.read.parquet(large_files.path).drop("year", "bucket")
+    assert rows(plain) == rows(closes(**expected, D={0: 3}))
+
+
 def test_spans_reach_from_each_tickers_first_day_to_its_last(panel):
     spans = Spans(closes(A={364: 0, 367: 0}, B={9: 0}), "ticker", "trade_date")
     assert spans.distinct.count() == 2
