@@ -2,8 +2,12 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
+
 from factorlake import session
 from factorlake.sources.store import EntityStore
+from factorlake.sources.tables import write_table
 
 ADVISED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 FEW_LARGE_TASKS = {
@@ -21,3 +25,19 @@ def test_a_panel_is_not_merged_into_one_task_for_writing(spark, tmp_path, monkey
         assert spark.conf.get(ADVISED_SIZE) == "1g"
     assert len(list(Path(panel.path).glob("bucket=*/*.parquet"))) == session.shuffle_partitions(spark)
     assert panel.read().count() == 50_000
+
+
+@pytest.mark.parametrize("initial", [{}, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4"}])
+def test_a_larger_panel_is_written_by_more_tasks_and_not_by_larger_ones(spark, tmp_path, monkeypatch, initial):
+    monkeypatch.setattr(session, "SMALL_TASK_BYTES", 256 << 10)
+    largest, partitions = [], session.shuffle_partitions(spark)
+    for size in (10_000, 60_000):
+        names = write_table(spark.range(size).selectExpr("md5(string(id)) as name"), str(tmp_path / f"names-{size}"))
+        panel = EntityStore(spark, str(tmp_path / str(size)), "name string", "name", small_entities=True, buckets=1)
+        with session.with_settings(spark, FEW_LARGE_TASKS | initial):
+            panel.overwrite(names)
+        written = [pq.read_metadata(file).num_rows for file in Path(panel.path).glob("bucket=*/*.parquet")]
+        assert sum(written) == size
+        largest.append(max(written))
+    assert largest[1] < 1.5 * largest[0]
+    assert session.shuffle_partitions(spark) == partitions
