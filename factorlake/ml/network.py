@@ -6,13 +6,12 @@ All weights live in one flat vector, so that Adam updates them, and Spark averag
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate, pairwise, repeat
 
 import numpy as np
-from numpy import add, divide, maximum, multiply, sqrt, subtract
+from numpy import add, divide, maximum, multiply, sign, sqrt, square, subtract, tanh
 
 # Adam's decay rates and the guard on its divisor (Kingma and Ba, ICLR 2015).
 MOMENTUM_DECAY = 0.9
@@ -24,8 +23,11 @@ _MASKED_STEPS = 16
 _FLUSH_EVERY = 100
 _FLUSH_BELOW = 1e-30
 _CACHE_LINE = 64
-# NumPy converts a Python number anew in every call, which at these sizes costs as much as the arithmetic.
-_HALF = np.array(0.5, np.float32)
+# Beyond this many weights, BLAS finds a layer's gradient sooner if both factors are laid out alike.
+_LARGE_LAYER = 1200
+
+# Inputs, targets, shares, the place for the outputs, and dropout masks.
+Batch = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, Sequence[np.ndarray]]
 
 
 def _aligned(values: np.ndarray) -> np.ndarray:
@@ -61,7 +63,7 @@ def initial_weights(widths: Sequence[int], seed: int) -> np.ndarray:
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
-    return _HALF + _HALF * np.tanh(_HALF * logits)
+    return 0.5 + 0.5 * tanh(0.5 * logits)
 
 
 def forward(weights: np.ndarray, widths: Sequence[int], inputs: np.ndarray) -> np.ndarray:
@@ -102,27 +104,35 @@ class Backprop:
     call into NumPy costs as much as its arithmetic, so all views are made beforehand and all gates are found at once.
     """
 
-    def __init__(self, weights: np.ndarray, widths: Sequence[int], rows: int, classify: bool) -> None:
-        self.gradient = _aligned(np.zeros_like(weights))
+    def __init__(
+        self, weights: np.ndarray, widths: Sequence[int], rows: int, classify: bool, gradient: np.ndarray | None = None
+    ) -> None:
+        self.gradient = _aligned(np.zeros_like(weights)) if gradient is None else gradient
         layers, gradients = layer_views(weights, widths), layer_views(self.gradient, widths)
         *starts, units = accumulate(width + 1 for width in widths[:-1])
         signal, blame, gate = (_aligned(np.ones((units, rows), weights.dtype)) for _ in range(3))
         zeros, bits = _aligned(np.zeros_like(signal)), f"u{weights.itemsize}"
         signals, blames, gates = (np.split(whole, starts) for whole in (signal, blame, gate.view(bits)))
+        unit_blames = [*(own[:-1] for own in blames[1:]), _aligned(zeros[:1])]
 
-        self._inputs, self._classify = signals[0][:-1], classify
+        self._classify = classify
+        self._ends = signals[0][:-1], layers[-1].dot, signals[-1], unit_blames[-1]
         self._up = [
             (layer.dot, lower, upper[:-1], upper, zeros[: len(upper)], depth)
             for depth, (layer, (lower, upper)) in enumerate(zip(layers, pairwise(signals)))
         ]
-        self._outputs = partial(layers[-1].dot, signals[-1])
         # No signal is negative after the ReLU, so the sign of its bits is the 0 or 1 that lets the blame's bits pass.
-        self._open_gates = partial(np.sign, *(whole[widths[0] + 1 :].view(bits) for whole in (signal, gate)))
+        self._gates = [whole[widths[0] + 1 :].view(bits) for whole in (signal, gate)]
         self._down = [
-            (signals[at].T, gradients[at], layers[at].T.dot, own, own.view(bits), gates[at], own[:-1], at - 1)
+            (layers[at].T.dot, unit_blames[at], own, own.view(bits), gates[at], own[:-1], at - 1)
             for at, own in enumerate(blames)
         ][:0:-1]
-        self._first = signals[0].T, gradients[0]
+        self._copies, self._products = [], []
+        for own, lower, part in zip(unit_blames, signals, gradients):
+            if part.size > _LARGE_LAYER:
+                self._copies.append((by_row := _aligned(own.T).T, own))
+                own = by_row
+            self._products.append((own.dot, lower.T, part))
 
     def __call__(
         self, inputs: np.ndarray, targets: np.ndarray, shares: np.ndarray, masks: Sequence[np.ndarray] = ()
@@ -131,32 +141,42 @@ class Backprop:
 
         ``shares`` weigh the rows' losses, and ``masks`` multiply the hidden layers for dropout.
         """
-        self._inputs[...] = inputs
-        for weigh, lower, units, signal, zeros, depth in self._up:
-            weigh(lower, units)
-            maximum(signal, zeros, out=signal)
-            if masks:
-                multiply(units, masks[depth], units)
-        outputs = self._outputs()
-
-        if self._classify:
-            blame = sigmoid(outputs)
-            subtract(blame, targets, blame)
-        else:
-            blame = subtract(outputs, targets)
-            add(blame, blame, blame)
-        multiply(blame, shares, blame)
-        self._open_gates()
-        for signal_by_row, gradient, pass_down, passed, passed_bits, gate, unit_blame, depth in self._down:
-            blame.dot(signal_by_row, gradient)
-            pass_down(blame, passed)
-            multiply(passed_bits, gate, passed_bits)
-            blame = unit_blame
-            if masks:
-                multiply(blame, masks[depth], blame)
-        blame.dot(*self._first)
+        outputs = np.empty(targets.shape, self.gradient.dtype)
+        next(self.each([(inputs, *self.scaled(targets, shares), outputs, masks)]))
         return outputs
 
+    def scaled(self, targets: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The two with the constant factors of the loss's slope. Those are powers of two, so no digit changes."""
+        return (2 * targets, shares / 2) if self._classify else (targets, 2 * shares)
+
+    def each(self, batches: Iterable[Batch]) -> Iterator[None]:
+        """Fill ``gradient`` and pause, for one batch after another. Targets and shares must be :meth:`scaled`."""
+        (first, weigh_last, last, blame), (signal_bits, gates) = self._ends, self._gates
+        # NumPy converts a Python number anew in every call, which at these sizes costs as much as the arithmetic.
+        halves, ones = np.full_like(blame, 0.5), np.ones_like(blame)
+        for inputs, targets, shares, outputs, masks in batches:
+            first[...] = inputs
+            for weigh, lower, units, signal, zeros, depth in self._up:
+                weigh(lower, units)
+                maximum(signal, zeros, out=signal)
+                if masks:
+                    multiply(units, masks[depth], units)
+            weigh_last(last, outputs)
+
+            answers = add(tanh(multiply(outputs, halves, blame), blame), ones, blame) if self._classify else outputs
+            multiply(subtract(answers, targets, blame), shares, blame)
+            sign(signal_bits, gates)
+            for pass_down, upper, passed, passed_bits, gate, units, depth in self._down:
+                pass_down(upper, passed)
+                multiply(passed_bits, gate, passed_bits)
+                if masks:
+                    multiply(units, masks[depth], units)
+            for by_row, units in self._copies:
+                by_row[...] = units
+            for weigh, signal, gradient in self._products:
+                weigh(signal, gradient)
+            yield
+
 
 @dataclass
 class Adam:
@@ -171,43 +191,67 @@ class Adam:
     steps: int = 0
 
     def __post_init__(self) -> None:
-        self.weights, self.momentum, self.energy = map(_aligned, self.vectors)
-        guard = EPSILON / (1 - ENERGY_DECAY) ** 0.5
-        self._factors = [np.array(value, self.weights.dtype) for value in (MOMENTUM_DECAY, ENERGY_DECAY, guard, 0)]
+        # The two sums lie side by side, as do the gradient and its square, so that one call serves both.
+        size = len(self.weights)
+        pair = np.zeros((2, size + -size % (_CACHE_LINE // self.weights.itemsize)), self.weights.dtype)
+        self._sums, self._terms = _aligned(pair), _aligned(pair)
+        self._sums[:, :size] = self.momentum, self.energy
+        self.weights, (self.momentum, self.energy) = _aligned(self.weights), self._sums[:, :size]
+        self.gradient = self._terms[0, :size]
+
+    def __reduce__(self) -> tuple[type[Adam], tuple]:
+        """Pickling the attributes would cut the views loose from their buffers."""
+        return Adam, (*self.vectors, self.steps)
 
     @property
     def vectors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return self.weights, self.momentum, self.energy
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
-        """Move the weights in place. ``gradient`` is used up as working memory."""
-        self.steps += 1
-        momentum, energy, (momentum_decay, energy_decay, guard, size) = self.momentum, self.energy, self._factors
-        multiply(momentum, momentum_decay, momentum)
-        add(momentum, gradient, momentum)
-        multiply(gradient, gradient, gradient)
-        multiply(energy, energy_decay, energy)
-        add(energy, gradient, energy)
-
-        correction = ((1 - ENERGY_DECAY**self.steps) / (1 - ENERGY_DECAY)) ** 0.5
-        correction *= (1 - MOMENTUM_DECAY) / (1 - MOMENTUM_DECAY**self.steps)
-        size[()] = rate * correction
-        move = sqrt(energy, gradient)
-        add(move, guard, move)
-        divide(momentum, move, move)
-        multiply(move, size, move)
-        subtract(self.weights, move, self.weights)
-
-        # The sums of a silent unit decay into subnormal floats, on which processors are very slow.
-        if self.steps % _FLUSH_EVERY == 0:
-            self.momentum[np.abs(self.momentum) < _FLUSH_BELOW] = 0
-            self.energy[self.energy < _FLUSH_BELOW] = 0
+        """Move the weights in place."""
+        self.gradient[...] = gradient
+        self.follow([None], rate)
+
+    def follow(self, pauses: Iterable[None], rate: float) -> None:
+        """Take a step at each of the ``pauses``, along what ``gradient`` then holds. The step uses it up."""
+        weights, momentum, energy = self.vectors
+        sums, terms, move, squares = self._sums, self._terms, self.gradient, self._terms[1, : len(weights)]
+        constants = MOMENTUM_DECAY, ENERGY_DECAY, EPSILON / (1 - ENERGY_DECAY) ** 0.5, 0
+        momentum_decay, energy_decay, guard, size = (np.array(value, weights.dtype) for value in constants)
+        for steps, _ in enumerate(pauses, self.steps + 1):
+            square(move, squares)
+            multiply(momentum, momentum_decay, momentum)
+            multiply(energy, energy_decay, energy)
+            add(sums, terms, sums)
+
+            correction = ((1 - ENERGY_DECAY**steps) / (1 - ENERGY_DECAY)) ** 0.5
+            correction *= (1 - MOMENTUM_DECAY) / (1 - MOMENTUM_DECAY**steps)
+            size[()] = rate * correction
+            sqrt(energy, move)
+            add(move, guard, move)
+            divide(momentum, move, move)
+            multiply(move, size, move)
+            subtract(weights, move, weights)
+            self.steps = steps
+
+            # The sums of a silent unit decay into subnormal floats, on which processors are very slow.
+            if steps % _FLUSH_EVERY == 0:
+                sums[np.abs(sums) < _FLUSH_BELOW] = 0
 
 
 def _in_batches(rows: np.ndarray, batch_size: int) -> np.ndarray:
     """The rows as steps x columns x batch. Zeros fill the last step."""
-    padded = np.pad(rows, ((0, -len(rows) % batch_size), (0, 0)))
-    return np.ascontiguousarray(padded.reshape(-1, batch_size, rows.shape[1]).mT)
+    if missing := -len(rows) % batch_size:
+        rows = np.pad(rows, ((0, missing), (0, 0)))
+    return np.ascontiguousarray(rows.reshape(-1, batch_size, rows.shape[1]).mT)
+
+
+def _shares(rows: int, batch_size: int, dtype: np.dtype) -> np.ndarray:
+    """Each row's part in the mean loss of its step, laid out as by :func:`_in_batches`."""
+    shares = np.full((math.ceil(rows / batch_size), 1, batch_size), 1 / batch_size, dtype)
+    if rest := rows % batch_size:
+        shares[-1] = (np.arange(batch_size) < rest) / rest
+    return shares
 
 
 def _dropout_mask(shape: tuple[int, ...], dropout: float, rng: np.random.Generator) -> np.ndarray:
@@ -246,17 +290,13 @@ def train_on(
 
     Gives the :func:`error_sums` of the rows at the moment each was used.
     """
-    shuffled = examples.take(rng.permutation(len(examples)), axis=0)
-    batches = _in_batches(shuffled, batch_size)
+    rows = len(examples)
+    batches = _in_batches(examples.take(rng.permutation(rows), axis=0), batch_size)
     inputs, targets = batches[:, :-1], batches[:, -1:]
-    is_row = _in_batches(np.ones_like(shuffled[:, :1]), batch_size)
-    shares = is_row / is_row.sum(axis=-1, keepdims=True)
-
-    backprop = Backprop(adam.weights, widths, batch_size, classify)
-    outputs = np.empty_like(targets)
-    mask_shapes = [(width, batch_size) for width in widths[1:-1] if dropout]
-    gradient = backprop.gradient
-    for step, batch in enumerate(zip(inputs, targets, shares, _dropout_masks(mask_shapes, len(batches), dropout, rng))):
-        outputs[step] = backprop(*batch)
-        adam.step(gradient, rate)
-    return error_sums(outputs[is_row > 0], targets[is_row > 0], classify)
+    outputs = np.empty(targets.shape, adam.weights.dtype)
+    masks = _dropout_masks([(width, batch_size) for width in widths[1:-1]], len(batches), dropout, rng)
+
+    backprop = Backprop(adam.weights, widths, batch_size, classify, adam.gradient)
+    scaled = backprop.scaled(targets, _shares(rows, batch_size, examples.dtype))
+    adam.follow(backprop.each(zip(inputs, *scaled, outputs, masks if dropout else repeat(()))), rate)
+    return error_sums(outputs.ravel()[:rows], targets.ravel()[:rows], classify)
