@@ -14,6 +14,7 @@ PLAIN = {"rate": 0.001, "dropout": 0.0, "classify": False}
 # The settings of each kind of training, and the elementwise calls that its step may make.
 RECIPES = {
     "plain": (PLAIN, 16),
+    "classifier": (PLAIN | {"classify": True}, 19),
 }
 
 
