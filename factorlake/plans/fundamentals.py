@@ -26,7 +26,7 @@ from factorlake.operators.quantiles import winsorize
 from factorlake.operators.tables import rows_per_group, sort_panel
 from factorlake.plans.lake import Lake, Written, write_counted
 from factorlake.plans.landing import Requests, request_table, resolve_requests
-from factorlake.session import materialize
+from factorlake.session import materialize, scanned_bytes, small_tasks
 from factorlake.sources.documents import parse_documents, read_company_facts, read_document_files
 from factorlake.sources.files import HadoopPath
 from factorlake.sources.store import Selection
@@ -62,8 +62,9 @@ def build_bronze(
 
     A company whose document yields no rows keeps those that it has.
     """
-    documents = load_documents(lake, select_entities(fetches, companies), tag_map)
-    rows = materialize(facts.bronze_rows(documents, tag_map, scope))
+    with small_tasks(fetches.sparkSession, scanned_bytes(fetches)):
+        documents = load_documents(lake, select_entities(fetches, companies), tag_map)
+        rows = materialize(facts.bronze_rows(documents, tag_map, scope))
     lake.bronze.replace(rows)
     lake.publish_report("bronze_rows_per_company", rows_per_group(rows, "cik"))
     return rows

@@ -4,10 +4,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from factorlake import session
+from factorlake.plans.fundamentals import build_bronze
 from factorlake.sources.store import EntityStore
 from factorlake.sources.tables import write_table
+from tests.builders import column, document, fetch, record, table
 
 ADVISED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 FEW_LARGE_TASKS = {
@@ -41,3 +44,14 @@ def test_a_larger_panel_is_written_by_more_tasks_and_not_by_larger_ones(spark, t
         largest.append(max(written))
     assert largest[1] < 1.5 * largest[0]
     assert session.shuffle_partitions(spark) == partitions
+
+
+def test_the_facts_of_many_documents_are_not_sorted_by_one_task(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "SMALL_TASK_BYTES", 16 << 10)
+    ciks = list(range(1, 1001))
+    log = [fetch(cik, cik, document(cik, Assets=[record("2020-03-31", cik)])) for cik in ciks]
+    fetches = write_table(table("fact_documents", log), str(tmp_path / "fetches"))
+    with session.with_settings(spark, FEW_LARGE_TASKS | {"spark.sql.shuffle.partitions": "1"}):
+        reports = build_bronze(lake, fetches)
+    assert column(reports, "assets") == ciks
+    assert max(column(reports.groupBy(F.spark_partition_id()).count(), "count")) < len(ciks) / 2
