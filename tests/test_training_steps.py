@@ -15,6 +15,7 @@ PLAIN = {"rate": 0.001, "dropout": 0.0, "classify": False}
 RECIPES = {
     "plain": (PLAIN, 16),
     "classifier": (PLAIN | {"classify": True}, 19),
+    "peak_of_rate_cycle": (PLAIN | {"rate": 0.003}, 16),
 }
 
 
