@@ -16,6 +16,7 @@ RECIPES = {
     "plain": (PLAIN, 16),
     "classifier": (PLAIN | {"classify": True}, 19),
     "peak_of_rate_cycle": (PLAIN | {"rate": 0.003}, 16),
+    "dropout": (PLAIN | {"dropout": 0.2}, 20),
 }
 
 
