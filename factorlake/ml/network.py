@@ -18,7 +18,7 @@ MOMENTUM_DECAY = 0.9
 ENERGY_DECAY = 0.999
 EPSILON = 1e-7
 
-_PREDICTION_BLOCK = 768
+_PREDICTION_BLOCK = 192
 _MASKED_STEPS = 16
 _FLUSH_EVERY = 100
 _FLUSH_BELOW = 1e-30
@@ -73,20 +73,19 @@ def forward(weights: np.ndarray, widths: Sequence[int], inputs: np.ndarray) -> n
     orders, which would let a row's last digits depend on how many rows it arrives with.
     """
     *hidden, last = layer_views(weights.astype(np.float64), widths)
-    padded = np.zeros((len(inputs) + -len(inputs) % _PREDICTION_BLOCK, widths[0]))
-    padded[: len(inputs)] = inputs
-    outputs = np.empty(len(padded))
-    signals = [_aligned(np.empty((_PREDICTION_BLOCK, len(layer)))) for layer in hidden]
-    zeros = [np.zeros(signal.shape) for signal in signals]
-    for start in range(0, len(padded), _PREDICTION_BLOCK):
-        block = slice(start, start + _PREDICTION_BLOCK)
-        signal = padded[block]
-        for layer, buffer, floor in zip(hidden, signals, zeros):
-            signal = np.matmul(signal, layer[:, :-1].T, buffer)
-            signal += layer[:, -1]
-            np.maximum(signal, floor, out=signal)
-        outputs[block] = np.einsum("ij,j->i", signal, last[0, :-1]) + last[0, -1]
-    return outputs[: len(inputs)]
+    padded = np.ones((len(inputs) + -len(inputs) % _PREDICTION_BLOCK, widths[0] + 1))
+    padded[: len(inputs), :-1] = inputs
+    blocks = padded.reshape(-1, _PREDICTION_BLOCK, widths[0] + 1)
+    outputs = np.empty(blocks.shape[:2])
+    # Ones follow each row of a signal: the first meets the bias, and the others fill up the cache line.
+    signals = [_aligned(np.ones((_PREDICTION_BLOCK, len(layer) + _CACHE_LINE // last.itemsize))) for layer in hidden]
+    steps = [(_aligned(layer.T), whole, _aligned(0 * whole), len(layer)) for layer, whole in zip(hidden, signals)]
+    for signal, output in zip(blocks, outputs):
+        for matrix, whole, zeros, units in steps:
+            np.matmul(signal, matrix, whole[:, :units])
+            signal = maximum(whole, zeros, out=whole)[:, : units + 1]
+        np.einsum("ij,j->i", signal[:, :-1], last[0, :-1], out=output)
+    return outputs.ravel()[: len(inputs)] + last[0, -1]
 
 
 def error_sums(outputs: np.ndarray, targets: np.ndarray, classify: bool) -> np.ndarray:

@@ -1,5 +1,7 @@
 """The arithmetic of the network."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -53,6 +55,18 @@ def test_a_rows_output_does_not_depend_on_its_batch():
     assert network.forward(weights, widths, inputs).tolist() == alone
 
 
+def test_the_buffers_of_a_prediction_fit_into_a_processors_cache():
+    widths = (4, 64, 32, 1)
+    weights, inputs = network.initial_weights(widths, 3), np.ones((1000, 4))
+    tracemalloc.start()
+    try:
+        network.forward(weights, widths, inputs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1 << 20
+
+
 def test_an_epoch_uses_every_row_once():
     weights = network.initial_weights(WIDTHS, 0)
     rows = np.random.default_rng(4).normal(size=(70, 4)).astype(np.float32)
