@@ -66,6 +66,11 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * tanh(0.5 * logits)
 
 
+def _softplus(logits: np.ndarray) -> np.ndarray:
+    """``log(1 + exp(logits))``, in a form that cannot overflow and, unlike ``logaddexp``, uses vector instructions."""
+    return maximum(logits, 0) + np.log1p(np.exp(-np.abs(logits)))
+
+
 def forward(weights: np.ndarray, widths: Sequence[int], inputs: np.ndarray) -> np.ndarray:
     """The last layer's output for every row, in double precision.
 
@@ -92,7 +97,7 @@ def error_sums(outputs: np.ndarray, targets: np.ndarray, classify: bool) -> np.n
     """The summed loss, squared error and absolute error of the last layer's ``outputs``."""
     outputs = outputs.astype(np.float64)
     errors = (sigmoid(outputs) if classify else outputs) - targets
-    losses = np.logaddexp(0, outputs) - targets * outputs if classify else errors**2
+    losses = _softplus(outputs) - targets * outputs if classify else errors**2
     return np.array([losses.sum(), (errors**2).sum(), np.abs(errors).sum()])
 
 

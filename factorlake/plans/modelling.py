@@ -104,6 +104,8 @@ def train_model(
     nothing of them into training; its inputs are held within the range that training saw.
     With a ``state_path``, a run that was interrupted goes on where it was.
 
+    The cleaned rows are scanned many times, mostly for a few columns, so they are kept as Parquet for the session.
+
     ``params`` is a Spark ML parameter map over the parameters of ``Scaler`` and ``MLP``, such as ``{MLP.dropout: 0.2}``
     or one from a ``ParamGridBuilder``. It overrides ``config``.
     """
@@ -115,10 +117,11 @@ def train_model(
         stage.set(stage.getParam(param.name), value)
     config, inputs = network.config, scaler.getOrDefault(scaler.cols)
     network.set(network.label, _label_of(config))
+    work = Workspace(features.sparkSession)
     if by_time:
         rows = materialize(purged_split(features, config.test_size, horizon, inputs))
     else:
-        usable = materialize(trainable_rows(features, inputs).select(*BAR_KEY, *inputs, TARGET))
+        usable = work.result(trainable_rows(features, inputs).select(*BAR_KEY, *inputs, TARGET))
         rows = splits.split_train_test(usable, BAR_KEY, config.test_size, config.seed)
     return fit_and_save(rows, scaler, network, model_path)
 
