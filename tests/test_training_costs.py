@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from factorlake.config import TrainingConfig
-from factorlake.ml import network
+from factorlake.ml import network, shards, training
+from factorlake.operators.cleaning import UnusableInputError
 from factorlake.plans import modelling
-from tests.builders import day, table
+from tests.builders import INF, NAN, arrow_table, day, table
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +33,63 @@ def test_the_log_loss_is_exact_without_the_slow_routine(label, monkeypatch):
     with np.errstate(over="raise", invalid="raise"):
         losses = [network.error_sums(logit, np.array([label]), True)[0] for logit in logits[:, None]]
     np.testing.assert_allclose(losses, expected, rtol=1e-14)
+
+
+@pytest.mark.parametrize("layout", [{"shards": 1}, {"shards": 8}, {"shards": 13, "syncs_per_epoch": 3}])
+def test_the_first_key_alone_sorts_the_shards(spark, layout, monkeypatch):
+    examples = spark.range(2000).selectExpr("id", "array(id) as inputs", "if(id % 5 = 0, 'test', 'train') as side")
+    sort, first_keys = type(examples).sortWithinPartitions, []
+
+    def watched_sort(df, first, *others):
+        first_keys.append(df.select(first).distinct().count())
+        return sort(df, first, *others)
+
+    monkeypatch.setattr(type(examples), "sortWithinPartitions", watched_sort)
+    dealt = training._into_shards(examples, "id", ["id"], TrainingConfig(**layout), slices=2)
+    order = dealt.select(F.spark_partition_id(), "shard", "sync", "held_out", F.xxhash64(F.col("target").cast("long")))
+    places = order.collect()
+    assert first_keys == [2000]
+    assert places == sorted(places)
+
+
+def test_packing_counts_the_rows_of_each_matrix():
+    records = [
+        (0, 0, [1, 2], 1, False),
+        (0, 0, [NAN, -INF], 1, False),
+        (0, 0, [1, None], None, True),
+        (1, 0, [1, 2], INF, True),
+    ]
+    batches = arrow_table("shard int, sync int, inputs array<float>, target float, held_out boolean", records)
+    [packed] = shards.pack(batches.to_batches())
+    assert packed.drop_columns(["shard", "sync", "rows"]).to_pylist() == [
+        {"width": 2, "row_count": 3, "train_rows": 2, "bad_inputs": 2, "bad_target": 1},
+        {"width": 2, "row_count": 1, "train_rows": 0, "bad_inputs": 0, "bad_target": 1},
+    ]
+
+
+@pytest.mark.parametrize(
+    ("records", "message"),
+    [
+        ([], "No rows are left"),
+        ([(1, [1], 1, "test")], "No rows are left"),
+        ([(1, [1e300], 1, "train"), (2, [None], None, "test"), (3, [1], 1, "train")], "'inputs': 2, 'target': 1"),
+        ([(1, None, 1, "train")], "'inputs': 1"),
+    ],
+)
+def test_the_counts_of_the_packed_rows_stop_a_training_on_bad_input(records, message):
+    examples = table("id long, inputs array<double>, excess_ret double, side string", records)
+    with pytest.raises(UnusableInputError, match=message):
+        training.train_mlp(examples, TrainingConfig(epochs=1), keys=["id"])
+
+
+@pytest.mark.parametrize("start", [30_000, 10**7])
+def test_a_settled_bias_correction_changes_no_digit_at_any_rate(start, monkeypatch):
+    def weights():
+        adam = network.Adam(*np.zeros((3, 4)), start)
+        for rate in (0.0001, 0.003):
+            adam.follow((np.copyto(adam.gradient, np.sin(step)) for step in range(9000)), rate)
+        return adam.weights.tolist()
+
+    settled = weights()
+    monkeypatch.setattr(network, "_SETTLED_STEPS", INF)
+    assert settled == weights() != [0] * 4
