@@ -262,25 +262,32 @@ def _shares(rows: int, batch_size: int, dtype: np.dtype) -> np.ndarray:
     return shares
 
 
-def _dropout_mask(shape: tuple[int, ...], dropout: float, rng: np.random.Generator) -> np.ndarray:
+def _dropout_mask(
+    shape: tuple[int, ...], dropout: float, rng: np.random.Generator, out: np.ndarray | None = None
+) -> np.ndarray:
     """Zero for the dropped units; the others are amplified to make up for them. 16 random bits decide each."""
-    size = math.prod(shape)
+    size, mask = math.prod(shape), np.empty(shape, np.float32) if out is None else out
     draws = rng.bit_generator.random_raw(math.ceil(size / 4)).view(np.uint16)[:size].reshape(shape)
     # As bytes, the truth values are converted by vector instructions.
-    mask = (draws >= round(dropout * 2**16)).view(np.uint8).astype(np.float32)
+    mask[...] = (draws >= round(dropout * 2**16)).view(np.uint8)
     return multiply(mask, 1 / (1 - dropout), mask)
 
 
 def _dropout_masks(
     shapes: Sequence[tuple[int, int]], steps: int, dropout: float, rng: np.random.Generator
 ) -> Iterator[Sequence[np.ndarray]]:
-    """For each step a mask of each shape. Many are drawn at once, from the bits that they would get one by one."""
+    """For each step a mask of each shape. Many are drawn at once, from the bits that they would get one by one.
+
+    They lie in one buffer that is filled again and again, so a step's masks must be used before the next are taken.
+    """
     sizes = [math.prod(shape) for shape in shapes]
     *starts, draws = accumulate((size + -size % 4 for size in sizes), initial=0)
+    room = _aligned(np.empty((_MASKED_STEPS, draws), np.float32))
+    masks = [[own[at : at + size].reshape(shape) for at, size, shape in zip(starts, sizes, shapes)] for own in room]
     for done in range(0, steps, _MASKED_STEPS):
-        masks = _dropout_mask((min(_MASKED_STEPS, steps - done), draws), dropout, rng)
-        layers = [masks[:, at : at + size].reshape(-1, *shape) for at, size, shape in zip(starts, sizes, shapes)]
-        yield from zip(*layers) if layers else repeat((), len(masks))
+        part = room[: steps - done]
+        _dropout_mask(part.shape, dropout, rng, part)
+        yield from masks[: len(part)]
 
 
 def train_on(

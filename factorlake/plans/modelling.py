@@ -119,7 +119,7 @@ def train_model(
     network.set(network.label, _label_of(config))
     work = Workspace(features.sparkSession)
     if by_time:
-        rows = materialize(purged_split(features, config.test_size, horizon, inputs))
+        rows = work.result(purged_split(features, config.test_size, horizon, inputs))
     else:
         usable = work.result(trainable_rows(features, inputs).select(*BAR_KEY, *inputs, TARGET))
         rows = splits.split_train_test(usable, BAR_KEY, config.test_size, config.seed)

@@ -93,3 +93,22 @@ def test_a_settled_bias_correction_changes_no_digit_at_any_rate(start, monkeypat
     settled = weights()
     monkeypatch.setattr(network, "_SETTLED_STEPS", INF)
     assert settled == weights() != [0] * 4
+
+
+def test_the_time_split_is_kept_by_column(features, tmp_path, capsys):
+    run = modelling.train_model(features, str(tmp_path), TrainingConfig(epochs=1, dropout=0.2), "time", horizon=10)
+    sides = run.rows.groupBy("side").count()
+    sides.explain()
+    assert "ReadSchema: struct<side:string>" in capsys.readouterr().out
+    assert dict(sides.collect()) == {"train": 210, "purged": 30, "test": 60}
+
+
+def test_dropout_masks_reuse_one_aligned_buffer():
+    drawn = list(network._dropout_masks([(64, 32), (32, 32)], 100, 0.2, np.random.default_rng(0)))
+    addresses = {mask.ctypes.data for masks in drawn for mask in masks}
+    assert (len(drawn), len(addresses)) == (100, 2 * network._MASKED_STEPS)
+    assert {address % network._CACHE_LINE for address in addresses} == {0}
+
+
+def test_a_network_without_hidden_layers_takes_every_step_under_dropout():
+    assert [len(masks) for masks in network._dropout_masks([], 37, 0.2, np.random.default_rng(0))] == [0] * 37
